@@ -1,0 +1,200 @@
+"""Training networks epoch by epoch across the cluster, resumably.
+
+An iteration's examples are dealt by hash into shards of a fixed size. In every epoch each shard
+runs stochastic gradient descent from the current weights, and the results are averaged (iterative
+parameter mixing; McDonald, Hall and Mann, 2010). Examples stay on the executors and only weights
+travel. As the shards do not depend on the cluster, neither does the model. One Spark job per
+epoch serves all iterations of a group.
+"""
+
+from __future__ import annotations
+
+import logging
+import math
+from collections.abc import Iterable, Iterator, Sequence
+from dataclasses import dataclass, field, replace
+
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import DataFrame, Row
+from pyspark.sql import functions as F
+
+from sonolake.models.network import Network
+from sonolake.models.spectrograms import unpack
+from sonolake.operators.scale import full_waves
+from sonolake.storage import Storage
+
+log = logging.getLogger(__name__)
+
+EXAMPLES_PER_SHARD = 256
+SHARDS_PER_TASK = 32
+EXAMPLES_PER_STEP = 16
+LEARNING_RATE = 0.1
+WEIGHT_DECAY = 1e-3
+# No band is amplified beyond this spread, and no loss exceeds that of this probability.
+MIN_BAND_SPREAD_DB = 3.0
+MIN_PROBABILITY = 1e-15
+# With more tasks than this, their sums are added up on the executors before they are fetched.
+MAX_SUMS_FETCHED = 64
+
+_SUMS = "iteration_id bigint, sums binary"
+
+
+@dataclass
+class Progress:
+    """How far the training of one iteration has come.
+
+    The pass that trains an epoch also measures the weights it starts from, so until the end
+    ``losses`` (train, test) is one epoch behind ``network``.
+    """
+
+    profile: Row
+    network: Network
+    epochs_done: int = 0
+    losses: list[tuple[float, float]] = field(default_factory=list)
+
+    def loss_rows(self) -> Iterator[dict]:
+        """One row per measured epoch."""
+        about = {name: self.profile[name] for name in ("iteration_id", "n_examples", "n_classes")}
+        for epoch, (train, test) in enumerate(self.losses, 1):
+            yield {**about, "epoch": epoch, "train_loss": train, "test_loss": None if math.isnan(test) else test}
+
+
+@dataclass(frozen=True)
+class EpochTrainer:
+    """Trains one kind of network and keeps its state in ``<root>/iterations/<id>/<name>/``.
+
+    After every epoch it rewrites ``state.npz``, from which a restart goes on, and ``losses.csv``
+    for whoever watches. A state saved for other examples or another number of epochs is ignored.
+    """
+
+    root: str
+    name: str
+    convolutions: Sequence[Sequence[int]]
+    epochs: int
+    storage: Storage = field(default_factory=Storage)
+
+    def train(self, examples: DataFrame, profiles: Sequence[Row]) -> list[Progress]:
+        """Train the iterations of ``profiles`` to the end on the column ``inputs`` of ``examples``."""
+        runs = [self._restore(profile) for profile in profiles]
+        if not self._unfinished(runs):
+            return runs
+        shards, n_tasks = _pack_shards(examples, [run.profile for run in self._unfinished(runs).values()])
+        shards.persist()
+        try:
+            while active := self._unfinished(runs):
+                for iteration_id, sums in self._pass(shards, n_tasks, active).items():
+                    self._record(active[iteration_id], sums)
+        finally:
+            shards.unpersist()
+        return runs
+
+    def _unfinished(self, runs: list[Progress]) -> dict[int, Progress]:
+        return {run.profile.iteration_id: run for run in runs if len(run.losses) < self.epochs}
+
+    def _pass(self, shards: DataFrame, n_tasks: int, active: dict[int, Progress]) -> dict[int, np.ndarray]:
+        starts = {key: (run.network, run.epochs_done, self.epochs) for key, run in active.items()}
+
+        def train_shards(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            rows = (row for batch in batches for row in batch.to_struct_array())
+            keyed = ((row["iteration_id"].as_py(), row) for row in rows)
+            yield _to_batch(_add((key, _train_shard(row, *starts[key])) for key, row in keyed if key in starts))
+
+        def add_sums(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            yield _to_batch(_add_rows(row for batch in batches for row in batch.to_pylist()))
+
+        sums = shards.mapInArrow(train_shards, _SUMS)
+        if n_tasks > MAX_SUMS_FETCHED:
+            sums = sums.repartition(MAX_SUMS_FETCHED).mapInArrow(add_sums, _SUMS)
+        return _add_rows(sums.collect())
+
+    def _record(self, run: Progress, sums: np.ndarray) -> None:
+        n_train = run.profile.n_train
+        n_test = run.profile.n_examples - n_train
+        if run.epochs_done:
+            run.losses.append((float(sums[0] / n_train), float(sums[1] / n_test) if n_test else math.nan))
+            log.info("Iteration %d, epoch %d: losses %s", run.profile.iteration_id, run.epochs_done, run.losses[-1])
+        if run.epochs_done < self.epochs:
+            run.network = replace(run.network, parameters=(sums[2:] / n_train).astype(np.float32))
+            run.epochs_done += 1
+        state = run.network.to_bytes(
+            identity=self._identity(run.profile), epochs_done=run.epochs_done, losses=run.losses
+        )
+        lines = (f"{epoch},{train},{test}\n" for epoch, (train, test) in enumerate(run.losses, 1))
+        table = "epoch,train_loss,test_loss\n" + "".join(lines)
+        self.storage.write(self.root, f"{self._folder(run.profile)}/state.npz", state)
+        self.storage.write(self.root, f"{self._folder(run.profile)}/losses.csv", table.encode())
+
+    def _restore(self, profile: Row) -> Progress:
+        if content := self.storage.read(f"{self.root}/{self._folder(profile)}/state.npz"):
+            network, saved = Network.from_bytes(content)
+            if saved["identity"].tolist() == self._identity(profile):
+                losses = [tuple(pair) for pair in saved["losses"].tolist()]
+                return Progress(profile, network, int(saved["epochs_done"]), losses)
+        scale = 1 / np.maximum(profile.std, MIN_BAND_SPREAD_DB)
+        return Progress(profile, Network.untrained(profile.classes, profile.mean, scale, self.convolutions))
+
+    def _identity(self, profile: Row) -> list[int]:
+        return [profile.fingerprint, profile.n_examples, self.epochs]
+
+    def _folder(self, profile: Row) -> str:
+        return f"iterations/{profile.iteration_id}/{self.name}"
+
+
+def _pack_shards(examples: DataFrame, profiles: Sequence[Row]) -> tuple[DataFrame, int]:
+    """One row per shard, dealt out to the tasks in turn, and the number of tasks."""
+    draw = F.xxhash64("class_id", "clip_name")
+    choices, n_shards = [], 0
+    for profile in profiles:
+        n = math.ceil(profile.n_examples / EXAMPLES_PER_SHARD)
+        choices.append(F.when(F.col("iteration_id") == profile.iteration_id, n_shards + F.pmod(draw, n)))
+        n_shards += n
+    n_tasks = min(n_shards, full_waves(examples, n_shards / SHARDS_PER_TASK))
+    example = F.struct(draw.alias("draw"), "class_id", (F.col("subset") == "test").alias("is_test"), "inputs")
+    shards = (
+        examples.withColumn("shard", F.coalesce(*choices).cast("int"))
+        .dropna(subset="shard")
+        .repartitionById(n_tasks, "shard")
+        .groupBy("shard", "iteration_id")
+        .agg(F.sort_array(F.collect_list(example)).alias("examples"))
+        .select("iteration_id", "examples.class_id", "examples.is_test", "examples.inputs")
+    )
+    return shards, n_tasks
+
+
+def _train_shard(shard: pa.StructScalar, start: Network, epochs_done: int, epochs: int) -> np.ndarray:
+    """The summed train and test losses of ``start``, then the next weights times the train rows."""
+    labels = shard["class_id"].values.to_numpy()
+    is_test = shard["is_test"].values.to_numpy(zero_copy_only=False)
+    inputs = shard["inputs"].values
+    network = replace(start, parameters=start.parameters.copy())
+    rate = LEARNING_RATE * min(1.0, 2 * (1 - epochs_done / epochs))
+    losses = [0.0, 0.0]
+    for held_out in (False, True):
+        order = np.random.default_rng(epochs_done).permutation(np.flatnonzero(is_test == held_out))
+        for first in range(0, len(order), EXAMPLES_PER_STEP):
+            rows = order[first : first + EXAMPLES_PER_STEP]
+            batch = start.normalize(unpack(inputs.take(rows)))
+            right = (start.probabilities(batch) * (labels[rows, None] == start.classes)).sum(axis=1)
+            losses[held_out] -= np.log(np.maximum(right, MIN_PROBABILITY)).sum()
+            if rate > 0 and not held_out:
+                gradient = network.gradient(batch, labels[rows])
+                gradient /= max(1.0, np.linalg.norm(gradient))
+                network.parameters[:] -= rate * (gradient + WEIGHT_DECAY * network.parameters)
+    return np.concatenate([losses, network.parameters.astype(np.float64) * (~is_test).sum()])
+
+
+def _add(sums: Iterable[tuple[int, np.ndarray]]) -> dict[int, np.ndarray]:
+    totals: dict[int, np.ndarray] = {}
+    for iteration_id, values in sums:
+        totals[iteration_id] = totals.get(iteration_id, 0) + values
+    return totals
+
+
+def _add_rows(rows: Iterable) -> dict[int, np.ndarray]:
+    return _add((row["iteration_id"], np.frombuffer(row["sums"])) for row in rows)
+
+
+def _to_batch(totals: dict[int, np.ndarray]) -> pa.RecordBatch:
+    sums = pa.array([values.tobytes() for values in totals.values()], pa.binary())
+    return pa.record_batch({"iteration_id": pa.array(list(totals), pa.int64()), "sums": sums})

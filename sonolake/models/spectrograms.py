@@ -1,0 +1,76 @@
+"""The convolutional network that reads whole spectrograms, as column functions."""
+
+from __future__ import annotations
+
+import zipfile
+
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import Column
+from pyspark.sql import functions as F
+
+from sonolake.functions import signals
+from sonolake.functions.audio import audio_udf
+from sonolake.functions.signals import N_BANDS
+from sonolake.models.network import Network
+
+NETWORK_FILE = "network.npz"
+# Per layer: the kernel's steps and bands, the strides along both, and the filters.
+CONVOLUTIONS = ((8, 4, 8, 4, 8), (3, 3, 2, 2, 16))
+
+# A spectrogram is read in every epoch, so it is packed into a byte per value from silence upward.
+_SILENCE_DB = -120.0
+_DB_PER_UNIT = 0.5
+
+
+def network_features(audio: Column | str, seconds: float) -> Column:
+    """The packed spectrogram as ``inputs``, and the band ``levels`` by which inputs are normalized."""
+
+    def pack_spectrogram(value: dict) -> dict:
+        power = signals.mel_power(value, seconds)
+        return {"inputs": _pack(power), "levels": signals.decibels(power.mean(axis=0))}
+
+    return audio_udf(pack_spectrogram, "inputs binary, levels array<double>")(audio)
+
+
+def unpack(inputs: pa.Array) -> np.ndarray:
+    """Packed spectrograms, or arrays of band levels, as decibels: examples by steps by bands."""
+    if pa.types.is_list(inputs.type):
+        return inputs.flatten().to_numpy().reshape(len(inputs), 1, N_BANDS)
+    units = np.frombuffer(b"".join(inputs.to_pylist()), np.uint8).reshape(len(inputs), -1, N_BANDS)
+    return units * np.float32(_DB_PER_UNIT) + np.float32(_SILENCE_DB)
+
+
+def network_classes(content: Column | str) -> Column:
+    """The classes of a weights file in output order; null unless the network is usable."""
+
+    def read_classes(weights: bytes) -> np.ndarray | None:
+        try:
+            network, _ = Network.from_bytes(weights)
+            trial = network.probabilities(network.normalize(np.zeros((1, 256, N_BANDS))))
+        except (EOFError, IndexError, KeyError, TypeError, ValueError, zipfile.BadZipFile):
+            return None
+        return network.classes if np.isfinite(trial).all() else None
+
+    return audio_udf(read_classes, "array<bigint>")(content)
+
+
+def network_probabilities(content: Column | str, inputs: Column | str) -> Column:
+    """The class probabilities that the network in a weights file gives a packed spectrogram."""
+    loaded: dict[bytes, Network] = {}
+
+    def apply_network(row: dict) -> np.ndarray | None:
+        if row["inputs"] is None:
+            return None
+        if row["content"] not in loaded:
+            loaded[row["content"]] = Network.from_bytes(row["content"])[0]
+        network = loaded[row["content"]]
+        return network.probabilities(network.normalize(unpack(pa.array([row["inputs"]]))))[0]
+
+    row = F.named_struct(F.lit("content"), content, F.lit("inputs"), inputs)
+    return audio_udf(apply_network, "array<double>")(row)
+
+
+def _pack(power: np.ndarray) -> bytes:
+    units = np.rint((signals.decibels(power) - _SILENCE_DB) / _DB_PER_UNIT)
+    return units.clip(0, 255).astype(np.uint8).tobytes()

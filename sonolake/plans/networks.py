@@ -1,0 +1,134 @@
+"""Jobs that train epoch by epoch, and scoring with a convolutional network."""
+
+from __future__ import annotations
+
+from collections.abc import Callable
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from sonolake.lake import Data, Lake
+from sonolake.models import linear, spectrograms
+from sonolake.models.epochs import EpochTrainer
+from sonolake.models.network import Network
+from sonolake.models.profiles import trainable_profiles
+from sonolake.models.spectrograms import NETWORK_FILE
+from sonolake.operators import evaluation, scoring
+from sonolake.operators.iterations import RUN, TRAIN, IterationFailed
+from sonolake.operators.scale import broadcast_if_small, materialize
+from sonolake.operators.segments import split_blocks
+from sonolake.operators.training_sets import EXAMPLE_KEY
+from sonolake.plans import inputs
+from sonolake.plans.scoring import publish_detections
+from sonolake.plans.training import save_evaluations
+from sonolake.plans.training_data import gather_examples, to_features
+from sonolake.runtime import literal_rows
+from sonolake.schemas import OUTPUT_TABLES
+from sonolake.sources.saved_models import MODEL_FILE
+from sonolake.storage import Storage
+
+NETWORK_EVALUATION_FILE = "network-evaluation.json"
+
+
+def training_loss_curve(spark: SparkSession, data: Data = None, *, iteration_id: int | None = None) -> DataFrame:
+    """Train each queued iteration for all epochs and record both losses after each.
+
+    The state is saved after every epoch in ``iterations/<id>/linear/``, where the losses can be
+    watched and from where a restart goes on. The final model is saved as ``weights.json`` and the
+    curve in ``training_losses``.
+    """
+    lake = Lake.of(spark, data)
+    chosen = inputs.select_iterations(lake, TRAIN.ready, iteration_id)
+    features = materialize(to_features(lake, gather_examples(lake, chosen)))
+    trainer = EpochTrainer(lake.output, "linear", (), lake.settings.epochs)
+    trained = _train(
+        lake,
+        trainer,
+        features.withColumn("inputs", F.col("levels")),
+        "training_losses",
+        MODEL_FILE,
+        lambda network: linear.model_file(network.classes, *network.as_linear()),
+    )
+    return lake.read("training_losses").join(trained, "iteration_id", "left_semi")
+
+
+def train_spectrogram_network(spark: SparkSession, data: Data = None, *, iteration_id: int | None = None) -> DataFrame:
+    """Train a convolutional network on whole spectrograms for each queued iteration.
+
+    Saves ``network.npz`` and ``network-evaluation.json`` in the iteration's folder, the losses in
+    ``network_losses`` and each example's outcome in ``network_predictions``. A restart goes on from
+    the last epoch. Returns every example with the class it came out as and the test accuracy.
+    """
+    lake = Lake.of(spark, data)
+    chosen = inputs.select_iterations(lake, TRAIN.ready, iteration_id)
+    features = materialize(
+        gather_examples(lake, chosen)
+        .where(F.col("status") == "ok")
+        .withColumn("features", spectrograms.network_features("audio", lake.settings.clip_secs))
+        .select("*", "features.*")
+        .drop("audio", "features")
+    )
+    trainer = EpochTrainer(lake.output, "network", spectrograms.CONVOLUTIONS, lake.settings.epochs)
+    trained = _train(lake, trainer, features, "network_losses", NETWORK_FILE, Network.to_bytes)
+    predictions = scoring.with_best_class(_apply(features, _saved_networks(lake, trained)), "came_out_id")
+    predictions = lake.replace_iterations("network_predictions", trained, predictions)
+    summary = broadcast_if_small(evaluation.summarize(predictions))
+    save_evaluations(lake, summary, NETWORK_EVALUATION_FILE)
+    return predictions.join(summary, "iteration_id").select(*EXAMPLE_KEY, "subset", "came_out_id", "accuracy")
+
+
+def score_with_saved_network(spark: SparkSession, data: Data = None, *, iteration_id: int | None = None) -> DataFrame:
+    """Score a project's recordings with the convolutional network in an iteration's weights file.
+
+    Takes the named iteration, or each one that is ready to run and has a usable ``network.npz``.
+    All scores go to ``network_scores``, and the confident ones are appended to ``model_outputs``
+    once. Returns those detections.
+    """
+    lake = Lake.of(spark, data)
+    clip_secs = lake.settings.clip_secs
+    chosen = inputs.iterations(lake, RUN.ready, iteration_id)
+    networks = _saved_networks(lake, chosen)
+    if iteration_id is not None and networks.isEmpty():
+        raise IterationFailed("There is no usable saved network")
+    recordings = broadcast_if_small(inputs.recordings(lake, chosen).join(networks, "iteration_id", "left_semi"))
+    full_block = F.when(F.col("is_full"), F.col("audio"))
+    blocks = split_blocks(inputs.files_of(lake.read("stored_files"), recordings), clip_secs).select(
+        F.col("path").alias("full_path"),
+        "offset_secs",
+        "is_full",
+        spectrograms.network_features(full_block, clip_secs).inputs.alias("inputs"),
+    )
+    scores = scoring.one_row_per_class(_apply(blocks.join(recordings, "full_path"), networks))
+    scores = lake.replace_iterations("network_scores", networks, scores)
+    publish_detections(lake, scores, iteration_id)
+    return scoring.to_outputs(scores, lake.settings)
+
+
+def _train(
+    lake: Lake,
+    trainer: EpochTrainer,
+    features: DataFrame,
+    loss_table: str,
+    model_file: str,
+    encode: Callable[[Network], bytes],
+) -> DataFrame:
+    """Train the iterations with two or more classes to learn from; returns their ids."""
+    trained = []
+    for group in trainable_profiles(features):
+        runs = trainer.train(features, [profile for profile in group if len(profile.classes or ()) > 1])
+        for run in runs:
+            Storage().write(lake.output, f"iterations/{run.profile.iteration_id}/{model_file}", encode(run.network))
+            trained.append({"iteration_id": run.profile.iteration_id})
+        losses = literal_rows(lake.spark, (row for run in runs for row in run.loss_rows()), OUTPUT_TABLES[loss_table])
+        lake.table(loss_table).upsert(losses, ["iteration_id"])
+    return literal_rows(lake.spark, trained, "iteration_id bigint")
+
+
+def _saved_networks(lake: Lake, chosen: DataFrame) -> DataFrame:
+    saved = inputs.saved_files(lake, NETWORK_FILE).join(chosen, "iteration_id", "left_semi")
+    return broadcast_if_small(saved.withColumn("classes", spectrograms.network_classes("content")).dropna())
+
+
+def _apply(rows: DataFrame, networks: DataFrame) -> DataFrame:
+    probabilities = spectrograms.network_probabilities("content", "inputs")
+    return rows.join(networks, "iteration_id").withColumn("probabilities", probabilities).drop("content", "inputs")
