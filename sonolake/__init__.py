@@ -1,14 +1,8 @@
-"""Label, train on and score large collections of audio recordings with Spark."""
-
-import sys
-
-from pyspark import cloudpickle
+"""Extract, train on and score large collections of labelled audio recordings with Spark."""
 
 from sonolake.lake import Lake
+from sonolake.runtime import build_session
 from sonolake.settings import Settings
 from sonolake.sources.database import Database
 
-__all__ = ["Database", "Lake", "Settings"]
-
-# The few helpers that run inside tasks travel with the tasks, so executors need no installation.
-cloudpickle.register_pickle_by_value(sys.modules[__name__])
+__all__ = ["Database", "Lake", "Settings", "build_session"]

@@ -5,36 +5,13 @@ An audio column has the type ``schemas.AUDIO``. Each function gives null for nul
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator
-
 import numpy as np
-import pyarrow as pa
 from pyspark.sql import Column
 from pyspark.sql import functions as F
-from pyspark.sql.pandas.types import to_arrow_type
-from pyspark.sql.types import DataType
-
-from sonolake.functions import signals
-from sonolake.functions.signals import MODEL_RATE
-from sonolake.functions.wav import encode_wav
-
-# A result can be far larger than its audio, so results go back to Spark in small batches.
-_ROWS_PER_RESULT_BATCH = 64
-
-
-def audio_udf(compute: Callable[..., object], returns: str) -> Callable[..., Column]:
-    """An Arrow UDF of one column that applies ``compute`` to each non-null value."""
-    spark_type = DataType.fromDDL(returns)
-    arrow_type = to_arrow_type(spark_type)
-
-    def apply(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        for batch in batches:
-            for start in range(0, len(batch), _ROWS_PER_RESULT_BATCH):
-                values = batch.slice(start, _ROWS_PER_RESULT_BATCH).to_pylist()
-                yield pa.array([None if value is None else compute(value) for value in values], arrow_type)
 
-    apply.__name__ = compute.__name__
-    return F.arrow_udf(apply, spark_type)
+from sonolake.functions import mel, signals
+from sonolake.functions.signals import MODEL_RATE, Audio
+from sonolake.functions.udfs import value_udf
 
 
 def frames_in(seconds: float, rate: Column) -> Column:
@@ -42,35 +19,30 @@ def frames_in(seconds: float, rate: Column) -> Column:
     return F.greatest(F.floor(rate * float(seconds)), F.lit(1))
 
 
-def frame_count(audio: Column) -> Column:
-    """The number of frames."""
-    return (F.octet_length(audio.pcm) / _frame_bytes(audio)).cast("bigint")
-
-
 def slice_frames(audio: Column, start: Column, length: Column) -> Column:
-    """Up to ``length`` frames from frame ``start`` on, cut without decoding them."""
-    position, n_bytes = start * _frame_bytes(audio) + 1, length * _frame_bytes(audio)
-    n_bytes = F.least(n_bytes, F.octet_length(audio.pcm))
-    return audio.withField("pcm", F.substr(audio.pcm, position.cast("int"), n_bytes.cast("int")))
+    """``length`` frames from frame ``start`` on, cut in the JVM without decoding them."""
+    frame_bytes = audio["channels"] * audio["bits"] / 8
+    position, n_bytes = (start * frame_bytes + 1).cast("int"), (length * frame_bytes).cast("int")
+    return audio.withField("pcm", F.substr(audio["pcm"], position, n_bytes))
 
 
 def samples(audio: Column | str) -> Column:
     """The samples from -1 to 1, with the channels interleaved."""
 
-    def decode_samples(value: dict) -> np.ndarray:
+    def decode_samples(value: Audio) -> np.ndarray:
         return signals.decode(value).ravel()
 
-    return audio_udf(decode_samples, "array<double>")(audio)
+    return value_udf(decode_samples, "array<double>")(audio)
 
 
 def loudness(audio: Column | str) -> Column:
     """``rms`` over all channels (0 without frames) and ``first_sample`` (null without frames)."""
 
-    def measure_loudness(value: dict) -> dict:
+    def measure_loudness(value: Audio) -> dict:
         frames = signals.decode(value)
         return {"rms": signals.rms(frames), "first_sample": frames[0, 0] if frames.size else None}
 
-    return audio_udf(measure_loudness, "rms double, first_sample double")(audio)
+    return value_udf(measure_loudness, "rms double, first_sample double")(audio)
 
 
 def mono(audio: Column | str, seconds: float | None = None) -> Column:
@@ -79,7 +51,7 @@ def mono(audio: Column | str, seconds: float | None = None) -> Column:
     With ``seconds`` the signal is trimmed, or padded with zeros at its end, to that length.
     """
 
-    def mix_to_mono(value: dict) -> dict:
+    def mix_to_mono(value: Audio) -> dict:
         signal = signals.mono(value, seconds)
         return {
             "samples": signal.astype(np.float32),
@@ -89,7 +61,7 @@ def mono(audio: Column | str, seconds: float | None = None) -> Column:
         }
 
     returns = "samples array<float>, rms double, peak double, first_sample double"
-    return audio_udf(mix_to_mono, returns)(audio)
+    return value_udf(mix_to_mono, returns)(audio)
 
 
 def resampled(audio: Column | str, *, with_samples: bool = True) -> Column:
@@ -100,7 +72,7 @@ def resampled(audio: Column | str, *, with_samples: bool = True) -> Column:
     none. Both are null for less than a second of audio.
     """
 
-    def resample(value: dict) -> dict:
+    def resample(value: Audio) -> dict:
         rate, signal = value["sample_rate"], signals.mono(value)
         n_in = len(signal)
         if rate != MODEL_RATE and n_in:
@@ -116,7 +88,7 @@ def resampled(audio: Column | str, *, with_samples: bool = True) -> Column:
         return result
 
     returns = "n_out bigint, band_rms double, image_share double"
-    return audio_udf(resample, returns + (", samples array<float>" if with_samples else ""))(audio)
+    return value_udf(resample, returns + (", samples array<float>" if with_samples else ""))(audio)
 
 
 def mel_spectrogram(audio: Column | str, seconds: float, *, with_steps: bool = True) -> Column:
@@ -125,34 +97,28 @@ def mel_spectrogram(audio: Column | str, seconds: float, *, with_steps: bool = T
     The audio is mixed to mono and brought to ``seconds`` first; 4 seconds give 96 by 184 values.
     """
 
-    def mel_bands(value: dict) -> dict:
-        power = signals.mel_power(value, seconds)
+    def mel_bands(value: Audio) -> dict:
+        power = mel.mel_power(value, seconds)
         result = {
-            "mean_db": signals.decibels(power.mean(axis=0)),
-            "max_db": signals.decibels(power.max(axis=0)),
+            "mean_db": mel.decibels(power.mean(axis=0)),
+            "max_db": mel.decibels(power.max(axis=0)),
         }
         if with_steps:
-            result["steps_db"] = list(signals.decibels(power).T.astype(np.float32, order="C"))
+            result["steps_db"] = list(mel.decibels(power).T.astype(np.float32, order="C"))
         return result
 
-    fields = {"mean_db": "double", "max_db": "double"} | ({"steps_db": "array<float>"} if with_steps else {})
-    bands = audio_udf(mel_bands, ", ".join(f"{name} array<{kind}>" for name, kind in fields.items()))(audio)
+    fields = {"mean_db": "double", "max_db": "double"}
+    if with_steps:
+        fields["steps_db"] = "array<float>"
+    returns = ", ".join(f"{name} array<{kind}>" for name, kind in fields.items())
+    bands = value_udf(mel_bands, returns)(audio)
     return F.arrays_zip(*(bands[name].alias(name) for name in fields))
 
 
 def band_levels(audio: Column | str, seconds: float) -> Column:
-    """The 96 mel band levels in decibels that saved models take, for training and scoring alike."""
-
-    def mel_band_levels(value: dict) -> np.ndarray:
-        return signals.band_levels(value, seconds)
-
-    return audio_udf(mel_band_levels, "array<double>")(audio)
-
-
-def wav_bytes(audio: Column | str) -> Column:
-    """The content of a WAV file with the audio's own rate, channels and samples."""
-    return audio_udf(encode_wav, "binary")(audio)
+    """The 96 mel band levels in decibels that saved models take, in training and scoring alike."""
 
+    def mel_band_levels(value: Audio) -> np.ndarray:
+        return mel.band_levels(value, seconds)
 
-def _frame_bytes(audio: Column) -> Column:
-    return audio.channels * (audio.bits / 8).cast("bigint")
+    return value_udf(mel_band_levels, "array<double>")(audio)

@@ -7,6 +7,11 @@ from pyspark.sql import functions as F
 
 from sonolake.functions.numbers import plain_decimal
 
+# The folders of the file store that hold something other than recordings.
+ITERATIONS_FOLDER = "/iterations/"
+TRAINING_DATA_FOLDER = "/training data/"
+UPLOADS_FOLDER = "/training data/uploads/"
+
 # An id in a path: decimal digits without leading zeros.
 ID = "(0|[1-9][0-9]*)"
 
@@ -33,7 +38,7 @@ def suffix(name: Column | str) -> Column:
 
 def is_wav(path: Column | str) -> Column:
     """Whether the path ends in ``.wav``, in any case."""
-    return F.lower(F.right(path, F.lit(4))) == ".wav"
+    return F.substring(path, -4, 4).rlike(r"(?i)\.wav")
 
 
 def id_in(path: Column | str, pattern: str) -> Column:
@@ -41,24 +46,16 @@ def id_in(path: Column | str, pattern: str) -> Column:
     return F.regexp_extract(path, pattern, 1).try_cast("bigint")
 
 
+def iteration_of(name_pattern: str) -> Column:
+    """The id in a ``path`` that is ``/iterations/<id>/`` and a name matching the pattern."""
+    return id_in("path", rf"(?s)\A{ITERATIONS_FOLDER}{ID}/{name_pattern}\z")
+
+
 def clip_file_name(file_name: Column | str, offset_secs: Column | str) -> Column:
     """``<recording>-<offset>.wav``; null unless the offset is finite."""
     return F.concat(file_name, F.lit("-"), plain_decimal(offset_secs), F.lit(".wav"))
 
 
-def recording_start(file_name: Column | str) -> Column:
-    """The UTC time in a name's ending ``_YYYYMMDD_HHMMSS.wav``; null if absent or impossible."""
-    ending = F.right(file_name, F.lit(len("_YYYYMMDD_HHMMSS.wav")))
-    fields = [(2, 4), (6, 2), (8, 2), (11, 2), (13, 2), (15, 2)]
-    numbers = [F.substring(ending, start, length).try_cast("int") for start, length in fields]
-    well_shaped = ending.rlike(r"\A_(?!0000)\d{8}_\d{4}[0-5]\d\.(?i:wav)\z")
-    return F.when(well_shaped, F.try_make_timestamp_ntz(*numbers))
-
-
-def date_after(start: Column, seconds: Column | str) -> Column:
-    """The date ``seconds`` after a time without zone; null outside the years 1 to 9999."""
-    time_of_day = F.hour(start) * 3600 + F.minute(start) * 60 + F.second(start)
-    days_later = F.floor(F.try_add(time_of_day, seconds) / 86400)
-    day = F.try_add(F.unix_date(start.cast("date")), days_later)
-    first, last = (F.unix_date(F.lit(date).cast("date")) for date in ("0001-01-01", "9999-12-31"))
-    return F.when(day.between(first, last), F.date_from_unix_date(day.try_cast("int")))
+def sample_file() -> Column:
+    """Where an example goes as a file: ``iterations/<id>/Samples/<class>/<clip name>``."""
+    return F.expr("concat('iterations/', iteration_id, '/Samples/', class_id, '/', clip_name)")

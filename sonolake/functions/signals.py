@@ -1,25 +1,22 @@
-"""Numerics for one short piece of audio: samples, resampling and mel bands."""
+"""Numerics for one short piece of audio inside a task: samples, levels and resampling."""
 
 from __future__ import annotations
 
+from typing import TypedDict
+
 import numpy as np
-from numpy.lib.stride_tricks import sliding_window_view
 
-# The spectrogram that models read: sample rate, mel bands, samples per step and between steps,
-# and the power that is added before taking the logarithm.
+# The sample rate at which models hear audio.
 MODEL_RATE = 24_000
-N_BANDS = 96
-STEP_SAMPLES = 2048
-HOP_SAMPLES = 512
-POWER_FLOOR = 1e-12
 
-# Band b rises from edge b to edge b + 1 and falls to edge b + 2.
-BAND_EDGES_HZ = 700 * np.expm1(np.linspace(0, np.log1p(MODEL_RATE / 2 / 700), N_BANDS + 2))
 
-_WINDOW = (0.5 - 0.5 * np.cos(2 * np.pi * np.arange(STEP_SAMPLES) / STEP_SAMPLES)) / STEP_SAMPLES
-_BIN_HZ = np.arange(STEP_SAMPLES // 2) * MODEL_RATE / STEP_SAMPLES
-_FIRST_BIN_OF_EDGE = np.searchsorted(_BIN_HZ, BAND_EDGES_HZ[:-1])
-_WAY_TO_NEXT_EDGE = np.interp(_BIN_HZ, BAND_EDGES_HZ, np.arange(N_BANDS + 2)) % 1
+class Audio(TypedDict):
+    """A value of an audio column: a format and interleaved integer samples, as in a WAV file."""
+
+    sample_rate: int
+    channels: int
+    bits: int
+    pcm: bytes
 
 
 def frames_in(seconds: float, rate: int) -> int:
@@ -27,8 +24,8 @@ def frames_in(seconds: float, rate: int) -> int:
     return max(int(seconds * rate), 1)
 
 
-def decode(audio: dict) -> np.ndarray:
-    """An audio value's samples from -1 to 1, frames by channels."""
+def decode(audio: Audio) -> np.ndarray:
+    """The samples from -1 to 1, frames by channels."""
     bits, pcm = audio["bits"], audio["pcm"]
     if bits == 8:
         values = np.frombuffer(pcm, np.uint8) - 128.0
@@ -37,12 +34,12 @@ def decode(audio: dict) -> np.ndarray:
         values = parts["high"] * 65536.0 + parts["low"]
     else:
         values = np.frombuffer(pcm, f"<i{bits // 8}")
-    return (values / 2.0 ** (bits - 1)).reshape(-1, audio["channels"])
+    return (values * 2.0 ** (1 - bits)).reshape(-1, audio["channels"])
 
 
-def mono(audio: dict, seconds: float | None = None) -> np.ndarray:
+def mono(audio: Audio, seconds: float | None = None) -> np.ndarray:
     """The mean of the channels; with ``seconds``, trimmed or padded with zeros to that length."""
-    signal = decode(audio) @ np.ones(audio["channels"]) / audio["channels"]
+    signal = sum(decode(audio).T) / audio["channels"]
     if seconds is None:
         return signal
     fitted = np.zeros(frames_in(seconds, audio["sample_rate"]))
@@ -66,37 +63,7 @@ def resample(signal: np.ndarray, n_out: int) -> np.ndarray:
 
 def component_power(signal: np.ndarray) -> np.ndarray:
     """What each Fourier component, from 0 Hz up, adds to the signal's mean square."""
-    power = np.abs(np.fft.rfft(signal, norm="forward")) ** 2
+    components = np.fft.rfft(signal, norm="forward")
+    power = components.real**2 + components.imag**2
     power[1 : (len(signal) + 1) // 2] *= 2
     return power
-
-
-def mel_power(audio: dict, seconds: float) -> np.ndarray:
-    """The mel spectrogram of an audio value brought to ``seconds``, steps by bands."""
-    spectra = _step_spectra(audio, seconds)
-    return _sum_bands(spectra.real**2 + spectra.imag**2)
-
-
-def band_levels(audio: dict, seconds: float) -> np.ndarray:
-    """Each band's mean power over the steps of ``mel_power``, in decibels."""
-    parts = _step_spectra(audio, seconds).view(np.float64)
-    power = np.einsum("sk,sk->k", parts, parts) / len(parts)
-    return decibels(_sum_bands(power[0::2] + power[1::2]))
-
-
-def decibels(power: np.ndarray) -> np.ndarray:
-    """Power in decibels; silence is -120."""
-    return 10 * np.log10(power + POWER_FLOOR)
-
-
-def _step_spectra(audio: dict, seconds: float) -> np.ndarray:
-    signal = resample(mono(audio, seconds), frames_in(seconds, MODEL_RATE))
-    return np.fft.rfft(sliding_window_view(signal, STEP_SAMPLES)[::HOP_SAMPLES] * _WINDOW)
-
-
-def _sum_bands(power: np.ndarray) -> np.ndarray:
-    """A bin feeds only the two bands around it, so sums between edges replace a filter matrix."""
-    power = power[..., : len(_BIN_HZ)]
-    rising = np.add.reduceat(power * _WAY_TO_NEXT_EDGE, _FIRST_BIN_OF_EDGE, axis=-1)
-    falling = np.add.reduceat(power, _FIRST_BIN_OF_EDGE, axis=-1) - rising
-    return rising[..., :-1] + falling[..., 1:]

@@ -11,15 +11,21 @@ def utf8_text(content: Column | str) -> Column:
     return F.make_valid_utf8(F.call_function("string", content))
 
 
+def computed_once(struct: Column) -> Column:
+    """The fields of a costly struct as columns, for use in ``select``.
+
+    Spark copies a column's expression into every filter on it, but not that of a generator.
+    """
+    return F.inline(F.array(struct))
+
+
 def parse_whole_json(text: Column, schema: str) -> Column:
-    """A generator of one row: ``value``, the text parsed as ``schema``, and ``complete``.
+    """Two columns: ``value``, the text parsed as ``schema``, and whether it is ``complete``.
 
     ``from_json`` alone ignores text after the first value and takes a lone object for an array.
     Inside an enclosing object it does neither, and the field behind the text is only reached if
     the text is one complete value. A field of the wrong type is null and harms no other.
-
-    Being a generator keeps Spark from parsing the text again for each filter on the result.
     """
     enclosed = F.concat(F.lit('{"value":'), text, F.lit(',"complete":true}'))
-    parsed = F.from_json(enclosed, f"value {schema}, complete boolean", {"allowSingleQuotes": "false"})
-    return F.inline(F.array(parsed))
+    options = {"allowSingleQuotes": "false"}
+    return computed_once(F.from_json(enclosed, f"value {schema}, complete boolean", options))

@@ -7,6 +7,8 @@ from typing import NamedTuple
 
 import pyarrow as pa
 
+from sonolake.functions.signals import Audio
+
 _PCM_FORMAT = 1
 _SAMPLE_BITS = (8, 16, 24, 32)
 _CHUNK, _CHUNK_BYTES = "<4sI", 8
@@ -24,7 +26,7 @@ class WavFile(NamedTuple):
     n_frames: int
     truncated: bool
 
-    def audio(self, start: int, stop: int) -> dict:
+    def audio(self, start: int, stop: int) -> Audio:
         """Frames ``start`` up to ``stop``, as far as they exist, as a value of an audio column."""
         frame_bytes = self.channels * self.bits // 8
         n_bytes = (min(stop, self.n_frames) - start) * frame_bytes
@@ -65,7 +67,7 @@ def open_wav(file: pa.NativeFile) -> WavFile | None:
     return None
 
 
-def encode_wav(audio: dict) -> bytes:
+def encode_wav(audio: Audio) -> bytes:
     """A WAV file with exactly the format and samples of an audio value."""
     rate, channels, bits, pcm = (audio[key] for key in ("sample_rate", "channels", "bits", "pcm"))
     frame_bytes = channels * bits // 8

@@ -4,27 +4,34 @@ from __future__ import annotations
 
 import os
 import uuid
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from sonolake.runtime import shared_folder
-from sonolake.schemas import INPUT_TABLES, PARTITION_COLUMNS, schema_of
+from sonolake.schemas import INPUT_TABLES, schema_of
 from sonolake.settings import CONF_PREFIX, Settings
+from sonolake.sinks.database import DatabaseTable
 from sonolake.sinks.tables import Table
 from sonolake.sources.database import Database
-from sonolake.sources.folder import read_folder
+from sonolake.sources.folder import read_folder, read_matching
 from sonolake.sources.tables import conform
-from sonolake.storage import hadoop_path, qualified
+from sonolake.storage import qualified
+
+# The tables of the labelling application that the jobs change.
+APPLICATION_TABLES = ("model_iterations", "model_outputs", "training_errors")
 
 
 class Lake:
     """The input tables, the file store and the output folder of a deployment.
 
-    Inputs are never changed. What a job changes in ``model_iterations`` or ``model_outputs`` is
-    kept in the output folder, and every later job on the same output folder sees it.
+    With a database as ``tables``, statuses, accuracies, training errors and detections are written
+    back to it. A folder of tables is never changed: what a job changes in one of them is kept in
+    the output folder, and every later job on the same output folder sees it.
 
     Args:
-        tables: A folder holding ``<table>.parquet``, or the label database.
+        tables: A folder holding ``<table>.parquet``, or the labelling application's database.
         output: Where results go. By default a new folder below ``spark.checkpoint.dir``.
         files: A folder of raw files to use as the file store instead of ``stored_files``.
         settings: By default those of the Spark configuration.
@@ -47,46 +54,48 @@ class Lake:
 
     @classmethod
     def of(cls, spark: SparkSession, data: Data) -> Lake:
-        """The lake that a job was given: itself, a folder of tables, or the configured one."""
+        """The lake that a job was given.
+
+        What ``data`` leaves open comes from the Spark configuration: ``spark.sonolake.tables`` or
+        ``.database.*``, ``.output`` and ``.files``.
+        """
         if isinstance(data, Lake):
             return data
-        return cls.from_conf(spark) if data is None else cls(spark, data)
-
-    @classmethod
-    def from_conf(cls, spark: SparkSession) -> Lake:
-        """The lake named by ``spark.sonolake.tables`` (or ``.database.*``), ``.output``, ``.files``."""
         tables, output, files = (
             spark.conf.get(CONF_PREFIX + key, None) for key in ("tables", "output", "files")
         )
-        tables = tables or Database.from_conf(spark)
-        if not tables or not output:
-            raise ValueError(
-                f"Set {CONF_PREFIX}output, and {CONF_PREFIX}tables or {CONF_PREFIX}database.url"
-            )
-        return cls(spark, tables, output, files)
-
-    def table(self, name: str) -> Table:
-        """A table to change."""
-        return Table(
-            self.spark,
-            f"{self.output}/tables/{name}",
-            schema_of(name),
-            PARTITION_COLUMNS.get(name, ()),
-            initial=(lambda: self.source(name)) if name in INPUT_TABLES else None,
-        )
-
-    def replace_iterations(self, name: str, iterations: DataFrame, rows: DataFrame) -> DataFrame:
-        """Put ``rows``, even none, in place of all that a table holds for ``iterations``."""
-        return self.table(name).replace(iterations.select("iteration_id"), rows)
+        if data is None:
+            data = tables or Database.from_conf(spark)
+            if not data or not output:
+                raise ValueError(
+                    f"Set {CONF_PREFIX}output, and {CONF_PREFIX}tables or {CONF_PREFIX}database.url"
+                )
+        return cls(spark, data, output, files)
 
     def read(self, name: str) -> DataFrame:
         """The current rows of any input or output table."""
-        if name in INPUT_TABLES and name not in ("model_iterations", "model_outputs"):
+        if name in INPUT_TABLES and name not in APPLICATION_TABLES:
             return self.source(name)
         return self.table(name).read()
 
+    def create_views(self, *names: str) -> None:
+        """Offer the current rows of tables to ``spark.sql`` and ``spark.table``, by their names."""
+        for name in names:
+            self.read(name).createOrReplaceTempView(name)
+
+    def table(self, name: str) -> Table | DatabaseTable:
+        """A table to change."""
+        if isinstance(self.tables, Database) and name in APPLICATION_TABLES:
+            return DatabaseTable(self.spark, self.tables, name)
+        initial = partial(self.source, name) if name in INPUT_TABLES else None
+        return Table(self.spark, f"{self.output}/tables", name, initial)
+
+    def replace_iterations(self, name: str, iterations: DataFrame, rows: DataFrame) -> DataFrame:
+        """Put ``rows``, even none, in place of all that a table holds for ``iterations``."""
+        return self.table(name).replace(iterations.select("iteration_id"), rows)
+
     def source(self, name: str, *, checked: bool = False) -> DataFrame:
-        """An input table as it was given.
+        """An input table as it was given, in its declared schema.
 
         ``checked`` first compares a Parquet table's own schema with the declared one, which
         costs a look at its files. Database tables are always checked.
@@ -94,30 +103,34 @@ class Lake:
         if name == "stored_files" and self.files:
             return read_folder(self.spark.read, self.files)
         if isinstance(self.tables, Database):
-            rows = self.tables.read(self.spark, name, self.settings.database_connections)
-            return conform(rows, name)
+            return conform(self.tables.read(self.spark, name), name)
         if checked:
             return conform(self.spark.read.parquet(self._parquet(name)), name)
         return self.spark.read.schema(schema_of(name)).parquet(self._parquet(name))
 
     def stream(self, name: str) -> DataFrame:
         """An input table as a stream of the files that arrive in it."""
-        reader = self.spark.readStream.option("maxBytesPerTrigger", self.settings.stream_batch_bytes)
-        # By default Spark ignores a file that is a week older than the newest one it has seen.
-        reader = reader.option("maxFileAge", "36500d")
+        reader = self.spark.readStream.options(
+            maxBytesPerTrigger=self.settings.stream_batch_bytes,
+            # By default Spark ignores a file that is a week older than the newest it has seen.
+            maxFileAge="36500d",
+        )
         if name == "stored_files" and self.files:
             return read_folder(reader, self.files)
         if isinstance(self.tables, Database):
             raise ValueError(f"{name} lies in a database and cannot be read as a stream")
-        # Braces make the path a pattern, which a stream accepts for a folder and for a single file.
+        # Braces make the path a pattern, which a stream accepts for a folder and a single file.
         return reader.schema(schema_of(name)).parquet(self._parquet(f"{{{name}}}"))
 
-    def written_files(self, pattern: str) -> DataFrame | None:
-        """Plain files in the output folder that match a glob pattern; None if there are none."""
-        filesystem, path = hadoop_path(self.spark, f"{self.output}/{pattern}")
-        if not filesystem.globStatus(path):
-            return None
-        return read_folder(self.spark.read, self.output, pattern)
+    def stored_files(self, folder: str) -> DataFrame:
+        """The files below one folder of the file store; the others are not even listed."""
+        if self.files:
+            return read_matching(self.spark, self.files, folder.strip("/"))
+        return self.source("stored_files").where(F.col("path").startswith(folder))
+
+    def written_files(self, pattern: str) -> DataFrame:
+        """The plain files in the output folder that match a glob pattern, as stored files."""
+        return read_matching(self.spark, self.output, pattern)
 
     def _parquet(self, name: str) -> str:
         return f"{self.tables}/{name}.parquet"

@@ -1 +1,8 @@
 """Sound classifiers: fitting them across the cluster and applying them."""
+
+from sonolake.models.convolutional import ConvolutionalClassifier
+from sonolake.models.linear import LinearClassifier
+
+LINEAR = LinearClassifier()
+CONVOLUTIONAL = ConvolutionalClassifier()
+CLASSIFIERS = {classifier.name: classifier for classifier in (LINEAR, CONVOLUTIONAL)}

@@ -5,41 +5,34 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from sonolake.functions.numbers import array_sum
-from sonolake.functions.signals import BAND_EDGES_HZ
+from sonolake.functions.mel import BAND_EDGES_HZ
 
 
 def fit_centroids(features: DataFrame) -> DataFrame:
-    """Per iteration its ``centroids`` over the ``n_bands`` lowest bands, which all examples reach."""
-    peaks = F.lit(BAND_EDGES_HZ[1:-1].tolist())
-    n_bands = F.size(F.filter(peaks, lambda peak: peak < F.col("lowest_rate") / 2))
+    """Per iteration its ``centroids``, and as ``n_bands`` the bands that all its examples reach."""
+    peaks = ", ".join(f"{peak}D" for peak in BAND_EDGES_HZ[1:-1])
     # Decimal sums do not depend on the order of the rows, so equal classes tie exactly.
-    mean = F.sum(F.col("level").cast("decimal(18, 12)")).cast("double") / F.count("*")
+    mean = "double(sum(level::decimal(18, 12))) / count(*)"
+    lowest_rate = F.expr("min(sample_rate) AS sample_rate")
     return (
-        features.select("iteration_id", "class_id", "sample_rate", F.posexplode("levels").alias("band", "level"))
+        features.selectExpr("*", "posexplode(levels) AS (band, level)")
         .groupBy("iteration_id", "class_id", "band")
-        .agg(mean.alias("mean"), F.min("sample_rate").alias("lowest_rate"))
+        .agg(F.expr(f"{mean} AS mean"), lowest_rate)
         .groupBy("iteration_id", "class_id")
-        .agg(
-            F.sort_array(F.collect_list(F.struct("band", "mean")))["mean"].alias("center"),
-            F.min("lowest_rate").alias("lowest_rate"),
-        )
+        .agg(F.expr("sort_array(collect_list((band, mean))).mean AS center"), lowest_rate)
         .groupBy("iteration_id")
-        .agg(
-            F.collect_list(F.struct("class_id", "center")).alias("centroids"),
-            F.min("lowest_rate").alias("lowest_rate"),
+        .agg(F.expr("collect_list((class_id, center)) AS centroids"), lowest_rate)
+        .selectExpr(
+            "iteration_id",
+            "centroids",
+            f"size(filter(array({peaks}), peak -> peak < sample_rate / 2)) AS n_bands",
         )
-        .select("iteration_id", "centroids", n_bands.alias("n_bands"))
     )
 
 
 def with_nearest_class(features: DataFrame, centroids: DataFrame) -> DataFrame:
     """Add ``came_out_id``, the class of the nearest centroid; ties go to the smallest id."""
-
-    def distance(centroid):
-        gaps = F.zip_with("levels", centroid.center, lambda level, mean: (level - mean) * (level - mean))
-        squared = array_sum(F.slice(gaps, 1, F.col("n_bands")))
-        return F.struct(squared.alias("distance"), centroid.class_id.alias("class_id"))
-
-    nearest = F.array_min(F.transform("centroids", distance))
-    return features.join(centroids, "iteration_id").withColumn("came_out_id", nearest.class_id)
+    gaps = "zip_with(slice(levels, 1, n_bands), slice(c.center, 1, n_bands), (x, y) -> x - y)"
+    distance = f"aggregate({gaps}, 0D, (total, gap) -> total + gap * gap)"
+    nearest = f"array_min(transform(centroids, c -> ({distance} AS distance, c.class_id AS id)))"
+    return features.join(centroids, "iteration_id").selectExpr("*", f"{nearest}.id AS came_out_id")

@@ -1,48 +1,77 @@
-"""Softmax regression on band levels, fitted by Spark ML and saved as ``weights.json``."""
+"""Softmax regression on the 96 band levels. Its models are loaded and applied inside the JVM."""
 
 from __future__ import annotations
 
 import json
 
 import numpy as np
-from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.feature import VectorSlicer
-from pyspark.ml.functions import array_to_vector
-from pyspark.sql import DataFrame, Row
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from sonolake.functions.signals import N_BANDS
-
-REGULARIZATION = 0.01
-# Training ends early once the loss improves by less than this share.
-TOLERANCE = 1e-3
-# Bands above what the recorders hear sit at the floor. Scaling would inflate their rounding noise.
-MIN_BAND_STD_DB = 0.5
-EXAMPLES_PER_TASK = 10_000
-
-
-def fit(features: DataFrame, profile: Row, epochs: int) -> bytes:
-    """The content of the model file for the iteration of ``profile``, learned from its train rows."""
-    examples = features.where(F.col("iteration_id") == profile.iteration_id)
-    classes = profile.classes or [examples.agg(F.min("class_id")).first()[0]]
-    bands = [band for band, std in enumerate(profile.std or []) if std >= MIN_BAND_STD_DB]
-    bias, weights = np.zeros(len(classes)), np.zeros((len(classes), N_BANDS))
-    if len(classes) > 1 and bands:
-        label = F.array_position(F.lit(classes).cast("array<bigint>"), F.col("class_id")) - 1
-        rows = (
-            examples.where(F.col("subset") == "train")
-            .select(label.alias("label"), array_to_vector("levels").alias("levels"))
-            .coalesce(profile.n_train // EXAMPLES_PER_TASK + 1)
+from sonolake.functions.audio import band_levels
+from sonolake.functions.mel import N_BANDS
+from sonolake.functions.numbers import array_sum
+from sonolake.functions.text import parse_whole_json, utf8_text
+from sonolake.models.classifier import Classifier
+from sonolake.models.network import Network
+
+# Entry i of ``bias`` and row i of ``weights`` belong to class i.
+MODEL_SCHEMA = "struct<classes: array<bigint>, bias: array<double>, weights: array<array<double>>>"
+
+_IS_USABLE = f"""complete AND size(value.classes) > 0
+    AND size(array_distinct(array_compact(value.classes))) = size(value.classes)
+    AND size(value.bias) = size(value.classes)
+    AND size(value.weights) = size(value.classes)
+    AND forall(value.weights, row -> size(row) = {N_BANDS})
+    AND forall(value.bias || flatten(value.weights), number -> abs(number) < double('inf'))"""
+
+
+def parse_models(model_files: DataFrame) -> DataFrame:
+    """Each file's ``model``, with its classes in the file's order, and whether it is ``usable``."""
+    parsed = model_files.select("iteration_id", parse_whole_json(utf8_text("content"), MODEL_SCHEMA))
+    return parsed.selectExpr("iteration_id", "value AS model", f"({_IS_USABLE}) IS TRUE AS usable")
+
+
+class LinearClassifier(Classifier):
+    """Per class a bias and one weight for each band level, saved as JSON."""
+
+    name = "linear"
+    model_file = "weights.json"
+    input_column = "levels"
+    convolutions = ()
+    shard_size = 1024
+    batch_size = 32
+    learning_rate = 0.3
+    loss_every_epoch = True
+
+    def features(self, audio: Column, seconds: float) -> dict[str, Column]:
+        return {"levels": band_levels(audio, seconds)}
+
+    def unpack(self, inputs: pa.Array) -> np.ndarray:
+        return inputs.flatten().to_numpy().reshape(len(inputs), 1, N_BANDS)
+
+    def encode(self, network: Network) -> bytes:
+        bias, weights = network.as_linear()
+        model = {"classes": network.classes, "bias": bias, "weights": weights}
+        return json.dumps(model, default=np.ndarray.tolist, allow_nan=False).encode()
+
+    def load(self, model_files: DataFrame) -> DataFrame:
+        usable = parse_models(model_files).where("usable")
+        return usable.selectExpr(
+            "iteration_id", "model.classes", "model", "xxhash64(model) AS model_hash"
+        )
+
+    def classify(self, rows: DataFrame, models: DataFrame) -> DataFrame:
+        logits = F.zip_with(
+            "model.bias",
+            "model.weights",
+            lambda bias, row: bias + array_sum(F.zip_with(row, "levels", lambda w, x: w * x)),
+        )
+        return (
+            rows.join(models, "iteration_id")
+            .withColumn("logits", logits)
+            .withColumn("odds", F.expr("transform(logits, x -> exp(x - array_max(logits)))"))
+            .withColumn("probabilities", F.transform("odds", lambda x: x / array_sum("odds")))
+            .drop("levels", "model", "logits", "odds")
         )
-        rows = VectorSlicer(inputCol="levels", outputCol="features", indices=bands).transform(rows)
-        model = LogisticRegression(
-            family="multinomial", maxIter=epochs, regParam=REGULARIZATION, tol=TOLERANCE
-        ).fit(rows)
-        bias, weights[:, bands] = model.interceptVector.toArray(), model.coefficientMatrix.toArray()
-    return model_file(classes, bias, weights)
-
-
-def model_file(classes, bias: np.ndarray, weights: np.ndarray) -> bytes:
-    """A saved model. Row i of ``weights`` and entry i of ``bias`` belong to class i."""
-    model = {"classes": [int(c) for c in classes], "bias": bias.tolist(), "weights": weights.tolist()}
-    return json.dumps(model, allow_nan=False).encode()

@@ -4,24 +4,27 @@ from __future__ import annotations
 
 import io
 import math
-from dataclasses import asdict, dataclass
+from collections.abc import Sequence
+from dataclasses import dataclass, fields, replace
+from functools import cached_property
 
 import numpy as np
-from numpy.lib.stride_tricks import sliding_window_view
 
 
 @dataclass(frozen=True)
 class Network:
-    """Convolutions with ReLU, the mean over time, and a softmax layer.
+    """Strided convolutions with ReLU, the mean over time, and a softmax layer.
 
     Inputs are decibels, examples by steps by bands. Without convolutions, and with one step of
-    band levels as input, this is plain softmax regression.
+    band levels as its input, this is plain softmax regression.
 
     Attributes:
         classes: The label id of each output.
-        center, scale: What is subtracted from each band, and what it is then multiplied by.
-        convolutions: Per layer the kernel's steps and bands, the strides along both, and the filters.
-        parameters: All layers' matrices in one vector. A matrix's last row is its bias.
+        center: What is subtracted from each band.
+        scale: What each band is then multiplied by.
+        convolutions: Per layer the steps and bands of its kernel, which are also its strides, and
+            the number of its filters.
+        parameters: All layers' matrices in one vector. The last row of a matrix is its bias.
     """
 
     classes: np.ndarray
@@ -31,95 +34,120 @@ class Network:
     parameters: np.ndarray
 
     @classmethod
-    def untrained(cls, classes, center, scale, convolutions) -> Network:
+    def untrained(
+        cls,
+        classes: Sequence[int],
+        center: Sequence[float],
+        scale: Sequence[float],
+        convolutions: Sequence[tuple[int, int, int]],
+    ) -> Network:
         """A network with repeatable random filters that finds all classes equally likely."""
-        layers = np.array(convolutions, dtype=int).reshape(-1, 5)
+        layers = np.array(convolutions, dtype=int).reshape(-1, 3)
         *filters, last = _shapes(layers, len(center), len(classes))
         random = np.random.default_rng(0)
         matrices = [random.normal(0, math.sqrt(2 / rows), rows * n) for rows, n in filters]
-        parameters = np.concatenate([*matrices, np.zeros(math.prod(last))])
-        as_floats = (np.asarray(values, np.float32) for values in (center, scale))
-        return cls(np.asarray(classes, np.int64), *as_floats, layers, parameters.astype(np.float32))
+        parameters = np.concatenate([*matrices, np.zeros(math.prod(last))], dtype=np.float32)
+        return cls(np.int64(classes), np.float32(center), np.float32(scale), layers, parameters)
 
-    def to_bytes(self, **extras: np.ndarray) -> bytes:
-        """The content of a weights file."""
+    @classmethod
+    def from_bytes(cls, content: bytes) -> Network:
+        """The network in a weights file."""
+        with np.load(io.BytesIO(content), allow_pickle=False) as arrays:
+            return cls(*(arrays[field.name] for field in fields(cls)))
+
+    def to_bytes(self) -> bytes:
+        """The content of a weights file: a NumPy archive of the attributes."""
         buffer = io.BytesIO()
-        np.savez(buffer, **asdict(self), **extras)
+        np.savez(buffer, **{field.name: getattr(self, field.name) for field in fields(self)})
         return buffer.getvalue()
 
-    @classmethod
-    def from_bytes(cls, content: bytes) -> tuple[Network, dict[str, np.ndarray]]:
-        """The network in a weights file, and the extras saved with it."""
-        arrays = dict(np.load(io.BytesIO(content), allow_pickle=False))
-        return cls(*(arrays.pop(name) for name in cls.__dataclass_fields__)), arrays
+    def with_parameters(self, parameters: Sequence[float] | np.ndarray) -> Network:
+        """The same layout with a copy of ``parameters``."""
+        return replace(self, parameters=np.array(parameters, np.float32))
 
     def as_linear(self) -> tuple[np.ndarray, np.ndarray]:
         """Of a network without convolutions, each class's bias and weights for raw band levels."""
-        (matrix,) = self._matrices()
+        (matrix,) = self._matrices
         weights = matrix[:-1].T.astype(np.float64) * self.scale
         return matrix[-1] - weights @ self.center, weights
 
-    def normalize(self, decibels: np.ndarray) -> np.ndarray:
-        """Inputs as ``probabilities`` and ``gradient`` take them."""
-        return (decibels.astype(np.float32, copy=False) - self.center) * self.scale
+    def prepare(self, decibels: np.ndarray) -> np.ndarray:
+        """The inputs of the first layer. They do not depend on the parameters."""
+        values = (decibels.astype(np.float32, copy=False) - self.center) * self.scale
+        kernel = self.convolutions[0, :2] if len(self.convolutions) else (1, 1)
+        return _to_patches(values[..., None], *kernel)
 
     def probabilities(self, inputs: np.ndarray) -> np.ndarray:
-        """Examples by classes."""
+        """Examples by classes, for prepared inputs."""
         return self._forward(inputs)[0]
 
     def gradient(self, inputs: np.ndarray, labels: np.ndarray) -> np.ndarray:
         """The gradient of the mean cross-entropy with respect to ``parameters``."""
         probabilities, pooled, passes = self._forward(inputs)
-        *filters, last = self._matrices()
-        error = (probabilities - (labels[:, None] == self.classes)).astype(pooled.dtype) / len(labels)
-        gradients = [np.vstack([pooled.T @ error, error.sum(axis=0)])]
+        error = (probabilities - (labels[:, None] == self.classes)) / len(labels)
+        error = error.astype(pooled.dtype)
+        gradients = _layer_gradient(pooled, error)
         if passes:
-            n, steps, bands, channels = passes[-1][2].shape
-            error = (error @ last[:-1].T).reshape(n, 1, bands, channels) / steps
-        for ix in reversed(range(len(passes))):
-            below, patches, active = passes[ix]
-            flat = (error * (active > 0)).reshape(len(patches), -1)
-            gradients.append(np.vstack([patches.T @ flat, flat.sum(axis=0)]))
+            n, steps, bands, channels = passes[-1][1].shape
+            error = (error @ self._matrices[-1][:-1].T).reshape(n, 1, bands, channels) / steps
+        for ix, (patches, active) in reversed(list(enumerate(passes))):
+            error = (error * (active > 0)).reshape(len(patches), -1)
+            gradients = _layer_gradient(patches, error) + gradients
             if ix:
-                error = _scatter(flat @ filters[ix][:-1].T, below, active.shape, self.convolutions[ix])
-        return np.concatenate([gradient.ravel() for gradient in reversed(gradients)])
+                below = (error @ self._matrices[ix][:-1].T).reshape(*active.shape[:3], -1)
+                error = _from_patches(below, *self.convolutions[ix, :2], passes[ix - 1][1].shape)
+        return np.concatenate(gradients)
 
     def _forward(self, inputs: np.ndarray) -> tuple[np.ndarray, np.ndarray, list]:
-        *filters, last = self._matrices()
-        values, passes = inputs[..., None], []
-        for (steps, bands, step_stride, band_stride, _), matrix in zip(self.convolutions, filters):
-            windows = sliding_window_view(values, (steps, bands), axis=(1, 2))
-            windows = windows[:, ::step_stride, ::band_stride].transpose(0, 1, 2, 4, 5, 3)
-            patches = windows.reshape(-1, len(matrix) - 1)
-            active = np.maximum(patches @ matrix[:-1] + matrix[-1], 0).reshape(*windows.shape[:3], -1)
-            passes.append((values.shape, patches, active))
-            values = active
-        pooled = values.mean(axis=1).reshape(len(inputs), -1)
+        """The probabilities, the last layer's inputs, and each convolution's patches and output."""
+        *filters, last = self._matrices
+        values, passes = inputs, []
+        for ix, matrix in enumerate(filters):
+            if ix:
+                values = _to_patches(values, *self.convolutions[ix, :2])
+            patches = values.reshape(-1, len(matrix) - 1)
+            values = (patches @ matrix[:-1]).reshape(*values.shape[:3], -1)
+            values += np.tile(matrix[-1], (*values.shape[1:3], 1))
+            values *= values > 0
+            passes.append((patches, values))
+        pooled = values.reshape(*values.shape[:2], -1).mean(axis=1)
         logits = (pooled @ last[:-1] + last[-1]).astype(np.float64)
         odds = np.exp(logits - logits.max(axis=1, keepdims=True))
         return odds / odds.sum(axis=1, keepdims=True), pooled, passes
 
+    @cached_property
     def _matrices(self) -> list[np.ndarray]:
+        """Views of ``parameters``, which follow changes made in place."""
         shapes = _shapes(self.convolutions, len(self.center), len(self.classes))
-        pieces = np.split(self.parameters, np.cumsum([math.prod(shape) for shape in shapes])[:-1])
-        return [piece.reshape(shape) for piece, shape in zip(pieces, shapes)]
+        ends = np.cumsum([math.prod(shape) for shape in shapes])
+        pieces = np.split(self.parameters, ends[:-1])
+        return [piece.reshape(shape) for piece, shape in zip(pieces, shapes, strict=True)]
 
 
 def _shapes(convolutions: np.ndarray, n_bands: int, n_classes: int) -> list[tuple[int, int]]:
     shapes, channels = [], 1
-    for steps, bands, _, band_stride, filters in convolutions.tolist():
+    for steps, bands, filters in convolutions.tolist():
         shapes.append((steps * bands * channels + 1, filters))
-        n_bands, channels = (n_bands - bands) // band_stride + 1, filters
+        n_bands, channels = math.ceil(n_bands / bands), filters
     return [*shapes, (n_bands * channels + 1, n_classes)]
 
 
-def _scatter(patch_errors: np.ndarray, shape: tuple, positions: tuple, layer: np.ndarray) -> np.ndarray:
-    """Add the errors of a convolution's patches back onto the values they were taken from."""
-    steps, bands, step_stride, band_stride, _ = layer
-    n, n_steps, n_bands, _ = positions
-    patch_errors = patch_errors.reshape(n, n_steps, n_bands, steps, bands, -1)
-    errors = np.zeros(shape, patch_errors.dtype)
-    for step, band in np.ndindex(steps, bands):
-        target = errors[:, step::step_stride, band::band_stride][:, :n_steps, :n_bands]
-        target += patch_errors[:, :, :, step, band]
-    return errors
+def _layer_gradient(inputs: np.ndarray, error: np.ndarray) -> list[np.ndarray]:
+    return [(inputs.T @ error).ravel(), np.ones(len(error), error.dtype) @ error]
+
+
+def _to_patches(values: np.ndarray, steps: int, bands: int) -> np.ndarray:
+    """Gather each kernel's worth of values on the last axis. Zeros fill up the last patches."""
+    n, n_steps, n_bands, channels = values.shape
+    if n_steps % steps or n_bands % bands:
+        values = np.pad(values, [(0, 0), (0, -n_steps % steps), (0, -n_bands % bands), (0, 0)])
+    rows, columns = values.shape[1] // steps, values.shape[2] // bands
+    grid = values.reshape(n, rows, steps, columns, bands * channels)
+    return grid.swapaxes(2, 3).reshape(n, rows, columns, steps * bands * channels)
+
+
+def _from_patches(patches: np.ndarray, steps: int, bands: int, shape: tuple) -> np.ndarray:
+    """The inverse of ``_to_patches`` for values of ``shape``."""
+    n, rows, columns, _ = patches.shape
+    grid = patches.reshape(n, rows, columns, steps, -1).swapaxes(2, 3)
+    return grid.reshape(n, rows * steps, columns * bands, -1)[:, : shape[1], : shape[2]]

@@ -6,9 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from sonolake.functions import paths
-
-# Folders of the file store that hold uploads and results, not recordings.
-_OTHER_FOLDERS = ("/training data/", "/iterations/")
+from sonolake.operators.scale import broadcast_if_small
 
 
 def chain_to_projects(
@@ -22,23 +20,23 @@ def chain_to_projects(
 
     With ``how="left"`` a broken chain stays, with nulls from the break on.
     """
-    placed = equipment.select("serial_number", F.col("station_id").alias("placed_at"))
-    stations = stations.select(F.col("id").alias("station_id"), F.col("project_id").alias("part_of"))
-    projects = projects.select(F.col("id").alias("project_id"), F.col("name").alias("project_name"))
+    placed = equipment.selectExpr("serial_number", "station_id AS placed_at")
+    stations = stations.selectExpr("id AS station_id", "project_id AS part_of")
+    projects = projects.selectExpr("id AS project_id", "name AS project_name")
     return (
-        audio_files.select("path", F.col("name").alias("file_name"), "sn")
-        .join(placed, F.col("sn") == F.col("serial_number"), how)
-        .join(stations, F.col("placed_at") == F.col("station_id"), how)
-        .join(projects, F.col("part_of") == F.col("project_id"), how)
+        audio_files.selectExpr("path", "name AS file_name", "sn")
+        .join(placed, F.expr("sn = serial_number"), how)
+        .join(stations, F.expr("placed_at = station_id"), how)
+        .join(projects, F.expr("part_of = project_id"), how)
         .drop("placed_at", "part_of")
     )
 
 
-def distinct_recordings(chains: DataFrame, *within: str) -> DataFrame:
+def distinct_recordings(chains: DataFrame, within: str) -> DataFrame:
     """Each file name once per project or station, under its smallest ``path`` there."""
     return (
-        chains.where(F.col("file_name").isNotNull())
-        .groupBy(*within, "file_name")
+        chains.where("file_name IS NOT NULL")
+        .groupBy(within, "file_name")
         .agg(F.min("path").alias("path"))
         .withColumn("full_path", paths.full_path("path", "file_name"))
     )
@@ -47,7 +45,7 @@ def distinct_recordings(chains: DataFrame, *within: str) -> DataFrame:
 def summarize_names(audio_files: DataFrame) -> DataFrame:
     """One row per file name, with its smallest path and serial and how many of each it has."""
     return (
-        audio_files.where(F.col("name").isNotNull())
+        audio_files.where("name IS NOT NULL")
         .groupBy(F.col("name").alias("file_name"))
         .agg(
             F.min("path").alias("path"),
@@ -62,8 +60,8 @@ def summarize_names(audio_files: DataFrame) -> DataFrame:
 def with_name(
     rows: DataFrame, named: DataFrame, id_column: str, name_column: str, how: str = "left"
 ) -> DataFrame:
-    """Look up ``id_column`` in a table of ``id`` and ``name``; ``how="inner"`` drops unknown ids."""
-    names = named.select(F.col("id").alias(id_column), F.col("name").alias(name_column))
+    """Look up ``id_column`` in a table of ``id`` and ``name``; an inner join drops unknown ids."""
+    names = named.selectExpr(f"id AS {id_column}", f"name AS {name_column}")
     return rows.join(names, id_column, how)
 
 
@@ -84,21 +82,24 @@ def dropped_clips(
     ``all_chains`` includes the broken chains.
     """
     reached = all_chains.groupBy("file_name").agg(
-        F.lit(True).alias("recording"),
-        F.bool_or(F.col("serial_number").isNotNull()).alias("equipment"),
-        F.bool_or(F.col("station_id").isNotNull()).alias("station"),
-        F.bool_or(F.col("project_id").isNotNull()).alias("project"),
+        F.expr("any(serial_number IS NOT NULL) AS has_equipment"),
+        F.expr("any(station_id IS NOT NULL) AS has_station"),
+        F.expr("any(project_id IS NOT NULL) AS has_project"),
     )
-    labels = sound_labels.select(F.col("id").alias("label_id"), F.lit(True).alias("label"))
-    people = annotators.select(F.col("id").alias("user_id"), F.lit(True).alias("annotator"))
-    needs = ("recording", "label", "annotator", "equipment", "station", "project")
-    reason = F.coalesce(*(F.when(~F.col(need).eqNullSafe(True), f"no_{need}") for need in needs))
+    reason = """CASE
+        WHEN has_equipment IS NULL THEN 'no_recording'
+        WHEN has_label IS NULL THEN 'no_label'
+        WHEN has_annotator IS NULL THEN 'no_annotator'
+        WHEN NOT has_equipment THEN 'no_equipment'
+        WHEN NOT has_station THEN 'no_station'
+        WHEN NOT has_project THEN 'no_project'
+    END AS reason"""
     return (
-        labeled_clips.join(labels, "label_id", "left")
-        .join(people, "user_id", "left")
-        .join(reached, "file_name", "left")
-        .select(*labeled_clips.columns, reason.alias("reason"))
-        .where(F.col("reason").isNotNull())
+        labeled_clips.join(broadcast_if_small(reached), "file_name", "left")
+        .join(sound_labels.selectExpr("id AS label_id", "true AS has_label"), "label_id", "left")
+        .join(annotators.selectExpr("id AS user_id", "true AS has_annotator"), "user_id", "left")
+        .selectExpr(*labeled_clips.columns, reason)
+        .where("reason IS NOT NULL")
     )
 
 
@@ -106,23 +107,24 @@ def reconcile(audio_files: DataFrame, files: DataFrame) -> DataFrame:
     """Every catalogued or stored recording path as present, missing or unlisted."""
     catalogued = (
         audio_files.select(paths.full_path("path", "name").alias("full_path"))
-        .dropna()
+        .where("full_path IS NOT NULL")
         .groupBy("full_path")
-        .agg(F.count("*").alias("n_catalog_rows"))
+        .agg(F.count("*").alias("n_rows"))
+    )
+    path = F.col("full_path")
+    is_recording = (
+        paths.is_wav(path)
+        & ~path.startswith(paths.TRAINING_DATA_FOLDER)
+        & ~path.startswith(paths.ITERATIONS_FOLDER)
     )
-    stored = files.select(F.col("path").alias("full_path"), "size_bytes")
-    is_recording = paths.is_wav("full_path")
-    for folder in _OTHER_FOLDERS:
-        is_recording &= ~F.col("full_path").startswith(folder)
-    is_listed = F.col("n_catalog_rows").isNotNull()
-    state = F.when(~is_listed, "unlisted").when(F.col("size_bytes").isNull(), "missing")
     return (
-        catalogued.join(stored, "full_path", "full")
-        .where(is_listed | is_recording)
-        .select(
+        catalogued.join(files.selectExpr("path AS full_path", "size_bytes"), "full_path", "full")
+        .where(F.col("n_rows").isNotNull() | is_recording)
+        .selectExpr(
             "full_path",
-            state.otherwise("present").alias("state"),
-            F.zeroifnull("n_catalog_rows").alias("n_catalog_rows"),
+            """CASE WHEN n_rows IS NULL THEN 'unlisted' WHEN size_bytes IS NULL THEN 'missing'
+                ELSE 'present' END AS state""",
+            "zeroifnull(n_rows) AS n_catalog_rows",
             "size_bytes",
         )
     )

@@ -8,28 +8,31 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from sonolake.functions.numbers import is_finite
-from sonolake.operators.ordered import BUCKET_SECS, mark_overlaps, merge_intervals
+from sonolake.operators.ordered import bucket_of, merge_intervals, with_earliest_open
 from sonolake.operators.scale import broadcast_if_small
 
 DETECTION_KEY = ("iteration_id", "file_name", "offset_secs", "label_id")
 
+_WINDOW_BOUNDS = ("offset_secs AS start", "offset_secs + duration AS end")
 
-def is_sound_output() -> Column:
+
+def is_valid_output() -> Column:
     """Whether a row of ``model_outputs`` is free of NaN, infinite and null numbers."""
     finite = is_finite("offset_secs") & is_finite("duration") & is_finite("probability")
-    return F.coalesce(finite, F.lit(False))
+    return finite.eqNullSafe(True)
 
 
 def distinct_detections(outputs: DataFrame) -> DataFrame:
     """One row per window and label, with its greatest duration and probability and ``n_copies``."""
     return (
-        outputs.where(is_sound_output())
+        outputs.where(is_valid_output())
         .groupBy(*DETECTION_KEY)
         .agg(
-            F.max("duration").alias("duration"),
-            F.max("probability").alias("probability"),
-            F.count("*").alias("n_copies"),
+            F.expr("max(duration) AS duration"),
+            F.expr("max(probability) AS probability"),
+            F.expr("count(*) AS n_copies"),
         )
+        .select(*outputs.columns, "n_copies")
     )
 
 
@@ -38,46 +41,72 @@ def sweep_thresholds(detections: DataFrame, percents: Sequence[int]) -> DataFram
 
     Thresholds are columns until the end, so rows only get fewer from one shuffle to the next.
     """
-    probability = F.col("probability").cast("double")
-    per_recording = detections.groupBy("iteration_id", "label_id", "file_name").agg(
-        *(F.count_if(probability >= percent / 100).alias(f"n_{percent}") for percent in percents)
-    )
+    passing = [F.expr(f"count_if(probability >= {pct / 100}D) AS n_{pct}") for pct in percents]
     steps = [
-        F.struct(
-            F.lit(percent).alias("threshold_pct"),
-            F.sum(f"n_{percent}").alias("n_detections"),
-            F.count_if(F.col(f"n_{percent}") > 0).alias("n_recordings"),
+        F.expr(
+            f"({pct} AS threshold_pct, sum(n_{pct}) AS n_detections,"
+            f" count_if(n_{pct} > 0) AS n_recordings)"
         )
-        for percent in percents
+        for pct in percents
     ]
     return (
-        per_recording.groupBy("iteration_id", "label_id")
+        detections.groupBy("iteration_id", "label_id", "file_name")
+        .agg(*passing)
+        .groupBy("iteration_id", "label_id")
         .agg(F.array(steps).alias("steps"))
-        .select("iteration_id", "label_id", F.inline("steps"))
+        .selectExpr("iteration_id", "label_id", "inline(steps)")
     )
 
 
 def merge_events(detections: DataFrame) -> DataFrame:
     """Merge the windows of one label that touch or overlap into events."""
     keys = ["iteration_id", "file_name", "label_id"]
-    windows = detections.select(*keys, *_window_bounds(), "probability")
-    return merge_intervals(windows, keys, "probability").select(
-        *keys,
-        F.col("start").alias("start_secs"),
-        F.col("end").alias("end_secs"),
-        F.col("n_merged").alias("n_windows"),
-        F.col("probability").alias("peak_probability"),
+    windows = detections.selectExpr(*keys, *_WINDOW_BOUNDS, "1L AS n", "probability AS peak")
+    return merge_intervals(windows, keys).selectExpr(
+        *keys, "start AS start_secs", "end AS end_secs", "n AS n_windows", "peak AS peak_probability"
+    )
+
+
+def totals_by_station(
+    detections: DataFrame, iterations: DataFrame, station_files: DataFrame
+) -> DataFrame:
+    """Totals per iteration, label and station of the iteration's project that has the recording.
+
+    ``station_files`` has each file name once per station. Detections are totalled per recording
+    before they meet it, so a long recording is one row in the join.
+    """
+    return (
+        detections.groupBy("iteration_id", "file_name", "label_id")
+        .agg(
+            F.expr("count(*) AS n"),
+            F.expr("sum(duration) AS secs"),
+            F.expr("sum(probability) AS probability"),
+        )
+        .join(iterations.select("iteration_id", "project_id"), "iteration_id")
+        .join(station_files, ["project_id", "file_name"])
+        .groupBy("iteration_id", "station_id", "label_id")
+        .agg(
+            F.expr("sum(n) AS n_detections"),
+            F.expr("count(*) AS n_recordings"),
+            F.expr("sum(secs) AS detected_secs"),
+            F.expr("sum(probability) / sum(n) AS mean_probability"),
+        )
     )
 
 
 def without_labels(detections: DataFrame, labeled_clips: DataFrame, clip_secs: float) -> DataFrame:
     """The detections that no labelled clip overlaps. Touching one does not count."""
-    offset = F.col("offset_secs")
-    clips = labeled_clips.where(is_finite(offset) & F.col("file_name").isNotNull()).select(
-        "file_name", offset.alias("start"), (offset + clip_secs).alias("end")
+    clips = (
+        labeled_clips.where(is_finite("offset_secs"))
+        .where("file_name IS NOT NULL")
+        .withColumn("duration", F.lit(float(clip_secs)))
+        .selectExpr("file_name", *_WINDOW_BOUNDS)
+    )
+    return (
+        with_earliest_open(detections, clips, ["file_name"], "offset_secs")
+        .where("opens IS NULL OR opens >= offset_secs + duration")
+        .drop("opens")
     )
-    marked = mark_overlaps(detections, clips, ["file_name"], "offset_secs", offset + F.col("duration"))
-    return marked.where(~F.col("overlapped")).drop("overlapped")
 
 
 def most_confident(detections: DataFrame, limit: int) -> DataFrame:
@@ -93,34 +122,36 @@ def most_confident(detections: DataFrame, limit: int) -> DataFrame:
 
 
 def recall_of_clips(class_clips: DataFrame, outputs: DataFrame, clip_secs: float) -> DataFrame:
-    """Per class, how many clips have their middle in a window of that class, of another, or of none.
+    """Per class, how many clips have their middle in a window of that class, of another or of none.
 
-    ``class_clips`` has distinct rows of iteration, class, file name and offset, and is read twice.
+    ``class_clips`` has distinct rows of iteration, class, file name and offset.
     """
 
-    def scopes(label: str) -> Column:
-        own = F.struct(F.lit(True).alias("same_class"), F.col(label).alias("scope"))
-        every = F.struct(F.lit(False).alias("same_class"), F.lit(0).cast("bigint").alias("scope"))
-        return F.inline(F.array(own, every))
+    def in_both_scopes(label: str) -> str:
+        """Each row is compared once within its own class and once with all classes."""
+        own, every = f"(true AS own, {label} AS scope)", "(false AS own, 0L AS scope)"
+        return f"inline(array({own}, {every}))"
 
-    middle = (F.col("offset_secs") + clip_secs / 2).alias("middle")
-    probes = class_clips.select("iteration_id", "file_name", "class_id", middle, scopes("class_id"))
-    windows = outputs.where(is_sound_output()).select(
-        "iteration_id", "file_name", *_window_bounds(), scopes("label_id")
+    recording = ["iteration_id", "file_name"]
+    probes = class_clips.withColumn("middle", F.col("offset_secs") + clip_secs / 2).selectExpr(
+        *recording, "class_id", "middle", in_both_scopes("class_id")
+    )
+    windows = outputs.where(is_valid_output()).selectExpr(
+        *recording, *_WINDOW_BOUNDS, in_both_scopes("label_id")
     )
-    keys = ["iteration_id", "file_name", "same_class", "scope"]
-    same_class, covered = F.col("same_class"), F.col("overlapped")
-    n_clips, n_found = F.count_if(same_class), F.count_if(same_class & covered)
-    n_covered = F.count_if(~same_class & covered)
     return (
-        mark_overlaps(probes, windows, keys, "middle", None)
+        with_earliest_open(probes, windows, [*recording, "own", "scope"], "middle")
         .groupBy("iteration_id", "class_id")
         .agg(
-            n_clips.alias("n_clips"),
-            n_found.alias("n_found"),
-            (n_covered - n_found).alias("n_confused"),
-            (n_clips - n_covered).alias("n_missed"),
-            (n_found / n_clips).alias("recall"),
+            F.expr("count_if(own) AS n_clips"),
+            F.expr("count_if(own AND opens <= middle) AS n_found"),
+            F.expr("count_if(NOT own AND opens <= middle) AS n_covered"),
+        )
+        .selectExpr(
+            "* EXCEPT (n_covered)",
+            "n_covered - n_found AS n_confused",
+            "n_clips - n_covered AS n_missed",
+            "n_found / n_clips AS recall",
         )
     )
 
@@ -130,21 +161,19 @@ def compare_runs(pairs: DataFrame, outputs: DataFrame) -> DataFrame:
 
     Each row is assigned to the pairs it takes part in, so one aggregation replaces a self-join.
     """
-    sides = broadcast_if_small(pairs.withColumn("side", F.explode(F.array("iteration_id", "previous_id"))))
-    is_newer = F.col("side") == F.col("iteration_id")
-    in_newer, in_older = F.col("in_newer"), F.col("in_older")
+    sides = pairs.selectExpr("*", "explode(array(iteration_id, previous_id)) AS side")
     return (
-        outputs.where(is_sound_output())
+        outputs.where(is_valid_output())
         .withColumnRenamed("iteration_id", "side")
-        .join(sides, "side")
+        .join(broadcast_if_small(sides), "side")
         .groupBy(*pairs.columns, "label_id", "file_name", "offset_secs")
-        .agg(F.bool_or(is_newer).alias("in_newer"), F.bool_or(~is_newer).alias("in_older"))
+        .agg(F.expr("any(side = iteration_id) AS new"), F.expr("any(side = previous_id) AS old"))
         .groupBy(*pairs.columns, "label_id")
         .agg(
-            F.count_if(in_newer & in_older).alias("n_both"),
-            F.count_if(~in_older).alias("n_gained"),
-            F.count_if(~in_newer).alias("n_lost"),
-            (F.count_if(in_newer & in_older) / F.count("*")).alias("agreement"),
+            F.expr("count_if(new AND old) AS n_both"),
+            F.expr("count_if(NOT old) AS n_gained"),
+            F.expr("count_if(NOT new) AS n_lost"),
+            F.expr("count_if(new AND old) / count(*) AS agreement"),
         )
     )
 
@@ -156,27 +185,24 @@ def pack_documents(detections: DataFrame) -> DataFrame:
     The task that makes a long recording's document only strings finished pieces together.
     """
     recording = ["iteration_id", "file_name"]
-    scores = F.sort_array(F.collect_list(F.struct("label_id", "probability")))
-    block = F.struct(F.col("offset_secs").alias("offset"), scores.alias("scores"))
-    pieces = detections.groupBy(*recording, "offset_secs").agg(
-        F.to_json(block).alias("results_json"),
-        F.lit(1).alias("n_blocks"),
-        F.count("*").alias("n_scores"),
-        F.col("offset_secs").alias("first_offset"),
-        F.col("offset_secs").alias("last_offset"),
-    )
-    in_order = F.sort_array(F.collect_list(F.struct("first_offset", "results_json")))
-    for stretch in ([F.floor(F.col("first_offset") / BUCKET_SECS)], []):
-        pieces = pieces.groupBy(*recording, *stretch).agg(
-            F.array_join(in_order.results_json, ",").alias("results_json"),
-            F.sum("n_blocks").alias("n_blocks"),
-            F.sum("n_scores").alias("n_scores"),
-            F.min("first_offset").alias("first_offset"),
-            F.max("last_offset").alias("last_offset"),
+    entries = "sort_array(collect_list((offset_secs AS offset, (label_id, probability) AS score)))"
+    block_starts = """filter(sequence(0, size(entries) - 1),
+        ix -> ix = 0 OR entries[ix].offset != entries[ix - 1].offset)"""
+    blocks = """zip_with(starts, slice(starts, 2, size(starts)), (start, next) -> (
+        entries[start].offset AS offset,
+        slice(entries, start + 1, coalesce(next, size(entries)) - start).score AS scores))"""
+    pieces = "sort_array(collect_list((stretch, btrim(to_json(blocks), '[]') AS text))).text"
+    return (
+        detections.groupBy(*recording, bucket_of("offset_secs").alias("stretch"))
+        .agg(F.expr(entries).alias("entries"))
+        .withColumn("starts", F.expr(block_starts))
+        .withColumn("blocks", F.expr(blocks))
+        .groupBy(*recording)
+        .agg(
+            F.expr(f"concat('[', array_join({pieces}, ','), ']') AS results_json"),
+            F.expr("sum(size(blocks)) AS n_blocks"),
+            F.expr("sum(size(entries)) AS n_scores"),
+            F.expr("min(entries[0].offset) AS first_offset"),
+            F.expr("max(element_at(entries, -1).offset) AS last_offset"),
         )
-    return pieces.withColumn("results_json", F.concat(F.lit("["), "results_json", F.lit("]")))
-
-
-def _window_bounds() -> list[Column]:
-    offset = F.col("offset_secs")
-    return [offset.alias("start"), (offset + F.col("duration")).alias("end")]
+    )

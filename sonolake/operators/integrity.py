@@ -1,29 +1,40 @@
-"""Checking the foreign keys of the label database."""
+"""Checking the foreign keys of the label tables."""
 
 from __future__ import annotations
 
 from collections.abc import Mapping
 from functools import reduce
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from sonolake.runtime import literal_rows
 
-# Table and column, and the table and column to which they point.
+
+class ForeignKey(NamedTuple):
+    """A column and the one to which it points. ``zero_is_null`` if 0 stands for no value."""
+
+    table_name: str
+    column_name: str
+    target_table: str
+    target_column: str = "id"
+    zero_is_null: bool = False
+
+
 FOREIGN_KEYS = (
-    ("monitoring_stations", "project_id", "projects", "id"),
-    ("equipment", "station_id", "monitoring_stations", "id"),
-    ("audio_files", "sn", "equipment", "serial_number"),
-    ("labeled_clips", "file_name", "audio_files", "name"),
-    ("labeled_clips", "label_id", "sound_labels", "id"),
-    ("labeled_clips", "sub_label_id", "sound_labels", "id"),
-    ("labeled_clips", "user_id", "annotators", "id"),
-    ("ml_models", "project_id", "projects", "id"),
-    ("model_iterations", "model_id", "ml_models", "id"),
-    ("model_labels", "iteration_id", "model_iterations", "id"),
-    ("model_labels", "label_id", "sound_labels", "id"),
-    ("model_labels", "combine_with_id", "sound_labels", "id"),
+    ForeignKey("monitoring_stations", "project_id", "projects"),
+    ForeignKey("equipment", "station_id", "monitoring_stations"),
+    ForeignKey("audio_files", "sn", "equipment", "serial_number"),
+    ForeignKey("labeled_clips", "file_name", "audio_files", "name"),
+    ForeignKey("labeled_clips", "label_id", "sound_labels"),
+    ForeignKey("labeled_clips", "sub_label_id", "sound_labels"),
+    ForeignKey("labeled_clips", "user_id", "annotators"),
+    ForeignKey("ml_models", "project_id", "projects"),
+    ForeignKey("model_iterations", "model_id", "ml_models"),
+    ForeignKey("model_labels", "iteration_id", "model_iterations"),
+    ForeignKey("model_labels", "label_id", "sound_labels"),
+    ForeignKey("model_labels", "combine_with_id", "sound_labels", zero_is_null=True),
 )
 
 
@@ -33,37 +44,32 @@ def check_foreign_keys(tables: Mapping[str, DataFrame]) -> DataFrame:
     Instead of one join per key, each table is scanned once for the values it uses or offers, and
     one aggregation brings equal values together. A hot value is counted before the shuffle.
     """
-    values = reduce(DataFrame.unionByName, (_key_values(rows, name) for name, rows in tables.items()))
-    is_null, uses = F.col("value").isNull(), F.col("uses")
+    values = reduce(DataFrame.union, (_key_values(rows, name) for name, rows in tables.items()))
     counts = (
         values.groupBy("key", "value")
-        .agg(F.count_if(~F.col("is_target")).alias("uses"), F.bool_or("is_target").alias("exists"))
+        .agg(F.expr("count_if(NOT is_target) AS uses"), F.expr("any(is_target) AS is_known"))
         .groupBy("key")
         .agg(
-            F.sum(uses).alias("n_rows"),
-            F.sum(F.when(is_null, uses)).alias("n_null"),
-            F.sum(F.when(~is_null & ~F.col("exists"), uses)).alias("n_dangling"),
+            F.expr("sum(uses) AS n_rows"),
+            F.expr("sum(uses) FILTER (WHERE value IS NULL) AS n_null"),
+            F.expr("sum(uses) FILTER (WHERE value IS NOT NULL AND NOT is_known) AS n_dangling"),
         )
     )
     keys = literal_rows(
         values.sparkSession,
-        ({"key": ix, "table_name": key[0], "column_name": key[1]} for ix, key in enumerate(FOREIGN_KEYS)),
+        ({"key": ix, **key._asdict()} for ix, key in enumerate(FOREIGN_KEYS)),
         "key int, table_name string, column_name string",
     )
     return keys.join(counts, "key", "left").drop("key").fillna(0)
 
 
 def _key_values(rows: DataFrame, table: str) -> DataFrame:
-    entries = [
-        F.struct(
-            F.lit(ix).alias("key"),
-            (F.nullifzero(column) if column == "combine_with_id" else F.col(column))
-            .cast("string")
-            .alias("value"),
-            F.lit(is_target).alias("is_target"),
-        )
-        for ix, key in enumerate(FOREIGN_KEYS)
-        for (owner, column), is_target in ((key[:2], False), (key[2:], True))
-        if owner == table
-    ]
-    return rows.select(F.inline(F.array(entries)))
+    entries = []
+    for ix, key in enumerate(FOREIGN_KEYS):
+        if key.table_name == table:
+            value = f"nullifzero({key.column_name})" if key.zero_is_null else key.column_name
+            entries.append(f"{ix}, string({value}), false")
+        if key.target_table == table:
+            entries.append(f"{ix}, string({key.target_column}), true")
+    stacked = f"stack({len(entries)}, {', '.join(entries)}) AS (key, value, is_target)"
+    return rows.selectExpr(stacked)

@@ -1,8 +1,8 @@
-"""The life cycle of model iterations, as transformations of ``model_iterations``."""
+"""The life cycle of model iterations."""
 
 from __future__ import annotations
 
-from datetime import UTC, datetime, timedelta
+from collections.abc import Mapping
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
@@ -25,24 +25,24 @@ class Stage(NamedTuple):
 TRAIN = Stage("train", "ready_to_train", "training", "trained")
 RUN = Stage("run", "ready_to_run", "running", "finished")
 STAGES = {stage.job: stage for stage in (TRAIN, RUN)}
-STATUSES = ("labeling", *TRAIN[1:], *RUN[1:])
+STATUSES = ("labeling", TRAIN.ready, TRAIN.active, TRAIN.done, RUN.ready, RUN.active, RUN.done)
 
 
-def with_project(model_iterations: DataFrame, ml_models: DataFrame, projects: DataFrame) -> DataFrame:
-    """Iterations as ``iteration_id`` with their ``project_id``, null if model or project is unknown."""
-    models = ml_models.select(F.col("id").alias("model_id"), F.col("project_id").alias("owner"))
-    known = projects.select(F.col("id").alias("project_id"))
+def with_project(
+    model_iterations: DataFrame, ml_models: DataFrame, projects: DataFrame
+) -> DataFrame:
+    """Iterations as ``iteration_id`` with their ``project_id``, null if it cannot be reached."""
     return (
         model_iterations.withColumnRenamed("id", "iteration_id")
-        .join(models, "model_id", "left")
-        .join(known, F.col("owner") == F.col("project_id"), "left")
+        .join(ml_models.selectExpr("id AS model_id", "project_id AS owner"), "model_id", "left")
+        .join(projects.selectExpr("id AS project_id"), F.expr("owner = project_id"), "left")
         .drop("owner")
     )
 
 
 def queue(model_iterations: DataFrame, limit: int) -> DataFrame:
-    """The first ``limit`` ready iterations, longest waiting first, with the ``job`` that each needs."""
-    job = _translate("status", {stage.ready: stage.job for stage in STAGES.values()})
+    """The first ``limit`` ready iterations, longest waiting first, with the ``job`` each needs."""
+    job = translate_status({stage.ready: stage.job for stage in STAGES.values()})
     return (
         model_iterations.where(F.col("status").isin(TRAIN.ready, RUN.ready))
         .select("id", "model_id", "status", "updated", job.alias("job"))
@@ -51,30 +51,6 @@ def queue(model_iterations: DataFrame, limit: int) -> DataFrame:
     )
 
 
-def advance(model_iterations: DataFrame, old: str, new: str) -> DataFrame:
-    """Those iterations that still have the ``old`` status, with the ``new`` one as of now."""
-    changes = {"status": F.lit(new), "updated": utc_literal(datetime.now(UTC))}
-    return model_iterations.where(F.col("status") == old).withColumns(changes)
-
-
-def requeued(model_iterations: DataFrame, at: datetime, limit: timedelta) -> DataFrame:
-    """The iterations that have been training or running for longer than ``limit``, made ready again."""
-    ready = _translate("status", {stage.active: stage.ready for stage in STAGES.values()})
-    is_stuck = F.col("status").isin(TRAIN.active, RUN.active) & (F.col("updated") < utc_literal(at - limit))
-    return model_iterations.where(is_stuck).withColumns({"status": ready, "updated": utc_literal(at)})
-
-
-def with_accuracy(model_iterations: DataFrame, accuracies: DataFrame) -> DataFrame:
-    """The iterations that ``accuracies`` lists, with their new ``accuracy``."""
-    new = accuracies.select(F.col("iteration_id").alias("id"), "accuracy")
-    return model_iterations.drop("accuracy").join(new, "id")
-
-
-def utc_literal(time: datetime) -> Column:
-    """A time as the tables hold it: UTC without a zone, whatever the session's zone is."""
-    in_utc = time.replace(tzinfo=None) - (time.utcoffset() or timedelta())
-    return F.lit(in_utc.isoformat()).cast("timestamp_ntz")
-
-
-def _translate(column: str, mapping: dict[str, str]) -> Column:
-    return F.coalesce(*(F.when(F.col(column) == old, new) for old, new in mapping.items()))
+def translate_status(mapping: Mapping[str, str]) -> Column:
+    """What ``mapping`` gives for a row's ``status``; null if it is not listed."""
+    return F.coalesce(*(F.when(F.col("status") == old, new) for old, new in mapping.items()))

@@ -1,146 +1,119 @@
 """Order-dependent operators that hold up when one key has a large share of the rows.
 
 A plain window sorts all rows of a key in one task. Here a key's rows are cut into buckets along
-their order and sorted per bucket. Only one summary row per bucket passes through a window over
-the whole key, and carries over what a bucket must know about the others.
+their order and sorted per bucket. Only a summary row or two per bucket pass through a window over
+the whole key, and carry over what a bucket must know about the others.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window, WindowSpec
+from pyspark.sql import Column, DataFrame, Observation, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from sonolake.operators.scale import materialize
 
 # The stretch of a recording that one task sorts.
-BUCKET_SECS = 1200.0
+BUCKET_SECS = 1200
+
+
+def bucket_of(seconds: str) -> Column:
+    """The stretch of its recording in which a time lies."""
+    return F.expr(f"floor({seconds} / {BUCKET_SECS})")
 
 
 def in_sequence(rows: DataFrame, key: str, time: str, tie_break: str, value: str) -> DataFrame:
-    """Number each key's rows by ``time`` and ``tie_break``, which must not be null.
+    """Number each key's rows by the timestamp ``time`` and ``tie_break``, which must not be null.
 
-    Adds ``seq`` (from 1), ``previous`` (the ``value`` of the row before) and ``greatest_before``
-    (the greatest ``value`` of all earlier rows).
+    Adds ``seq`` (from 1), ``previous`` (the ``value`` of the row before), ``greatest_before``
+    (the greatest ``value`` of all earlier rows) and ``greatest`` (that of all the key's rows).
     """
-    rows = rows.withColumn("day", F.col(time).cast("date"))
-    earlier_days = _before([key], "day")
+    rows = rows.withColumn("day", F.to_date(time))
+    earlier_days, earlier_today = _before([key], "day"), _before([key, "day"], time, tie_break)
     carried = (
         rows.groupBy(key, "day")
         .agg(
             F.count("*").alias("n"),
             F.max_by(value, F.struct(time, tie_break)).alias("last"),
-            F.max(value).alias("greatest"),
+            F.max(value).alias("top"),
         )
         .select(
             key,
             "day",
-            F.coalesce(F.sum("n").over(earlier_days), F.lit(0)).alias("seq"),
+            F.zeroifnull(F.sum("n").over(earlier_days)).alias("seq"),
             F.last("last").over(earlier_days).alias("previous"),
-            F.max("greatest").over(earlier_days).alias("greatest_before"),
-        )
-    )
-    earlier = _before([key, "day"], time, tie_break)
-    return (
-        rows.join(carried, [key, "day"])
-        .withColumns(
-            {
-                "seq": F.col("seq") + F.count("*").over(earlier) + 1,
-                "previous": F.coalesce(F.last(value).over(earlier), "previous"),
-                "greatest_before": F.greatest(F.max(value).over(earlier), "greatest_before"),
-            }
+            F.max("top").over(earlier_days).alias("greatest_before"),
+            F.max("top").over(Window.partitionBy(key)).alias("greatest"),
         )
-        .drop("day")
     )
+    completed = {
+        "seq": F.col("seq") + F.count("*").over(earlier_today) + 1,
+        "previous": F.coalesce(F.last(value).over(earlier_today), "previous"),
+        "greatest_before": F.greatest(F.max(value).over(earlier_today), "greatest_before"),
+    }
+    return rows.join(carried, [key, "day"]).withColumns(completed).drop("day")
 
 
-def mark_overlaps(
-    probes: DataFrame, intervals: DataFrame, keys: Sequence[str], start: str, end: Column | None
+def with_earliest_open(
+    probes: DataFrame, intervals: DataFrame, keys: Sequence[str], time: str
 ) -> DataFrame:
-    """Add ``overlapped``: whether a probe overlaps any interval with the same ``keys``.
+    """Add ``opens``: the earliest ``start`` of the key's intervals that ``end`` after ``time``.
 
-    ``intervals`` run from their column ``start`` up to, but without, their column ``end``. A probe
-    runs from ``start`` to ``end`` likewise, or is the single point ``start`` if ``end`` is None.
-
-    No pairs are formed. Among the intervals that end after a probe starts, only the earliest start
-    matters, and that is a running minimum over both kinds of rows sorted backwards in time.
+    A probe lies in an interval if ``opens`` is not after it, and a stretch from the probe on
+    overlaps one if ``opens`` is before the stretch's end. That replaces a range join by a running
+    minimum over both kinds of rows, sorted backwards in time, so no pairs are formed.
     """
-    ends = (
-        intervals.groupBy(*keys, F.col("end").alias("at"))
-        .agg(F.min("start").alias("opens"))
-        .withColumn("bucket", _bucket("at"))
-    )
-    points = probes.withColumns(
-        {"at": F.col(start), "bucket": _bucket(start), "is_probe": F.lit(True)}
-    )
-    later_buckets = _before(keys, F.desc("bucket"))
+    ends = intervals.selectExpr(*keys, "end AS at", "start AS opens", "false AS is_probe")
+    points = probes.selectExpr("*", f"{time} AS at", "true AS is_probe")
+    in_bucket = [*keys, "bucket"]
     carried = (
-        ends.groupBy(*keys, "bucket")
-        .agg(F.min("opens").alias("opens"))
-        .unionByName(points.select(*keys, "bucket").distinct(), allowMissingColumns=True)
-        .groupBy(*keys, "bucket")
+        points.unionByName(ends, allowMissingColumns=True)
+        .groupBy(*keys, bucket_of("at").alias("bucket"))
         .agg(F.min("opens").alias("opens"))
-        .select(*keys, "bucket", F.min("opens").over(later_buckets).alias("carried"))
-        .where(_bucket("carried") <= F.col("bucket") if end is None else F.isnotnull("carried"))
+        .select(*in_bucket, F.min("opens").over(_before(keys, F.desc("bucket"))).alias("carried"))
+        .where("carried IS NOT NULL")
     )
-    # A probe sorts before an interval that ends exactly at its start, and so does not see it.
-    later = _before([*keys, "bucket"], F.desc("at"), F.desc_nulls_last("is_probe"))
-    earliest = F.least(F.min("opens").over(later), "carried")
-    overlapped = earliest <= F.col(start) if end is None else earliest < end
+    # A probe sorts before an interval that ends exactly at its time, and so does not see it.
+    later = _before(in_bucket, F.desc("at"), F.desc("is_probe"))
+    distinct_ends = ends.groupBy(*keys, "at", "is_probe").agg(F.min("opens").alias("opens"))
     return (
-        points.unionByName(ends, allowMissingColumns=True)
-        .join(carried, [*keys, "bucket"], "left")
-        .withColumn("overlapped", F.coalesce(overlapped, F.lit(False)))
+        points.unionByName(distinct_ends, allowMissingColumns=True)
+        .withColumn("bucket", bucket_of("at"))
+        .join(carried, in_bucket, "left")
+        .withColumn("opens", F.least(F.min("opens").over(later), "carried"))
         .where("is_probe")
-        .select(*probes.columns, "overlapped")
+        .select(*probes.columns, "opens")
     )
 
 
-def merge_intervals(intervals: DataFrame, keys: Sequence[str], peak: str) -> DataFrame:
+def merge_intervals(intervals: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Merge the intervals (``start``, ``end``) of each key that touch or overlap.
 
-    Gives ``keys``, ``start``, ``end``, ``n_merged`` and the greatest value of ``peak``.
+    Their column ``n`` is added up, and of ``peak`` the greatest is kept. Intervals are merged
+    within buckets first. Only what then reaches into another bucket, or might be reached from one,
+    is merged again over the whole key.
     """
-    in_bucket = [*keys, "bucket"]
-    reach = F.max("end").over(_before(in_bucket, "start"))
-    opens_at = F.when(reach.isNull() | (F.col("start") > reach), F.col("start"))
-    so_far = Window.partitionBy(*in_bucket).orderBy("start").rowsBetween(Window.unboundedPreceding, 0)
-    runs = (
-        intervals.withColumn("bucket", _bucket("start"))
-        .withColumn("opens_at", opens_at)
-        .withColumn("start", F.max("opens_at").over(so_far))
-        .groupBy(*in_bucket, "start")
-        .agg(F.max("end").alias("end"), F.count("*").alias("n_merged"), F.max(peak).alias(peak))
-    )
-    runs = materialize(runs)
-    stays_open = F.coalesce(F.col("last_start") > F.col("reach"), F.lit(True))
-    continued = (
-        runs.groupBy(*in_bucket)
-        .agg(
-            F.min("start").alias("first_start"),
-            F.max("start").alias("last_start"),
-            F.max("end").alias("last_end"),
-        )
-        .withColumn("reach", F.max("last_end").over(_before(keys, "bucket")))
-        .withColumn(
-            "open_since",
-            F.max(F.when(stays_open, F.col("last_start"))).over(_before(keys, "bucket")),
-        )
-        .where(F.col("first_start") <= F.col("reach"))
-        .select(*in_bucket, "reach", "open_since")
-    )
-    start = F.when(F.col("start") <= F.col("reach"), F.col("open_since")).otherwise(F.col("start"))
+    overhang = Observation()
+    runs = _merge_sorted(intervals.withColumn("bucket", bucket_of("start")), [*keys, "bucket"])
+    furthest = F.expr(f"max(end - (bucket + 1D) * {BUCKET_SECS}) AS secs")
+    runs = materialize(runs.observe(overhang, furthest))
+    reaches_out = bucket_of("end") > F.col("bucket")
+    may_be_reached = F.expr(f"start - double(bucket) * {BUCKET_SECS}") <= overhang.get["secs"]
+    at_edge = reaches_out | may_be_reached
+    return runs.where(~at_edge).drop("bucket").unionByName(_merge_sorted(runs.where(at_edge), keys))
+
+
+def _merge_sorted(intervals: DataFrame, keys: Sequence[str]) -> DataFrame:
+    so_far = Window.partitionBy(*keys).orderBy("start").rowsBetween(Window.unboundedPreceding, 0)
+    opening = F.expr("CASE WHEN reach IS NULL OR start > reach THEN start END")
     return (
-        runs.join(continued, in_bucket, "left")
-        .groupBy(*keys, start.alias("start"))
-        .agg(F.max("end").alias("end"), F.sum("n_merged").alias("n_merged"), F.max(peak).alias(peak))
+        intervals.withColumn("reach", F.max("end").over(_before(keys, "start")))
+        .withColumn("start", F.max(opening).over(so_far))
+        .groupBy(*keys, "start")
+        .agg(F.expr("max(end) AS end"), F.expr("sum(n) AS n"), F.expr("max(peak) AS peak"))
     )
 
 
-def _bucket(seconds: str) -> Column:
-    return F.floor(F.col(seconds) / BUCKET_SECS)
-
-
 def _before(keys: Sequence[str], *order: Column | str) -> WindowSpec:
     return Window.partitionBy(*keys).orderBy(*order).rowsBetween(Window.unboundedPreceding, -1)

@@ -3,8 +3,9 @@
 from __future__ import annotations
 
 import math
+from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame, Row
+from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, BinaryType, DataType, StringType, StructType
 
@@ -18,62 +19,76 @@ BROADCAST_BYTES = 64 << 20
 BALANCED_TASKS_PER_CORE = 4
 
 
+class Measured(NamedTuple):
+    """Materialized rows, their number, and whether they are small enough to broadcast."""
+
+    rows: DataFrame
+    n_rows: int
+    is_small: bool
+
+    @property
+    def for_join(self) -> DataFrame:
+        """The rows, marked for broadcast if they are small."""
+        return F.broadcast(self.rows) if self.is_small else self.rows
+
+
 def materialize(rows: DataFrame) -> DataFrame:
     """Compute ``rows`` once and keep them in the shared folder, safe from lost executors."""
     shared_folder(rows.sparkSession)
     return rows.checkpoint()
 
 
+def measure(rows: DataFrame) -> Measured:
+    """Materialize ``rows``, counting them and their bytes on the way."""
+    limit = int(rows.sparkSession.conf.get(f"{CONF_PREFIX}broadcast_bytes", str(BROADCAST_BYTES)))
+    row_bytes = " + ".join(_bytes_of(f"`{field.name}`", field.dataType) for field in rows.schema)
+    size = Observation()
+    totals = F.expr("count(*) AS n_rows"), F.expr(f"coalesce(sum({row_bytes}), 0) AS n_bytes")
+    rows = materialize(rows.observe(size, *totals))
+    return Measured(rows, size.get["n_rows"], size.get["n_bytes"] <= limit)
+
+
 def broadcast_if_small(rows: DataFrame) -> DataFrame:
     """Materialize and measure ``rows``, and mark them for broadcast if they are small.
 
     Spark cannot tell beforehand how small the result of joins is and would start shuffling the
     other side. Rows beyond the limit go into an ordinary join, whose hot keys Spark splits.
     """
-    rows = materialize(rows)
-    return F.broadcast(rows) if _measure(rows).is_small else rows
+    return measure(rows).for_join
 
 
 def narrow_to(files: DataFrame, wanted: DataFrame) -> DataFrame:
     """The stored files whose ``path`` is in ``wanted``, and perhaps more; no content is shuffled.
 
-    Files are matched by path or, if the paths are too many to broadcast, by folder. If even the
-    folders are too many, all stay. Callers join exactly once the content is reduced to small rows.
+    Files are matched by a hash of their path or, if those are too many to broadcast, of their
+    folder. If even the folders are too many, all files stay. Callers join exactly once the content
+    is reduced to small rows.
     """
-    for key in (F.col("path"), folder_of("path")):
-        spans = materialize(_path_range(wanted.groupBy(key.alias("wanted"))))
-        size = _measure(spans, F.min("first").alias("first"), F.max("last").alias("last"))
-        files = files.where(F.col("path").between(size["first"], size["last"]))
-        if size.is_small:
-            return files.join(F.broadcast(spans), key == F.col("wanted"), "left_semi")
+    for part in (F.col, folder_of):
+        key = F.xxhash64(part("path"))
+        keys = measure(wanted.select(key.alias("wanted")).distinct())
+        if keys.is_small:
+            return files.join(F.broadcast(keys.rows), key == F.col("wanted"), "left_semi")
     return files
 
 
-def join_files(files: DataFrame, wanted: DataFrame) -> DataFrame:
-    """Join stored files with ``wanted`` on ``path``, bringing the rows to the content if they fit.
-
-    The content is never the side that is broadcast, however well it compresses.
-    """
-    wanted = materialize(wanted)
-    size = _measure(wanted, F.min("path").alias("first"), F.max("path").alias("last"))
-    if not size.is_small:
-        return narrow_to(files, wanted).join(wanted.hint("merge"), "path")
-    in_range = files.where(F.col("path").between(size["first"], size["last"]))
-    return in_range.join(F.broadcast(wanted), "path")
-
-
 def spread(rows: DataFrame, scan: DataFrame, *keys: str) -> DataFrame:
     """Deal out rows derived from ``scan`` by ``keys``, if the scan alone would leave cores idle.
 
     A stored file holds under 2 GB, so a scan of many tasks is even enough as it is, and those
     are just the scans that are too large to shuffle.
     """
-    cores, tasks = _cores(rows), scan.rdd.getNumPartitions()
-    if tasks >= BALANCED_TASKS_PER_CORE * cores:
+    tasks = task_count(scan)
+    if tasks >= BALANCED_TASKS_PER_CORE * _cores(rows):
         return rows
     return rows.repartition(full_waves(rows, tasks), *keys)
 
 
+def task_count(scan: DataFrame) -> int:
+    """The number of tasks in which Spark would read ``scan``."""
+    return scan.rdd.getNumPartitions()
+
+
 def full_waves(rows: DataFrame, tasks: float) -> int:
     """``tasks`` raised to the next multiple of the cluster's cores."""
     return _cores(rows) * max(math.ceil(tasks / _cores(rows)), 1)
@@ -83,26 +98,15 @@ def _cores(rows: DataFrame) -> int:
     return rows.sparkSession.sparkContext.defaultParallelism
 
 
-def _path_range(groups) -> DataFrame:
-    return groups.agg(F.min("path").alias("first"), F.max("path").alias("last"))
-
-
-def _measure(rows: DataFrame, *also: Column) -> Row:
-    limit = int(rows.sparkSession.conf.get(f"{CONF_PREFIX}broadcast_bytes", str(BROADCAST_BYTES)))
-    row_bytes = sum(_value_bytes(F.col(field.name), field.dataType) for field in rows.schema)
-    is_small = F.coalesce(F.sum(row_bytes), F.lit(0)) <= limit
-    return rows.agg(is_small.alias("is_small"), *also).first()
-
-
-def _value_bytes(value: Column, kind: DataType) -> Column:
-    """What a value takes in one of Spark's rows: a slot of 8 bytes and its variable part."""
-    variable = F.lit(0)
-    if isinstance(kind, StringType | BinaryType):
-        variable = F.octet_length(value)
-    elif isinstance(kind, StructType):
-        variable = sum(_value_bytes(value[field.name], field.dataType) for field in kind)
-    elif isinstance(kind, ArrayType):
-        variable = F.aggregate(
-            value, F.lit(0).cast("bigint"), lambda n, item: n + _value_bytes(item, kind.elementType)
-        )
-    return F.coalesce(variable, F.lit(0)).cast("bigint") + 8
+def _bytes_of(value: str, kind: DataType) -> str:
+    """SQL for what a value takes in one of Spark's rows: 8 bytes and its variable part."""
+    match kind:
+        case StringType() | BinaryType():
+            variable = f"octet_length({value})"
+        case StructType():
+            variable = " + ".join(_bytes_of(f"{value}.`{f.name}`", f.dataType) for f in kind)
+        case ArrayType():
+            variable = f"aggregate({value}, 0L, (n, x) -> n + {_bytes_of('x', kind.elementType)})"
+        case _:
+            return "8L"
+    return f"8L + coalesce({variable}, 0)"

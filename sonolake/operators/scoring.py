@@ -6,76 +6,68 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from sonolake.functions import audio
-from sonolake.functions.numbers import array_sum
+from sonolake.models.classifier import Classifier
 from sonolake.operators.segments import split_blocks
 from sonolake.settings import Settings
 
-_FILE_ERRORS = {
-    "no_model": "The iteration has no usable saved model",
-    "no_path": "The catalog names no folder for the recording",
-    "missing": "The recording is not in the file store",
-    "unreadable": "The file is not an integer PCM WAV file",
-    "empty": "The recording has no frames",
-    "too_short": "The recording is shorter than one block",
-}
+RECORDING_KEY = ["iteration_id", "file_name"]
 
+# Why a recording yields no scores: status, condition and message. The first that applies counts.
+_FILE_PROBLEMS = (
+    ("no_model", "model_hash IS NULL", "The iteration has no usable saved model"),
+    ("no_path", "full_path IS NULL", "The catalog names no folder for the recording"),
+    ("missing", "is_stored IS NULL", "The recording is not in the file store"),
+    ("unreadable", "n_blocks IS NULL", "The file is not an integer PCM WAV file"),
+    ("empty", "n_blocks = 0", "The recording has no frames"),
+    ("too_short", "n_full_blocks = 0", "The recording is shorter than one block"),
+)
 
-def block_levels(files: DataFrame, clip_secs: float) -> DataFrame:
-    """Reduce files to the band ``levels`` of their blocks, null for a short last block.
+
+def block_features(files: DataFrame, classifier: Classifier, clip_secs: float) -> DataFrame:
+    """Reduce files to what the classifier reads of each block, null for a short last one.
 
     Every file has a row, as with ``split_blocks(every_file=True)``.
     """
+    features = classifier.features(F.expr("CASE WHEN is_full THEN audio END"), clip_secs)
     return split_blocks(files, clip_secs, every_file=True).select(
         F.col("path").alias("full_path"),
         "offset_secs",
         "n_frames",
         "is_full",
-        audio.band_levels(F.when(F.col("is_full"), F.col("audio")), clip_secs).alias("levels"),
+        features[classifier.input_column].alias(classifier.input_column),
     )
 
 
-def with_probabilities(rows: DataFrame, models: DataFrame) -> DataFrame:
-    """Apply each row's iteration's model to its ``levels``: adds ``classes`` and ``probabilities``."""
-    logits = F.zip_with(
-        "bias",
-        "weights",
-        lambda bias, weights: bias + array_sum(F.zip_with(weights, "levels", lambda w, x: w * x)),
-    )
-    return (
-        rows.join(models, "iteration_id")
-        .withColumn("logits", logits)
-        .withColumn("odds", F.transform("logits", lambda x: F.exp(x - F.array_max("logits"))))
-        .withColumn("probabilities", F.transform("odds", lambda x: x / array_sum("odds")))
-        .drop("levels", "bias", "weights", "logits", "odds")
-    )
+def classify_blocks(
+    recordings: DataFrame, blocks: DataFrame, models: DataFrame, classifier: Classifier
+) -> DataFrame:
+    """``classes`` and ``probabilities`` for every block of ``recordings``.
 
-
-def with_best_class(rows: DataFrame, name: str) -> DataFrame:
-    """Keep the most probable class as ``name``, with its ``probability``; ties go to the first."""
-    best = F.array_max("probabilities")
-    label = F.get("classes", (F.array_position("probabilities", best) - 1).cast("int"))
-    chosen = rows.withColumns({name: label, "probability": best.cast("float")})
-    return chosen.drop("classes", "probabilities")
+    A recording that several iterations score has its features computed once for all of them.
+    """
+    return classifier.classify(blocks.where("n_frames > 0").join(recordings, "full_path"), models)
 
 
-def one_row_per_class(rows: DataFrame) -> DataFrame:
-    """Unnest into ``label_id`` and ``probability``. A block that is not ``scored`` gets zeros."""
-    probability = F.zeroifnull(F.get("probabilities", F.col("class_ix"))).cast("float")
-    return (
-        rows.select("*", F.posexplode_outer("classes").alias("class_ix", "label_id"))
-        .withColumns({"probability": probability, "scored": F.col("is_full")})
-        .drop("classes", "probabilities", "class_ix")
+def one_row_per_class(classified: DataFrame) -> DataFrame:
+    """Classified blocks in the layout of ``block_scores``. A short one gets 0 for every class."""
+    return classified.selectExpr("*", "posexplode_outer(classes) AS (ix, label_id)").selectExpr(
+        "iteration_id",
+        "file_name",
+        "offset_secs",
+        "label_id",
+        "float(IF(is_full, probabilities[ix], 0)) AS probability",
+        "is_full AS scored",
+        "model_hash",
     )
 
 
-def score_blocks(recordings: DataFrame, levels: DataFrame, models: DataFrame) -> DataFrame:
-    """Every class's probability for every block of ``recordings``, before any threshold.
-
-    A recording that several iterations score has its levels computed once for all of them.
-    """
-    blocks = levels.where(F.col("n_frames") > 0).join(recordings, "full_path")
-    return one_row_per_class(with_probabilities(blocks, models)).select(
-        "iteration_id", "file_name", "offset_secs", "label_id", "probability", "scored", "model_hash"
+def with_best_class(classified: DataFrame, name: str) -> DataFrame:
+    """Keep the most probable class as ``name``, with its ``probability``; ties go to the first."""
+    best = "array_max(probabilities)"
+    return classified.selectExpr(
+        "* EXCEPT (classes, probabilities)",
+        f"element_at(classes, int(array_position(probabilities, {best}))) AS {name}",
+        f"float({best}) AS probability",
     )
 
 
@@ -92,16 +84,15 @@ def to_outputs(scores: DataFrame, settings: Settings, *also: str) -> DataFrame:
     )
 
 
-def extents_of_blocks(levels: DataFrame) -> DataFrame:
+def extents_of_blocks(blocks: DataFrame) -> DataFrame:
     """Each file's ``n_blocks`` and ``n_full_blocks``, counted; null if it is unreadable."""
-    return levels.groupBy("full_path").agg(
-        F.sum((F.col("n_frames") > 0).cast("bigint")).alias("n_blocks"),
-        F.sum(F.col("is_full").cast("bigint")).alias("n_full_blocks"),
+    return blocks.groupBy("full_path").agg(
+        F.expr("sum(int(n_frames > 0)) AS n_blocks"), F.expr("sum(int(is_full)) AS n_full_blocks")
     )
 
 
 def extents_of_headers(headers: DataFrame, clip_secs: float) -> DataFrame:
-    """Each file's ``n_blocks``, ``n_full_blocks`` and ``seconds`` by its header; null if unreadable."""
+    """Each file's ``n_blocks``, ``n_full_blocks`` and ``seconds``; null if it is unreadable."""
     blocks = F.col("n_frames") / audio.frames_in(clip_secs, F.col("sample_rate"))
     return headers.select(
         F.col("path").alias("full_path"),
@@ -113,26 +104,16 @@ def extents_of_headers(headers: DataFrame, clip_secs: float) -> DataFrame:
 
 def file_status(recordings: DataFrame, extents: DataFrame, models: DataFrame) -> DataFrame:
     """Why each recording of a run yields scores or not, so that none vanishes silently."""
-    status = (
-        F.when(F.col("model_hash").isNull(), "no_model")
-        .when(F.col("full_path").isNull(), "no_path")
-        .when(F.col("is_stored").isNull(), "missing")
-        .when(F.col("n_blocks").isNull(), "unreadable")
-        .when(F.col("n_blocks") == 0, "empty")
-        .when(F.col("n_full_blocks") == 0, "too_short")
-        .otherwise("ok")
-    )
-    has_blocks = F.col("status").isin("too_short", "ok")
-    errors = F.create_map(*(F.lit(text) for entry in _FILE_ERRORS.items() for text in entry))
+    statuses = " ".join(f"WHEN {test} THEN '{status}'" for status, test, _ in _FILE_PROBLEMS)
+    errors = " ".join(f"WHEN {test} THEN '{message}'" for _, test, message in _FILE_PROBLEMS)
     return (
         recordings.join(models.select("iteration_id", "model_hash"), "iteration_id", "left")
-        .join(extents.withColumn("is_stored", F.lit(True)), "full_path", "left")
-        .withColumn("status", status)
-        .select(
-            "iteration_id",
-            "file_name",
-            "status",
-            *(F.when(has_blocks, F.col(n)).otherwise(0).alias(n) for n in ("n_blocks", "n_full_blocks")),
-            F.try_element_at(errors, F.col("status")).alias("error"),
+        .join(extents.selectExpr("*", "true AS is_stored"), "full_path", "left")
+        .selectExpr(
+            *RECORDING_KEY,
+            f"CASE {statuses} ELSE 'ok' END AS status",
+            "IF(status IN ('too_short', 'ok'), n_blocks, 0) AS n_blocks",
+            "IF(status = 'ok', n_full_blocks, 0) AS n_full_blocks",
+            f"CASE {errors} END AS error",
         )
     )

@@ -10,23 +10,35 @@ does, tasks read just the byte ranges they need from there.
 from __future__ import annotations
 
 import math
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterator, Sequence
 
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from sonolake.functions import audio, signals
-from sonolake.functions.numbers import is_finite
 from sonolake.functions.wav import WavFile, open_wav
-from sonolake.operators.scale import full_waves, join_files, spread
+from sonolake.operators.scale import (
+    Measured,
+    full_waves,
+    materialize,
+    measure,
+    narrow_to,
+    spread,
+    task_count,
+)
+from sonolake.runtime import Batches, map_batches
 from sonolake.schemas import AUDIO
 from sonolake.storage import Storage
 
-# The share of a recording in a folder store that one task reads.
+# The share of a recording in a folder store that one row stands for.
 PART_BYTES = 16 << 20
+# Clips that start within this many clip lengths are cut from one span of audio.
+CLIPS_PER_SPAN = 4
+# A span with more places than this is handed out in several copies, each for a share of them.
+PLACES_PER_COPY = 256
 # The most spans asked of a recording in one row. A row of a folder store costs one header read,
 # and a row of a table store one copy of the recording.
 SPANS_PER_ROW_IN_FOLDER = 256
@@ -43,20 +55,15 @@ def read_headers(files: DataFrame) -> DataFrame:
         yield wav._asdict() if wav else {}
 
     columns = "sample_rate int, channels int, bits int, n_frames bigint, truncated boolean"
-    status = (
-        F.when(F.col("n_frames").isNull(), "unreadable")
-        .when(F.col("truncated"), "truncated")
-        .when(F.col("n_frames") == 0, "empty")
-        .otherwise("ok")
-    )
-    return _map_recordings(files, [], header, columns).select(
+    return _map_recordings(files, header, columns).selectExpr(
         "path",
-        status.alias("status"),
+        """CASE WHEN n_frames IS NULL THEN 'unreadable' WHEN truncated THEN 'truncated'
+            WHEN n_frames = 0 THEN 'empty' ELSE 'ok' END AS status""",
         "sample_rate",
         "channels",
         "bits",
         "n_frames",
-        (F.col("n_frames") / F.col("sample_rate")).alias("seconds"),
+        "n_frames / sample_rate AS seconds",
     )
 
 
@@ -65,119 +72,130 @@ def read_starts(files: DataFrame, seconds: float) -> DataFrame:
 
     def start(_: dict, wav: WavFile | None) -> Iterator[dict]:
         if wav:
-            yield {"file_frames": wav.n_frames, "audio": wav.audio(0, signals.frames_in(seconds, wav.sample_rate))}
+            length = signals.frames_in(seconds, wav.sample_rate)
+            yield {"file_frames": wav.n_frames, "audio": wav.audio(0, length)}
 
-    return _map_recordings(files, [], start, f"file_frames bigint, audio {AUDIO}")
+    return spread(_map_recordings(files, start, f"file_frames bigint, audio {AUDIO}"), files, "path")
 
 
 def split_blocks(files: DataFrame, block_secs: float, *, every_file: bool = False) -> DataFrame:
     """Cut readable files into consecutive blocks; the last may be short and is not padded.
 
-    Gives ``path``, ``block_ix``, ``offset_secs``, ``n_frames``, ``is_full`` and ``audio``. With
+    Gives ``path``, ``block_ix``, ``n_frames``, ``is_full``, ``audio`` and ``offset_secs``. With
     ``every_file``, a file without frames gives one empty block and an unreadable file one row
     whose ``n_frames`` is null, so that a single pass also accounts for all files.
     """
 
     def blocks(row: dict, wav: WavFile | None) -> Iterator[dict]:
         part, n_parts = row.get("part", 0), row.get("n_parts", 1)
-        if wav and wav.n_frames:
-            length = signals.frames_in(block_secs, wav.sample_rate)
-            n_blocks = math.ceil(wav.n_frames / length)
-            for ix in range(n_blocks * part // n_parts, n_blocks * (part + 1) // n_parts):
-                yield {"block_ix": ix, "audio": wav.audio(ix * length, (ix + 1) * length)}
-        elif every_file and part == 0:
-            yield {"block_ix": 0, "audio": wav.audio(0, 0)} if wav else {}
-
-    columns = f"block_ix bigint, audio {AUDIO}"
+        if wav is None:
+            yield from [{"block_ix": 0}] if every_file and part == 0 else []
+            return
+        length = signals.frames_in(block_secs, wav.sample_rate)
+        n_blocks = math.ceil(wav.n_frames / length) or int(every_file)
+        for ix in range(n_blocks * part // n_parts, n_blocks * (part + 1) // n_parts):
+            n_frames = min(length, wav.n_frames - ix * length)
+            yield {
+                "block_ix": ix,
+                "n_frames": n_frames,
+                "is_full": n_frames == length,
+                "audio": wav.audio(ix * length, (ix + 1) * length),
+            }
+
+    columns = f"block_ix bigint, n_frames bigint, is_full boolean, audio {AUDIO}"
     if _in_folder(files):
         parts = (
-            files.withColumn("n_parts", F.floor(F.col("size_bytes") / PART_BYTES) + 1)
-            .withColumn("part", F.explode(F.sequence(F.lit(0), F.col("n_parts") - 1)))
-            .repartition(full_waves(files, files.rdd.getNumPartitions()), "path", "part")
+            files.withColumn("n_parts", F.expr(f"size_bytes DIV {PART_BYTES} + 1"))
+            .withColumn("part", F.expr("explode(sequence(0, n_parts - 1))"))
+            .repartition(full_waves(files, task_count(files)), "path", "part")
         )
-        cut = _map_recordings(parts, ["part", "n_parts"], blocks, columns)
+        cut = _map_recordings(parts, blocks, columns, passed=["part", "n_parts"])
     else:
-        cut = spread(_map_recordings(files, [], blocks, columns), files, "path", "block_ix")
-    n_frames = audio.frame_count(F.col("audio"))
-    return cut.select(
-        "path",
-        "block_ix",
-        (F.col("block_ix") * float(block_secs)).alias("offset_secs"),
-        n_frames.alias("n_frames"),
-        (n_frames == audio.frames_in(block_secs, F.col("audio.sample_rate"))).alias("is_full"),
-        "audio",
-    )
+        cut = spread(_map_recordings(files, blocks, columns), files, "path", "block_ix")
+    return cut.withColumn("offset_secs", F.col("block_ix") * float(block_secs))
 
 
 def cut_clips(
-    places: DataFrame, files: DataFrame, clip_secs: float, whole: Column | None = None
+    places: DataFrame, files: DataFrame, clip_secs: float, whole: str = "false"
 ) -> DataFrame:
-    """Add to each place (``source_path``, ``offset_secs``) the clip that starts there.
+    """Add to each distinct place (``source_path``, ``offset_secs``) the clip that starts there.
 
     Adds ``status``, the first that applies of missing, unreadable, bad_offset and ok, and, null
     unless ok, ``start_frame``, ``n_frames`` and ``audio``. A clip ends early where its file does,
-    and is empty if it starts just there. Places that meet ``whole`` take their entire file.
-
-    A recording's time is divided into spans of one clip length. Each recording is opened once
-    for the spans in which places lie, and hands out each span with the next clip length behind
-    it. Places then join their span and slice it. So only labelled audio is shuffled, and the
-    places of one recording spread over the cluster however many they are.
+    and is empty if it starts just there. Places that meet the condition ``whole`` take their
+    entire file.
 
-    ``places`` is read twice and should be materialized.
+    Each recording is opened once and hands out the short spans in which places lie. Places then
+    join their span and slice it. So only labelled audio is shuffled, and the places of one
+    recording spread over the cluster however many they are.
     """
+    from_secs = "IF(offset_secs > 0 AND offset_secs < double('inf'), offset_secs, 0)"
+    span = f"IF({whole}, {_WHOLE_FILE}, floor({from_secs} / {CLIPS_PER_SPAN * clip_secs}D))"
+    located = materialize(places.withColumn("span", F.expr(span)))
+    spans = measure(
+        located.groupBy("source_path", "span").agg(
+            F.expr(f"min({from_secs}) AS first_secs"),
+            F.expr(f"max({from_secs}) AS last_secs"),
+            F.expr(f"ceil(count(*) / {PLACES_PER_COPY}) AS n_copies"),
+        )
+    )
+    copies = _read_spans(files, spans, clip_secs).selectExpr(
+        "* EXCEPT (path, n_copies)",
+        "path AS source_path",
+        "true AS is_stored",
+        "explode(sequence(0, n_copies - 1)) AS copy",
+    )
+    clip_frames = audio.frames_in(clip_secs, F.col("audio.sample_rate"))
+    frames_left = F.expr("file_frames - start_frame")
+    n_frames = F.when(~F.expr(whole) & (clip_frames < frames_left), clip_frames).otherwise(frames_left)
+    clip = audio.slice_frames(F.col("audio"), F.expr("start_frame - first_frame"), F.col("n_frames"))
+    return (
+        located.join(spans.for_join.where("n_copies > 1"), ["source_path", "span"], "left")
+        .withColumn("copy", F.pmod(F.xxhash64(*places.columns), F.expr("coalesce(n_copies, 1)")))
+        .join(copies.hint("merge"), ["source_path", "span", "copy"], "left")
+        .selectExpr(
+            "*",
+            f"IF({whole}, 0, try_cast(offset_secs * audio.sample_rate AS bigint)) AS start",
+            """CASE WHEN is_stored IS NULL THEN 'missing' WHEN audio IS NULL THEN 'unreadable'
+                WHEN start >= 0 AND start <= file_frames THEN 'ok' ELSE 'bad_offset' END AS status""",
+            "CASE WHEN status = 'ok' THEN start END AS start_frame",
+        )
+        .withColumn("n_frames", n_frames)
+        .withColumn("audio", F.when(F.col("status") == "ok", clip))
+        .select(*places.columns, "status", "start_frame", "n_frames", "audio")
+    )
+
 
-    def spans(row: dict, wav: WavFile | None) -> Iterator[dict]:
+def _read_spans(files: DataFrame, spans: Measured, clip_secs: float) -> DataFrame:
+    """Each span's ``audio``, from its first clip's start to its last one's end, if it is stored."""
+
+    def read(row: dict, wav: WavFile | None) -> Iterator[dict]:
         for span in row["spans"]:
             if wav is None:
-                yield {"span": span}
+                yield span
                 continue
             first, stop = 0, wav.n_frames
-            if span != _WHOLE_FILE:
-                # A frame to spare at either end absorbs the rounding of offsets.
-                first = min(max(int(span * clip_secs * wav.sample_rate) - 1, 0), stop)
-                stop = int((span + 2) * clip_secs * wav.sample_rate) + 2
+            if span["span"] != _WHOLE_FILE:
+                first = int(min(span["first_secs"] * wav.sample_rate, wav.n_frames))
+                last = int(min(span["last_secs"] * wav.sample_rate, wav.n_frames))
+                stop = last + signals.frames_in(clip_secs, wav.sample_rate)
             extent = {"first_frame": first, "file_frames": wav.n_frames}
-            yield {"span": span, "audio": wav.audio(first, stop), **extent}
-
-    whole = F.lit(False) if whole is None else whole
-    offset = F.col("offset_secs")
-    span = F.when(whole, _WHOLE_FILE).when(is_finite(offset) & (offset > 0), F.floor(offset / clip_secs))
-    located = places.withColumn("span", span.otherwise(0))
+            yield {**span, **extent, "audio": wav.audio(first, stop)}
 
     per_row = SPANS_PER_ROW_IN_FOLDER if _in_folder(files) else SPANS_PER_ROW_IN_TABLE
-    wanted = located.groupBy(
-        F.col("source_path").alias("path"), F.floor(F.col("span") / per_row).alias("page")
-    ).agg(F.sort_array(F.collect_set("span")).alias("spans"))
+    wanted = spans.rows.groupBy(
+        F.expr("source_path AS path"), F.expr(f"span DIV {per_row} AS page")
+    ).agg(F.expr("sort_array(collect_list((span, first_secs, last_secs, n_copies))) AS spans"))
     if _in_folder(files):
-        tasks = full_waves(files, files.rdd.getNumPartitions())
+        tasks = full_waves(files, spans.n_rows / per_row)
         asked = files.join(wanted, "path").repartition(tasks, "path", "page")
+    elif spans.is_small:
+        asked = files.join(F.broadcast(wanted), "path")
     else:
-        asked = join_files(files, wanted)
-    columns = f"span bigint, first_frame bigint, file_frames bigint, audio {AUDIO}"
-    found = (
-        _map_recordings(asked, ["spans"], spans, columns)
-        .withColumnRenamed("path", "source_path")
-        .withColumn("is_stored", F.lit(True))
-    )
-
-    rate, file_frames = F.col("audio.sample_rate"), F.col("file_frames")
-    start = F.when(whole, 0).otherwise((offset * rate).try_cast("bigint"))
-    length = F.when(whole, file_frames).otherwise(audio.frames_in(clip_secs, rate))
-    is_ok = start.between(0, file_frames)
-    status = (
-        F.when(F.col("is_stored").isNull(), "missing")
-        .when(file_frames.isNull(), "unreadable")
-        .when(is_ok, "ok")
-        .otherwise("bad_offset")
-    )
-    clip = audio.slice_frames(F.col("audio"), start - F.col("first_frame"), length)
-    return located.join(found.hint("merge"), ["source_path", "span"], "left").select(
-        *places.columns,
-        status.alias("status"),
-        F.when(is_ok, start).alias("start_frame"),
-        F.when(is_ok, F.least(length, file_frames - start)).alias("n_frames"),
-        F.when(is_ok, clip).alias("audio"),
-    )
+        # The content is never the side that is broadcast, however well it compresses.
+        asked = narrow_to(files, wanted).join(wanted.hint("merge"), "path")
+    columns = f"span bigint, n_copies bigint, first_frame bigint, file_frames bigint, audio {AUDIO}"
+    return _map_recordings(asked, read, columns, passed=["spans"])
 
 
 def _in_folder(files: DataFrame) -> bool:
@@ -186,19 +204,21 @@ def _in_folder(files: DataFrame) -> bool:
 
 def _map_recordings(
     files: DataFrame,
-    passed: list[str],
     emit: Callable[[dict, WavFile | None], Iterator[dict]],
     columns: str,
+    passed: Sequence[str] = (),
 ) -> DataFrame:
-    """``path`` and what ``emit`` yields for each file's row and its opened WAV, None if unreadable.
+    """``path`` and the ``columns`` that ``emit`` yields for each file.
 
-    A failure to fetch a file is not mistaken for bad content: it fails the task, which is retried.
+    ``emit`` gets the ``passed`` values of the file's row and the opened file, None if that is
+    unreadable. A failure to fetch a file is not mistaken for bad content: it fails the task,
+    which is retried.
     """
     schema = StructType.fromDDL(f"path string, {columns}")
     arrow_schema = to_arrow_schema(schema)
     holder = "location" if _in_folder(files) else "content"
 
-    def open_recordings(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def open_recordings(batches: Batches) -> Batches:
         open_file = Storage().open if holder == "location" else pa.BufferReader
         results, n_bytes = [], 0
         for row in (row for batch in batches for row in batch.to_pylist()):
@@ -212,4 +232,4 @@ def _map_recordings(
         if results:
             yield pa.RecordBatch.from_pylist(results, arrow_schema)
 
-    return files.select("path", holder, *passed).mapInArrow(open_recordings, schema)
+    return map_batches(files.select("path", holder, *passed), open_recordings, schema)

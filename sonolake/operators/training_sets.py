@@ -7,60 +7,57 @@ from pyspark.sql import functions as F
 
 from sonolake.functions import paths
 from sonolake.functions.numbers import is_finite
-from sonolake.operators.scale import full_waves, materialize
-from sonolake.operators.segments import cut_clips
 
 EXAMPLE_KEY = ("iteration_id", "class_id", "clip_name")
 # One example in this many is held out for testing.
 TEST_ONE_IN = 5
-EXAMPLES_PER_TASK = 4000
 
 
 def label_classes(model_labels: DataFrame) -> DataFrame:
     """Add the ``class_id`` that each listed label is learned as; repeated rows stay.
 
-    That is the label it is combined with, where null and 0 mean none. Combining goes one level only.
+    That is the label it is combined with, where null and 0 mean none. Combining goes one level
+    only.
     """
-    target = F.zeroifnull("combine_with_id")
-    return model_labels.dropna(subset=["iteration_id", "label_id"]).select(
+    return model_labels.where("iteration_id IS NOT NULL AND label_id IS NOT NULL").selectExpr(
         "iteration_id",
         "label_id",
-        target.alias("combine_with_id"),
-        F.coalesce(F.nullifzero(target), "label_id").alias("class_id"),
+        "zeroifnull(combine_with_id) AS combine_with_id",
+        "coalesce(nullifzero(combine_with_id), label_id) AS class_id",
     )
 
 
 def flag_combinations(classes: DataFrame) -> DataFrame:
     """Each label's distinct classes, flagged if it has several or its class is combined further."""
     pairs = classes.select("iteration_id", "label_id", "class_id").distinct()
-    moves = F.col("class_id") != F.col("label_id")
     labels = classes.groupBy("iteration_id", "label_id").agg(
-        (F.min("class_id") != F.max("class_id")).alias("is_split"), F.bool_or(moves).alias("moves_on")
+        F.expr("min(class_id) != max(class_id) AS is_split"),
+        F.expr("any(class_id != label_id) AS moves_on"),
     )
-    targets = labels.select("iteration_id", F.col("label_id").alias("class_id"), "moves_on")
+    targets = labels.selectExpr("iteration_id", "label_id AS class_id", "moves_on")
     return (
         pairs.join(labels.drop("moves_on"), ["iteration_id", "label_id"])
         .join(targets, ["iteration_id", "class_id"], "left")
-        .withColumn("is_chained", moves & F.col("moves_on").eqNullSafe(True))
-        .drop("moves_on")
+        .selectExpr("* EXCEPT (moves_on)", "class_id != label_id AND moves_on IS TRUE AS is_chained")
     )
 
 
-def count_class_clips(classes: DataFrame, labeled_clips: DataFrame, chains: DataFrame) -> DataFrame:
+def count_class_clips(
+    classes: DataFrame, labeled_clips: DataFrame, project_files: DataFrame
+) -> DataFrame:
     """Each class's labels and its certain and uncertain clips in the ``project_id`` of ``classes``.
 
-    Clips are counted per project and label first, so they do not multiply with the iterations.
+    ``project_files`` has each file name once per project. Clips are counted per project and label
+    first, so they do not multiply with the iterations.
     """
-    clips = (
+    totals = [F.expr(f"zeroifnull(sum({n})) AS {n}") for n in ("n_certain", "n_uncertain")]
+    per_label = (
         labeled_clips.where(is_finite("offset_secs"))
         .groupBy("label_id", "file_name", "offset_secs")
-        .agg(F.bool_or(F.col("certain").eqNullSafe(True)).alias("certain"))
+        .agg(F.expr("any(certain IS TRUE) AS certain"))
         .groupBy("label_id", "file_name")
-        .agg(F.count_if("certain").alias("n_certain"), F.count_if(~F.col("certain")).alias("n_uncertain"))
-    )
-    totals = [F.zeroifnull(F.sum(name)).alias(name) for name in ("n_certain", "n_uncertain")]
-    per_label = (
-        clips.join(chains.select("project_id", "file_name").distinct(), "file_name")
+        .agg(F.expr("count_if(certain) AS n_certain"), F.expr("count_if(!certain) AS n_uncertain"))
+        .join(project_files, "file_name")
         .groupBy("project_id", "label_id")
         .agg(*totals)
     )
@@ -74,10 +71,8 @@ def count_class_clips(classes: DataFrame, labeled_clips: DataFrame, chains: Data
 
 
 def certain_clips(labeled_clips: DataFrame) -> DataFrame:
-    """The clips fit for training, with their ``clip_name``: ``<label>-<recording>-<offset>.wav``."""
-    name = F.concat(
-        F.col("label_id").cast("string"), F.lit("-"), paths.clip_file_name("file_name", "offset_secs")
-    )
+    """The clips fit for training, with their ``clip_name``, ``<label>-<recording>-<offset>.wav``."""
+    name = F.concat(F.expr("label_id || '-'"), paths.clip_file_name("file_name", "offset_secs"))
     return labeled_clips.where("certain").select(
         "label_id", "file_name", "offset_secs", name.alias("clip_name")
     )
@@ -89,39 +84,44 @@ def clips_of_classes(classes: DataFrame, clips: DataFrame, chains: DataFrame) ->
 
 
 def example_sources(
-    classes: DataFrame, labeled_clips: DataFrame, chains: DataFrame, uploads: DataFrame
+    classes: DataFrame, labeled_clips: DataFrame, recordings: DataFrame, uploads: DataFrame
 ) -> DataFrame:
-    """Every distinct place and upload from which an example of distinct ``classes`` could come."""
-    recordings = chains.select(
-        "project_id", "file_name", paths.full_path("path", "file_name").alias("source_path")
+    """Every distinct place and upload from which an example could come.
+
+    ``classes`` and ``recordings`` (project, folder and file name) must be free of repeats.
+    """
+    clips = clips_of_classes(classes, certain_clips(labeled_clips).distinct(), recordings).select(
+        *EXAMPLE_KEY,
+        F.lit("clip").alias("source"),
+        paths.full_path("path", "file_name").alias("source_path"),
+        "file_name",
+        "offset_secs",
     )
-    clips = clips_of_classes(classes, certain_clips(labeled_clips).distinct(), recordings.distinct())
-    uploaded = uploads.select(
-        "label_id", F.col("file_name").alias("clip_name"), F.col("path").alias("source_path")
-    ).join(classes, "label_id")
-    return (
-        clips.withColumn("source", F.lit("clip"))
-        .unionByName(uploaded.withColumn("source", F.lit("upload")), allowMissingColumns=True)
-        .select(*EXAMPLE_KEY, "source", "source_path", "file_name", "offset_secs")
+    uploaded = uploads.join(classes, "label_id").selectExpr(
+        "iteration_id",
+        "class_id",
+        "file_name AS clip_name",
+        "'upload' AS source",
+        "path AS source_path",
     )
+    return clips.unionByName(uploaded, allowMissingColumns=True)
 
 
-def cut_examples(sources: DataFrame, files: DataFrame, clip_secs: float) -> DataFrame:
-    """The examples with their ``audio`` and ``subset`` (``status`` ok), and the sources that failed.
+def choose_examples(cuts: DataFrame) -> DataFrame:
+    """One row per example (``status`` ok) with its ``subset``, and one per source that failed.
 
     Of several usable sources of one name an upload beats a clip, and then the smallest path wins.
-    The rows come out spread evenly, ready for feature extraction.
     """
-    sources = materialize(sources)
-    is_upload, is_ok = F.col("source") == "upload", F.col("status") == "ok"
-    preference = Window.partitionBy(*EXAMPLE_KEY).orderBy(~is_ok, ~is_upload, "source_path", "file_name")
+    # A source that failed is alone in its group, and so is kept.
+    failed_source = F.expr("CASE WHEN status != 'ok' THEN (source_path, file_name, offset_secs) END")
+    preference = Window.partitionBy(*EXAMPLE_KEY, failed_source).orderBy(
+        F.expr("source != 'upload'"), "source_path", "file_name"
+    )
     return (
-        cut_clips(sources, files, clip_secs, whole=is_upload)
-        .repartition(full_waves(sources, sources.count() / EXAMPLES_PER_TASK), *EXAMPLE_KEY)
-        .withColumn("rank", F.row_number().over(preference))
-        .where(~is_ok | (F.col("rank") == 1))
+        cuts.withColumn("rank", F.row_number().over(preference))
+        .where("rank = 1")
         .withColumn("subset", subset_of("clip_name"))
-        .drop("rank", "start_frame")
+        .drop("rank")
     )
 
 

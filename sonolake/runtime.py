@@ -1,24 +1,43 @@
-"""Sessions, the cluster's shared folder and concurrent Spark actions."""
+"""Sessions, the cluster's shared folder, and running this package's Python code in tasks."""
 
 from __future__ import annotations
 
+import io
 import re
 import tempfile
-from collections.abc import Callable, Iterable, Mapping
+import threading
+import uuid
+import zipfile
+from collections.abc import Callable, Iterable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import closing
+from pathlib import Path
+from weakref import WeakSet
 
 import pyarrow as pa
-from pyspark import inheritable_thread_target
+from pyspark import SparkContext, inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from sonolake.storage import hadoop_path, qualified
+
 SESSION_DEFAULTS = {
     "spark.sql.session.timeZone": "UTC",
+    # Split the hot keys of a join even where the next step then needs a shuffle of its own.
+    "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+    "spark.sql.codegen.cache.maxEntries": "2000",
+    # Noting the Python call site of every expression makes plans several times slower to build.
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
     "spark.ui.enabled": "false",
 }
-CONCURRENT_ACTIONS = 8
+
+Batches = Iterator[pa.RecordBatch]
+
+_setup_lock = threading.RLock()
+_contexts_with_package: WeakSet[SparkContext] = WeakSet()
 
 
 def build_session(master: str | None = None, conf: Mapping[str, str] | None = None) -> SparkSession:
@@ -40,19 +59,49 @@ def shared_folder(spark: SparkSession) -> str:
     Only a single-process session may go without the setting; it gets a temporary folder.
     """
     context = spark.sparkContext
-    folder = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
-    if not folder:
-        if not is_single_process(spark):
-            raise RuntimeError("Set spark.checkpoint.dir to a folder that all executors share")
-        folder = tempfile.mkdtemp(prefix="sonolake-")
-    if context.getCheckpointDir() is None:
-        context.setCheckpointDir(folder)
+    with _setup_lock:
+        folder = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
+        if not folder:
+            if not is_single_process(spark):
+                raise RuntimeError("Set spark.checkpoint.dir to a folder that all executors share")
+            folder = tempfile.mkdtemp(prefix="sonolake-")
+        if context.getCheckpointDir() is None:
+            context.setCheckpointDir(folder)
     return folder
 
 
-def concurrently[T](spark: SparkSession, actions: Iterable[Callable[[], T]]) -> list[T]:
-    """Run independent Spark actions side by side and return their results in order."""
-    with ThreadPoolExecutor(CONCURRENT_ACTIONS) as pool:
+def ship_package(spark: SparkSession) -> None:
+    """Send this package to the executors, once, so that they need no installation of it.
+
+    A package that was itself imported from an archive has come with ``--py-files`` already.
+    """
+    context, package = spark.sparkContext, Path(__file__).parent
+    with _setup_lock:
+        if context in _contexts_with_package or not package.is_dir():
+            return
+        content = io.BytesIO()
+        with zipfile.ZipFile(content, "w", strict_timestamps=False) as archive:
+            for source in package.rglob("*.py"):
+                archive.write(source, source.relative_to(package.parent))
+        location = qualified(spark, f"{shared_folder(spark)}/sonolake-{uuid.uuid4().hex}.zip")
+        filesystem, path = hadoop_path(spark, location)
+        with closing(filesystem.create(path)) as file:
+            file.write(content.getvalue())
+        context.addPyFile(path.toUri().toString())
+        _contexts_with_package.add(context)
+
+
+def map_batches(
+    rows: DataFrame, function: Callable[[Batches], Batches], schema: StructType | str
+) -> DataFrame:
+    """``mapInArrow`` with a function that uses this package."""
+    ship_package(rows.sparkSession)
+    return rows.mapInArrow(function, schema)
+
+
+def concurrently[T](spark: SparkSession, *actions: Callable[[], T]) -> list[T]:
+    """Run a few independent Spark actions side by side and return their results in order."""
+    with ThreadPoolExecutor(len(actions)) as pool:
         futures = [pool.submit(inheritable_thread_target(spark)(action)) for action in actions]
         return [future.result() for future in futures]
 
@@ -60,4 +109,10 @@ def concurrently[T](spark: SparkSession, actions: Iterable[Callable[[], T]]) ->
 def literal_rows(spark: SparkSession, rows: Iterable[Mapping], columns: str) -> DataFrame:
     """A few rows from the application as a frame that needs no Python worker to be read."""
     schema = StructType.fromDDL(columns)
-    return spark.createDataFrame(pa.Table.from_pylist(list(rows), to_arrow_schema(schema)), schema)
+    table = pa.Table.from_pylist(list(rows), to_arrow_schema(schema))
+    return spark.createDataFrame(table, schema)
+
+
+def no_rows(spark: SparkSession, schema: StructType | str) -> DataFrame:
+    """A frame that Spark knows to be empty, so that joins and unions with it cost nothing."""
+    return spark.range(1).limit(0).select(F.lit(None).cast(schema).alias("row")).select("row.*")

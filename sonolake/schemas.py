@@ -9,7 +9,7 @@ from pyspark.sql.types import StructType
 # A piece of sound: its format and its interleaved little-endian integer samples, as in a WAV file.
 AUDIO = "struct<sample_rate: int, channels: int, bits: int, pcm: binary>"
 
-LABEL_DATABASE = {
+LABEL_TABLES = {
     "projects": "id bigint, name string",
     "monitoring_stations": "id bigint, project_id bigint",
     "equipment": "serial_number string, station_id bigint",
@@ -26,7 +26,7 @@ LABEL_DATABASE = {
 }
 
 INPUT_TABLES = {
-    **LABEL_DATABASE,
+    **LABEL_TABLES,
     "model_outputs": """iteration_id bigint, file_name string, offset_secs double, duration double,
         label_id bigint, probability float""",
     "stored_files": "path string, modified timestamp_ntz, size_bytes bigint, content binary",
@@ -37,19 +37,14 @@ _MISTAKEN_CLIP = """iteration_id bigint, file_name string, offset_secs double,
 _EXAMPLE = """iteration_id bigint, class_id bigint, clip_name string, source string,
     source_path string, file_name string, offset_secs double"""
 _EXAMPLE_AUDIO = f"{_EXAMPLE}, subset string, n_frames bigint, audio {AUDIO}"
-_CLIP_OUTCOME = """project_id bigint, path string, file_name string, offset_secs double,
-    label_id bigint, status string"""
-_LOSSES = """iteration_id bigint, epoch int, n_examples bigint, n_classes int, train_loss double,
-    test_loss double"""
-_PREDICTIONS = f"{_EXAMPLE}, subset string, came_out_id bigint"
-_BLOCK_SCORES = """iteration_id bigint, file_name string, offset_secs double, label_id bigint,
-    probability float, scored boolean"""
 
 OUTPUT_TABLES = {
     "audio_blocks": f"""path string, block_ix bigint, offset_secs double, n_frames bigint,
         rms double, audio {AUDIO}""",
-    "block_scores": f"{_BLOCK_SCORES}, model_hash bigint",
-    "clip_failures": _CLIP_OUTCOME,
+    "block_scores": """iteration_id bigint, file_name string, offset_secs double, label_id bigint,
+        probability float, scored boolean, model_hash bigint""",
+    "clip_failures": """project_id bigint, path string, file_name string, offset_secs double,
+        label_id bigint, status string""",
     "clip_files": "output_file string, source_path string, n_frames bigint, rms double",
     "clip_slices": f"""full_path string, offset_secs double, start_frame bigint, n_frames bigint,
         rms double, first_sample double, audio {AUDIO}""",
@@ -57,7 +52,7 @@ OUTPUT_TABLES = {
         n_detections bigint, max_probability float""",
     "dispatch_turns": """dispatch_id string, turn int, iteration_id bigint, job string,
         status string, n_items bigint, error string, ended timestamp_ntz""",
-    "dropped_clips": f"{LABEL_DATABASE['labeled_clips']}, reason string",
+    "dropped_clips": f"{LABEL_TABLES['labeled_clips']}, reason string",
     "evaluation_reports": """report_path string, iteration_id bigint, modified timestamp_ntz,
         n_errors bigint, accuracy double""",
     "fixed_length_uploads": """path string, label_id bigint, n_frames_in bigint,
@@ -65,13 +60,11 @@ OUTPUT_TABLES = {
         samples array<float>""",
     "labeling_activity": """project_id bigint, label_id bigint, labeled_on date, n_clips bigint,
         n_certain bigint""",
-    "malformed_score_documents": "path string, iteration_id bigint, file_name string, content binary",
+    "malformed_score_documents": """path string, iteration_id bigint, file_name string,
+        content binary""",
     "mono_signals": """path string, block_ix bigint, sample_rate int, channels int,
         n_frames bigint, rms double, peak double, samples array<float>""",
-    "network_losses": _LOSSES,
-    "network_predictions": _PREDICTIONS,
-    "network_scores": _BLOCK_SCORES,
-    "predictions": _PREDICTIONS,
+    "predictions": f"{_EXAMPLE}, subset string, came_out_id bigint",
     "quarantined_outputs": INPUT_TABLES["model_outputs"],
     "recording_headers": """path string, status string, sample_rate int, channels int, bits int,
         n_frames bigint, seconds double""",
@@ -83,21 +76,25 @@ OUTPUT_TABLES = {
     "training_examples": f"{_EXAMPLE_AUDIO}, rms double",
     "training_failures": f"{_EXAMPLE}, status string",
     "training_features": f"{_EXAMPLE}, subset string, sample_rate int, levels array<double>",
-    "training_losses": _LOSSES,
+    "training_losses": """iteration_id bigint, epoch int, n_examples bigint, n_classes int,
+        train_loss double, test_loss double""",
     "training_split": _EXAMPLE_AUDIO,
     "undated_recordings": "file_name string",
     "unknown_statuses": "id bigint, status string",
     "unusable_reports": "report_path string, iteration_id bigint, mistakes bigint, total bigint",
 }
 
-PARTITION_COLUMNS = {
-    "block_scores": ("iteration_id",),
-    "model_outputs": ("iteration_id",),
-    "network_scores": ("iteration_id",),
+# Tables that are filed in a folder per value of these columns.
+PARTITIONED_BY = {
     "training_examples": ("iteration_id", "class_id"),
     "training_features": ("iteration_id", "class_id"),
     "training_split": ("iteration_id", "subset", "class_id"),
 }
+# Tables whose files are each sorted, so that readers skip most of them and writers need no shuffle.
+SORTED_BY = {
+    "block_scores": ("iteration_id", "file_name"),
+    "model_outputs": ("iteration_id",),
+}
 
 
 @cache

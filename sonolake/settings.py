@@ -1,4 +1,4 @@
-"""The values that training, scoring and publishing have to agree on."""
+"""The values that extraction, training, scoring and publishing have to agree on."""
 
 from __future__ import annotations
 
@@ -16,23 +16,27 @@ class Settings:
     Attributes:
         clip_secs: Length of a labelled clip, and of the blocks in which recordings are scored.
         threshold: Least probability of a detection, inclusive.
+        classifier: The kind of model that is trained and run: linear or convolutional.
         epochs: Passes over the training set.
-        database_connections: Most tasks that use the relational database at one time.
+        epochs_per_sync: Epochs after which the tasks' weights are averaged and saved.
         stream_batch_bytes: Input that a stream takes per batch.
         stream_interval_secs: Pause between batches. With 0 a stream ends once it has caught up.
     """
 
     clip_secs: float = 4.0
     threshold: float = 0.5
+    classifier: str = "linear"
     epochs: int = 80
-    database_connections: int = 8
+    epochs_per_sync: int = 10
     stream_batch_bytes: int = 64 << 30
     stream_interval_secs: int = 0
 
     def __post_init__(self) -> None:
-        for name in ("clip_secs", "epochs", "database_connections", "stream_batch_bytes"):
+        for name in ("clip_secs", "epochs", "epochs_per_sync", "stream_batch_bytes"):
             if not getattr(self, name) > 0:
                 raise ValueError(f"{name} must be above 0, not {getattr(self, name)}")
+        if self.classifier not in ("linear", "convolutional"):
+            raise ValueError(f"classifier must be linear or convolutional, not {self.classifier}")
 
     @classmethod
     def from_conf(cls, spark: SparkSession) -> Settings:

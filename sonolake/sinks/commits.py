@@ -10,6 +10,7 @@ from bisect import bisect_left
 from collections.abc import Callable
 from contextlib import closing
 
+from py4j.java_gateway import JavaObject
 from py4j.protocol import Py4JJavaError
 from pyspark.sql import SparkSession
 
@@ -19,12 +20,11 @@ from sonolake.storage import hadoop_path
 class CommitLog:
     """Makes a write of many files appear at once.
 
-    Data goes into a folder of a new name, where no reader looks. It counts from the moment at
-    which the next commit file names it. A job that stops earlier has changed nothing.
+    Spark writes into a folder of a new name, where no reader looks. The folder counts from the
+    moment at which the next commit file names it. A job that stops earlier has changed nothing.
     """
 
     def __init__(self, spark: SparkSession, folder: str) -> None:
-        self._spark = spark
         self._filesystem, self._folder = hadoop_path(spark, f"{folder}/_commits")
 
     def latest(self) -> dict:
@@ -44,8 +44,8 @@ class CommitLog:
             if after == before or self._create(version + 1, json.dumps(after).encode()):
                 return after
 
-    def _file(self, version: int | str):
-        return self._folder.suffix(f"/{version}.json")
+    def _file(self, name: int | str) -> JavaObject:
+        return self._folder.suffix(f"/{name}.json")
 
     def _latest_version(self) -> int:
         """Versions have no gaps, so a few probes find the last without listing them all."""
@@ -84,7 +84,7 @@ class CommitLog:
 
 
 def _link_new_file(path: str, content: bytes) -> bool:
-    """A POSIX rename would replace another writer's file; a hard link refuses to."""
+    """On a mounted disk a rename would replace another writer's file; a hard link refuses to."""
     os.makedirs(os.path.dirname(path), exist_ok=True)
     with tempfile.NamedTemporaryFile(dir=os.path.dirname(path), buffering=0) as staged:
         staged.write(content)

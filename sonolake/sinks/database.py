@@ -1,83 +1,169 @@
-"""Appending to a relational table so that every row arrives exactly once."""
+"""Changing a relational table from many tasks, all or nothing and exactly once."""
 
 from __future__ import annotations
 
 import uuid
-from collections.abc import Iterator
-from contextlib import closing, contextmanager
+from collections.abc import Iterator, Mapping, Sequence
+from contextlib import contextmanager
+from functools import cached_property
+from typing import NamedTuple
 
-from pyspark.sql import DataFrame, SparkSession
+from py4j.java_gateway import JavaObject
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from sonolake.operators.scale import materialize
-from sonolake.runtime import is_single_process
+from sonolake.operators.scale import measure
+from sonolake.runtime import no_rows
+from sonolake.schemas import schema_of
+from sonolake.sinks.tables import Batch, Transform
 from sonolake.sources.database import Database
+from sonolake.sources.tables import conform
 
 # For tables created here. Left alone, some databases would get large objects for text.
 TEXT_TYPE = "VARCHAR(32672)"
 ROWS_PER_STATEMENT = 10_000
+UPDATE_ATTEMPTS = 5
 
 
-def embedded_database(spark: SparkSession, folder: str) -> Database:
-    """A Derby database inside Spark's own JVM, for trying jobs out. No server is started."""
-    if not is_single_process(spark):
-        raise ValueError("Executors cannot reach an embedded database; set spark.sonolake.database.url")
-    folder = folder.removeprefix("file:")
-    spark._jvm.System.setProperty("derby.stream.error.method", "java.io.OutputStream.nullOutputStream")
-    return Database({"url": f"jdbc:derby:{folder};create=true"})
+class _Staged(NamedTuple):
+    table: str
+    rows: DataFrame
+    n_rows: int
 
 
-def append_missing(rows: DataFrame, database: Database, table: str, connections: int) -> None:
-    """Append those of ``rows`` that the table lacks, repeats counted. It is created if need be.
+class DatabaseTable:
+    """A table of the relational database, changed like a ``sinks.tables.Table``.
 
     Spark commits each task's rows on their own, and a task may commit and then be run again. So
-    the tasks, at most ``connections`` of them, write numbered rows to a staging table, and one
-    statement moves these over without any doubles. A stopped run has appended all or nothing.
+    the tasks, no more of them than the database has connections, write numbered rows to a staging
+    table, and one transaction applies these to the real table without any doubles.
     """
-    spark, target = rows.sparkSession, database.name_of(table)
-    _write(rows.limit(0), database, target, connections)
-    present = database.read(spark, table, connections).to(rows.schema)
-    if not present.isEmpty():
-        rows = rows.exceptAll(present)
-    numbered = materialize(rows.withColumn("row_no", F.monotonically_increasing_id()))
-    n_rows = numbered.count()
-    if n_rows == 0:
-        return
-
-    staging = f"{target}_staging_{uuid.uuid4().hex[:12]}"
-    dialect = spark._jvm.org.apache.spark.sql.jdbc.JdbcDialects.get(database.options["url"])
-    columns = ", ".join(dialect.quoteIdentifier(name) for name in rows.columns)
-    _write(numbered.limit(0), database, staging, connections)
-    try:
-        _write(numbered.repartition(connections, "row_no"), database, staging, connections)
-        with _statement(spark, database, dialect) as statement:
-            staged = statement.executeQuery(f"SELECT COUNT(*) FROM {staging}")
-            staged.next()
-            source = staging if staged.getLong(1) == n_rows else f"(SELECT DISTINCT * FROM {staging}) once"
-            statement.executeUpdate(f"INSERT INTO {target} ({columns}) SELECT {columns} FROM {source}")
-    finally:
-        with _statement(spark, database, dialect) as statement:
-            statement.executeUpdate(f"DROP TABLE {staging}")
-
-
-def _write(rows: DataFrame, database: Database, table: str, connections: int) -> None:
-    text_columns = ", ".join(f"{name} {TEXT_TYPE}" for name, kind in rows.dtypes if kind == "string")
-    options = {
-        "batchsize": ROWS_PER_STATEMENT,
-        **({"createTableColumnTypes": text_columns} if text_columns else {}),
-        **database.options,
-        "dbtable": table,
-        "numPartitions": connections,
-    }
-    rows.write.format("jdbc").options(**options).mode("append").save()
-
-
-@contextmanager
-def _statement(spark: SparkSession, database: Database, dialect) -> Iterator:
-    """A statement on a connection that is opened just as Spark opens those of its tasks."""
-    jvm = spark._jvm
-    options = jvm.PythonUtils.toScalaMap({**database.options, "dbtable": "unused"})
-    jdbc_options = jvm.org.apache.spark.sql.execution.datasources.jdbc.JDBCOptions(options)
-    with closing(dialect.createConnectionFactory(jdbc_options).apply(-1)) as connection:
-        with closing(connection.createStatement()) as statement:
-            yield statement
+
+    def __init__(self, spark: SparkSession, database: Database, name: str) -> None:
+        self._spark = spark
+        self._database = database
+        self._name = name
+        self._target = database.name_of(name)
+        self._schema = schema_of(name)
+
+    def create_if_missing(self) -> None:
+        """Create the table with its declared columns, unless the database has it."""
+        names = [self._database.name_of(name) for name in self._schema.names]
+        nothing = no_rows(self._spark, self._schema).toDF(*names)
+        texts = [f"`{name}` {TEXT_TYPE}" for name, kind in nothing.dtypes if kind == "string"]
+        options = {"createTableColumnTypes": ", ".join(texts)} if texts else {}
+        self._write(nothing, self._target, **options)
+
+    def read(self, *, mark_new: bool = False) -> DataFrame:
+        """The current rows. The database does not record which are new, so ``is_new`` is null."""
+        rows = conform(self._database.read(self._spark, self._name), self._name)
+        return rows.selectExpr("*", "NULL::boolean AS is_new") if mark_new else rows
+
+    def rewrite(self, transform: Transform) -> DataFrame:
+        """Make ``transform(current rows)`` the whole table. Nobody else may write meanwhile."""
+        return self._insert(transform(self.read()), deleting="1 = 1")
+
+    def append(self, rows: DataFrame, batch: Batch | None = None) -> DataFrame:
+        """Add rows. Those of a stream's ``batch``, which may come again, replace equal ones."""
+        return self.replace(rows.to(self._schema), rows) if batch else self._insert(rows)
+
+    def append_missing(
+        self, rows: DataFrame, key: Sequence[str], within: Column | str = "true"
+    ) -> DataFrame:
+        """Add the rows whose ``key`` the table lacks. All of them must meet ``within``."""
+        present = self.read().where(within)
+        if not present.isEmpty():
+            rows = rows.join(present, list(key), "left_anti")
+        return self._insert(rows)
+
+    def replace(self, keys: DataFrame, rows: DataFrame) -> DataFrame:
+        """Delete all rows that match a row of ``keys`` and add ``rows``, which may be none."""
+        with self._stage(keys, keys.columns) as gone:
+            return self._insert(rows, deleting=self._matches(gone, keys.columns))
+
+    def update(self, matching: Transform, values: Mapping[str, Column]) -> DataFrame:
+        """Set columns in the rows that ``matching`` picks from a table with a unique ``id``.
+
+        If someone changes these columns after the rows are picked, they are picked anew. Returns
+        the ``id`` and the new values of the changed rows.
+        """
+        for _ in range(UPDATE_ATTEMPTS):
+            new = [value.alias(f"new_{name}") for name, value in values.items()]
+            rows = matching(self.read()).select("id", *values, *new)
+            with (
+                self._stage(rows, ["id", *values, *values]) as staged,
+                self._database.transaction(self._spark) as statement,
+            ):
+                if statement.executeLargeUpdate(self._update_sql(staged, values)) == staged.n_rows:
+                    return staged.rows.drop(*values).toDF("id", *values)
+                statement.getConnection().rollback()
+        raise RuntimeError(f"Others kept changing {self._target} during an update")
+
+    def _insert(self, rows: DataFrame, deleting: str | None = None) -> DataFrame:
+        names = self._schema.names
+        columns = ", ".join(self._columns[name] for name in names)
+        slots = ", ".join(f"c{ix}" for ix in range(len(names)))
+
+        def apply(statement: JavaObject, source: str) -> int:
+            if deleting:
+                statement.executeLargeUpdate(f"DELETE FROM {self._target} WHERE {deleting}")
+            insert = f"INSERT INTO {self._target} ({columns}) SELECT {slots} FROM {source}"
+            return statement.executeLargeUpdate(insert)
+
+        with (
+            self._stage(rows.to(self._schema), names) as staged,
+            self._database.transaction(self._spark) as statement,
+        ):
+            # Sorting out doubles is costly, so it is only done once the count shows some.
+            if apply(statement, staged.table) != staged.n_rows:
+                statement.getConnection().rollback()
+                apply(statement, f"(SELECT DISTINCT * FROM {staged.table}) once")
+        return staged.rows
+
+    def _update_sql(self, staged: _Staged, names: Sequence[str]) -> str:
+        own_row = f"FROM {staged.table} s WHERE s.c0 = {self._target}.{self._columns['id']}"
+        assignments = ", ".join(
+            f"{self._columns[name]} = (SELECT DISTINCT s.c{ix} {own_row})"
+            for ix, name in enumerate(names, 1 + len(names))
+        )
+        unchanged = self._matches(staged, ["id"], nullable=names)
+        return f"UPDATE {self._target} SET {assignments} WHERE {unchanged}"
+
+    def _matches(self, staged: _Staged, key: Sequence[str], nullable: Sequence[str] = ()) -> str:
+        """A condition on the real table: its columns equal the leading ones of a staged row."""
+        tests = []
+        for ix, name in enumerate([*key, *nullable]):
+            real = f"{self._target}.{self._columns[name]}"
+            both_null = f" OR s.c{ix} IS NULL AND {real} IS NULL" if name in nullable else ""
+            tests.append(f"(s.c{ix} = {real}{both_null})")
+        return f"EXISTS (SELECT 1 FROM {staged.table} s WHERE {' AND '.join(tests)})"
+
+    @contextmanager
+    def _stage(self, rows: DataFrame, like: Sequence[str]) -> Iterator[_Staged]:
+        """``rows`` in a table of their own, as c0, c1 and so on with the types of ``like``."""
+        numbered = measure(rows.withColumn("row_no", F.monotonically_increasing_id()))
+        table = f"{self._target}_staged_{uuid.uuid4().hex[:12]}"
+        slots = {f"c{ix}": self._columns[name] for ix, name in enumerate(like)}
+        layout = ", ".join(f"{column} AS {slot}" for slot, column in slots.items())
+        self._execute(
+            f"CREATE TABLE {table} AS SELECT {layout}, CAST(0 AS BIGINT) AS row_no "
+            f"FROM {self._target} WITH NO DATA"
+        )
+        try:
+            self._write(numbered.rows.toDF(*slots, "row_no"), table)
+            yield _Staged(table, numbered.rows.drop("row_no"), numbered.n_rows)
+        finally:
+            self._execute(f"DROP TABLE {table}")
+
+    def _write(self, rows: DataFrame, table: str, **options: str) -> None:
+        options = {"batchsize": ROWS_PER_STATEMENT, **options, **self._database.options}
+        writer = rows.write.format("jdbc").mode("append").options(**options)
+        writer.save(dbtable=table, numPartitions=self._database.connections)
+
+    def _execute(self, sql: str) -> None:
+        with self._database.transaction(self._spark) as statement:
+            statement.execute(sql)
+
+    @cached_property
+    def _columns(self) -> dict[str, str]:
+        return self._database.columns(self._spark, self._name)

@@ -1,19 +1,31 @@
-"""Parquet tables whose changes are all or nothing."""
+"""Parquet tables whose changes are all or nothing.
+
+Spark's own overwrite modes do not give that: they delete before they write, and a dynamic one
+with no new rows deletes nothing.
+"""
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
+from collections import defaultdict
+from collections.abc import Callable, Mapping, Sequence
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from sonolake.runtime import concurrently
+from sonolake.runtime import concurrently, no_rows
+from sonolake.schemas import PARTITIONED_BY, SORTED_BY, schema_of
 from sonolake.sinks.commits import CommitLog
 
-# Changes that may pile up before they are merged into one.
-MAX_CHANGES = 32
+WRITE_OPTIONS = {
+    # The commit file marks success.
+    "mapreduce.fileoutputcommitter.marksuccessfuljobs": "false",
+    # By default a page takes a hundred rows before its size is checked, however large their audio.
+    "parquet.page.size.row.check.min": "10",
+}
+
+Transform = Callable[[DataFrame], DataFrame]
 
 
 class Batch(NamedTuple):
@@ -26,61 +38,57 @@ class Batch(NamedTuple):
 class Table:
     """A table made of a base and the changes committed since.
 
-    A change is a folder of new rows and, if it deletes, a folder of the keys whose earlier rows
-    go. It thus costs what it changes, not the size of the table. No file is ever altered or
-    removed, so a reader keeps the version with which it started.
+    A change is a folder of new rows and, if it deletes, the keys whose earlier rows go. It thus
+    costs what it changes, not the size of the table. No file is ever altered or removed, so a
+    reader keeps the version with which it started.
 
     Every method that writes returns the rows it wrote, read back from their files.
+
+    Args:
+        initial: Gives the rows that the table has before anything is written to it.
     """
 
     def __init__(
         self,
         spark: SparkSession,
-        folder: str,
-        schema: StructType,
-        partition_by: Sequence[str] = (),
+        root: str,
+        name: str,
         initial: Callable[[], DataFrame] | None = None,
     ) -> None:
         self._spark = spark
-        self._folder = folder
-        self._schema = schema
-        self._partition_by = partition_by
+        self._name = name
+        self._folder = f"{root}/{name}"
+        self._schema = schema_of(name)
         self._initial = initial
-        self._log = CommitLog(spark, folder)
+        self._log = CommitLog(spark, self._folder)
 
     def read(self, *, mark_new: bool = False) -> DataFrame:
         """The current rows. ``mark_new`` adds ``is_new``: whether a row came after the base."""
-        rows = self._current(self._log.latest())
-        marks = [(F.col("change") != "").alias("is_new")] if mark_new else []
-        return rows.select(*self._schema.names, *marks)
+        marks = ["change != '' AS is_new"] if mark_new else []
+        return self._current(self._log.latest()).selectExpr("* EXCEPT (change)", *marks)
 
     def overwrite(self, rows: DataFrame) -> DataFrame:
         """Make ``rows`` the whole table."""
-        return self.rewrite(lambda _: rows)
+        return self._rebase(lambda _: rows)
 
-    def rewrite(self, transform: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    def rewrite(self, transform: Transform) -> DataFrame:
         """Make ``transform(current rows)`` the whole table."""
-
-        def stage(state: dict, name: str) -> dict:
-            self._write_rows(name, transform(self._current(state).drop("change")))
-            return {**state, "base": name, "changes": []}
-
-        return self._written(self._log.commit(stage)["base"])
+        return self._rebase(lambda commit: transform(self._current(commit).drop("change")))
 
     def append(self, rows: DataFrame, batch: Batch | None = None) -> DataFrame:
-        """Add rows. Rows of a stream's ``batch`` are added only the first time."""
+        """Add rows. Those of a stream's ``batch`` are added only the first time."""
         return self._change(lambda _: rows, batch=batch)
 
-    def append_missing(self, rows: DataFrame, key: Sequence[str], within: Column | None = None) -> DataFrame:
-        """Add the rows whose ``key`` no earlier change has added, so that a rerun adds nothing.
+    def append_missing(
+        self, rows: DataFrame, key: Sequence[str], within: Column | str = "true"
+    ) -> DataFrame:
+        """Add the rows whose ``key`` no earlier write has added, so that a rerun adds nothing.
 
-        ``within`` is a condition that all of ``rows`` meet; only that part of the table is searched.
+        ``within`` is a condition that all of ``rows`` meet; only that part of the table is read.
         """
 
-        def missing(state: dict) -> DataFrame:
-            earlier = self._current(state, with_initial=False)
-            if within is not None:
-                earlier = earlier.where(within)
+        def missing(commit: dict) -> DataFrame:
+            earlier = self._current(commit, with_initial=False).where(within)
             return rows.join(earlier, list(key), "left_anti")
 
         return self._change(missing)
@@ -93,9 +101,21 @@ class Table:
         """Add rows in place of the earlier ones with the same ``key``."""
         return self._change(lambda _: rows, key)
 
-    def update(self, changed: Callable[[DataFrame], DataFrame], key: Sequence[str]) -> DataFrame:
-        """Upsert ``changed(current rows)``; no other writer can come between reading and writing."""
-        return self._change(lambda state: changed(self._current(state).drop("change")), key)
+    def update(self, matching: Transform, values: Mapping[str, Column]) -> DataFrame:
+        """Set columns in the rows that ``matching`` picks from a table with a unique ``id``.
+
+        No other writer can come between the picking and the setting.
+        """
+        return self._change(
+            lambda commit: matching(self._current(commit)).withColumns(dict(values)), ["id"]
+        )
+
+    def _rebase(self, new_rows: Callable[[dict], DataFrame]) -> DataFrame:
+        def stage(commit: dict, name: str) -> dict:
+            self._write_rows(name, new_rows(commit))
+            return {**commit, "base": name, "changes": []}
+
+        return self._written(self._log.commit(stage)["base"])
 
     def _change(
         self,
@@ -104,95 +124,70 @@ class Table:
         keys: DataFrame | None = None,
         batch: Batch | None = None,
     ) -> DataFrame:
+        """Add rows, deleting by ``key`` the given ``keys`` or else those of the new rows."""
         written = None
 
-        def stage(state: dict, name: str) -> dict:
+        def stage(commit: dict, name: str) -> dict:
             nonlocal written
-            batches = state.get("batches", {})
-            written = None if batch and batches.get(batch.stream, -1) >= batch.id else name
-            if written is None:
-                return state
-            writes = [lambda: self._write_rows(name, new_rows(state))]
-            if keys is not None:
-                writes.append(lambda: self._write_keys(name, keys))
-            concurrently(self._spark, writes)
-            # An upsert deletes the keys of its own rows, so it needs no folder of keys.
-            deletes = [{"key": list(key), "area": "rows" if keys is None else _keys_area(key)}]
-            change = {"name": name, "deletes": deletes if key else []}
+            batches = commit.get("batches", {})
+            if batch and batches.get(batch.stream, -1) >= batch.id:
+                written = None
+                return commit
+            written, change = name, {"name": name}
+            writes = [lambda: self._write_rows(name, new_rows(commit))]
+            if key and (commit or self._initial):
+                change |= {"key": list(key), "keys_in": "rows" if keys is None else "deleted"}
+                if keys is not None:
+                    writes.append(lambda: self._write_keys(name, keys))
+            concurrently(self._spark, *writes)
             return {
-                **state,
-                "changes": [*state.get("changes", []), change],
+                **commit,
+                "changes": [*commit.get("changes", []), change],
                 "batches": {**batches, batch.stream: batch.id} if batch else batches,
             }
 
-        self._log.commit(self._merge_changes)
         self._log.commit(stage)
         return self._written(written)
 
-    def _merge_changes(self, state: dict, name: str) -> dict:
-        """Fold piled-up changes into one, so that reading stays cheap. The base is not touched."""
-        if len(state.get("changes", [])) < MAX_CHANGES:
-            return state
-        self._write_rows(name, self._current({**state, "base": None}, with_initial=False))
-        deletes = []
-        for key, keys in self._deleted_keys(state).items():
-            self._write_keys(name, keys.select(*key).distinct())
-            deletes.append({"key": list(key), "area": _keys_area(key)})
-        return {**state, "changes": [{"name": name, "deletes": deletes}]}
-
-    def _current(self, state: dict, *, with_initial: bool = True) -> DataFrame:
+    def _current(self, commit: dict, *, with_initial: bool = True) -> DataFrame:
         """The rows of a commit, each with the ``change`` that added it; empty for the base."""
-        if not state.get("base") and self._initial and with_initial:
-            base = self._initial()
-        else:
-            base = self._written(state.get("base"))
-        rows = base.withColumn("change", F.lit(""))
-        if names := [change["name"] for change in state.get("changes", [])]:
-            rows = rows.unionByName(self._scan("rows", names, self._schema.names))
-        for key, keys in self._deleted_keys(state).items():
-            same_key = [F.col(f"kept.{column}") == F.col(f"gone.{column}") for column in key]
-            later = F.col("gone.change") > F.col("kept.change")
-            rows = rows.alias("kept").join(keys.alias("gone"), [*same_key, later], "left_anti")
+        is_initial = self._initial and with_initial and "base" not in commit
+        base = self._initial() if is_initial else self._written(commit.get("base"))
+        rows, changes = base.selectExpr("*", "'' AS change"), commit.get("changes", [])
+        if changes:
+            rows = rows.unionByName(self._scan("rows", [change["name"] for change in changes]))
+        deleting = defaultdict(list)
+        for change in changes:
+            if "key" in change:
+                deleting[change["keys_in"], *change["key"]].append(change["name"])
+        for (area, *key), names in deleting.items():
+            is_deleted = ["gone.change > kept.change", *(f"gone.{c} = kept.{c}" for c in key)]
+            gone = self._scan(area, names).alias("gone")
+            rows = rows.alias("kept").join(gone, F.expr(" AND ".join(is_deleted)), "left_anti")
         return rows
 
-    def _deleted_keys(self, state: dict) -> dict[tuple[str, ...], DataFrame]:
-        names: dict[tuple, list[str]] = {}
-        for change in state.get("changes", []):
-            for delete in change["deletes"]:
-                names.setdefault((tuple(delete["key"]), delete["area"]), []).append(change["name"])
-        deleted: dict[tuple[str, ...], DataFrame] = {}
-        for (key, area), changes in names.items():
-            keys = self._scan(area, changes, key)
-            deleted[key] = deleted[key].unionByName(keys) if key in deleted else keys
-        return deleted
-
     def _written(self, name: str | None) -> DataFrame:
         if name is None:
-            nothing = [F.lit(None).cast(field.dataType).alias(field.name) for field in self._schema]
-            return self._spark.range(1).limit(0).select(nothing)
-        return self._scan("rows", [name], self._schema.names).drop("change")
+            return no_rows(self._spark, self._schema)
+        return self._scan("rows", [name]).selectExpr(*self._schema.names)
 
-    def _scan(self, area: str, names: Sequence[str], columns: Sequence[str]) -> DataFrame:
+    def _scan(self, area: str, names: Sequence[str]) -> DataFrame:
         schema = StructType(list(self._schema)).add("change", "string")
         reader = self._spark.read.schema(schema).option("basePath", f"{self._folder}/{area}")
-        return reader.parquet(*(self._path(area, name) for name in names)).select(*columns, "change")
+        return reader.parquet(*(self._path(area, name) for name in names))
 
     def _write_rows(self, name: str, rows: DataFrame) -> None:
-        rows = self._typed(rows, self._schema.names)
-        if self._partition_by:
-            # Few files per partition, while Spark still splits a large partition over many tasks.
-            rows = rows.hint("rebalance", *self._partition_by)
-        rows.write.partitionBy(*self._partition_by).parquet(self._path("rows", name))
+        rows, folders = rows.to(self._schema), PARTITIONED_BY.get(self._name, ())
+        if folders:
+            # Few files per folder, while Spark still splits a large folder over many tasks.
+            rows = rows.hint("rebalance", *folders)
+        if self._name in SORTED_BY:
+            rows = rows.sortWithinPartitions(*SORTED_BY[self._name])
+        rows.write.options(**WRITE_OPTIONS).partitionBy(*folders).parquet(self._path("rows", name))
 
     def _write_keys(self, name: str, keys: DataFrame) -> None:
-        self._typed(keys, keys.columns).write.parquet(self._path(_keys_area(keys.columns), name))
-
-    def _typed(self, rows: DataFrame, columns: Sequence[str]) -> DataFrame:
-        return rows.to(StructType([self._schema[column] for column in columns]))
+        keys = keys.to(StructType([self._schema[column] for column in keys.columns]))
+        keys.write.options(**WRITE_OPTIONS).parquet(self._path("deleted", name))
 
     def _path(self, area: str, name: str) -> str:
         return f"{self._folder}/{area}/change={name}"
-
-
-def _keys_area(key: Sequence[str]) -> str:
-    return "deleted-" + "-".join(key)

@@ -2,54 +2,117 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Iterator, Mapping
+from contextlib import closing, contextmanager
 from dataclasses import dataclass, field
 
-from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
+from py4j.java_gateway import JavaObject
+from pyspark.sql import DataFrame, DataFrameReader, SparkSession
 from pyspark.sql.types import IntegralType
 
+from sonolake.runtime import is_single_process
 from sonolake.settings import CONF_PREFIX
 
+_READ_OPTIONS = {"fetchsize": "10000", "preferTimestampNTZ": "true"}
+
 
 @dataclass(frozen=True)
 class Database:
-    """A JDBC connection.
+    """How to reach the database.
 
     Attributes:
         options: Options of Spark's JDBC source: ``url``, ``user``, ``password`` and so on.
-        names: What to read instead of a table that has another name or other column names
-            there: a table name or a parenthesised query.
+        names: The database's own names of those tables and columns that it calls otherwise.
+        connections: Most tasks that read or write a table at one time.
     """
 
     options: Mapping[str, str] = field(repr=False)
     names: Mapping[str, str] = field(default_factory=dict)
+    connections: int = 8
 
     @classmethod
     def from_conf(cls, spark: SparkSession) -> Database | None:
-        """From ``spark.sonolake.database.<option>`` and ``spark.sonolake.database_table.<table>``."""
+        """The database in the Spark configuration, if there is one.
+
+        It is given by ``spark.sonolake.database.<option>``, ``.database_name.<table or column>``
+        and ``.database_connections``.
+        """
         conf = spark.conf.getAll
-        options, names = (
-            {key.removeprefix(prefix): value for key, value in conf.items() if key.startswith(prefix)}
-            for prefix in (f"{CONF_PREFIX}database.", f"{CONF_PREFIX}database_table.")
-        )
-        return cls(options, names) if "url" in options else None
-
-    def name_of(self, table: str) -> str:
-        """What the database calls ``table``."""
-        return self.names.get(table, table)
-
-    def read(self, spark: SparkSession, table: str, connections: int) -> DataFrame:
-        """A table, split over ``connections`` by ranges of its first integer column."""
-        options = {"fetchsize": "10000", "preferTimestampNTZ": "true", **self.options}
-        reader = spark.read.format("jdbc").options(**options, dbtable=self.name_of(table))
-        rows = reader.load()
-        column = next((f.name for f in rows.schema if isinstance(f.dataType, IntegralType)), None)
-        if column is None:
-            return rows
-        low, high = rows.agg(F.min(column), F.max(column)).first()
-        if low is None:
-            return rows
-        return reader.load(
-            partitionColumn=column, lowerBound=low, upperBound=high, numPartitions=connections
-        )
+
+        def below(group: str) -> dict[str, str]:
+            prefix = f"{CONF_PREFIX}{group}."
+            return {key.removeprefix(prefix): conf[key] for key in conf if key.startswith(prefix)}
+
+        connections = int(conf.get(f"{CONF_PREFIX}database_connections") or cls.connections)
+        options = below("database")
+        return cls(options, below("database_name"), connections) if "url" in options else None
+
+    @classmethod
+    def embedded(cls, spark: SparkSession, folder: str) -> Database:
+        """A Derby database inside Spark's own JVM, for trying jobs out. No server is started."""
+        if not is_single_process(spark):
+            raise ValueError(
+                f"Executors cannot reach an embedded database; set {CONF_PREFIX}database.url"
+            )
+        no_log_file = "java.io.OutputStream.nullOutputStream"
+        spark._jvm.System.setProperty("derby.stream.error.method", no_log_file)
+        return cls({"url": f"jdbc:derby:{folder.removeprefix('file:')};create=true"}, connections=1)
+
+    def name_of(self, name: str) -> str:
+        """What the database calls a table or column."""
+        return self.names.get(name, name)
+
+    def read(self, spark: SparkSession, table: str) -> DataFrame:
+        """A table, split over the connections by ranges of its first integer column."""
+        name = self.name_of(table)
+        rows = self._reader(spark).load(dbtable=name)
+        integers = [f.name for f in rows.schema if isinstance(f.dataType, IntegralType)]
+        if integers and self.connections > 1:
+            column = self.quote(spark, integers[0])
+            bounds = f"(SELECT MIN({column}) low, MAX({column}) high FROM {name}) bounds"
+            low, high = self._reader(spark).load(dbtable=bounds).first()
+            rows = self._reader(spark).load(
+                dbtable=name,
+                partitionColumn=integers[0],
+                lowerBound=low or 0,
+                upperBound=high or 0,
+                numPartitions=self.connections,
+            )
+        return rows.toDF(*map(self._our_name, rows.columns))
+
+    def columns(self, spark: SparkSession, table: str) -> dict[str, str]:
+        """Each column of a table as it has to be spelt in the database's SQL."""
+        theirs = self._reader(spark).load(dbtable=self.name_of(table)).columns
+        return {self._our_name(column): self.quote(spark, column) for column in theirs}
+
+    def quote(self, spark: SparkSession, column: str) -> str:
+        """A column name in the database's quotes."""
+        return self._dialect(spark).quoteIdentifier(column)
+
+    @contextmanager
+    def transaction(self, spark: SparkSession) -> Iterator[JavaObject]:
+        """A JDBC statement whose work is committed if the block ends without an error.
+
+        The connection is opened just as Spark opens those of its tasks.
+        """
+        jvm = spark._jvm
+        options = jvm.PythonUtils.toScalaMap({**self.options, "dbtable": "unused"})
+        jdbc_options = jvm.org.apache.spark.sql.execution.datasources.jdbc.JDBCOptions(options)
+        connect = self._dialect(spark).createConnectionFactory(jdbc_options)
+        with closing(connect.apply(-1)) as connection:
+            connection.setAutoCommit(False)
+            try:
+                yield connection.createStatement()
+                connection.commit()
+            finally:
+                connection.rollback()
+
+    def _our_name(self, column: str) -> str:
+        ours = {theirs.lower(): name for name, theirs in self.names.items()}
+        return ours.get(column.lower(), column.lower())
+
+    def _reader(self, spark: SparkSession) -> DataFrameReader:
+        return spark.read.format("jdbc").options(**{**_READ_OPTIONS, **self.options})
+
+    def _dialect(self, spark: SparkSession) -> JavaObject:
+        return spark._jvm.org.apache.spark.sql.jdbc.JdbcDialects.get(self.options["url"])

@@ -2,10 +2,14 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, DataFrameReader
+from pyspark.sql import DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
 
+from sonolake.runtime import no_rows
+from sonolake.schemas import schema_of
+from sonolake.storage import hadoop_path
+
 _BINARY_FILE = "path string, modificationTime timestamp, length bigint, content binary"
 
 
@@ -15,7 +19,8 @@ def read_folder(
     """The files below ``root`` in the layout of ``stored_files``, and each one's ``location``.
 
     ``root`` must be qualified, and ``path`` starts at it. Audio operators leave ``content``
-    unread and fetch byte ranges from ``location``, so a recording may have any size.
+    unread and fetch byte ranges from ``location``, so a recording may have any size. Spark lists
+    neither empty files nor those whose names begin with a dot or an underscore.
     """
     files = (
         reader.format("binaryFile")
@@ -24,13 +29,20 @@ def read_folder(
         .load(f"{root}/{pattern}")
     )
     # Filters on an expression of the file's metadata skip the file without opening it.
-    location = F.url_decode(F.replace(F.col("_metadata.file_path"), F.lit("+"), F.lit("%2B")))
-    since_epoch = F.unix_micros("modificationTime")
-    epoch = F.lit("1970-01-01").cast("timestamp_ntz")
+    location = F.expr("url_decode(replace(_metadata.file_path, '+', '%2B'))")
+    in_utc = "timestampadd(MICROSECOND, unix_micros(modificationTime), TIMESTAMP_NTZ '1970-01-01')"
     return files.select(
         F.substr(location, F.lit(len(root.rstrip("/")) + 1)).alias("path"),
-        F.timestamp_add("MICROSECOND", since_epoch, epoch).alias("modified"),
+        F.expr(in_utc).alias("modified"),
         F.col("length").alias("size_bytes"),
         "content",
         location.alias("location"),
     )
+
+
+def read_matching(spark: SparkSession, root: str, pattern: str) -> DataFrame:
+    """``read_folder`` for the files and folders that match a glob pattern, which may be none."""
+    filesystem, path = hadoop_path(spark, f"{root}/{pattern}")
+    if not filesystem.globStatus(path):
+        return no_rows(spark, schema_of("stored_files"))
+    return read_folder(spark.read, root, pattern)

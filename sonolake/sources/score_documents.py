@@ -6,63 +6,66 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from sonolake.functions import paths
-from sonolake.functions.numbers import is_finite
 from sonolake.functions.text import parse_whole_json, utf8_text
 from sonolake.operators.scale import spread
 
 SCORE_SCHEMA = "struct<label_id: bigint, probability: double>"
 DOCUMENT_SCHEMA = f"array<struct<offset: double, scores: array<{SCORE_SCHEMA}>>>"
 
-_PATH = rf"(?s)\A/iterations/{paths.ID}/scores/(.+)\.json\z"
+_NAME = r"scores/(.+)\.json"
+# Whether an entry of a block counts as a score. A quoted label id has been parsed as null.
+_IS_SCORE = """entry.label_id IS NOT NULL
+    AND abs(entry.probability) < double('inf') AND abs(block.offset) < double('inf')"""
 
 
 def is_score_document() -> Column:
     """Whether a stored file is ``/iterations/<id>/scores/<file name>.json``."""
-    return F.col("path").startswith("/iterations/") & paths.id_in("path", _PATH).isNotNull()
+    return F.col("path").startswith(paths.ITERATIONS_FOLDER) & paths.iteration_of(_NAME).isNotNull()
 
 
-def read_documents(files: DataFrame) -> DataFrame:
+def read_documents(files: DataFrame, iterations: DataFrame | None = None) -> DataFrame:
     """One row per score document: whose it is, whether it is ``well_formed``, and its ``blocks``.
 
     Nothing is salvaged from a malformed document. It has no blocks and keeps its ``content``
-    instead, to be set aside.
+    instead, to be set aside. With ``iterations``, only their documents are parsed.
     """
     documents = files.where(is_score_document()).select(
         "path",
-        paths.id_in("path", _PATH).alias("iteration_id"),
-        F.regexp_extract("path", _PATH, 2).alias("file_name"),
+        paths.iteration_of(_NAME).alias("iteration_id"),
+        F.regexp_extract("path", rf"(?s)/{_NAME}\z", 1).alias("file_name"),
         "content",
     )
-    well_formed = F.col("complete") & F.forall("value", lambda block: block.isNotNull())
-    lost_a_list = F.exists("value", lambda block: block.scores.isNull())
-    blocks = F.when(lost_a_list, _parse_entry_by_entry()).otherwise(F.col("value"))
+    if iterations is not None:
+        documents = documents.join(iterations, "iteration_id", "left_semi")
+    lost_a_list = F.expr("exists(value, block -> block.scores IS NULL)")
     return (
         spread(documents, files, "path")
         .select("*", parse_whole_json(utf8_text("content"), DOCUMENT_SCHEMA))
-        .withColumn("well_formed", well_formed.eqNullSafe(True))
-        .select(
+        .withColumn("well_formed", F.expr("(complete AND forall(value, b -> b IS NOT NULL)) IS TRUE"))
+        .withColumn("blocks", F.when(lost_a_list, _parse_entry_by_entry()).otherwise(F.col("value")))
+        .selectExpr(
             "path",
             "iteration_id",
             "file_name",
             "well_formed",
-            F.when(F.col("well_formed"), blocks).alias("blocks"),
-            F.when(~F.col("well_formed"), F.col("content")).alias("content"),
+            "CASE WHEN well_formed THEN blocks END AS blocks",
+            "CASE WHEN NOT well_formed THEN content END AS content",
         )
     )
 
 
 def flatten_scores(documents: DataFrame) -> DataFrame:
     """One row per score. Entries with a quoted label id or without finite numbers are skipped."""
-    recording = ["iteration_id", "file_name"]
     return (
-        documents.select(*recording, F.inline_outer("blocks"))
-        .select(*recording, "offset", F.explode_outer("scores").alias("entry"))
-        .where(_is_score(F.col("offset"), F.col("entry")))
-        .select(
-            *recording,
-            F.col("offset").alias("offset_secs"),
+        documents.selectExpr("iteration_id", "file_name", "explode_outer(blocks) AS block")
+        .selectExpr("*", "explode_outer(block.scores) AS entry")
+        .where(_IS_SCORE)
+        .selectExpr(
+            "iteration_id",
+            "file_name",
+            "block.offset AS offset_secs",
             "entry.label_id",
-            F.col("entry.probability").cast("float").alias("probability"),
+            "float(entry.probability) AS probability",
         )
     )
 
@@ -70,35 +73,29 @@ def flatten_scores(documents: DataFrame) -> DataFrame:
 def audit_documents(documents: DataFrame) -> DataFrame:
     """Each document's ``state`` (malformed, empty or ok) and what flattening keeps and skips."""
 
-    def n_scores(block: Column) -> Column:
-        return F.zeroifnull(F.array_size(F.filter(block.scores, lambda e: _is_score(block.offset, e))))
-
-    def total(per_block) -> Column:
-        zero = F.lit(0).cast("bigint")
-        return F.zeroifnull(F.aggregate("blocks", zero, lambda n, block: n + per_block(block)))
+    def total(per_block: str) -> str:
+        return f"zeroifnull(aggregate(blocks, 0L, (n, block) -> n + {per_block}))"
 
-    state = F.when(~F.col("well_formed"), "malformed").when(F.size("blocks") == 0, "empty")
-    return documents.select(
+    n_entries = "zeroifnull(array_size(block.scores))"
+    n_scores = f"zeroifnull(array_size(filter(block.scores, entry -> {_IS_SCORE})))"
+    return documents.selectExpr(
         "iteration_id",
         "file_name",
-        state.otherwise("ok").alias("state"),
-        total(lambda _: F.lit(1)).alias("n_blocks"),
-        total(n_scores).alias("n_scores"),
-        total(lambda block: F.zeroifnull(F.array_size(block.scores)) - n_scores(block)).alias("n_skipped"),
-        total(lambda block: (n_scores(block) == 0).cast("int")).alias("n_unscored_blocks"),
+        "CASE WHEN NOT well_formed THEN 'malformed' WHEN size(blocks) = 0 THEN 'empty' ELSE 'ok' "
+        "END AS state",
+        f"{total('1')} AS n_blocks",
+        f"{total(n_scores)} AS n_scores",
+        f"{total(n_entries)} - n_scores AS n_skipped",
+        f"{total(f'int({n_scores} = 0)')} AS n_unscored_blocks",
     )
 
 
-def _is_score(offset: Column, entry: Column) -> Column:
-    return is_finite(offset) & entry.label_id.isNotNull() & is_finite(entry.probability)
-
-
 def _parse_entry_by_entry() -> Column:
     """The slower way, for when an entry that is no object has voided its whole list."""
-    blocks = F.from_json(utf8_text("content"), "array<struct<offset: double, scores: array<string>>>")
+    as_texts = "array<struct<offset: double, scores: array<string>>>"
     return F.transform(
-        blocks,
+        F.from_json(utf8_text("content"), as_texts),
         lambda block: block.withField(
-            "scores", F.transform(block.scores, lambda entry: F.from_json(entry, SCORE_SCHEMA))
+            "scores", F.transform(block["scores"], lambda entry: F.from_json(entry, SCORE_SCHEMA))
         ),
     )

@@ -3,12 +3,13 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from sonolake.schemas import schema_of
 
 # Narrower types that a declared type holds without loss.
 _NARROWER = {"bigint": {"tinyint", "smallint", "int"}, "double": {"float"}}
+# Probabilities are 32-bit floats, which databases commonly keep in a double column.
+_WIDER = {"float": {"double"}}
 
 
 class SchemaMismatch(ValueError):
@@ -18,11 +19,12 @@ class SchemaMismatch(ValueError):
 def conform(rows: DataFrame, table: str) -> DataFrame:
     """``rows`` in the declared layout of ``table``. Further columns are left behind."""
     found = {name.lower(): kind for name, kind in rows.dtypes}
-    problems = []
-    for field in schema_of(table):
-        declared, actual = field.dataType.simpleString(), found.get(field.name)
-        if actual != declared and actual not in _NARROWER.get(declared, ()):
-            problems.append(f"{field.name} should be {declared} but is {actual or 'missing'}")
+    declared = {field.name: field.dataType.simpleString() for field in schema_of(table)}
+    problems = [
+        f"{name} should be {kind} but is {found.get(name, 'missing')}"
+        for name, kind in declared.items()
+        if found.get(name) not in {kind, *_NARROWER.get(kind, ()), *_WIDER.get(kind, ())}
+    ]
     if problems:
         raise SchemaMismatch(f"{table}: {'; '.join(problems)}")
-    return rows.select([F.col(f.name).cast(f.dataType).alias(f.name) for f in schema_of(table)])
+    return rows.selectExpr(*(f"{name}::{kind} AS {name}" for name, kind in declared.items()))

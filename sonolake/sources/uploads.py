@@ -6,8 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from sonolake.functions import paths
-
-UPLOADS_FOLDER = "/training data/uploads/"
+from sonolake.functions.paths import UPLOADS_FOLDER
 
 
 def upload_label(path: Column | str) -> Column:
@@ -16,19 +15,13 @@ def upload_label(path: Column | str) -> Column:
 
 
 def list_uploads(files: DataFrame) -> DataFrame:
-    """All files below the uploads folder, with ``label_id``, ``file_name`` and ``suffix``.
+    """Add ``label_id``, ``file_name`` and ``suffix`` to the files below the uploads folder.
 
     ``accepted`` marks those that training takes: ``.wav`` files directly in a label's folder.
     """
-    label_folder = F.concat(F.lit(UPLOADS_FOLDER), F.col("label_id").cast("string"), F.lit("/"))
+    accepted = f"path <=> concat('{UPLOADS_FOLDER}', label_id, '/', file_name) AND suffix = '.wav'"
     return (
-        files.where(F.col("path").startswith(UPLOADS_FOLDER))
-        .withColumns({"label_id": upload_label("path"), "file_name": paths.base_name("path")})
+        files.withColumns({"label_id": upload_label("path"), "file_name": paths.base_name("path")})
         .withColumn("suffix", paths.suffix("file_name"))
-        .withColumn("accepted", paths.folder_of("path").eqNullSafe(label_folder) & (F.col("suffix") == ".wav"))
+        .withColumn("accepted", F.expr(accepted))
     )
-
-
-def accepted_uploads(files: DataFrame) -> DataFrame:
-    """The uploads that training takes, readable or not."""
-    return list_uploads(files).where("accepted")

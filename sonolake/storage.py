@@ -7,14 +7,17 @@ import re
 import uuid
 
 import pyarrow as pa
+from py4j.java_gateway import JavaObject
 from pyarrow import fs
 from pyspark.sql import SparkSession
 
 _LOCATION = re.compile(r"(?:([a-z][a-z0-9]*):(?://([^/]*))?)?(.*)", re.DOTALL)
 _ARROW_SCHEMES = {"s3a": "s3", "s3n": "s3"}
+# These have no folders, and a new object appears whole or not at all.
+_OBJECT_STORES = ("s3", "gcs")
 
 
-def hadoop_path(spark: SparkSession, location: str):
+def hadoop_path(spark: SparkSession, location: str) -> tuple[JavaObject, JavaObject]:
     """The Hadoop file system that Spark uses for ``location``, and the path on it."""
     path = spark._jvm.org.apache.hadoop.fs.Path(location)
     return path.getFileSystem(spark._jsc.hadoopConfiguration()), path
@@ -30,7 +33,9 @@ class Storage:
     """Reads and writes files by location, connecting once to each file system."""
 
     def __init__(self) -> None:
-        self._connected: dict[str, tuple[fs.FileSystem, str]] = {}
+        self._local = fs.LocalFileSystem()
+        self._remote: dict[str, tuple[fs.FileSystem, str]] = {}
+        self._folders: set[str] = set()
 
     def open(self, location: str) -> pa.NativeFile:
         """Open a file for reading any range of its bytes."""
@@ -48,19 +53,23 @@ class Storage:
     def write(self, root: str, path: str, content: bytes) -> None:
         """Write ``path`` below ``root``. It appears whole, even if two attempts overlap."""
         filesystem, folder = self._resolve(root)
-        staged, target = f"{folder}/_staging/{uuid.uuid4().hex}", f"{folder}/{path}"
-        for name in (staged, target):
-            filesystem.create_dir(posixpath.dirname(name))
+        target = staged = f"{folder}/{path}"
+        if filesystem.type_name not in _OBJECT_STORES:
+            staged = f"{folder}/_staging/{uuid.uuid4().hex}"
+            for parent in {posixpath.dirname(staged), posixpath.dirname(target)} - self._folders:
+                filesystem.create_dir(parent)
+                self._folders.add(parent)
         with filesystem.open_output_stream(staged, compression=None) as file:
             file.write(content)
-        filesystem.move(staged, target)
+        if staged != target:
+            filesystem.move(staged, target)
 
     def _resolve(self, location: str) -> tuple[fs.FileSystem, str]:
         scheme, authority, path = _LOCATION.fullmatch(location).groups()
         if scheme in (None, "file"):
-            return fs.LocalFileSystem(), path
+            return self._local, path
         uri = f"{_ARROW_SCHEMES.get(scheme, scheme)}://{authority or ''}"
-        if uri not in self._connected:
-            self._connected[uri] = fs.FileSystem.from_uri(uri)
-        filesystem, bucket = self._connected[uri]
+        if uri not in self._remote:
+            self._remote[uri] = fs.FileSystem.from_uri(uri)
+        filesystem, bucket = self._remote[uri]
         return filesystem, bucket.rstrip("/") + path
