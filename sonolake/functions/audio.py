@@ -45,6 +45,11 @@ def loudness(audio: Column | str) -> Column:
     return value_udf(measure_loudness, "rms double, first_sample double")(audio)
 
 
+def rms(audio: Column | str) -> Column:
+    """The root mean square of the samples of all channels; 0 without frames."""
+    return loudness(audio)["rms"]
+
+
 def mono(audio: Column | str, seconds: float | None = None) -> Column:
     """The mean of the channels as ``samples``, with their ``rms``, ``peak`` and ``first_sample``.
 

@@ -3,10 +3,16 @@
 from __future__ import annotations
 
 import math
+from collections.abc import Iterable
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+# The rank of an estimated quantile is off by at most one row in this many.
+QUANTILE_ACCURACY = 1000
+# A sketch keeps the 2^14 smallest hashes: exact up to that count, then off by 0.8% on average.
+SKETCH_LOG_SIZE = 14
+
 # Enough optional places for the smallest double.
 _PLAIN_DECIMAL = "0.0" + "#" * 339
 
@@ -40,5 +46,15 @@ def array_sum(values: Column | str) -> Column:
     return F.aggregate(values, F.lit(0.0), lambda total, value: total + value)
 
 
+def approx_quantiles(value: Column | str, shares: Iterable[float]) -> Column:
+    """Aggregate: for each share one of the group's own values, from a sketch of bounded size."""
+    return F.percentile_approx(value, list(shares), QUANTILE_ACCURACY)
+
+
+def approx_distinct(*values: Column | str) -> Column:
+    """Aggregate: the number of distinct combinations, from a sketch of bounded size."""
+    return F.theta_sketch_estimate(F.theta_sketch_agg(F.xxhash64(*values), SKETCH_LOG_SIZE))
+
+
 def _format(value: Column | str, pattern: str) -> Column:
     return F.call_function("format_number", value, F.lit(pattern))

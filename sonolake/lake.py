@@ -4,6 +4,8 @@ from __future__ import annotations
 
 import os
 import uuid
+from copy import copy
+from dataclasses import replace
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -53,14 +55,19 @@ class Lake:
         self.settings = settings or Settings.from_conf(spark)
 
     @classmethod
-    def of(cls, spark: SparkSession, data: Data) -> Lake:
-        """The lake that a job was given.
+    def of(cls, spark: SparkSession, data: Data, **settings: object) -> Lake:
+        """The lake that a job was given, with those of the job's own ``settings`` that are set.
 
         What ``data`` leaves open comes from the Spark configuration: ``spark.sonolake.tables`` or
         ``.database.*``, ``.output`` and ``.files``.
         """
-        if isinstance(data, Lake):
-            return data
+        lake = copy(data) if isinstance(data, Lake) else cls._configured(spark, data)
+        given = {name: value for name, value in settings.items() if value is not None}
+        lake.settings = replace(lake.settings, **given)
+        return lake
+
+    @classmethod
+    def _configured(cls, spark: SparkSession, data: str | os.PathLike | None) -> Lake:
         tables, output, files = (
             spark.conf.get(CONF_PREFIX + key, None) for key in ("tables", "output", "files")
         )

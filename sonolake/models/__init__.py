@@ -1,8 +1,14 @@
 """Sound classifiers: fitting them across the cluster and applying them."""
 
+from sonolake.models.classifier import Classifier
 from sonolake.models.convolutional import ConvolutionalClassifier
 from sonolake.models.linear import LinearClassifier
+from sonolake.settings import Settings
 
 LINEAR = LinearClassifier()
 CONVOLUTIONAL = ConvolutionalClassifier()
-CLASSIFIERS = {classifier.name: classifier for classifier in (LINEAR, CONVOLUTIONAL)}
+
+
+def classifier_of(settings: Settings) -> Classifier:
+    """The kind of model that the settings name."""
+    return {LINEAR.name: LINEAR, CONVOLUTIONAL.name: CONVOLUTIONAL}[settings.classifier]

@@ -3,11 +3,14 @@
 from __future__ import annotations
 
 from collections.abc import Mapping
+from datetime import datetime
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from sonolake.functions.times import utc_literal, utc_now
+
 
 class IterationFailed(RuntimeError):
     """An iteration lacks what its job needs: two classes to train on, or a usable model."""
@@ -51,6 +54,11 @@ def queue(model_iterations: DataFrame, limit: int) -> DataFrame:
     )
 
 
+def new_status(status: Column | str, at: datetime | None = None) -> dict[str, Column]:
+    """The columns to set when an iteration takes on a status, by default now."""
+    return {"status": F.lit(status), "updated": utc_literal(at or utc_now())}
+
+
 def translate_status(mapping: Mapping[str, str]) -> Column:
     """What ``mapping`` gives for a row's ``status``; null if it is not listed."""
     return F.coalesce(*(F.when(F.col("status") == old, new) for old, new in mapping.items()))

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import math
+import uuid
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, Observation
@@ -12,6 +13,8 @@ from pyspark.sql.types import ArrayType, BinaryType, DataType, StringType, Struc
 from sonolake.functions.paths import folder_of
 from sonolake.runtime import shared_folder
 from sonolake.settings import CONF_PREFIX
+from sonolake.sinks.tables import WRITE_OPTIONS
+from sonolake.storage import hadoop_path
 
 # The most that is ever broadcast, unless ``spark.sonolake.broadcast_bytes`` says otherwise.
 BROADCAST_BYTES = 64 << 20
@@ -38,6 +41,19 @@ def materialize(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
+def stage(rows: DataFrame) -> DataFrame:
+    """``materialize`` as a Parquet table, for rows with audio that most readers do not want.
+
+    The table's folder is made here and removed when the application ends.
+    """
+    spark = rows.sparkSession
+    folder = f"{shared_folder(spark)}/staged-{uuid.uuid4().hex}"
+    rows.write.options(**WRITE_OPTIONS).parquet(folder)
+    filesystem, path = hadoop_path(spark, folder)
+    filesystem.deleteOnExit(path)
+    return spark.read.schema(rows.schema).parquet(folder)
+
+
 def measure(rows: DataFrame) -> Measured:
     """Materialize ``rows``, counting them and their bytes on the way."""
     limit = int(rows.sparkSession.conf.get(f"{CONF_PREFIX}broadcast_bytes", str(BROADCAST_BYTES)))

@@ -45,12 +45,13 @@ def classify_blocks(
 
     A recording that several iterations score has its features computed once for all of them.
     """
-    return classifier.classify(blocks.where("n_frames > 0").join(recordings, "full_path"), models)
+    return classifier.classify(blocks.join(recordings, "full_path").drop("full_path"), models)
 
 
 def one_row_per_class(classified: DataFrame) -> DataFrame:
     """Classified blocks in the layout of ``block_scores``. A short one gets 0 for every class."""
-    return classified.selectExpr("*", "posexplode_outer(classes) AS (ix, label_id)").selectExpr(
+    blocks = classified.where("n_frames > 0")
+    return blocks.selectExpr("*", "posexplode_outer(classes) AS (ix, label_id)").selectExpr(
         "iteration_id",
         "file_name",
         "offset_secs",
@@ -84,9 +85,9 @@ def to_outputs(scores: DataFrame, settings: Settings, *also: str) -> DataFrame:
     )
 
 
-def extents_of_blocks(blocks: DataFrame) -> DataFrame:
-    """Each file's ``n_blocks`` and ``n_full_blocks``, counted; null if it is unreadable."""
-    return blocks.groupBy("full_path").agg(
+def extents_of_blocks(classified: DataFrame) -> DataFrame:
+    """Each recording's ``n_blocks`` and ``n_full_blocks``, counted; null if it is unreadable."""
+    return classified.groupBy(RECORDING_KEY).agg(
         F.expr("sum(int(n_frames > 0)) AS n_blocks"), F.expr("sum(int(is_full)) AS n_full_blocks")
     )
 
@@ -102,13 +103,19 @@ def extents_of_headers(headers: DataFrame, clip_secs: float) -> DataFrame:
     )
 
 
-def file_status(recordings: DataFrame, extents: DataFrame, models: DataFrame) -> DataFrame:
-    """Why each recording of a run yields scores or not, so that none vanishes silently."""
+def file_status(
+    recordings: DataFrame, extents: DataFrame, models: DataFrame, *, only_stored: bool = False
+) -> DataFrame:
+    """Why each recording of a run yields scores or not, so that none vanishes silently.
+
+    ``extents`` come from the blocks or the headers of the files that are stored.
+    """
+    key = [column for column in recordings.columns if column in extents.columns]
     statuses = " ".join(f"WHEN {test} THEN '{status}'" for status, test, _ in _FILE_PROBLEMS)
     errors = " ".join(f"WHEN {test} THEN '{message}'" for _, test, message in _FILE_PROBLEMS)
     return (
         recordings.join(models.select("iteration_id", "model_hash"), "iteration_id", "left")
-        .join(extents.selectExpr("*", "true AS is_stored"), "full_path", "left")
+        .join(extents.selectExpr("*", "true AS is_stored"), key, "inner" if only_stored else "left")
         .selectExpr(
             *RECORDING_KEY,
             f"CASE {statuses} ELSE 'ok' END AS status",

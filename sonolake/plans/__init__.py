@@ -28,7 +28,7 @@ from sonolake.plans.catalog import (
     training_manifest,
     upload_listing,
 )
-from sonolake.plans.database import export_outputs_to_database, snapshot_metadata
+from sonolake.plans.database import compact_tables, export_outputs_to_database, snapshot_metadata
 from sonolake.plans.detections import (
     approx_label_coverage,
     approx_probability_quantiles,
@@ -45,6 +45,7 @@ from sonolake.plans.dispatch import (
     dispatch_next_iteration,
     drain_iteration_queue,
     next_ready_iteration,
+    queue_trained_iterations,
     requeue_stuck_iterations,
 )
 from sonolake.plans.documents import (
@@ -56,7 +57,6 @@ from sonolake.plans.documents import (
     score_document_audit,
 )
 from sonolake.plans.extraction import clip_slices, extract_project_clips
-from sonolake.plans.networks import score_with_saved_network, train_spectrogram_network, training_loss_curve
 from sonolake.plans.reports import (
     accuracy_history,
     confusion_counts,
@@ -70,6 +70,7 @@ from sonolake.plans.scoring import (
     resume_stopped_scoring,
     score_blocks,
     score_project_recordings,
+    score_with_saved_network,
     scoring_file_status,
     unscored_recordings,
 )
@@ -77,9 +78,16 @@ from sonolake.plans.training import (
     evaluate_saved_models,
     nearest_centroid_classifier,
     train_iteration,
+    train_spectrogram_network,
     train_then_score,
+    training_loss_curve,
+)
+from sonolake.plans.training_data import (
+    build_training_set,
+    export_training_clips,
+    train_test_split,
+    training_features,
 )
-from sonolake.plans.training_data import build_training_set, train_test_split, training_features
 
 __all__ = [
     "accuracy_history",
@@ -91,6 +99,7 @@ __all__ = [
     "catalog_store_reconciliation",
     "clip_manifest",
     "clip_slices",
+    "compact_tables",
     "confusion_counts",
     "daily_detection_activity",
     "dedupe_model_outputs",
@@ -102,6 +111,7 @@ __all__ = [
     "dropped_clip_audit",
     "evaluate_saved_models",
     "export_outputs_to_database",
+    "export_training_clips",
     "external_upload_counts",
     "extract_project_clips",
     "iteration_agreement",
@@ -120,6 +130,7 @@ __all__ = [
     "parse_score_documents",
     "publish_accuracy",
     "publish_training_errors",
+    "queue_trained_iterations",
     "recording_effort",
     "recording_headers",
     "recordings_in_scope",

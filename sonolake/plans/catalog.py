@@ -5,17 +5,20 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from sonolake.functions import paths
 from sonolake.lake import Data, Lake
 from sonolake.operators import catalog, training_sets
 from sonolake.operators.iterations import RUN, TRAIN
 from sonolake.operators.scale import broadcast_if_small
 from sonolake.plans import inputs
-from sonolake.sources.uploads import accepted_uploads, list_uploads
+from sonolake.sources.uploads import list_uploads
 
 DEFAULT_PROJECT = "Orvane's Deep"
 
 
-def clip_manifest(spark: SparkSession, data: Data = None, *, project: str = DEFAULT_PROJECT) -> DataFrame:
+def clip_manifest(
+    spark: SparkSession, data: Data = None, *, project: str = DEFAULT_PROJECT
+) -> DataFrame:
     """List one project's labelled clips with folder, label, sub-label and annotator.
 
     A clip appears once per catalog row of its recording and chain to the project. Clips without a
@@ -24,9 +27,19 @@ def clip_manifest(spark: SparkSession, data: Data = None, *, project: str = DEFA
     lake = Lake.of(spark, data)
     labels = lake.read("sound_labels")
     chains = inputs.chains(lake).where(F.col("project_name") == project)
-    clips = catalog.clips_in_projects(lake.read("labeled_clips"), chains, labels, lake.read("annotators"))
+    clips = catalog.clips_in_projects(
+        lake.read("labeled_clips"), chains, labels, lake.read("annotators")
+    )
     return catalog.with_name(clips, labels, "sub_label_id", "sub_label").select(
-        "path", "file_name", "offset_secs", "label", "sub_label", "certain", "notes", "modified", "user_name"
+        "path",
+        "file_name",
+        "offset_secs",
+        "label",
+        "sub_label",
+        "certain",
+        "notes",
+        "modified",
+        "user_name",
     )
 
 
@@ -39,17 +52,22 @@ def recordings_in_scope(spark: SparkSession, data: Data = None) -> DataFrame:
     return chains.select("project_id", "project_name", "station_id", "sn", "path", "file_name")
 
 
-def training_manifest(spark: SparkSession, data: Data = None, *, iteration_id: int | None = None) -> DataFrame:
+def training_manifest(
+    spark: SparkSession, data: Data = None, *, iteration_id: int | None = None
+) -> DataFrame:
     """List the certain clips that each queued iteration trains on, with class and target file.
 
     Repeated labels, clips and catalog rows multiply, as they do in the tables.
     """
     lake = Lake.of(spark, data)
-    chosen = inputs.select_iterations(lake, TRAIN.ready, iteration_id)
+    chosen = inputs.iterations(lake, TRAIN.ready, iteration_id)
     classes = training_sets.label_classes(lake.read("model_labels")).join(chosen, "iteration_id")
-    clips = training_sets.certain_clips(lake.read("labeled_clips"))
-    folder = F.format_string("iterations/%d/Samples/%d/", "iteration_id", "class_id")
-    return training_sets.clips_of_classes(broadcast_if_small(classes), clips, inputs.chains(lake)).select(
+    clips = training_sets.clips_of_classes(
+        broadcast_if_small(classes),
+        training_sets.certain_clips(lake.read("labeled_clips")),
+        inputs.chains(lake),
+    )
+    return clips.select(
         "iteration_id",
         "path",
         "file_name",
@@ -57,11 +75,13 @@ def training_manifest(spark: SparkSession, data: Data = None, *, iteration_id: i
         "label_id",
         "combine_with_id",
         "class_id",
-        F.concat(folder, "clip_name").alias("target_file"),
+        paths.sample_file().alias("target_file"),
     )
 
 
-def scoring_manifest(spark: SparkSession, data: Data = None, *, iteration_id: int | None = None) -> DataFrame:
+def scoring_manifest(
+    spark: SparkSession, data: Data = None, *, iteration_id: int | None = None
+) -> DataFrame:
     """List, once each, the recordings that each queued iteration must score, with full paths."""
     lake = Lake.of(spark, data)
     recordings = inputs.recordings(lake, inputs.iterations(lake, RUN.ready, iteration_id))
@@ -80,7 +100,8 @@ def iteration_classes(spark: SparkSession, data: Data = None) -> DataFrame:
     another, which training does not follow.
     """
     lake = Lake.of(spark, data)
-    flagged = training_sets.flag_combinations(training_sets.label_classes(lake.read("model_labels")))
+    classes = training_sets.label_classes(lake.read("model_labels"))
+    flagged = training_sets.flag_combinations(classes)
     return catalog.with_name(flagged, lake.read("sound_labels"), "class_id", "class_name").select(
         "iteration_id", "label_id", "class_id", "class_name", "is_split", "is_chained"
     )
@@ -88,18 +109,17 @@ def iteration_classes(spark: SparkSession, data: Data = None) -> DataFrame:
 
 def upload_listing(spark: SparkSession, data: Data = None) -> DataFrame:
     """List the upload folders of the file store and mark the files that training takes."""
-    uploads = list_uploads(Lake.of(spark, data).read("stored_files"))
+    uploads = list_uploads(Lake.of(spark, data).stored_files(paths.UPLOADS_FOLDER))
     return uploads.select("path", "label_id", "file_name", "suffix", "size_bytes", "accepted")
 
 
 def external_upload_counts(spark: SparkSession, data: Data = None) -> DataFrame:
     """Count the uploaded WAV files that each label of each iteration brings to training."""
     lake = Lake.of(spark, data)
-    counts = accepted_uploads(lake.read("stored_files")).groupBy("label_id").count()
     return (
         training_sets.label_classes(lake.read("model_labels"))
-        .join(counts, "label_id", "left")
-        .select("iteration_id", "label_id", "class_id", F.zeroifnull("count").alias("n_uploads"))
+        .join(inputs.uploads(lake).groupBy("label_id").count(), "label_id", "left")
+        .selectExpr("iteration_id", "label_id", "class_id", "zeroifnull(count) AS n_uploads")
     )
 
 
@@ -107,15 +127,24 @@ def training_class_counts(spark: SparkSession, data: Data = None) -> DataFrame:
     """Count each class's distinct clips for every iteration, to judge whether it can be trained."""
     lake = Lake.of(spark, data)
     classes = training_sets.label_classes(lake.read("model_labels"))
-    classes = classes.join(inputs.all_iterations(lake), "iteration_id")
-    return training_sets.count_class_clips(classes, lake.read("labeled_clips"), inputs.chains(lake))
+    return training_sets.count_class_clips(
+        classes.join(inputs.all_iterations(lake), "iteration_id"),
+        lake.read("labeled_clips"),
+        inputs.chains(lake).select("project_id", "file_name").distinct(),
+    )
 
 
 def dropped_clip_audit(spark: SparkSession, data: Data = None) -> DataFrame:
-    """Show which labelled clips reach no project's manifest, and why. Writes ``dropped_clips``."""
+    """Show which labelled clips reach no project's manifest, and why.
+
+    They are kept whole in the quarantine table ``dropped_clips``.
+    """
     lake = Lake.of(spark, data)
     dropped = catalog.dropped_clips(
-        lake.read("labeled_clips"), inputs.chains(lake, "left"), lake.read("sound_labels"), lake.read("annotators")
+        lake.read("labeled_clips"),
+        inputs.chains(lake, "left"),
+        lake.read("sound_labels"),
+        lake.read("annotators"),
     )
     written = lake.table("dropped_clips").overwrite(dropped)
     return written.select("file_name", "offset_secs", "label_id", "user_id", "modified", "reason")

@@ -5,24 +5,22 @@ A detection is a distinct window and label of an iteration, however often runs h
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from sonolake.functions import paths
-from sonolake.functions.numbers import is_finite
+from sonolake.functions import times
+from sonolake.functions.numbers import approx_distinct, approx_quantiles, is_finite
 from sonolake.lake import Data, Lake
 from sonolake.operators import catalog, detections, training_sets
-from sonolake.operators.detections import distinct_detections, is_sound_output
+from sonolake.operators.detections import distinct_detections, is_valid_output
 from sonolake.operators.iterations import RUN
 from sonolake.operators.ordered import in_sequence
 from sonolake.operators.scale import broadcast_if_small, materialize
 from sonolake.plans import inputs
-from sonolake.plans.audio import QUANTILE_ACCURACY
+from sonolake.runtime import concurrently
 
 SWEEP_PERCENTS = range(50, 100, 5)
-PROBABILITY_PERCENTILES = (10, 50, 90, 99)
-# A sketch keeps the 2^14 smallest hashes: exact up to that count, then off by 0.8% on average.
-SKETCH_LOG_SIZE = 14
+PROBABILITY_PERCENTILES = [10, 50, 90, 99]
 
 
 def dedupe_model_outputs(spark: SparkSession, data: Data = None) -> DataFrame:
@@ -32,16 +30,19 @@ def dedupe_model_outputs(spark: SparkSession, data: Data = None) -> DataFrame:
     repaired rows with the number of copies that each had.
     """
     lake = Lake.of(spark, data)
-    repaired = None
+    quarantine, repaired = lake.table("quarantined_outputs"), None
 
     def repair(outputs: DataFrame) -> DataFrame:
         nonlocal repaired
-        lake.table("quarantined_outputs").append_missing(outputs.where(~is_sound_output()), outputs.columns)
-        repaired = materialize(distinct_detections(outputs))
+        repaired, _ = concurrently(
+            spark,
+            lambda: materialize(distinct_detections(outputs)),
+            lambda: quarantine.append_missing(outputs.where(~is_valid_output()), outputs.columns),
+        )
         return repaired
 
     lake.table("model_outputs").rewrite(repair)
-    return repaired.select("iteration_id", "file_name", "offset_secs", "duration", "label_id", "probability", "n_copies")
+    return repaired
 
 
 def threshold_sweep(spark: SparkSession, data: Data = None) -> DataFrame:
@@ -50,7 +51,7 @@ def threshold_sweep(spark: SparkSession, data: Data = None) -> DataFrame:
 
 
 def detection_events(spark: SparkSession, data: Data = None) -> DataFrame:
-    """Merge detected windows of one label that touch or overlap into events with a start and end."""
+    """Merge detected windows of one label that touch or overlap into events with start and end."""
     return detections.merge_events(_detections(Lake.of(spark, data)))
 
 
@@ -60,20 +61,10 @@ def detections_by_station(spark: SparkSession, data: Data = None) -> DataFrame:
     A detection counts once at each station of the iteration's project that has its recording.
     """
     lake = Lake.of(spark, data)
-    stations = inputs.chains(lake).select("project_id", "file_name", "station_id").distinct()
-    totals = (
-        _detections(lake)
-        .groupBy("iteration_id", "file_name", "label_id")
-        .agg(F.count("*").alias("n"), F.sum("duration").alias("secs"), F.sum("probability").alias("probability"))
-        .join(inputs.all_iterations(lake).select("iteration_id", "project_id"), "iteration_id")
-        .join(stations, ["project_id", "file_name"])
-        .groupBy("iteration_id", "station_id", "label_id")
-        .agg(
-            F.sum("n").alias("n_detections"),
-            F.count("*").alias("n_recordings"),
-            F.sum("secs").alias("detected_secs"),
-            (F.sum("probability") / F.sum("n")).alias("mean_probability"),
-        )
+    totals = detections.totals_by_station(
+        _detections(lake),
+        inputs.all_iterations(lake),
+        inputs.chains(lake).select("project_id", "file_name", "station_id").distinct(),
     )
     named = catalog.with_name(totals, lake.read("sound_labels"), "label_id", "label_name")
     return named.select(*totals.columns[:3], "label_name", *totals.columns[3:])
@@ -85,24 +76,30 @@ def daily_detection_activity(spark: SparkSession, data: Data = None) -> DataFram
     A recording's start is the time in its name. Names without one go to ``undated_recordings``.
     """
     lake = Lake.of(spark, data)
-    start = paths.recording_start("file_name")
     names = lake.read("model_outputs").select("file_name").distinct()
-    starts = broadcast_if_small(names.withColumn("start", start))
-    lake.table("undated_recordings").overwrite(starts.where(F.col("start").isNull()))
+    starts = broadcast_if_small(names.withColumn("start", times.recording_start("file_name")))
+    lake.table("undated_recordings").overwrite(starts.where("start IS NULL"))
     return (
         _detections(lake)
-        .join(starts.dropna(), "file_name")
-        .withColumn("heard_on", paths.date_after(F.col("start"), "offset_secs"))
-        .dropna(subset="heard_on")
+        .join(starts, "file_name")
+        .withColumn("heard_on", times.date_at(F.expr("start + offset_secs")))
+        .where("heard_on IS NOT NULL")
         .groupBy("iteration_id", "label_id", "heard_on")
-        .agg(F.count("*").alias("n_detections"), F.count_distinct("file_name").alias("n_recordings"))
+        .agg(
+            F.expr("count(*) AS n_detections"),
+            F.expr("count(DISTINCT file_name) AS n_recordings"),
+        )
     )
 
 
-def top_detections_for_review(spark: SparkSession, data: Data = None, *, per_label: int = 20) -> DataFrame:
+def top_detections_for_review(
+    spark: SparkSession, data: Data = None, *, per_label: int = 20
+) -> DataFrame:
     """Offer annotators each label's most confident detections that overlap no labelled clip."""
     lake = Lake.of(spark, data)
-    unlabelled = detections.without_labels(_detections(lake), lake.read("labeled_clips"), lake.settings.clip_secs)
+    unlabelled = detections.without_labels(
+        _detections(lake), lake.read("labeled_clips"), lake.settings.clip_secs
+    )
     return detections.most_confident(unlabelled, per_label).select(
         "iteration_id", "label_id", "review_rank", "file_name", "offset_secs", "probability"
     )
@@ -111,17 +108,16 @@ def top_detections_for_review(spark: SparkSession, data: Data = None, *, per_lab
 def outputs_versus_labels(spark: SparkSession, data: Data = None) -> DataFrame:
     """Measure how many of each class's certain clips every finished run found again."""
     lake = Lake.of(spark, data)
-    classes = inputs.classes(lake, inputs.select_iterations(lake, RUN.done))
     clips = training_sets.certain_clips(lake.read("labeled_clips")).where(is_finite("offset_secs"))
-    in_project = inputs.chains(lake).select("project_id", "file_name").distinct()
-    class_clips = materialize(
-        training_sets.clips_of_classes(classes, clips.drop("clip_name").distinct(), in_project)
-        .select("iteration_id", "class_id", "file_name", "offset_secs")
-        .distinct()
+    class_clips = training_sets.clips_of_classes(
+        inputs.classes(lake, inputs.iterations(lake, RUN.done)),
+        clips.drop("clip_name").distinct(),
+        inputs.chains(lake).select("project_id", "file_name").distinct(),
+    )
+    class_clips = class_clips.select("iteration_id", "class_id", "file_name", "offset_secs")
+    return detections.recall_of_clips(
+        materialize(class_clips.distinct()), lake.read("model_outputs"), lake.settings.clip_secs
     )
-    labelled = broadcast_if_small(class_clips.select("iteration_id", "file_name").distinct())
-    outputs = lake.read("model_outputs").join(labelled, labelled.columns, "left_semi")
-    return detections.recall_of_clips(class_clips, outputs, lake.settings.clip_secs)
 
 
 def iteration_agreement(spark: SparkSession, data: Data = None) -> DataFrame:
@@ -129,9 +125,9 @@ def iteration_agreement(spark: SparkSession, data: Data = None) -> DataFrame:
     lake = Lake.of(spark, data)
     finished = lake.read("model_iterations").where(F.col("status") == RUN.done)
     pairs = (
-        in_sequence(finished, "model_id", "updated", "id", "id")
-        .select("model_id", F.col("id").alias("iteration_id"), F.col("previous").alias("previous_id"))
-        .dropna()
+        in_sequence(finished, "model_id", "updated", "id", value="id")
+        .where("previous IS NOT NULL")
+        .selectExpr("model_id", "id AS iteration_id", "previous AS previous_id")
     )
     return detections.compare_runs(pairs, lake.read("model_outputs"))
 
@@ -140,16 +136,16 @@ def approx_probability_quantiles(spark: SparkSession, data: Data = None) -> Data
     """Estimate how confident each iteration is about each label, to help choose thresholds."""
     shares = [percentile / 100 for percentile in PROBABILITY_PERCENTILES]
     quantiles = F.arrays_zip(
-        F.lit(list(PROBABILITY_PERCENTILES)).alias("percentile"),
-        F.percentile_approx("probability", shares, QUANTILE_ACCURACY).alias("probability"),
+        F.lit(PROBABILITY_PERCENTILES).alias("percentile"),
+        approx_quantiles("probability", shares).alias("probability"),
     )
     return (
         Lake.of(spark, data)
         .read("model_outputs")
         .where(is_finite("probability"))
         .groupBy("iteration_id", "label_id")
-        .agg(F.count("*").alias("n_rows"), quantiles.alias("quantiles"))
-        .select("*", F.inline("quantiles"))
+        .agg(F.expr("count(*) AS n_rows"), quantiles.alias("quantiles"))
+        .selectExpr("*", "inline(quantiles)")
         .select("iteration_id", "label_id", "percentile", "n_rows", "probability")
     )
 
@@ -159,21 +155,18 @@ def approx_label_coverage(spark: SparkSession, data: Data = None) -> DataFrame:
 
     Only sketches are shuffled, and an estimate depends neither on repeats nor on row order.
     """
-
-    def distinct(*columns: str) -> Column:
-        return F.theta_sketch_estimate(F.theta_sketch_agg(F.xxhash64(*columns), SKETCH_LOG_SIZE))
-
     lake = Lake.of(spark, data)
-    projects = inputs.all_iterations(lake).select("iteration_id", "project_id").dropna()
+    projects = inputs.all_iterations(lake).select("iteration_id", "project_id")
     return (
         lake.read("model_outputs")
-        .where(is_sound_output())
-        .join(broadcast_if_small(projects), "iteration_id")
+        .where(is_valid_output())
+        .join(broadcast_if_small(projects.where("project_id IS NOT NULL")), "iteration_id")
         .groupBy("project_id", "label_id")
         .agg(
-            F.count("*").alias("n_rows"),
-            distinct("file_name").alias("approx_recordings"),
-            distinct("file_name", "offset_secs").alias("approx_windows"),
+            F.expr("count(*) AS n_rows"),
+            approx_distinct("file_name").alias("approx_recordings"),
+            # Adding 0 makes -0.0 the same offset as 0.0.
+            approx_distinct("file_name", F.expr("offset_secs + 0D")).alias("approx_windows"),
         )
     )
 

@@ -4,21 +4,25 @@ from __future__ import annotations
 
 import logging
 import uuid
-from collections.abc import Callable
-from datetime import UTC, datetime, timedelta
-from functools import cache, partial
+from collections import Counter
+from collections.abc import Callable, Sequence
+from datetime import datetime, timedelta
+from functools import partial
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
+from sonolake.functions.times import utc_literal, utc_now
 from sonolake.lake import Data, Lake
 from sonolake.operators import iterations
-from sonolake.operators.iterations import STAGES, TRAIN, IterationFailed
-from sonolake.operators.scale import broadcast_if_small
+from sonolake.operators.iterations import RUN, STAGES, TRAIN, IterationFailed, new_status
+from sonolake.operators.scale import broadcast_if_small, stage
 from sonolake.plans import inputs
-from sonolake.plans.scoring import ScoringInput, prepare_scoring, run_scoring
-from sonolake.plans.training import TrainingInput, prepare_training, run_training
-from sonolake.runtime import literal_rows
+from sonolake.plans.scoring import Runs, classify_recordings, publish_scoring
+from sonolake.plans.training import Trainings, publish_training
+from sonolake.plans.training_data import IS_EXAMPLE
+from sonolake.runtime import concurrently, literal_rows
 from sonolake.schemas import OUTPUT_TABLES
 
 log = logging.getLogger(__name__)
@@ -27,6 +31,13 @@ log = logging.getLogger(__name__)
 TURNS_PER_PASS = 64
 
 
+class _Work(NamedTuple):
+    """A job's results for some iterations: their examples or blocks, and how to publish one."""
+
+    n_items: Counter[int]
+    publish: Callable[[int], object]
+
+
 def next_ready_iteration(spark: SparkSession, data: Data = None) -> DataFrame:
     """Show which iteration would be dispatched next, without changing anything."""
     return iterations.queue(Lake.of(spark, data).read("model_iterations"), 1)
@@ -40,38 +51,43 @@ def dispatch_next_iteration(spark: SparkSession, data: Data = None) -> DataFrame
     is in ``dispatch_turns``. Returns every iteration's status before and after.
     """
     lake = Lake.of(spark, data)
-    before = lake.read("model_iterations").select("id", F.col("status").alias("old_status"))
     while (ready := next_ready_iteration(spark, lake).first()) and not _claim(lake, ready):
         log.info("Iteration %d was claimed by someone else", ready.id)
     if ready:
-        _take_turn(lake, ready, partial(_prepare, lake, [ready]), uuid.uuid4().hex, 1)
-    dispatched = F.col("id").eqNullSafe(ready.id if ready else None)
-    return before.join(lake.read("model_iterations"), "id").select(
-        "id", "old_status", "status", dispatched.alias("dispatched")
+        _log_turn(lake, _take_turn(lake, ready, None), uuid.uuid4().hex, 1)
+    dispatched = F.col("id").eqNullSafe(ready and ready.id)
+    old_status = F.when(dispatched, ready and ready.status).otherwise(F.col("status"))
+    return lake.read("model_iterations").select(
+        "id", old_status.alias("old_status"), "status", dispatched.alias("dispatched")
     )
 
 
 def drain_iteration_queue(spark: SparkSession, data: Data = None) -> DataFrame:
     """Dispatch until no iteration is ready, and return the log of the turns.
 
-    Each turn claims, works and reports on its own, so a failure ends no other turn and a restart
-    finds just the iterations that are still ready. What the turns share is the costly part: the
-    audio is read once for all trainings and once for all runs, not once per turn.
+    Each turn claims, publishes and reports on its own, so a failure ends no other turn and a
+    restart finds just the iterations that are still ready. What the turns share is the costly
+    part: the audio is read and analysed ahead, once for all trainings and once for all runs.
     """
     lake = Lake.of(spark, data)
     dispatch_id, turn = uuid.uuid4().hex, 0
     while waiting := iterations.queue(lake.read("model_iterations"), TURNS_PER_PASS).collect():
-        prepare = cache(partial(_prepare, lake, waiting))
+        shared = concurrently(spark, *(partial(_work_ahead, lake, job, waiting) for job in STAGES))
+        ahead = dict(zip(STAGES, shared, strict=True))
         for ready in waiting:
             if _claim(lake, ready):
                 turn += 1
-                _take_turn(lake, ready, prepare, dispatch_id, turn)
+                _log_turn(lake, _take_turn(lake, ready, ahead[ready.job]), dispatch_id, turn)
     turns = lake.read("dispatch_turns").where(F.col("dispatch_id") == dispatch_id)
     return turns.select("turn", "iteration_id", "job", "status", "n_items")
 
 
 def requeue_stuck_iterations(
-    spark: SparkSession, data: Data = None, *, checked_at: datetime | None = None, limit_hours: float = 24.0
+    spark: SparkSession,
+    data: Data = None,
+    *,
+    checked_at: datetime | None = None,
+    limit_hours: float = 24.0,
 ) -> DataFrame:
     """Put iterations that a failed or stopped job left in training or running back in the queue.
 
@@ -79,54 +95,114 @@ def requeue_stuck_iterations(
     the latest change of any iteration. Returns every iteration before and after.
     """
     table = Lake.of(spark, data).table("model_iterations")
-    before = table.read()
-    checked_at = checked_at or before.agg(F.max("updated")).first()[0] or datetime.now(UTC)
-    changed = table.update(lambda rows: iterations.requeued(rows, checked_at, timedelta(hours=limit_hours)), ["id"])
-    return before.alias("old").join(changed.alias("new"), "id", "left").select(
-        "id",
-        F.col("old.status").alias("old_status"),
-        F.coalesce("new.status", "old.status").alias("status"),
-        F.coalesce("new.updated", "old.updated").alias("updated"),
-        F.col("new.status").isNotNull().alias("requeued"),
+    checked_at = checked_at or table.read().agg(F.max("updated")).first()[0] or utc_now()
+    back = {stage.active: stage.ready for stage in STAGES.values()}
+    is_overdue = F.col("updated") < utc_literal(checked_at - timedelta(hours=limit_hours))
+    requeued = table.update(
+        lambda rows: rows.where(F.col("status").isin(*back) & is_overdue),
+        new_status(iterations.translate_status(back), checked_at),
+    )
+    was = iterations.translate_status({ready: active for active, ready in back.items()})
+    return (
+        table.read()
+        .join(requeued.select("id", was.alias("was")), "id", "left")
+        .selectExpr(
+            "id",
+            "coalesce(was, status) AS old_status",
+            "status",
+            "updated",
+            "was IS NOT NULL AS requeued",
+        )
     )
 
 
-def _prepare(lake: Lake, waiting: list[Row], job: str) -> TrainingInput | ScoringInput:
-    ids = [ready.id for ready in waiting if ready.job == job]
-    chosen = inputs.all_iterations(lake).where(F.col("iteration_id").isin(ids))
-    prepare = prepare_training if job == TRAIN.job else prepare_scoring
-    return prepare(lake, broadcast_if_small(chosen.select("iteration_id", "project_id")))
-
+def queue_trained_iterations(
+    spark: SparkSession,
+    data: Data = None,
+    *,
+    iteration_id: int | None = None,
+    min_accuracy: float | None = None,
+) -> DataFrame:
+    """Queue trained iterations to be run, the step that otherwise a person takes after review.
 
-def _claim(lake: Lake, ready: Row) -> bool:
-    stage = STAGES[ready.job]
-    return not _advance(lake, ready.id, stage.ready, stage.active).isEmpty()
+    Only those with a usable saved model, and with ``min_accuracy`` if it is given, become
+    ``ready_to_run``. Returns their ids and new status.
+    """
+    lake = Lake.of(spark, data)
+    models = inputs.usable_models(lake, inputs.iterations(lake, TRAIN.done, iteration_id))
+    runnable = models.selectExpr("iteration_id AS id")
+    is_fit = F.col("status") == TRAIN.done
+    if min_accuracy is not None:
+        is_fit &= F.col("accuracy").between(min_accuracy, 100)
+    queued = lake.table("model_iterations").update(
+        lambda rows: rows.where(is_fit).join(runnable, "id", "left_semi"), new_status(RUN.ready)
+    )
+    return queued.select("id", "status")
 
 
-def _advance(lake: Lake, iteration_id: int, old: str, new: str) -> DataFrame:
-    return lake.table("model_iterations").update(
-        lambda rows: iterations.advance(rows.where(F.col("id") == iteration_id), old, new), ["id"]
+def _claim(lake: Lake, ready: Row) -> bool:
+    """Mark an iteration as being worked on, unless it has changed since it was seen ``ready``."""
+    unchanged = (
+        (F.col("id") == ready.id)
+        & (F.col("status") == ready.status)
+        & (F.col("updated") == utc_literal(ready.updated))
+    )
+    claimed = lake.table("model_iterations").update(
+        lambda rows: rows.where(unchanged), new_status(STAGES[ready.job].active)
     )
+    return not claimed.isEmpty()
 
 
-def _take_turn(
-    lake: Lake, claimed: Row, prepare: Callable[[str], TrainingInput | ScoringInput], dispatch_id: str, turn: int
-) -> None:
-    stage = STAGES[claimed.job]
-    entry = {"iteration_id": claimed.id, "job": stage.job, "status": stage.active, "n_items": 0}
+def _take_turn(lake: Lake, claimed: Row, work: _Work | None) -> dict:
+    """Run a claimed iteration's job, unless that ``work`` is done, and publish its outputs."""
+    job, _, active, done = STAGES[claimed.job]
+    outcome = {"iteration_id": claimed.id, "job": job, "status": active, "n_items": 0}
+    is_claimed = (F.col("id") == claimed.id) & (F.col("status") == active)
     try:
-        prepared = prepare(stage.job).only(claimed.id)
-        if stage == TRAIN:
-            entry["n_items"] = prepared.features.count()
-            run_training(lake, prepared, required=True)
-        else:
-            status = run_scoring(lake, prepared, claimed.id).status
-            entry["n_items"] = status.agg(F.sum("n_full_blocks")).first()[0] or 0
-        _advance(lake, claimed.id, stage.active, stage.done)
-        entry["status"] = stage.done
+        work = work or _work(lake, job, [claimed.id])
+        outcome["n_items"] = work.n_items[claimed.id]
+        work.publish(claimed.id)
+        lake.table("model_iterations").update(lambda rows: rows.where(is_claimed), new_status(done))
     except Exception as error:
-        entry["error"] = str(error)
         unforeseen = not isinstance(error, IterationFailed)
-        log.error("Iteration %d stays %s: %s", claimed.id, stage.active, error, exc_info=unforeseen)
-    entry.update(dispatch_id=dispatch_id, turn=turn, ended=datetime.now(UTC).replace(tzinfo=None))
-    lake.table("dispatch_turns").append(literal_rows(lake.spark, [entry], OUTPUT_TABLES["dispatch_turns"]))
+        log.error("Iteration %d stays %s: %s", claimed.id, active, error, exc_info=unforeseen)
+        return {**outcome, "error": str(error)}
+    return {**outcome, "status": done}
+
+
+def _log_turn(lake: Lake, outcome: dict, dispatch_id: str, turn: int) -> None:
+    entry = {**outcome, "dispatch_id": dispatch_id, "turn": turn, "ended": utc_now()}
+    rows = literal_rows(lake.spark, [entry], OUTPUT_TABLES["dispatch_turns"])
+    lake.table("dispatch_turns").append(rows)
+
+
+def _work_ahead(lake: Lake, job: str, waiting: Sequence[Row]) -> _Work | None:
+    """The work of all that wait for ``job``; None if it fails, and then each turn does its own."""
+    ids = [ready.id for ready in waiting if ready.job == job]
+    try:
+        return _work(lake, job, ids) if ids else None
+    except Exception:
+        log.exception("Could not %s iterations %s together", job, ids)
+        return None
+
+
+def _work(lake: Lake, job: str, ids: Sequence[int]) -> _Work:
+    chosen = inputs.all_iterations(lake).where(F.col("iteration_id").isin(*ids))
+    chosen = broadcast_if_small(chosen.select("iteration_id", "project_id"))
+    if job == TRAIN.job:
+        trainings = Trainings.of(lake, chosen)
+        items = trainings.gathered.where(IS_EXAMPLE)
+
+        def publish(iteration_id: int) -> None:
+            publish_training(lake, trainings.only(iteration_id), iteration_id)
+
+    else:
+        runs = Runs.of(lake, chosen)
+        blocks = stage(classify_recordings(lake, runs).sortWithinPartitions("iteration_id"))
+        items = blocks.where("is_full")
+
+        def publish(iteration_id: int) -> None:
+            own = blocks.where(inputs.of_iteration(iteration_id))
+            publish_scoring(lake, runs.only(iteration_id), own, iteration_id)
+
+    return _Work(Counter(dict(items.groupBy("iteration_id").count().collect())), publish)

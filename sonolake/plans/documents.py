@@ -7,13 +7,14 @@ from pyspark.sql import functions as F
 
 from sonolake.functions.numbers import array_sum
 from sonolake.lake import Data, Lake
+from sonolake.models import LINEAR
+from sonolake.models.linear import parse_models
 from sonolake.operators import catalog, detections, scoring
 from sonolake.operators.iterations import RUN
 from sonolake.operators.scale import materialize
 from sonolake.plans import inputs
 from sonolake.plans.scoring import publish_detections
 from sonolake.runtime import concurrently
-from sonolake.sources.saved_models import MODEL_FILE, parse_models
 from sonolake.sources.score_documents import audit_documents, flatten_scores, read_documents
 
 
@@ -23,22 +24,23 @@ def load_saved_models(spark: SparkSession, data: Data = None) -> DataFrame:
     A model that is not usable gives one row, with ``class_ix`` -1.
     """
     lake = Lake.of(spark, data)
-    entries = F.when(F.col("usable"), F.arrays_zip("classes", "bias", "weights"))
-    classes = (
-        parse_models(inputs.saved_files(lake, MODEL_FILE))
-        .select("iteration_id", "usable", F.posexplode_outer(entries).alias("class_ix", "entry"))
-        .withColumn("label_id", F.col("entry.classes"))
-        .fillna({"class_ix": -1})
-    )
-    weight_norm = F.sqrt(array_sum(F.transform("entry.weights", lambda weight: weight * weight)))
+    entries = "posexplode_outer(CASE WHEN usable THEN model.classes END) AS (ix, label_id)"
+    classes = parse_models(inputs.model_files(lake, LINEAR)).selectExpr("*", entries)
+    squares = F.expr("transform(model.weights[ix], weight -> weight * weight)")
     return catalog.with_name(classes, lake.read("sound_labels"), "label_id", "label_name").select(
-        "iteration_id", "class_ix", "usable", "label_id", "label_name", "entry.bias", weight_norm.alias("weight_norm")
+        "iteration_id",
+        F.expr("coalesce(ix, -1) AS class_ix"),
+        "usable",
+        "label_id",
+        "label_name",
+        F.expr("model.bias[ix] AS bias"),
+        F.sqrt(array_sum(squares)).alias("weight_norm"),
     )
 
 
 def parse_score_documents(spark: SparkSession, data: Data = None) -> DataFrame:
     """Flatten the score documents into one row per block and class, before any threshold."""
-    return flatten_scores(read_documents(Lake.of(spark, data).read("stored_files")))
+    return flatten_scores(read_documents(inputs.iteration_files(Lake.of(spark, data))))
 
 
 def pack_score_documents(spark: SparkSession, data: Data = None) -> DataFrame:
@@ -53,9 +55,9 @@ def score_document_audit(spark: SparkSession, data: Data = None) -> DataFrame:
     The malformed ones are set aside in ``malformed_score_documents``.
     """
     lake = Lake.of(spark, data)
-    documents = materialize(read_documents(lake.read("stored_files")))
-    _set_malformed_aside(lake, documents)
-    return audit_documents(documents)
+    audited = materialize(audit_documents(read_documents(inputs.iteration_files(lake))))
+    _set_malformed_aside(lake, audited)
+    return audited.drop("path", "well_formed", "content")
 
 
 def append_model_outputs(spark: SparkSession, data: Data = None) -> DataFrame:
@@ -65,18 +67,18 @@ def append_model_outputs(spark: SparkSession, data: Data = None) -> DataFrame:
     with ``is_new`` for the appended rows.
     """
     lake = Lake.of(spark, data)
-    documents = materialize(read_documents(lake.read("stored_files")))
+    documents = materialize(read_documents(inputs.iteration_files(lake)))
     concurrently(
         spark,
-        [
-            lambda: _set_malformed_aside(lake, documents),
-            lambda: publish_detections(lake, flatten_scores(documents), None),
-        ],
+        lambda: _set_malformed_aside(lake, documents),
+        lambda: publish_detections(lake, flatten_scores(documents)),
     )
     return lake.table("model_outputs").read(mark_new=True)
 
 
-def replace_iteration_outputs(spark: SparkSession, data: Data = None, *, iteration_id: int | None = None) -> DataFrame:
+def replace_iteration_outputs(
+    spark: SparkSession, data: Data = None, *, iteration_id: int | None = None
+) -> DataFrame:
     """Publish repeated runs by replacing their rows in ``model_outputs`` instead of doubling them.
 
     Every finished iteration with a well-formed score document loses all its rows, even if no new
@@ -84,7 +86,7 @@ def replace_iteration_outputs(spark: SparkSession, data: Data = None, *, iterati
     """
     lake = Lake.of(spark, data)
     finished = inputs.iterations(lake, RUN.done, iteration_id)
-    documents = read_documents(lake.read("stored_files")).join(finished, "iteration_id", "left_semi")
+    documents = read_documents(inputs.iteration_files(lake, iteration_id), finished)
     documents = materialize(documents.where("well_formed"))
     outputs = scoring.to_outputs(flatten_scores(documents), lake.settings)
     lake.replace_iterations("model_outputs", documents.select("iteration_id").distinct(), outputs)
@@ -92,4 +94,4 @@ def replace_iteration_outputs(spark: SparkSession, data: Data = None, *, iterati
 
 
 def _set_malformed_aside(lake: Lake, documents: DataFrame) -> None:
-    lake.table("malformed_score_documents").overwrite(documents.where(~F.col("well_formed")))
+    lake.table("malformed_score_documents").overwrite(documents.where("NOT well_formed"))

@@ -7,9 +7,9 @@ from pyspark.sql import functions as F
 
 from sonolake.functions import audio, paths
 from sonolake.functions.numbers import is_finite
+from sonolake.functions.wav import encode_wav
 from sonolake.lake import Data, Lake
 from sonolake.operators import catalog
-from sonolake.operators.scale import materialize
 from sonolake.operators.segments import cut_clips
 from sonolake.plans import inputs
 from sonolake.runtime import concurrently
@@ -17,31 +17,37 @@ from sonolake.sinks.files import write_files
 
 CLIPS_FOLDER = "clips"
 
+# What tells one cut from another, however many rows of the manifest ask for it.
 _CUT = ("source_path", "offset_secs", "output_file")
 
 
 def extract_project_clips(
-    spark: SparkSession, data: Data = None, *, project: str | None = None, clip_secs: float | None = None
+    spark: SparkSession,
+    data: Data = None,
+    *,
+    project: str | None = None,
+    clip_secs: float | None = None,
 ) -> DataFrame:
     """Write every labelled clip of one project, or of all, as a WAV file in its label's folder.
 
     Files go to ``clips/<project>/Samples/<label>/<recording>-<offset>.wav``, in the source's own
     format, and are listed in ``clip_files``. A clip that cannot be cut stops nothing and is listed
-    in ``clip_failures``. Returns the outcome of every row of the manifest.
+    in ``clip_failures``. A rerun ends with the same files. Returns the outcome of every row of
+    the manifest.
     """
-    lake = Lake.of(spark, data)
+    lake = Lake.of(spark, data, clip_secs=clip_secs)
     chains, projects = inputs.chains(lake), lake.read("projects")
     if project is not None:
         chains = chains.where(F.col("project_name") == project)
         projects = projects.where(F.col("name") == project)
     manifest = clips_to_extract(lake, lake.read("labeled_clips"), chains)
-    cuts = cut_manifest(lake, manifest, clip_secs or lake.settings.clip_secs)
+    cuts = write_clips(lake, manifest)
     outcomes = with_outcomes(manifest, cuts)
-    failures = outcomes.where(F.col("status") != "ok")
-    scope = projects.select(F.col("id").alias("project_id"))
+    scope, failures = projects.selectExpr("id AS project_id"), outcomes.where("status != 'ok'")
     concurrently(
         spark,
-        [lambda: write_clip_files(lake, cuts), lambda: lake.table("clip_failures").replace(scope, failures)],
+        lambda: list_written(lake, cuts),
+        lambda: lake.table("clip_failures").replace(scope, failures),
     )
     return outcomes
 
@@ -52,62 +58,90 @@ def clip_slices(spark: SparkSession, data: Data = None) -> DataFrame:
     A place outside its readable recording keeps its row, with nulls.
     """
     lake = Lake.of(spark, data)
-    offsets = lake.read("labeled_clips").where(is_finite("offset_secs")).select("file_name", "offset_secs")
     recordings = lake.read("audio_files").select(
         F.col("name").alias("file_name"), paths.full_path("path", "name").alias("source_path")
     )
-    places = offsets.distinct().join(recordings.dropna().distinct(), "file_name").drop("file_name").distinct()
+    places = (
+        lake.read("labeled_clips")
+        .where(is_finite("offset_secs"))
+        .select("file_name", "offset_secs")
+        .distinct()
+        .join(recordings.where("source_path IS NOT NULL").distinct(), "file_name")
+        .drop("file_name")
+        .distinct()
+    )
     slices = (
-        cut_clips(materialize(places), lake.read("stored_files"), lake.settings.clip_secs)
-        .where(F.col("status").isin("ok", "bad_offset"))
+        cut_clips(places, lake.read("stored_files"), lake.settings.clip_secs)
+        .where("status IN ('ok', 'bad_offset')")
         .withColumn("loudness", audio.loudness("audio"))
-        .select(F.col("source_path").alias("full_path"), "*", "loudness.*")
+        .selectExpr("source_path AS full_path", "*", "loudness.*")
     )
     return lake.table("clip_slices").overwrite(slices).drop("audio")
 
 
 def clips_to_extract(lake: Lake, labeled_clips: DataFrame, chains: DataFrame) -> DataFrame:
     """The manifest of ``labeled_clips``, with where each is cut from and written to."""
-    clips = catalog.clips_in_projects(labeled_clips, chains, lake.read("sound_labels"), lake.read("annotators"))
-    name = paths.clip_file_name("file_name", "offset_secs")
-    manifest = clips.select(
+    clips = catalog.clips_in_projects(
+        labeled_clips, chains, lake.read("sound_labels"), lake.read("annotators")
+    )
+    folder = F.expr("concat(project_name, '/Samples/', label)")
+    output_file = paths.full_path(folder, paths.clip_file_name("file_name", "offset_secs"))
+    return clips.select(
         "project_id",
         "path",
         "file_name",
         "offset_secs",
         "label_id",
         paths.full_path("path", "file_name").alias("source_path"),
-        F.concat("project_name", F.lit("/Samples/"), "label", F.lit("/"), name).alias("output_file"),
+        output_file.alias("output_file"),
     )
-    return materialize(manifest)
 
 
-def cut_manifest(lake: Lake, manifest: DataFrame, clip_secs: float) -> DataFrame:
-    """Cut each distinct clip of a manifest, and keep the result."""
-    places = materialize(manifest.select(*_CUT).distinct())
-    cuts = cut_clips(places, lake.read("stored_files"), clip_secs)
-    return materialize(cuts.withColumn("rms", audio.loudness("audio").rms))
+def write_clips(lake: Lake, manifest: DataFrame, present: DataFrame | None = None) -> DataFrame:
+    """Cut each distinct clip of a manifest and write each file once, from the smallest source path.
+
+    A file among those ``present`` is only written again from a smaller path than it came from.
+    Returns the cuts without their audio; those that were written have a ``target``.
+    """
+    places = manifest.select(*_CUT).distinct()
+    is_written = "rank = 1 AND status = 'ok'"
+    if present is not None:
+        sources = present.selectExpr("output_file", "source_path AS present_source")
+        places = places.join(sources, "output_file", "left")
+        is_written += " AND (present_source IS NULL OR source_path < present_source)"
+    # Cuts that give no file compete with no other, and must not gather in one task.
+    alone = F.expr("IF(status != 'ok' OR output_file IS NULL, (source_path, offset_secs), NULL)")
+    rivals = Window.partitionBy("output_file", alone).orderBy("source_path", "offset_secs")
+    cuts = (
+        cut_clips(places, lake.read("stored_files"), lake.settings.clip_secs)
+        .withColumn("rank", F.row_number().over(rivals))
+        .select(
+            *_CUT,
+            "status",
+            "n_frames",
+            audio.rms("audio").alias("rms"),
+            F.expr(f"CASE WHEN {is_written} THEN output_file END AS target"),
+            F.col("audio").alias("content"),
+        )
+    )
+    return write_files(cuts, f"{lake.output}/{CLIPS_FOLDER}", encode_wav)
+
+
+def list_written(lake: Lake, cuts: DataFrame) -> None:
+    """Enter the files that ``write_clips`` wrote in ``clip_files``."""
+    lake.table("clip_files").upsert(cuts.where("target IS NOT NULL"), ["output_file"])
 
 
 def with_outcomes(manifest: DataFrame, cuts: DataFrame) -> DataFrame:
     """Every row of a manifest with the ``status`` of its cut and, if that is ok, its file."""
-    outcomes = cuts.select(F.struct(*_CUT).alias("cut"), "status", "n_frames", "rms")
-    output_file = F.when(F.col("status") == "ok", F.col("output_file")).alias("output_file")
+    cut = F.struct(*_CUT).alias("cut")
     return (
-        manifest.withColumn("cut", F.struct(*_CUT))
-        .join(outcomes, "cut")
-        .select("project_id", "path", "file_name", "offset_secs", "label_id", "status", output_file, "n_frames", "rms")
-    )
-
-
-def write_clip_files(lake: Lake, cuts: DataFrame) -> None:
-    """Write one file per ``output_file``, from the smallest source path, and only then list it."""
-    smallest_path = Window.partitionBy("output_file").orderBy("source_path", "offset_secs")
-    chosen = (
-        cuts.where((F.col("status") == "ok") & F.col("output_file").isNotNull())
-        .withColumn("rank", F.row_number().over(smallest_path))
-        .where(F.col("rank") == 1)
+        manifest.select("*", cut)
+        .join(cuts.select(cut, "status", "n_frames", "rms"), "cut")
+        .selectExpr(
+            "* EXCEPT (cut, source_path, output_file, n_frames, rms)",
+            "CASE WHEN status = 'ok' THEN output_file END AS output_file",
+            "n_frames",
+            "rms",
+        )
     )
-    path = F.concat(F.lit(f"{CLIPS_FOLDER}/"), "output_file")
-    write_files(chosen.select(path.alias("path"), audio.wav_bytes("audio").alias("content")), lake.output)
-    lake.table("clip_files").upsert(chosen, ["output_file"])

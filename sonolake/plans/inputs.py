@@ -2,39 +2,43 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from sonolake.functions import paths
 from sonolake.lake import Lake
+from sonolake.models import classifier_of
+from sonolake.models.classifier import Classifier
 from sonolake.operators import catalog, training_sets
 from sonolake.operators.iterations import with_project
 from sonolake.operators.scale import broadcast_if_small, narrow_to
-from sonolake.sources.saved_models import MODEL_FILE, iteration_files, parse_models
+from sonolake.sources import saved_models
+from sonolake.sources.uploads import list_uploads
 
 
 def chains(lake: Lake, how: str = "inner") -> DataFrame:
     """The catalog's rows with their stations and projects."""
     tables = ("audio_files", "equipment", "monitoring_stations", "projects")
-    return catalog.chain_to_projects(*(lake.read(name) for name in tables), how)
+    return catalog.chain_to_projects(*map(lake.read, tables), how)
 
 
 def all_iterations(lake: Lake) -> DataFrame:
     """Every iteration with its project."""
-    return with_project(*(lake.read(name) for name in ("model_iterations", "ml_models", "projects")))
+    return with_project(*map(lake.read, ("model_iterations", "ml_models", "projects")))
 
 
-def select_iterations(lake: Lake, status: str, iteration_id: int | None = None) -> DataFrame:
+def iterations(lake: Lake, status: str, iteration_id: int | None = None) -> DataFrame:
     """The ``iteration_id`` and ``project_id`` that a job works on.
 
     They are all iterations of ``status``, or the one named, whatever its status.
     """
-    chosen = F.col("status") == status if iteration_id is None else F.col("iteration_id") == iteration_id
+    chosen = F.col("status") == status if iteration_id is None else of_iteration(iteration_id)
     return all_iterations(lake).where(chosen).select("iteration_id", "project_id")
 
 
-def iterations(lake: Lake, status: str, iteration_id: int | None = None) -> DataFrame:
-    """``select_iterations``, measured for broadcast."""
-    return broadcast_if_small(select_iterations(lake, status, iteration_id))
+def of_iteration(iteration_id: int | None) -> Column:
+    """Whether a row belongs to the named iteration; true if none is named."""
+    return F.lit(True) if iteration_id is None else F.col("iteration_id") == iteration_id
 
 
 def classes(lake: Lake, chosen: DataFrame) -> DataFrame:
@@ -50,20 +54,29 @@ def recordings(lake: Lake, chosen: DataFrame) -> DataFrame:
 
 def files_of(files: DataFrame, wanted: DataFrame) -> DataFrame:
     """At least those of ``files`` that are the ``full_path`` of a ``wanted`` row."""
-    return narrow_to(files, wanted.select(F.col("full_path").alias("path")))
+    return narrow_to(files, wanted.selectExpr("full_path AS path"))
+
+
+def uploads(lake: Lake) -> DataFrame:
+    """The stored files that training takes as uploads, with ``label_id`` and ``file_name``."""
+    return list_uploads(lake.stored_files(paths.UPLOADS_FOLDER)).where("accepted")
+
+
+def iteration_files(lake: Lake, iteration_id: int | None = None) -> DataFrame:
+    """The stored files in the folder of the named iteration, or in those of all."""
+    own_folder = "" if iteration_id is None else f"{iteration_id:d}/"
+    return lake.stored_files(paths.ITERATIONS_FOLDER + own_folder)
 
 
-def saved_files(lake: Lake, name: str) -> DataFrame:
-    """Each iteration's file ``name``: the one that a job saved in the output, else the stored one."""
-    stored = iteration_files(lake.read("stored_files"), name)
-    written = lake.written_files(f"iterations/*/{name}")
-    if written is None:
-        return stored
-    written = iteration_files(written, name)
-    return stored.join(written.select("iteration_id"), "iteration_id", "left_anti").unionByName(written)
+def model_files(lake: Lake, classifier: Classifier) -> DataFrame:
+    """Each iteration's model file: the one that a job saved in the output, else the stored one."""
+    name = classifier.model_file
+    written = saved_models.model_files(lake.written_files(f"iterations/*/{name}"), name)
+    return saved_models.prefer(written, saved_models.model_files(iteration_files(lake), name))
 
 
 def usable_models(lake: Lake, chosen: DataFrame) -> DataFrame:
     """The usable saved models of the ``chosen`` iterations, measured for broadcast."""
-    models = parse_models(saved_files(lake, MODEL_FILE).join(chosen, "iteration_id", "left_semi"))
-    return broadcast_if_small(models.where("usable").drop("usable"))
+    classifier = classifier_of(lake.settings)
+    files = model_files(lake, classifier).join(chosen, "iteration_id", "left_semi")
+    return broadcast_if_small(classifier.load(files))

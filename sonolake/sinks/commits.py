@@ -31,16 +31,16 @@ class CommitLog:
         """The newest commit; empty before the first."""
         return self._read(self._latest_version())
 
-    def commit(self, stage: Callable[[dict, str], dict]) -> dict:
-        """Commit what ``stage(latest commit, new folder name)`` returns, unless that is the same.
+    def commit(self, advance: Callable[[dict], dict]) -> dict:
+        """Commit what ``advance(latest commit)`` returns, unless that is the same.
 
-        Folder names sort in the order of their commits. If another writer commits first,
-        ``stage`` runs again on that writer's result, so no change is lost.
+        If another writer commits first, ``advance`` runs again on that writer's result, so no
+        change is lost.
         """
         while True:
             version = self._latest_version()
             before = self._read(version)
-            after = stage(before, f"v{version + 1:010d}-{uuid.uuid4().hex[:12]}")
+            after = advance(before)
             if after == before or self._create(version + 1, json.dumps(after).encode()):
                 return after
 

@@ -6,8 +6,10 @@ with no new rows deletes nothing.
 
 from __future__ import annotations
 
+import uuid
 from collections import defaultdict
 from collections.abc import Callable, Mapping, Sequence
+from functools import cache, partial
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -62,22 +64,53 @@ class Table:
         self._initial = initial
         self._log = CommitLog(spark, self._folder)
 
+    @property
+    def added_files(self) -> str:
+        """A glob pattern for the folders of added rows, which a stream can follow."""
+        return self._path("added", "*")
+
     def read(self, *, mark_new: bool = False) -> DataFrame:
         """The current rows. ``mark_new`` adds ``is_new``: whether a row came after the base."""
-        marks = ["change != '' AS is_new"] if mark_new else []
-        return self._current(self._log.latest()).selectExpr("* EXCEPT (change)", *marks)
+        marks = ["step > 0 AS is_new"] if mark_new else []
+        return self._current(self._log.latest()).selectExpr("* EXCEPT (step)", *marks)
 
     def overwrite(self, rows: DataFrame) -> DataFrame:
         """Make ``rows`` the whole table."""
-        return self._rebase(lambda _: rows)
+        name = self._write_rows("base", rows)
+        self._log.commit(lambda commit: {**commit, "base": name, "changes": []})
+        return self._written("base", name)
 
     def rewrite(self, transform: Transform) -> DataFrame:
-        """Make ``transform(current rows)`` the whole table."""
-        return self._rebase(lambda commit: transform(self._current(commit).drop("change")))
+        """Make ``transform(current rows)`` the whole table, anew if they change meanwhile."""
+
+        def rebase(commit: dict) -> dict:
+            rows = transform(self._current(commit).drop("step"))
+            return {**commit, "base": self._write_rows("base", rows), "changes": []}
+
+        return self._written("base", self._log.commit(rebase)["base"])
+
+    def compact(self, min_changes: int = 1) -> int:
+        """Fold the changes into a new base if there are enough, and return how many were."""
+        n_changes = len(self._log.latest().get("changes", []))
+        if n_changes < min_changes:
+            return 0
+        self.rewrite(lambda rows: rows)
+        return n_changes
 
     def append(self, rows: DataFrame, batch: Batch | None = None) -> DataFrame:
         """Add rows. Those of a stream's ``batch`` are added only the first time."""
-        return self._change(lambda _: rows, batch=batch)
+        name = self._write_rows("added", rows)
+
+        def add(commit: dict) -> dict:
+            if batch is None:
+                return _with_change(commit, name)
+            batches = commit.get("batches", {})
+            if batches.get(batch.stream, -1) >= batch.id:
+                return commit
+            return {**_with_change(commit, name), "batches": {**batches, batch.stream: batch.id}}
+
+        self._log.commit(add)
+        return self._written("added", name)
 
     def append_missing(
         self, rows: DataFrame, key: Sequence[str], within: Column | str = "true"
@@ -86,108 +119,110 @@ class Table:
 
         ``within`` is a condition that all of ``rows`` meet; only that part of the table is read.
         """
-
-        def missing(commit: dict) -> DataFrame:
-            earlier = self._current(commit, with_initial=False).where(within)
-            return rows.join(earlier, list(key), "left_anti")
-
-        return self._change(missing)
+        if commit := self._log.latest():
+            rows = without_keys(rows, self._current(commit, with_initial=False).where(within), key)
+        return self.append(rows)
 
     def replace(self, keys: DataFrame, rows: DataFrame) -> DataFrame:
         """Delete all rows that match a row of ``keys`` and add ``rows``, which may be none."""
-        return self._change(lambda _: rows, keys.columns, keys)
+        write_keys = cache(partial(self._write_keys, keys))
+
+        def deletion(commit: dict) -> dict:
+            if not commit and not self._initial:
+                return {}
+            return {"key": keys.columns, "keys_area": "deleted", "keys_name": write_keys()}
+
+        name, _ = concurrently(
+            self._spark,
+            lambda: self._write_rows("added", rows),
+            lambda: deletion(self._log.latest()),
+        )
+        self._log.commit(lambda commit: _with_change(commit, name, **deletion(commit)))
+        return self._written("added", name)
 
     def upsert(self, rows: DataFrame, key: Sequence[str]) -> DataFrame:
         """Add rows in place of the earlier ones with the same ``key``."""
-        return self._change(lambda _: rows, key)
+        name = self._write_rows("added", rows)
+        self._log.commit(lambda commit: _with_upsert(commit, name, key))
+        return self._written("added", name)
 
     def update(self, matching: Transform, values: Mapping[str, Column]) -> DataFrame:
         """Set columns in the rows that ``matching`` picks from a table with a unique ``id``.
 
-        No other writer can come between the picking and the setting.
+        If another writer comes between the picking and the setting, the rows are picked anew.
         """
-        return self._change(
-            lambda commit: matching(self._current(commit)).withColumns(dict(values)), ["id"]
-        )
 
-    def _rebase(self, new_rows: Callable[[dict], DataFrame]) -> DataFrame:
-        def stage(commit: dict, name: str) -> dict:
-            self._write_rows(name, new_rows(commit))
-            return {**commit, "base": name, "changes": []}
+        def change(commit: dict) -> dict:
+            rows = matching(self._current(commit)).withColumns(dict(values))
+            return _with_upsert(commit, self._write_rows("added", rows), ["id"])
 
-        return self._written(self._log.commit(stage)["base"])
-
-    def _change(
-        self,
-        new_rows: Callable[[dict], DataFrame],
-        key: Sequence[str] = (),
-        keys: DataFrame | None = None,
-        batch: Batch | None = None,
-    ) -> DataFrame:
-        """Add rows, deleting by ``key`` the given ``keys`` or else those of the new rows."""
-        written = None
-
-        def stage(commit: dict, name: str) -> dict:
-            nonlocal written
-            batches = commit.get("batches", {})
-            if batch and batches.get(batch.stream, -1) >= batch.id:
-                written = None
-                return commit
-            written, change = name, {"name": name}
-            writes = [lambda: self._write_rows(name, new_rows(commit))]
-            if key and (commit or self._initial):
-                change |= {"key": list(key), "keys_in": "rows" if keys is None else "deleted"}
-                if keys is not None:
-                    writes.append(lambda: self._write_keys(name, keys))
-            concurrently(self._spark, *writes)
-            return {
-                **commit,
-                "changes": [*commit.get("changes", []), change],
-                "batches": {**batches, batch.stream: batch.id} if batch else batches,
-            }
-
-        self._log.commit(stage)
-        return self._written(written)
+        return self._written("added", self._log.commit(change)["changes"][-1]["name"])
 
     def _current(self, commit: dict, *, with_initial: bool = True) -> DataFrame:
-        """The rows of a commit, each with the ``change`` that added it; empty for the base."""
-        is_initial = self._initial and with_initial and "base" not in commit
-        base = self._initial() if is_initial else self._written(commit.get("base"))
-        rows, changes = base.selectExpr("*", "'' AS change"), commit.get("changes", [])
-        if changes:
-            rows = rows.unionByName(self._scan("rows", [change["name"] for change in changes]))
-        deleting = defaultdict(list)
-        for change in changes:
+        """The rows of a commit, each with the ``step`` that added it, 0 for the base."""
+        if "base" in commit:
+            base = self._written("base", commit["base"])
+        elif self._initial and with_initial:
+            base = self._initial()
+        else:
+            base = no_rows(self._spark, self._schema)
+        added, deleted = {}, defaultdict(dict)
+        for step, change in enumerate(commit.get("changes", []), 1):
+            added[change["name"]] = step
             if "key" in change:
-                deleting[change["keys_in"], *change["key"]].append(change["name"])
-        for (area, *key), names in deleting.items():
-            is_deleted = ["gone.change > kept.change", *(f"gone.{c} = kept.{c}" for c in key)]
-            gone = self._scan(area, names).alias("gone")
+                deleted[change["keys_area"], *change["key"]][change["keys_name"]] = step
+        rows = base.selectExpr("*", "0 AS step")
+        if added:
+            rows = rows.unionByName(self._scan("added", added))
+        for (area, *key), steps in deleted.items():
+            is_deleted = ["gone.step > kept.step", *(f"gone.{c} = kept.{c}" for c in key)]
+            gone = self._scan(area, steps).alias("gone")
             rows = rows.alias("kept").join(gone, F.expr(" AND ".join(is_deleted)), "left_anti")
         return rows
 
-    def _written(self, name: str | None) -> DataFrame:
-        if name is None:
-            return no_rows(self._spark, self._schema)
-        return self._scan("rows", [name]).selectExpr(*self._schema.names)
+    def _written(self, area: str, name: str) -> DataFrame:
+        rows = self._spark.read.schema(self._schema).parquet(self._path(area, name))
+        return rows.selectExpr(*self._schema.names) if self._name in PARTITIONED_BY else rows
 
-    def _scan(self, area: str, names: Sequence[str]) -> DataFrame:
+    def _scan(self, area: str, steps: Mapping[str, int]) -> DataFrame:
+        """Many folders in one scan, with the ``step`` to which each belongs."""
         schema = StructType(list(self._schema)).add("change", "string")
         reader = self._spark.read.schema(schema).option("basePath", f"{self._folder}/{area}")
-        return reader.parquet(*(self._path(area, name) for name in names))
+        step_of = ", ".join(f"'{name}', {step}" for name, step in steps.items())
+        return reader.parquet(*(self._path(area, name) for name in steps)).selectExpr(
+            "* EXCEPT (change)", f"map({step_of})[change] AS step"
+        )
 
-    def _write_rows(self, name: str, rows: DataFrame) -> None:
+    def _write_rows(self, area: str, rows: DataFrame) -> str:
         rows, folders = rows.to(self._schema), PARTITIONED_BY.get(self._name, ())
         if folders:
             # Few files per folder, while Spark still splits a large folder over many tasks.
             rows = rows.hint("rebalance", *folders)
         if self._name in SORTED_BY:
             rows = rows.sortWithinPartitions(*SORTED_BY[self._name])
-        rows.write.options(**WRITE_OPTIONS).partitionBy(*folders).parquet(self._path("rows", name))
+        return self._write(area, rows, folders)
 
-    def _write_keys(self, name: str, keys: DataFrame) -> None:
-        keys = keys.to(StructType([self._schema[column] for column in keys.columns]))
-        keys.write.options(**WRITE_OPTIONS).parquet(self._path("deleted", name))
+    def _write_keys(self, keys: DataFrame) -> str:
+        return self._write("deleted", keys.to(StructType([self._schema[c] for c in keys.columns])))
+
+    def _write(self, area: str, rows: DataFrame, folders: Sequence[str] = ()) -> str:
+        name = uuid.uuid4().hex[:16]
+        rows.write.options(**WRITE_OPTIONS).partitionBy(*folders).parquet(self._path(area, name))
+        return name
 
     def _path(self, area: str, name: str) -> str:
         return f"{self._folder}/{area}/change={name}"
+
+
+def without_keys(rows: DataFrame, others: DataFrame, key: Sequence[str]) -> DataFrame:
+    """The ``rows`` whose ``key`` is not among ``others``; null equals null."""
+    same_key = F.expr(" AND ".join(f"new.{column} <=> old.{column}" for column in key))
+    return rows.alias("new").join(others.alias("old"), same_key, "left_anti")
+
+
+def _with_change(commit: dict, name: str, **deletion: object) -> dict:
+    return {**commit, "changes": [*commit.get("changes", []), {"name": name, **deletion}]}
+
+
+def _with_upsert(commit: dict, name: str, key: Sequence[str]) -> dict:
+    return _with_change(commit, name, key=list(key), keys_area="added", keys_name=name)

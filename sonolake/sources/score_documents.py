@@ -79,8 +79,7 @@ def audit_documents(documents: DataFrame) -> DataFrame:
     n_entries = "zeroifnull(array_size(block.scores))"
     n_scores = f"zeroifnull(array_size(filter(block.scores, entry -> {_IS_SCORE})))"
     return documents.selectExpr(
-        "iteration_id",
-        "file_name",
+        "* EXCEPT (blocks)",
         "CASE WHEN NOT well_formed THEN 'malformed' WHEN size(blocks) = 0 THEN 'empty' ELSE 'ok' "
         "END AS state",
         f"{total('1')} AS n_blocks",

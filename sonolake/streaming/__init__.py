@@ -1,6 +1,10 @@
 """The streaming jobs. They are called like the batch jobs, and go on where they last stopped."""
 
-from sonolake.streaming.files import stream_evaluation_reports, stream_publish_scores, stream_score_recordings
+from sonolake.streaming.files import (
+    stream_evaluation_reports,
+    stream_publish_scores,
+    stream_score_recordings,
+)
 from sonolake.streaming.labels import stream_extract_clips, stream_labeling_activity
 from sonolake.streaming.results import stream_detection_totals
 

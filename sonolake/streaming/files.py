@@ -9,8 +9,9 @@ from sonolake.lake import Data, Lake
 from sonolake.operators import scoring
 from sonolake.operators.iterations import RUN
 from sonolake.operators.scale import materialize
+from sonolake.operators.scoring import RECORDING_KEY
 from sonolake.plans import inputs
-from sonolake.plans.scoring import RECORDING_KEY, awaited_recordings, files_to_score
+from sonolake.plans.scoring import Runs, classify_files, current_scores
 from sonolake.runtime import concurrently
 from sonolake.sinks.tables import Batch
 from sonolake.sources import reports
@@ -22,32 +23,31 @@ def stream_score_recordings(spark: SparkSession, data: Data = None) -> DataFrame
     """Score recordings as they land, with the models of the iterations that are ready to run.
 
     Catalog and models are those at the start. Each batch appends its detections to
-    ``model_outputs`` and its files, unreadable ones included, to ``scoring_file_status``. Returns
-    all that has been appended for these iterations.
+    ``model_outputs``, keeps all its scores in ``block_scores``, and enters its files, unreadable
+    ones included, in ``scoring_file_status``. Returns the detections so far.
     """
     lake = Lake.of(spark, data)
-    recordings, models = awaited_recordings(lake, inputs.iterations(lake, RUN.ready))
-    arriving = files_to_score(lake.stream("stored_files"), recordings, models)
+    runs = Runs.of(lake, inputs.iterations(lake, RUN.ready))
+    arriving = runs.awaited(lake.stream("stored_files"))
     if lake.files:
+        # Tasks fetch byte ranges of a folder's files, so the stream need not read them whole.
         arriving = arriving.drop("content")
 
     def score(files: DataFrame, batch: Batch) -> None:
-        levels = materialize(scoring.block_levels(files, lake.settings.clip_secs))
-        outputs = scoring.to_outputs(scoring.score_blocks(recordings, levels, models), lake.settings)
-        extents = scoring.extents_of_blocks(levels)
-        arrived = extents.select("full_path").join(recordings, "full_path")
-        status = scoring.file_status(arrived, extents, models)
+        classified = materialize(classify_files(lake, runs, files))
+        scores = scoring.one_row_per_class(classified)
+        outputs = scoring.to_outputs(scores, lake.settings)
+        extents = scoring.extents_of_blocks(classified)
+        status = scoring.file_status(runs.recordings, extents, runs.models, only_stored=True)
         concurrently(
             spark,
-            [
-                lambda: lake.table("model_outputs").append(outputs, batch),
-                lambda: lake.table("scoring_file_status").upsert(status, RECORDING_KEY),
-            ],
+            lambda: lake.table("model_outputs").append(outputs, batch),
+            lambda: lake.table("block_scores").replace(extents.select(RECORDING_KEY), scores),
+            lambda: lake.table("scoring_file_status").upsert(status, RECORDING_KEY),
         )
 
     run_stream(lake, "score_recordings", arriving, score)
-    appended = lake.table("model_outputs").read(mark_new=True).where("is_new").drop("is_new")
-    return appended.join(models, "iteration_id", "left_semi")
+    return scoring.to_outputs(current_scores(lake, runs), lake.settings)
 
 
 def stream_publish_scores(spark: SparkSession, data: Data = None) -> DataFrame:
@@ -59,19 +59,18 @@ def stream_publish_scores(spark: SparkSession, data: Data = None) -> DataFrame:
     lake = Lake.of(spark, data)
 
     def publish(files: DataFrame, _: Batch) -> None:
-        documents = materialize(read_documents(files))
+        documents = materialize(read_documents(_latest_deliveries(files)))
         replaced = documents.where("well_formed").select(RECORDING_KEY)
         outputs = scoring.to_outputs(flatten_scores(documents), lake.settings)
-        malformed = documents.where(~F.col("well_formed"))
+        malformed = documents.where("NOT well_formed")
         concurrently(
             spark,
-            [
-                lambda: lake.table("model_outputs").replace(replaced, outputs),
-                lambda: lake.table("malformed_score_documents").upsert(malformed, ["path"]),
-            ],
+            lambda: lake.table("model_outputs").replace(replaced, outputs),
+            lambda: lake.table("malformed_score_documents").upsert(malformed, ["path"]),
         )
 
-    run_stream(lake, "publish_scores", lake.stream("stored_files").where(is_score_document()), publish)
+    arriving = lake.stream("stored_files").where(is_score_document())
+    run_stream(lake, "publish_scores", arriving, publish)
     return lake.table("model_outputs").read(mark_new=True)
 
 
@@ -84,15 +83,23 @@ def stream_evaluation_reports(spark: SparkSession, data: Data = None) -> DataFra
     lake = Lake.of(spark, data)
 
     def current() -> DataFrame:
-        about_newest = (reports.newest(name) for name in ("report_path", "modified", "n_errors", "accuracy"))
-        return lake.read("evaluation_reports").groupBy("iteration_id").agg(F.count("*").alias("n_reports"), *about_newest)
+        newest = reports.newest("report_path", "modified", "n_errors", "accuracy")
+        per_iteration = lake.read("evaluation_reports").groupBy("iteration_id")
+        return per_iteration.agg(F.expr("count(*) AS n_reports"), *newest)
 
     def publish(files: DataFrame, _: Batch) -> None:
-        arrived = materialize(reports.read_reports(files))
+        arrived = materialize(reports.read_reports(_latest_deliveries(files)))
         totals = reports.totals(arrived).withColumnRenamed("n_listed", "n_errors")
         lake.table("evaluation_reports").upsert(totals, ["report_path"])
-        newest = materialize(arrived.join(current(), "report_path", "left_semi"))
+        newest = arrived.join(current(), "report_path", "left_semi")
         lake.replace_iterations("training_errors", newest, reports.mistakes(newest))
 
-    run_stream(lake, "evaluation_reports", lake.stream("stored_files").where(reports.is_report()), publish)
+    arriving = lake.stream("stored_files").where(reports.is_report())
+    run_stream(lake, "evaluation_reports", arriving, publish)
     return current()
+
+
+def _latest_deliveries(files: DataFrame) -> DataFrame:
+    """Each file of a batch once, as it was modified last."""
+    latest = "row_number() OVER (PARTITION BY path ORDER BY modified DESC)"
+    return files.withColumn("delivery", F.expr(latest)).where("delivery = 1")

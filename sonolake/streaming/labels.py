@@ -6,11 +6,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sonolake.lake import Data, Lake
-from sonolake.operators.scale import broadcast_if_small
+from sonolake.operators.scale import broadcast_if_small, materialize
 from sonolake.plans import extraction, inputs
 from sonolake.runtime import concurrently
 from sonolake.sinks.tables import Batch
-from sonolake.streaming.runner import run_stream
+from sonolake.streaming.runner import keep_totals, run_stream
 
 
 def stream_extract_clips(spark: SparkSession, data: Data = None) -> DataFrame:
@@ -20,23 +20,15 @@ def stream_extract_clips(spark: SparkSession, data: Data = None) -> DataFrame:
     that cannot be cut go to ``clip_failures``. Returns the list of files.
     """
     lake = Lake.of(spark, data)
-    chains = broadcast_if_small(inputs.chains(lake).select("file_name", "path", "project_id", "project_name"))
 
     def extract(clips: DataFrame, batch: Batch) -> None:
-        manifest = extraction.clips_to_extract(lake, clips, chains)
-        cuts = extraction.cut_manifest(lake, manifest, lake.settings.clip_secs)
-        failures = extraction.with_outcomes(manifest, cuts).where(F.col("status") != "ok")
-        is_covered = [
-            F.col("cut.output_file") == F.col("file.output_file"),
-            F.col("cut.source_path") >= F.col("file.source_path"),
-        ]
-        new = cuts.alias("cut").join(lake.read("clip_files").alias("file"), is_covered, "left_anti")
+        manifest = materialize(extraction.clips_to_extract(lake, clips, inputs.chains(lake)))
+        cuts = extraction.write_clips(lake, manifest, present=lake.read("clip_files"))
+        failures = extraction.with_outcomes(manifest, cuts).where("status != 'ok'")
         concurrently(
             spark,
-            [
-                lambda: extraction.write_clip_files(lake, new),
-                lambda: lake.table("clip_failures").append(failures, batch),
-            ],
+            lambda: extraction.list_written(lake, cuts),
+            lambda: lake.table("clip_failures").append(failures, batch),
         )
 
     run_stream(lake, "extract_clips", lake.stream("labeled_clips").drop("notes"), extract)
@@ -53,14 +45,13 @@ def stream_labeling_activity(spark: SparkSession, data: Data = None) -> DataFram
     projects = broadcast_if_small(inputs.chains(lake).select("file_name", "project_id").distinct())
     counts = (
         lake.stream("labeled_clips")
-        .dropna(subset=["modified", "label_id"])
+        .where("modified IS NOT NULL AND label_id IS NOT NULL")
         # Notes can be long, and the state only has to recognize them.
-        .withColumn("notes", F.unhex(F.sha2("notes", 256)))
+        .withColumn("notes", F.expr("unhex(sha2(notes, 256))"))
         .join(projects, "file_name")
         .dropDuplicates()
-        .withColumn("labeled_on", F.col("modified").cast("date"))
+        .withColumn("labeled_on", F.expr("date(modified)"))
         .groupBy(key)
-        .agg(F.count("*").alias("n_clips"), F.count_if("certain").alias("n_certain"))
+        .agg(F.expr("count(*) AS n_clips"), F.expr("count_if(certain) AS n_certain"))
     )
-    run_stream(lake, "labeling_activity", counts, lambda rows, _: lake.table("labeling_activity").upsert(rows, key))
-    return lake.read("labeling_activity")
+    return keep_totals(lake, "labeling_activity", counts, key)

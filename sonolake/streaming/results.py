@@ -6,29 +6,28 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sonolake.lake import Data, Lake
-from sonolake.operators.detections import DETECTION_KEY, is_sound_output
-from sonolake.streaming.runner import run_stream
+from sonolake.operators.detections import DETECTION_KEY, is_valid_output
+from sonolake.streaming.runner import keep_totals
 
 
 def stream_detection_totals(spark: SparkSession, data: Data = None) -> DataFrame:
-    """Watch runs fill the results table, keeping totals per iteration and label in ``detection_totals``.
+    """Watch runs fill the results table, with totals per iteration and label.
 
-    ``n_rows`` counts every row and ``n_detections`` each window once, however far apart its
-    repeats arrive.
+    In ``detection_totals``, ``n_rows`` counts every row and ``n_detections`` each window once,
+    however far apart its repeats arrive.
     """
     lake = Lake.of(spark, data)
     key = ["iteration_id", "label_id"]
-    rows = lake.stream("model_outputs").where(is_sound_output())
+    rows = lake.stream("model_outputs").where(is_valid_output())
     # A window's first sighting joins the rows as one more row, without a probability.
     first_sightings = rows.select(*DETECTION_KEY).dropDuplicates()
     totals = (
         rows.unionByName(first_sightings, allowMissingColumns=True)
         .groupBy(key)
         .agg(
-            F.count("probability").alias("n_rows"),
-            F.count_if(F.col("probability").isNull()).alias("n_detections"),
-            F.max("probability").alias("max_probability"),
+            F.expr("count(probability) AS n_rows"),
+            F.expr("count_if(probability IS NULL) AS n_detections"),
+            F.expr("max(probability) AS max_probability"),
         )
     )
-    run_stream(lake, "detection_totals", totals, lambda changed, _: lake.table("detection_totals").upsert(changed, key))
-    return lake.read("detection_totals")
+    return keep_totals(lake, "detection_totals", totals, key)

@@ -8,6 +8,7 @@ from contextlib import contextmanager
 from pyspark.sql import DataFrame, SparkSession
 
 from sonolake.lake import Lake
+from sonolake.runtime import is_single_process
 from sonolake.sinks.tables import Batch
 
 # Rows count however late they come, so state is never dropped and has to live on disk.
@@ -16,10 +17,13 @@ _STATE_ON_DISK = {
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
 }
 
 
-def run_stream(lake: Lake, name: str, rows: DataFrame, on_batch: Callable[[DataFrame, Batch], object]) -> None:
+def run_stream(
+    lake: Lake, name: str, rows: DataFrame, on_batch: Callable[[DataFrame, Batch], object]
+) -> None:
     """Hand each batch of ``rows`` to ``on_batch``; an aggregation hands over the rows that changed.
 
     The stream's position and state are kept in the lake's output under ``name``. After a stop the
@@ -33,7 +37,7 @@ def run_stream(lake: Lake, name: str, rows: DataFrame, on_batch: Callable[[DataF
         on_batch(batch, Batch(name, batch_id))
 
     writer = rows.writeStream.outputMode("update").foreachBatch(handle).trigger(**trigger)
-    with _defaults(lake.spark, _STATE_ON_DISK):
+    with _stream_defaults(lake.spark):
         query = writer.start(checkpointLocation=f"{lake.output}/streams/{name}")
     try:
         query.awaitTermination()
@@ -41,9 +45,18 @@ def run_stream(lake: Lake, name: str, rows: DataFrame, on_batch: Callable[[DataF
         query.stop()
 
 
+def keep_totals(lake: Lake, table: str, totals: DataFrame, key: list[str]) -> DataFrame:
+    """Keep a table equal to a streaming aggregation, writing only the rows that a batch changes."""
+    run_stream(lake, table, totals, lambda changed, _: lake.table(table).upsert(changed, key))
+    return lake.read(table)
+
+
 @contextmanager
-def _defaults(spark: SparkSession, conf: dict[str, str]) -> Iterator[None]:
+def _stream_defaults(spark: SparkSession) -> Iterator[None]:
     """Set what the session leaves unset, for just as long as a stream needs to copy it."""
+    conf = dict(_STATE_ON_DISK)
+    if is_single_process(spark):
+        conf["spark.sql.shuffle.partitions"] = str(spark.sparkContext.defaultParallelism)
     unset = [key for key in conf if spark.conf.get(key, None) is None]
     for key in unset:
         spark.conf.set(key, conf[key])
