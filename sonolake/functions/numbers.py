@@ -27,6 +27,11 @@ def finite_or_null(value: Column) -> Column:
     return F.when(is_finite(value), value)
 
 
+def canonical(column: str) -> Column:
+    """A double with 0.0 for -0.0 and one NaN for all, for where Spark compares it by its bits."""
+    return F.expr(f"nanvl({column} + 0D, double('nan'))")
+
+
 def plain_decimal(value: Column | str) -> Column:
     """A double as text with a point and no exponent (4.0, 0.0005); null unless it is finite."""
     return F.when(is_finite(value), _format(value, _PLAIN_DECIMAL))

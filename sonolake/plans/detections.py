@@ -165,8 +165,7 @@ def approx_label_coverage(spark: SparkSession, data: Data = None) -> DataFrame:
         .agg(
             F.expr("count(*) AS n_rows"),
             approx_distinct("file_name").alias("approx_recordings"),
-            # Adding 0 makes -0.0 the same offset as 0.0.
-            approx_distinct("file_name", F.expr("offset_secs + 0D")).alias("approx_windows"),
+            approx_distinct("file_name", "offset_secs").alias("approx_windows"),
         )
     )
 

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from sonolake.functions.numbers import canonical
 from sonolake.lake import Data, Lake
 from sonolake.operators.scale import broadcast_if_small, materialize
 from sonolake.plans import extraction, inputs
@@ -46,6 +47,7 @@ def stream_labeling_activity(spark: SparkSession, data: Data = None) -> DataFram
     counts = (
         lake.stream("labeled_clips")
         .where("modified IS NOT NULL AND label_id IS NOT NULL")
+        .withColumn("offset_secs", canonical("offset_secs"))
         # Notes can be long, and the state only has to recognize them.
         .withColumn("notes", F.expr("unhex(sha2(notes, 256))"))
         .join(projects, "file_name")
