@@ -5,6 +5,8 @@ An audio column has the type ``schemas.AUDIO``. Each function gives null for nul
 
 from __future__ import annotations
 
+import math
+
 import numpy as np
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -12,6 +14,7 @@ from pyspark.sql import functions as F
 from sonolake.functions import mel, signals
 from sonolake.functions.signals import MODEL_RATE, Audio
 from sonolake.functions.udfs import value_udf
+from sonolake.schemas import AUDIO
 
 
 def frames_in(seconds: float, rate: Column) -> Column:
@@ -51,7 +54,7 @@ def rms(audio: Column | str) -> Column:
 
 
 def mono(audio: Column | str, seconds: float | None = None) -> Column:
-    """The mean of the channels as ``samples``, with their ``rms``, ``peak`` and ``first_sample``.
+    """The mean of the channels as ``audio``, with its ``rms``, ``peak`` and ``first_sample``.
 
     With ``seconds`` the signal is trimmed, or padded with zeros at its end, to that length.
     """
@@ -59,13 +62,13 @@ def mono(audio: Column | str, seconds: float | None = None) -> Column:
     def mix_to_mono(value: Audio) -> dict:
         signal = signals.mono(value, seconds)
         return {
-            "samples": signal.astype(np.float32),
+            "audio": signals.from_mono(signal, value["sample_rate"]),
             "rms": signals.rms(signal),
             "peak": np.abs(signal).max(initial=0.0),
             "first_sample": signal[0] if signal.size else None,
         }
 
-    returns = "samples array<float>, rms double, peak double, first_sample double"
+    returns = f"audio {AUDIO}, rms double, peak double, first_sample double"
     return value_udf(mix_to_mono, returns)(audio)
 
 
@@ -78,18 +81,17 @@ def resampled(audio: Column | str, *, with_samples: bool = True) -> Column:
     """
 
     def resample(value: Audio) -> dict:
-        rate, signal = value["sample_rate"], signals.mono(value)
+        rate, signal = value["sample_rate"], signals.mono(value).astype(np.float32)
         n_in = len(signal)
         if rate != MODEL_RATE and n_in:
-            signal = signals.resample(signal, -(-n_in * MODEL_RATE // rate))
-        result = {"n_out": len(signal)}
-        if with_samples:
-            result["samples"] = signal.astype(np.float32)
+            signal = signals.resample(signal, math.ceil(n_in * MODEL_RATE / rate))
+        result = {"n_out": len(signal), "samples": signal}
         if n_in >= rate:
             power = signals.component_power(signal)
-            hertz = np.arange(len(power)) * rate / n_in
-            result["band_rms"] = np.sqrt(power[hertz < 0.4 * min(rate, MODEL_RATE)].sum())
-            result["image_share"] = power[hertz > 0.6 * rate].sum() / (power.sum() or 1.0)
+            in_band = power[: math.ceil(2 * n_in * min(rate, MODEL_RATE) / (5 * rate))]
+            images = power[3 * n_in // 5 + 1 :]
+            result["band_rms"] = math.sqrt(in_band.sum())
+            result["image_share"] = float(images.sum() / (power.sum() or 1.0))
         return result
 
     returns = "n_out bigint, band_rms double, image_share double"

@@ -6,7 +6,6 @@ from functools import cache
 from typing import NamedTuple
 
 import numpy as np
-from numpy.lib.stride_tricks import sliding_window_view
 
 from sonolake.functions.signals import MODEL_RATE, Audio, frames_in, mono, resample
 
@@ -27,39 +26,44 @@ _TRIANGLES = np.column_stack(
     [np.interp(_BIN_HZ, BAND_EDGES_HZ[band : band + 3], [0, 1, 0]) for band in range(N_BANDS)]
 ).repeat(2, axis=0)
 
-# A sinc of this many samples to each side, under a Kaiser window of this shape, restores a signal
-# that is oversampled by half to within rounding.
-_SINC_REACH = 30
-_KAISER_BETA = 31.0
+# Audio of a low rate is analysed at the first of these numbers of samples per hop that oversamples
+# it by half. A step then depends on its own samples and on this many to each side.
+_COARSE_HOPS = (16, 20, 24, 32, 48, 64, 96, 128)
 _OVERSAMPLING = 1.5
-_THINNINGS = (32, 16, 8)
+_MARGIN = 8
+# Bins this far above such audio's highest frequency hold only what the window's edges leak.
+_NEAR_BINS = 8
 
 
 class _Bands(NamedTuple):
     """The weights by which the terms of a step's spectrum add up to the power of each band.
 
-    The leading terms are real and imaginary parts of bins, and count by their ``squares``. Any
-    further ones stand for many bins together, and count by their pairwise ``products``.
+    Every term counts by its square. Terms that stand for many bins together also count by their
+    products, the ``left`` ones with the ``right`` ones.
     """
 
-    squares: np.ndarray
-    products: np.ndarray
+    of_squares: np.ndarray
+    of_products: np.ndarray = _TRIANGLES[:0]
+    left: np.ndarray = np.arange(0)
+    right: np.ndarray = np.arange(0)
 
 
 def mel_power(audio: Audio, seconds: float) -> np.ndarray:
     """The power in each band, steps by bands, of audio mixed to mono and brought to ``seconds``."""
-    spectra, bands = _step_spectra(audio, seconds)
-    parts, rest = np.hsplit(spectra, [len(bands.squares)])
-    products = np.einsum("si,sj->sij", rest, rest).reshape(len(spectra), -1)
-    return parts**2 @ bands.squares + products @ bands.products
+    terms, bands = _step_spectra(audio, seconds)
+    power = (terms[bands.left] * terms[bands.right]).T @ bands.of_products
+    n_terms, n_reached = bands.of_squares.shape
+    power[:, :n_reached] += (terms[:n_terms] ** 2).T @ bands.of_squares
+    return power
 
 
 def band_levels(audio: Audio, seconds: float) -> np.ndarray:
     """Each band's mean power over the steps of ``mel_power``, in decibels."""
-    spectra, bands = _step_spectra(audio, seconds)
-    parts, rest = np.hsplit(spectra, [len(bands.squares)])
-    squares, products = np.einsum("sk,sk->k", parts, parts), (rest.T @ rest).ravel()
-    return decibels((squares @ bands.squares + products @ bands.products) / len(spectra))
+    terms, bands = _step_spectra(audio, seconds)
+    power = np.vecdot(terms[bands.left], terms[bands.right]) @ bands.of_products
+    n_terms, n_reached = bands.of_squares.shape
+    power[:n_reached] += np.einsum("ts,ts->t", terms[:n_terms], terms[:n_terms]) @ bands.of_squares
+    return decibels(power / terms.shape[1])
 
 
 def decibels(power: np.ndarray) -> np.ndarray:
@@ -68,38 +72,59 @@ def decibels(power: np.ndarray) -> np.ndarray:
 
 
 def _step_spectra(audio: Audio, seconds: float) -> tuple[np.ndarray, _Bands]:
-    """The spectrum of every step, steps by terms.
+    """The spectrum of every step, terms by steps.
 
-    Audio of a low rate is fully determined by one in so many of the model's samples. Filling in
-    the others, windowing and transforming are all linear, so for such audio one small matrix does
-    the three at once, with the same result at a tenth of the cost.
+    Audio of a low rate is fully determined by far fewer samples than the model's. Filling in the
+    others, windowing and transforming are all linear, so for such audio one small matrix does the
+    three at once, with the same result at a twentieth of the cost.
     """
     signal, n_samples = mono(audio, seconds), frames_in(seconds, MODEL_RATE)
-    for thinning in _THINNINGS:
-        if n_samples % thinning == 0 and n_samples / thinning >= _OVERSAMPLING * len(signal):
-            transform, bands = _thinned_transform(thinning)
-            thinned = np.pad(resample(signal, n_samples // thinning), _SINC_REACH, "wrap")
-            steps = sliding_window_view(thinned, len(transform))[:: HOP_SAMPLES // thinning]
-            return steps.copy() @ transform, bands
-    steps = sliding_window_view(resample(signal, n_samples), STEP_SAMPLES)[::HOP_SAMPLES]
-    return np.fft.rfft(steps * _WINDOW).view(np.float64), _Bands(_TRIANGLES, _TRIANGLES[:0])
+    for hop in _COARSE_HOPS:
+        n_coarse, remainder = divmod(n_samples * hop, HOP_SAMPLES)
+        if n_coarse >= _OVERSAMPLING * len(signal) and not remainder:
+            transform, bands = _coarse_transform(hop)
+            coarse = resample(signal, n_coarse)
+            periodic = np.concatenate([coarse[-_MARGIN:], coarse, coarse[: _MARGIN + 1]])
+            return transform @ _steps(periodic, transform.shape[1], hop).copy().T, bands
+    steps = _steps(resample(signal, n_samples), STEP_SAMPLES, HOP_SAMPLES)
+    return _spectra(steps).T, _Bands(_TRIANGLES)
+
+
+def _steps(signal: np.ndarray, length: int, hop: int) -> np.ndarray:
+    shape = ((len(signal) - length) // hop + 1, length)
+    return np.ndarray(shape, signal.dtype, signal, strides=(hop * signal.itemsize, signal.itemsize))
+
+
+def _spectra(steps: np.ndarray) -> np.ndarray:
+    return np.fft.rfft(steps * _WINDOW).view(np.float64)
 
 
 @cache
-def _thinned_transform(thinning: int) -> tuple[np.ndarray, _Bands]:
-    """The matrix from a thinned step to its spectrum.
+def _coarse_transform(hop: int) -> tuple[np.ndarray, _Bands]:
+    """The matrix from a step's coarse samples to its spectrum, solved for on tones of all pitches.
 
-    The bins far above the audio's own frequencies hold only what the window's edges leak. A few
-    singular vectors span them all, and take their place.
+    A few singular vectors span all the far bins, and take their place. What is left out lies far
+    below the power floor: levels differ from those of the direct way by about 1e-8 dB.
     """
-    lags = np.linspace(-_SINC_REACH, _SINC_REACH, 2 * _SINC_REACH * thinning + 1)
-    kernel = np.sinc(lags) * np.kaiser(len(lags), _KAISER_BETA)
-    given = np.arange(-_SINC_REACH, STEP_SAMPLES // thinning + _SINC_REACH)
-    filling = np.interp(np.arange(STEP_SAMPLES) / thinning - given[:, None], lags, kernel, 0, 0)
-    n_near = 7 * STEP_SAMPLES // (4 * thinning)
-    near, far = np.hsplit(np.fft.rfft(filling * _WINDOW).view(np.float64), [n_near])
-    left, strengths, right = np.linalg.svd(far, full_matrices=False)
-    matters = strengths > 1e-15
-    products = np.einsum("ik,jk->ijk", right[matters], right[matters]).reshape(-1, far.shape[1])
-    bands = _Bands(_TRIANGLES[:n_near], products @ _TRIANGLES[n_near:])
-    return np.hstack([near, (left * strengths)[:, matters]]), bands
+    n_inside = hop * STEP_SAMPLES // HOP_SAMPLES
+    top_bin = n_inside / 2 / _OVERSAMPLING
+    pitches = top_bin * np.sin(np.linspace(0, np.pi / 2, n_inside + _MARGIN))
+
+    def tones(share_of_step: np.ndarray) -> np.ndarray:
+        phases = 2 * np.pi * np.outer(pitches, share_of_step)
+        return np.vstack([np.cos(phases), np.sin(phases)])
+
+    n_near = 2 * (int(top_bin) + _NEAR_BINS)
+    near, far = np.hsplit(_spectra(tones(np.arange(STEP_SAMPLES) / STEP_SAMPLES)), [n_near])
+    coarse = tones(np.arange(-_MARGIN, n_inside + _MARGIN + 1) / n_inside)
+    _, strengths, shapes = np.linalg.svd(far, full_matrices=False)
+    shapes = shapes[strengths > 1e-13]
+    transform = np.linalg.lstsq(coarse, np.hstack([near, far @ shapes.T]))[0].T.copy()
+    left, right = np.triu_indices(len(shapes))
+    of_products = shapes[left] * shapes[right] @ _TRIANGLES[n_near:]
+    of_products[left != right] *= 2
+    matter = abs(of_products).max(axis=1) * strengths[left] * strengths[right] > 1e-19
+    of_squares = _TRIANGLES[:n_near, _TRIANGLES[:n_near].any(axis=0)].copy()
+    return transform, _Bands(
+        of_squares, of_products[matter], n_near + left[matter], n_near + right[matter]
+    )

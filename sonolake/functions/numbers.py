@@ -51,9 +51,10 @@ def array_sum(values: Column | str) -> Column:
     return F.aggregate(values, F.lit(0.0), lambda total, value: total + value)
 
 
-def approx_quantiles(value: Column | str, shares: Iterable[float]) -> Column:
+def approx_quantiles(expression: str, shares: Iterable[float]) -> Column:
     """Aggregate: for each share one of the group's own values, from a sketch of bounded size."""
-    return F.percentile_approx(value, list(shares), QUANTILE_ACCURACY)
+    listed = ", ".join(f"{share}D" for share in shares)
+    return F.expr(f"percentile_approx({expression}, array({listed}), {QUANTILE_ACCURACY})")
 
 
 def approx_distinct(*values: Column | str) -> Column:

@@ -52,6 +52,12 @@ def rms(samples: np.ndarray) -> float:
     return float(np.sqrt(np.vdot(samples, samples) / samples.size)) if samples.size else 0.0
 
 
+def from_mono(signal: np.ndarray, rate: int) -> Audio:
+    """A signal as 32-bit audio, fine enough to keep the means of coarser samples."""
+    pcm = np.rint(signal * 2.0**31).astype("<i4").tobytes()
+    return {"sample_rate": rate, "channels": 1, "bits": 32, "pcm": pcm}
+
+
 def resample(signal: np.ndarray, n_out: int) -> np.ndarray:
     """The same stretch of time in ``n_out`` samples.
 
@@ -63,7 +69,6 @@ def resample(signal: np.ndarray, n_out: int) -> np.ndarray:
 
 def component_power(signal: np.ndarray) -> np.ndarray:
     """What each Fourier component, from 0 Hz up, adds to the signal's mean square."""
-    components = np.fft.rfft(signal, norm="forward")
-    power = components.real**2 + components.imag**2
+    power = np.abs(np.fft.rfft(signal, norm="forward")) ** 2
     power[1 : (len(signal) + 1) // 2] *= 2
     return power

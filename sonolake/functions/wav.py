@@ -39,9 +39,12 @@ class WavFile(NamedTuple):
         }
 
 
-def open_wav(file: pa.NativeFile) -> WavFile | None:
-    """Find the format and the data of a file, reading only chunk headers. None if unreadable."""
-    size = file.size()
+def open_wav(file: pa.NativeFile, size: int | None = None) -> WavFile | None:
+    """Find the format and the data of a file, reading only chunk headers. None if unreadable.
+
+    Given the whole file's ``size``, ``file`` may end where the data begins.
+    """
+    size = size or file.size()
     start = file.read_at(12, 0) if size >= 12 else b""
     if start[:4] != b"RIFF" or start[8:] != b"WAVE":
         return None

@@ -116,7 +116,7 @@ class Lake:
         return self.spark.read.schema(schema_of(name)).parquet(self._parquet(name))
 
     def stream(self, name: str) -> DataFrame:
-        """An input table as a stream of the files that arrive in it."""
+        """An input table as a stream of the files that arrive in it or that jobs add to it."""
         reader = self.spark.readStream.options(
             maxBytesPerTrigger=self.settings.stream_batch_bytes,
             # By default Spark ignores a file that is a week older than the newest it has seen.
@@ -127,7 +127,10 @@ class Lake:
         if isinstance(self.tables, Database):
             raise ValueError(f"{name} lies in a database and cannot be read as a stream")
         # Braces make the path a pattern, which a stream accepts for a folder and a single file.
-        return reader.schema(schema_of(name)).parquet(self._parquet(f"{{{name}}}"))
+        rows = reader.schema(schema_of(name)).parquet(self._parquet(f"{{{name}}}"))
+        if name in APPLICATION_TABLES:
+            rows = rows.union(reader.parquet(self.table(name).added_files))
+        return rows
 
     def stored_files(self, folder: str) -> DataFrame:
         """The files below one folder of the file store; the others are not even listed."""

@@ -11,8 +11,8 @@ from sonolake.functions.mel import BAND_EDGES_HZ
 def fit_centroids(features: DataFrame) -> DataFrame:
     """Per iteration its ``centroids``, and as ``n_bands`` the bands that all its examples reach."""
     peaks = ", ".join(f"{peak}D" for peak in BAND_EDGES_HZ[1:-1])
-    # Decimal sums do not depend on the order of the rows, so equal classes tie exactly.
-    mean = "double(sum(level::decimal(18, 12))) / count(*)"
+    # Sums of whole numbers do not depend on the order of the rows, so equal classes tie exactly.
+    mean = "avg(rint(level * 1e8)) / 1e8"
     lowest_rate = F.expr("min(sample_rate) AS sample_rate")
     return (
         features.selectExpr("*", "posexplode(levels) AS (band, level)")

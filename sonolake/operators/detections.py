@@ -136,11 +136,16 @@ def recall_of_clips(class_clips: DataFrame, outputs: DataFrame, clip_secs: float
     probes = class_clips.withColumn("middle", F.col("offset_secs") + clip_secs / 2).selectExpr(
         *recording, "class_id", "middle", in_both_scopes("class_id")
     )
-    windows = outputs.where(is_valid_output()).selectExpr(
-        *recording, *_WINDOW_BOUNDS, in_both_scopes("label_id")
+    scope = [*recording, "own", "scope"]
+    reach = probes.groupBy(scope).agg(F.expr("min(middle) AS first"), F.expr("max(middle) AS last"))
+    windows = (
+        outputs.where(is_valid_output())
+        .selectExpr(*recording, *_WINDOW_BOUNDS, in_both_scopes("label_id"))
+        .join(broadcast_if_small(reach), scope)
+        .where("start <= last AND end > first")
     )
     return (
-        with_earliest_open(probes, windows, [*recording, "own", "scope"], "middle")
+        with_earliest_open(probes, windows, scope, "middle")
         .groupBy("iteration_id", "class_id")
         .agg(
             F.expr("count_if(own) AS n_clips"),

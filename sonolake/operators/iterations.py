@@ -12,21 +12,25 @@ from pyspark.sql import functions as F
 from sonolake.functions.times import utc_literal, utc_now
 
 
-class IterationFailed(RuntimeError):
-    """An iteration lacks what its job needs: two classes to train on, or a usable model."""
-
-
 class Stage(NamedTuple):
-    """A job and the statuses of an iteration before, during and after it."""
+    """A job, the statuses of an iteration before, during and after it, and what it ``needs``."""
 
     job: str
     ready: str
     active: str
     done: str
+    needs: str
+
+
+class IterationFailed(RuntimeError):
+    """An iteration lacks what its job needs."""
+
+    def __init__(self, iteration_id: int, stage: Stage) -> None:
+        super().__init__(f"Iteration {iteration_id} lacks {stage.needs}")
 
 
-TRAIN = Stage("train", "ready_to_train", "training", "trained")
-RUN = Stage("run", "ready_to_run", "running", "finished")
+TRAIN = Stage("train", "ready_to_train", "training", "trained", "examples of two classes")
+RUN = Stage("run", "ready_to_run", "running", "finished", "a usable saved model")
 STAGES = {stage.job: stage for stage in (TRAIN, RUN)}
 STATUSES = ("labeling", TRAIN.ready, TRAIN.active, TRAIN.done, RUN.ready, RUN.active, RUN.done)
 

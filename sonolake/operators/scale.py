@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import math
 import uuid
+from operator import itemgetter
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, Observation
@@ -23,7 +24,7 @@ BALANCED_TASKS_PER_CORE = 4
 
 
 class Measured(NamedTuple):
-    """Materialized rows, their number, and whether they are small enough to broadcast."""
+    """Rows, how many they are at most, and whether they are small enough to broadcast."""
 
     rows: DataFrame
     n_rows: int
@@ -34,6 +35,10 @@ class Measured(NamedTuple):
         """The rows, marked for broadcast if they are small."""
         return F.broadcast(self.rows) if self.is_small else self.rows
 
+    def reduced_to(self, rows: DataFrame) -> Measured:
+        """A selection or summary of these rows. Only one of large rows has to be measured anew."""
+        return self._replace(rows=rows) if self.is_small else measure(rows)
+
 
 def materialize(rows: DataFrame) -> DataFrame:
     """Compute ``rows`` once and keep them in the shared folder, safe from lost executors."""
@@ -61,7 +66,8 @@ def measure(rows: DataFrame) -> Measured:
     size = Observation()
     totals = F.expr("count(*) AS n_rows"), F.expr(f"coalesce(sum({row_bytes}), 0) AS n_bytes")
     rows = materialize(rows.observe(size, *totals))
-    return Measured(rows, size.get["n_rows"], size.get["n_bytes"] <= limit)
+    n_rows, n_bytes = itemgetter("n_rows", "n_bytes")(size.get)
+    return Measured(rows, n_rows, n_bytes <= limit)
 
 
 def broadcast_if_small(rows: DataFrame) -> DataFrame:
@@ -73,18 +79,18 @@ def broadcast_if_small(rows: DataFrame) -> DataFrame:
     return measure(rows).for_join
 
 
-def narrow_to(files: DataFrame, wanted: DataFrame) -> DataFrame:
-    """The stored files whose ``path`` is in ``wanted``, and perhaps more; no content is shuffled.
+def narrow_to(files: DataFrame, wanted: Measured, path: str) -> DataFrame:
+    """The stored files that are the ``path`` of a ``wanted`` row, and perhaps more.
 
-    Files are matched by a hash of their path or, if those are too many to broadcast, of their
-    folder. If even the folders are too many, all files stay. Callers join exactly once the content
-    is reduced to small rows.
+    No content is shuffled. Files are matched by a hash of their path or, if those are too many to
+    broadcast, of their folder. If even the folders are too many, all files stay. Callers join
+    exactly once the content is reduced to small rows.
     """
     for part in (F.col, folder_of):
-        key = F.xxhash64(part("path"))
-        keys = measure(wanted.select(key.alias("wanted")).distinct())
+        keys = wanted.rows.select(F.xxhash64(part(path)).alias("wanted"))
+        keys = wanted.reduced_to(keys if wanted.is_small else keys.distinct())
         if keys.is_small:
-            return files.join(F.broadcast(keys.rows), key == F.col("wanted"), "left_semi")
+            return files.join(keys.for_join, F.xxhash64(part("path")) == F.col("wanted"), "semi")
     return files
 
 

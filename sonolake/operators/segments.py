@@ -20,15 +20,7 @@ from pyspark.sql.types import StructType
 
 from sonolake.functions import audio, signals
 from sonolake.functions.wav import WavFile, open_wav
-from sonolake.operators.scale import (
-    Measured,
-    full_waves,
-    materialize,
-    measure,
-    narrow_to,
-    spread,
-    task_count,
-)
+from sonolake.operators.scale import Measured, full_waves, measure, narrow_to, spread, task_count
 from sonolake.runtime import Batches, map_batches
 from sonolake.schemas import AUDIO
 from sonolake.storage import Storage
@@ -45,6 +37,9 @@ SPANS_PER_ROW_IN_FOLDER = 256
 SPANS_PER_ROW_IN_TABLE = 65_536
 
 _WHOLE_FILE = -1
+# Most files begin with a plain format chunk and then their data. Of those, 44 bytes tell all.
+_HEADER_OR_ALL = """CASE WHEN substr(content, 13, 8) = binary('fmt ') || X'10000000'
+    AND substr(content, 37, 4) = binary('data') THEN substr(content, 1, 44) ELSE content END"""
 _RESULT_BATCH_BYTES = 8 << 20
 
 
@@ -55,7 +50,7 @@ def read_headers(files: DataFrame) -> DataFrame:
         yield wav._asdict() if wav else {}
 
     columns = "sample_rate int, channels int, bits int, n_frames bigint, truncated boolean"
-    return _map_recordings(files, header, columns).selectExpr(
+    return _map_recordings(files, header, columns, needed=_HEADER_OR_ALL).selectExpr(
         "path",
         """CASE WHEN n_frames IS NULL THEN 'unreadable' WHEN truncated THEN 'truncated'
             WHEN n_frames = 0 THEN 'empty' ELSE 'ok' END AS status""",
@@ -131,9 +126,9 @@ def cut_clips(
     """
     from_secs = "IF(offset_secs > 0 AND offset_secs < double('inf'), offset_secs, 0)"
     span = f"IF({whole}, {_WHOLE_FILE}, floor({from_secs} / {CLIPS_PER_SPAN * clip_secs}D))"
-    located = materialize(places.withColumn("span", F.expr(span)))
-    spans = measure(
-        located.groupBy("source_path", "span").agg(
+    located = measure(places.withColumn("span", F.expr(span)))
+    spans = located.reduced_to(
+        located.rows.groupBy("source_path", "span").agg(
             F.expr(f"min({from_secs}) AS first_secs"),
             F.expr(f"max({from_secs}) AS last_secs"),
             F.expr(f"ceil(count(*) / {PLACES_PER_COPY}) AS n_copies"),
@@ -150,7 +145,7 @@ def cut_clips(
     n_frames = F.when(~F.expr(whole) & (clip_frames < frames_left), clip_frames).otherwise(frames_left)
     clip = audio.slice_frames(F.col("audio"), F.expr("start_frame - first_frame"), F.col("n_frames"))
     return (
-        located.join(spans.for_join.where("n_copies > 1"), ["source_path", "span"], "left")
+        located.rows.join(spans.for_join.where("n_copies > 1"), ["source_path", "span"], "left")
         .withColumn("copy", F.pmod(F.xxhash64(*places.columns), F.expr("coalesce(n_copies, 1)")))
         .join(copies.hint("merge"), ["source_path", "span", "copy"], "left")
         .selectExpr(
@@ -193,7 +188,7 @@ def _read_spans(files: DataFrame, spans: Measured, clip_secs: float) -> DataFram
         asked = files.join(F.broadcast(wanted), "path")
     else:
         # The content is never the side that is broadcast, however well it compresses.
-        asked = narrow_to(files, wanted).join(wanted.hint("merge"), "path")
+        asked = narrow_to(files, spans, "source_path").join(wanted.hint("merge"), "path")
     columns = f"span bigint, n_copies bigint, first_frame bigint, file_frames bigint, audio {AUDIO}"
     return _map_recordings(asked, read, columns, passed=["spans"])
 
@@ -207,29 +202,41 @@ def _map_recordings(
     emit: Callable[[dict, WavFile | None], Iterator[dict]],
     columns: str,
     passed: Sequence[str] = (),
+    needed: str = "content",
 ) -> DataFrame:
     """``path`` and the ``columns`` that ``emit`` yields for each file.
 
     ``emit`` gets the ``passed`` values of the file's row and the opened file, None if that is
-    unreadable. A failure to fetch a file is not mistaken for bad content: it fails the task,
-    which is retried.
+    unreadable. Of a table store, only the ``needed`` part of the content is handed to Python. A
+    failure to fetch a file is not mistaken for bad content: it fails the task, which is retried.
     """
     schema = StructType.fromDDL(f"path string, {columns}")
     arrow_schema = to_arrow_schema(schema)
-    holder = "location" if _in_folder(files) else "content"
+    if _in_folder(files):
+        source = ["location", "binary(NULL) AS content"]
+    else:
+        source = ["length(content) AS size", f"{needed} AS content"]
 
     def open_recordings(batches: Batches) -> Batches:
-        open_file = Storage().open if holder == "location" else pa.BufferReader
         results, n_bytes = [], 0
-        for row in (row for batch in batches for row in batch.to_pylist()):
-            with open_file(row[holder]) as file:
-                for result in emit(row, open_wav(file)):
-                    results.append({"path": row["path"], **result})
-                    n_bytes += 1024 + (len(result["audio"]["pcm"]) if "audio" in result else 0)
-                    if n_bytes >= _RESULT_BATCH_BYTES:
-                        yield pa.RecordBatch.from_pylist(results, arrow_schema)
-                        results, n_bytes = [], 0
+        for row, file in _opened(batches):
+            for result in emit(row, open_wav(file, row.get("size"))):
+                results.append({"path": row["path"], **result})
+                n_bytes += 1024 + (len(result["audio"]["pcm"]) if "audio" in result else 0)
+                if n_bytes >= _RESULT_BATCH_BYTES:
+                    yield pa.RecordBatch.from_pylist(results, arrow_schema)
+                    results, n_bytes = [], 0
         if results:
             yield pa.RecordBatch.from_pylist(results, arrow_schema)
 
-    return map_batches(files.select("path", holder, *passed), open_recordings, schema)
+    return map_batches(files.selectExpr("path", *source, *passed), open_recordings, schema)
+
+
+def _opened(batches: Batches) -> Iterator[tuple[dict, pa.NativeFile]]:
+    """Each row with the file that is its ``content`` or, without one, lies at its ``location``."""
+    storage = Storage()
+    for batch in batches:
+        for ix, row in enumerate(batch.drop_columns("content").to_pylist()):
+            held = batch["content"][ix].as_buffer()
+            with storage.open(row["location"]) if held is None else pa.BufferReader(held) as file:
+                yield row, file

@@ -4,38 +4,46 @@ from __future__ import annotations
 
 import logging
 import uuid
-from collections import Counter
-from collections.abc import Callable, Sequence
+from collections.abc import Iterator, Sequence
 from datetime import datetime, timedelta
 from functools import partial
+from itertools import chain
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame, Row, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sonolake.functions.times import utc_literal, utc_now
 from sonolake.lake import Data, Lake
 from sonolake.operators import iterations
-from sonolake.operators.iterations import RUN, STAGES, TRAIN, IterationFailed, new_status
-from sonolake.operators.scale import broadcast_if_small, stage
+from sonolake.operators.iterations import RUN, STAGES, TRAIN, IterationFailed, Stage, new_status
 from sonolake.plans import inputs
-from sonolake.plans.scoring import Runs, classify_recordings, publish_scoring
-from sonolake.plans.training import Trainings, publish_training
-from sonolake.plans.training_data import IS_EXAMPLE
+from sonolake.plans.scoring import Runs, run_scoring
+from sonolake.plans.training import run_training
 from sonolake.runtime import concurrently, literal_rows
 from sonolake.schemas import OUTPUT_TABLES
 
 log = logging.getLogger(__name__)
 
-# Turns whose audio is read together when the queue is drained.
-TURNS_PER_PASS = 64
+_ACTIVE_OF_READY = {stage.ready: stage.active for stage in STAGES.values()}
+_READY_OF_ACTIVE = {stage.active: stage.ready for stage in STAGES.values()}
+_TURN_MESSAGE = "Turn %(turn)d: iteration %(iteration_id)d is %(status)s, error: %(error)s"
 
 
-class _Work(NamedTuple):
-    """A job's results for some iterations: their examples or blocks, and how to publish one."""
+class _Claim(NamedTuple):
+    """An iteration taken from the queue. ``started`` is the ``updated`` that the claim gave it."""
 
-    n_items: Counter[int]
-    publish: Callable[[int], object]
+    iteration_id: int
+    job: str
+    queued: datetime
+    started: datetime
+
+
+class _Outcome(NamedTuple):
+    """The examples or full blocks of an iteration's job, and why it failed, if it did."""
+
+    n_items: int
+    error: str | None
 
 
 def next_ready_iteration(spark: SparkSession, data: Data = None) -> DataFrame:
@@ -51,33 +59,32 @@ def dispatch_next_iteration(spark: SparkSession, data: Data = None) -> DataFrame
     is in ``dispatch_turns``. Returns every iteration's status before and after.
     """
     lake = Lake.of(spark, data)
-    while (ready := next_ready_iteration(spark, lake).first()) and not _claim(lake, ready):
-        log.info("Iteration %d was claimed by someone else", ready.id)
-    if ready:
-        _log_turn(lake, _take_turn(lake, ready, None), uuid.uuid4().hex, 1)
-    dispatched = F.col("id").eqNullSafe(ready and ready.id)
-    old_status = F.when(dispatched, ready and ready.status).otherwise(F.col("status"))
+    claims = _claim_next(lake, 1)
+    _take_turns(lake, claims, uuid.uuid4().hex, first_turn=1)
+    dispatched, old_status = F.lit(False), F.col("status")
+    for claim in claims:
+        dispatched = F.col("id") == claim.iteration_id
+        old_status = F.when(dispatched, STAGES[claim.job].ready).otherwise(old_status)
     return lake.read("model_iterations").select(
         "id", old_status.alias("old_status"), "status", dispatched.alias("dispatched")
     )
 
 
-def drain_iteration_queue(spark: SparkSession, data: Data = None) -> DataFrame:
+def drain_iteration_queue(
+    spark: SparkSession, data: Data = None, *, turns_at_once: int = 16
+) -> DataFrame:
     """Dispatch until no iteration is ready, and return the log of the turns.
 
-    Each turn claims, publishes and reports on its own, so a failure ends no other turn and a
-    restart finds just the iterations that are still ready. What the turns share is the costly
-    part: the audio is read and analysed ahead, once for all trainings and once for all runs.
+    The ``turns_at_once`` longest-waiting iterations are claimed together and share the costly
+    part, the pass over the audio. Each still succeeds or fails on its own. A restart first
+    completes the turns that a stop cut short and then goes on with the iterations still ready; it
+    repeats no turn that has ended. For that reason only one drain should run at a time.
     """
     lake = Lake.of(spark, data)
-    dispatch_id, turn = uuid.uuid4().hex, 0
-    while waiting := iterations.queue(lake.read("model_iterations"), TURNS_PER_PASS).collect():
-        shared = concurrently(spark, *(partial(_work_ahead, lake, job, waiting) for job in STAGES))
-        ahead = dict(zip(STAGES, shared, strict=True))
-        for ready in waiting:
-            if _claim(lake, ready):
-                turn += 1
-                _log_turn(lake, _take_turn(lake, ready, ahead[ready.job]), dispatch_id, turn)
+    dispatch_id, next_turn = uuid.uuid4().hex, 1
+    for claims in _claims_to_drain(lake, turns_at_once):
+        _take_turns(lake, claims, dispatch_id, next_turn)
+        next_turn += len(claims)
     turns = lake.read("dispatch_turns").where(F.col("dispatch_id") == dispatch_id)
     return turns.select("turn", "iteration_id", "job", "status", "n_items")
 
@@ -96,13 +103,12 @@ def requeue_stuck_iterations(
     """
     table = Lake.of(spark, data).table("model_iterations")
     checked_at = checked_at or table.read().agg(F.max("updated")).first()[0] or utc_now()
-    back = {stage.active: stage.ready for stage in STAGES.values()}
     is_overdue = F.col("updated") < utc_literal(checked_at - timedelta(hours=limit_hours))
     requeued = table.update(
-        lambda rows: rows.where(F.col("status").isin(*back) & is_overdue),
-        new_status(iterations.translate_status(back), checked_at),
+        new_status(iterations.translate_status(_READY_OF_ACTIVE), checked_at),
+        where=F.col("status").isin(*_READY_OF_ACTIVE) & is_overdue,
     )
-    was = iterations.translate_status({ready: active for active, ready in back.items()})
+    was = iterations.translate_status(_ACTIVE_OF_READY)
     return (
         table.read()
         .join(requeued.select("id", was.alias("was")), "id", "left")
@@ -134,75 +140,94 @@ def queue_trained_iterations(
     is_fit = F.col("status") == TRAIN.done
     if min_accuracy is not None:
         is_fit &= F.col("accuracy").between(min_accuracy, 100)
-    queued = lake.table("model_iterations").update(
-        lambda rows: rows.where(is_fit).join(runnable, "id", "left_semi"), new_status(RUN.ready)
-    )
+    queued = lake.table("model_iterations").update(new_status(RUN.ready), is_fit, using=runnable)
     return queued.select("id", "status")
 
 
-def _claim(lake: Lake, ready: Row) -> bool:
-    """Mark an iteration as being worked on, unless it has changed since it was seen ``ready``."""
-    unchanged = (
-        (F.col("id") == ready.id)
-        & (F.col("status") == ready.status)
-        & (F.col("updated") == utc_literal(ready.updated))
+def _claims_to_drain(lake: Lake, limit: int) -> Iterator[list[_Claim]]:
+    """What the previous drain claimed last and never ended, then groups of ready iterations."""
+    unchanged = lake.read("model_iterations").selectExpr("id AS iteration_id", "updated AS started")
+    interrupted = (
+        lake.read("drain_claims")
+        .join(unchanged, unchanged.columns, "left_semi")
+        .join(lake.read("dispatch_turns"), unchanged.columns, "left_anti")
+        .orderBy("queued", "iteration_id")
     )
-    claimed = lake.table("model_iterations").update(
-        lambda rows: rows.where(unchanged), new_status(STAGES[ready.job].active)
-    )
-    return not claimed.isEmpty()
-
-
-def _take_turn(lake: Lake, claimed: Row, work: _Work | None) -> dict:
-    """Run a claimed iteration's job, unless that ``work`` is done, and publish its outputs."""
-    job, _, active, done = STAGES[claimed.job]
-    outcome = {"iteration_id": claimed.id, "job": job, "status": active, "n_items": 0}
-    is_claimed = (F.col("id") == claimed.id) & (F.col("status") == active)
+    yield [_Claim(**row.asDict()) for row in interrupted.collect()]
+    while claims := _claim_next(lake, limit, resumable=True):
+        yield claims
+
+
+def _claim_next(lake: Lake, limit: int, *, resumable: bool = False) -> list[_Claim]:
+    """Claim up to ``limit`` iterations from the head of the queue; none if it is empty."""
+    table = lake.table("model_iterations")
+    while waiting := iterations.queue(table.read(), limit).collect():
+        now = utc_now()
+        wanted = [_Claim(row.id, row.job, row.updated, now) for row in waiting]
+        if resumable:
+            rows = map(_Claim._asdict, wanted)
+            noted = literal_rows(lake.spark, rows, OUTPUT_TABLES["drain_claims"])
+            lake.table("drain_claims").overwrite(noted)
+        still_ready = " OR ".join(f"id = {row.id} AND status = '{row.status}'" for row in waiting)
+        active = new_status(iterations.translate_status(_ACTIVE_OF_READY), now)
+        won = {row.id for row in table.update(active, still_ready).select("id").collect()}
+        if won:
+            return [claim for claim in wanted if claim.iteration_id in won]
+    return []
+
+
+def _take_turns(lake: Lake, claims: Sequence[_Claim], dispatch_id: str, first_turn: int) -> None:
+    """Run the jobs of claimed iterations, advance those that succeed, and log every turn."""
+
+    def take(stage: Stage) -> None:
+        turns = {n: claim for n, claim in enumerate(claims, first_turn) if claim.job == stage.job}
+        if not turns:
+            return
+        outcomes = _outcomes(lake, stage, [claim.iteration_id for claim in turns.values()])
+        succeeded = [key for key, outcome in outcomes.items() if outcome.error is None]
+        still_claimed = F.col("id").isin(succeeded) & (F.col("status") == stage.active)
+        lake.table("model_iterations").update(new_status(stage.done), still_claimed)
+        entries = [
+            {"dispatch_id": dispatch_id, "turn": turn, "ended": utc_now()}
+            | {"status": stage.done if claim.iteration_id in succeeded else stage.active}
+            | claim._asdict()
+            | outcomes[claim.iteration_id]._asdict()
+            for turn, claim in turns.items()
+        ]
+        for entry in entries:
+            log.log(logging.WARNING if entry["error"] else logging.INFO, _TURN_MESSAGE, entry)
+        logged = literal_rows(lake.spark, entries, OUTPUT_TABLES["dispatch_turns"])
+        lake.table("dispatch_turns").append(logged)
+
+    concurrently(lake.spark, *(partial(take, stage) for stage in STAGES.values()))
+
+
+def _outcomes(lake: Lake, stage: Stage, ids: Sequence[int]) -> dict[int, _Outcome]:
+    """Run one job for all ``ids``. If it breaks, run it for each alone, to find the culprit."""
     try:
-        work = work or _work(lake, job, [claimed.id])
-        outcome["n_items"] = work.n_items[claimed.id]
-        work.publish(claimed.id)
-        lake.table("model_iterations").update(lambda rows: rows.where(is_claimed), new_status(done))
+        return _run_job(lake, stage, ids)
     except Exception as error:
-        unforeseen = not isinstance(error, IterationFailed)
-        log.error("Iteration %d stays %s: %s", claimed.id, active, error, exc_info=unforeseen)
-        return {**outcome, "error": str(error)}
-    return {**outcome, "status": done}
-
+        log.exception("Could not %s iterations %s", stage.job, ids)
+        if len(ids) == 1:
+            return {ids[0]: _Outcome(0, repr(error))}
+    return dict(chain.from_iterable(_outcomes(lake, stage, [key]).items() for key in ids))
 
-def _log_turn(lake: Lake, outcome: dict, dispatch_id: str, turn: int) -> None:
-    entry = {**outcome, "dispatch_id": dispatch_id, "turn": turn, "ended": utc_now()}
-    rows = literal_rows(lake.spark, [entry], OUTPUT_TABLES["dispatch_turns"])
-    lake.table("dispatch_turns").append(rows)
-
-
-def _work_ahead(lake: Lake, job: str, waiting: Sequence[Row]) -> _Work | None:
-    """The work of all that wait for ``job``; None if it fails, and then each turn does its own."""
-    ids = [ready.id for ready in waiting if ready.job == job]
-    try:
-        return _work(lake, job, ids) if ids else None
-    except Exception:
-        log.exception("Could not %s iterations %s together", job, ids)
-        return None
-
-
-def _work(lake: Lake, job: str, ids: Sequence[int]) -> _Work:
-    chosen = inputs.all_iterations(lake).where(F.col("iteration_id").isin(*ids))
-    chosen = broadcast_if_small(chosen.select("iteration_id", "project_id"))
-    if job == TRAIN.job:
-        trainings = Trainings.of(lake, chosen)
-        items = trainings.gathered.where(IS_EXAMPLE)
-
-        def publish(iteration_id: int) -> None:
-            publish_training(lake, trainings.only(iteration_id), iteration_id)
 
+def _run_job(lake: Lake, stage: Stage, ids: Sequence[int]) -> dict[int, _Outcome]:
+    chosen = inputs.named_iterations(lake, ids)
+    if stage == TRAIN:
+        examples, _, succeeded = run_training(lake, chosen)
+        items = examples.selectExpr("iteration_id", "1 AS n")
     else:
         runs = Runs.of(lake, chosen)
-        blocks = stage(classify_recordings(lake, runs).sortWithinPartitions("iteration_id"))
-        items = blocks.where("is_full")
-
-        def publish(iteration_id: int) -> None:
-            own = blocks.where(inputs.of_iteration(iteration_id))
-            publish_scoring(lake, runs.only(iteration_id), own, iteration_id)
-
-    return _Work(Counter(dict(items.groupBy("iteration_id").count().collect())), publish)
+        _, files = run_scoring(lake, runs, F.col("iteration_id").isin(*ids))
+        items, succeeded = files.selectExpr("iteration_id", "n_full_blocks AS n"), runs.models
+    totals = (
+        items.unionByName(succeeded.selectExpr("iteration_id", "true AS succeeded"), True)
+        .groupBy("iteration_id")
+        .agg(F.expr("zeroifnull(sum(n))"), F.expr("any(succeeded)"))
+    )
+    outcomes = {key: _Outcome(0, str(IterationFailed(key, stage))) for key in ids}
+    for key, n_items, has_succeeded in totals.collect():
+        outcomes[key] = _Outcome(n_items, None if has_succeeded else outcomes[key].error)
+    return outcomes

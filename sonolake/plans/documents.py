@@ -57,7 +57,7 @@ def score_document_audit(spark: SparkSession, data: Data = None) -> DataFrame:
     lake = Lake.of(spark, data)
     audited = materialize(audit_documents(read_documents(inputs.iteration_files(lake))))
     _set_malformed_aside(lake, audited)
-    return audited.drop("path", "well_formed", "content")
+    return audited.drop("path", "modified", "well_formed", "content")
 
 
 def append_model_outputs(spark: SparkSession, data: Data = None) -> DataFrame:

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -11,7 +13,7 @@ from sonolake.models import classifier_of
 from sonolake.models.classifier import Classifier
 from sonolake.operators import catalog, training_sets
 from sonolake.operators.iterations import with_project
-from sonolake.operators.scale import broadcast_if_small, narrow_to
+from sonolake.operators.scale import broadcast_if_small
 from sonolake.sources import saved_models
 from sonolake.sources.uploads import list_uploads
 
@@ -32,8 +34,16 @@ def iterations(lake: Lake, status: str, iteration_id: int | None = None) -> Data
 
     They are all iterations of ``status``, or the one named, whatever its status.
     """
-    chosen = F.col("status") == status if iteration_id is None else of_iteration(iteration_id)
-    return all_iterations(lake).where(chosen).select("iteration_id", "project_id")
+    if iteration_id is not None:
+        return named_iterations(lake, [iteration_id])
+    queued = all_iterations(lake).where(F.col("status") == status)
+    return queued.select("iteration_id", "project_id")
+
+
+def named_iterations(lake: Lake, ids: Sequence[int]) -> DataFrame:
+    """The ``iteration_id`` and ``project_id`` of a few iterations."""
+    named = all_iterations(lake).where(F.col("iteration_id").isin(*ids))
+    return named.select("iteration_id", "project_id")
 
 
 def of_iteration(iteration_id: int | None) -> Column:
@@ -52,11 +62,6 @@ def recordings(lake: Lake, chosen: DataFrame) -> DataFrame:
     return catalog.distinct_recordings(chains(lake), "project_id").join(chosen, "project_id")
 
 
-def files_of(files: DataFrame, wanted: DataFrame) -> DataFrame:
-    """At least those of ``files`` that are the ``full_path`` of a ``wanted`` row."""
-    return narrow_to(files, wanted.selectExpr("full_path AS path"))
-
-
 def uploads(lake: Lake) -> DataFrame:
     """The stored files that training takes as uploads, with ``label_id`` and ``file_name``."""
     return list_uploads(lake.stored_files(paths.UPLOADS_FOLDER)).where("accepted")

@@ -32,6 +32,7 @@ INPUT_TABLES = {
     "stored_files": "path string, modified timestamp_ntz, size_bytes bigint, content binary",
 }
 
+_CLAIM = "iteration_id bigint, job string, queued timestamp_ntz, started timestamp_ntz"
 _MISTAKEN_CLIP = """iteration_id bigint, file_name string, offset_secs double,
     should_be_id bigint, came_out_id bigint"""
 _EXAMPLE = """iteration_id bigint, class_id bigint, clip_name string, source string,
@@ -50,20 +51,20 @@ OUTPUT_TABLES = {
         rms double, first_sample double, audio {AUDIO}""",
     "detection_totals": """iteration_id bigint, label_id bigint, n_rows bigint,
         n_detections bigint, max_probability float""",
-    "dispatch_turns": """dispatch_id string, turn int, iteration_id bigint, job string,
-        status string, n_items bigint, error string, ended timestamp_ntz""",
+    "dispatch_turns": f"""dispatch_id string, turn int, {_CLAIM}, ended timestamp_ntz,
+        status string, n_items bigint, error string""",
+    "drain_claims": _CLAIM,
     "dropped_clips": f"{LABEL_TABLES['labeled_clips']}, reason string",
     "evaluation_reports": """report_path string, iteration_id bigint, modified timestamp_ntz,
         n_errors bigint, accuracy double""",
-    "fixed_length_uploads": """path string, label_id bigint, n_frames_in bigint,
-        n_frames_out bigint, action string, rms double, first_sample double, sample_rate int,
-        samples array<float>""",
+    "fixed_length_uploads": f"""path string, label_id bigint, n_frames_in bigint,
+        n_frames_out bigint, action string, rms double, first_sample double, audio {AUDIO}""",
     "labeling_activity": """project_id bigint, label_id bigint, labeled_on date, n_clips bigint,
         n_certain bigint""",
     "malformed_score_documents": """path string, iteration_id bigint, file_name string,
         content binary""",
-    "mono_signals": """path string, block_ix bigint, sample_rate int, channels int,
-        n_frames bigint, rms double, peak double, samples array<float>""",
+    "mono_signals": f"""path string, block_ix bigint, channels int, n_frames bigint, rms double,
+        peak double, audio {AUDIO}""",
     "predictions": f"{_EXAMPLE}, subset string, came_out_id bigint",
     "quarantined_outputs": INPUT_TABLES["model_outputs"],
     "recording_headers": """path string, status string, sample_rate int, channels int, bits int,

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from sonolake.operators.scale import measure
 from sonolake.runtime import no_rows
 from sonolake.schemas import schema_of
-from sonolake.sinks.tables import Batch, Transform
+from sonolake.sinks.tables import Batch, Transform, pick, without_keys
 from sonolake.sources.database import Database
 from sonolake.sources.tables import conform
 
@@ -73,7 +73,7 @@ class DatabaseTable:
         """Add the rows whose ``key`` the table lacks. All of them must meet ``within``."""
         present = self.read().where(within)
         if not present.isEmpty():
-            rows = rows.join(present, list(key), "left_anti")
+            rows = without_keys(rows, present, key)
         return self._insert(rows)
 
     def replace(self, keys: DataFrame, rows: DataFrame) -> DataFrame:
@@ -81,15 +81,20 @@ class DatabaseTable:
         with self._stage(keys, keys.columns) as gone:
             return self._insert(rows, deleting=self._matches(gone, keys.columns))
 
-    def update(self, matching: Transform, values: Mapping[str, Column]) -> DataFrame:
-        """Set columns in the rows that ``matching`` picks from a table with a unique ``id``.
+    def update(
+        self,
+        values: Mapping[str, Column],
+        where: Column | str = "true",
+        using: DataFrame | None = None,
+    ) -> DataFrame:
+        """Set columns in the rows that meet a condition and, if it is given, join ``using``.
 
         If someone changes these columns after the rows are picked, they are picked anew. Returns
         the ``id`` and the new values of the changed rows.
         """
         for _ in range(UPDATE_ATTEMPTS):
             new = [value.alias(f"new_{name}") for name, value in values.items()]
-            rows = matching(self.read()).select("id", *values, *new)
+            rows = pick(self.read(), where, using).select("id", *values, *new)
             with (
                 self._stage(rows, ["id", *values, *values]) as staged,
                 self._database.transaction(self._spark) as statement,

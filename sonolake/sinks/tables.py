@@ -146,14 +146,20 @@ class Table:
         self._log.commit(lambda commit: _with_upsert(commit, name, key))
         return self._written("added", name)
 
-    def update(self, matching: Transform, values: Mapping[str, Column]) -> DataFrame:
-        """Set columns in the rows that ``matching`` picks from a table with a unique ``id``.
+    def update(
+        self,
+        values: Mapping[str, Column],
+        where: Column | str = "true",
+        using: DataFrame | None = None,
+    ) -> DataFrame:
+        """Set columns in the rows that meet a condition, in a table with a unique ``id``.
 
+        With ``using``, only rows whose ``id`` it has are set, and ``values`` may use its columns.
         If another writer comes between the picking and the setting, the rows are picked anew.
         """
 
         def change(commit: dict) -> dict:
-            rows = matching(self._current(commit)).withColumns(dict(values))
+            rows = pick(self._current(commit), where, using).withColumns(dict(values))
             return _with_upsert(commit, self._write_rows("added", rows), ["id"])
 
         return self._written("added", self._log.commit(change)["changes"][-1]["name"])
@@ -214,6 +220,11 @@ class Table:
         return f"{self._folder}/{area}/change={name}"
 
 
+def pick(rows: DataFrame, where: Column | str, using: DataFrame | None) -> DataFrame:
+    """The rows that an update sets."""
+    return (rows if using is None else rows.join(using, "id")).where(where)
+
+
 def without_keys(rows: DataFrame, others: DataFrame, key: Sequence[str]) -> DataFrame:
     """The ``rows`` whose ``key`` is not among ``others``; null equals null."""
     same_key = F.expr(" AND ".join(f"new.{column} <=> old.{column}" for column in key))

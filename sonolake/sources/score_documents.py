@@ -31,20 +31,23 @@ def read_documents(files: DataFrame, iterations: DataFrame | None = None) -> Dat
     """
     documents = files.where(is_score_document()).select(
         "path",
+        "modified",
         paths.iteration_of(_NAME).alias("iteration_id"),
         F.regexp_extract("path", rf"(?s)/{_NAME}\z", 1).alias("file_name"),
         "content",
     )
     if iterations is not None:
         documents = documents.join(iterations, "iteration_id", "left_semi")
+    is_array_of_objects = F.expr("(complete AND forall(value, block -> block IS NOT NULL)) IS TRUE")
     lost_a_list = F.expr("exists(value, block -> block.scores IS NULL)")
+    blocks = F.when(lost_a_list, _parse_entry_by_entry()).otherwise(F.col("value"))
     return (
         spread(documents, files, "path")
         .select("*", parse_whole_json(utf8_text("content"), DOCUMENT_SCHEMA))
-        .withColumn("well_formed", F.expr("(complete AND forall(value, b -> b IS NOT NULL)) IS TRUE"))
-        .withColumn("blocks", F.when(lost_a_list, _parse_entry_by_entry()).otherwise(F.col("value")))
+        .withColumns({"well_formed": is_array_of_objects, "blocks": blocks})
         .selectExpr(
             "path",
+            "modified",
             "iteration_id",
             "file_name",
             "well_formed",

@@ -38,7 +38,7 @@ def stream_score_recordings(spark: SparkSession, data: Data = None) -> DataFrame
         scores = scoring.one_row_per_class(classified)
         outputs = scoring.to_outputs(scores, lake.settings)
         extents = scoring.extents_of_blocks(classified)
-        status = scoring.file_status(runs.recordings, extents, runs.models, only_stored=True)
+        status = scoring.file_status(runs.recordings.rows, extents, runs.models, only_stored=True)
         concurrently(
             spark,
             lambda: lake.table("model_outputs").append(outputs, batch),
@@ -59,7 +59,7 @@ def stream_publish_scores(spark: SparkSession, data: Data = None) -> DataFrame:
     lake = Lake.of(spark, data)
 
     def publish(files: DataFrame, _: Batch) -> None:
-        documents = materialize(read_documents(_latest_deliveries(files)))
+        documents = materialize(_latest_deliveries(read_documents(files), "path"))
         replaced = documents.where("well_formed").select(RECORDING_KEY)
         outputs = scoring.to_outputs(flatten_scores(documents), lake.settings)
         malformed = documents.where("NOT well_formed")
@@ -88,7 +88,7 @@ def stream_evaluation_reports(spark: SparkSession, data: Data = None) -> DataFra
         return per_iteration.agg(F.expr("count(*) AS n_reports"), *newest)
 
     def publish(files: DataFrame, _: Batch) -> None:
-        arrived = materialize(reports.read_reports(_latest_deliveries(files)))
+        arrived = materialize(_latest_deliveries(reports.read_reports(files), "report_path"))
         totals = reports.totals(arrived).withColumnRenamed("n_listed", "n_errors")
         lake.table("evaluation_reports").upsert(totals, ["report_path"])
         newest = arrived.join(current(), "report_path", "left_semi")
@@ -99,7 +99,7 @@ def stream_evaluation_reports(spark: SparkSession, data: Data = None) -> DataFra
     return current()
 
 
-def _latest_deliveries(files: DataFrame) -> DataFrame:
+def _latest_deliveries(files: DataFrame, path: str) -> DataFrame:
     """Each file of a batch once, as it was modified last."""
-    latest = "row_number() OVER (PARTITION BY path ORDER BY modified DESC)"
-    return files.withColumn("delivery", F.expr(latest)).where("delivery = 1")
+    latest = F.expr(f"row_number() OVER (PARTITION BY {path} ORDER BY modified DESC)")
+    return files.withColumn("delivery", latest).where("delivery = 1").drop("delivery")

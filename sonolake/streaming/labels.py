@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from sonolake.functions.numbers import canonical
 from sonolake.lake import Data, Lake
-from sonolake.operators.scale import broadcast_if_small, materialize
+from sonolake.operators.scale import broadcast_if_small
 from sonolake.plans import extraction, inputs
 from sonolake.runtime import concurrently
 from sonolake.sinks.tables import Batch
@@ -23,7 +23,7 @@ def stream_extract_clips(spark: SparkSession, data: Data = None) -> DataFrame:
     lake = Lake.of(spark, data)
 
     def extract(clips: DataFrame, batch: Batch) -> None:
-        manifest = materialize(extraction.clips_to_extract(lake, clips, inputs.chains(lake)))
+        manifest = extraction.clips_to_extract(lake, clips, inputs.chains(lake))
         cuts = extraction.write_clips(lake, manifest, present=lake.read("clip_files"))
         failures = extraction.with_outcomes(manifest, cuts).where("status != 'ok'")
         concurrently(
