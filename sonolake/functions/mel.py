@@ -62,7 +62,7 @@ def band_levels(audio: Audio, seconds: float) -> np.ndarray:
     terms, bands = _step_spectra(audio, seconds)
     power = np.vecdot(terms[bands.left], terms[bands.right]) @ bands.of_products
     n_terms, n_reached = bands.of_squares.shape
-    power[:n_reached] += np.einsum("ts,ts->t", terms[:n_terms], terms[:n_terms]) @ bands.of_squares
+    power[:n_reached] += np.einsum("ts,ts->t", terms, terms)[:n_terms] @ bands.of_squares
     return decibels(power / terms.shape[1])
 
 
@@ -108,18 +108,20 @@ def _coarse_transform(hop: int) -> tuple[np.ndarray, _Bands]:
     """
     n_inside = hop * STEP_SAMPLES // HOP_SAMPLES
     top_bin = n_inside / 2 / _OVERSAMPLING
-    pitches = top_bin * np.sin(np.linspace(0, np.pi / 2, n_inside + _MARGIN))
+    n_near = 2 * (int(top_bin) + _NEAR_BINS)
+    fine = np.arange(STEP_SAMPLES) / STEP_SAMPLES
+    coarse = np.arange(-_MARGIN, n_inside + _MARGIN + 1) / n_inside
 
-    def tones(share_of_step: np.ndarray) -> np.ndarray:
-        phases = 2 * np.pi * np.outer(pitches, share_of_step)
+    def tones(n_pitches: int, shares_of_step: np.ndarray) -> np.ndarray:
+        bins = top_bin * np.sin(np.linspace(0, np.pi / 2, n_pitches))
+        phases = 2 * np.pi * np.outer(bins, shares_of_step)
         return np.vstack([np.cos(phases), np.sin(phases)])
 
-    n_near = 2 * (int(top_bin) + _NEAR_BINS)
-    near, far = np.hsplit(_spectra(tones(np.arange(STEP_SAMPLES) / STEP_SAMPLES)), [n_near])
-    coarse = tones(np.arange(-_MARGIN, n_inside + _MARGIN + 1) / n_inside)
-    _, strengths, shapes = np.linalg.svd(far, full_matrices=False)
+    _, strengths, shapes = np.linalg.svd(_spectra(tones(24, fine))[:, n_near:], False)
     shapes = shapes[strengths > 1e-13]
-    transform = np.linalg.lstsq(coarse, np.hstack([near, far @ shapes.T]))[0].T.copy()
+    near, far = np.hsplit(_spectra(tones(n_inside, fine)), [n_near])
+    wanted = np.hstack([near, far @ shapes.T])
+    transform = np.linalg.lstsq(tones(n_inside, coarse), wanted)[0].T.copy()
     left, right = np.triu_indices(len(shapes))
     of_products = shapes[left] * shapes[right] @ _TRIANGLES[n_near:]
     of_products[left != right] *= 2

@@ -29,7 +29,7 @@ _IS_USABLE = f"""complete AND size(value.classes) > 0
 
 def parse_models(model_files: DataFrame) -> DataFrame:
     """Each file's ``model``, with its classes in the file's order, and whether it is ``usable``."""
-    parsed = model_files.select("iteration_id", parse_whole_json(utf8_text("content"), MODEL_SCHEMA))
+    parsed = model_files.select("*", parse_whole_json(utf8_text("content"), MODEL_SCHEMA))
     return parsed.selectExpr("iteration_id", "value AS model", f"({_IS_USABLE}) IS TRUE AS usable")
 
 

@@ -63,7 +63,11 @@ def merge_events(detections: DataFrame) -> DataFrame:
     keys = ["iteration_id", "file_name", "label_id"]
     windows = detections.selectExpr(*keys, *_WINDOW_BOUNDS, "1L AS n", "probability AS peak")
     return merge_intervals(windows, keys).selectExpr(
-        *keys, "start AS start_secs", "end AS end_secs", "n AS n_windows", "peak AS peak_probability"
+        *keys,
+        "start AS start_secs",
+        "end AS end_secs",
+        "n AS n_windows",
+        "peak AS peak_probability",
     )
 
 

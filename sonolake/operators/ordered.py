@@ -16,6 +16,9 @@ from sonolake.operators.scale import materialize
 
 # The stretch of a recording that one task sorts.
 BUCKET_SECS = 1200
+# One task may sort this many rows, or the edges of this many buckets.
+ROWS_PER_SORT = 2_000_000
+WIDENING = 1000
 
 
 def bucket_of(seconds: str) -> Column:
@@ -87,21 +90,27 @@ def with_earliest_open(
     )
 
 
-def merge_intervals(intervals: DataFrame, keys: Sequence[str]) -> DataFrame:
+def merge_intervals(
+    intervals: DataFrame, keys: Sequence[str], bucket_secs: float = BUCKET_SECS
+) -> DataFrame:
     """Merge the intervals (``start``, ``end``) of each key that touch or overlap.
 
     Their column ``n`` is added up, and of ``peak`` the greatest is kept. Intervals are merged
     within buckets first. Only what then reaches into another bucket, or might be reached from one,
-    is merged again over the whole key.
+    is merged again: over the whole key if that is sure to be few, else in far wider buckets.
     """
-    overhang = Observation()
-    runs = _merge_sorted(intervals.withColumn("bucket", bucket_of("start")), [*keys, "bucket"])
-    furthest = F.expr(f"max(end - (bucket + 1D) * {BUCKET_SECS}) AS secs")
-    runs = materialize(runs.observe(overhang, furthest))
-    reaches_out = bucket_of("end") > F.col("bucket")
-    may_be_reached = F.expr(f"start - double(bucket) * {BUCKET_SECS}") <= overhang.get["secs"]
-    at_edge = reaches_out | may_be_reached
-    return runs.where(~at_edge).drop("bucket").unionByName(_merge_sorted(runs.where(at_edge), keys))
+    seen = Observation()
+    bucket = F.expr(f"start - pmod(start, {bucket_secs}D)")
+    beyond = F.expr(f"end - (bucket + {bucket_secs}D)")
+    runs = _merge_sorted(intervals.withColumn("bucket", bucket), [*keys, "bucket"])
+    totals = F.max(beyond).alias("overhang"), F.expr("max(bucket) - min(bucket) AS extent")
+    runs = materialize(runs.observe(seen, F.expr("count(*) AS n"), *totals))
+    at_edge = (beyond >= 0) | (F.expr("start - bucket") <= seen.get["overhang"])
+    if seen.get["n"] > ROWS_PER_SORT and seen.get["extent"] > bucket_secs * WIDENING:
+        joined = merge_intervals(runs.where(at_edge), keys, bucket_secs * WIDENING)
+    else:
+        joined = _merge_sorted(runs.where(at_edge), keys)
+    return runs.where(~at_edge).drop("bucket").unionByName(joined)
 
 
 def _merge_sorted(intervals: DataFrame, keys: Sequence[str]) -> DataFrame:

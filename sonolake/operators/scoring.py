@@ -73,7 +73,7 @@ def with_best_class(classified: DataFrame, name: str) -> DataFrame:
 
 
 def is_detected(threshold: float) -> Column:
-    """Whether ``probability`` reaches the threshold. NaN does not, though Spark sorts it highest."""
+    """Whether ``probability`` reaches the threshold. NaN does not, though Spark sorts it last."""
     return (F.col("probability") >= threshold) & ~F.isnan("probability")
 
 

@@ -70,7 +70,8 @@ def read_starts(files: DataFrame, seconds: float) -> DataFrame:
             length = signals.frames_in(seconds, wav.sample_rate)
             yield {"file_frames": wav.n_frames, "audio": wav.audio(0, length)}
 
-    return spread(_map_recordings(files, start, f"file_frames bigint, audio {AUDIO}"), files, "path")
+    starts = _map_recordings(files, start, f"file_frames bigint, audio {AUDIO}")
+    return spread(starts, files, "path")
 
 
 def split_blocks(files: DataFrame, block_secs: float, *, every_file: bool = False) -> DataFrame:
@@ -140,25 +141,28 @@ def cut_clips(
         "true AS is_stored",
         "explode(sequence(0, n_copies - 1)) AS copy",
     )
-    clip_frames = audio.frames_in(clip_secs, F.col("audio.sample_rate"))
-    frames_left = F.expr("file_frames - start_frame")
-    n_frames = F.when(~F.expr(whole) & (clip_frames < frames_left), clip_frames).otherwise(frames_left)
-    clip = audio.slice_frames(F.col("audio"), F.expr("start_frame - first_frame"), F.col("n_frames"))
-    return (
+    paired = (
         located.rows.join(spans.for_join.where("n_copies > 1"), ["source_path", "span"], "left")
         .withColumn("copy", F.pmod(F.xxhash64(*places.columns), F.expr("coalesce(n_copies, 1)")))
         .join(copies.hint("merge"), ["source_path", "span", "copy"], "left")
-        .selectExpr(
-            "*",
-            f"IF({whole}, 0, try_cast(offset_secs * audio.sample_rate AS bigint)) AS start",
-            """CASE WHEN is_stored IS NULL THEN 'missing' WHEN audio IS NULL THEN 'unreadable'
-                WHEN start >= 0 AND start <= file_frames THEN 'ok' ELSE 'bad_offset' END AS status""",
-            "CASE WHEN status = 'ok' THEN start END AS start_frame",
-        )
-        .withColumn("n_frames", n_frames)
-        .withColumn("audio", F.when(F.col("status") == "ok", clip))
-        .select(*places.columns, "status", "start_frame", "n_frames", "audio")
     )
+    sliced = _slice_spans(paired, clip_secs, whole)
+    return sliced.select(*places.columns, "status", "start_frame", "n_frames", "audio")
+
+
+def _slice_spans(paired: DataFrame, clip_secs: float, whole: str) -> DataFrame:
+    """Reduce the span that each place has joined, if any, to the place's own clip."""
+    clip_frames = F.when(~F.expr(whole), audio.frames_in(clip_secs, F.col("audio.sample_rate")))
+    n_frames = F.least(clip_frames, F.expr("file_frames - start_frame"))
+    clip = audio.slice_frames(F.col("audio"), F.expr("start_frame - first_frame"), n_frames)
+    is_ok = F.col("status") == "ok"
+    return paired.selectExpr(
+        "*",
+        f"IF({whole}, 0, try_cast(offset_secs * audio.sample_rate AS bigint)) AS start",
+        """CASE WHEN is_stored IS NULL THEN 'missing' WHEN audio IS NULL THEN 'unreadable'
+            WHEN start >= 0 AND start <= file_frames THEN 'ok' ELSE 'bad_offset' END AS status""",
+        "CASE WHEN status = 'ok' THEN start END AS start_frame",
+    ).withColumns({"n_frames": F.when(is_ok, n_frames), "audio": F.when(is_ok, clip)})
 
 
 def _read_spans(files: DataFrame, spans: Measured, clip_secs: float) -> DataFrame:

@@ -38,7 +38,8 @@ def flag_combinations(classes: DataFrame) -> DataFrame:
     return (
         pairs.join(labels.drop("moves_on"), ["iteration_id", "label_id"])
         .join(targets, ["iteration_id", "class_id"], "left")
-        .selectExpr("* EXCEPT (moves_on)", "class_id != label_id AND moves_on IS TRUE AS is_chained")
+        .withColumn("is_chained", F.expr("class_id != label_id AND moves_on IS TRUE"))
+        .drop("moves_on")
     )
 
 
@@ -71,7 +72,7 @@ def count_class_clips(
 
 
 def certain_clips(labeled_clips: DataFrame) -> DataFrame:
-    """The clips fit for training, with their ``clip_name``, ``<label>-<recording>-<offset>.wav``."""
+    """The certain clips, each with a ``clip_name`` ``<label>-<recording>-<offset>.wav``."""
     name = F.concat(F.expr("label_id || '-'"), paths.clip_file_name("file_name", "offset_secs"))
     return labeled_clips.where("certain").select(
         "label_id", "file_name", "offset_secs", name.alias("clip_name")
@@ -113,7 +114,7 @@ def choose_examples(cuts: DataFrame) -> DataFrame:
     Of several usable sources of one name an upload beats a clip, and then the smallest path wins.
     """
     # A source that failed is alone in its group, and so is kept.
-    failed_source = F.expr("CASE WHEN status != 'ok' THEN (source_path, file_name, offset_secs) END")
+    failed_source = F.expr("IF(status != 'ok', (source_path, file_name, offset_secs), NULL)")
     preference = Window.partitionBy(*EXAMPLE_KEY, failed_source).orderBy(
         F.expr("source != 'upload'"), "source_path", "file_name"
     )

@@ -124,7 +124,7 @@ def external_upload_counts(spark: SparkSession, data: Data = None) -> DataFrame:
 
 
 def training_class_counts(spark: SparkSession, data: Data = None) -> DataFrame:
-    """Count each class's distinct clips for every iteration, to judge whether it can be trained."""
+    """Count each class's distinct clips for every iteration, to show whether it can be trained."""
     lake = Lake.of(spark, data)
     classes = training_sets.label_classes(lake.read("model_labels"))
     return training_sets.count_class_clips(

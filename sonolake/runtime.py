@@ -115,4 +115,5 @@ def literal_rows(spark: SparkSession, rows: Iterable[Mapping], columns: str) ->
 
 def no_rows(spark: SparkSession, schema: StructType | str) -> DataFrame:
     """A frame that Spark knows to be empty, so that joins and unions with it cost nothing."""
+    schema = StructType.fromDDL(schema) if isinstance(schema, str) else schema
     return spark.range(1).limit(0).select(F.lit(None).cast(schema).alias("row")).select("row.*")

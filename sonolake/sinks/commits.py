@@ -8,7 +8,7 @@ import tempfile
 import uuid
 from bisect import bisect_left
 from collections.abc import Callable
-from contextlib import closing
+from contextlib import closing, suppress
 
 from py4j.java_gateway import JavaObject
 from py4j.protocol import Py4JJavaError
@@ -68,12 +68,14 @@ class CommitLog:
         """Create a commit file whole; False if it exists already."""
         target = self._file(version)
         if self._filesystem.getScheme() == "file":
-            return _link_new_file(target.toUri().getPath(), content)
+            # A mount that has no hard links is left with the rename below.
+            with suppress(OSError):
+                return _link_new_file(target.toUri().getPath(), content)
         staged = self._file(f"staged-{uuid.uuid4().hex}")
         with closing(self._filesystem.create(staged)) as file:
             file.write(content)
         try:
-            if self._filesystem.rename(staged, target):
+            if not self._filesystem.exists(target) and self._filesystem.rename(staged, target):
                 return True
         except Py4JJavaError:
             if not self._filesystem.exists(target):

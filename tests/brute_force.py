@@ -14,6 +14,8 @@ from typing import NamedTuple
 import numpy as np
 import pyarrow.parquet as pq
 
+from tests.support import fits_a_folder
+
 EDGES = 700 * (np.exp(np.linspace(0, math.log(1 + 12_000 / 700), 98)) - 1)
 
 
@@ -169,6 +171,13 @@ class BruteForce:
     def files(self) -> dict[str, bytes]:
         return {row.path: row.content for row in self.table("stored_files")}
 
+    def write_store(self, root: Path) -> None:
+        """Write the stored files into a folder."""
+        for path, content in self.files.items():
+            if fits_a_folder(path, content):
+                (root / path[1:]).parent.mkdir(parents=True, exist_ok=True)
+                (root / path[1:]).write_bytes(content)
+
     @cached_property
     def sounds(self) -> dict[str, Sound]:
         parsed = {path: parse_wav(content) for path, content in self.files.items()}

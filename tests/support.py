@@ -5,23 +5,54 @@ from __future__ import annotations
 import math
 import struct
 import uuid
-from collections.abc import Iterable, Mapping, Sequence
+from collections.abc import Callable, Iterable, Mapping, Sequence
+from contextlib import contextmanager
+from itertools import count
 from pathlib import Path
+from unittest.mock import patch
 
+import duckdb
 import numpy as np
 import pyarrow as pa
 import pyarrow.parquet as pq
-from pyspark.sql import DataFrame
+import pytest
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 
 from sonolake import Lake
+from sonolake.plain_sql import statements
 from sonolake.schemas import INPUT_TABLES, schema_of
+from sonolake.sinks.commits import CommitLog
 
 
 class Stopped(BaseException):
     """Stands for the end of the application in the middle of a job; nothing catches it."""
 
 
+@contextmanager
+def stopping_at(owner: object, name: str, when: Callable[..., object] = lambda *_: True):
+    """Expect the block to be stopped just before the first call of a function that fits."""
+    original = getattr(owner, name)
+
+    def stop_or_call(*args, **kwargs):
+        if when(*args):
+            raise Stopped
+        return original(*args, **kwargs)
+
+    with patch.object(owner, name, stop_or_call), pytest.raises(Stopped):
+        yield
+
+
+def stopping_before_commit(table: str, skipped: int = 0):
+    """Expect the block to be stopped when a table's files are written but do not count yet."""
+    commits = count()
+
+    def is_due(log: CommitLog, *_) -> bool:
+        return f"/{table}/" in log._file(0).toString() and next(commits) == skipped
+
+    return stopping_at(CommitLog, "_create", is_due)
+
+
 def add_rows(folder: Path, table: str, rows: Iterable[Sequence]) -> None:
     """Add one Parquet file to a table."""
     schema = to_arrow_schema(schema_of(table))
@@ -41,6 +72,12 @@ def output_folder(lake: Lake) -> Path:
     return Path(lake.output.removeprefix("file:"))
 
 
+def fits_a_folder(path: str, content: bytes) -> bool:
+    """Whether a stored file can lie in a folder and be listed there by Spark."""
+    name = Path(path).name
+    return bool(content) and len(name.encode()) < 256 and not name.startswith(".")
+
+
 def chunk(kind: bytes, body: bytes) -> bytes:
     return kind + struct.pack("<I", len(body)) + body + b"\0" * (len(body) % 2)
 
@@ -60,6 +97,30 @@ def tone(hertz: float, seconds: float, rate: int, level: float = 0.4) -> np.ndar
     return level * np.sin(2 * np.pi * hertz * np.arange(int(seconds * rate)) / rate)
 
 
+def run_sql(tables: Path, job: str) -> pa.Table:
+    """The result of a job's plain SQL statement."""
+    with duckdb.connect() as connection:
+        for name in INPUT_TABLES:
+            connection.from_arrow(pq.read_table(tables / f"{name}.parquet")).create(name)
+        return connection.sql(statements()[job]).to_arrow_table()
+
+
+@contextmanager
+def configured(spark: SparkSession, conf: Mapping[str, str]):
+    """Give the session further settings for the length of the block."""
+    for key, value in conf.items():
+        spark.conf.set(key, value)
+    try:
+        yield
+    finally:
+        for key in conf:
+            spark.conf.unset(key)
+
+
+def statuses(lake: Lake) -> dict[int, str]:
+    return dict(rows_of(lake.read("model_iterations").select("id", "status")))
+
+
 def rows_of(result: DataFrame | pa.Table | Iterable[Sequence]) -> list[tuple]:
     if isinstance(result, DataFrame):
         result = result.toArrow()
