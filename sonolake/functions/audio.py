@@ -11,7 +11,7 @@ import numpy as np
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from sonolake.functions import mel, signals
+from sonolake.functions import mel, resampling, signals
 from sonolake.functions.signals import MODEL_RATE, Audio
 from sonolake.functions.udfs import value_udf
 from sonolake.schemas import AUDIO
@@ -81,17 +81,15 @@ def resampled(audio: Column | str, *, with_samples: bool = True) -> Column:
     """
 
     def resample(value: Audio) -> dict:
-        rate, signal = value["sample_rate"], signals.mono(value).astype(np.float32)
-        n_in = len(signal)
-        if rate != MODEL_RATE and n_in:
-            signal = signals.resample(signal, math.ceil(n_in * MODEL_RATE / rate))
+        rate, source = value["sample_rate"], signals.mono(value)
+        n_in, signal = len(source), resampling.to_model_rate(source, rate)
         result = {"n_out": len(signal), "samples": signal}
         if n_in >= rate:
-            power = signals.component_power(signal)
-            in_band = power[: math.ceil(2 * n_in * min(rate, MODEL_RATE) / (5 * rate))]
-            images = power[3 * n_in // 5 + 1 :]
+            wanted = resampling.component_power(signal, 3 * n_in // 5 + 1)
+            in_band = wanted[: math.ceil(2 * n_in * min(rate, MODEL_RATE) / (5 * rate))]
+            total = signals.rms(signal) ** 2
             result["band_rms"] = math.sqrt(in_band.sum())
-            result["image_share"] = float(images.sum() / (power.sum() or 1.0))
+            result["image_share"] = max(1 - float(wanted.sum()) / total, 0.0) if total else 0.0
         return result
 
     returns = "n_out bigint, band_rms double, image_share double"

@@ -59,16 +59,10 @@ def from_mono(signal: np.ndarray, rate: int) -> Audio:
 
 
 def resample(signal: np.ndarray, n_out: int) -> np.ndarray:
-    """The same stretch of time in ``n_out`` samples.
+    """The same stretch of time in ``n_out`` samples, made of its ``kept_components``."""
+    return np.fft.irfft(kept_components(signal, n_out), n_out, norm="forward")
 
-    Fourier components strictly below half the lower rate keep amplitude and phase; the rest go.
-    """
-    n_kept = (min(len(signal), n_out) + 1) // 2
-    return np.fft.irfft(np.fft.rfft(signal, norm="forward")[:n_kept], n_out, norm="forward")
 
-
-def component_power(signal: np.ndarray) -> np.ndarray:
-    """What each Fourier component, from 0 Hz up, adds to the signal's mean square."""
-    power = np.abs(np.fft.rfft(signal, norm="forward")) ** 2
-    power[1 : (len(signal) + 1) // 2] *= 2
-    return power
+def kept_components(signal: np.ndarray, n_out: int) -> np.ndarray:
+    """The Fourier components strictly below half the lower of the old and the new rate."""
+    return np.fft.rfft(signal, norm="forward")[: (min(len(signal), n_out) + 1) // 2]

@@ -5,6 +5,7 @@ from __future__ import annotations
 from collections.abc import Callable, Iterator
 from typing import Any
 
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
@@ -24,6 +25,7 @@ def value_udf(compute: Callable[[Any], object], returns: str) -> Callable[[Colum
     arrow_type = to_arrow_type(spark_type)
 
     def apply(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        _keep_freed_memory()
         for batch in batches:
             for start in range(0, len(batch), _ROWS_PER_RESULT_BATCH):
                 values = batch.slice(start, _ROWS_PER_RESULT_BATCH).to_pylist()
@@ -32,3 +34,8 @@ def value_udf(compute: Callable[[Any], object], returns: str) -> Callable[[Colum
 
     apply.__name__ = compute.__name__
     return F.arrow_udf(apply, spark_type)
+
+
+def _keep_freed_memory() -> None:
+    """Once a block this large is freed, glibc reuses smaller ones instead of mapping them anew."""
+    np.empty(30 << 20, np.uint8)

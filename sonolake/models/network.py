@@ -86,13 +86,13 @@ class Network:
         probabilities, pooled, passes = self._forward(inputs)
         error = (probabilities - (labels[:, None] == self.classes)) / len(labels)
         error = error.astype(pooled.dtype)
-        gradients = _layer_gradient(pooled, error)
+        gradients = [(pooled.T @ error).ravel(), error.sum(axis=0)]
         if passes:
             n, steps, bands, channels = passes[-1][1].shape
             error = (error @ self._matrices[-1][:-1].T).reshape(n, 1, bands, channels) / steps
         for ix, (patches, active) in reversed(list(enumerate(passes))):
-            error = (error * (active > 0)).reshape(len(patches), -1)
-            gradients = _layer_gradient(patches, error) + gradients
+            error = (error * (active > 0)).reshape(*patches.shape[:2], -1)
+            gradients = _filter_gradient(patches, error) + gradients
             if ix:
                 below = (error @ self._matrices[ix][:-1].T).reshape(*active.shape[:3], -1)
                 error = _from_patches(below, *self.convolutions[ix, :2], passes[ix - 1][1].shape)
@@ -105,10 +105,11 @@ class Network:
         for ix, matrix in enumerate(filters):
             if ix:
                 values = _to_patches(values, *self.convolutions[ix, :2])
-            patches = values.reshape(-1, len(matrix) - 1)
+            patches = values.reshape(len(values), -1, len(matrix) - 1)
             values = (patches @ matrix[:-1]).reshape(*values.shape[:3], -1)
-            values += np.tile(matrix[-1], (*values.shape[1:3], 1))
-            values *= values > 0
+            bias = np.tile(matrix[-1], (*values.shape[1:3], 1))
+            values += bias
+            np.maximum(values, np.zeros_like(bias), out=values)
             passes.append((patches, values))
         pooled = values.reshape(*values.shape[:2], -1).mean(axis=1)
         logits = (pooled @ last[:-1] + last[-1]).astype(np.float64)
@@ -132,8 +133,10 @@ def _shapes(convolutions: np.ndarray, n_bands: int, n_classes: int) -> list[tupl
     return [*shapes, (n_bands * channels + 1, n_classes)]
 
 
-def _layer_gradient(inputs: np.ndarray, error: np.ndarray) -> list[np.ndarray]:
-    return [(inputs.T @ error).ravel(), np.ones(len(error), error.dtype) @ error]
+def _filter_gradient(patches: np.ndarray, error: np.ndarray) -> list[np.ndarray]:
+    """Taken example by example, as products of small matrices are the fastest."""
+    of_bias = np.ones(error.shape[1], error.dtype) @ error
+    return [(error.mT @ patches).sum(axis=0).T.ravel(), of_bias.sum(axis=0)]
 
 
 def _to_patches(values: np.ndarray, steps: int, bands: int) -> np.ndarray:

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from sonolake.functions import paths
-from sonolake.operators.scale import broadcast_if_small
+from sonolake.operators.scale import look_up, measure
 
 
 def chain_to_projects(
@@ -95,7 +95,7 @@ def dropped_clips(
         WHEN NOT has_project THEN 'no_project'
     END AS reason"""
     return (
-        labeled_clips.join(broadcast_if_small(reached), "file_name", "left")
+        look_up(labeled_clips, measure(reached), ["file_name"], "left")
         .join(sound_labels.selectExpr("id AS label_id", "true AS has_label"), "label_id", "left")
         .join(annotators.selectExpr("id AS user_id", "true AS has_annotator"), "user_id", "left")
         .selectExpr(*labeled_clips.columns, reason)

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from sonolake.functions.numbers import is_finite
 from sonolake.operators.ordered import bucket_of, merge_intervals, with_earliest_open
-from sonolake.operators.scale import broadcast_if_small
+from sonolake.operators.scale import look_up, measure
 
 DETECTION_KEY = ("iteration_id", "file_name", "offset_secs", "label_id")
 
@@ -142,12 +142,10 @@ def recall_of_clips(class_clips: DataFrame, outputs: DataFrame, clip_secs: float
     )
     scope = [*recording, "own", "scope"]
     reach = probes.groupBy(scope).agg(F.expr("min(middle) AS first"), F.expr("max(middle) AS last"))
-    windows = (
-        outputs.where(is_valid_output())
-        .selectExpr(*recording, *_WINDOW_BOUNDS, in_both_scopes("label_id"))
-        .join(broadcast_if_small(reach), scope)
-        .where("start <= last AND end > first")
+    windows = outputs.where(is_valid_output()).selectExpr(
+        *recording, "offset_secs", *_WINDOW_BOUNDS, in_both_scopes("label_id")
     )
+    windows = look_up(windows, measure(reach), scope).where("start <= last AND end > first")
     return (
         with_earliest_open(probes, windows, scope, "middle")
         .groupBy("iteration_id", "class_id")
@@ -171,10 +169,9 @@ def compare_runs(pairs: DataFrame, outputs: DataFrame) -> DataFrame:
     Each row is assigned to the pairs it takes part in, so one aggregation replaces a self-join.
     """
     sides = pairs.selectExpr("*", "explode(array(iteration_id, previous_id)) AS side")
+    rows = outputs.where(is_valid_output()).withColumnRenamed("iteration_id", "side")
     return (
-        outputs.where(is_valid_output())
-        .withColumnRenamed("iteration_id", "side")
-        .join(broadcast_if_small(sides), "side")
+        look_up(rows, measure(sides), ["side"])
         .groupBy(*pairs.columns, "label_id", "file_name", "offset_secs")
         .agg(F.expr("any(side = iteration_id) AS new"), F.expr("any(side = previous_id) AS old"))
         .groupBy(*pairs.columns, "label_id")

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import math
 import uuid
+from collections.abc import Sequence
 from operator import itemgetter
 from typing import NamedTuple
 
@@ -21,6 +22,8 @@ from sonolake.storage import hadoop_path
 BROADCAST_BYTES = 64 << 20
 # With this many scan tasks per core, uneven tasks average out without a shuffle.
 BALANCED_TASKS_PER_CORE = 4
+# The tasks over which a salted join spreads each key.
+SALTS = 16
 
 
 class Measured(NamedTuple):
@@ -79,6 +82,20 @@ def broadcast_if_small(rows: DataFrame) -> DataFrame:
     return measure(rows).for_join
 
 
+def look_up(rows: DataFrame, table: Measured, on: Sequence[str], how: str = "inner") -> DataFrame:
+    """Join rows at an ``offset_secs``, of which one key may hold any share, to a smaller table.
+
+    A table too large to broadcast is copied a few times, and each offset meets one of the copies.
+    That also leaves Spark free to split the hot key further, which it would not do where the next
+    step groups by the same key.
+    """
+    if table.is_small:
+        return rows.join(table.for_join, list(on), how)
+    salted = rows.withColumn("salt", F.expr(f"pmod(hash(offset_secs), {SALTS})"))
+    copies = table.rows.withColumn("salt", F.expr(f"explode(sequence(0, {SALTS - 1}))"))
+    return salted.join(copies.hint("merge"), [*on, "salt"], how).drop("salt")
+
+
 def narrow_to(files: DataFrame, wanted: Measured, path: str) -> DataFrame:
     """The stored files that are the ``path`` of a ``wanted`` row, and perhaps more.
 

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from sonolake.functions import audio
 from sonolake.models.classifier import Classifier
+from sonolake.operators.scale import Measured, look_up
 from sonolake.operators.segments import split_blocks
 from sonolake.settings import Settings
 
@@ -39,13 +40,13 @@ def block_features(files: DataFrame, classifier: Classifier, clip_secs: float) -
 
 
 def classify_blocks(
-    recordings: DataFrame, blocks: DataFrame, models: DataFrame, classifier: Classifier
+    recordings: Measured, blocks: DataFrame, models: DataFrame, classifier: Classifier
 ) -> DataFrame:
     """``classes`` and ``probabilities`` for every block of ``recordings``.
 
     A recording that several iterations score has its features computed once for all of them.
     """
-    return classifier.classify(blocks.join(recordings, "full_path").drop("full_path"), models)
+    return classifier.classify(look_up(blocks, recordings, ["full_path"]).drop("full_path"), models)
 
 
 def one_row_per_class(classified: DataFrame) -> DataFrame:

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from sonolake.functions import paths
 from sonolake.functions.numbers import is_finite
+from sonolake.operators.scale import Measured, look_up
 
 EXAMPLE_KEY = ("iteration_id", "class_id", "clip_name")
 # One example in this many is held out for testing.
@@ -79,13 +80,13 @@ def certain_clips(labeled_clips: DataFrame) -> DataFrame:
     )
 
 
-def clips_of_classes(classes: DataFrame, clips: DataFrame, chains: DataFrame) -> DataFrame:
+def clips_of_classes(classes: Measured, clips: DataFrame, chains: Measured) -> DataFrame:
     """One row per row of ``classes``, clip with its label, and chain to its ``project_id``."""
-    return clips.join(chains, "file_name").join(classes, ["project_id", "label_id"])
+    return look_up(look_up(clips, chains, ["file_name"]), classes, ["project_id", "label_id"])
 
 
 def example_sources(
-    classes: DataFrame, labeled_clips: DataFrame, recordings: DataFrame, uploads: DataFrame
+    classes: Measured, labeled_clips: DataFrame, recordings: Measured, uploads: DataFrame
 ) -> DataFrame:
     """Every distinct place and upload from which an example could come.
 
@@ -98,7 +99,7 @@ def example_sources(
         "file_name",
         "offset_secs",
     )
-    uploaded = uploads.join(classes, "label_id").selectExpr(
+    uploaded = uploads.join(classes.for_join, "label_id").selectExpr(
         "iteration_id",
         "class_id",
         "file_name AS clip_name",

@@ -9,8 +9,9 @@ from sonolake.functions import paths
 from sonolake.lake import Data, Lake
 from sonolake.operators import catalog, training_sets
 from sonolake.operators.iterations import RUN, TRAIN
-from sonolake.operators.scale import broadcast_if_small
+from sonolake.operators.scale import measure
 from sonolake.plans import inputs
+from sonolake.runtime import concurrently
 from sonolake.sources.uploads import list_uploads
 
 DEFAULT_PROJECT = "Orvane's Deep"
@@ -61,13 +62,14 @@ def training_manifest(
     """
     lake = Lake.of(spark, data)
     chosen = inputs.iterations(lake, TRAIN.ready, iteration_id)
-    classes = training_sets.label_classes(lake.read("model_labels")).join(chosen, "iteration_id")
-    clips = training_sets.clips_of_classes(
-        broadcast_if_small(classes),
-        training_sets.certain_clips(lake.read("labeled_clips")),
-        inputs.chains(lake),
+    listed = training_sets.label_classes(lake.read("model_labels")).join(chosen, "iteration_id")
+    classes, chains = concurrently(
+        spark,
+        lambda: measure(listed),
+        lambda: measure(inputs.chains(lake).select("project_id", "path", "file_name")),
     )
-    return clips.select(
+    clips = training_sets.certain_clips(lake.read("labeled_clips"))
+    return training_sets.clips_of_classes(classes, clips, chains).select(
         "iteration_id",
         "path",
         "file_name",

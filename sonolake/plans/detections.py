@@ -15,7 +15,7 @@ from sonolake.operators import catalog, detections, training_sets
 from sonolake.operators.detections import distinct_detections, is_valid_output
 from sonolake.operators.iterations import RUN
 from sonolake.operators.ordered import in_sequence
-from sonolake.operators.scale import broadcast_if_small, materialize
+from sonolake.operators.scale import look_up, materialize, measure
 from sonolake.plans import inputs
 from sonolake.runtime import concurrently
 
@@ -77,11 +77,10 @@ def daily_detection_activity(spark: SparkSession, data: Data = None) -> DataFram
     """
     lake = Lake.of(spark, data)
     names = lake.read("model_outputs").select("file_name").distinct()
-    starts = broadcast_if_small(names.withColumn("start", times.recording_start("file_name")))
-    lake.table("undated_recordings").overwrite(starts.where("start IS NULL"))
+    starts = measure(names.withColumn("start", times.recording_start("file_name")))
+    lake.table("undated_recordings").overwrite(starts.rows.where("start IS NULL"))
     return (
-        _detections(lake)
-        .join(starts, "file_name")
+        look_up(_detections(lake), starts, ["file_name"])
         .withColumn("heard_on", times.date_at(F.expr("start + offset_secs")))
         .where("heard_on IS NOT NULL")
         .groupBy("iteration_id", "label_id", "heard_on")
@@ -108,12 +107,14 @@ def top_detections_for_review(
 def outputs_versus_labels(spark: SparkSession, data: Data = None) -> DataFrame:
     """Measure how many of each class's certain clips every finished run found again."""
     lake = Lake.of(spark, data)
-    clips = training_sets.certain_clips(lake.read("labeled_clips")).where(is_finite("offset_secs"))
-    class_clips = training_sets.clips_of_classes(
-        inputs.classes(lake, inputs.iterations(lake, RUN.done)),
-        clips.drop("clip_name").distinct(),
-        inputs.chains(lake).select("project_id", "file_name").distinct(),
+    classes, recordings = concurrently(
+        spark,
+        lambda: inputs.classes(lake, inputs.iterations(lake, RUN.done)),
+        lambda: measure(inputs.chains(lake).select("project_id", "file_name").distinct()),
     )
+    clips = training_sets.certain_clips(lake.read("labeled_clips")).drop("clip_name")
+    clips = clips.where(is_finite("offset_secs")).distinct()
+    class_clips = training_sets.clips_of_classes(classes, clips, recordings)
     class_clips = class_clips.select("iteration_id", "class_id", "file_name", "offset_secs")
     return detections.recall_of_clips(
         materialize(class_clips.distinct()), lake.read("model_outputs"), lake.settings.clip_secs
@@ -157,10 +158,9 @@ def approx_label_coverage(spark: SparkSession, data: Data = None) -> DataFrame:
     """
     lake = Lake.of(spark, data)
     projects = inputs.all_iterations(lake).select("iteration_id", "project_id")
+    outputs = lake.read("model_outputs").where(is_valid_output())
     return (
-        lake.read("model_outputs")
-        .where(is_valid_output())
-        .join(broadcast_if_small(projects.where("project_id IS NOT NULL")), "iteration_id")
+        look_up(outputs, measure(projects.where("project_id IS NOT NULL")), ["iteration_id"])
         .groupBy("project_id", "label_id")
         .agg(
             F.expr("count(*) AS n_rows"),

@@ -13,7 +13,7 @@ from sonolake.models import classifier_of
 from sonolake.models.classifier import Classifier
 from sonolake.operators import catalog, training_sets
 from sonolake.operators.iterations import with_project
-from sonolake.operators.scale import broadcast_if_small
+from sonolake.operators.scale import Measured, broadcast_if_small, measure
 from sonolake.sources import saved_models
 from sonolake.sources.uploads import list_uploads
 
@@ -51,10 +51,10 @@ def of_iteration(iteration_id: int | None) -> Column:
     return F.lit(True) if iteration_id is None else F.col("iteration_id") == iteration_id
 
 
-def classes(lake: Lake, chosen: DataFrame) -> DataFrame:
-    """The distinct labels and classes of the ``chosen`` iterations, measured for broadcast."""
+def classes(lake: Lake, chosen: DataFrame) -> Measured:
+    """The distinct labels and classes of the ``chosen`` iterations, with their projects."""
     listed = training_sets.label_classes(lake.read("model_labels")).join(chosen, "iteration_id")
-    return broadcast_if_small(listed.drop("combine_with_id").distinct())
+    return measure(listed.drop("combine_with_id").distinct())
 
 
 def recordings(lake: Lake, chosen: DataFrame) -> DataFrame:

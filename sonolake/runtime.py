@@ -2,27 +2,22 @@
 
 from __future__ import annotations
 
-import io
 import re
 import tempfile
 import threading
-import uuid
 import zipfile
 from collections.abc import Callable, Iterable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
-from contextlib import closing
 from pathlib import Path
 from weakref import WeakSet
 
 import pyarrow as pa
-from pyspark import SparkContext, inheritable_thread_target
+from pyspark import SparkContext, SparkFiles, inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from sonolake.storage import hadoop_path, qualified
-
 SESSION_DEFAULTS = {
     "spark.sql.session.timeZone": "UTC",
     # Split the hot keys of a join even where the next step then needs a shuffle of its own.
@@ -79,15 +74,13 @@ def ship_package(spark: SparkSession) -> None:
     with _setup_lock:
         if context in _contexts_with_package or not package.is_dir():
             return
-        content = io.BytesIO()
-        with zipfile.ZipFile(content, "w", strict_timestamps=False) as archive:
+        # Spark serves the files of this folder for as long as the application runs.
+        path = Path(SparkFiles.getRootDirectory(), "outgoing", f"{package.name}.zip")
+        path.parent.mkdir(exist_ok=True)
+        with zipfile.ZipFile(path, "w", strict_timestamps=False) as archive:
             for source in package.rglob("*.py"):
                 archive.write(source, source.relative_to(package.parent))
-        location = qualified(spark, f"{shared_folder(spark)}/sonolake-{uuid.uuid4().hex}.zip")
-        filesystem, path = hadoop_path(spark, location)
-        with closing(filesystem.create(path)) as file:
-            file.write(content.getvalue())
-        context.addPyFile(path.toUri().toString())
+        context.addPyFile(path.as_uri())
         _contexts_with_package.add(context)
 
 

@@ -5,13 +5,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from sonolake.functions.numbers import canonical
 from sonolake.lake import Data, Lake
-from sonolake.operators.scale import broadcast_if_small
+from sonolake.operators.scale import look_up, measure
 from sonolake.plans import extraction, inputs
 from sonolake.runtime import concurrently
 from sonolake.sinks.tables import Batch
-from sonolake.streaming.runner import keep_totals, run_stream
+from sonolake.streaming.runner import first_sightings, keep_totals, run_stream
 
 
 def stream_extract_clips(spark: SparkSession, data: Data = None) -> DataFrame:
@@ -43,15 +42,15 @@ def stream_labeling_activity(spark: SparkSession, data: Data = None) -> DataFram
     """
     lake = Lake.of(spark, data)
     key = ["project_id", "label_id", "labeled_on"]
-    projects = broadcast_if_small(inputs.chains(lake).select("file_name", "project_id").distinct())
-    counts = (
+    projects = measure(inputs.chains(lake).select("file_name", "project_id").distinct())
+    clips = (
         lake.stream("labeled_clips")
         .where("modified IS NOT NULL AND label_id IS NOT NULL")
-        .withColumn("offset_secs", canonical("offset_secs"))
         # Notes can be long, and the state only has to recognize them.
         .withColumn("notes", F.expr("unhex(sha2(notes, 256))"))
-        .join(projects, "file_name")
-        .dropDuplicates()
+    )
+    counts = (
+        look_up(first_sightings(clips), projects, ["file_name"])
         .withColumn("labeled_on", F.expr("date(modified)"))
         .groupBy(key)
         .agg(F.expr("count(*) AS n_clips"), F.expr("count_if(certain) AS n_certain"))

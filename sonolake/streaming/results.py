@@ -5,10 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from sonolake.functions.numbers import canonical
 from sonolake.lake import Data, Lake
 from sonolake.operators.detections import DETECTION_KEY, is_valid_output
-from sonolake.streaming.runner import keep_totals
+from sonolake.streaming.runner import first_sightings, keep_totals
 
 
 def stream_detection_totals(spark: SparkSession, data: Data = None) -> DataFrame:
@@ -20,11 +19,9 @@ def stream_detection_totals(spark: SparkSession, data: Data = None) -> DataFrame
     lake = Lake.of(spark, data)
     key = ["iteration_id", "label_id"]
     rows = lake.stream("model_outputs").where(is_valid_output())
-    rows = rows.withColumn("offset_secs", canonical("offset_secs"))
     # A window's first sighting joins the rows as one more row, without a probability.
-    first_sightings = rows.select(*DETECTION_KEY).dropDuplicates()
     totals = (
-        rows.unionByName(first_sightings, allowMissingColumns=True)
+        rows.unionByName(first_sightings(rows.select(*DETECTION_KEY)), allowMissingColumns=True)
         .groupBy(key)
         .agg(
             F.expr("count(probability) AS n_rows"),

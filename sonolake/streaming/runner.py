@@ -5,10 +5,12 @@ from __future__ import annotations
 from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 
+from sonolake.functions.numbers import canonical
 from sonolake.lake import Lake
-from sonolake.runtime import is_single_process
+from sonolake.runtime import Batches, is_single_process
 from sonolake.sinks.tables import Batch
 
 # Rows count however late they come, so state is never dropped and has to live on disk.
@@ -45,6 +47,22 @@ def run_stream(
         query.stop()
 
 
+def first_sightings(rows: DataFrame) -> DataFrame:
+    """Each distinct row of a stream, when it first arrives.
+
+    Unlike a batch job, a stream would shuffle all copies of a row to the one task that keeps its
+    state. So copies that arrive close together are dropped where they are read.
+    """
+
+    def drop_near_copies(batches: Batches) -> Batches:
+        for batch in batches:
+            groups = pa.table(batch).group_by(batch.schema.names, use_threads=False)
+            yield from groups.aggregate([]).to_batches()
+
+    doubles = {name: canonical(name) for name, kind in rows.dtypes if kind == "double"}
+    return rows.mapInArrow(drop_near_copies, rows.schema).withColumns(doubles).dropDuplicates()
+
+
 def keep_totals(lake: Lake, table: str, totals: DataFrame, key: list[str]) -> DataFrame:
     """Keep a table equal to a streaming aggregation, writing only the rows that a batch changes."""
     run_stream(lake, table, totals, lambda changed, _: lake.table(table).upsert(changed, key))
