@@ -5,7 +5,6 @@ from __future__ import annotations
 import math
 import uuid
 from collections.abc import Sequence
-from operator import itemgetter
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, Observation
@@ -20,8 +19,10 @@ from sonolake.storage import hadoop_path
 
 # The most that is ever broadcast, unless ``spark.sonolake.broadcast_bytes`` says otherwise.
 BROADCAST_BYTES = 64 << 20
-# With this many scan tasks per core, uneven tasks average out without a shuffle.
-BALANCED_TASKS_PER_CORE = 4
+# A stored file holds under 2 GB. With this much input per core, none is a large share of the work.
+EVEN_BYTES_PER_CORE = 2 << 30
+# The stored bytes that a task gets when rows are dealt out.
+BYTES_PER_TASK = 64 << 20
 # The tasks over which a salted join spreads each key.
 SALTS = 16
 
@@ -69,8 +70,8 @@ def measure(rows: DataFrame) -> Measured:
     size = Observation()
     totals = F.expr("count(*) AS n_rows"), F.expr(f"coalesce(sum({row_bytes}), 0) AS n_bytes")
     rows = materialize(rows.observe(size, *totals))
-    n_rows, n_bytes = itemgetter("n_rows", "n_bytes")(size.get)
-    return Measured(rows, n_rows, n_bytes <= limit)
+    found = size.get
+    return Measured(rows, found["n_rows"], found["n_bytes"] <= limit)
 
 
 def broadcast_if_small(rows: DataFrame) -> DataFrame:
@@ -111,21 +112,19 @@ def narrow_to(files: DataFrame, wanted: Measured, path: str) -> DataFrame:
     return files
 
 
-def spread(rows: DataFrame, scan: DataFrame, *keys: str) -> DataFrame:
-    """Deal out rows derived from ``scan`` by ``keys``, if the scan alone would leave cores idle.
+def spread(rows: DataFrame, files: DataFrame, *keys: str) -> DataFrame:
+    """Deal out rows made of stored ``files`` by ``keys``, if a few files could hold up the job.
 
-    A stored file holds under 2 GB, so a scan of many tasks is even enough as it is, and those
-    are just the scans that are too large to shuffle.
+    A large scan is even enough as it is, and those are just the scans too costly to shuffle.
     """
-    tasks = task_count(scan)
-    if tasks >= BALANCED_TASKS_PER_CORE * _cores(rows):
+    if _scan_bytes(files) >= EVEN_BYTES_PER_CORE * _cores(rows):
         return rows
-    return rows.repartition(full_waves(rows, tasks), *keys)
+    return rows.repartition(tasks_for(files), *keys)
 
 
-def task_count(scan: DataFrame) -> int:
-    """The number of tasks in which Spark would read ``scan``."""
-    return scan.rdd.getNumPartitions()
+def tasks_for(files: DataFrame) -> int:
+    """A number of tasks that suits the size of stored ``files`` and of the cluster."""
+    return full_waves(files, _scan_bytes(files) / BYTES_PER_TASK)
 
 
 def full_waves(rows: DataFrame, tasks: float) -> int:
@@ -137,6 +136,11 @@ def _cores(rows: DataFrame) -> int:
     return rows.sparkSession.sparkContext.defaultParallelism
 
 
+def _scan_bytes(files: DataFrame) -> int:
+    """Spark's estimate, as ``explain("cost")`` shows it. Nothing is read for it."""
+    return int(files._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
+
+
 def _bytes_of(value: str, kind: DataType) -> str:
     """SQL for what a value takes in one of Spark's rows: 8 bytes and its variable part."""
     match kind:

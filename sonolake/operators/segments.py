@@ -20,7 +20,7 @@ from pyspark.sql.types import StructType
 
 from sonolake.functions import audio, signals
 from sonolake.functions.wav import WavFile, open_wav
-from sonolake.operators.scale import Measured, full_waves, measure, narrow_to, spread, task_count
+from sonolake.operators.scale import Measured, full_waves, measure, narrow_to, spread, tasks_for
 from sonolake.runtime import Batches, map_batches
 from sonolake.schemas import AUDIO
 from sonolake.storage import Storage
@@ -103,7 +103,7 @@ def split_blocks(files: DataFrame, block_secs: float, *, every_file: bool = Fals
         parts = (
             files.withColumn("n_parts", F.expr(f"size_bytes DIV {PART_BYTES} + 1"))
             .withColumn("part", F.expr("explode(sequence(0, n_parts - 1))"))
-            .repartition(full_waves(files, task_count(files)), "path", "part")
+            .repartition(tasks_for(files), "path", "part")
         )
         cut = _map_recordings(parts, blocks, columns, passed=["part", "n_parts"])
     else:

@@ -4,10 +4,10 @@ from __future__ import annotations
 
 import logging
 import uuid
-from collections.abc import Iterator, Sequence
+from collections import defaultdict
+from collections.abc import Iterator, Mapping, Sequence
 from datetime import datetime, timedelta
 from functools import partial
-from itertools import chain
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
@@ -27,7 +27,6 @@ log = logging.getLogger(__name__)
 
 _ACTIVE_OF_READY = {stage.ready: stage.active for stage in STAGES.values()}
 _READY_OF_ACTIVE = {stage.active: stage.ready for stage in STAGES.values()}
-_TURN_MESSAGE = "Turn %(turn)d: iteration %(iteration_id)d is %(status)s, error: %(error)s"
 
 
 class _Claim(NamedTuple):
@@ -62,9 +61,9 @@ def dispatch_next_iteration(spark: SparkSession, data: Data = None) -> DataFrame
     claims = _claim_next(lake, 1)
     _take_turns(lake, claims, uuid.uuid4().hex, first_turn=1)
     dispatched, old_status = F.lit(False), F.col("status")
-    for claim in claims:
-        dispatched = F.col("id") == claim.iteration_id
-        old_status = F.when(dispatched, STAGES[claim.job].ready).otherwise(old_status)
+    if claims:
+        dispatched = F.col("id") == claims[0].iteration_id
+        old_status = F.when(dispatched, STAGES[claims[0].job].ready).otherwise(old_status)
     return lake.read("model_iterations").select(
         "id", old_status.alias("old_status"), "status", dispatched.alias("dispatched")
     )
@@ -177,29 +176,32 @@ def _claim_next(lake: Lake, limit: int, *, resumable: bool = False) -> list[_Cla
 
 
 def _take_turns(lake: Lake, claims: Sequence[_Claim], dispatch_id: str, first_turn: int) -> None:
-    """Run the jobs of claimed iterations, advance those that succeed, and log every turn."""
-
-    def take(stage: Stage) -> None:
-        turns = {n: claim for n, claim in enumerate(claims, first_turn) if claim.job == stage.job}
-        if not turns:
-            return
-        outcomes = _outcomes(lake, stage, [claim.iteration_id for claim in turns.values()])
-        succeeded = [key for key, outcome in outcomes.items() if outcome.error is None]
-        still_claimed = F.col("id").isin(succeeded) & (F.col("status") == stage.active)
-        lake.table("model_iterations").update(new_status(stage.done), still_claimed)
-        entries = [
-            {"dispatch_id": dispatch_id, "turn": turn, "ended": utc_now()}
-            | {"status": stage.done if claim.iteration_id in succeeded else stage.active}
-            | claim._asdict()
-            | outcomes[claim.iteration_id]._asdict()
-            for turn, claim in turns.items()
-        ]
-        for entry in entries:
-            log.log(logging.WARNING if entry["error"] else logging.INFO, _TURN_MESSAGE, entry)
-        logged = literal_rows(lake.spark, entries, OUTPUT_TABLES["dispatch_turns"])
-        lake.table("dispatch_turns").append(logged)
-
-    concurrently(lake.spark, *(partial(take, stage) for stage in STAGES.values()))
+    """Number the claims as turns, and take the trainings and the runs among them side by side."""
+    turns_of = defaultdict(dict)
+    for turn, claim in enumerate(claims, first_turn):
+        turns_of[STAGES[claim.job]][turn] = claim
+    jobs = (partial(_complete, lake, stage, turns_of[stage], dispatch_id) for stage in turns_of)
+    concurrently(lake.spark, *jobs)
+
+
+def _complete(lake: Lake, stage: Stage, turns: Mapping[int, _Claim], dispatch_id: str) -> None:
+    """Run one job for claimed iterations, advance those that succeed, and log every turn."""
+    outcomes = _outcomes(lake, stage, [claim.iteration_id for claim in turns.values()])
+    succeeded = [key for key, outcome in outcomes.items() if not outcome.error]
+    still_claimed = F.col("id").isin(succeeded) & (F.col("status") == stage.active)
+    lake.table("model_iterations").update(new_status(stage.done), still_claimed)
+    entries = []
+    for turn, claim in turns.items():
+        outcome = outcomes[claim.iteration_id]
+        status = stage.active if outcome.error else stage.done
+        if outcome.error:
+            log.warning("Iteration %d stays %s: %s", claim.iteration_id, status, outcome.error)
+        else:
+            log.info("Iteration %d is %s", claim.iteration_id, status)
+        entry = {"dispatch_id": dispatch_id, "turn": turn, "ended": utc_now(), "status": status}
+        entries.append(entry | claim._asdict() | outcome._asdict())
+    logged = literal_rows(lake.spark, entries, OUTPUT_TABLES["dispatch_turns"])
+    lake.table("dispatch_turns").append(logged)
 
 
 def _outcomes(lake: Lake, stage: Stage, ids: Sequence[int]) -> dict[int, _Outcome]:
@@ -209,8 +211,8 @@ def _outcomes(lake: Lake, stage: Stage, ids: Sequence[int]) -> dict[int, _Outcom
     except Exception as error:
         log.exception("Could not %s iterations %s", stage.job, ids)
         if len(ids) == 1:
-            return {ids[0]: _Outcome(0, repr(error))}
-    return dict(chain.from_iterable(_outcomes(lake, stage, [key]).items() for key in ids))
+            return {ids[0]: _Outcome(0, f"{type(error).__name__}: {error}")}
+    return {key: _outcomes(lake, stage, [key])[key] for key in ids}
 
 
 def _run_job(lake: Lake, stage: Stage, ids: Sequence[int]) -> dict[int, _Outcome]:

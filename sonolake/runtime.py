@@ -94,7 +94,7 @@ def map_batches(
 
 def concurrently[T](spark: SparkSession, *actions: Callable[[], T]) -> list[T]:
     """Run a few independent Spark actions side by side and return their results in order."""
-    with ThreadPoolExecutor(len(actions)) as pool:
+    with ThreadPoolExecutor(len(actions) or 1) as pool:
         futures = [pool.submit(inheritable_thread_target(spark)(action)) for action in actions]
         return [future.result() for future in futures]
 

@@ -12,7 +12,7 @@ from py4j.java_gateway import JavaObject
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from sonolake.operators.scale import measure
+from sonolake.operators.scale import materialize, measure
 from sonolake.runtime import no_rows
 from sonolake.schemas import schema_of
 from sonolake.sinks.tables import Batch, Transform, pick, without_keys
@@ -76,6 +76,22 @@ class DatabaseTable:
             rows = without_keys(rows, present, key)
         return self._insert(rows)
 
+    def load(self, rows: DataFrame) -> None:
+        """Make the table hold each of ``rows`` just as often as they do, and keep its other rows.
+
+        This is for more rows than one transaction should take. Tasks append them directly, so they
+        appear part by part, and after a stop only the rest is written. What a repeated task has
+        doubled is put right at the end.
+        """
+        rows, was_empty = rows.to(self._schema), self._count() == 0
+        missing = rows if was_empty else materialize(rows.exceptAll(self.read()))
+        self._write(missing.toDF(*map(self._database.name_of, rows.columns)), self._target)
+        if was_empty and self._count() == rows.count():
+            return
+        doubled = measure(self.read().exceptAll(rows).intersect(rows))
+        if doubled.n_rows:
+            self.replace(doubled.rows, rows.join(doubled.for_join, rows.columns, "left_semi"))
+
     def replace(self, keys: DataFrame, rows: DataFrame) -> DataFrame:
         """Delete all rows that match a row of ``keys`` and add ``rows``, which may be none."""
         with self._stage(keys, keys.columns) as gone:
@@ -165,6 +181,12 @@ class DatabaseTable:
         writer = rows.write.format("jdbc").mode("append").options(**options)
         writer.save(dbtable=table, numPartitions=self._database.connections)
 
+    def _count(self) -> int:
+        with self._database.transaction(self._spark) as statement:
+            result = statement.executeQuery(f"SELECT COUNT(*) FROM {self._target}")
+            result.next()
+            return result.getLong(1)
+
     def _execute(self, sql: str) -> None:
         with self._database.transaction(self._spark) as statement:
             statement.execute(sql)

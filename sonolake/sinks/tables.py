@@ -99,15 +99,13 @@ class Table:
 
     def append(self, rows: DataFrame, batch: Batch | None = None) -> DataFrame:
         """Add rows. Those of a stream's ``batch`` are added only the first time."""
+        if batch and self._log.latest().get("batches", {}).get(batch.stream, -1) >= batch.id:
+            return no_rows(self._spark, self._schema)
         name = self._write_rows("added", rows)
+        delivered = {batch.stream: batch.id} if batch else {}
 
         def add(commit: dict) -> dict:
-            if batch is None:
-                return _with_change(commit, name)
-            batches = commit.get("batches", {})
-            if batches.get(batch.stream, -1) >= batch.id:
-                return commit
-            return {**_with_change(commit, name), "batches": {**batches, batch.stream: batch.id}}
+            return {**_with_change(commit, name), "batches": commit.get("batches", {}) | delivered}
 
         self._log.commit(add)
         return self._written("added", name)

@@ -36,7 +36,7 @@ def spark(tmp_path_factory):
         # No result may depend on the session's zone.
         "spark.sql.session.timeZone": "Pacific/Chatham",
     }
-    session = build_session("local[*]", conf)
+    session = build_session("local[*,2]", conf)
     session.sparkContext.setLogLevel("ERROR")
     yield session
     session.stop()

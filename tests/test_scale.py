@@ -55,7 +55,7 @@ def test_empty_tables_give_no_rows(spark, empty_tables, job):
     ],
 )
 def test_results_need_neither_broadcast_nor_spreading(spark, made_up, monkeypatch, job):
-    monkeypatch.setattr(scale, "BALANCED_TASKS_PER_CORE", 0)
+    monkeypatch.setattr(scale, "EVEN_BYTES_PER_CORE", 0)
     monkeypatch.setattr(segments, "PLACES_PER_COPY", 2)
     data = brute_force(made_up)
     expected = getattr(data, job)() if hasattr(data, job) else run_sql(made_up, job)
