@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from sonolake.functions.numbers import is_finite
 from sonolake.operators.ordered import bucket_of, merge_intervals, with_earliest_open
-from sonolake.operators.scale import look_up, measure
+from sonolake.operators.scale import Measured, look_up, measure
 
 DETECTION_KEY = ("iteration_id", "file_name", "offset_secs", "label_id")
 
@@ -98,18 +98,19 @@ def totals_by_station(
     )
 
 
-def without_labels(detections: DataFrame, labeled_clips: DataFrame, clip_secs: float) -> DataFrame:
-    """The detections that no labelled clip overlaps. Touching one does not count."""
+def without_labels(outputs: DataFrame, labeled_clips: DataFrame, clip_secs: float) -> DataFrame:
+    """The distinct detections that no labelled clip overlaps. Touching one does not count."""
     clips = (
         labeled_clips.where(is_finite("offset_secs"))
         .where("file_name IS NOT NULL")
         .withColumn("duration", F.lit(float(clip_secs)))
         .selectExpr("file_name", *_WINDOW_BOUNDS)
     )
+    probes = distinct_detections(outputs).withColumn("time", F.col("offset_secs"))
     return (
-        with_earliest_open(detections, clips, ["file_name"], "offset_secs")
+        with_earliest_open(probes, clips, ["file_name"], _longest_window(outputs) + clip_secs)
         .where("opens IS NULL OR opens >= offset_secs + duration")
-        .drop("opens")
+        .drop("time", "opens")
     )
 
 
@@ -125,34 +126,27 @@ def most_confident(detections: DataFrame, limit: int) -> DataFrame:
     return ranked.where(F.col("review_rank") <= limit)
 
 
-def recall_of_clips(class_clips: DataFrame, outputs: DataFrame, clip_secs: float) -> DataFrame:
+def recall_of_clips(
+    class_clips: DataFrame, labelled_files: Measured, outputs: DataFrame, clip_secs: float
+) -> DataFrame:
     """Per class, how many clips have their middle in a window of that class, of another or of none.
 
-    ``class_clips`` has distinct rows of iteration, class, file name and offset.
+    ``class_clips`` has distinct rows of iteration, class, file name and offset. The outputs of
+    other recordings than ``labelled_files`` are dropped before they are sorted.
     """
-
-    def in_both_scopes(label: str) -> str:
-        """Each row is compared once within its own class and once with all classes."""
-        own, every = f"(true AS own, {label} AS scope)", "(false AS own, 0L AS scope)"
-        return f"inline(array({own}, {every}))"
-
     recording = ["iteration_id", "file_name"]
-    probes = class_clips.withColumn("middle", F.col("offset_secs") + clip_secs / 2).selectExpr(
-        *recording, "class_id", "middle", in_both_scopes("class_id")
-    )
-    scope = [*recording, "own", "scope"]
-    reach = probes.groupBy(scope).agg(F.expr("min(middle) AS first"), F.expr("max(middle) AS last"))
+    probes = class_clips.withColumn("time", F.col("offset_secs") + clip_secs / 2)
     windows = outputs.where(is_valid_output()).selectExpr(
-        *recording, "offset_secs", *_WINDOW_BOUNDS, in_both_scopes("label_id")
+        *recording, "label_id AS class_id", "offset_secs", *_WINDOW_BOUNDS
     )
-    windows = look_up(windows, measure(reach), scope).where("start <= last AND end > first")
+    windows = look_up(windows, labelled_files, ["file_name"], "left_semi")
     return (
-        with_earliest_open(probes, windows, scope, "middle")
+        with_earliest_open(probes, windows, recording, _longest_window(outputs), ["class_id"])
         .groupBy("iteration_id", "class_id")
         .agg(
-            F.expr("count_if(own) AS n_clips"),
-            F.expr("count_if(own AND opens <= middle) AS n_found"),
-            F.expr("count_if(NOT own AND opens <= middle) AS n_covered"),
+            F.expr("count(*) AS n_clips"),
+            F.expr("count_if(own_opens <= time) AS n_found"),
+            F.expr("count_if(opens <= time) AS n_covered"),
         )
         .selectExpr(
             "* EXCEPT (n_covered)",
@@ -212,3 +206,8 @@ def pack_documents(detections: DataFrame) -> DataFrame:
             F.expr("max(element_at(entries, -1).offset) AS last_offset"),
         )
     )
+
+
+def _longest_window(outputs: DataFrame) -> float:
+    durations = outputs.where(is_finite("duration"))
+    return durations.selectExpr("greatest(max(duration), 0D)").first()[0]

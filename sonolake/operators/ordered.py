@@ -1,12 +1,13 @@
 """Order-dependent operators that hold up when one key has a large share of the rows.
 
 A plain window sorts all rows of a key in one task. Here a key's rows are cut into buckets along
-their order and sorted per bucket. Only a summary row or two per bucket pass through a window over
-the whole key, and carry over what a bucket must know about the others.
+their order and sorted per bucket. The little that a bucket must know about the others reaches it
+as a summary row, or as a copy of the rows near its edge.
 """
 
 from __future__ import annotations
 
+import math
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Observation, Window, WindowSpec
@@ -21,9 +22,9 @@ ROWS_PER_SORT = 2_000_000
 WIDENING = 1000
 
 
-def bucket_of(seconds: str) -> Column:
-    """The stretch of its recording in which a time lies."""
-    return F.expr(f"floor({seconds} / {BUCKET_SECS})")
+def bucket_of(seconds: str, bucket_secs: float = BUCKET_SECS) -> Column:
+    """The start of the stretch of its recording in which a time lies."""
+    return F.expr(f"floor(({seconds}) / {bucket_secs}D) * {bucket_secs}D")
 
 
 def in_sequence(rows: DataFrame, key: str, time: str, tie_break: str, value: str) -> DataFrame:
@@ -59,34 +60,42 @@ def in_sequence(rows: DataFrame, key: str, time: str, tie_break: str, value: str
 
 
 def with_earliest_open(
-    probes: DataFrame, intervals: DataFrame, keys: Sequence[str], time: str
+    probes: DataFrame,
+    intervals: DataFrame,
+    keys: Sequence[str],
+    horizon: float,
+    kind: Sequence[str] = (),
 ) -> DataFrame:
-    """Add ``opens``: the earliest ``start`` of the key's intervals that ``end`` after ``time``.
+    """Add ``opens``: the earliest ``start`` of the key's intervals that ``end`` after a ``time``.
 
     A probe lies in an interval if ``opens`` is not after it, and a stretch from the probe on
     overlaps one if ``opens`` is before the stretch's end. That replaces a range join by a running
-    minimum over both kinds of rows, sorted backwards in time, so no pairs are formed.
+    minimum over both sorts of rows, backwards in time, so no pairs are formed.
+
+    Args:
+        horizon: An interval that ends more than this after a probe cannot matter to it.
+        kind: With these columns, ``own_opens`` is the same among intervals of the probe's kind.
     """
-    ends = intervals.selectExpr(*keys, "end AS at", "start AS opens", "false AS is_probe")
-    points = probes.selectExpr("*", f"{time} AS at", "true AS is_probe")
-    in_bucket = [*keys, "bucket"]
-    carried = (
-        points.unionByName(ends, allowMissingColumns=True)
-        .groupBy(*keys, bucket_of("at").alias("bucket"))
-        .agg(F.min("opens").alias("opens"))
-        .select(*in_bucket, F.min("opens").over(_before(keys, F.desc("bucket"))).alias("carried"))
-        .where("carried IS NOT NULL")
+    margin = 2.0 * math.ceil(horizon + 1)
+    buckets = [bucket_of(time, max(margin, BUCKET_SECS)) for time in ("time", f"time - {margin}D")]
+    ends = (
+        intervals.groupBy(*keys, *kind, F.col("end").alias("time"))
+        .agg(F.min("start").alias("start"))
+        .withColumn("bucket", F.explode(F.array_distinct(F.array(buckets))))
     )
+    points = probes.withColumns({"bucket": buckets[0], "is_probe": F.lit(True)})
+    scopes = {"opens": [], "own_opens": kind} if kind else {"opens": []}
     # A probe sorts before an interval that ends exactly at its time, and so does not see it.
-    later = _before(in_bucket, F.desc("at"), F.desc("is_probe"))
-    distinct_ends = ends.groupBy(*keys, "at", "is_probe").agg(F.min("opens").alias("opens"))
+    backwards = F.desc("time"), F.desc("is_probe")
+    earliest = {
+        name: F.min("start").over(_before([*keys, "bucket", *scope], *backwards))
+        for name, scope in scopes.items()
+    }
     return (
-        points.unionByName(distinct_ends, allowMissingColumns=True)
-        .withColumn("bucket", bucket_of("at"))
-        .join(carried, in_bucket, "left")
-        .withColumn("opens", F.least(F.min("opens").over(later), "carried"))
+        points.unionByName(ends, allowMissingColumns=True)
+        .withColumns(earliest)
         .where("is_probe")
-        .select(*probes.columns, "opens")
+        .select(*probes.columns, *earliest)
     )
 
 
@@ -100,12 +109,17 @@ def merge_intervals(
     is merged again: over the whole key if that is sure to be few, else in far wider buckets.
     """
     seen = Observation()
-    bucket = F.expr(f"start - pmod(start, {bucket_secs}D)")
-    beyond = F.expr(f"end - (bucket + {bucket_secs}D)")
-    runs = _merge_sorted(intervals.withColumn("bucket", bucket), [*keys, "bucket"])
-    totals = F.max(beyond).alias("overhang"), F.expr("max(bucket) - min(bucket) AS extent")
-    runs = materialize(runs.observe(seen, F.expr("count(*) AS n"), *totals))
-    at_edge = (beyond >= 0) | (F.expr("start - bucket") <= seen.get["overhang"])
+    in_buckets = intervals.withColumn("bucket", bucket_of("start", bucket_secs))
+    runs = materialize(
+        _merge_sorted(in_buckets, [*keys, "bucket"]).observe(
+            seen,
+            F.expr("count(*) AS n"),
+            F.expr("max(bucket) - min(bucket) AS extent"),
+            F.expr(f"max(end - (bucket + {bucket_secs}D)) AS overhang"),
+        )
+    )
+    reaches_out = bucket_of("end", bucket_secs) > F.col("bucket")
+    at_edge = reaches_out | (F.expr("start - bucket") <= seen.get["overhang"])
     if seen.get["n"] > ROWS_PER_SORT and seen.get["extent"] > bucket_secs * WIDENING:
         joined = merge_intervals(runs.where(at_edge), keys, bucket_secs * WIDENING)
     else:

@@ -97,7 +97,7 @@ def top_detections_for_review(
     """Offer annotators each label's most confident detections that overlap no labelled clip."""
     lake = Lake.of(spark, data)
     unlabelled = detections.without_labels(
-        _detections(lake), lake.read("labeled_clips"), lake.settings.clip_secs
+        lake.read("model_outputs"), lake.read("labeled_clips"), lake.settings.clip_secs
     )
     return detections.most_confident(unlabelled, per_label).select(
         "iteration_id", "label_id", "review_rank", "file_name", "offset_secs", "probability"
@@ -107,17 +107,21 @@ def top_detections_for_review(
 def outputs_versus_labels(spark: SparkSession, data: Data = None) -> DataFrame:
     """Measure how many of each class's certain clips every finished run found again."""
     lake = Lake.of(spark, data)
-    classes, recordings = concurrently(
+    clips = training_sets.certain_clips(lake.read("labeled_clips")).drop("clip_name")
+    clips = clips.where(is_finite("offset_secs"))
+    classes, recordings, labelled_files = concurrently(
         spark,
         lambda: inputs.classes(lake, inputs.iterations(lake, RUN.done)),
         lambda: measure(inputs.chains(lake).select("project_id", "file_name").distinct()),
+        lambda: measure(clips.select("file_name").distinct()),
+    )
+    class_clips = (
+        training_sets.clips_of_classes(classes, clips.distinct(), recordings)
+        .select("iteration_id", "class_id", "file_name", "offset_secs")
+        .distinct()
     )
-    clips = training_sets.certain_clips(lake.read("labeled_clips")).drop("clip_name")
-    clips = clips.where(is_finite("offset_secs")).distinct()
-    class_clips = training_sets.clips_of_classes(classes, clips, recordings)
-    class_clips = class_clips.select("iteration_id", "class_id", "file_name", "offset_secs")
     return detections.recall_of_clips(
-        materialize(class_clips.distinct()), lake.read("model_outputs"), lake.settings.clip_secs
+        class_clips, labelled_files, lake.read("model_outputs"), lake.settings.clip_secs
     )
 
 

@@ -19,7 +19,7 @@ from sonolake.sinks.files import write_files
 CLIPS_FOLDER = "clips"
 
 # What tells one cut from another, however many rows of the manifest ask for it.
-_CUT = ("source_path", "offset_secs", "output_file")
+_CUT = ("offset_secs", "source_path", "output_file")
 
 
 def extract_project_clips(
@@ -136,13 +136,14 @@ def list_written(lake: Lake, cuts: DataFrame) -> None:
 
 def with_outcomes(manifest: DataFrame, cuts: DataFrame) -> DataFrame:
     """Every row of a manifest with the ``status`` of its cut and, if that is ok, its file."""
-    cut = F.struct(*_CUT).alias("cut")
+    same_cut = F.expr(" AND ".join(f"clip.{column} <=> cut.{column}" for column in _CUT))
     return (
-        manifest.select("*", cut)
-        .join(cuts.select(cut, "status", "n_frames", "rms"), "cut")
+        manifest.alias("clip")
+        .join(cuts.alias("cut"), same_cut)
         .selectExpr(
-            "* EXCEPT (cut, source_path, output_file, n_frames, rms)",
-            "CASE WHEN status = 'ok' THEN output_file END AS output_file",
+            "clip.* EXCEPT (source_path, output_file)",
+            "status",
+            "CASE WHEN status = 'ok' THEN clip.output_file END AS output_file",
             "n_frames",
             "rms",
         )

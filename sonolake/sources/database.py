@@ -56,6 +56,7 @@ class Database:
             )
         no_log_file = "java.io.OutputStream.nullOutputStream"
         spark._jvm.System.setProperty("derby.stream.error.method", no_log_file)
+        # Several writers of one Derby table only get in each other's way.
         return cls({"url": f"jdbc:derby:{folder.removeprefix('file:')};create=true"}, connections=1)
 
     def name_of(self, name: str) -> str:

@@ -170,7 +170,7 @@ def _outputs() -> list[tuple]:
         *rows,
         *rows[:50],
         *[(8, LONG, -0.0, 4.0, 1, 0.6), (8, LONG, 0.0, 4.0, 1, 0.7), (8, LONG, 1e18, 4.0, 1, 0.6)],
-        *[(9, LONG, 50.0, 3000.0, 2, 0.8), (9, LONG, 70.0, 0.0, 1, 0.9)],
+        *[(9, LONG, 50, 3000, 2, 0.8), (9, LONG, 70, 0, 1, 0.9), (9, LONG, -1e-20, 4, 1, 1)],
         *[(8, LONG, 0.0, 4.0, 1, nan), (8, LONG, 0.0, 4.0, 1, nan), (8, LONG, nan, 4.0, 1, 0.9)],
         *[(8, LONG, 4.0, inf, 1, 0.9), (11, "stereo.wav", -inf, 4.0, 3, inf)],
     ]

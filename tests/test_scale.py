@@ -112,15 +112,18 @@ def test_intervals_merge_across_buckets(spark, intervals, monkeypatch, rows_per_
     assert_same_rows(ordered.merge_intervals(rows, ["key"]), expected)
 
 
-def test_probes_see_intervals_in_other_buckets(spark, intervals):
+@pytest.mark.parametrize("longest", [40, 2500])
+def test_probes_see_intervals_in_other_buckets(spark, intervals, longest):
     probes = spark.range(-300, 2100).selectExpr("pmod(id, 2) AS key", "id * 25D AS time")
-    found = ordered.with_earliest_open(probes, spark.createDataFrame(intervals), ["key"], "time")
-    keys, starts, ends = (column.to_numpy() for column in intervals.columns)
-    expected = [
-        (key, time, min(starts[(keys == key) & (ends > time)].tolist(), default=None))
-        for key, time in rows_of(probes)
-    ]
-    assert_same_rows(found, expected)
+    spans = spark.createDataFrame(intervals).where(f"end - start <= {longest}")
+    found = ordered.with_earliest_open(probes, spans, [], longest, kind=["key"])
+    keys, starts, ends = np.array(rows_of(spans)).T
+    expected = []
+    for key, time in rows_of(probes):
+        covering = keys[(starts <= time) & (time < ends)]
+        expected.append((time, len(covering) > 0, key in covering))
+    covered = found.selectExpr("time", "(opens <= time) IS TRUE", "(own_opens <= time) IS TRUE")
+    assert_same_rows(covered, expected)
 
 
 @pytest.mark.parametrize(
