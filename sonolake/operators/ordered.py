@@ -10,10 +10,10 @@ from __future__ import annotations
 import math
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Observation, Window, WindowSpec
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from sonolake.operators.scale import materialize
+from sonolake.operators.scale import materialize_with_totals
 
 # The stretch of a recording that one task sorts.
 BUCKET_SECS = 1200
@@ -108,19 +108,16 @@ def merge_intervals(
     within buckets first. Only what then reaches into another bucket, or might be reached from one,
     is merged again: over the whole key if that is sure to be few, else in far wider buckets.
     """
-    seen = Observation()
     in_buckets = intervals.withColumn("bucket", bucket_of("start", bucket_secs))
-    runs = materialize(
-        _merge_sorted(in_buckets, [*keys, "bucket"]).observe(
-            seen,
-            F.expr("count(*) AS n"),
-            F.expr("max(bucket) - min(bucket) AS extent"),
-            F.expr(f"max(end - (bucket + {bucket_secs}D)) AS overhang"),
-        )
+    runs, seen = materialize_with_totals(
+        _merge_sorted(in_buckets, [*keys, "bucket"]),
+        n_runs="count(*)",
+        extent="max(bucket) - min(bucket)",
+        overhang=f"max(end - (bucket + {bucket_secs}D))",
     )
     reaches_out = bucket_of("end", bucket_secs) > F.col("bucket")
-    at_edge = reaches_out | (F.expr("start - bucket") <= seen.get["overhang"])
-    if seen.get["n"] > ROWS_PER_SORT and seen.get["extent"] > bucket_secs * WIDENING:
+    at_edge = reaches_out | (F.expr("start - bucket") <= seen["overhang"])
+    if seen["n_runs"] > ROWS_PER_SORT and seen["extent"] > bucket_secs * WIDENING:
         joined = merge_intervals(runs.where(at_edge), keys, bucket_secs * WIDENING)
     else:
         joined = _merge_sorted(runs.where(at_edge), keys)

@@ -5,6 +5,7 @@ from __future__ import annotations
 import math
 import uuid
 from collections.abc import Sequence
+from threading import Thread
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, Observation
@@ -21,10 +22,13 @@ from sonolake.storage import hadoop_path
 BROADCAST_BYTES = 64 << 20
 # A stored file holds under 2 GB. With this much input per core, none is a large share of the work.
 EVEN_BYTES_PER_CORE = 2 << 30
-# The stored bytes that a task gets when rows are dealt out.
+# The stored bytes that a task gets when rows are dealt out, up to so many tasks per core.
 BYTES_PER_TASK = 64 << 20
+MAX_WAVES = 64
 # The tasks over which a salted join spreads each key.
 SALTS = 16
+# How long to wait for Spark to report what it has observed.
+EVENT_WAIT_SECS = 5
 
 
 class Measured(NamedTuple):
@@ -50,6 +54,20 @@ def materialize(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
+def materialize_with_totals(rows: DataFrame, **totals: str) -> tuple[DataFrame, dict]:
+    """``materialize``, and the values of some SQL aggregates that are taken on the way.
+
+    Spark reports those as an event, which a busy application may drop; then the rows are read.
+    """
+    aggregates = [F.expr(expression).alias(name) for name, expression in totals.items()]
+    seen, values = Observation(), {}
+    rows = materialize(rows.observe(seen, *aggregates))
+    waiting = Thread(target=lambda: values.update(seen.get), daemon=True)
+    waiting.start()
+    waiting.join(EVENT_WAIT_SECS)
+    return rows, values or rows.agg(*aggregates).first().asDict()
+
+
 def stage(rows: DataFrame) -> DataFrame:
     """``materialize`` as a Parquet table, for rows with audio that most readers do not want.
 
@@ -67,11 +85,8 @@ def measure(rows: DataFrame) -> Measured:
     """Materialize ``rows``, counting them and their bytes on the way."""
     limit = int(rows.sparkSession.conf.get(f"{CONF_PREFIX}broadcast_bytes", str(BROADCAST_BYTES)))
     row_bytes = " + ".join(_bytes_of(f"`{field.name}`", field.dataType) for field in rows.schema)
-    size = Observation()
-    totals = F.expr("count(*) AS n_rows"), F.expr(f"coalesce(sum({row_bytes}), 0) AS n_bytes")
-    rows = materialize(rows.observe(size, *totals))
-    found = size.get
-    return Measured(rows, found["n_rows"], found["n_bytes"] <= limit)
+    rows, size = materialize_with_totals(rows, n="count(*)", bytes=f"zeroifnull(sum({row_bytes}))")
+    return Measured(rows, size["n"], size["bytes"] <= limit)
 
 
 def broadcast_if_small(rows: DataFrame) -> DataFrame:
@@ -124,7 +139,7 @@ def spread(rows: DataFrame, files: DataFrame, *keys: str) -> DataFrame:
 
 def tasks_for(files: DataFrame) -> int:
     """A number of tasks that suits the size of stored ``files`` and of the cluster."""
-    return full_waves(files, _scan_bytes(files) / BYTES_PER_TASK)
+    return full_waves(files, min(_scan_bytes(files) / BYTES_PER_TASK, MAX_WAVES * _cores(files)))
 
 
 def full_waves(rows: DataFrame, tasks: float) -> int:

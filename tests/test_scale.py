@@ -4,10 +4,12 @@ from __future__ import annotations
 
 import re
 from collections import Counter
+from threading import Event
 
 import numpy as np
 import pyarrow as pa
 import pytest
+from pyspark.sql import Observation
 from pyspark.sql import functions as F
 
 from sonolake import plans
@@ -71,6 +73,12 @@ def test_only_what_is_measured_small_is_broadcast(spark, capsys):
             assert ("Broadcast" in plan_of(joined, capsys)) == is_broadcast
 
 
+def test_rows_are_measured_even_if_spark_drops_the_event(spark, monkeypatch):
+    monkeypatch.setattr(scale, "EVENT_WAIT_SECS", 0.1)
+    monkeypatch.setattr(Observation, "get", property(lambda _: Event().wait()))
+    assert scale.measure(spark.range(7)).n_rows == 7
+
+
 def test_too_many_wanted_files_are_narrowed_by_folder(spark):
     files = spark.range(300).selectExpr("concat('/', id % 3, '/', id, '.wav') AS path")
     with configured(spark, {"spark.sonolake.broadcast_bytes": "100"}):
