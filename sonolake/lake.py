@@ -11,6 +11,7 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from sonolake.operators.scale import materialize
 from sonolake.runtime import shared_folder
 from sonolake.schemas import INPUT_TABLES, schema_of
 from sonolake.settings import CONF_PREFIX, Settings
@@ -85,6 +86,10 @@ class Lake:
             return self.source(name)
         return self.table(name).read()
 
+    def pinned(self, rows: DataFrame) -> DataFrame:
+        """``rows`` as they are now. Unlike files, a database would answer anew at every use."""
+        return materialize(rows) if isinstance(self.tables, Database) else rows
+
     def create_views(self, *names: str) -> None:
         """Offer the current rows of tables to ``spark.sql`` and ``spark.table``, by their names."""
         for name in names:

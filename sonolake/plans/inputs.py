@@ -37,7 +37,7 @@ def iterations(lake: Lake, status: str, iteration_id: int | None = None) -> Data
     if iteration_id is not None:
         return named_iterations(lake, [iteration_id])
     queued = all_iterations(lake).where(F.col("status") == status)
-    return queued.select("iteration_id", "project_id")
+    return lake.pinned(queued.select("iteration_id", "project_id"))
 
 
 def named_iterations(lake: Lake, ids: Sequence[int]) -> DataFrame:

@@ -90,12 +90,22 @@ class Table:
         return self._written("base", self._log.commit(rebase)["base"])
 
     def compact(self, min_changes: int = 1) -> int:
-        """Fold the changes into a new base if there are enough, and return how many were."""
-        n_changes = len(self._log.latest().get("changes", []))
-        if n_changes < min_changes:
+        """Fold the changes into a new base if there are enough, and return how many were.
+
+        Changes that others commit meanwhile stay, on top of the new base.
+        """
+        folded = self._log.latest()
+        n_changes = len(folded.get("changes", []))
+        if n_changes < max(min_changes, 1):
             return 0
-        self.rewrite(lambda rows: rows)
-        return n_changes
+        name = self._write_rows("base", self._current(folded))
+
+        def rebase(commit: dict) -> dict:
+            if commit.get("base") != folded.get("base"):
+                return commit
+            return {**commit, "base": name, "changes": commit["changes"][n_changes:]}
+
+        return n_changes if self._log.commit(rebase)["base"] == name else 0
 
     def append(self, rows: DataFrame, batch: Batch | None = None) -> DataFrame:
         """Add rows. Those of a stream's ``batch`` are added only the first time."""

@@ -97,6 +97,20 @@ def test_compaction_keeps_rows_and_delivered_batches(spark, lake, frame):
     assert plans.compact_tables(spark, lake, min_changes=1).isEmpty()
 
 
+def test_a_change_during_compaction_is_kept(table, frame, monkeypatch):
+    table.append(frame((3, "c")))
+    write_rows = table._write_rows
+
+    def write_beside_another_writer(area, rows):
+        if area == "base":
+            table.upsert(frame((1, "late"), (3, "late")), ["id"])
+        return write_rows(area, rows)
+
+    monkeypatch.setattr(table, "_write_rows", write_beside_another_writer)
+    assert table.compact() == 1
+    assert_same_rows(table.read(), [(1, "late"), (2, "b"), (3, "late")])
+
+
 def test_tables_can_be_queried_with_sql(spark, lake, frame):
     lake.table("unknown_statuses").overwrite(frame((1, "odd")))
     lake.create_views("unknown_statuses", "annotators")
