@@ -79,6 +79,8 @@ def _step_spectra(audio: Audio, seconds: float) -> tuple[np.ndarray, _Bands]:
     three at once, with the same result at a twentieth of the cost.
     """
     signal, n_samples = mono(audio, seconds), frames_in(seconds, MODEL_RATE)
+    if n_samples < STEP_SAMPLES:
+        raise ValueError(f"{seconds} seconds are shorter than one step of the spectrogram")
     for hop in _COARSE_HOPS:
         n_coarse, remainder = divmod(n_samples * hop, HOP_SAMPLES)
         if n_coarse >= _OVERSAMPLING * len(signal) and not remainder:
