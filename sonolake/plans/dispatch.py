@@ -135,7 +135,7 @@ def queue_trained_iterations(
     """
     lake = Lake.of(spark, data)
     models = inputs.usable_models(lake, inputs.iterations(lake, TRAIN.done, iteration_id))
-    runnable = models.selectExpr("iteration_id AS id")
+    runnable = models.for_join.selectExpr("iteration_id AS id")
     is_fit = F.col("status") == TRAIN.done
     if min_accuracy is not None:
         is_fit &= F.col("accuracy").between(min_accuracy, 100)
@@ -225,7 +225,7 @@ def _run_job(lake: Lake, stage: Stage, ids: Sequence[int]) -> dict[int, _Outcome
         _, files = run_scoring(lake, runs, F.col("iteration_id").isin(*ids))
         items, succeeded = files.selectExpr("iteration_id", "n_full_blocks AS n"), runs.models
     totals = (
-        items.unionByName(succeeded.selectExpr("iteration_id", "true AS succeeded"), True)
+        items.unionByName(succeeded.rows.selectExpr("iteration_id", "true AS succeeded"), True)
         .groupBy("iteration_id")
         .agg(F.expr("zeroifnull(sum(n))"), F.expr("any(succeeded)"))
     )

@@ -13,7 +13,7 @@ from sonolake.models import classifier_of
 from sonolake.models.classifier import Classifier
 from sonolake.operators import catalog, training_sets
 from sonolake.operators.iterations import with_project
-from sonolake.operators.scale import Measured, broadcast_if_small, measure
+from sonolake.operators.scale import Measured, measure
 from sonolake.sources import saved_models
 from sonolake.sources.uploads import list_uploads
 
@@ -80,8 +80,8 @@ def model_files(lake: Lake, classifier: Classifier) -> DataFrame:
     return saved_models.prefer(written, saved_models.model_files(iteration_files(lake), name))
 
 
-def usable_models(lake: Lake, chosen: DataFrame) -> DataFrame:
+def usable_models(lake: Lake, chosen: DataFrame) -> Measured:
     """The usable saved models of the ``chosen`` iterations, measured for broadcast."""
     classifier = classifier_of(lake.settings)
     files = model_files(lake, classifier).join(chosen, "iteration_id", "left_semi")
-    return broadcast_if_small(classifier.load(files))
+    return measure(classifier.load(files))

@@ -38,7 +38,9 @@ def stream_score_recordings(spark: SparkSession, data: Data = None) -> DataFrame
         scores = scoring.one_row_per_class(classified)
         outputs = scoring.to_outputs(scores, lake.settings)
         extents = scoring.extents_of_blocks(classified)
-        status = scoring.file_status(runs.recordings.rows, extents, runs.models, only_stored=True)
+        status = scoring.file_status(
+            runs.recordings.rows, extents, runs.models.for_join, only_stored=True
+        )
         concurrently(
             spark,
             lambda: lake.table("model_outputs").append(outputs, batch),
