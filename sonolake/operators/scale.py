@@ -8,7 +8,7 @@ from collections.abc import Sequence
 from threading import Thread
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame, Observation
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, BinaryType, DataType, StringType, StructType
 
@@ -68,17 +68,20 @@ def materialize_with_totals(rows: DataFrame, **totals: str) -> tuple[DataFrame,
     return rows, values or rows.agg(*aggregates).first().asDict()
 
 
-def stage(rows: DataFrame) -> DataFrame:
-    """``materialize`` as a Parquet table, for rows with audio that most readers do not want.
-
-    The table's folder is made here and removed when the application ends.
-    """
-    spark = rows.sparkSession
-    folder = f"{shared_folder(spark)}/staged-{uuid.uuid4().hex}"
-    rows.write.options(**WRITE_OPTIONS).parquet(folder)
+def scratch_folder(spark: SparkSession, purpose: str) -> str:
+    """A folder below the shared one that is made here and removed when the application ends."""
+    folder = f"{shared_folder(spark)}/{purpose}-{uuid.uuid4().hex}"
     filesystem, path = hadoop_path(spark, folder)
+    filesystem.mkdirs(path)
     filesystem.deleteOnExit(path)
-    return spark.read.schema(rows.schema).parquet(folder)
+    return folder
+
+
+def stage(rows: DataFrame) -> DataFrame:
+    """``materialize`` as a Parquet table, whose size is known and whose columns are read apart."""
+    folder = f"{scratch_folder(rows.sparkSession, 'staged')}/rows"
+    rows.write.options(**WRITE_OPTIONS).parquet(folder)
+    return rows.sparkSession.read.schema(rows.schema).parquet(folder)
 
 
 def measure(rows: DataFrame) -> Measured:
@@ -132,14 +135,14 @@ def spread(rows: DataFrame, files: DataFrame, *keys: str) -> DataFrame:
 
     A large scan is even enough as it is, and those are just the scans too costly to shuffle.
     """
-    if _scan_bytes(files) >= EVEN_BYTES_PER_CORE * _cores(rows):
+    if scan_bytes(files) >= EVEN_BYTES_PER_CORE * _cores(rows):
         return rows
     return rows.repartition(tasks_for(files), *keys)
 
 
 def tasks_for(files: DataFrame) -> int:
     """A number of tasks that suits the size of stored ``files`` and of the cluster."""
-    return full_waves(files, min(_scan_bytes(files) / BYTES_PER_TASK, MAX_WAVES * _cores(files)))
+    return full_waves(files, min(scan_bytes(files) / BYTES_PER_TASK, MAX_WAVES * _cores(files)))
 
 
 def full_waves(rows: DataFrame, tasks: float) -> int:
@@ -151,7 +154,7 @@ def _cores(rows: DataFrame) -> int:
     return rows.sparkSession.sparkContext.defaultParallelism
 
 
-def _scan_bytes(files: DataFrame) -> int:
+def scan_bytes(files: DataFrame) -> int:
     """Spark's estimate, as ``explain("cost")`` shows it. Nothing is read for it."""
     return int(files._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
 
