@@ -2,14 +2,13 @@
 
 from __future__ import annotations
 
-import os
 from pathlib import Path
 
 import pytest
 
 from sonolake import Lake, build_session
 from tests import odd_tables
-from tests.support import write_tables
+from tests.support import given_tables, write_tables
 
 
 def pytest_addoption(parser):
@@ -53,7 +52,7 @@ def tables(request) -> Path:
     """Each folder of tables on which results are compared."""
     if request.param == "made_up":
         return request.getfixturevalue("made_up")
-    return Path(os.environ["TEST_DATA_DIR"]) / request.param
+    return given_tables(request.param)
 
 
 @pytest.fixture

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import math
+import os
 import struct
 import uuid
 from collections.abc import Callable, Iterable, Mapping, Sequence
@@ -16,7 +17,9 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
+from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.classic.dataframe import DataFrame as ClassicDataFrame
 from pyspark.sql.pandas.types import to_arrow_schema
 
 from sonolake import Lake
@@ -53,6 +56,28 @@ def stopping_before_commit(table: str, skipped: int = 0):
     return stopping_at(CommitLog, "_create", is_due)
 
 
+def lose_first_attempts(monkeypatch) -> None:
+    """Make every Python task fail once, after it has done all its work."""
+    map_in_arrow = ClassicDataFrame.mapInArrow
+
+    def with_losses(rows, function, schema):
+        def work_and_fail(batches):
+            yield from function(batches)
+            if TaskContext.get().attemptNumber() == 0:
+                raise OSError("made up for the test")
+
+        return map_in_arrow(rows, work_and_fail, schema)
+
+    monkeypatch.setattr(ClassicDataFrame, "mapInArrow", with_losses)
+
+
+def given_tables(name: str) -> Path:
+    """A folder of tables below ``TEST_DATA_DIR``."""
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail(f"Set TEST_DATA_DIR to the folder that holds {name}", pytrace=False)
+    return Path(os.environ["TEST_DATA_DIR"]) / name
+
+
 def add_rows(folder: Path, table: str, rows: Iterable[Sequence]) -> None:
     """Add one Parquet file to a table."""
     schema = to_arrow_schema(schema_of(table))

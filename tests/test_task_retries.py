@@ -3,27 +3,11 @@
 from __future__ import annotations
 
 import pytest
-from pyspark import TaskContext
-from pyspark.sql.classic.dataframe import DataFrame
 
 from sonolake import Lake, Settings, plans
 from sonolake.cli import JOBS
 from tests.brute_force import brute_force
-from tests.support import assert_same_rows, rows_of
-
-
-def lose_first_attempts(monkeypatch) -> None:
-    map_in_arrow = DataFrame.mapInArrow
-
-    def with_losses(rows, function, schema):
-        def work_and_fail(batches):
-            yield from function(batches)
-            if TaskContext.get().attemptNumber() == 0:
-                raise OSError("made up for the test")
-
-        return map_in_arrow(rows, work_and_fail, schema)
-
-    monkeypatch.setattr(DataFrame, "mapInArrow", with_losses)
+from tests.support import assert_same_rows, lose_first_attempts, rows_of
 
 
 @pytest.mark.parametrize("job", ["extract_project_clips", "score_project_recordings"])
