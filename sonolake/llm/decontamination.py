@@ -179,10 +179,9 @@ class _Items:
         hits = (own[at] == region).nonzero()[0]
         if not len(hits):
             return 0.0, 0, 0
-        is_present = np.zeros(len(own), bool)
-        is_present[at[hits]] = True
-        end = start + hits[-1] + min(self.matching.shingle_words, length)
-        return weights[is_present].sum() / weights.sum(), start + hits[0], end
+        present, firsts = np.unique(at[hits], return_index=True)
+        end = start + hits[firsts.max()] + min(self.matching.shingle_words, length)
+        return weights[present].sum() / weights.sum(), start + hits[0], end
 
 
 def _scan(broadcast: Broadcast, batches: Batches) -> Batches:
