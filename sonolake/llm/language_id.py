@@ -115,8 +115,8 @@ def _identify(broadcast: Broadcast, texts: pa.Array) -> list[pa.Array]:
 
 
 def _grams(words: pa.Array, n: int) -> Lists:
-    """The hashes of each word's character n-grams, with a space before and after the word."""
-    padded = pc.binary_join_element_wise("", words.cast(pa.string()), "", " ")
+    """The hashes of each word's character n-grams, from pairs on with a space at either end."""
+    padded = pc.binary_join_element_wise("", words.cast(pa.string()), "", " " if n > 1 else "")
     joined = pc.binary_join(pa.ListArray.from_arrays([0, len(padded)], padded), "")[0].as_py()
     lengths = pc.utf8_length(padded).to_numpy()
     counts = np.maximum(lengths - n + 1, 0)
