@@ -62,8 +62,9 @@ class _Open(NamedTuple):
 def split_blocks(html: str) -> list[Block]:
     """The blocks of a page in their order. Broken markup is read as far as it can be."""
     splitter = _Splitter()
-    # Browsers take a marked section for a comment, while the parser may reject it.
-    splitter.feed(html.replace("<![", "<!_["))
+    # The parser may reject a marked section, which to browsers is a comment, and a number of
+    # thousands of digits, which is no character.
+    splitter.feed(re.sub("&#[0-9]{99,}", "&#xFFFD", html.replace("<![", "<!_[")))
     splitter.close()
     splitter.end_block()
     return splitter.blocks
