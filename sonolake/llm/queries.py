@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+from importlib.resources import files
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -25,6 +26,11 @@ END_OF_DOCUMENT = 1
 TOXIC_FROM = 0.3
 
 
+def plain_sql(query: str) -> str:
+    """A query stated a second time for DuckDB, without regard to scale, to check it against."""
+    return (files(__package__) / "sql" / f"{query}.sql").read_text(encoding="utf-8")
+
+
 def read_table(spark: SparkSession, tables: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{tables}/{name}.parquet")
 
