@@ -31,6 +31,8 @@ CLASSES = (NONE, UNKNOWN, *dict.fromkeys([*notices.NAMES, *notices.CLAUSES]))
 # Each notice is learned as it is and in this many damaged forms, of which the last is held out.
 VARIANTS = 3
 DROPPED_WORDS_PERCENT = 8
+# The words on a line of a wrapped licence text.
+LINE_WORDS = 9
 
 _TEMPLATE_SHARE = "array_max(transform(templates, t -> size(array_intersect(t, grams)) / size(t)))"
 
@@ -151,9 +153,29 @@ def _notices() -> list[tuple[str, str]]:
     ]
 
 
+def _hard_examples() -> list[tuple[str, str]]:
+    """Single lines of wrapped clauses, and as no notice the words of notices out of context."""
+    lines = [
+        (family, " ".join(words[start : start + LINE_WORDS]))
+        for family, clauses in notices.CLAUSES.items()
+        for words in map(_words_of, clauses)
+        for start in range(0, len(words) - LINE_WORDS, 2)
+    ]
+    names = {name.lower() for name in chain.from_iterable(notices.NAMES.values())}
+    scattered = {
+        " then ".join(word for word in _words_of(text)[number % 2 :: 2] if word not in names)
+        for number, (_, text) in enumerate(_notices())
+    }
+    return lines + [(NONE, text) for text in sorted(scattered)]
+
+
+def _words_of(wording: str) -> list[str]:
+    return re.findall("[a-z0-9]+", wording.lower())
+
+
 def _grams_of(wording: str) -> set[str]:
     """The telling words and word pairs of a built-in text."""
-    words = re.findall("[a-z0-9]+", wording.lower())
+    words = _words_of(wording)
     telling = {word for word in words if word not in notices.FUNCTION_WORDS and not word.isdigit()}
     return telling | {" ".join(pair) for pair in pairwise(words) if telling.intersection(pair)}
 
@@ -235,7 +257,7 @@ def _examples(prose: DataFrame) -> DataFrame:
     """``(example, label, held_out, text)``: all notices in their variants, and the prose."""
     rows = [
         {"slot": slot, "label": CLASSES.index(label), "notice": text}
-        for slot, (label, text) in enumerate(_notices())
+        for slot, (label, text) in enumerate(_notices() + _hard_examples())
     ]
     slot = F.pmod(F.hash("text"), F.lit(len(rows))).alias("slot")
     surroundings = prose.groupBy(slot).agg(F.min("text").alias("prose"))
