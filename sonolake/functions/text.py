@@ -23,9 +23,14 @@ def parse_whole_json(text: Column, schema: str) -> Column:
     """Two columns: ``value``, the text parsed as ``schema``, and whether it is ``complete``.
 
     ``from_json`` alone ignores text after the first value and takes a lone object for an array.
-    Inside an enclosing object it does neither, and the field behind the text is only reached if
-    the text is one complete value. A field of the wrong type is null and harms no other.
+    Inside an enclosing object it does neither. More than one value may still fit into an object,
+    or into an array, but only exactly one fits into both. A field of the wrong type is null and
+    harms no other.
     """
-    enclosed = F.concat(F.lit('{"value":'), text, F.lit(',"complete":true}'))
-    options = {"allowSingleQuotes": "false"}
-    return computed_once(F.from_json(enclosed, f"value {schema}, complete boolean", options))
+
+    def enclosed(opening: str, closing: str, fields: str) -> Column:
+        whole = F.concat(F.lit('{"value":' + opening), text, F.lit(closing + ',"complete":true}'))
+        return F.from_json(whole, f"{fields}complete boolean", {"allowSingleQuotes": "false"})
+
+    is_one_value = enclosed("[", "]", "")["complete"]
+    return computed_once(F.when(is_one_value, enclosed("", "", f"value {schema}, ")))
