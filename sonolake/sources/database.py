@@ -2,18 +2,34 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator, Mapping
+import math
+from collections.abc import Iterator, Mapping, Sequence
 from contextlib import closing, contextmanager
 from dataclasses import dataclass, field
+from itertools import pairwise
 
 from py4j.java_gateway import JavaObject
 from pyspark.sql import DataFrame, DataFrameReader, SparkSession
-from pyspark.sql.types import IntegralType
 
 from sonolake.runtime import is_single_process
 from sonolake.settings import CONF_PREFIX
 
 _READ_OPTIONS = {"fetchsize": "10000", "preferTimestampNTZ": "true"}
+# Without this, PostgreSQL's driver declares text as varchar, which an enum column refuses.
+_POSTGRESQL_OPTIONS = {"stringtype": "unspecified"}
+
+# The tables that grow, and the columns in whose order they are split. No recording, run or label
+# is tied to one task by these. An index on them makes both the splitting and the reads cheap.
+SPLIT_KEYS = {
+    "audio_files": ("name",),
+    "labeled_clips": ("file_name", "offset_secs"),
+    "model_iterations": ("id",),
+    "model_labels": ("iteration_id",),
+    "model_outputs": ("iteration_id", "file_name", "offset_secs"),
+    "output_receipts": ("iteration_id", "source_hash"),
+    "training_errors": ("iteration_id", "file_name", "offset_secs"),
+}
+MIN_ROWS_PER_READER = 10_000
 
 
 @dataclass(frozen=True)
@@ -29,6 +45,10 @@ class Database:
     options: Mapping[str, str] = field(repr=False)
     names: Mapping[str, str] = field(default_factory=dict)
     connections: int = 8
+    # Conditions that have gone out of date still cover every row once, so they are found once.
+    _splits: dict[str, list[str]] = field(
+        default_factory=dict, init=False, repr=False, compare=False
+    )
 
     @classmethod
     def from_conf(cls, spark: SparkSession) -> Database | None:
@@ -59,26 +79,23 @@ class Database:
         # Several writers of one Derby table only get in each other's way.
         return cls({"url": f"jdbc:derby:{folder.removeprefix('file:')};create=true"}, connections=1)
 
+    @property
+    def jdbc_options(self) -> dict[str, str]:
+        """``options``, over what the database's driver needs to write a status of an enum type."""
+        is_postgresql = self.options["url"].startswith("jdbc:postgresql:")
+        return {**(_POSTGRESQL_OPTIONS if is_postgresql else {}), **self.options}
+
     def name_of(self, name: str) -> str:
         """What the database calls a table or column."""
         return self.names.get(name, name)
 
     def read(self, spark: SparkSession, table: str) -> DataFrame:
-        """A table, split over the connections by ranges of its first integer column."""
-        name = self.name_of(table)
-        rows = self._reader(spark).load(dbtable=name)
-        integers = [f.name for f in rows.schema if isinstance(f.dataType, IntegralType)]
-        if integers and self.connections > 1:
-            column = self.quote(spark, integers[0])
-            bounds = f"(SELECT MIN({column}) low, MAX({column}) high FROM {name}) bounds"
-            low, high = self._reader(spark).load(dbtable=bounds).first()
-            rows = self._reader(spark).load(
-                dbtable=name,
-                partitionColumn=integers[0],
-                lowerBound=low or 0,
-                upperBound=high or 0,
-                numPartitions=self.connections,
-            )
+        """A table; a large one is read by all connections, each for an equal share of its rows."""
+        if not self._splits.get(table):
+            self._splits[table] = self._even_splits(spark, table)
+        properties = {**_READ_OPTIONS, **self.jdbc_options}
+        url, splits = properties.pop("url"), self._splits[table] or None
+        rows = spark.read.jdbc(url, self.name_of(table), predicates=splits, properties=properties)
         return rows.toDF(*map(self._our_name, rows.columns))
 
     def columns(self, spark: SparkSession, table: str) -> dict[str, str]:
@@ -97,7 +114,7 @@ class Database:
         The connection is opened just as Spark opens those of its tasks.
         """
         jvm = spark._jvm
-        options = jvm.PythonUtils.toScalaMap({**self.options, "dbtable": "unused"})
+        options = jvm.PythonUtils.toScalaMap({**self.jdbc_options, "dbtable": "unused"})
         jdbc_options = jvm.org.apache.spark.sql.execution.datasources.jdbc.JDBCOptions(options)
         connect = self._dialect(spark).createConnectionFactory(jdbc_options)
         with closing(connect.apply(-1)) as connection:
@@ -108,12 +125,51 @@ class Database:
             finally:
                 connection.rollback()
 
+    def _even_splits(self, spark: SparkSession, table: str) -> list[str]:
+        """Conditions between the quantiles of a table's key, as the database itself sorts it."""
+        if table not in SPLIT_KEYS or self.connections < 2:
+            return []
+        name, columns = self.name_of(table), self.columns(spark, table)
+        key = [columns[column] for column in SPLIT_KEYS[table] if column in columns]
+        listed, has_key = ", ".join(key), " AND ".join(f"{column} IS NOT NULL" for column in key)
+        if not key:
+            return []
+        with self.transaction(spark) as statement:
+            (n_rows,) = first_row(statement, f"SELECT COUNT(*) FROM {name} WHERE {has_key}")
+            n_parts = min(self.connections, n_rows // MIN_ROWS_PER_READER)
+            ordered = f"SELECT {listed} FROM {name} WHERE {has_key} ORDER BY {listed} OFFSET"
+            bounds = [
+                first_row(statement, f"{ordered} {n_rows * n // n_parts} ROWS FETCH NEXT ROW ONLY")
+                for n in range(1, n_parts)
+            ]
+        before = [test for bound in bounds if (test := self._sorts_before(spark, key, bound))]
+        if not before:
+            return []
+        between = pairwise(["1 = 0", *before, "1 = 1"])
+        first, *others = (f"({has_key} AND NOT ({low}) AND ({high}))" for low, high in between)
+        return [f"({first} OR NOT ({has_key}))", *others]
+
+    def _sorts_before(self, spark: SparkSession, key: Sequence[str], bound: Sequence) -> str:
+        """SQL for whether a row sorts before a ``bound``, as far as that has a literal."""
+        if not bound or (isinstance(bound[0], float) and not math.isfinite(bound[0])):
+            return ""
+        value = self._dialect(spark).compileValue(bound[0])
+        further = self._sorts_before(spark, key[1:], bound[1:])
+        return f"{key[0]} < {value}" + (f" OR {key[0]} = {value} AND ({further})" * bool(further))
+
     def _our_name(self, column: str) -> str:
         ours = {theirs.lower(): name for name, theirs in self.names.items()}
         return ours.get(column.lower(), column.lower())
 
     def _reader(self, spark: SparkSession) -> DataFrameReader:
-        return spark.read.format("jdbc").options(**{**_READ_OPTIONS, **self.options})
+        return spark.read.format("jdbc").options(**{**_READ_OPTIONS, **self.jdbc_options})
 
     def _dialect(self, spark: SparkSession) -> JavaObject:
         return spark._jvm.org.apache.spark.sql.jdbc.JdbcDialects.get(self.options["url"])
+
+
+def first_row(statement: JavaObject, query: str) -> list:
+    """The values in the first row of a query's result; none if it has no row."""
+    with closing(statement.executeQuery(query)) as result:
+        width = result.getMetaData().getColumnCount() if result.next() else 0
+        return [result.getObject(place + 1) for place in range(width)]
