@@ -8,12 +8,13 @@ from __future__ import annotations
 import math
 
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from sonolake.functions import mel, resampling, signals
 from sonolake.functions.signals import MODEL_RATE, Audio
-from sonolake.functions.udfs import value_udf
+from sonolake.functions.udfs import stacked_udf
 from sonolake.schemas import AUDIO
 
 
@@ -32,20 +33,31 @@ def slice_frames(audio: Column, start: Column, length: Column) -> Column:
 def samples(audio: Column | str) -> Column:
     """The samples from -1 to 1, with the channels interleaved."""
 
-    def decode_samples(value: Audio) -> np.ndarray:
-        return signals.decode(value).ravel()
+    def decode_samples(stack: Audio) -> dict:
+        return {"samples": _interleaved(stack)}
 
-    return value_udf(decode_samples, "array<double>")(audio)
+    return stacked_udf(decode_samples, "samples array<double>")(audio)["samples"]
+
+
+def floats(packed: Column | str) -> Column:
+    """Little-endian 32-bit floats, as resampled blocks and spectrograms are kept, as an array."""
+
+    def unpack_floats(values: pa.Array) -> pa.Array:
+        _, offsets, data = values.buffers()
+        bounds = np.frombuffer(offsets, np.int32)[values.offset :][: len(values) + 1] // 4
+        numbers = np.frombuffer(data or b"", "<f4", bounds[-1])
+        return pa.ListArray.from_arrays(bounds, numbers, mask=values.is_null())
+
+    return F.arrow_udf(unpack_floats, "array<float>")(packed)
 
 
 def loudness(audio: Column | str) -> Column:
     """``rms`` over all channels (0 without frames) and ``first_sample`` (null without frames)."""
 
-    def measure_loudness(value: Audio) -> dict:
-        frames = signals.decode(value)
-        return {"rms": signals.rms(frames), "first_sample": frames[0, 0] if frames.size else None}
+    def measure_loudness(stack: Audio) -> dict:
+        return _loudness(_interleaved(stack))
 
-    return value_udf(measure_loudness, "rms double, first_sample double")(audio)
+    return stacked_udf(measure_loudness, "rms double, first_sample double")(audio)
 
 
 def rms(audio: Column | str) -> Column:
@@ -59,71 +71,74 @@ def mono(audio: Column | str, seconds: float | None = None) -> Column:
     With ``seconds`` the signal is trimmed, or padded with zeros at its end, to that length.
     """
 
-    def mix_to_mono(value: Audio) -> dict:
-        signal = signals.mono(value, seconds)
+    def mix_to_mono(stack: Audio) -> dict:
+        signal = signals.mono(stack, seconds)
         return {
-            "audio": signals.from_mono(signal, value["sample_rate"]),
-            "rms": signals.rms(signal),
-            "peak": np.abs(signal).max(initial=0.0),
-            "first_sample": signal[0] if signal.size else None,
+            "audio": signals.from_mono(signal, stack["sample_rate"]),
+            "peak": np.abs(signal).max(axis=1, initial=0.0),
+            **_loudness(signal),
         }
 
     returns = f"audio {AUDIO}, rms double, peak double, first_sample double"
-    return value_udf(mix_to_mono, returns)(audio)
+    return stacked_udf(mix_to_mono, returns)(audio)
 
 
-def resampled(audio: Column | str, *, with_samples: bool = True) -> Column:
-    """The mono signal at 24,000 Hz as ``samples``, their number ``n_out`` and two checks on them.
+def resampled(audio: Column | str) -> Column:
+    """The mono signal at 24,000 Hz as packed ``samples``, their number ``n_out`` and two checks.
 
     ``band_rms`` is the level below 0.4 times the lower rate, which resampling must keep.
     ``image_share`` is the share of energy above 0.6 times the source rate, where it must add
     none. Both are null for less than a second of audio.
     """
 
-    def resample(value: Audio) -> dict:
-        rate, source = value["sample_rate"], signals.mono(value)
-        n_in, signal = len(source), resampling.to_model_rate(source, rate)
-        result = {"n_out": len(signal), "samples": signal}
+    def resample(stack: Audio) -> dict:
+        rate, source = stack["sample_rate"], signals.mono(stack)
+        n_in, signal = source.shape[1], resampling.to_model_rate(source, rate)
+        result = {"n_out": signal.shape[1], "samples": signal}
         if n_in >= rate:
             wanted = resampling.component_power(signal, 3 * n_in // 5 + 1)
-            in_band = wanted[: math.ceil(2 * n_in * min(rate, MODEL_RATE) / (5 * rate))]
+            in_band = wanted[:, : math.ceil(2 * n_in * min(rate, MODEL_RATE) / (5 * rate))]
             total = signals.rms(signal) ** 2
-            result["band_rms"] = math.sqrt(in_band.sum())
-            result["image_share"] = max(1 - float(wanted.sum()) / total, 0.0) if total else 0.0
+            beyond = np.maximum(total - wanted.sum(axis=1), 0)
+            result["band_rms"] = np.sqrt(in_band.sum(axis=1))
+            result["image_share"] = beyond / np.where(total > 0, total, 1)
         return result
 
-    returns = "n_out bigint, band_rms double, image_share double"
-    return value_udf(resample, returns + (", samples array<float>" if with_samples else ""))(audio)
+    returns = "n_out bigint, band_rms double, image_share double, samples binary"
+    return stacked_udf(resample, returns, rows_per_result=16)(audio)
 
 
-def mel_spectrogram(audio: Column | str, seconds: float, *, with_steps: bool = True) -> Column:
-    """Per mel band its ``mean_db``, its ``max_db`` and ``steps_db``, its level at every step.
+def mel_spectrogram(audio: Column | str, seconds: float) -> Column:
+    """The packed ``spectrogram`` in decibels, band after band, with its ``mean_db`` and ``max_db``.
 
     The audio is mixed to mono and brought to ``seconds`` first; 4 seconds give 96 by 184 values.
     """
 
-    def mel_bands(value: Audio) -> dict:
-        power = mel.mel_power(value, seconds)
-        result = {
-            "mean_db": mel.decibels(power.mean(axis=0)),
-            "max_db": mel.decibels(power.max(axis=0)),
+    def mel_bands(stack: Audio) -> dict:
+        power = mel.mel_power(stack, seconds)
+        return {
+            "mean_db": mel.decibels(power.mean(axis=1)),
+            "max_db": mel.decibels(power.max(axis=1)),
+            "spectrogram": mel.decibels(power.mT.astype("<f4", order="C")),
         }
-        if with_steps:
-            result["steps_db"] = list(mel.decibels(power).T.astype(np.float32, order="C"))
-        return result
 
-    fields = {"mean_db": "double", "max_db": "double"}
-    if with_steps:
-        fields["steps_db"] = "array<float>"
-    returns = ", ".join(f"{name} array<{kind}>" for name, kind in fields.items())
-    bands = value_udf(mel_bands, returns)(audio)
-    return F.arrays_zip(*(bands[name].alias(name) for name in fields))
+    returns = "mean_db array<double>, max_db array<double>, spectrogram binary"
+    return stacked_udf(mel_bands, returns, rows_per_result=128)(audio)
 
 
 def band_levels(audio: Column | str, seconds: float) -> Column:
     """The 96 mel band levels in decibels that saved models take, in training and scoring alike."""
 
-    def mel_band_levels(value: Audio) -> np.ndarray:
-        return mel.band_levels(value, seconds)
+    def mel_band_levels(stack: Audio) -> dict:
+        return {"levels": mel.band_levels(stack, seconds)}
+
+    return stacked_udf(mel_band_levels, "levels array<double>")(audio)["levels"]
+
+
+def _interleaved(stack: Audio) -> np.ndarray:
+    frames = signals.decode(stack)
+    return frames.reshape(len(frames), frames[0].size)
+
 
-    return value_udf(mel_band_levels, "array<double>")(audio)
+def _loudness(signal: np.ndarray) -> dict:
+    return {"rms": signals.rms(signal), "first_sample": signal[:, 0] if signal.size else None}

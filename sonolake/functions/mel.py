@@ -1,4 +1,4 @@
-"""The mel spectrogram of one short piece of audio, computed inside a task."""
+"""The mel spectrogram of a short piece of audio, or of a stack of them, inside a task."""
 
 from __future__ import annotations
 
@@ -51,19 +51,20 @@ class _Bands(NamedTuple):
 def mel_power(audio: Audio, seconds: float) -> np.ndarray:
     """The power in each band, steps by bands, of audio mixed to mono and brought to ``seconds``."""
     terms, bands = _step_spectra(audio, seconds)
-    power = (terms[bands.left] * terms[bands.right]).T @ bands.of_products
+    power = (terms[..., bands.left, :] * terms[..., bands.right, :]).mT @ bands.of_products
     n_terms, n_reached = bands.of_squares.shape
-    power[:, :n_reached] += (terms[:n_terms] ** 2).T @ bands.of_squares
+    power[..., :n_reached] += (terms[..., :n_terms, :] ** 2).mT @ bands.of_squares
     return power
 
 
 def band_levels(audio: Audio, seconds: float) -> np.ndarray:
     """Each band's mean power over the steps of ``mel_power``, in decibels."""
     terms, bands = _step_spectra(audio, seconds)
-    power = np.vecdot(terms[bands.left], terms[bands.right]) @ bands.of_products
+    power = np.vecdot(terms[..., bands.left, :], terms[..., bands.right, :]) @ bands.of_products
     n_terms, n_reached = bands.of_squares.shape
-    power[:n_reached] += np.einsum("ts,ts->t", terms, terms)[:n_terms] @ bands.of_squares
-    return decibels(power / terms.shape[1])
+    squares = np.einsum("...ts,...ts->...t", terms, terms)
+    power[..., :n_reached] += squares[..., :n_terms] @ bands.of_squares
+    return decibels(power / terms.shape[-1])
 
 
 def decibels(power: np.ndarray) -> np.ndarray:
@@ -83,18 +84,17 @@ def _step_spectra(audio: Audio, seconds: float) -> tuple[np.ndarray, _Bands]:
         raise ValueError(f"{seconds} seconds are shorter than one step of the spectrogram")
     for hop in _COARSE_HOPS:
         n_coarse, remainder = divmod(n_samples * hop, HOP_SAMPLES)
-        if n_coarse >= _OVERSAMPLING * len(signal) and not remainder:
+        if n_coarse >= _OVERSAMPLING * signal.shape[-1] and not remainder:
             transform, bands = _coarse_transform(hop)
             coarse = resample(signal, n_coarse)
-            periodic = np.concatenate([coarse[-_MARGIN:], coarse, coarse[: _MARGIN + 1]])
-            return transform @ _steps(periodic, transform.shape[1], hop).copy().T, bands
+            periodic = np.hstack([coarse[..., -_MARGIN:], coarse, coarse[..., : _MARGIN + 1]])
+            return transform @ _steps(periodic, transform.shape[1], hop).copy().mT, bands
     steps = _steps(resample(signal, n_samples), STEP_SAMPLES, HOP_SAMPLES)
-    return _spectra(steps).T, _Bands(_TRIANGLES)
+    return _spectra(steps).mT, _Bands(_TRIANGLES)
 
 
 def _steps(signal: np.ndarray, length: int, hop: int) -> np.ndarray:
-    shape = ((len(signal) - length) // hop + 1, length)
-    return np.ndarray(shape, signal.dtype, signal, strides=(hop * signal.itemsize, signal.itemsize))
+    return np.lib.stride_tricks.sliding_window_view(signal, length, axis=-1)[..., ::hop, :]
 
 
 def _spectra(steps: np.ndarray) -> np.ndarray:

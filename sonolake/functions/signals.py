@@ -1,4 +1,7 @@
-"""Numerics for one short piece of audio inside a task: samples, levels and resampling."""
+"""Numerics for short pieces of audio inside a task: samples, levels and resampling.
+
+Every function takes one piece or a stack of equally long ones, whose axis comes first.
+"""
 
 from __future__ import annotations
 
@@ -11,12 +14,15 @@ MODEL_RATE = 24_000
 
 
 class Audio(TypedDict):
-    """A value of an audio column: a format and interleaved integer samples, as in a WAV file."""
+    """A value of an audio column: a format and interleaved integer samples, as in a WAV file.
+
+    In a stack of values, ``pcm`` has a row of bytes for each.
+    """
 
     sample_rate: int
     channels: int
     bits: int
-    pcm: bytes
+    pcm: bytes | np.ndarray
 
 
 def frames_in(seconds: float, rate: int) -> int:
@@ -26,35 +32,38 @@ def frames_in(seconds: float, rate: int) -> int:
 
 def decode(audio: Audio) -> np.ndarray:
     """The samples from -1 to 1, frames by channels."""
-    bits, pcm = audio["bits"], audio["pcm"]
+    bits, channels, pcm = audio["bits"], audio["channels"], audio["pcm"]
+    raw = np.frombuffer(pcm, np.uint8) if isinstance(pcm, bytes) else pcm
     if bits == 8:
-        values = np.frombuffer(pcm, np.uint8) - 128.0
+        values = raw - 128.0
     elif bits == 24:
-        parts = np.frombuffer(pcm, [("low", "<u2"), ("high", "i1")])
+        parts = raw.view([("low", "<u2"), ("high", "i1")])
         values = parts["high"] * 65536.0 + parts["low"]
     else:
-        values = np.frombuffer(pcm, f"<i{bits // 8}")
-    return (values * 2.0 ** (1 - bits)).reshape(-1, audio["channels"])
+        values = raw.view(f"<i{bits // 8}")
+    *stack, n_samples = values.shape
+    return (values * 2.0 ** (1 - bits)).reshape(*stack, n_samples // channels, channels)
 
 
 def mono(audio: Audio, seconds: float | None = None) -> np.ndarray:
     """The mean of the channels; with ``seconds``, trimmed or padded with zeros to that length."""
-    signal = sum(decode(audio).T) / audio["channels"]
+    signal = sum(np.moveaxis(decode(audio), -1, 0)) / audio["channels"]
     if seconds is None:
         return signal
-    fitted = np.zeros(frames_in(seconds, audio["sample_rate"]))
-    fitted[: len(signal)] = signal[: len(fitted)]
+    length = frames_in(seconds, audio["sample_rate"])
+    fitted = np.zeros((*signal.shape[:-1], length))
+    fitted[..., : signal.shape[-1]] = signal[..., :length]
     return fitted
 
 
-def rms(samples: np.ndarray) -> float:
+def rms(signal: np.ndarray) -> np.ndarray:
     """The root mean square; 0 without samples."""
-    return float(np.sqrt(np.vdot(samples, samples) / samples.size)) if samples.size else 0.0
+    return np.sqrt(np.vecdot(signal, signal) / max(signal.shape[-1], 1), dtype=np.float64)
 
 
 def from_mono(signal: np.ndarray, rate: int) -> Audio:
     """A signal as 32-bit audio, fine enough to keep the means of coarser samples."""
-    pcm = np.rint(signal * 2.0**31).astype("<i4").tobytes()
+    pcm = np.rint(signal * 2.0**31).astype("<i4", order="C").view(np.uint8)
     return {"sample_rate": rate, "channels": 1, "bits": 32, "pcm": pcm}
 
 
@@ -65,4 +74,4 @@ def resample(signal: np.ndarray, n_out: int) -> np.ndarray:
 
 def kept_components(signal: np.ndarray, n_out: int) -> np.ndarray:
     """The Fourier components strictly below half the lower of the old and the new rate."""
-    return np.fft.rfft(signal, norm="forward")[: (min(len(signal), n_out) + 1) // 2]
+    return np.fft.rfft(signal, norm="forward")[..., : (min(signal.shape[-1], n_out) + 1) // 2]

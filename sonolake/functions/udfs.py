@@ -1,41 +1,86 @@
-"""Turning a Python function of one value into a column function."""
+"""Turning a function of stacked audio into a column function."""
 
 from __future__ import annotations
 
+import math
 from collections.abc import Callable, Iterator
-from typing import Any
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_type
-from pyspark.sql.types import DataType
+from pyspark.sql.types import StructType
 
+from sonolake.functions.signals import Audio
 from sonolake.runtime import ship_package
 
-# A result can be far larger than its input, so results go back to Spark in small batches.
-_ROWS_PER_RESULT_BATCH = 64
+# The rates of the values in a stack add up to about this, so that the arrays made of it stay in
+# the processor's cache.
+STACK_RATE = 8_000
 
+_FORMAT = ("sample_rate", "channels", "bits")
 
-def value_udf(compute: Callable[[Any], object], returns: str) -> Callable[[Column | str], Column]:
-    """An Arrow UDF that applies ``compute`` to each value of a column and gives null for null."""
+
+def stacked_udf(
+    compute: Callable[[Audio], dict], returns: str, rows_per_result: int = 256
+) -> Callable[[Column | str], Column]:
+    """An Arrow UDF from audio to a struct of the fields ``returns``; it gives null for null.
+
+    ``compute`` gets values of one format and length as a stack, and gives for each field an array
+    with a row per value, or one value for all. A result can be far larger than its input, so only
+    ``rows_per_result`` go back to Spark at a time.
+    """
     ship_package(SparkSession.active())
-    spark_type = DataType.fromDDL(returns)
+    spark_type = StructType.fromDDL(returns)
     arrow_type = to_arrow_type(spark_type)
 
     def apply(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        _keep_freed_memory()
         for batch in batches:
-            for start in range(0, len(batch), _ROWS_PER_RESULT_BATCH):
-                values = batch.slice(start, _ROWS_PER_RESULT_BATCH).to_pylist()
-                results = [None if value is None else compute(value) for value in values]
-                yield pa.array(results, arrow_type)
+            for start in range(0, len(batch), rows_per_result):
+                audio = batch.slice(start, rows_per_result)
+                parts, places = [pa.nulls(1, arrow_type)], np.zeros(len(audio), np.int64)
+                for rows, stack in _stacks(audio):
+                    places[rows] = sum(map(len, parts)) + np.arange(len(rows))
+                    parts.append(to_column(compute(stack), arrow_type, len(rows)))
+                yield pa.concat_arrays(parts).take(places)
 
     apply.__name__ = compute.__name__
     return F.arrow_udf(apply, spark_type)
 
 
-def _keep_freed_memory() -> None:
-    """Once a block this large is freed, glibc reuses smaller ones instead of mapping them anew."""
-    np.empty(30 << 20, np.uint8)
+def stacked_bytes(values: pa.BinaryArray) -> np.ndarray:
+    """Values of equal length, none of them null, as rows of bytes. Nothing is copied."""
+    _, offsets, data = values.buffers()
+    first, last = np.frombuffer(offsets, np.int32)[[values.offset, values.offset + len(values)]]
+    rows = np.frombuffer(data or b"", np.uint8)[first:last]
+    return rows.reshape(len(values), len(rows) // len(values))
+
+
+def to_column(values: object, kind: pa.DataType, n_rows: int) -> pa.Array:
+    """An array with a row per value, a dict of such, or one value for all, as an Arrow column."""
+    if pa.types.is_struct(kind):
+        fields = [to_column(values.get(field.name), field.type, n_rows) for field in kind]
+        return pa.StructArray.from_arrays(fields, fields=list(kind))
+    if not isinstance(values, np.ndarray):
+        return pa.repeat(pa.scalar(values, kind), n_rows)
+    if values.ndim == 1:
+        return pa.array(values, kind)
+    offsets = np.arange(n_rows + 1, dtype=np.int32) * values[0].size
+    if pa.types.is_list(kind):
+        return pa.ListArray.from_arrays(offsets, pa.array(values.ravel(), kind.value_type), kind)
+    buffers = [None, pa.py_buffer(offsets * values.itemsize), pa.py_buffer(values.ravel())]
+    return pa.Array.from_buffers(kind, n_rows, buffers)
+
+
+def _stacks(audio: pa.StructArray) -> Iterator[tuple[np.ndarray, Audio]]:
+    """Stacks of all values that are not null, each with the numbers of its rows."""
+    present, values = np.flatnonzero(audio.is_valid()), audio.drop_null()
+    columns = [*map(values.field, _FORMAT), pc.binary_length(values.field("pcm"))]
+    layouts, layout_of = np.unique(np.column_stack(columns), axis=0, return_inverse=True)
+    for number, layout in enumerate(layouts[:, :-1].tolist()):
+        alike, shared = np.flatnonzero(layout_of == number), dict(zip(_FORMAT, layout, strict=True))
+        n_stacks = math.ceil(len(alike) * min(shared["sample_rate"] / STACK_RATE, 1))
+        for rows in np.array_split(alike, n_stacks):
+            yield present[rows], {**shared, "pcm": stacked_bytes(values.field("pcm").take(rows))}

@@ -19,8 +19,9 @@ from sonolake.sinks.database import DatabaseTable
 from sonolake.sinks.tables import Table
 from sonolake.sources.database import Database
 from sonolake.sources.folder import read_folder, read_matching
+from sonolake.sources.store import FolderStore, RowStore, Store
 from sonolake.sources.tables import conform
-from sonolake.storage import qualified
+from sonolake.storage import Storage, qualified
 
 # The tables of the labelling application that the jobs change.
 APPLICATION_TABLES = ("model_iterations", "model_outputs", "training_errors")
@@ -113,7 +114,7 @@ class Lake:
         costs a look at its files. Database tables are always checked.
         """
         if name == "stored_files" and self.files:
-            return read_folder(self.spark.read, self.files)
+            return self.store.below("/")
         if isinstance(self.tables, Database):
             return conform(self.tables.read(self.spark, name), name)
         if checked:
@@ -128,7 +129,8 @@ class Lake:
             maxFileAge="36500d",
         )
         if name == "stored_files" and self.files:
-            return read_folder(reader, self.files)
+            files = read_folder(reader, self.files)
+            return files if Storage().reaches(self.files) else files.drop("location")
         if isinstance(self.tables, Database):
             raise ValueError(f"{name} lies in a database and cannot be read as a stream")
         # Braces make the path a pattern, which a stream accepts for a folder and a single file.
@@ -137,11 +139,14 @@ class Lake:
             rows = rows.union(reader.parquet(self.table(name).added_files))
         return rows
 
-    def stored_files(self, folder: str) -> DataFrame:
-        """The files below one folder of the file store; the others are not even listed."""
-        if self.files:
-            return read_matching(self.spark, self.files, folder.strip("/"))
-        return self.source("stored_files").where(F.col("path").startswith(folder))
+    @property
+    def store(self) -> Store:
+        """The file store. A folder that only Hadoop can reach is read by Spark's own source."""
+        if not self.files:
+            return RowStore(self.source("stored_files"))
+        if Storage().reaches(self.files):
+            return FolderStore(self.spark, self.files)
+        return RowStore(read_folder(self.spark.read, self.files).drop("location"))
 
     def written_files(self, pattern: str) -> DataFrame:
         """The plain files in the output folder that match a glob pattern, as stored files."""

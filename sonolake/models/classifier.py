@@ -22,7 +22,6 @@ class Classifier(ABC):
         shard_size: Examples that one task learns from between two averagings of the weights.
         batch_size: Examples per step of gradient descent.
         learning_rate: That of the first half of the epochs; it then falls towards 0.
-        loss_every_epoch: Whether losses are measured after every epoch or once per averaging.
     """
 
     name: str
@@ -32,7 +31,6 @@ class Classifier(ABC):
     shard_size: int
     batch_size: int
     learning_rate: float
-    loss_every_epoch: bool
 
     @abstractmethod
     def features(self, audio: Column, seconds: float) -> dict[str, Column]:

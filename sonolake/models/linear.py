@@ -43,7 +43,6 @@ class LinearClassifier(Classifier):
     shard_size = 1024
     batch_size = 32
     learning_rate = 0.3
-    loss_every_epoch = True
 
     def features(self, audio: Column, seconds: float) -> dict[str, Column]:
         return {"levels": band_levels(audio, seconds)}

@@ -36,6 +36,20 @@ def distinct_detections(outputs: DataFrame) -> DataFrame:
     )
 
 
+def mark_new(outputs: DataFrame, published: DataFrame) -> DataFrame:
+    """``outputs`` with ``is_new``, for just as many of some equal rows as ``published`` has."""
+    counts = measure(published.groupBy(outputs.columns).agg(F.count("*").alias("n_new")))
+    others = outputs.join(counts.for_join, outputs.columns, "left_anti")
+    equal = (
+        outputs.join(counts.for_join, outputs.columns)
+        .groupBy(*outputs.columns, "n_new")
+        .count()
+        .withColumn("copy", F.expr("explode(sequence(1, count))"))
+        .selectExpr(*outputs.columns, "copy <= n_new AS is_new")
+    )
+    return others.withColumn("is_new", F.lit(False)).union(equal)
+
+
 def sweep_thresholds(detections: DataFrame, percents: Sequence[int]) -> DataFrame:
     """The detections and recordings that each iteration and label keeps at each threshold.
 

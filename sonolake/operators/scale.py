@@ -4,7 +4,8 @@ from __future__ import annotations
 
 import math
 import uuid
-from collections.abc import Sequence
+from collections.abc import Callable, Iterator, Sequence
+from functools import reduce
 from threading import Thread
 from typing import NamedTuple
 
@@ -12,7 +13,6 @@ from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, BinaryType, DataType, StringType, StructType
 
-from sonolake.functions.paths import folder_of
 from sonolake.runtime import shared_folder
 from sonolake.settings import CONF_PREFIX
 from sonolake.sinks.tables import WRITE_OPTIONS
@@ -20,6 +20,8 @@ from sonolake.storage import hadoop_path
 
 # The most that is ever broadcast, unless ``spark.sonolake.broadcast_bytes`` says otherwise.
 BROADCAST_BYTES = 64 << 20
+# Rows are not cut into groups smaller than this, however low that limit is set.
+MIN_GROUP_BYTES = 4 << 10
 # A stored file holds under 2 GB. With this much input per core, none is a large share of the work.
 EVEN_BYTES_PER_CORE = 2 << 30
 # The stored bytes that a task gets when rows are dealt out, up to so many tasks per core.
@@ -32,10 +34,11 @@ EVENT_WAIT_SECS = 5
 
 
 class Measured(NamedTuple):
-    """Rows, how many they are at most, and whether they are small enough to broadcast."""
+    """Rows, how many and how large they are at most, and whether they may be broadcast."""
 
     rows: DataFrame
     n_rows: int
+    n_bytes: int
     is_small: bool
 
     @property
@@ -86,10 +89,9 @@ def stage(rows: DataFrame) -> DataFrame:
 
 def measure(rows: DataFrame) -> Measured:
     """Materialize ``rows``, counting them and their bytes on the way."""
-    limit = int(rows.sparkSession.conf.get(f"{CONF_PREFIX}broadcast_bytes", str(BROADCAST_BYTES)))
     row_bytes = " + ".join(_bytes_of(f"`{field.name}`", field.dataType) for field in rows.schema)
     rows, size = materialize_with_totals(rows, n="count(*)", bytes=f"zeroifnull(sum({row_bytes}))")
-    return Measured(rows, size["n"], size["bytes"] <= limit)
+    return Measured(rows, size["n"], size["bytes"], size["bytes"] <= _broadcast_limit(rows))
 
 
 def broadcast_if_small(rows: DataFrame) -> DataFrame:
@@ -115,34 +117,47 @@ def look_up(rows: DataFrame, table: Measured, on: Sequence[str], how: str = "inn
     return salted.join(copies.hint("merge"), [*on, "salt"], how).drop("salt")
 
 
-def narrow_to(files: DataFrame, wanted: Measured, path: str) -> DataFrame:
-    """The stored files that are the ``path`` of a ``wanted`` row, and perhaps more.
+def small_groups(table: Measured, key: str, max_rows: float = math.inf) -> Iterator[Measured]:
+    """Distinct rows in ranges of ``key``, each measured to be small enough for a broadcast."""
+    limit = max(_broadcast_limit(table.rows), MIN_GROUP_BYTES)
+    excess = max(table.n_bytes / limit, table.n_rows / max_rows)
+    if excess <= 1 or table.n_rows <= 1:
+        yield table._replace(is_small=True)
+        return
+    # Ranges come out uneven, so there are some to spare.
+    n_groups = min(math.ceil(1.25 * excess), table.n_rows)
+    ranges = table.rows.repartitionByRange(n_groups, key, *table.rows.drop(key).columns)
+    ranges = stage(ranges.withColumn("group", F.spark_partition_id()))
+    for number in range(n_groups):
+        group = measure(ranges.where(F.col("group") == number).drop("group"))
+        if group.n_rows:
+            yield from small_groups(group, key, max_rows)
 
-    No content is shuffled. Files are matched by a hash of their path or, if those are too many to
-    broadcast, of their folder. If even the folders are too many, all files stay. Callers join
-    exactly once the content is reduced to small rows.
+
+def by_groups(table: Measured, key: str, work: Callable[[Measured], DataFrame]) -> DataFrame:
+    """What ``work`` makes of all the ``small_groups``, for a join whose other side must not move.
+
+    If there are several, they are worked on one after another, so one is broadcast at a time.
     """
-    for part in (F.col, folder_of):
-        keys = wanted.rows.select(F.xxhash64(part(path)).alias("wanted"))
-        keys = wanted.reduced_to(keys if wanted.is_small else keys.distinct())
-        if keys.is_small:
-            return files.join(keys.for_join, F.xxhash64(part("path")) == F.col("wanted"), "semi")
-    return files
+    if table.is_small:
+        return work(table)
+    return reduce(DataFrame.union, (stage(work(group)) for group in small_groups(table, key)))
 
 
 def spread(rows: DataFrame, files: DataFrame, *keys: str) -> DataFrame:
     """Deal out rows made of stored ``files`` by ``keys``, if a few files could hold up the job.
 
-    A large scan is even enough as it is, and those are just the scans too costly to shuffle.
+    A large scan is even enough as it is, and those are just the scans too costly to shuffle. Files
+    that have a ``location`` were dealt out before they were read.
     """
-    if scan_bytes(files) >= EVEN_BYTES_PER_CORE * _cores(rows):
+    if "location" in files.columns or scan_bytes(files) >= EVEN_BYTES_PER_CORE * _cores(rows):
         return rows
-    return rows.repartition(tasks_for(files), *keys)
+    return rows.repartition(tasks_for(rows, scan_bytes(files)), *keys)
 
 
-def tasks_for(files: DataFrame) -> int:
-    """A number of tasks that suits the size of stored ``files`` and of the cluster."""
-    return full_waves(files, min(scan_bytes(files) / BYTES_PER_TASK, MAX_WAVES * _cores(files)))
+def tasks_for(rows: DataFrame, stored_bytes: int) -> int:
+    """A number of tasks that suits so many bytes and the size of the cluster."""
+    return full_waves(rows, min(stored_bytes / BYTES_PER_TASK, MAX_WAVES * _cores(rows)))
 
 
 def full_waves(rows: DataFrame, tasks: float) -> int:
@@ -150,13 +165,17 @@ def full_waves(rows: DataFrame, tasks: float) -> int:
     return _cores(rows) * max(math.ceil(tasks / _cores(rows)), 1)
 
 
+def scan_bytes(rows: DataFrame) -> int:
+    """Spark's estimate, as ``explain("cost")`` shows it. Nothing is read for it."""
+    return int(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
+
+
 def _cores(rows: DataFrame) -> int:
     return rows.sparkSession.sparkContext.defaultParallelism
 
 
-def scan_bytes(files: DataFrame) -> int:
-    """Spark's estimate, as ``explain("cost")`` shows it. Nothing is read for it."""
-    return int(files._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
+def _broadcast_limit(rows: DataFrame) -> int:
+    return int(rows.sparkSession.conf.get(f"{CONF_PREFIX}broadcast_bytes", str(BROADCAST_BYTES)))
 
 
 def _bytes_of(value: str, kind: DataType) -> str:

@@ -86,6 +86,16 @@ def to_outputs(scores: DataFrame, settings: Settings, *also: str) -> DataFrame:
     )
 
 
+def receipts(sources: DataFrame, source_hash: str, settings: Settings) -> DataFrame:
+    """What tells a repeat of each recording's publication from a new one.
+
+    ``source_hash`` names the column with the hash of the model or the score document.
+    """
+    rules = (F.lit(float(number)) for number in (settings.clip_secs, settings.threshold))
+    identity = F.xxhash64("file_name", source_hash, *rules).alias("source_hash")
+    return sources.select(*RECORDING_KEY, identity).distinct()
+
+
 def extents_of_blocks(classified: DataFrame) -> DataFrame:
     """Each recording's ``n_blocks`` and ``n_full_blocks``, counted; null if it is unreadable."""
     return classified.groupBy(RECORDING_KEY).agg(

@@ -20,9 +20,17 @@ from pyspark.sql.types import StructType
 
 from sonolake.functions import audio, signals
 from sonolake.functions.wav import WavFile, open_wav
-from sonolake.operators.scale import Measured, full_waves, measure, narrow_to, spread, tasks_for
+from sonolake.operators.scale import (
+    Measured,
+    by_groups,
+    materialize_with_totals,
+    measure,
+    spread,
+    tasks_for,
+)
 from sonolake.runtime import Batches, map_batches
 from sonolake.schemas import AUDIO
+from sonolake.sources.store import FolderStore, Store
 from sonolake.storage import Storage
 
 # The share of a recording in a folder store that one row stands for.
@@ -100,10 +108,13 @@ def split_blocks(files: DataFrame, block_secs: float, *, every_file: bool = Fals
 
     columns = f"block_ix bigint, n_frames bigint, is_full boolean, audio {AUDIO}"
     if _in_folder(files):
+        listed, total = materialize_with_totals(
+            files.select("path", "location", "size_bytes"), bytes="zeroifnull(sum(size_bytes))"
+        )
         parts = (
-            files.withColumn("n_parts", F.expr(f"size_bytes DIV {PART_BYTES} + 1"))
+            listed.withColumn("n_parts", F.expr(f"size_bytes DIV {PART_BYTES} + 1"))
             .withColumn("part", F.expr("explode(sequence(0, n_parts - 1))"))
-            .repartition(tasks_for(files), "path", "part")
+            .repartition(tasks_for(listed, total["bytes"]), "path", "part")
         )
         cut = _map_recordings(parts, blocks, columns, passed=["part", "n_parts"])
     else:
@@ -111,9 +122,7 @@ def split_blocks(files: DataFrame, block_secs: float, *, every_file: bool = Fals
     return cut.withColumn("offset_secs", F.col("block_ix") * float(block_secs))
 
 
-def cut_clips(
-    places: DataFrame, files: DataFrame, clip_secs: float, whole: str = "false"
-) -> DataFrame:
+def cut_clips(places: DataFrame, store: Store, clip_secs: float, whole: str = "false") -> DataFrame:
     """Add to each distinct place (``source_path``, ``offset_secs``) the clip that starts there.
 
     Adds ``status``, the first that applies of missing, unreadable, bad_offset and ok, and, null
@@ -135,7 +144,8 @@ def cut_clips(
             F.expr(f"ceil(count(*) / {PLACES_PER_COPY}) AS n_copies"),
         )
     )
-    copies = _read_spans(files, spans, clip_secs).selectExpr(
+    read = by_groups(spans, "source_path", lambda group: _read_spans(store, group, clip_secs))
+    copies = read.selectExpr(
         "* EXCEPT (path, n_copies)",
         "path AS source_path",
         "true AS is_stored",
@@ -165,7 +175,7 @@ def _slice_spans(paired: DataFrame, clip_secs: float, whole: str) -> DataFrame:
     ).withColumns({"n_frames": F.when(is_ok, n_frames), "audio": F.when(is_ok, clip)})
 
 
-def _read_spans(files: DataFrame, spans: Measured, clip_secs: float) -> DataFrame:
+def _read_spans(store: Store, spans: Measured, clip_secs: float) -> DataFrame:
     """Each span's ``audio``, from its first clip's start to its last one's end, if it is stored."""
 
     def read(row: dict, wav: WavFile | None) -> Iterator[dict]:
@@ -181,22 +191,20 @@ def _read_spans(files: DataFrame, spans: Measured, clip_secs: float) -> DataFram
             extent = {"first_frame": first, "file_frames": wav.n_frames}
             yield {**span, **extent, "audio": wav.audio(first, stop)}
 
-    per_row = SPANS_PER_ROW_IN_FOLDER if _in_folder(files) else SPANS_PER_ROW_IN_TABLE
-    wanted = spans.rows.groupBy(
-        F.expr("source_path AS path"), F.expr(f"span DIV {per_row} AS page")
-    ).agg(F.expr("sort_array(collect_list((span, first_secs, last_secs, n_copies))) AS spans"))
-    if _in_folder(files):
-        tasks = full_waves(files, spans.n_rows / per_row)
-        asked = files.join(wanted, "path").repartition(tasks, "path", "page")
-    elif spans.is_small:
-        asked = files.join(F.broadcast(wanted), "path")
-    else:
-        # The content is never the side that is broadcast, however well it compresses.
-        asked = narrow_to(files, spans, "source_path").join(wanted.hint("merge"), "path")
+    asked = _with_spans(store, spans, "span", "span, first_secs, last_secs, n_copies")
     columns = f"span bigint, n_copies bigint, first_frame bigint, file_frames bigint, audio {AUDIO}"
     return _map_recordings(asked, read, columns, passed=["spans"])
 
 
+def _with_spans(store: Store, spans: Measured, position: str, fields: str) -> DataFrame:
+    """The stored recordings of a few ``spans``, each with the ``fields`` of neighbouring ones."""
+    per_row = SPANS_PER_ROW_IN_FOLDER if isinstance(store, FolderStore) else SPANS_PER_ROW_IN_TABLE
+    pages = spans.rows.groupBy(
+        F.expr("source_path AS path"), F.expr(f"floor({position} / {per_row}) AS page")
+    ).agg(F.expr(f"sort_array(collect_list(({fields}))) AS spans"))
+    return store.at(spans.reduced_to(pages))
+
+
 def _in_folder(files: DataFrame) -> bool:
     return "location" in files.columns
 

@@ -5,7 +5,7 @@ from __future__ import annotations
 import logging
 import uuid
 from collections import defaultdict
-from collections.abc import Iterator, Mapping, Sequence
+from collections.abc import Sequence
 from datetime import datetime, timedelta
 from functools import partial
 from typing import NamedTuple
@@ -32,6 +32,8 @@ _READY_OF_ACTIVE = {stage.active: stage.ready for stage in STAGES.values()}
 class _Claim(NamedTuple):
     """An iteration taken from the queue. ``started`` is the ``updated`` that the claim gave it."""
 
+    dispatch_id: str
+    turn: int
     iteration_id: int
     job: str
     queued: datetime
@@ -58,8 +60,8 @@ def dispatch_next_iteration(spark: SparkSession, data: Data = None) -> DataFrame
     is in ``dispatch_turns``. Returns every iteration's status before and after.
     """
     lake = Lake.of(spark, data)
-    claims = _claim_next(lake, 1)
-    _take_turns(lake, claims, uuid.uuid4().hex, first_turn=1)
+    claims = _claim_next(lake, 1, uuid.uuid4().hex, first_turn=1)
+    _take_turns(lake, claims)
     dispatched, old_status = F.lit(False), F.col("status")
     if claims:
         dispatched = F.col("id") == claims[0].iteration_id
@@ -75,15 +77,16 @@ def drain_iteration_queue(
     """Dispatch until no iteration is ready, and return the log of the turns.
 
     The ``turns_at_once`` longest-waiting iterations are claimed together and share the costly
-    part, the pass over the audio. Each still succeeds or fails on its own. A restart first
-    completes the turns that a stop cut short and then goes on with the iterations still ready; it
-    repeats no turn that has ended. For that reason only one drain should run at a time.
+    part, the pass over the audio. Each still succeeds or fails on its own. A restart goes on with
+    the stopped drain: it completes the turns that were cut short under their own numbers, repeats
+    none that has ended, and returns the whole log. Only one drain should run at a time.
     """
     lake = Lake.of(spark, data)
-    dispatch_id, next_turn = uuid.uuid4().hex, 1
-    for claims in _claims_to_drain(lake, turns_at_once):
-        _take_turns(lake, claims, dispatch_id, next_turn)
-        next_turn += len(claims)
+    dispatch_id, next_turn = _resume_drain(lake)
+    while claims := _claim_next(lake, turns_at_once, dispatch_id, next_turn, resumable=True):
+        _take_turns(lake, claims)
+        next_turn = claims[-1].turn + 1
+    _note_claims(lake, [])
     turns = lake.read("dispatch_turns").where(F.col("dispatch_id") == dispatch_id)
     return turns.select("turn", "iteration_id", "job", "status", "n_items")
 
@@ -143,30 +146,39 @@ def queue_trained_iterations(
     return queued.select("id", "status")
 
 
-def _claims_to_drain(lake: Lake, limit: int) -> Iterator[list[_Claim]]:
-    """What the previous drain claimed last and never ended, then groups of ready iterations."""
-    unchanged = lake.read("model_iterations").selectExpr("id AS iteration_id", "updated AS started")
-    interrupted = (
-        lake.read("drain_claims")
-        .join(unchanged, unchanged.columns, "left_semi")
-        .join(lake.read("dispatch_turns"), unchanged.columns, "left_anti")
-        .orderBy("queued", "iteration_id")
-    )
-    yield [_Claim(**row.asDict()) for row in interrupted.collect()]
-    while claims := _claim_next(lake, limit, resumable=True):
-        yield claims
-
-
-def _claim_next(lake: Lake, limit: int, *, resumable: bool = False) -> list[_Claim]:
+def _resume_drain(lake: Lake) -> tuple[str, int]:
+    """Complete the last claims of a drain that stopped, if one did; give its id and next turn."""
+    noted = [_Claim(*row) for row in lake.read("drain_claims").collect()]
+    if not noted:
+        return uuid.uuid4().hex, 1
+    own_turns = F.col("dispatch_id") == noted[0].dispatch_id
+    ids = [claim.iteration_id for claim in noted]
+    states = lake.read("model_iterations").where(F.col("id").isin(ids)).select("id", "updated")
+    updated = dict(states.collect())
+    held = [claim for claim in noted if updated.get(claim.iteration_id) == claim.started]
+    logged = lake.read("dispatch_turns").where(own_turns & F.col("iteration_id").isin(ids))
+    errors = dict(logged.select("turn", "error").collect())
+    _advance(lake, [claim for claim in held if claim.turn in errors and not errors[claim.turn]])
+    _take_turns(lake, sorted(claim for claim in held if claim.turn not in errors))
+    last_turn = lake.read("dispatch_turns").where(own_turns).agg(F.max("turn")).first()[0]
+    return noted[0].dispatch_id, (last_turn or 0) + 1
+
+
+def _note_claims(lake: Lake, claims: Sequence[_Claim]) -> None:
+    noted = literal_rows(lake.spark, map(_Claim._asdict, claims), OUTPUT_TABLES["drain_claims"])
+    lake.table("drain_claims").overwrite(noted)
+
+
+def _claim_next(
+    lake: Lake, limit: int, dispatch_id: str, first_turn: int, *, resumable: bool = False
+) -> list[_Claim]:
     """Claim up to ``limit`` iterations from the head of the queue; none if it is empty."""
     table = lake.table("model_iterations")
     while waiting := iterations.queue(table.read(), limit).collect():
-        now = utc_now()
-        wanted = [_Claim(row.id, row.job, row.updated, now) for row in waiting]
+        now, numbered = utc_now(), enumerate(waiting, first_turn)
+        wanted = [_Claim(dispatch_id, n, row.id, row.job, row.updated, now) for n, row in numbered]
         if resumable:
-            rows = map(_Claim._asdict, wanted)
-            noted = literal_rows(lake.spark, rows, OUTPUT_TABLES["drain_claims"])
-            lake.table("drain_claims").overwrite(noted)
+            _note_claims(lake, wanted)
         still_ready = " OR ".join(f"id = {row.id} AND status = '{row.status}'" for row in waiting)
         active = new_status(iterations.translate_status(_ACTIVE_OF_READY), now)
         won = {row.id for row in table.update(active, still_ready).select("id").collect()}
@@ -175,33 +187,38 @@ def _claim_next(lake: Lake, limit: int, *, resumable: bool = False) -> list[_Cla
     return []
 
 
-def _take_turns(lake: Lake, claims: Sequence[_Claim], dispatch_id: str, first_turn: int) -> None:
-    """Number the claims as turns, and take the trainings and the runs among them side by side."""
-    turns_of = defaultdict(dict)
-    for turn, claim in enumerate(claims, first_turn):
-        turns_of[STAGES[claim.job]][turn] = claim
-    jobs = (partial(_complete, lake, stage, turns_of[stage], dispatch_id) for stage in turns_of)
-    concurrently(lake.spark, *jobs)
+def _take_turns(lake: Lake, claims: Sequence[_Claim]) -> None:
+    """Take the trainings and the runs among the claims side by side."""
+    claims_of = defaultdict(list)
+    for claim in claims:
+        claims_of[STAGES[claim.job]].append(claim)
+    concurrently(lake.spark, *(partial(_complete, lake, *job) for job in claims_of.items()))
+
 
+def _complete(lake: Lake, stage: Stage, claims: Sequence[_Claim]) -> None:
+    """Run one job for claimed iterations, log every turn, and advance those that succeeded.
 
-def _complete(lake: Lake, stage: Stage, turns: Mapping[int, _Claim], dispatch_id: str) -> None:
-    """Run one job for claimed iterations, advance those that succeed, and log every turn."""
-    outcomes = _outcomes(lake, stage, [claim.iteration_id for claim in turns.values()])
-    succeeded = [key for key, outcome in outcomes.items() if not outcome.error]
-    still_claimed = F.col("id").isin(succeeded) & (F.col("status") == stage.active)
-    lake.table("model_iterations").update(new_status(stage.done), still_claimed)
-    entries = []
-    for turn, claim in turns.items():
+    The log comes first, since a restart can tell the statuses from it but not the other way round.
+    """
+    outcomes, entries = _outcomes(lake, stage, [claim.iteration_id for claim in claims]), []
+    for claim in claims:
         outcome = outcomes[claim.iteration_id]
         status = stage.active if outcome.error else stage.done
         if outcome.error:
             log.warning("Iteration %d stays %s: %s", claim.iteration_id, status, outcome.error)
         else:
             log.info("Iteration %d is %s", claim.iteration_id, status)
-        entry = {"dispatch_id": dispatch_id, "turn": turn, "ended": utc_now(), "status": status}
-        entries.append(entry | claim._asdict() | outcome._asdict())
+        entries.append({"ended": utc_now(), "status": status} | claim._asdict() | outcome._asdict())
     logged = literal_rows(lake.spark, entries, OUTPUT_TABLES["dispatch_turns"])
     lake.table("dispatch_turns").append(logged)
+    _advance(lake, [claim for claim in claims if not outcomes[claim.iteration_id].error])
+
+
+def _advance(lake: Lake, claims: Sequence[_Claim]) -> None:
+    for stage in {STAGES[claim.job] for claim in claims}:
+        ids = [claim.iteration_id for claim in claims if claim.job == stage.job]
+        still_claimed = F.col("id").isin(ids) & (F.col("status") == stage.active)
+        lake.table("model_iterations").update(new_status(stage.done), still_claimed)
 
 
 def _outcomes(lake: Lake, stage: Stage, ids: Sequence[int]) -> dict[int, _Outcome]:
@@ -218,11 +235,11 @@ def _outcomes(lake: Lake, stage: Stage, ids: Sequence[int]) -> dict[int, _Outcom
 def _run_job(lake: Lake, stage: Stage, ids: Sequence[int]) -> dict[int, _Outcome]:
     chosen = inputs.named_iterations(lake, ids)
     if stage == TRAIN:
-        examples, _, succeeded = run_training(lake, chosen)
+        examples, *_, succeeded = run_training(lake, chosen)
         items = examples.selectExpr("iteration_id", "1 AS n")
     else:
         runs = Runs.of(lake, chosen)
-        _, files = run_scoring(lake, runs, F.col("iteration_id").isin(*ids))
+        _, files = run_scoring(lake, runs)
         items, succeeded = files.selectExpr("iteration_id", "n_full_blocks AS n"), runs.models
     totals = (
         items.unionByName(succeeded.rows.selectExpr("iteration_id", "true AS succeeded"), True)

@@ -13,7 +13,6 @@ from sonolake.operators import catalog, detections, scoring
 from sonolake.operators.iterations import RUN
 from sonolake.operators.scale import materialize
 from sonolake.plans import inputs
-from sonolake.plans.scoring import publish_detections
 from sonolake.runtime import concurrently
 from sonolake.sources.score_documents import audit_documents, flatten_scores, read_documents
 
@@ -63,17 +62,20 @@ def score_document_audit(spark: SparkSession, data: Data = None) -> DataFrame:
 def append_model_outputs(spark: SparkSession, data: Data = None) -> DataFrame:
     """Append the confident scores of all score documents to ``model_outputs``, all or nothing.
 
-    A retry appends none of them again. Malformed documents are set aside. Returns the whole table,
-    with ``is_new`` for the appended rows.
+    Rows are added even where equal ones exist, but those of an unchanged document only once.
+    Malformed documents are set aside. Returns the whole table, with ``is_new`` for the documents'
+    rows.
     """
     lake = Lake.of(spark, data)
     documents = materialize(read_documents(inputs.iteration_files(lake)))
+    outputs = scoring.to_outputs(flatten_scores(documents), lake.settings)
+    receipts = scoring.receipts(documents.where("well_formed"), "content_hash", lake.settings)
     concurrently(
         spark,
         lambda: _set_malformed_aside(lake, documents),
-        lambda: publish_detections(lake, flatten_scores(documents)),
+        lambda: lake.table("model_outputs").publish(outputs, receipts),
     )
-    return lake.table("model_outputs").read(mark_new=True)
+    return detections.mark_new(lake.read("model_outputs"), outputs)
 
 
 def replace_iteration_outputs(
@@ -90,7 +92,7 @@ def replace_iteration_outputs(
     documents = materialize(documents.where("well_formed"))
     outputs = scoring.to_outputs(flatten_scores(documents), lake.settings)
     lake.replace_iterations("model_outputs", documents.select("iteration_id").distinct(), outputs)
-    return lake.table("model_outputs").read(mark_new=True)
+    return detections.mark_new(lake.read("model_outputs"), outputs)
 
 
 def _set_malformed_aside(lake: Lake, documents: DataFrame) -> None:

@@ -72,7 +72,7 @@ def clip_slices(spark: SparkSession, data: Data = None) -> DataFrame:
         .distinct()
     )
     slices = (
-        cut_clips(places, lake.read("stored_files"), lake.settings.clip_secs)
+        cut_clips(places, lake.store, lake.settings.clip_secs)
         .where("status IN ('ok', 'bad_offset')")
         .withColumn("loudness", audio.loudness("audio"))
         .selectExpr("source_path AS full_path", "*", "loudness.*")
@@ -115,7 +115,7 @@ def write_clips(lake: Lake, manifest: DataFrame, present: DataFrame | None = Non
     alone = F.expr("IF(status != 'ok' OR output_file IS NULL, (source_path, offset_secs), NULL)")
     rivals = Window.partitionBy("output_file", alone).orderBy("source_path", "offset_secs")
     cuts = (
-        cut_clips(places, lake.read("stored_files"), lake.settings.clip_secs)
+        cut_clips(places, lake.store, lake.settings.clip_secs)
         .withColumn("rank", F.row_number().over(rivals))
         .select(
             *_CUT,

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from sonolake.functions import paths
@@ -14,7 +14,7 @@ from sonolake.models.classifier import Classifier
 from sonolake.operators import catalog, training_sets
 from sonolake.operators.iterations import with_project
 from sonolake.operators.scale import Measured, measure
-from sonolake.sources import saved_models
+from sonolake.sources import reports, saved_models
 from sonolake.sources.uploads import list_uploads
 
 
@@ -46,11 +46,6 @@ def named_iterations(lake: Lake, ids: Sequence[int]) -> DataFrame:
     return named.select("iteration_id", "project_id")
 
 
-def of_iteration(iteration_id: int | None) -> Column:
-    """Whether a row belongs to the named iteration; true if none is named."""
-    return F.lit(True) if iteration_id is None else F.col("iteration_id") == iteration_id
-
-
 def classes(lake: Lake, chosen: DataFrame) -> Measured:
     """The distinct labels and classes of the ``chosen`` iterations, with their projects."""
     listed = training_sets.label_classes(lake.read("model_labels")).join(chosen, "iteration_id")
@@ -64,13 +59,35 @@ def recordings(lake: Lake, chosen: DataFrame) -> DataFrame:
 
 def uploads(lake: Lake) -> DataFrame:
     """The stored files that training takes as uploads, with ``label_id`` and ``file_name``."""
-    return list_uploads(lake.stored_files(paths.UPLOADS_FOLDER)).where("accepted")
+    return list_uploads(lake.store.below(paths.UPLOADS_FOLDER)).where("accepted")
 
 
 def iteration_files(lake: Lake, iteration_id: int | None = None) -> DataFrame:
     """The stored files in the folder of the named iteration, or in those of all."""
     own_folder = "" if iteration_id is None else f"{iteration_id:d}/"
-    return lake.stored_files(paths.ITERATIONS_FOLDER + own_folder)
+    return lake.store.below(paths.ITERATIONS_FOLDER + own_folder)
+
+
+def written_reports(lake: Lake, iteration_id: int | None = None) -> DataFrame:
+    """The report that training has saved in the output for the named iteration, or for each."""
+    folder = "*" if iteration_id is None else f"{iteration_id:d}"
+    return lake.written_files(f"iterations/{folder}/{reports.REPORT_FILE}")
+
+
+def report_files(lake: Lake, iteration_id: int | None = None) -> DataFrame:
+    """The stored and the written reports together. Of two with one path, the later counts."""
+    stored, written = (
+        files.where(reports.is_report()).select("path", "modified", "content").alias(name)
+        for name, files in (
+            ("stored", iteration_files(lake, iteration_id)),
+            ("written", written_reports(lake, iteration_id)),
+        )
+    )
+    same_path = F.expr("stored.path = written.path")
+    stored_is_later = F.expr("stored.modified > written.modified")
+    return stored.join(written, same_path & ~stored_is_later, "left_anti").union(
+        written.join(stored, same_path & stored_is_later, "left_anti")
+    )
 
 
 def model_files(lake: Lake, classifier: Classifier) -> DataFrame:

@@ -32,7 +32,8 @@ INPUT_TABLES = {
     "stored_files": "path string, modified timestamp_ntz, size_bytes bigint, content binary",
 }
 
-_CLAIM = "iteration_id bigint, job string, queued timestamp_ntz, started timestamp_ntz"
+_CLAIM = """dispatch_id string, turn int, iteration_id bigint, job string, queued timestamp_ntz,
+    started timestamp_ntz"""
 _MISTAKEN_CLIP = """iteration_id bigint, file_name string, offset_secs double,
     should_be_id bigint, came_out_id bigint"""
 _EXAMPLE = """iteration_id bigint, class_id bigint, clip_name string, source string,
@@ -51,8 +52,7 @@ OUTPUT_TABLES = {
         rms double, first_sample double, audio {AUDIO}""",
     "detection_totals": """iteration_id bigint, label_id bigint, n_rows bigint,
         n_detections bigint, max_probability float""",
-    "dispatch_turns": f"""dispatch_id string, turn int, {_CLAIM}, ended timestamp_ntz,
-        status string, n_items bigint, error string""",
+    "dispatch_turns": f"{_CLAIM}, ended timestamp_ntz, status string, n_items bigint, error string",
     "drain_claims": _CLAIM,
     "dropped_clips": f"{LABEL_TABLES['labeled_clips']}, reason string",
     "evaluation_reports": """report_path string, iteration_id bigint, modified timestamp_ntz,
@@ -63,6 +63,8 @@ OUTPUT_TABLES = {
         n_certain bigint""",
     "malformed_score_documents": """path string, iteration_id bigint, file_name string,
         content binary""",
+    "mel_spectrograms": """path string, block_ix bigint, mean_db array<double>,
+        max_db array<double>, spectrogram binary""",
     "mono_signals": f"""path string, block_ix bigint, channels int, n_frames bigint, rms double,
         peak double, audio {AUDIO}""",
     "predictions": f"{_EXAMPLE}, subset string, came_out_id bigint",
@@ -70,6 +72,8 @@ OUTPUT_TABLES = {
     "recording_headers": """path string, status string, sample_rate int, channels int, bits int,
         n_frames bigint, seconds double""",
     "rejected_exports": INPUT_TABLES["model_outputs"],
+    "resampled_blocks": """path string, block_ix bigint, n_in bigint, n_out bigint, band_rms double,
+        image_share double, samples binary""",
     "saved_model_errors": _MISTAKEN_CLIP,
     "scoring_file_status": """iteration_id bigint, file_name string, status string,
         n_blocks bigint, n_full_blocks bigint, error string""",
@@ -85,6 +89,11 @@ OUTPUT_TABLES = {
     "unusable_reports": "report_path string, iteration_id bigint, mistakes bigint, total bigint",
 }
 
+# Kept beside ``model_outputs``: from which scores each recording's rows have been published.
+RECEIPTS = {"output_receipts": "iteration_id bigint, file_name string, source_hash bigint"}
+
+# Tables of long runs of 32-bit floats, which neither repeat nor compress.
+FLOAT_TABLES = ("mel_spectrograms", "resampled_blocks")
 # Tables that are filed in a folder per value of these columns.
 PARTITIONED_BY = {
     "training_examples": ("iteration_id", "class_id"),
@@ -101,4 +110,4 @@ SORTED_BY = {
 @cache
 def schema_of(table: str) -> StructType:
     """The declared schema of an input or output table."""
-    return StructType.fromDDL((INPUT_TABLES | OUTPUT_TABLES)[table])
+    return StructType.fromDDL((INPUT_TABLES | OUTPUT_TABLES | RECEIPTS)[table])

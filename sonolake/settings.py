@@ -19,6 +19,7 @@ class Settings:
         classifier: The kind of model that is trained and run: linear or convolutional.
         epochs: Passes over the training set.
         epochs_per_sync: Epochs after which the tasks' weights are averaged and saved.
+        recordings_per_commit: Recordings after which a scoring run saves its scores.
         stream_batch_bytes: Input that a stream takes per batch.
         stream_interval_secs: Pause between batches. With 0 a stream ends once it has caught up.
     """
@@ -28,11 +29,13 @@ class Settings:
     classifier: str = "linear"
     epochs: int = 80
     epochs_per_sync: int = 10
+    recordings_per_commit: int = 100_000
     stream_batch_bytes: int = 64 << 30
     stream_interval_secs: int = 0
 
     def __post_init__(self) -> None:
-        for name in ("clip_secs", "epochs", "epochs_per_sync", "stream_batch_bytes"):
+        counts = ("epochs", "epochs_per_sync", "recordings_per_commit", "stream_batch_bytes")
+        for name in ("clip_secs", *counts):
             if not getattr(self, name) > 0:
                 raise ValueError(f"{name} must be above 0, not {getattr(self, name)}")
         if self.classifier not in ("linear", "convolutional"):

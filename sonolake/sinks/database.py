@@ -4,19 +4,19 @@ from __future__ import annotations
 
 import uuid
 from collections.abc import Iterator, Mapping, Sequence
-from contextlib import contextmanager
+from contextlib import ExitStack, contextmanager, suppress
 from functools import cached_property
 from typing import NamedTuple
 
-from py4j.java_gateway import JavaObject
+from py4j.protocol import Py4JJavaError
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sonolake.operators.scale import materialize, measure
 from sonolake.runtime import no_rows
 from sonolake.schemas import schema_of
-from sonolake.sinks.tables import Batch, Transform, pick, without_keys
-from sonolake.sources.database import Database
+from sonolake.sinks.tables import Batch, Transform, of_receipts, pick, without_keys
+from sonolake.sources.database import Database, first_row
 from sonolake.sources.tables import conform
 
 # For tables created here. Left alone, some databases would get large objects for text.
@@ -54,27 +54,40 @@ class DatabaseTable:
         options = {"createTableColumnTypes": ", ".join(texts)} if texts else {}
         self._write(nothing, self._target, **options)
 
-    def read(self, *, mark_new: bool = False) -> DataFrame:
-        """The current rows. The database does not record which are new, so ``is_new`` is null."""
-        rows = conform(self._database.read(self._spark, self._name), self._name)
-        return rows.selectExpr("*", "NULL::boolean AS is_new") if mark_new else rows
+    def read(self) -> DataFrame:
+        """The current rows."""
+        return conform(self._database.read(self._spark, self._name), self._name)
 
     def rewrite(self, transform: Transform) -> DataFrame:
         """Make ``transform(current rows)`` the whole table. Nobody else may write meanwhile."""
-        return self._insert(transform(self.read()), deleting="1 = 1")
+        with self._insertion(transform(self.read())) as (insert, rows):
+            self._execute(f"DELETE FROM {self._target}", insert)
+        return rows
 
     def append(self, rows: DataFrame, batch: Batch | None = None) -> DataFrame:
         """Add rows. Those of a stream's ``batch``, which may come again, replace equal ones."""
-        return self.replace(rows.to(self._schema), rows) if batch else self._insert(rows)
+        if batch:
+            return self.replace(rows.to(self._schema), rows)
+        with self._insertion(rows) as (insert, rows):
+            self._execute(insert)
+        return rows
 
-    def append_missing(
-        self, rows: DataFrame, key: Sequence[str], within: Column | str = "true"
-    ) -> DataFrame:
-        """Add the rows whose ``key`` the table lacks. All of them must meet ``within``."""
-        present = self.read().where(within)
-        if not present.isEmpty():
-            rows = without_keys(rows, present, key)
-        return self._insert(rows)
+    def publish(self, rows: DataFrame, receipts: DataFrame) -> None:
+        """Add the rows of each recording whose receipt ``output_receipts`` lacks, and note it.
+
+        Both happen in one transaction, which the receipts' key refuses if another was quicker.
+        """
+        ledger = self._ledger()
+        while (new := measure(without_keys(receipts, ledger.read(), receipts.columns))).n_rows:
+            with (
+                ledger._insertion(new.rows) as (note, _),
+                self._insertion(of_receipts(rows, new.for_join)) as (insert, _),
+            ):
+                try:
+                    return self._execute(note, insert)
+                except Py4JJavaError:
+                    if new.rows.intersect(ledger.read()).isEmpty():
+                        raise
 
     def load(self, rows: DataFrame) -> None:
         """Make the table hold each of ``rows`` just as often as they do, and keep its other rows.
@@ -83,19 +96,31 @@ class DatabaseTable:
         appear part by part, and after a stop only the rest is written. What a repeated task has
         doubled is put right at the end.
         """
-        rows, was_empty = rows.to(self._schema), self._count() == 0
+        rows, was_empty = rows.to(self._schema), self._count(self._target) == 0
         missing = rows if was_empty else materialize(rows.exceptAll(self.read()))
         self._write(missing.toDF(*map(self._database.name_of, rows.columns)), self._target)
-        if was_empty and self._count() == rows.count():
+        if was_empty and self._count(self._target) == rows.count():
             return
         doubled = measure(self.read().exceptAll(rows).intersect(rows))
         if doubled.n_rows:
             self.replace(doubled.rows, rows.join(doubled.for_join, rows.columns, "left_semi"))
 
-    def replace(self, keys: DataFrame, rows: DataFrame) -> DataFrame:
+    def replace(
+        self, keys: DataFrame, rows: DataFrame, receipts: DataFrame | None = None
+    ) -> DataFrame:
         """Delete all rows that match a row of ``keys`` and add ``rows``, which may be none."""
-        with self._stage(keys, keys.columns) as gone:
-            return self._insert(rows, deleting=self._matches(gone, keys.columns))
+        is_by_recording = set(keys.columns) <= {"iteration_id", "file_name"}
+        with ExitStack() as staged:
+            delete = staged.enter_context(self._deletion(keys))
+            insert, rows = staged.enter_context(self._insertion(rows))
+            statements = [delete, insert]
+            if self._name == "model_outputs" and is_by_recording:
+                ledger = self._ledger()
+                statements.insert(0, staged.enter_context(ledger._deletion(keys)))
+                if receipts is not None:
+                    statements.insert(1, staged.enter_context(ledger._insertion(receipts))[0])
+            self._execute(*statements)
+        return rows
 
     def update(
         self,
@@ -120,26 +145,35 @@ class DatabaseTable:
                 statement.getConnection().rollback()
         raise RuntimeError(f"Others kept changing {self._target} during an update")
 
-    def _insert(self, rows: DataFrame, deleting: str | None = None) -> DataFrame:
+    def _ledger(self) -> DatabaseTable:
+        ledger = DatabaseTable(self._spark, self._database, "output_receipts")
+        # If this fails for another reason than that the table exists, so does its first use.
+        with suppress(Py4JJavaError):
+            self._execute(
+                f"""CREATE TABLE {ledger._target} (
+                    iteration_id BIGINT NOT NULL, file_name {TEXT_TYPE},
+                    source_hash BIGINT NOT NULL, PRIMARY KEY (iteration_id, source_hash))"""
+            )
+        return ledger
+
+    @contextmanager
+    def _insertion(self, rows: DataFrame) -> Iterator[tuple[str, DataFrame]]:
+        """The statement that adds ``rows``, for as long as they are staged, and those rows."""
         names = self._schema.names
         columns = ", ".join(self._columns[name] for name in names)
         slots = ", ".join(f"c{ix}" for ix in range(len(names)))
-
-        def apply(statement: JavaObject, source: str) -> int:
-            if deleting:
-                statement.executeLargeUpdate(f"DELETE FROM {self._target} WHERE {deleting}")
+        with self._stage(rows.to(self._schema), names) as staged:
+            source = staged.table
+            # Sorting out doubles is costly, so it is only done if the count shows some.
+            if self._count(source) != staged.n_rows:
+                source = f"(SELECT DISTINCT * FROM {source}) once"
             insert = f"INSERT INTO {self._target} ({columns}) SELECT {slots} FROM {source}"
-            return statement.executeLargeUpdate(insert)
-
-        with (
-            self._stage(rows.to(self._schema), names) as staged,
-            self._database.transaction(self._spark) as statement,
-        ):
-            # Sorting out doubles is costly, so it is only done once the count shows some.
-            if apply(statement, staged.table) != staged.n_rows:
-                statement.getConnection().rollback()
-                apply(statement, f"(SELECT DISTINCT * FROM {staged.table}) once")
-        return staged.rows
+            yield insert, staged.rows
+
+    @contextmanager
+    def _deletion(self, keys: DataFrame) -> Iterator[str]:
+        with self._stage(keys, keys.columns) as gone:
+            yield f"DELETE FROM {self._target} WHERE {self._matches(gone, keys.columns)}"
 
     def _update_sql(self, staged: _Staged, names: Sequence[str]) -> str:
         own_row = f"FROM {staged.table} s WHERE s.c0 = {self._target}.{self._columns['id']}"
@@ -177,19 +211,19 @@ class DatabaseTable:
             self._execute(f"DROP TABLE {table}")
 
     def _write(self, rows: DataFrame, table: str, **options: str) -> None:
-        options = {"batchsize": ROWS_PER_STATEMENT, **options, **self._database.options}
+        options = {"batchsize": ROWS_PER_STATEMENT, **options, **self._database.jdbc_options}
         writer = rows.write.format("jdbc").mode("append").options(**options)
         writer.save(dbtable=table, numPartitions=self._database.connections)
 
-    def _count(self) -> int:
+    def _count(self, table: str) -> int:
         with self._database.transaction(self._spark) as statement:
-            result = statement.executeQuery(f"SELECT COUNT(*) FROM {self._target}")
-            result.next()
-            return result.getLong(1)
+            return first_row(statement, f"SELECT COUNT(*) FROM {table}")[0]
 
-    def _execute(self, sql: str) -> None:
+    def _execute(self, *statements: str) -> None:
+        """Run the statements as one transaction."""
         with self._database.transaction(self._spark) as statement:
-            statement.execute(sql)
+            for sql in statements:
+                statement.execute(sql)
 
     @cached_property
     def _columns(self) -> dict[str, str]:

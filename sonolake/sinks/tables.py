@@ -9,16 +9,19 @@ from __future__ import annotations
 import uuid
 from collections import defaultdict
 from collections.abc import Callable, Mapping, Sequence
+from contextlib import suppress
 from functools import cache, partial
 from typing import NamedTuple
 
+from py4j.protocol import Py4JJavaError
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from sonolake.runtime import concurrently, no_rows
-from sonolake.schemas import PARTITIONED_BY, SORTED_BY, schema_of
+from sonolake.schemas import FLOAT_TABLES, PARTITIONED_BY, SORTED_BY, schema_of
 from sonolake.sinks.commits import CommitLog
+from sonolake.storage import hadoop_path
 
 WRITE_OPTIONS = {
     # The commit file marks success.
@@ -26,6 +29,11 @@ WRITE_OPTIONS = {
     # By default a page takes a hundred rows before its size is checked, however large their audio.
     "parquet.page.size.row.check.min": "10",
 }
+FLOAT_OPTIONS = {
+    "compression": "none",
+    "parquet.enable.dictionary": "false",
+    "parquet.block.size": str(16 << 20),
+}
 
 Transform = Callable[[DataFrame], DataFrame]
 
@@ -44,10 +52,11 @@ class Table:
     costs what it changes, not the size of the table. No file is ever altered or removed, so a
     reader keeps the version with which it started.
 
-    Every method that writes returns the rows it wrote, read back from their files.
+    Methods that write return the rows they wrote, read back from their files.
 
     Args:
-        initial: Gives the rows that the table has before anything is written to it.
+        initial: Gives the rows that the table has before anything is written to it. Streams
+            follow such a table, so its new rows wait in a folder apart until they are committed.
     """
 
     def __init__(
@@ -66,28 +75,26 @@ class Table:
 
     @property
     def added_files(self) -> str:
-        """A glob pattern for the folders of added rows, which a stream can follow."""
+        """A glob pattern for the folders of committed new rows, which a stream can follow."""
         return self._path("added", "*")
 
-    def read(self, *, mark_new: bool = False) -> DataFrame:
-        """The current rows. ``mark_new`` adds ``is_new``: whether a row came after the base."""
-        marks = ["step > 0 AS is_new"] if mark_new else []
-        return self._current(self._log.latest()).selectExpr("* EXCEPT (step)", *marks)
+    def read(self) -> DataFrame:
+        """The current rows."""
+        return self._current(self._log.latest())
 
     def overwrite(self, rows: DataFrame) -> DataFrame:
         """Make ``rows`` the whole table."""
         name = self._write_rows("base", rows)
-        self._log.commit(lambda commit: {**commit, "base": name, "changes": []})
+        self._commit(lambda commit: {**commit, "base": name, "receipts": None, "changes": []})
         return self._written("base", name)
 
     def rewrite(self, transform: Transform) -> DataFrame:
         """Make ``transform(current rows)`` the whole table, anew if they change meanwhile."""
 
         def rebase(commit: dict) -> dict:
-            rows = transform(self._current(commit).drop("step"))
-            return {**commit, "base": self._write_rows("base", rows), "changes": []}
+            return {**commit, **self._write_base(commit, transform), "changes": []}
 
-        return self._written("base", self._log.commit(rebase)["base"])
+        return self._written("base", self._commit(rebase)["base"])
 
     def compact(self, min_changes: int = 1) -> int:
         """Fold the changes into a new base if there are enough, and return how many were.
@@ -98,14 +105,14 @@ class Table:
         n_changes = len(folded.get("changes", []))
         if n_changes < max(min_changes, 1):
             return 0
-        name = self._write_rows("base", self._current(folded))
+        base = self._write_base(folded, lambda rows: rows)
 
         def rebase(commit: dict) -> dict:
             if commit.get("base") != folded.get("base"):
                 return commit
-            return {**commit, "base": name, "changes": commit["changes"][n_changes:]}
+            return {**commit, **base, "changes": commit["changes"][n_changes:]}
 
-        return n_changes if self._log.commit(rebase)["base"] == name else 0
+        return n_changes if self._commit(rebase)["base"] == base["base"] else 0
 
     def append(self, rows: DataFrame, batch: Batch | None = None) -> DataFrame:
         """Add rows. Those of a stream's ``batch`` are added only the first time."""
@@ -117,21 +124,44 @@ class Table:
         def add(commit: dict) -> dict:
             return {**_with_change(commit, name), "batches": commit.get("batches", {}) | delivered}
 
-        self._log.commit(add)
+        self._commit(add)
         return self._written("added", name)
 
-    def append_missing(
-        self, rows: DataFrame, key: Sequence[str], within: Column | str = "true"
-    ) -> DataFrame:
-        """Add the rows whose ``key`` no earlier write has added, so that a rerun adds nothing.
+    def append_missing(self, rows: DataFrame, key: Sequence[str]) -> DataFrame:
+        """Add the rows whose ``key`` no earlier write has added, so that a rerun adds nothing."""
+
+        def add(commit: dict) -> dict:
+            missing = without_keys(rows, self._current(commit, with_initial=False), key)
+            return _with_change(commit, self._write_rows("added", missing))
+
+        return self._written("added", self._commit(add)["changes"][-1]["name"])
+
+    def publish(self, rows: DataFrame, receipts: DataFrame) -> None:
+        """Add the rows of each recording whose receipt the table does not have yet, and keep that.
 
-        ``within`` is a condition that all of ``rows`` meet; only that part of the table is read.
+        Rows are added even where equal ones exist. Receipts are checked within the commit, outlast
+        a rewrite, and go when their recording's rows are replaced.
         """
-        if commit := self._log.latest():
-            rows = without_keys(rows, self._current(commit, with_initial=False).where(within), key)
-        return self.append(rows)
 
-    def replace(self, keys: DataFrame, rows: DataFrame) -> DataFrame:
+        def add(commit: dict) -> dict:
+            new, new_rows = receipts, rows
+            if (held := self._receipts(commit)) is not None:
+                new = without_keys(receipts, held, receipts.columns)
+                if new.isEmpty():
+                    return commit
+                new_rows = of_receipts(rows, new)
+            name, noted = concurrently(
+                self._spark,
+                lambda: self._write_rows("added", new_rows),
+                lambda: self._write_receipts(new),
+            )
+            return _with_change(commit, name, receipts=noted)
+
+        self._commit(add)
+
+    def replace(
+        self, keys: DataFrame, rows: DataFrame, receipts: DataFrame | None = None
+    ) -> DataFrame:
         """Delete all rows that match a row of ``keys`` and add ``rows``, which may be none."""
         write_keys = cache(partial(self._write_keys, keys))
 
@@ -140,18 +170,19 @@ class Table:
                 return {}
             return {"key": keys.columns, "keys_area": "deleted", "keys_name": write_keys()}
 
-        name, _ = concurrently(
+        name, noted, _ = concurrently(
             self._spark,
             lambda: self._write_rows("added", rows),
+            lambda: self._write_receipts(receipts),
             lambda: deletion(self._log.latest()),
         )
-        self._log.commit(lambda commit: _with_change(commit, name, **deletion(commit)))
+        self._commit(lambda commit: _with_change(commit, name, receipts=noted, **deletion(commit)))
         return self._written("added", name)
 
     def upsert(self, rows: DataFrame, key: Sequence[str]) -> DataFrame:
         """Add rows in place of the earlier ones with the same ``key``."""
         name = self._write_rows("added", rows)
-        self._log.commit(lambda commit: _with_upsert(commit, name, key))
+        self._commit(lambda commit: _with_upsert(commit, name, key))
         return self._written("added", name)
 
     def update(
@@ -170,29 +201,57 @@ class Table:
             rows = pick(self._current(commit), where, using).withColumns(dict(values))
             return _with_upsert(commit, self._write_rows("added", rows), ["id"])
 
-        return self._written("added", self._log.commit(change)["changes"][-1]["name"])
+        return self._written("added", self._commit(change)["changes"][-1]["name"])
+
+    def _commit(self, advance: Callable[[dict], dict]) -> dict:
+        commit = self._log.commit(advance)
+        self._reveal(commit)
+        return commit
+
+    def _reveal(self, commit: dict) -> None:
+        """Bring committed rows to where streams look. Readers do it for a writer that stopped."""
+        if not self._initial or not commit.get("changes"):
+            return
+        filesystem, pattern = hadoop_path(self._spark, self._path("pending", "*"))
+        committed = {f"change={change['name']}" for change in commit["changes"]}
+        for waiting in (status.getPath() for status in filesystem.globStatus(pattern) or ()):
+            if waiting.getName() in committed:
+                _, target = hadoop_path(self._spark, f"{self._folder}/added/{waiting.getName()}")
+                filesystem.mkdirs(target.getParent())
+                # Another reader may have been quicker.
+                with suppress(Py4JJavaError):
+                    filesystem.rename(waiting, target)
 
     def _current(self, commit: dict, *, with_initial: bool = True) -> DataFrame:
-        """The rows of a commit, each with the ``step`` that added it, 0 for the base."""
         if "base" in commit:
             base = self._written("base", commit["base"])
         elif self._initial and with_initial:
             base = self._initial()
         else:
             base = no_rows(self._spark, self._schema)
-        added, deleted = {}, defaultdict(dict)
+        added = {change["name"]: step for step, change in enumerate(commit.get("changes", []), 1)}
+        if not added:
+            return base
+        self._reveal(commit)
+        rows = base.selectExpr("*", "0 AS step").unionByName(self._scan("added", added))
+        return self._surviving(rows, commit)
+
+    def _receipts(self, commit: dict) -> DataFrame | None:
+        holders = enumerate([commit, *commit.get("changes", [])])
+        steps = {holder["receipts"]: step for step, holder in holders if holder.get("receipts")}
+        return self._surviving(self._scan("receipts", steps), commit) if steps else None
+
+    def _surviving(self, rows: DataFrame, commit: dict) -> DataFrame:
+        """The ``rows`` that no change after their ``step``, 0 for the base, has deleted."""
+        deleted = defaultdict(dict)
         for step, change in enumerate(commit.get("changes", []), 1):
-            added[change["name"]] = step
-            if "key" in change:
+            if "key" in change and set(change["key"]) < set(rows.columns):
                 deleted[change["keys_area"], *change["key"]][change["keys_name"]] = step
-        rows = base.selectExpr("*", "0 AS step")
-        if added:
-            rows = rows.unionByName(self._scan("added", added))
         for (area, *key), steps in deleted.items():
             is_deleted = ["gone.step > kept.step", *(f"gone.{c} = kept.{c}" for c in key)]
             gone = self._scan(area, steps).alias("gone")
             rows = rows.alias("kept").join(gone, F.expr(" AND ".join(is_deleted)), "left_anti")
-        return rows
+        return rows.drop("step")
 
     def _written(self, area: str, name: str) -> DataFrame:
         rows = self._spark.read.schema(self._schema).parquet(self._path(area, name))
@@ -200,13 +259,23 @@ class Table:
 
     def _scan(self, area: str, steps: Mapping[str, int]) -> DataFrame:
         """Many folders in one scan, with the ``step`` to which each belongs."""
-        schema = StructType(list(self._schema)).add("change", "string")
+        fields = schema_of("output_receipts") if area == "receipts" else self._schema
+        schema = StructType(list(fields)).add("change", "string")
         reader = self._spark.read.schema(schema).option("basePath", f"{self._folder}/{area}")
         step_of = ", ".join(f"'{name}', {step}" for name, step in steps.items())
         return reader.parquet(*(self._path(area, name) for name in steps)).selectExpr(
             "* EXCEPT (change)", f"map({step_of})[change] AS step"
         )
 
+    def _write_base(self, commit: dict, transform: Transform) -> dict:
+        return {
+            "base": self._write_rows("base", transform(self._current(commit))),
+            "receipts": self._write_receipts(self._receipts(commit)),
+        }
+
+    def _write_receipts(self, receipts: DataFrame | None) -> str | None:
+        return None if receipts is None else self._write("receipts", receipts)
+
     def _write_rows(self, area: str, rows: DataFrame) -> str:
         rows, folders = rows.to(self._schema), PARTITIONED_BY.get(self._name, ())
         if folders:
@@ -214,14 +283,15 @@ class Table:
             rows = rows.hint("rebalance", *folders)
         if self._name in SORTED_BY:
             rows = rows.sortWithinPartitions(*SORTED_BY[self._name])
-        return self._write(area, rows, folders)
+        return self._write("pending" if area == "added" and self._initial else area, rows, folders)
 
     def _write_keys(self, keys: DataFrame) -> str:
         return self._write("deleted", keys.to(StructType([self._schema[c] for c in keys.columns])))
 
     def _write(self, area: str, rows: DataFrame, folders: Sequence[str] = ()) -> str:
         name = uuid.uuid4().hex[:16]
-        rows.write.options(**WRITE_OPTIONS).partitionBy(*folders).parquet(self._path(area, name))
+        options = WRITE_OPTIONS | (FLOAT_OPTIONS if self._name in FLOAT_TABLES else {})
+        rows.write.options(**options).partitionBy(*folders).parquet(self._path(area, name))
         return name
 
     def _path(self, area: str, name: str) -> str:
@@ -239,8 +309,13 @@ def without_keys(rows: DataFrame, others: DataFrame, key: Sequence[str]) -> Data
     return rows.alias("new").join(others.alias("old"), same_key, "left_anti")
 
 
-def _with_change(commit: dict, name: str, **deletion: object) -> dict:
-    return {**commit, "changes": [*commit.get("changes", []), {"name": name, **deletion}]}
+def of_receipts(rows: DataFrame, receipts: DataFrame) -> DataFrame:
+    """The ``rows`` of the recordings that ``receipts`` name."""
+    return rows.join(receipts, ["iteration_id", "file_name"], "left_semi")
+
+
+def _with_change(commit: dict, name: str, **more: object) -> dict:
+    return {**commit, "changes": [*commit.get("changes", []), {"name": name, **more}]}
 
 
 def _with_upsert(commit: dict, name: str, key: Sequence[str]) -> dict:

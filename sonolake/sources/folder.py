@@ -1,4 +1,4 @@
-"""A folder of raw files as the file store."""
+"""Raw files through Spark's own source, which streams can follow and all of Hadoop can serve."""
 
 from __future__ import annotations
 

@@ -51,6 +51,7 @@ def read_documents(files: DataFrame, iterations: DataFrame | None = None) -> Dat
             "iteration_id",
             "file_name",
             "well_formed",
+            "xxhash64(content) AS content_hash",
             "CASE WHEN well_formed THEN blocks END AS blocks",
             "CASE WHEN NOT well_formed THEN content END AS content",
         )
@@ -82,7 +83,7 @@ def audit_documents(documents: DataFrame) -> DataFrame:
     n_entries = "zeroifnull(array_size(block.scores))"
     n_scores = f"zeroifnull(array_size(filter(block.scores, entry -> {_IS_SCORE})))"
     return documents.selectExpr(
-        "* EXCEPT (blocks)",
+        "* EXCEPT (blocks, content_hash)",
         "CASE WHEN NOT well_formed THEN 'malformed' WHEN size(blocks) = 0 THEN 'empty' ELSE 'ok' "
         "END AS state",
         f"{total('1')} AS n_blocks",
@@ -95,8 +96,11 @@ def audit_documents(documents: DataFrame) -> DataFrame:
 def _parse_entry_by_entry() -> Column:
     """The slower way, for when an entry that is no object has voided its whole list."""
     as_texts = "array<struct<offset: double, scores: array<string>>>"
+    # Read as text, a quoted object would pass for an object. So all strings but keys are emptied.
+    inside = r'(?:[^"\\]++|\\.)*+'
+    strings = rf'("{inside}"\s*+:)|("){inside}(")'
     return F.transform(
-        F.from_json(utf8_text("content"), as_texts),
+        F.from_json(F.regexp_replace(utf8_text("content"), strings, "$1$2$3"), as_texts),
         lambda block: block.withField(
             "scores", F.transform(block["scores"], lambda entry: F.from_json(entry, SCORE_SCHEMA))
         ),

@@ -2,9 +2,11 @@
 
 from __future__ import annotations
 
+import errno
 import posixpath
 import re
 import uuid
+from collections.abc import Iterator
 
 import pyarrow as pa
 from py4j.java_gateway import JavaObject
@@ -37,6 +39,32 @@ class Storage:
         self._remote: dict[str, tuple[fs.FileSystem, str]] = {}
         self._folders: set[str] = set()
 
+    def reaches(self, location: str) -> bool:
+        """Whether this is a kind of file system that can be used from here."""
+        try:
+            self._resolve(location)
+        except (pa.ArrowException, OSError):
+            return False
+        return True
+
+    def size(self, location: str) -> int | None:
+        """The bytes in a file, or None if there is no such file."""
+        filesystem, path = self._resolve(location)
+        try:
+            info = filesystem.get_file_info(path)
+        except OSError as error:
+            if error.errno == errno.ENAMETOOLONG:
+                return None
+            raise
+        return info.size if info.is_file else None
+
+    def entries(self, location: str, *, recursive: bool) -> Iterator[tuple[str, fs.FileInfo]]:
+        """The files and folders in a folder, if it exists, each with its path from there on."""
+        filesystem, path = self._resolve(location)
+        selector = fs.FileSelector(path, allow_not_found=True, recursive=recursive)
+        for info in filesystem.get_file_info(selector):
+            yield info.path.removeprefix(path.rstrip("/")), info
+
     def open(self, location: str) -> pa.NativeFile:
         """Open a file for reading any range of its bytes."""
         filesystem, path = self._resolve(location)

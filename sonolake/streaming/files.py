@@ -2,53 +2,59 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sonolake.lake import Data, Lake
-from sonolake.operators import scoring
+from sonolake.operators import detections, scoring
 from sonolake.operators.iterations import RUN
 from sonolake.operators.scale import materialize
 from sonolake.operators.scoring import RECORDING_KEY
 from sonolake.plans import inputs
-from sonolake.plans.scoring import Runs, classify_files, current_scores
+from sonolake.plans.scoring import Runs, classify_recordings, current_scores, publish_detections
 from sonolake.runtime import concurrently
-from sonolake.sinks.tables import Batch
 from sonolake.sources import reports
 from sonolake.sources.score_documents import flatten_scores, is_score_document, read_documents
+from sonolake.sources.store import RowStore, in_ranges_of
 from sonolake.streaming.runner import run_stream
 
+# The files of a folder that Spark's stream passes over.
+_IS_HIDDEN = "size_bytes = 0 OR path RLIKE '/([.]|_[^/=]*(/|$))'"
+
 
 def stream_score_recordings(spark: SparkSession, data: Data = None) -> DataFrame:
     """Score recordings as they land, with the models of the iterations that are ready to run.
 
     Catalog and models are those at the start. Each batch appends its detections to
-    ``model_outputs``, keeps all its scores in ``block_scores``, and enters its files, unreadable
-    ones included, in ``scoring_file_status``. Returns the detections so far.
+    ``model_outputs``, unless any job has published them before, keeps all its scores in
+    ``block_scores``, and enters its files, unreadable ones included, in ``scoring_file_status``.
+    Returns the detections so far.
     """
     lake = Lake.of(spark, data)
     runs = Runs.of(lake, inputs.iterations(lake, RUN.ready))
-    arriving = runs.awaited(lake.stream("stored_files"))
-    if lake.files:
-        # Tasks fetch byte ranges of a folder's files, so the stream need not read them whole.
-        arriving = arriving.drop("content")
+    is_in_range = in_ranges_of(runs.scorable().rows.selectExpr("full_path AS path"))
+
+    def awaited(files: DataFrame) -> DataFrame:
+        # Tasks fetch byte ranges from a location, so the stream need not read such files whole.
+        return (files.drop("content") if "location" in files.columns else files).where(is_in_range)
 
-    def score(files: DataFrame, batch: Batch) -> None:
-        classified = materialize(classify_files(lake, runs, files))
+    def score(files: DataFrame) -> None:
+        classified = materialize(classify_recordings(lake, runs, RowStore(files)))
         scores = scoring.one_row_per_class(classified)
-        outputs = scoring.to_outputs(scores, lake.settings)
         extents = scoring.extents_of_blocks(classified)
         status = scoring.file_status(
             runs.recordings.rows, extents, runs.models.for_join, only_stored=True
         )
         concurrently(
             spark,
-            lambda: lake.table("model_outputs").append(outputs, batch),
+            lambda: publish_detections(lake, scores),
             lambda: lake.table("block_scores").replace(extents.select(RECORDING_KEY), scores),
             lambda: lake.table("scoring_file_status").upsert(status, RECORDING_KEY),
         )
 
-    run_stream(lake, "score_recordings", arriving, score)
+    _follow_store(lake, "score_recordings", awaited, score)
     return scoring.to_outputs(current_scores(lake, runs), lake.settings)
 
 
@@ -60,7 +66,7 @@ def stream_publish_scores(spark: SparkSession, data: Data = None) -> DataFrame:
     """
     lake = Lake.of(spark, data)
 
-    def publish(files: DataFrame, _: Batch) -> None:
+    def publish(files: DataFrame) -> None:
         documents = materialize(_latest_deliveries(read_documents(files), "path"))
         replaced = documents.where("well_formed").select(RECORDING_KEY)
         outputs = scoring.to_outputs(flatten_scores(documents), lake.settings)
@@ -71,16 +77,19 @@ def stream_publish_scores(spark: SparkSession, data: Data = None) -> DataFrame:
             lambda: lake.table("malformed_score_documents").upsert(malformed, ["path"]),
         )
 
-    arriving = lake.stream("stored_files").where(is_score_document())
-    run_stream(lake, "publish_scores", arriving, publish)
-    return lake.table("model_outputs").read(mark_new=True)
+    _follow_store(lake, "publish_scores", lambda files: files.where(is_score_document()), publish)
+    standing = read_documents(inputs.iteration_files(lake)).where("well_formed")
+    scores = flatten_scores(_latest_deliveries(standing, "path"))
+    published = scoring.to_outputs(scores, lake.settings)
+    return detections.mark_new(lake.read("model_outputs"), published)
 
 
 def stream_evaluation_reports(spark: SparkSession, data: Data = None) -> DataFrame:
     """Keep each iteration's errors and accuracy current as reports arrive, in any order.
 
     Every report gets a row in ``evaluation_reports``. It replaces its iteration's rows in
-    ``training_errors`` only if no newer one has come before it. Returns one row per iteration.
+    ``training_errors`` only if no newer one has come before it. The reports that training has
+    written to the output so far count too. Returns one row per iteration.
     """
     lake = Lake.of(spark, data)
 
@@ -89,18 +98,35 @@ def stream_evaluation_reports(spark: SparkSession, data: Data = None) -> DataFra
         per_iteration = lake.read("evaluation_reports").groupBy("iteration_id")
         return per_iteration.agg(F.expr("count(*) AS n_reports"), *newest)
 
-    def publish(files: DataFrame, _: Batch) -> None:
-        arrived = materialize(_latest_deliveries(reports.read_reports(files), "report_path"))
+    def publish(files: DataFrame) -> None:
+        held = lake.read("evaluation_reports").selectExpr("report_path AS held", "modified AS at")
+        arrived = _latest_deliveries(reports.read_reports(files), "report_path")
+        is_outdated = F.expr("report_path = held AND modified < at")
+        arrived = materialize(arrived.join(held, is_outdated, "left_anti"))
         totals = reports.totals(arrived).withColumnRenamed("n_listed", "n_errors")
         lake.table("evaluation_reports").upsert(totals, ["report_path"])
         newest = arrived.join(current(), "report_path", "left_semi")
         lake.replace_iterations("training_errors", newest, reports.mistakes(newest))
 
-    arriving = lake.stream("stored_files").where(reports.is_report())
-    run_stream(lake, "evaluation_reports", arriving, publish)
+    if not (written := inputs.written_reports(lake)).isEmpty():
+        publish(written)
+    is_report = reports.is_report()
+    _follow_store(lake, "evaluation_reports", lambda files: files.where(is_report), publish)
     return current()
 
 
+def _follow_store(
+    lake: Lake,
+    name: str,
+    select: Callable[[DataFrame], DataFrame],
+    on_files: Callable[[DataFrame], None],
+) -> None:
+    """Hand the selected files to ``on_files`` as they arrive, and hidden ones at every start."""
+    if lake.files and not (hidden := select(lake.read("stored_files").where(_IS_HIDDEN))).isEmpty():
+        on_files(hidden)
+    run_stream(lake, name, select(lake.stream("stored_files")), lambda files, _: on_files(files))
+
+
 def _latest_deliveries(files: DataFrame, path: str) -> DataFrame:
     """Each file of a batch once, as it was modified last."""
     latest = F.expr(f"row_number() OVER (PARTITION BY {path} ORDER BY modified DESC)")

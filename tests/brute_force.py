@@ -174,7 +174,7 @@ class BruteForce:
     def write_store(self, root: Path) -> None:
         """Write the stored files into a folder."""
         for path, content in self.files.items():
-            if fits_a_folder(path, content):
+            if fits_a_folder(path):
                 (root / path[1:]).parent.mkdir(parents=True, exist_ok=True)
                 (root / path[1:]).write_bytes(content)
 

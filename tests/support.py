@@ -97,10 +97,9 @@ def output_folder(lake: Lake) -> Path:
     return Path(lake.output.removeprefix("file:"))
 
 
-def fits_a_folder(path: str, content: bytes) -> bool:
-    """Whether a stored file can lie in a folder and be listed there by Spark."""
-    name = Path(path).name
-    return bool(content) and len(name.encode()) < 256 and not name.startswith(".")
+def fits_a_folder(path: str) -> bool:
+    """Whether a file system takes the name of a stored file."""
+    return len(Path(path).name.encode()) < 256
 
 
 def chunk(kind: bytes, body: bytes) -> bytes:
@@ -142,6 +141,11 @@ def configured(spark: SparkSession, conf: Mapping[str, str]):
             spark.conf.unset(key)
 
 
+def appended(lake: Lake) -> DataFrame:
+    """The rows of ``model_outputs`` beyond those that it was given with."""
+    return lake.read("model_outputs").exceptAll(lake.source("model_outputs"))
+
+
 def statuses(lake: Lake) -> dict[int, str]:
     return dict(rows_of(lake.read("model_iterations").select("id", "status")))
 

@@ -12,7 +12,15 @@ from sonolake.plans import dispatch
 from sonolake.runtime import concurrently
 from tests.brute_force import brute_force
 from tests.odd_tables import RUNNABLE, TRAINABLE
-from tests.support import assert_same_rows, output_folder, rows_of, statuses, stopping_at
+from tests.support import (
+    appended,
+    assert_same_rows,
+    output_folder,
+    rows_of,
+    statuses,
+    stopping_at,
+    stopping_before_commit,
+)
 
 
 @pytest.fixture
@@ -62,16 +70,27 @@ def test_a_restarted_drain_loses_and_repeats_no_turn(spark, lake, worked_on):
     with stopping_at(dispatch, "_run_job", lambda lake, stage, ids: 3 in ids):
         plans.drain_iteration_queue(spark, lake, turns_at_once=2)
     turns = plans.drain_iteration_queue(spark, lake)
-    assert_same_rows(turns.select("turn", "iteration_id"), [(1, 3), (2, 5)])
+    assert_same_rows(turns.select("turn", "iteration_id"), [(n, n) for n in range(1, 6)])
     assert sorted(worked_on) == [1, 2, 3, 5]
     assert lake.read("dispatch_turns").count() == 5
 
 
+@pytest.mark.parametrize(
+    ("table", "skipped"), [("model_iterations", 2), ("dispatch_turns", 1), ("model_iterations", 3)]
+)
+def test_every_turn_is_logged_once_wherever_a_drain_stops(spark, lake, worked_on, table, skipped):
+    with stopping_before_commit(table, skipped):
+        plans.drain_iteration_queue(spark, lake, turns_at_once=1)
+    turns = rows_of(plans.drain_iteration_queue(spark, lake))
+    assert sorted(row[:2] for row in turns) == [(n, n) for n in range(1, 6)]
+    assert {(row[1], row[3]) for row in turns} < set(statuses(lake).items())
+    assert worked_on.count(RUNNABLE) == 1 + (table == "dispatch_turns")
+
+
 def test_turns_write_all_outputs_of_their_jobs(spark, lake, made_up):
     plans.drain_iteration_queue(spark, lake)
     data = brute_force(made_up)
-    appended = lake.table("model_outputs").read(mark_new=True).where("is_new").drop("is_new")
-    assert_same_rows(appended, data.score_project_recordings(), 1e-6)
+    assert_same_rows(appended(lake), data.score_project_recordings(), 1e-6)
     assert lake.read("training_examples").count() == len(data.examples())
-    for name in ("weights.json", "evaluation.json"):
+    for name in ("weights.json", "evaluation.json", "eval.txt"):
         assert (output_folder(lake) / f"iterations/{TRAINABLE}/{name}").exists()

@@ -7,15 +7,25 @@ import pytest
 from sonolake import Lake, plans
 from sonolake.cli import JOBS
 from sonolake.operators import segments
+from sonolake.sources.store import FolderStore
 from tests import odd_tables
 from tests.brute_force import brute_force
-from tests.support import assert_same_rows, fits_a_folder, rows_of, run_sql, wav, write_tables
+from tests.support import assert_same_rows, fits_a_folder, rows_of, run_sql, tone, wav, write_tables
 
 
 @pytest.fixture(scope="module")
 def both_stores(spark, tmp_path_factory):
     rows = odd_tables.build()
-    rows["stored_files"] = [row for row in rows["stored_files"] if fits_a_folder(row[0], row[3])]
+    rows["stored_files"] = [row for row in rows["stored_files"] if fits_a_folder(row[0])]
+    sound = wav(tone(100, 5, 500), 500)
+    hidden = {"_a.wav": sound, ".wav": sound, "_old/a.wav": sound, "0.wav": b""}
+    for name, content in hidden.items():
+        rows["stored_files"].append(odd_tables.stored(f"/deep/down/below/{name}", content))
+        rows["audio_files"].append(("/deep/down/below", name, "A"))
+    roundabout = ["/deep//down/below", "/deep/../deep/down/below", "deep/down/below", "/deep\0"]
+    for number, folder in enumerate(roundabout):
+        rows["stored_files"].append(odd_tables.stored(f"/deep/down/below/{number}a.wav", sound))
+        rows["audio_files"].append((folder, f"{number}a.wav", "A"))
     folder = write_tables(tmp_path_factory.mktemp("both"), rows)
     brute_force(folder).write_store(folder / "raw files")
     return folder
@@ -44,6 +54,22 @@ def test_results_equal_those_from_the_table(spark, both_stores, monkeypatch, job
     assert_same_rows(JOBS[job](spark, lake), expected, 1e-6)
 
 
+@pytest.mark.parametrize("job", ["score_project_recordings", "clip_slices"])
+def test_recordings_are_opened_without_listing_the_store(spark, both_stores, monkeypatch, job):
+    listed, below = set(), FolderStore.below
+    monkeypatch.setattr(FolderStore, "below", lambda *args: listed.add(args[1]) or below(*args))
+    lake = Lake(spark, both_stores, files=both_stores / "raw files")
+    assert_same_rows(JOBS[job](spark, lake), getattr(brute_force(both_stores), job)(), 1e-6)
+    assert listed <= {"/iterations/"}
+
+
+def test_a_store_that_only_hadoop_knows_is_read_through_spark(spark, both_stores):
+    mount = "fs.viewfs.mounttable.mounted.link./all"
+    spark._jsc.hadoopConfiguration().set(mount, both_stores.as_uri())
+    lake = Lake(spark, both_stores, files="viewfs://mounted/all/raw files")
+    assert_same_rows(plans.clip_slices(spark, lake), brute_force(both_stores).clip_slices())
+
+
 def test_a_clip_is_cut_from_a_recording_too_large_for_a_row(spark, tmp_path):
     n_bytes, store = 3_000_000_000, tmp_path / "store"
     (store / "sea").mkdir(parents=True)

@@ -2,15 +2,21 @@
 
 from __future__ import annotations
 
+import json
+from functools import partial
+
 import pytest
 
-from sonolake import Lake, plans
-from sonolake.operators.iterations import IterationFailed
+from sonolake import Lake, Settings, plans, streaming
+from sonolake.operators.iterations import IterationFailed, new_status
+from sonolake.runtime import concurrently
 from tests import odd_tables
 from tests.brute_force import brute_force
 from tests.odd_tables import BAD_MODEL, RUNNABLE, STOPPED, at, stored
 from tests.support import (
+    appended,
     assert_same_rows,
+    output_folder,
     rows_of,
     run_sql,
     statuses,
@@ -32,6 +38,85 @@ def test_scoring_appends_its_detections_once(spark, lake, made_up):
     assert_same_rows(lake.read("scoring_file_status").drop("error"), data.scoring_file_status())
 
 
+def new_rows(result) -> list[tuple]:
+    return [row[:-1] for row in rows_of(result) if row[-1]]
+
+
+def test_documents_are_appended_whole_and_once_to_a_used_table(spark, lake, made_up):
+    expected = new_rows(run_sql(made_up, "append_model_outputs"))
+    plans.score_project_recordings(spark, lake)
+    plans.replace_iteration_outputs(spark, lake)
+    plans.dedupe_model_outputs(spark, lake)
+    before = rows_of(lake.read("model_outputs"))
+    assert set(before) & set(expected)
+    marked = [(*row, False) for row in before] + [(*row, True) for row in expected]
+    for result in concurrently(spark, *[partial(plans.append_model_outputs, spark, lake)] * 2):
+        assert_same_rows(result, marked)
+    plans.compact_tables(spark, lake, min_changes=1)
+    plans.score_project_recordings(spark, lake)
+    assert_same_rows(plans.append_model_outputs(spark, lake), marked)
+
+
+@pytest.mark.parametrize("job", [plans.replace_iteration_outputs, streaming.stream_publish_scores])
+def test_only_a_jobs_own_rows_are_marked_new(spark, lake, made_up, job):
+    plans.score_project_recordings(spark, lake)
+    assert_same_rows(new_rows(job(spark, lake)), new_rows(run_sql(made_up, job.__name__)))
+
+
+def test_new_weights_are_published_and_the_stream_repeats_no_batch_job(spark, lake, made_up):
+    first = rows_of(plans.score_project_recordings(spark, lake))
+    streaming.stream_score_recordings(spark, lake)
+    assert_same_rows(appended(lake), first)
+
+    path = f"iterations/{RUNNABLE}/weights.json"
+    model = json.loads(brute_force(made_up).files[f"/{path}"])
+    model["bias"][0] += 0.5
+    (output_folder(lake) / path).parent.mkdir(parents=True)
+    (output_folder(lake) / path).write_text(json.dumps(model))
+    second = rows_of(plans.score_project_recordings(spark, lake, iteration_id=RUNNABLE))
+    assert second
+    assert_same_rows(appended(lake), first + second)
+
+
+def test_rows_that_were_deleted_can_be_published_again(spark, lake):
+    detections = plans.score_project_recordings(spark, lake, iteration_id=RUNNABLE)
+    lake.replace_iterations("model_outputs", detections, detections.limit(0))
+    plans.score_project_recordings(spark, lake, iteration_id=RUNNABLE)
+    assert_same_rows(lake.read("model_outputs").where(f"iteration_id = {RUNNABLE}"), detections)
+
+
+def test_a_stopped_run_keeps_its_groups_and_only_the_rest_is_scored(spark, made_up, tmp_path):
+    lake = Lake(spark, made_up, settings=Settings(recordings_per_commit=12))
+    data = brute_force(made_up)
+    lake.table("model_iterations").update(new_status("running"), f"id = {RUNNABLE}")
+    with stopping_before_commit("block_scores", skipped=1):
+        plans.score_project_recordings(spark, lake, iteration_id=RUNNABLE)
+    done = {name for (name,) in rows_of(lake.read("block_scores").select("file_name"))}
+    scores = [row for row in data.score_blocks() if row[0] == RUNNABLE]
+    assert done and done < {row[1] for row in scores}
+
+    tables = odd_tables.build()
+    tables["stored_files"] = [r for r in tables["stored_files"] if r[0].split("/")[-1] not in done]
+    lake = Lake(spark, write_tables(tmp_path, tables), lake.output, settings=lake.settings)
+    plans.resume_stopped_scoring(spark, lake, iteration_id=RUNNABLE)
+    assert_same_rows(lake.read("block_scores").drop("model_hash"), scores, 1e-6)
+    detections = [row for row in data.score_project_recordings() if row[0] == RUNNABLE]
+    assert_same_rows(appended(lake), detections, 1e-6)
+
+
+def test_a_document_is_exactly_one_array_and_its_scores_are_objects(spark, tmp_path):
+    # These damaged documents are made up for the test.
+    entry = '{"label_id": 1, "probability": 0.9}'
+    good = f'[{{"offset": 0, "scores": [{entry}]}}]'
+    tails = [',"x":1', ',"complete":true} junk', ",[]", '],"x":[1', "]", " junk", ',"value":[]']
+    quoted = f'[{{"a\\"": "b", "offset": 0, "scores": [{json.dumps(entry)}, 7, {entry}]}}]'
+    texts = [start + tail for start in ("[]", good) for tail in tails] + [f" {good}\n", quoted]
+    files = [stored(f"/iterations/1/scores/{n:02}.json", text) for n, text in enumerate(texts)]
+    audit = plans.score_document_audit(spark, write_tables(tmp_path, {"stored_files": files}))
+    found = rows_of(audit.sort("file_name").select("state", "n_scores", "n_skipped"))
+    assert found == [("malformed", 0, 0)] * 14 + [("ok", 1, 0), ("ok", 1, 2)]
+
+
 def test_a_named_run_without_a_usable_model_fails(spark, lake):
     with pytest.raises(IterationFailed, match="model"):
         plans.score_project_recordings(spark, lake, iteration_id=BAD_MODEL)

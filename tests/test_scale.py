@@ -15,7 +15,10 @@ from pyspark.sql import functions as F
 from sonolake import plans
 from sonolake.cli import JOBS
 from sonolake.operators import ordered, scale, segments
+from sonolake.plans import training_data
 from sonolake.runtime import shared_folder
+from sonolake.sinks.tables import Table
+from sonolake.sources import store
 from tests.brute_force import brute_force
 from tests.odd_tables import LONG
 from tests.support import assert_same_rows, configured, rows_of, run_sql, write_tables
@@ -79,11 +82,56 @@ def test_rows_are_measured_even_if_spark_drops_the_event(spark, monkeypatch):
     assert scale.measure(spark.range(7)).n_rows == 7
 
 
-def test_too_many_wanted_files_are_narrowed_by_folder(spark):
-    files = spark.range(300).selectExpr("concat('/', id % 3, '/', id, '.wav') AS path")
-    with configured(spark, {"spark.sonolake.broadcast_bytes": "100"}):
-        wanted = scale.measure(files.where("path LIKE '/1/1%'"))
-        assert_same_rows(scale.narrow_to(files, wanted, "path"), files.where("path LIKE '/1/%'"))
+def test_exactly_the_wanted_files_are_read_however_many_they_are(spark, monkeypatch):
+    monkeypatch.setattr(store, "MAX_PATH_RANGES", 3)
+    files = spark.range(900).selectExpr("concat('/', id % 30, '/', id, '.wav') AS path")
+    wanted, sizes = files.where("path LIKE '/%/%1%'"), []
+
+    def note_size(found):
+        sizes.append(found.count())
+        return found
+
+    with configured(spark, NOTHING_IS_SMALL):
+        found = store.read_wanted(store.RowStore(files), scale.measure(wanted), "path", note_size)
+    assert_same_rows(found, wanted)
+    assert len(sizes) > 1 and sum(sizes) == wanted.count()
+
+
+@pytest.mark.parametrize("job", [plans.clip_slices, plans.score_project_recordings])
+def test_recordings_are_picked_in_the_scan_and_never_moved(spark, lake, capsys, monkeypatch, job):
+    map_recordings, seen = segments._map_recordings, []
+
+    def note_plan(files, *args, **options):
+        seen.append(plan_of(files, capsys))
+        return map_recordings(files, *args, **options)
+
+    monkeypatch.setattr(segments, "_map_recordings", note_plan)
+    monkeypatch.setattr(scale, "MIN_GROUP_BYTES", 1500)
+    with configured(spark, NOTHING_IS_SMALL):
+        job(spark, lake)
+    scans = [plan for plan in seen if "content:binary" in plan]
+    assert len(scans) > 1
+    for plan in scans:
+        assert re.search(r"PushedFilters: .*GreaterThanOrEqual\(path,", plan)
+        assert not re.search(r"Exchange\nInput .*content", plan)
+
+
+def test_iterations_share_the_audio_of_their_places(spark, lake, monkeypatch):
+    seen = {}
+    for name in ("cut_clips", "choose_examples"):
+
+        def note_input(rows, *args, name=name, step=getattr(training_data, name), **options):
+            seen[name] = rows
+            return step(rows, *args, **options)
+
+        monkeypatch.setattr(training_data, name, note_input)
+    n_places = []
+    for ids in ("1", "1, 8, 9"):
+        chosen = spark.sql(f"SELECT explode(array({ids})) AS iteration_id, 1 AS project_id")
+        n_examples = training_data.gather_features(lake, chosen).count()
+        n_places.append(seen["cut_clips"].count())
+    assert n_places[0] == n_places[1] < n_examples
+    assert "binary" not in seen["choose_examples"].schema.simpleString()
 
 
 def test_the_clips_of_one_hot_stretch_spread_over_the_tasks(spark, lake):
@@ -91,7 +139,7 @@ def test_the_clips_of_one_hot_stretch_spread_over_the_tasks(spark, lake):
         f"'/sea/{LONG}' AS source_path", "id / 2000 AS offset_secs"
     )
     with configured(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
-        cuts = segments.cut_clips(places, lake.read("stored_files"), 4.0)
+        cuts = segments.cut_clips(places, lake.store, 4.0)
         per_task = Counter(rows_of(cuts.select("n_frames", F.spark_partition_id())))
     assert {n_frames for n_frames, _ in per_task} == {2000}
     assert per_task.total() == 20_000 and max(per_task.values()) < 5000
@@ -149,7 +197,8 @@ def test_filters_reach_the_scan(spark, lake, capsys):
 
 
 @pytest.mark.parametrize("job", [plans.score_blocks, plans.mel_spectrograms, plans.resample_blocks])
-def test_audio_is_opened_and_analysed_once(spark, lake, capsys, job):
+def test_audio_is_opened_and_analysed_once(spark, lake, capsys, monkeypatch, job):
+    monkeypatch.setattr(Table, "overwrite", lambda _, rows: rows)
     steps = Counter(re.findall(r"^\(\d+\) (\w+)", plan_of(job(spark, lake), capsys), re.MULTILINE))
     assert steps["MapInArrow"] == steps["ArrowEvalPython"] == 1
 

@@ -12,7 +12,14 @@ from sonolake import Lake, Settings, plans, streaming
 from sonolake.plain_sql import statements
 from tests import odd_tables
 from tests.brute_force import brute_force
-from tests.support import add_rows, assert_same_rows, run_sql, write_tables
+from tests.support import (
+    add_rows,
+    appended,
+    assert_same_rows,
+    run_sql,
+    stopping_before_commit,
+    write_tables,
+)
 
 STREAMED_TABLES = {
     "stream_detection_totals": "model_outputs",
@@ -51,8 +58,7 @@ def side_outputs(job: str, lake: Lake, made_up):
         malformed = [(row["file_name"],) for row in audit if row["state"] == "malformed"]
         yield lake.read("malformed_score_documents").select("file_name"), malformed
     if job == "stream_score_recordings":
-        outputs = lake.table("model_outputs").read(mark_new=True)
-        yield outputs.where("is_new").drop("is_new"), data.score_project_recordings()
+        yield appended(lake), data.score_project_recordings()
         absent = ("no_model", "no_path", "missing")
         arrived = [row for row in data.scoring_file_status() if row[2] not in absent]
         yield lake.read("scoring_file_status").drop("error"), arrived
@@ -90,10 +96,13 @@ def test_a_file_delivered_again_counts_once(spark, made_up, tmp_path, job):
     assert_same_rows(getattr(streaming, job)(spark, lake), run_sql(made_up, job))
 
 
-def test_totals_follow_what_jobs_append(spark, lake):
+def test_totals_follow_what_jobs_append_and_commit(spark, lake):
     def n_rows_seen() -> int:
         return sum(row.n_rows for row in streaming.stream_detection_totals(spark, lake).collect())
 
     before = n_rows_seen()
+    with stopping_before_commit("model_outputs"):
+        plans.append_model_outputs(spark, lake)
+    assert n_rows_seen() == before
     n_appended = plans.append_model_outputs(spark, lake).where("is_new").count()
     assert n_rows_seen() == before + n_appended > before

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from sonolake import plans
 from sonolake.runtime import concurrently, literal_rows
 from sonolake.sinks.tables import Batch, Table
-from tests.support import assert_same_rows, rows_of, stopping_before_commit
+from tests.support import assert_same_rows, rows_of, stopping_at, stopping_before_commit
 
 
 @pytest.fixture
@@ -29,7 +29,7 @@ def table(spark, tmp_path, frame):
 
 def test_replacing_deletes_only_earlier_rows_of_the_keys(table, frame):
     table.replace(frame((1, None)).select("id"), frame((1, "c"), (1, "c")))
-    assert_same_rows(table.read(mark_new=True), [(1, "c", True), (1, "c", True), (2, "b", False)])
+    assert_same_rows(table.read(), [(1, "c"), (1, "c"), (2, "b")])
     table.replace(frame((1, None)).select("id"), frame())
     table.append(frame((1, "d")))
     assert_same_rows(table.read(), [(1, "d"), (2, "b")])
@@ -41,6 +41,12 @@ def test_a_stopped_change_shows_nothing(table, frame):
     assert_same_rows(table.read(), [(1, "a"), (2, "b")])
 
 
+def test_a_reader_completes_a_change_that_stopped_just_after_its_commit(table, frame):
+    with stopping_at(Table, "_reveal"):
+        table.append(frame((3, "c")))
+    assert_same_rows(table.read(), [(1, "a"), (2, "b"), (3, "c")])
+
+
 def test_a_reader_keeps_its_version(table, frame):
     table.upsert(frame((2, "c"), (3, "d")), ["id"])
     before = table.read()
