@@ -9,11 +9,14 @@ from pyspark.sql import functions as F
 
 from sonolake.functions.numbers import is_finite
 from sonolake.operators.ordered import bucket_of, merge_intervals, with_earliest_open
-from sonolake.operators.scale import Measured, look_up, measure
+from sonolake.operators.scale import Measured, broadcast_if_small, look_up, measure
 
 DETECTION_KEY = ("iteration_id", "file_name", "offset_secs", "label_id")
 
 _WINDOW_BOUNDS = ("offset_secs AS start", "offset_secs + duration AS end")
+# Windows of more clip lengths than this are rare. They are matched apart, so that one of them
+# cannot widen the stretches in which all others are sorted.
+LONG_WINDOW_CLIPS = 16
 
 
 def is_valid_output() -> Column:
@@ -120,11 +123,20 @@ def without_labels(outputs: DataFrame, labeled_clips: DataFrame, clip_secs: floa
         .withColumn("duration", F.lit(float(clip_secs)))
         .selectExpr("file_name", *_WINDOW_BOUNDS)
     )
-    probes = distinct_detections(outputs).withColumn("time", F.col("offset_secs"))
+    longest, detections = LONG_WINDOW_CLIPS * clip_secs, distinct_detections(outputs)
+    # A long window fits into no gap between the clips of a stretch, so their hull stands for them.
+    hulls = clips.groupBy(F.col("file_name").alias("name"), bucket_of("start", longest)).agg(
+        F.min("start").alias("start"), F.max("end").alias("end")
+    )
+    meets_a_hull = "file_name = name AND start < offset_secs + duration AND offset_secs < end"
+    probes = detections.withColumn("time", F.col("offset_secs"))
+    long_ones = distinct_detections(outputs.where(F.col("duration") > longest))
+    labelled = long_ones.join(hulls, F.expr(meets_a_hull), "left_semi").select(*DETECTION_KEY)
     return (
-        with_earliest_open(probes, clips, ["file_name"], _longest_window(outputs) + clip_secs)
+        with_earliest_open(probes, clips, ["file_name"], longest + clip_secs)
         .where("opens IS NULL OR opens >= offset_secs + duration")
-        .drop("time", "opens")
+        .join(broadcast_if_small(labelled), list(DETECTION_KEY), "left_anti")
+        .select(detections.columns)
     )
 
 
@@ -150,12 +162,22 @@ def recall_of_clips(
     """
     recording = ["iteration_id", "file_name"]
     probes = class_clips.withColumn("time", F.col("offset_secs") + clip_secs / 2)
+    longest = LONG_WINDOW_CLIPS * clip_secs
     windows = outputs.where(is_valid_output()).selectExpr(
-        *recording, "label_id AS class_id", "offset_secs", *_WINDOW_BOUNDS
+        *recording, "label_id AS class_id", "offset_secs", "duration", *_WINDOW_BOUNDS
+    )
+    is_long = F.col("duration") > longest
+    short = look_up(windows.where(~is_long), labelled_files, ["file_name"], "left_semi")
+    # A long window gives way to a short piece of itself at each clip that it holds.
+    pieces = (
+        windows.where(is_long)
+        .join(probes.select(*recording, "time"), recording)
+        .where("start <= time AND time < end")
+        .selectExpr(*recording, "class_id", "time AS start", "least(end, time + 1) AS end")
     )
-    windows = look_up(windows, labelled_files, ["file_name"], "left_semi")
+    intervals = short.select(pieces.columns).union(pieces)
     return (
-        with_earliest_open(probes, windows, recording, _longest_window(outputs), ["class_id"])
+        with_earliest_open(probes, intervals, recording, longest, ["class_id"])
         .groupBy("iteration_id", "class_id")
         .agg(
             F.expr("count(*) AS n_clips"),
@@ -220,8 +242,3 @@ def pack_documents(detections: DataFrame) -> DataFrame:
             F.expr("max(element_at(entries, -1).offset) AS last_offset"),
         )
     )
-
-
-def _longest_window(outputs: DataFrame) -> float:
-    durations = outputs.where(is_finite("duration"))
-    return durations.selectExpr("greatest(max(duration), 0D)").first()[0]
