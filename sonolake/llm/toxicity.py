@@ -77,7 +77,10 @@ def train_toxicity_model(
     """
     verdicts = labels.select(F.col(id_col).cast("long"), F.col(label_col).cast("double") > 0)
     verdicts = verdicts.toDF("doc_id", "toxic").dropna().groupBy("doc_id").agg(F.max("toxic"))
-    sample = verdicts.toDF("doc_id", "toxic").orderBy(F.xxhash64("doc_id")).limit(training.max_rows)
+    # Thinned out first, so that little more than the sample itself meets in one task.
+    draw = F.pmod(F.xxhash64("doc_id"), F.lit(max(verdicts.count(), 1)))
+    sample = verdicts.toDF("doc_id", "toxic").where(draw < 2 * training.max_rows)
+    sample = sample.orderBy(draw, "doc_id").limit(training.max_rows)
     texts = id_and_text(docs, id_col, text_col).join(F.broadcast(sample), "doc_id")
     examples, size = materialize_with_totals(
         texts.groupBy("doc_id", "toxic").agg(F.max("text").alias("text")), n="count(*)"
