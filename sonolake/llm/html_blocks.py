@@ -57,24 +57,29 @@ class _Open(NamedTuple):
     tag: str
     block_tag: str
     region: Region
+    first_block: int
 
 
-def split_blocks(html: str) -> list[Block]:
-    """The blocks of a page in their order. Broken markup is read as far as it can be."""
+def split_blocks(html: str) -> tuple[list[Block], list[range]]:
+    """The blocks of a page in their order, and the blocks of each element that has several.
+
+    Broken markup is read as far as it can be.
+    """
     splitter = _Splitter()
     # The parser may reject a marked section, which to browsers is a comment, and a number of
     # thousands of digits, which is no character.
     splitter.feed(re.sub("&#[0-9]{99,}", "&#xFFFD", html.replace("<![", "<!_[")))
     splitter.close()
     splitter.end_block()
-    return splitter.blocks
+    return splitter.blocks, splitter.containers
 
 
 class _Splitter(HTMLParser):
     def __init__(self) -> None:
         super().__init__(convert_charrefs=True)
         self.blocks: list[Block] = []
-        self._stack = [_Open("", "", Region.UNMARKED)]
+        self.containers: list[range] = []
+        self._stack = [_Open("", "", Region.UNMARKED, 0)]
         self._n_open: Counter[str] = Counter()
         self._pieces: list[str] = []
         self._around: _Open | None = None
@@ -96,14 +101,17 @@ class _Splitter(HTMLParser):
         if tag not in VOID_TAGS:
             parent = self._stack[-1]
             block_tag = tag if tag in BLOCK_TAGS or tag in UNREAD_TAGS else parent.block_tag
-            self._stack.append(_Open(tag, block_tag, _region(tag, dict(attrs), parent.region)))
+            region = _region(tag, dict(attrs), parent.region)
+            self._stack.append(_Open(tag, block_tag, region, len(self.blocks)))
             self._n_open[tag] += 1
 
     def handle_endtag(self, tag: str) -> None:
         if tag in BLOCK_TAGS:
             self.end_block()
         while self._n_open[tag]:
-            closed = self._stack.pop().tag
+            closed, _, _, first_block = self._stack.pop()
+            if closed in BLOCK_TAGS and len(self.blocks) > first_block + 1:
+                self.containers.append(range(first_block, len(self.blocks)))
             self._n_open[closed] -= 1
             self._in_link &= closed != "a"
             if closed == tag:
@@ -120,7 +128,7 @@ class _Splitter(HTMLParser):
 
     def end_block(self) -> None:
         if self._around and (words := "".join(self._pieces).split()):
-            text, (_, tag, region) = " ".join(words), self._around
+            text, (_, tag, region, _) = " ".join(words), self._around
             density = self._link_chars / (len(text) - len(words) + 1)
             self.blocks.append(Block(text, tag, region, density))
         self._pieces, self._around, self._link_chars, self._after_break = [], None, 0, False

@@ -3,7 +3,8 @@
 The first pass looks at each block alone: its link density, length and share of stop words make it
 good or bad, or leave it open. The second gives each open block the label of its nearest decided
 neighbours. Markup is heeded where a page has it: what is marked as a menu, advert, comment or the
-like is bad however well it reads, and the edges of a marked article count as good neighbours.
+like is bad however well it reads. If one element plainly holds the article, what lies outside is
+bad too, and its edges count as good neighbours.
 """
 
 from __future__ import annotations
@@ -29,6 +30,8 @@ STOP_WORDS = frozenset(
     al como con del el lo los las no para pero por se su una y""".split()
 )
 HEADINGS = frozenset(f"h{level}" for level in range(1, 7))
+# An element with less of a page's prose than this is not taken for its article.
+ARTICLE_SHARE = 0.2
 
 
 @dataclass(frozen=True)
@@ -37,7 +40,7 @@ class BlockRules:
 
     Attributes:
         max_link_density: A block with a larger share of link text is bad.
-        max_article_link_density: The same inside a marked article, whose prose may cite a lot.
+        max_article_link_density: The same inside an article, whose prose may cite a lot.
         short_chars: A shorter block is too short to judge.
         long_chars: A block of this length with enough stop words is good.
         low_stop_density, high_stop_density: The shares of stop words below which a block is no
@@ -79,12 +82,14 @@ def extract_main_text(
 
 def main_text(html: str, rules: BlockRules = BlockRules()) -> str:
     """The main text of one page."""
-    blocks = split_blocks(html)
-    if article := _marked_article(blocks):
+    blocks, containers = split_blocks(html)
+    if not (article := _marked_article(blocks)):
+        labels = _with_a_good_block(blocks, [_label(block, rules) for block in blocks])
+        article = _titled_article(blocks, labels, containers)
+    if article:
         labels = [_label_in_article(block, rules) for block in article]
         blocks, labels = article, _settle(article, labels, edge=Label.GOOD)
     else:
-        labels = _with_a_good_block(blocks, [_label(block, rules) for block in blocks])
         labels = _settle(blocks, labels, edge=Label.BAD)
     return "\n".join(b.text for b, label in zip(blocks, labels, strict=True) if label is Label.GOOD)
 
@@ -103,12 +108,34 @@ def _marked_article(blocks: list[Block]) -> list[Block]:
     inside = [block for block, chosen in zip(blocks, is_inside, strict=True) if chosen]
     if not inside or any(block.tag == "h1" and not block.link_density for block in inside):
         return inside
-    if 4 * _prose_chars(inside) < _prose_chars(b for b in blocks if b.region is Region.UNMARKED):
+    unmarked = [block for block in blocks if block.region is Region.UNMARKED]
+    if _prose_chars(inside) < ARTICLE_SHARE * _prose_chars(inside + unmarked):
         return []
     before = blocks[: is_inside.index(True)]
     return [b for b in before if b.tag == "h1" and b.region is Region.UNMARKED][-1:] + inside
 
 
+def _titled_article(
+    blocks: list[Block], labels: list[Label], containers: list[range]
+) -> list[Block]:
+    """The blocks of the smallest element with the title and a fair part of the page's prose.
+
+    An element that reaches an end of the page may be a mere frame around everything.
+    """
+    titles = (n for n, block in enumerate(blocks) if block.tag == "h1")
+    title = next((n for n in titles if labels[n] is not Label.BAD), -1)
+    is_prose = (label in (Label.GOOD, Label.NEARLY_GOOD) for label in labels)
+    before = [0, *accumulate(len(b.text) * own for b, own in zip(blocks, is_prose, strict=True))]
+    fitting = (
+        span
+        for span in containers
+        if title in span and 0 < span.start and span.stop < len(blocks)
+        if ARTICLE_SHARE * before[-1] <= before[span.stop] - before[span.start]
+    )
+    inside = (blocks[n] for n in min(fitting, key=len, default=()))
+    return [block for block in inside if block.region in (Region.UNMARKED, Region.ARTICLE)]
+
+
 def _prose_chars(blocks: Iterable[Block]) -> float:
     return sum(len(block.text) * (1 - block.link_density) for block in blocks)
 

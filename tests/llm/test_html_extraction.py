@@ -18,6 +18,7 @@ LONG = " ".join(["The tide in the bay is high at noon, and the boats of the vill
 OTHER = " ".join(["We use it to tell you that this is not a part of the story at all."] * 4)
 MIDDLE = "It was the first of the boats to come back, and it was full to the brim with fish."
 LINKS = "<div><a href='/'>Home</a> | <a href='/news'>News</a> | <a href='/us'>About us</a></div>"
+MARKUP_PIECES = "< </ > <![ <!-- <? & &# 9 x ; = ' p a br article nav svg".split()
 KEYWORDS = " ".join(["boats tides nets harbours cheap offers"] * 7)
 
 
@@ -28,6 +29,12 @@ def test_without_markup_blocks_are_judged_by_wording_and_neighbours():
     assert main_text(page).split("\n") == ["Title", LONG, "Indeed.", LONG, MIDDLE]
 
 
+def test_unmarked_notices_and_comments_go_if_the_title_has_its_own_element():
+    page = f"""<div class="x"><div>{OTHER}</div>{LINKS}<div><div><h1>Title</h1><p>{MIDDLE}</div>
+        <p>{LONG}<p>{KEYWORDS}<p>End.</div><div><div>Ann said<p>{OTHER}</div></div></div>"""
+    assert main_text(page).split("\n") == ["Title", MIDDLE, LONG, KEYWORDS, "End."]
+
+
 @pytest.mark.parametrize(
     "furniture",
     [
@@ -56,7 +63,7 @@ def test_marked_furniture_goes_however_well_it_reads(furniture, wrapper):
     [
         (f"<p>{OTHER}</p><article><h1>Yes</h1><p>No.</article>", "Yes\nNo."),
         ("<article><header><h1>Title</h1>By me</header><p>Text</p></article>", "Title\nText"),
-        ("<article>a &amp;lt; &#233;\t&nbsp;<b>b</b>c<br>d<br> <br>e</article>", "a &lt; é bc d\ne"),
+        ("<article>a &amp;lt; &#233;\t&nbsp;<b>b</b>c<br>d<br> <br>e", "a &lt; é bc d\ne"),
         (f"<form><article><p>{KEYWORDS}</p></article></form>", KEYWORDS),
         (f"<article><p>{LONG}</p><h3>Related</h3>{LINKS}</article>", LONG),
         (f"<div>{LONG}</div><article><a href='/next'>Next story</a></article>", LONG),
@@ -69,7 +76,7 @@ def test_small_pages(page, text):
 
 
 @settings(database=None, deadline=None, derandomize=True, max_examples=300)
-@given(st.lists(st.sampled_from("< </ > <![ <!-- <? & &# 9 x ; = ' p a br article nav svg".split())))
+@given(st.lists(st.sampled_from(MARKUP_PIECES)))
 def test_no_markup_raises(pieces):
     text = main_text("<article>" + "".join(pieces))
     assert text == "\n".join(" ".join(line.split()) for line in text.splitlines())
