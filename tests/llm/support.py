@@ -20,7 +20,8 @@ from tests.support import rows_of
 
 # Names that the operators use for their own columns.
 CLASHING = """item size keys group bucket block cell part row row_key weight score component count
-    component_id version start stop label_ gone plan epoch target lang_pred scope vector _ __""".split()
+    component_id version start stop label_ gone plan epoch target lang_pred scope vector
+    _ __""".split()
 NOTHING_IS_SMALL = {
     "spark.sonolake.broadcast_bytes": "-1",
     "spark.sql.autoBroadcastJoinThreshold": "-1",

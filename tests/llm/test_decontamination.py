@@ -75,10 +75,10 @@ def test_edited_copies_get_their_exact_weighted_similarity(spark):
 
 def test_odd_rows_and_ties(spark):
     item = prose("item", 30)
-    items = frame(spark, [(2, item), (1, item), (3, None), (4, ""), (5, "too short to tell")], ITEMS)
+    items = [(2, item), (1, item), (3, None), (4, ""), (5, "too short to tell")]
     rows = [(1, None), (2, ""), (3, "too short to tell"), (4, f"{prose(0, 60_000)} {item} {item}")]
     docs = with_clashes(frame(spark, [*rows, (5, item), (5, item), (None, item)]))
-    leaks = find_leaks(docs, with_clashes(items))
+    leaks = find_leaks(docs, with_clashes(frame(spark, items, ITEMS)))
     assert_same_rows(leaks.where("doc_id = 4"), [(4, n, 1.0, 60_000, 60_030) for n in (1, 2)])
     expected = [(key, False, 0, None, 0.0) for key in (1, 2, 3)]
     expected += [(key, True, 2, 1, 1.0) for key in (4, 5, 5, None)]

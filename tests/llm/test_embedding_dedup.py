@@ -66,5 +66,6 @@ def test_more_vectors_get_more_projections_and_tables():
 def test_the_query_equals_its_sql(spark, corpus):
     expected = support.run_plain_sql(corpus, "similar_embeddings")
     found = queries.similar_embeddings(spark, corpus).toArrow()
-    assert (found.schema.names, found.schema.types) == (expected.schema.names, expected.schema.types)
+    assert found.schema.names == expected.schema.names
+    assert found.schema.types == expected.schema.types
     assert_same_rows(found, expected)

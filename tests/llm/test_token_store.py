@@ -19,7 +19,7 @@ from sonolake.llm import queries, tokenizing
 from sonolake.llm.elias_fano import EliasFano
 from sonolake.llm.token_store import Shard, read_token_store, write_token_store
 from tests.llm.support import MANY_PARTITIONS, frame, prose, table_rows, with_clashes
-from tests.support import assert_same_rows, configured, lose_first_attempts, rows_of
+from tests.support import assert_same_rows, configured, lose_first_attempts
 
 repeatable = settings(database=None, deadline=None, derandomize=True)
 ODD_TEXTS = [None, "", " \n", "It's <|endoftext|> J̌ ΟΔΟΣ İ 1234 ́a\xa0b\x1c語😀", "x" * 500]

@@ -34,7 +34,8 @@ def example(n: int) -> tuple[int, str]:
 @pytest.fixture(scope="module")
 def model(spark):
     docs = frame(spark, [*map(example, range(1500)), example(0), (2000, None), (None, "text")])
-    labels = [(n, n % 2) for n in range(1500)] + [(1, 0), (2, None), (None, 1), (2000, 0), (9999, 1)]
+    labels = [(n, n % 2) for n in range(1500)]
+    labels += [(1, 0), (2, None), (None, 1), (2000, 0), (9999, 1)]
     labels = with_clashes(frame(spark, labels, LABELS))
     return materialize(train_toxicity_model(with_clashes(docs), labels, Training(shard_rows=800)))
 
@@ -76,7 +77,8 @@ def test_odd_texts_get_a_score_and_a_long_one_is_read_to_its_end(spark, model):
 
 
 def test_reruns_on_a_bounded_sample_agree(spark):
-    rows, labels = [*map(example, range(400))], frame(spark, [(n, n % 2) for n in range(400)], LABELS)
+    rows = [*map(example, range(400))]
+    labels = frame(spark, [(n, n % 2) for n in range(400)], LABELS)
     first, second = (
         train_toxicity_model(frame(spark, own), labels, Training(max_rows=200, shard_rows=70))
         for own in (rows, rows[::-1])
