@@ -160,6 +160,35 @@ def cut_clips(places: DataFrame, store: Store, clip_secs: float, whole: str = "f
     return sliced.select(*places.columns, "status", "start_frame", "n_frames", "audio")
 
 
+def cut_ranges(ranges: DataFrame, store: Store) -> DataFrame:
+    """Those of the distinct ``ranges`` whose ``source_path`` is stored, each with its audio.
+
+    A range runs from ``start_secs`` up to ``end_secs`` or the file's end. Its path gives way to
+    ``status`` (unreadable, outside or ok) and, null unless ok, ``n_frames`` and ``audio``.
+    """
+
+    def read(row: dict, wav: WavFile | None) -> Iterator[dict]:
+        for span in row["spans"]:
+            if wav is None:
+                yield {**span, "status": "unreadable"}
+                continue
+            edges = (span[edge] * wav.sample_rate for edge in ("start_secs", "end_secs"))
+            first, stop = (int(min(max(edge, -1), wav.n_frames)) for edge in edges)
+            if not 0 <= first < stop:
+                yield {**span, "status": "outside"}
+                continue
+            clip = {"n_frames": stop - first, "audio": wav.audio(first, stop)}
+            yield {**span, "status": "ok", **clip}
+
+    def cut(group: Measured) -> DataFrame:
+        asked = _with_spans(store, group, "start_secs", ", ".join(name for name, _ in fields))
+        return _map_recordings(asked, read, columns, passed=["spans"]).drop("path")
+
+    fields = ranges.drop("source_path").dtypes
+    columns = f"{', '.join(map(' '.join, fields))}, status string, n_frames bigint, audio {AUDIO}"
+    return by_groups(measure(ranges), "source_path", cut)
+
+
 def _slice_spans(paired: DataFrame, clip_secs: float, whole: str) -> DataFrame:
     """Reduce the span that each place has joined, if any, to the place's own clip."""
     clip_frames = F.when(~F.expr(whole), audio.frames_in(clip_secs, F.col("audio.sample_rate")))

@@ -28,7 +28,12 @@ from sonolake.plans.catalog import (
     training_manifest,
     upload_listing,
 )
-from sonolake.plans.database import compact_tables, export_outputs_to_database, snapshot_metadata
+from sonolake.plans.database import (
+    compact_tables,
+    export_outputs_to_database,
+    publish_training_to_database,
+    snapshot_metadata,
+)
 from sonolake.plans.detections import (
     approx_label_coverage,
     approx_probability_quantiles,
@@ -55,8 +60,9 @@ from sonolake.plans.documents import (
     parse_score_documents,
     replace_iteration_outputs,
     score_document_audit,
+    tune_class_thresholds,
 )
-from sonolake.plans.extraction import clip_slices, extract_project_clips
+from sonolake.plans.extraction import clip_slices, extract_detection_clips, extract_project_clips
 from sonolake.plans.reports import (
     accuracy_history,
     confusion_counts,
@@ -81,6 +87,7 @@ from sonolake.plans.training import (
     train_spectrogram_network,
     train_then_score,
     training_loss_curve,
+    write_training_reports,
 )
 from sonolake.plans.training_data import (
     build_training_set,
@@ -113,6 +120,7 @@ __all__ = [
     "export_outputs_to_database",
     "export_training_clips",
     "external_upload_counts",
+    "extract_detection_clips",
     "extract_project_clips",
     "iteration_agreement",
     "iteration_classes",
@@ -130,6 +138,7 @@ __all__ = [
     "parse_score_documents",
     "publish_accuracy",
     "publish_training_errors",
+    "publish_training_to_database",
     "queue_trained_iterations",
     "recording_effort",
     "recording_headers",
@@ -156,6 +165,8 @@ __all__ = [
     "training_features",
     "training_loss_curve",
     "training_manifest",
+    "tune_class_thresholds",
     "unscored_recordings",
     "upload_listing",
+    "write_training_reports",
 ]

@@ -9,7 +9,7 @@ from sonolake.functions.numbers import array_sum
 from sonolake.lake import Data, Lake
 from sonolake.models import LINEAR
 from sonolake.models.linear import parse_models
-from sonolake.operators import catalog, detections, scoring
+from sonolake.operators import catalog, detections, evaluation, scoring, training_sets
 from sonolake.operators.iterations import RUN
 from sonolake.operators.scale import materialize
 from sonolake.plans import inputs
@@ -59,6 +59,22 @@ def score_document_audit(spark: SparkSession, data: Data = None) -> DataFrame:
     return audited.drop("path", "modified", "well_formed", "content")
 
 
+def tune_class_thresholds(spark: SparkSession, data: Data = None) -> DataFrame:
+    """Choose each class's detection threshold from a run's saved scores and people's labels.
+
+    Only windows with a certain label count. Returns the threshold of the greatest F1, with the
+    precision and recall that it gives.
+    """
+    lake = Lake.of(spark, data)
+    judged = evaluation.judge_scores(
+        parse_score_documents(spark, lake),
+        lake.read("labeled_clips"),
+        training_sets.label_classes(lake.read("model_labels")),
+        lake.settings.clip_secs,
+    )
+    return evaluation.best_thresholds(judged)
+
+
 def append_model_outputs(spark: SparkSession, data: Data = None) -> DataFrame:
     """Append the confident scores of all score documents to ``model_outputs``, all or nothing.
 

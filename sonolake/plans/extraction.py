@@ -1,4 +1,4 @@
-"""Cutting labelled clips out of the recordings."""
+"""Cutting labelled clips and detected events out of the recordings."""
 
 from __future__ import annotations
 
@@ -9,9 +9,9 @@ from sonolake.functions import audio, paths
 from sonolake.functions.numbers import is_finite
 from sonolake.functions.wav import encode_wav
 from sonolake.lake import Data, Lake
-from sonolake.operators import catalog
-from sonolake.operators.scale import materialize
-from sonolake.operators.segments import cut_clips
+from sonolake.operators import catalog, detections
+from sonolake.operators.scale import broadcast_if_small, full_waves, materialize
+from sonolake.operators.segments import cut_clips, cut_ranges
 from sonolake.plans import inputs
 from sonolake.runtime import concurrently
 from sonolake.sinks.files import write_files
@@ -80,6 +80,39 @@ def clip_slices(spark: SparkSession, data: Data = None) -> DataFrame:
     return lake.table("clip_slices").overwrite(slices).drop("audio")
 
 
+def extract_detection_clips(
+    spark: SparkSession, data: Data = None, *, iteration_id: int | None = None
+) -> DataFrame:
+    """Write every sound event of each project's latest finished run as a WAV file, for listening.
+
+    Files go to ``iterations/<id>/Detections/<label id>/<recording>-<start>.wav``, in the source's
+    own format. The outcome of every event, also of one that cannot be cut, replaces the run's rows
+    in ``detection_clips`` and is returned. A rerun writes the same files, and removes none.
+    """
+    lake = Lake.of(spark, data)
+    named = iteration_id is not None
+    runs = inputs.named_iterations(lake, [iteration_id]) if named else inputs.latest_finished(lake)
+    runs, key = broadcast_if_small(runs), ["iteration_id", "file_name", "label_id", "start_secs"]
+    outputs = lake.read("model_outputs").join(runs, "iteration_id", "left_semi")
+    events = materialize(
+        detections.merge_events(detections.distinct_detections(outputs))
+        .join(inputs.recordings(lake, runs), key[:2], "left")
+        .selectExpr(*key, "end_secs", "full_path AS source_path")
+    )
+    folder = F.expr("concat('iterations/', iteration_id, '/Detections/', label_id)")
+    name = paths.full_path(folder, paths.clip_file_name("file_name", "start_secs"))
+    files = (
+        cut_ranges(events, lake.store)
+        .repartition(full_waves(events, 1), *key)
+        .withColumn("target", F.when(F.col("status") == "ok", name))
+        .withColumns({"output_file": F.col("target"), "rms": audio.rms("audio")})
+        .withColumnRenamed("audio", "content")
+    )
+    written = write_files(files.drop("end_secs"), lake.output, encode_wav)
+    outcomes = events.join(written, key, "left").fillna({"status": "missing"})
+    return lake.replace_iterations("detection_clips", runs, outcomes)
+
+
 def clips_to_extract(lake: Lake, labeled_clips: DataFrame, chains: DataFrame) -> DataFrame:
     """The manifest of ``labeled_clips``, with where each is cut from and written to."""
     clips = catalog.clips_in_projects(

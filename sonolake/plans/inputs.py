@@ -12,7 +12,7 @@ from sonolake.lake import Lake
 from sonolake.models import classifier_of
 from sonolake.models.classifier import Classifier
 from sonolake.operators import catalog, training_sets
-from sonolake.operators.iterations import with_project
+from sonolake.operators.iterations import RUN, with_project
 from sonolake.operators.scale import Measured, measure
 from sonolake.sources import reports, saved_models
 from sonolake.sources.uploads import list_uploads
@@ -46,6 +46,16 @@ def named_iterations(lake: Lake, ids: Sequence[int]) -> DataFrame:
     return named.select("iteration_id", "project_id")
 
 
+def latest_finished(lake: Lake) -> DataFrame:
+    """The ``iteration_id`` of each ``project_id``'s last finished run; ties go to the greater."""
+    return (
+        all_iterations(lake)
+        .where(f"status = '{RUN.done}' AND project_id IS NOT NULL")
+        .groupBy("project_id")
+        .agg(F.expr("max_by(iteration_id, (updated, iteration_id)) AS iteration_id"))
+    )
+
+
 def classes(lake: Lake, chosen: DataFrame) -> Measured:
     """The distinct labels and classes of the ``chosen`` iterations, with their projects."""
     listed = training_sets.label_classes(lake.read("model_labels")).join(chosen, "iteration_id")

@@ -50,6 +50,8 @@ OUTPUT_TABLES = {
     "clip_files": "output_file string, source_path string, n_frames bigint, rms double",
     "clip_slices": f"""full_path string, offset_secs double, start_frame bigint, n_frames bigint,
         rms double, first_sample double, audio {AUDIO}""",
+    "detection_clips": """iteration_id bigint, file_name string, label_id bigint, start_secs double,
+        end_secs double, status string, output_file string, n_frames bigint, rms double""",
     "detection_totals": """iteration_id bigint, label_id bigint, n_rows bigint,
         n_detections bigint, max_probability float""",
     "dispatch_turns": f"{_CLAIM}, ended timestamp_ntz, status string, n_items bigint, error string",

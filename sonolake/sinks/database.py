@@ -205,11 +205,18 @@ class DatabaseTable:
             f"FROM {self._target} WITH NO DATA"
         )
         try:
-            self._write(numbered.rows.toDF(*slots, "row_no"), table)
+            self._write_staged(numbered.rows.toDF(*slots, "row_no"), table)
             yield _Staged(table, numbered.rows.drop("row_no"), numbered.n_rows)
         finally:
             self._execute(f"DROP TABLE {table}")
 
+    def _write_staged(self, rows: DataFrame, table: str) -> None:
+        """Derby refuses null text as Spark binds it, so there the table's name stands in for it."""
+        is_derby = self._database.options["url"].startswith("jdbc:derby:")
+        texts = [name for name, kind in rows.dtypes if kind == "string" and is_derby]
+        self._write(rows.fillna(table, texts), table)
+        self._execute(*(f"UPDATE {table} SET {c} = NULL WHERE {c} = '{table}'" for c in texts))
+
     def _write(self, rows: DataFrame, table: str, **options: str) -> None:
         options = {"batchsize": ROWS_PER_STATEMENT, **options, **self._database.jdbc_options}
         writer = rows.write.format("jdbc").mode("append").options(**options)

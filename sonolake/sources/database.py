@@ -15,7 +15,7 @@ from sonolake.runtime import is_single_process
 from sonolake.settings import CONF_PREFIX
 
 _READ_OPTIONS = {"fetchsize": "10000", "preferTimestampNTZ": "true"}
-# Without this, PostgreSQL's driver declares text as varchar, which an enum column refuses.
+# Without this, text is sent to PostgreSQL as varchar, which an enum column refuses.
 _POSTGRESQL_OPTIONS = {"stringtype": "unspecified"}
 
 # The tables that grow, and the columns in whose order they are split. No recording, run or label
@@ -81,7 +81,7 @@ class Database:
 
     @property
     def jdbc_options(self) -> dict[str, str]:
-        """``options``, over what the database's driver needs to write a status of an enum type."""
+        """``options``, over what this kind of database needs to take a status of an enum type."""
         is_postgresql = self.options["url"].startswith("jdbc:postgresql:")
         return {**(_POSTGRESQL_OPTIONS if is_postgresql else {}), **self.options}
 

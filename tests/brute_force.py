@@ -14,7 +14,7 @@ from typing import NamedTuple
 import numpy as np
 import pyarrow.parquet as pq
 
-from tests.support import fits_a_folder
+from tests.support import fits_a_folder, rows_of, run_sql
 
 EDGES = 700 * (np.exp(np.linspace(0, math.log(1 + 12_000 / 700), 98)) - 1)
 
@@ -294,6 +294,27 @@ class BruteForce:
         for output, (path, sound) in self.clip_files().items():
             yield output, path, len(sound.frames), rms(sound.frames)
 
+    def extract_detection_clips(self):
+        rows, latest = self.by_id("model_iterations"), {}
+        finished = ((rows[key].updated, key, owner) for key, owner in self.iterations("finished"))
+        for _, key, project in sorted(finished):
+            if project in self.by_id("projects"):
+                latest[project] = key
+        paths = {key: self.recordings("project", project) for project, key in latest.items()}
+        for *event, _, _ in rows_of(run_sql(self.folder, "detection_events")):
+            key, name, label, start, end = event
+            if key not in paths:
+                continue
+            if not (sound := self.sounds.get(path := paths[key].get(name))):
+                yield *event, "unreadable" if path in self.files else "missing", None, None, None
+                continue
+            frames = sound.frames[int(start * sound.rate) : max(int(end * sound.rate), 0)]
+            if int(start * sound.rate) < 0 or not len(frames):
+                yield *event, "outside", None, None, None
+                continue
+            file = f"iterations/{key}/Detections/{label}/{name}-{decimal(start + 0.0)}.wav"
+            yield *event, "ok", file, len(frames), rms(frames)
+
     def clip_slices(self):
         paths = defaultdict(set)
         for file in self.table("audio_files"):
