@@ -31,6 +31,14 @@ class Cell(NamedTuple):
     left: np.ndarray
     right: np.ndarray
 
+    def pairs(self, holds: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The pairs of different rows, once each, for which a left-by-right matrix is true."""
+        a, b = np.nonzero(holds)
+        a, b = self.left[a], self.right[b]
+        is_one_block = len(self.left) + len(self.right) > self.end - self.start
+        once = a < b if is_one_block else slice(None)
+        return a[once], b[once]
+
 
 def shared_postings(postings: DataFrame, buckets: DataFrame) -> DataFrame:
     """The ``postings`` whose ``bucket`` occurs more than once in ``buckets``.
@@ -95,6 +103,11 @@ def whole_cells(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple[pa.RecordBa
         yield _with_cells(pa.concat_batches(held))
 
 
+def partner_weights(a: np.ndarray, b: np.ndarray, weights: np.ndarray) -> np.ndarray:
+    """For each row of a cell, the total weight of the rows with which it forms a pair."""
+    return np.bincount(a, weights[b], len(weights)) + np.bincount(b, weights[a], len(weights))
+
+
 def _with_cells(batch: pa.RecordBatch) -> tuple[pa.RecordBatch, list[Cell]]:
     keys, sides = batch["cell"].to_numpy(), batch["side"].to_numpy()
     starts = np.flatnonzero(keys[1:] != keys[:-1]) + 1

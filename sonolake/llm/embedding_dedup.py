@@ -164,17 +164,13 @@ def _compare(threshold: float, batches: Batches) -> Batches:
     for rows, cells in blocking.whole_cells(batches):
         vectors, weights = Lists.from_arrow(rows["vector"]), rows["weight"].to_numpy()
         roots, n_near = np.arange(len(rows)), np.zeros(len(rows), np.int64)
-        for start, end, left, right in cells:
-            n = end - start
-            units = _unit_rows(vectors.part(start, end).values.reshape(n, -1))
-            a, b = np.nonzero(units[left] @ units[right].T >= threshold)
-            # Within one block every pair turns up twice, and every vector with itself.
-            once = a < b if len(left) + len(right) > n else slice(None)
-            a, b = left[a[once]], right[b[once]]
+        for cell in cells:
+            start, end = cell.start, cell.end
+            units = _unit_rows(vectors.part(start, end).values.reshape(end - start, -1))
+            a, b = cell.pairs(units[cell.left] @ units[cell.right].T >= threshold)
             if len(a):
-                own = weights[start:end]
-                n_near[start:end] = np.bincount(a, own[b], n) + np.bincount(b, own[a], n)
-                roots[start:end] = start + local_roots(a, b, n)
+                n_near[start:end] = blocking.partner_weights(a, b, weights[start:end])
+                roots[start:end] = start + local_roots(a, b, end - start)
         items, linked = rows["item"].to_numpy(), n_near > 0
         links = {"a": items[linked], "b": items[roots[linked]], "n_near": n_near[linked]}
         yield pa.record_batch(links)

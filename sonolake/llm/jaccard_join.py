@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from sonolake.llm.batches import portions
 from sonolake.llm.components import with_component
 from sonolake.llm.frames import fan_out, id_and_text, one_row_per, spare_name, without_ids
-from sonolake.llm.set_join import SIGNATURE, Similarity, signature_columns, similar_components
+from sonolake.llm.set_join import SIGNATURE, SetJoin, Similarity, signature_columns
 from sonolake.llm.words import Lists, shingles, spaced_words
 from sonolake.operators.scale import broadcast_if_small, materialize, measure
 from sonolake.runtime import Batches, map_batches
@@ -38,6 +38,7 @@ def jaccard_components(
     docs: DataFrame,
     similarity: Similarity = Similarity(),
     *,
+    count_links: bool = False,
     id_col: str = "doc_id",
     text_col: str = "text",
 ) -> DataFrame:
@@ -45,7 +46,9 @@ def jaccard_components(
 
     Words stand between ASCII white space, with A to Z in lower case. A text shorter than a shingle
     is one shingle. ``component_id`` is the smallest id that links lead to, and a pair just on the
-    threshold is linked. Shingles are compared by 64-bit hashes.
+    threshold is linked. Shingles are compared by 64-bit hashes. ``count_links`` adds
+    ``n_links``, the other documents linked directly, which is exact if no id is repeated. It costs
+    the square of a crowd of near copies, whereas components mostly cost just its size.
 
     A text that is null or has no word has no shingles and no links; one of any length is read
     whole. Rows that share an id count as one document with the links of all their texts. A row
@@ -61,9 +64,13 @@ def jaccard_components(
         return texts.join(broadcast_if_small(rows), F.expr("doc_id = item"))
 
     linkable = signatures.where("item IS NOT NULL AND size > 0")
-    components = similar_components(linkable, add_text, similarity, PREFIX_OVERLAP)
+    join = SetJoin(linkable, add_text, similarity, PREFIX_OVERLAP)
     sizes = signatures.selectExpr("item AS doc_id", "bigint(size) AS n_shingles")
-    return with_component(sizes, components, "doc_id", "component_id")
+    result = with_component(sizes, join.components(), "doc_id", "component_id")
+    if not count_links:
+        return result
+    counts = join.link_counts().groupBy("item").max("n_links").toDF("doc_id", "n_links")
+    return result.join(counts, "doc_id", "left").fillna({"n_links": 0})
 
 
 def drop_near_duplicates(

@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 from sonolake.llm.batches import portions
 from sonolake.llm.components import with_component
 from sonolake.llm.frames import fan_out, id_and_text
-from sonolake.llm.set_join import SIGNATURE, Similarity, signature_columns, similar_components
+from sonolake.llm.set_join import SIGNATURE, SetJoin, Similarity, signature_columns
 from sonolake.llm.words import Lists, Words, bounds_of, mix, ranges, shingles, spaced_words
 from sonolake.operators.scale import broadcast_if_small, materialize
 from sonolake.runtime import Batches, map_batches
@@ -115,7 +115,7 @@ def _repeated_paragraphs(
         paragraph = F.expr("string(substring(bytes, start + 1, stop - start))")
         return sources.join(wanted, DOCUMENT).withColumn("text", paragraph)
 
-    components = similar_components(signatures, add_text, similarity)
+    components = SetJoin(signatures, add_text, similarity).components()
     labelled = with_component(places, components, "item", "component")
     place = F.struct(*DOCUMENT, "start")
     ends = labelled.groupBy("component").agg(F.min(place).alias("low"), F.max(place).alias("high"))

@@ -11,7 +11,7 @@ is the same for both, and loses no link between sets that share keys:
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 from fractions import Fraction
 from functools import partial
@@ -26,7 +26,7 @@ from sonolake.llm.batches import portions
 from sonolake.llm.components import connected_components, local_roots, with_component
 from sonolake.llm.words import Lists, mix, shingle_sets
 from sonolake.operators.scale import materialize
-from sonolake.runtime import Batches
+from sonolake.runtime import Batches, no_rows
 
 SIGNATURE = "size int, fingerprint binary, keys array<bigint>"
 # A block holds about this many items, or fewer with this many shingles.
@@ -64,13 +64,8 @@ def signature_columns(sets: Lists, keys: Lists) -> dict[str, pa.Array]:
     }
 
 
-def similar_components(
-    signatures: DataFrame,
-    add_text: Callable[[DataFrame], DataFrame],
-    similarity: Similarity,
-    prefix_overlap: int | None = None,
-) -> DataFrame:
-    """``(item, component)`` for every item that is linked to a smaller one.
+class SetJoin:
+    """The candidates of one self-join, from which components or numbers of links are worked out.
 
     Args:
         signatures: Kept rows of ``item`` and the columns of ``SIGNATURE``, for sets not empty.
@@ -78,25 +73,52 @@ def similar_components(
         prefix_overlap: Given if the keys are prefixes under one order, in which similar sets share
             that many keys. Then their number and positions are filtered too, not only the sizes.
     """
-    sets = materialize(
-        signatures.groupBy("size", F.xxhash64("keys").alias("all_keys"), "fingerprint").agg(
-            F.min("item").alias("item"), F.count("*").alias("n_copies")
-        )
-    )
-    originals = sets.where("n_copies > 1").selectExpr("fingerprint", "item AS b")
-    copies = signatures.join(originals, "fingerprint").selectExpr("item AS a", "b")
-    postings = _postings(signatures, similarity, prefix_overlap)
-    above, below = similarity.ratio
-    needed = f"least({prefix_overlap or 1}, (size * {above}L + {below - 1}) DIV {below})"
-    members = _members(sets, postings, needed)
 
-    def verified(requests: DataFrame) -> DataFrame:
-        rows = add_text(requests).select("cell", "side", "item", "text")
-        return blocking.map_cells(rows, partial(_link_cells, similarity), "a long, b long")
+    def __init__(
+        self,
+        signatures: DataFrame,
+        add_text: Callable[[DataFrame], DataFrame],
+        similarity: Similarity,
+        prefix_overlap: int | None = None,
+    ) -> None:
+        self._signatures, self._add_text, self._similarity = signatures, add_text, similarity
+        self._sets = materialize(
+            signatures.groupBy("size", F.xxhash64("keys").alias("all_keys"), "fingerprint").agg(
+                F.min("item").alias("item"), F.count("*").alias("n_copies")
+            )
+        )
+        above, below = similarity.ratio
+        self._needed = f"least({prefix_overlap or 1}, (size * {above}L + {below - 1}) DIV {below})"
+        self._postings = _postings(signatures, similarity, prefix_overlap)
+        self._members = _members(self._sets, self._postings, self._needed)
+
+    def components(self) -> DataFrame:
+        """``(item, component)`` for every item that is linked to a smaller one."""
+        originals = self._sets.where("n_copies > 1").selectExpr("fingerprint", "item AS b")
+        copies = self._signatures.join(originals, "fingerprint").selectExpr("item AS a", "b")
+        guided = self._verify(_beside_pivots(self._members), _span_cells, "a long, b long")
+        known = connected_components(copies.union(guided))
+        rest = _between_components(self._members, self._postings, known, self._needed)
+        return connected_components(self._verify(rest, _span_cells, "a long, b long").union(known))
+
+    def link_counts(self) -> DataFrame:
+        """``(item, n_links)`` for each signature, whose items must all differ.
+
+        No link can be skipped for this, so the work on a crowd grows with its square.
+        """
+        apart = no_rows(self._sets.sparkSession, "item long, component long")
+        meetings = _between_components(self._members, self._postings, apart, self._needed)
+        weighted = meetings.join(self._sets.select("item", "n_copies"), "item")
+        counted = self._verify(weighted, _count_cells, "item long, n_near long")
+        near = counted.groupBy("item").agg(F.sum("n_near").alias("n_near"))
+        totals = self._sets.join(near, "item", "left").selectExpr(
+            "fingerprint", "n_copies - 1 + zeroifnull(n_near) AS n_links"
+        )
+        return self._signatures.join(totals, "fingerprint").select("item", "n_links")
 
-    known = connected_components(copies.union(verified(_beside_pivots(members))))
-    further = verified(_between_components(members, postings, known, needed))
-    return connected_components(further.union(known))
+    def _verify(self, requests: DataFrame, report: Callable, columns: str) -> DataFrame:
+        rows = self._add_text(requests).select(*requests.columns, "text")
+        return blocking.map_cells(rows, partial(report, self._similarity), columns)
 
 
 def _postings(signatures: DataFrame, similarity: Similarity, overlap: int | None) -> DataFrame:
@@ -191,25 +213,46 @@ def _load() -> Column:
     return F.greatest(F.col("size") / BLOCK_SHINGLES, F.lit(1 / BLOCK_ITEMS))
 
 
-def _link_cells(similarity: Similarity, batches: Batches) -> Batches:
-    """Compare the sides of each cell exactly, and give each item at most one link for it all."""
-    above, below = similarity.ratio
-    shingled = (
+def _span_cells(similarity: Similarity, batches: Batches) -> Batches:
+    """For each item of a cell at most one link, such that the components stay the same."""
+    for rows, cells in _shingled_cells(similarity, batches):
+        items, roots = rows["item"].to_numpy(), np.arange(len(rows))
+        for (start, end, *_), a, b in _similar_pairs(similarity, rows, cells):
+            roots[start:end] = start + local_roots(a, b, end - start)
+        linked = items != items[roots]
+        yield pa.record_batch({"a": items[linked], "b": items[roots[linked]]})
+
+
+def _count_cells(similarity: Similarity, batches: Batches) -> Batches:
+    """For each item of a cell, the copies of all its partners there."""
+    for rows, cells in _shingled_cells(similarity, batches):
+        copies, n_near = rows["n_copies"].to_numpy(), np.zeros(len(rows), np.int64)
+        for (start, end, *_), a, b in _similar_pairs(similarity, rows, cells):
+            n_near[start:end] = blocking.partner_weights(a, b, copies[start:end])
+        yield pa.record_batch({"item": rows["item"], "n_near": n_near})
+
+
+def _shingled_cells(
+    similarity: Similarity, batches: Batches
+) -> Iterator[tuple[pa.RecordBatch, list[blocking.Cell]]]:
+    return blocking.whole_cells(
         rows.drop_columns("text").append_column(
             "shingles", shingle_sets(rows["text"], similarity.shingle_words).to_arrow()
         )
         for rows in portions(batches)
     )
-    for rows, cells in blocking.whole_cells(shingled):
-        sets = Lists.from_arrow(rows["shingles"])
-        items, roots = rows["item"].to_numpy(), np.arange(len(rows))
-        for start, end, left, right in cells:
-            own = sets.part(start, end)
-            common, sizes = _overlaps(own, left, right), np.maximum(own.sizes, 1) * above
-            a, b = np.nonzero(common * (above + below) >= sizes[left, None] + sizes[right])
-            roots[start:end] = start + local_roots(left[a], right[b], end - start)
-        linked = items != items[roots]
-        yield pa.record_batch({"a": items[linked], "b": items[roots[linked]]})
+
+
+def _similar_pairs(
+    similarity: Similarity, rows: pa.RecordBatch, cells: list[blocking.Cell]
+) -> Iterator[tuple[blocking.Cell, np.ndarray, np.ndarray]]:
+    """Each cell with the pairs of its rows whose exact Jaccard index reaches the threshold."""
+    (above, below), sets = similarity.ratio, Lists.from_arrow(rows["shingles"])
+    for cell in cells:
+        own = sets.part(cell.start, cell.end)
+        common, sizes = _overlaps(own, cell.left, cell.right), np.maximum(own.sizes, 1) * above
+        is_similar = common * (above + below) >= sizes[cell.left, None] + sizes[cell.right]
+        yield cell, *cell.pairs(is_similar)
 
 
 def _overlaps(sets: Lists, left: np.ndarray, right: np.ndarray) -> np.ndarray:
