@@ -75,11 +75,11 @@ def train_toxicity_model(
     several labels is toxic if any is, and one with several texts is learned from the greatest.
     Without any example the model is empty.
     """
-    verdicts = labels.select(F.col(id_col).cast("long"), F.col(label_col).cast("double") > 0)
-    verdicts = verdicts.toDF("doc_id", "toxic").dropna().groupBy("doc_id").agg(F.max("toxic"))
+    judged = labels.select(F.col(id_col).cast("long"), F.col(label_col).cast("double") > 0)
+    judged = judged.toDF("doc_id", "toxic").dropna().groupBy("doc_id").agg(F.max("toxic"))
     # Thinned out first, so that little more than the sample itself meets in one task.
-    draw = F.pmod(F.xxhash64("doc_id"), F.lit(max(verdicts.count(), 1)))
-    sample = verdicts.toDF("doc_id", "toxic").where(draw < 2 * training.max_rows)
+    draw = F.pmod(F.xxhash64("doc_id"), F.lit(max(judged.count(), 1)))
+    sample = judged.toDF("doc_id", "toxic").where(draw < 2 * training.max_rows)
     sample = sample.orderBy(draw, "doc_id").limit(training.max_rows)
     texts = id_and_text(docs, id_col, text_col).join(F.broadcast(sample), "doc_id")
     examples, size = materialize_with_totals(
