@@ -9,7 +9,6 @@ from dataclasses import replace
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from sonolake.operators.scale import materialize
 from sonolake.runtime import shared_folder

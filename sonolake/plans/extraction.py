@@ -10,7 +10,7 @@ from sonolake.functions.numbers import is_finite
 from sonolake.functions.wav import encode_wav
 from sonolake.lake import Data, Lake
 from sonolake.operators import catalog, detections
-from sonolake.operators.scale import broadcast_if_small, full_waves, materialize
+from sonolake.operators.scale import broadcast_if_small, full_waves, look_up, materialize, measure
 from sonolake.operators.segments import cut_clips, cut_ranges
 from sonolake.plans import inputs
 from sonolake.runtime import concurrently
@@ -62,15 +62,10 @@ def clip_slices(spark: SparkSession, data: Data = None) -> DataFrame:
     recordings = lake.read("audio_files").select(
         F.col("name").alias("file_name"), paths.full_path("path", "name").alias("source_path")
     )
-    places = (
-        lake.read("labeled_clips")
-        .where(is_finite("offset_secs"))
-        .select("file_name", "offset_secs")
-        .distinct()
-        .join(recordings.where("source_path IS NOT NULL").distinct(), "file_name")
-        .drop("file_name")
-        .distinct()
-    )
+    recordings = measure(recordings.where("source_path IS NOT NULL").distinct())
+    clips = lake.read("labeled_clips").where(is_finite("offset_secs"))
+    places = look_up(clips.select("file_name", "offset_secs"), recordings, ["file_name"])
+    places = places.drop("file_name").distinct()
     slices = (
         cut_clips(places, lake.store, lake.settings.clip_secs)
         .where("status IN ('ok', 'bad_offset')")
