@@ -32,8 +32,8 @@ from sonolake.runtime import Batches, map_batches
 WINDOW_WORDS = np.array([5, 7, 11, 15, 21, 31, 43, 63, 89, 127, 181, 255])
 STRIDES = WINDOW_WORDS // 4
 MATCH = "doc_id long, item_id long, similarity double, start_word long, end_word long"
-# Small portions keep the running bit counts, 64 bytes a word, in the processor's cache.
-SCAN_BYTES = 1 << 18
+# The running bit counts take 64 bytes a word, and are kept for this many words at a time.
+SCAN_WORDS = 1 << 14
 
 
 @dataclass(frozen=True)
@@ -160,14 +160,16 @@ class _Items:
 
     def candidates(self, words: Lists) -> np.ndarray:
         """Sorted rows of a text, an item, and the word of the text at which the item may begin."""
-        hasher, found = WindowHasher(words.values), [np.empty((0, 3), np.int64)]
-        for width, stride, index, items, shifts in self._indexes:
-            counts = np.maximum((words.sizes - width) // stride + 1, 0)
-            texts = np.repeat(np.arange(len(words)), counts)
-            offsets = ranges(np.zeros_like(counts), counts) * stride
-            window, entry = index.near(hasher.fingerprints(words.bounds[texts] + offsets, width))
-            origins = offsets[window] - shifts[entry]
-            found.append(np.stack((texts[window], items[entry], origins), axis=1))
+        found = [np.empty((0, 3), np.int64)]
+        for first in range(0, len(words.values), SCAN_WORDS):
+            piece = words.values[first : first + SCAN_WORDS + WINDOW_WORDS[-1]]
+            hasher = WindowHasher(piece)
+            for width, stride, index, items, shifts in self._indexes:
+                texts, offsets = _windows(words, width, stride, first, first + SCAN_WORDS)
+                starts = words.bounds[texts] + offsets - first
+                window, entry = index.near(hasher.fingerprints(starts, width))
+                origins = offsets[window] - shifts[entry]
+                found.append(np.stack((texts[window], items[entry], origins), axis=1))
         return np.unique(np.concatenate(found), axis=0)
 
     def verify(self, text: np.ndarray, item: int, origin: int) -> tuple[float, int, int]:
@@ -184,8 +186,17 @@ class _Items:
         return weights[present].sum() / weights.sum(), start + hits[0], end
 
 
+def _windows(
+    words: Lists, width: int, stride: int, first: int, stop: int
+) -> tuple[np.ndarray, np.ndarray]:
+    """The text and offset of each window that begins between two places among all ``words``."""
+    starts, n_windows = words.bounds[:-1], np.maximum((words.sizes - width) // stride + 1, 0)
+    low, high = (np.clip((at - starts - 1) // stride + 1, 0, n_windows) for at in (first, stop))
+    return np.repeat(np.arange(len(words)), high - low), ranges(low, high - low) * stride
+
+
 def _scan(broadcast: Broadcast, batches: Batches) -> Batches:
-    for rows in portions(batches, SCAN_BYTES):
+    for rows in portions(batches):
         items: _Items = broadcast.value
         words = letter_words(rows["text"], digits=True).hashes()
         texts, best = shingles(words, items.matching.shingle_words), {}
