@@ -111,7 +111,7 @@ def iteration_classes(spark: SparkSession, data: Data = None) -> DataFrame:
 
 def upload_listing(spark: SparkSession, data: Data = None) -> DataFrame:
     """List the upload folders of the file store and mark the files that training takes."""
-    uploads = list_uploads(Lake.of(spark, data).stored_files(paths.UPLOADS_FOLDER))
+    uploads = list_uploads(Lake.of(spark, data).store.below(paths.UPLOADS_FOLDER))
     return uploads.select("path", "label_id", "file_name", "suffix", "size_bytes", "accepted")
 
 
