@@ -87,6 +87,7 @@ OUTPUT_TABLES = {
         train_loss double, test_loss double""",
     "training_split": _EXAMPLE_AUDIO,
     "undated_recordings": "file_name string",
+    "unfinished_runs": "iteration_id bigint, model_hash bigint, clip_secs double",
     "unknown_statuses": "id bigint, status string",
     "unusable_reports": "report_path string, iteration_id bigint, mistakes bigint, total bigint",
 }

@@ -85,11 +85,12 @@ def test_rows_that_were_deleted_can_be_published_again(spark, lake):
     assert_same_rows(lake.read("model_outputs").where(f"iteration_id = {RUNNABLE}"), detections)
 
 
-def test_a_stopped_run_keeps_its_groups_and_only_the_rest_is_scored(spark, made_up, tmp_path):
+@pytest.mark.parametrize("job", [plans.score_project_recordings, plans.resume_stopped_scoring])
+def test_a_stopped_run_keeps_its_groups_and_only_the_rest_is_scored(spark, made_up, tmp_path, job):
     lake = Lake(spark, made_up, settings=Settings(recordings_per_commit=12))
     data = brute_force(made_up)
     lake.table("model_iterations").update(new_status("running"), f"id = {RUNNABLE}")
-    with stopping_before_commit("block_scores", skipped=1):
+    with stopping_before_commit("block_scores", skipped=2):
         plans.score_project_recordings(spark, lake, iteration_id=RUNNABLE)
     done = {name for (name,) in rows_of(lake.read("block_scores").select("file_name"))}
     scores = [row for row in data.score_blocks() if row[0] == RUNNABLE]
@@ -98,7 +99,9 @@ def test_a_stopped_run_keeps_its_groups_and_only_the_rest_is_scored(spark, made_
     tables = odd_tables.build()
     tables["stored_files"] = [r for r in tables["stored_files"] if r[0].split("/")[-1] not in done]
     lake = Lake(spark, write_tables(tmp_path, tables), lake.output, settings=lake.settings)
-    plans.resume_stopped_scoring(spark, lake, iteration_id=RUNNABLE)
+    job(spark, lake, iteration_id=RUNNABLE)
+    status = [row for row in data.scoring_file_status() if row[0] == RUNNABLE]
+    assert_same_rows(lake.read("scoring_file_status").drop("error"), status)
     assert_same_rows(lake.read("block_scores").drop("model_hash"), scores, 1e-6)
     detections = [row for row in data.score_project_recordings() if row[0] == RUNNABLE]
     assert_same_rows(appended(lake), detections, 1e-6)
