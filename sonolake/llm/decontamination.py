@@ -17,6 +17,7 @@ from functools import partial, reduce
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -24,7 +25,7 @@ from pyspark.sql import functions as F
 from sonolake.llm.batches import portions
 from sonolake.llm.frames import fan_out, id_and_text, without_ids
 from sonolake.llm.simhash import HammingIndex, WindowHasher, variants_per_fingerprint
-from sonolake.llm.words import Lists, letter_words, ranges, shingles
+from sonolake.llm.words import Lists, bounds_of, letter_words, ranges, shingles
 from sonolake.operators.scale import materialize, materialize_with_totals
 from sonolake.runtime import Batches, map_batches
 
@@ -33,7 +34,7 @@ WINDOW_WORDS = np.array([5, 7, 11, 15, 21, 31, 43, 63, 89, 127, 181, 255])
 STRIDES = WINDOW_WORDS // 4
 MATCH = "doc_id long, item_id long, similarity double, start_word long, end_word long"
 # The running bit counts take 64 bytes a word, and are kept for this many words at a time.
-SCAN_WORDS = 1 << 14
+SCAN_WORDS = 1 << 16
 
 
 @dataclass(frozen=True)
@@ -148,7 +149,8 @@ class _Items:
             Lists.from_arrow(items[name].combine_chunks())
             for name in ("words", "shingles", "weights")
         )
-        self._lengths, self._indexes, hasher = words.sizes, [], WindowHasher(words.values)
+        self._lengths, self._all_shingles = words.sizes, pa.array(np.unique(self._shingles.values))
+        self._indexes, hasher = [], WindowHasher(words.values)
         classes = np.searchsorted(WINDOW_WORDS + STRIDES - 1, words.sizes, "right") - 1
         for kind in np.unique(classes):
             width, members = WINDOW_WORDS[kind], np.flatnonzero(classes == kind)
@@ -159,7 +161,7 @@ class _Items:
             self._indexes.append((width, STRIDES[kind], index, owners, shifts))
 
     def candidates(self, words: Lists) -> np.ndarray:
-        """Sorted rows of a text, an item, and the word of the text at which the item may begin."""
+        """Rows of a text, an item, and the word of the text at which the item may begin."""
         found = [np.empty((0, 3), np.int64)]
         for first in range(0, len(words.values), SCAN_WORDS):
             piece = words.values[first : first + SCAN_WORDS + WINDOW_WORDS[-1]]
@@ -170,13 +172,25 @@ class _Items:
                 window, entry = index.near(hasher.fingerprints(starts, width))
                 origins = offsets[window] - shifts[entry]
                 found.append(np.stack((texts[window], items[entry], origins), axis=1))
-        return np.unique(np.concatenate(found), axis=0)
-
-    def verify(self, text: np.ndarray, item: int, origin: int) -> tuple[float, int, int]:
-        """The similarity to the shingles of ``text`` near ``origin``, and the words that match."""
+        return np.concatenate(found)
+
+    def regions(self, texts: Lists, candidates: np.ndarray) -> np.ndarray:
+        """Sorted rows of a text, an item and the range of shingles to verify for a candidate.
+
+        Runs of one stop word resemble many items. They have no shingle of any, and go here at once.
+        """
+        text, item, origin = candidates.T
+        length = self._lengths[item]
+        edges = (origin - length // 4, origin + length + length // 4)
+        start, stop = (np.clip(edge, 0, texts.sizes[text]) for edge in edges)
+        known = bounds_of(np.asarray(pc.is_in(texts.values, self._all_shingles)))
+        has_any = known[texts.bounds[text] + stop] > known[texts.bounds[text] + start]
+        return np.unique(np.stack((text, item, start, stop), axis=1)[has_any], axis=0)
+
+    def verify(self, text: np.ndarray, item: int, start: int, stop: int) -> tuple[float, int, int]:
+        """The similarity to a range of the shingles of ``text``, and the words that match."""
         own, weights, length = self._shingles[item], self._weights[item], self._lengths[item]
-        start = max(origin - length // 4, 0)
-        region = text[start : origin + length + length // 4]
+        region = text[start:stop]
         at = np.minimum(own.searchsorted(region), len(own) - 1)
         hits = (own[at] == region).nonzero()[0]
         if not len(hits):
@@ -200,10 +214,10 @@ def _scan(broadcast: Broadcast, batches: Batches) -> Batches:
         items: _Items = broadcast.value
         words = letter_words(rows["text"], digits=True).hashes()
         texts, best = shingles(words, items.matching.shingle_words), {}
-        for text, item, origin in items.candidates(words).tolist():
+        for text, item, *region in items.regions(texts, items.candidates(words)).tolist():
             so_far = best.get((text, item), [0])[0]
             if so_far < 1:
-                match = items.verify(texts[text], item, origin)
+                match = items.verify(texts[text], item, *region)
                 if match[0] >= items.matching.threshold and match[0] > so_far:
                     best[text, item] = match
         if best:

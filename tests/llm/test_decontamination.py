@@ -11,6 +11,7 @@ import pytest
 
 from sonolake.llm import queries
 from sonolake.llm.decontamination import (
+    SCAN_WORDS,
     Matching,
     contamination_report,
     drop_contaminated,
@@ -55,6 +56,13 @@ def test_a_literal_copy_is_found_at_any_length_and_place_in_a_split_benchmark(sp
     assert_same_rows(find_leaks(frame(spark, docs), frame(spark, items, ITEMS), matching), expected)
 
 
+def test_an_item_is_found_where_a_long_text_is_cut_into_pieces(spark):
+    items, gap = [(n, prose(f"item {n}", 20)) for n in range(22)], SCAN_WORDS - 1
+    text = (" " + "word " * (gap - 20)).join(item for _, item in items)
+    leaks = find_leaks(frame(spark, [(1, text)]), frame(spark, items, ITEMS))
+    assert_same_rows(leaks, [(1, n, 1.0, n * gap, n * gap + 20) for n in range(22)])
+
+
 def test_edited_copies_get_their_exact_weighted_similarity(spark):
     prompt = words("prompt", 8)
     items = [[*prompt, *words(n, 25 + n % 40)] for n in range(200)]
