@@ -61,9 +61,10 @@ def test_the_block_length_is_a_parameter(spark, lake):
 
 
 def test_resampled_samples_are_delivered(spark, lake, made_up):
-    blocks = plans.resample_blocks(spark, lake, with_samples=True).where("block_ix = 0")
+    plans.resample_blocks(spark, lake)
+    blocks = lake.read("resampled_blocks").where("block_ix = 0")
     wanted = blocks.where("path IN ('/sea/stereo.wav', '/sea/model rate.wav')")
-    rows = rows_of(wanted.select("path", "samples"))
+    rows = rows_of(wanted.select("path", audio.floats("samples")))
     assert [len(samples) for _, samples in rows] == [96_000, 96_000]
     for path, samples in rows:
         block = brute_force(made_up).sounds[path].cut(0)
@@ -73,8 +74,9 @@ def test_resampled_samples_are_delivered(spark, lake, made_up):
 
 
 def test_whole_spectrograms_are_delivered(spark, lake, made_up):
-    bands = plans.mel_spectrograms(spark, lake, with_steps=True)
-    last = bands.where("path = '/sea/stereo.wav' AND block_ix = 2").select("band", "steps_db")
+    plans.mel_spectrograms(spark, lake)
+    last = lake.read("mel_spectrograms").where("path = '/sea/stereo.wav' AND block_ix = 2")
+    steps = np.reshape(last.select(audio.floats("spectrogram")).first()[0], (96, 184))
     block = brute_force(made_up).sounds["/sea/stereo.wav"].blocks()[2]
     expected = 10 * np.log10(mel_power(block.fixed, block.rate).T + 1e-12)
-    np.testing.assert_allclose([steps for _, steps in sorted(rows_of(last))], expected, atol=1e-4)
+    np.testing.assert_allclose(steps, expected, atol=1e-4)
