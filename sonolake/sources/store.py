@@ -3,9 +3,10 @@
 from __future__ import annotations
 
 import operator
+import os
 from collections.abc import Callable, Iterator
 from functools import partial, reduce
-from itertools import batched
+from itertools import batched, chain
 from typing import NamedTuple
 
 import pyarrow as pa
@@ -19,8 +20,9 @@ from sonolake.operators.scale import Measured, by_groups, full_waves
 from sonolake.runtime import Batches, literal_rows, map_batches
 from sonolake.storage import Storage
 
-# The most ranges of paths that are pushed into a scan.
-MAX_PATH_RANGES = 64
+# The most ranges of paths that are fetched, and the most that are pushed into a scan.
+MAX_FETCHED_RANGES = 4096
+MAX_PATH_RANGES = 16
 # Folders down to this depth are dealt out anew; each one below is listed by its parent's task.
 LISTING_LEVELS = 3
 PATHS_PER_TASK = 256
@@ -42,12 +44,13 @@ class RowStore(NamedTuple):
         return self.rows.where(F.col("path").startswith(folder))
 
     def at(self, wanted: Measured) -> DataFrame:
-        """Each of a few distinct ``wanted`` rows with the file at its ``path``, if there is one.
+        """Each distinct one of a few ``wanted`` rows with the file at its ``path``, if any.
 
         The rows go to the scan, which skips what lies outside their ranges of paths.
         """
         how = "inner" if len(wanted.rows.columns) > 1 else "left_semi"
-        return self.rows.where(in_ranges_of(wanted.rows)).join(wanted.for_join, "path", how)
+        near = self.rows.where(in_ranges_of(wanted.rows.coalesce(1)))
+        return near.join(wanted.for_join, "path", how)
 
 
 class FolderStore(NamedTuple):
@@ -72,8 +75,8 @@ class FolderStore(NamedTuple):
         return files.select(*entries.columns, content.alias("content"), "location")
 
     def at(self, wanted: Measured) -> DataFrame:
-        """Each of the ``wanted`` rows with the file at its ``path``, if any. Nothing is listed."""
-        rows = wanted.rows.where(~F.col("path").rlike(_ROUNDABOUT_PATH))
+        """Each distinct ``wanted`` row with the file at its ``path``, if any, without listing."""
+        rows = wanted.rows.where(~F.col("path").rlike(_ROUNDABOUT_PATH)).distinct()
         rows = rows.repartition(full_waves(rows, wanted.n_rows / PATHS_PER_TASK))
         schema = StructType(list(rows.schema)).add("size_bytes", "long")
         return self._located(map_batches(rows, partial(_add_sizes, self.root), schema))
@@ -90,14 +93,16 @@ def read_wanted(
     store: Store, wanted: Measured, path: str, reduce_files: Callable[[DataFrame], DataFrame]
 ) -> DataFrame:
     """``reduce_files`` of exactly those stored files that are the ``path`` of a ``wanted`` row."""
-    paths = wanted.reduced_to(wanted.rows.select(F.col(path).alias("path")).distinct())
+    paths = wanted.rows.select(F.col(path).alias("path"))
+    paths = wanted.reduced_to(paths if wanted.is_small else paths.distinct())
     return by_groups(paths, "path", lambda group: reduce_files(store.at(group)))
 
 
 def in_ranges_of(wanted: DataFrame) -> Column:
     """A condition that a scan can use and that the ``path`` of every ``wanted`` row meets.
 
-    It has a range for each folder or, if those are too many, for each run of folders.
+    Each folder, or each run of folders if they are very many, has a range of paths. Ranges are
+    joined but for the gaps nearest to the root, in which most other files lie.
     """
 
     def ends(rows: DataFrame, key: Column) -> DataFrame:
@@ -105,10 +110,14 @@ def in_ranges_of(wanted: DataFrame) -> Column:
 
     paths = wanted.where("path IS NOT NULL").selectExpr("path AS low", "path AS high")
     folders = ends(paths, folder_of("low"))
-    if len(ranges := folders.take(MAX_PATH_RANGES + 1)) > MAX_PATH_RANGES:
-        runs = folders.repartitionByRange(MAX_PATH_RANGES, "low")
-        ranges = ends(runs, F.spark_partition_id()).collect()
-    tests = (F.col("path").between(row.low, row.high) for row in ranges)
+    if len(found := folders.take(MAX_FETCHED_RANGES + 1)) > MAX_FETCHED_RANGES:
+        runs = folders.repartitionByRange(MAX_FETCHED_RANGES, "low")
+        found = ends(runs, F.spark_partition_id()).collect()
+    lows, highs = sorted(row.low for row in found), sorted(row.high for row in found)
+    gaps = [(high, low) for high, low in zip(highs, lows[1:], strict=False) if high < low]
+    gaps.sort(key=lambda gap: len(os.path.commonprefix(gap)))
+    edges = [*lows[:1], *chain.from_iterable(sorted(gaps[: MAX_PATH_RANGES - 1])), *highs[-1:]]
+    tests = (F.col("path").between(low, high) for low, high in batched(edges, 2))
     return reduce(operator.or_, tests, F.lit(False))
 
 

@@ -83,6 +83,7 @@ def test_rows_are_measured_even_if_spark_drops_the_event(spark, monkeypatch):
 
 
 def test_exactly_the_wanted_files_are_read_however_many_they_are(spark, monkeypatch):
+    monkeypatch.setattr(store, "MAX_FETCHED_RANGES", 8)
     monkeypatch.setattr(store, "MAX_PATH_RANGES", 3)
     files = spark.range(900).selectExpr("concat('/', id % 30, '/', id, '.wav') AS path")
     wanted, sizes = files.where("path LIKE '/%/%1%'"), []
@@ -97,8 +98,23 @@ def test_exactly_the_wanted_files_are_read_however_many_they_are(spark, monkeypa
     assert len(sizes) > 1 and sum(sizes) == wanted.count()
 
 
-@pytest.mark.parametrize("job", [plans.clip_slices, plans.score_project_recordings])
-def test_recordings_are_picked_in_the_scan_and_never_moved(spark, lake, capsys, monkeypatch, job):
+def test_a_scan_skips_the_widest_gaps_between_wanted_paths(spark, monkeypatch):
+    monkeypatch.setattr(store, "MAX_PATH_RANGES", 2)
+    wanted = ["/a/1/x", "/a/1/y/deep", "/a/1/z", "/a/3/x", "/c/1/x", "/c/3/x"]
+
+    def paths(*more: str | None):
+        return spark.range(1).select(F.explode(F.lit([*wanted, *more])).alias("path"))
+
+    files = paths("/0", "/a/2/x", "/b/2/x", "/d").where(store.in_ranges_of(paths(None)))
+    assert_same_rows(files, paths("/a/2/x"))
+
+
+@pytest.mark.parametrize(
+    ("job", "group_bytes"), [(plans.clip_slices, 1500), (plans.score_project_recordings, 300)]
+)
+def test_recordings_are_picked_in_the_scan_and_never_moved(
+    spark, lake, capsys, monkeypatch, job, group_bytes
+):
     map_recordings, seen = segments._map_recordings, []
 
     def note_plan(files, *args, **options):
@@ -106,7 +122,7 @@ def test_recordings_are_picked_in_the_scan_and_never_moved(spark, lake, capsys,
         return map_recordings(files, *args, **options)
 
     monkeypatch.setattr(segments, "_map_recordings", note_plan)
-    monkeypatch.setattr(scale, "MIN_GROUP_BYTES", 1500)
+    monkeypatch.setattr(scale, "MIN_GROUP_BYTES", group_bytes)
     with configured(spark, NOTHING_IS_SMALL):
         job(spark, lake)
     scans = [plan for plan in seen if "content:binary" in plan]
