@@ -18,7 +18,7 @@ from sonolake.runtime import ship_package
 
 # The rates of the values in a stack add up to about this, so that the arrays made of it stay in
 # the processor's cache.
-STACK_RATE = 8_000
+STACK_RATE = 4_000
 
 _FORMAT = ("sample_rate", "channels", "bits")
 
