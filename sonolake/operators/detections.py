@@ -39,9 +39,13 @@ def distinct_detections(outputs: DataFrame) -> DataFrame:
     )
 
 
-def mark_new(outputs: DataFrame, published: DataFrame) -> DataFrame:
-    """``outputs`` with ``is_new``, for just as many of some equal rows as ``published`` has."""
-    counts = measure(published.groupBy(outputs.columns).agg(F.count("*").alias("n_new")))
+def count_copies(published: DataFrame) -> Measured:
+    """The distinct rows that a job publishes, each with its number as ``n_new``."""
+    return measure(published.groupBy(published.columns).agg(F.count("*").alias("n_new")))
+
+
+def mark_new(outputs: DataFrame, counts: Measured) -> DataFrame:
+    """``outputs`` with ``is_new``, for as many of some equal rows as ``count_copies`` found."""
     others = outputs.join(counts.for_join, outputs.columns, "left_anti")
     equal = (
         outputs.join(counts.for_join, outputs.columns)

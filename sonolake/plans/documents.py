@@ -86,12 +86,13 @@ def append_model_outputs(spark: SparkSession, data: Data = None) -> DataFrame:
     documents = materialize(read_documents(inputs.iteration_files(lake)))
     outputs = scoring.to_outputs(flatten_scores(documents), lake.settings)
     receipts = scoring.receipts(documents.where("well_formed"), "content_hash", lake.settings)
-    concurrently(
+    counts, *_ = concurrently(
         spark,
+        lambda: detections.count_copies(outputs),
         lambda: _set_malformed_aside(lake, documents),
         lambda: lake.table("model_outputs").publish(outputs, receipts),
     )
-    return detections.mark_new(lake.read("model_outputs"), outputs)
+    return detections.mark_new(lake.read("model_outputs"), counts)
 
 
 def replace_iteration_outputs(
@@ -108,7 +109,7 @@ def replace_iteration_outputs(
     documents = materialize(documents.where("well_formed"))
     outputs = scoring.to_outputs(flatten_scores(documents), lake.settings)
     lake.replace_iterations("model_outputs", documents.select("iteration_id").distinct(), outputs)
-    return detections.mark_new(lake.read("model_outputs"), outputs)
+    return detections.mark_new(lake.read("model_outputs"), detections.count_copies(outputs))
 
 
 def _set_malformed_aside(lake: Lake, documents: DataFrame) -> None:

@@ -80,7 +80,7 @@ def stream_publish_scores(spark: SparkSession, data: Data = None) -> DataFrame:
     _follow_store(lake, "publish_scores", lambda files: files.where(is_score_document()), publish)
     standing = read_documents(inputs.iteration_files(lake)).where("well_formed")
     scores = flatten_scores(_latest_deliveries(standing, "path"))
-    published = scoring.to_outputs(scores, lake.settings)
+    published = detections.count_copies(scoring.to_outputs(scores, lake.settings))
     return detections.mark_new(lake.read("model_outputs"), published)
 
 
