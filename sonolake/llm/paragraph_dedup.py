@@ -6,8 +6,9 @@ The first paragraph of a component stays, and the others are cut from their docu
 
 A passage that was pasted into the middle of a paragraph, or that consists of short ones, makes no
 two paragraphs similar. So every run of a long paragraph's length also counts as a floating
-paragraph, with a single band: the least hash among its windows. As that hash stands for the whole
-window, a collision is its own exact check.
+paragraph, with a single band: the least hash among its windows. Neighbouring runs mostly have the
+same band and travel together as a *stretch*. Colliding stretches are verified word for word: as a
+whole where they are equal, and otherwise run by run.
 """
 
 from __future__ import annotations
@@ -25,15 +26,27 @@ from sonolake.llm.batches import portions
 from sonolake.llm.components import with_component
 from sonolake.llm.frames import fan_out, id_and_text
 from sonolake.llm.set_join import SIGNATURE, SetJoin, Similarity, signature_columns
-from sonolake.llm.words import Lists, Words, bounds_of, mix, ranges, shingles, spaced_words
-from sonolake.operators.scale import broadcast_if_small, materialize
+from sonolake.llm.words import (
+    Lists,
+    Words,
+    bounds_of,
+    mix,
+    ranges,
+    shingles,
+    spaced_words,
+    span_hashes,
+)
+from sonolake.operators.scale import broadcast_if_small, materialize, stage
 from sonolake.runtime import Batches, map_batches
 
 # A place is a range of UTF-8 bytes. The version tells apart different texts under one id.
 PLACE = "doc_id long, version int, start int, stop int"
 DOCUMENT = ["doc_id", "version"]
-# The share of a floating paragraph that one of its windows covers.
-WINDOW_SHARE = 0.72
+# A place with the hash of the words that stand there.
+PASSAGE = f"{PLACE}, wording long"
+# The share of a floating paragraph that one of its windows covers. It does not affect the result:
+# shorter windows make fewer stretches, but more of them collide in vain.
+WINDOW_SHARE = 0.5
 
 
 class Banding(NamedTuple):
@@ -70,19 +83,21 @@ def remove_repeated_passages(
 
     A paragraph is a line. One of ``min_words`` or more goes if it is similar, directly or through
     others, to one in a document of smaller id or earlier in its own. With ``floating``, any run of
-    ``min_words`` that a document of smaller id has word for word loses at least 72% of its words,
-    and a longer one all but a few at either end. ``removed`` lists the ranges of UTF-8 bytes that
-    were cut from ``text``. ``has_repeats`` also marks the document in which the passage stays.
+    ``min_words`` or more that a document of smaller id has word for word goes too, from its first
+    word to its last, and no shorter one does. ``removed`` lists the ranges of UTF-8 bytes that were
+    cut from ``text``. ``has_repeats`` also marks the document in which the passage stays.
 
     A null text counts as empty, and a text of any length is read whole. Repeated rows are one
     document and come out alike, and a row without an id is left as it is. Other columns are
     ignored, and an empty table gives an empty one.
     """
+    if min_words < 1:
+        raise ValueError(f"A passage needs a word at least, not {min_words}")
     texts = id_and_text(docs, id_col, text_col).withColumn("version", F.hash("text"))
     known = texts.where("doc_id IS NOT NULL")
     repeats = _repeated_paragraphs(known, similarity, min_words, recall)
     if floating:
-        repeats = repeats.unionByName(_repeated_windows(known, min_words))
+        repeats = repeats.unionByName(_repeated_runs(known, min_words))
     edited = texts.join(broadcast_if_small(_merged(repeats)), DOCUMENT, "left").selectExpr(
         "doc_id",
         "removed IS NOT NULL AS has_repeats",
@@ -124,13 +139,35 @@ def _repeated_paragraphs(
     )
 
 
-def _repeated_windows(texts: DataFrame, min_words: int) -> DataFrame:
-    """The places of the chosen windows that several documents have, with ``is_first``."""
-    # Choosing the windows twice costs less than keeping them.
-    windows = map_batches(fan_out(texts), partial(_choose_windows, min_words), f"{PLACE}, key long")
-    holders = windows.groupBy("key").agg(F.expr("min(doc_id) low"), F.expr("max(doc_id) high"))
-    shared = materialize(holders.where("low < high").drop("high"))
-    return windows.join(shared, "key").selectExpr(
+def _repeated_runs(texts: DataFrame, min_words: int) -> DataFrame:
+    """Places that cover just the runs that several documents have, with ``is_first``."""
+    # Making all stretches twice costs less than keeping them.
+    stretches = map_batches(fan_out(texts), partial(_band_runs, min_words), f"{PASSAGE}, band long")
+    shared = materialize(_holders(stretches, "band").where("low < high").select("band"))
+    colliding = stage(stretches.join(shared, "band", "semi"))
+    wordings = stage(_holders(colliding, "band", "wording"))
+    varied = materialize(wordings.groupBy("band").count().where("count > 1").select("band"))
+    # The later holders of a wording lose it whole, so only the first is compared run by run.
+    firsts = wordings.join(varied, "band", "semi").selectExpr("wording", "low AS doc_id")
+    doubtful = (
+        colliding.join(materialize(firsts), ["wording", "doc_id"], "semi")
+        .groupBy(*DOCUMENT)
+        .agg(F.flatten(F.collect_set(F.array("start", "stop"))).alias("edges"))
+    )
+    holding = texts.join(broadcast_if_small(doubtful), DOCUMENT)
+    runs = stage(map_batches(holding, partial(_single_runs, min_words), PASSAGE))
+    repeated_runs = _in_several(runs, materialize(_holders(runs, "wording").where("low < high")))
+    return _in_several(colliding, wordings.where("low < high")).union(repeated_runs)
+
+
+def _holders(passages: DataFrame, *keys: str) -> DataFrame:
+    """The ``low`` and ``high`` end of the ids that have each key."""
+    return passages.groupBy(*keys).agg(F.expr("min(doc_id) low"), F.expr("max(doc_id) high"))
+
+
+def _in_several(passages: DataFrame, holders: DataFrame) -> DataFrame:
+    """The places of the ``passages`` whose wording is among the ``holders``, with ``is_first``."""
+    return passages.join(holders, "wording").selectExpr(
         *DOCUMENT, "start", "stop", "doc_id = low AS is_first"
     )
 
@@ -159,7 +196,7 @@ def _sign(similarity: Similarity, banding: Banding, min_words: int, batches: Bat
         words = spaced_words(rows["text"])
         edges = np.union1d(words.origins, np.flatnonzero(words.data == ord("\n")) + 1)
         lines = Lists(words.hashes().values, np.searchsorted(words.starts, edges))
-        long = np.flatnonzero(lines.sizes >= max(min_words, 1))
+        long = np.flatnonzero(lines.sizes >= min_words)
         sizes = lines.sizes[long]
         paragraphs = Lists(lines.values[ranges(lines.bounds[long], sizes)], bounds_of(sizes))
         sets = shingles(paragraphs, similarity.shingle_words).as_sets()
@@ -180,8 +217,8 @@ def _band_keys(sets: Lists, banding: Banding) -> Lists:
     return Lists(keys.ravel(), np.arange(len(sets) + 1) * banding.bands)
 
 
-def _choose_windows(min_words: int, batches: Batches) -> Batches:
-    """The window of least hash in every run of ``min_words``; neighbouring runs mostly agree."""
+def _band_runs(min_words: int, batches: Batches) -> Batches:
+    """The stretches of runs of ``min_words`` that have the same window of least hash."""
     width = math.ceil(min_words * WINDOW_SHARE)
     choices = min_words - width + 1
     for rows in portions(batches):
@@ -195,12 +232,31 @@ def _choose_windows(min_words: int, batches: Batches) -> Batches:
             least, covered = np.minimum(least[:-step], least[step:]), covered + step
         runs = ranges(windows.bounds[:-1], np.maximum(hashes.sizes - min_words + 1, 0))
         chosen = least[runs].astype(np.uint32).astype(np.int64)
-        chosen = chosen[np.diff(chosen, prepend=-1) > 0]
-        owners = np.searchsorted(windows.bounds, chosen, "right") - 1
-        first_words = chosen - windows.bounds[owners] + hashes.bounds[owners]
-        ends = words.ends[first_words + width - 1]
-        places = _places(rows, words, words.starts[first_words], ends + (words.data[ends] == 0x20))
-        yield pa.record_batch(places | {"key": windows.values[chosen].view(np.int64)})
+        heads = np.flatnonzero(np.diff(chosen, prepend=-1))
+        owners = np.searchsorted(windows.bounds, runs[heads], "right") - 1
+        firsts = runs[heads] - windows.bounds[owners] + hashes.bounds[owners]
+        ends = firsts + np.diff(heads, append=len(runs)) + min_words - 1
+        bands = windows.values[chosen[heads]].view(np.int64)
+        yield pa.record_batch(_passages(rows, words, hashes, firsts, ends) | {"band": bands})
+
+
+def _single_runs(min_words: int, batches: Batches) -> Batches:
+    """Every run of ``min_words`` in the stretches whose starts and stops a row has as ``edges``."""
+    for rows in portions(batches):
+        words, edges = spaced_words(rows["text"]), Lists.from_arrow(rows["edges"])
+        at_words = np.searchsorted(words.starts, edges.values + words.origins[edges.owners])
+        since, upto = at_words.reshape(-1, 2).T
+        firsts = ranges(since, upto - since - min_words + 1)
+        yield pa.record_batch(_passages(rows, words, words.hashes(), firsts, firsts + min_words))
+
+
+def _passages(
+    rows: pa.RecordBatch, words: Words, hashes: Lists, firsts: np.ndarray, ends: np.ndarray
+) -> dict:
+    """The columns of ``PASSAGE`` for ranges of words, each with the space that may follow it."""
+    stops = words.ends[ends - 1]
+    places = _places(rows, words, words.starts[firsts], stops + (words.data[stops] == 0x20))
+    return places | {"wording": span_hashes(hashes.values, firsts, ends).view(np.int64)}
 
 
 def _places(rows: pa.RecordBatch, words: Words, starts: np.ndarray, stops: np.ndarray) -> dict:

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import random
+from collections import defaultdict
 from itertools import combinations
 
 import pytest
@@ -56,13 +57,13 @@ def test_bands_find_pairs_on_the_threshold_as_often_as_they_are_tuned_to(spark):
 
 def test_a_passage_is_found_anywhere_in_a_paragraph_and_odd_rows_stay(spark):
     def host(key: int, passage: str) -> tuple:
-        return key, f"{prose(key, 60 + key % 17)} {passage} {prose(-key, 70)}"
+        return key, f"{prose(key, 60 + key % 17)} ({key} {passage} {key}) {prose(-key, 70)}"
 
     passages = [prose(f"passage {n}", 50).replace(" a", "\na") for n in range(40)]
     firsts = [host(100 + n, passage) for n, passage in enumerate(passages)]
     laters = [host(200 + n, passage) for n, passage in enumerate(passages)]
     laters[0] = (200, f"{prose('long', 50_000)} {passages[0]}")
-    clean = [host(n, prose("too short", 35)) for n in (1, 2)] + [(3, None), (4, ""), (5, "\n\n")]
+    clean = [host(n, prose("too short", 49)) for n in (1, 2)] + [(3, None), (4, ""), (5, "\n\n")]
     clean += [(6, prose(6, 80))] * 2 + [(None, firsts[0][1])]
     found = rows_of(remove_repeated_passages(frame(spark, clean + firsts + laters)))
 
@@ -71,12 +72,43 @@ def test_a_passage_is_found_anywhere_in_a_paragraph_and_odd_rows_stay(spark):
     cleaned = sorted(row for row in found if (row[0] or 0) >= 200)
     for passage, (_, text), (_, _, n_bytes, (cut,), left) in zip(passages, laters, cleaned):
         gone = text.encode()[cut["start"] : cut["stop"]].decode()
-        assert gone.strip() in passage and len(gone.split()) >= 36
+        assert gone.strip() == passage
         assert left == text.replace(gone, "") and n_bytes == len(gone.encode())
 
 
+@pytest.mark.parametrize("settings", [{}, support.NOTHING_IS_SMALL], ids=["small", "large"])
+def test_just_the_words_of_runs_that_came_before_go(spark, settings):
+    draw, length = random.Random(1), 12
+    pools = [[f"é{pool}-{n}" for n in range(60)] for pool in range(8)] + [["ha"] * 60]
+
+    def tokens(row: int) -> list[str]:
+        own = [f"own{row}-{n}" for n in range(60)]
+        pieces = [draw.choice(pools)[draw.randrange(45) :][: draw.randrange(8, 22)] for _ in "abc"]
+        return sum(draw.sample([own, *pieces, pieces[0]], 5), [])
+
+    docs = [(draw.randrange(70), tokens(row)) for row in range(90)]
+    docs += docs[:5]
+    holders = defaultdict(set)
+    for key, words in docs:
+        for n in range(len(words) - length + 1):
+            holders[tuple(words[n : n + length])].add(key)
+    expected = []
+    for key, words in docs:
+        others = [holders[tuple(words[n : n + length])] - {key} for n in range(len(words))]
+        late = [n for n, keys in enumerate(others) if min(keys, default=key) < key]
+        gone = {n + step for n in late for step in range(length)}
+        expected.append((key, any(others), [w for n, w in enumerate(words) if n not in gone]))
+
+    with configured(spark, settings):
+        rows = frame(spark, [(key, " ".join(words)) for key, words in docs])
+        found = remove_repeated_passages(rows, min_words=length).collect()
+    assert sorted((r.doc_id, r.has_repeats, r.text.split()) for r in found) == sorted(expected)
+
+
 def test_an_empty_table_gives_an_empty_one(spark):
     assert remove_repeated_passages(frame(spark, [])).collect() == []
+    with pytest.raises(ValueError, match="a word at least"):
+        remove_repeated_passages(frame(spark, []), min_words=0)
 
 
 def test_the_query_cuts_into_every_run_of_fifty_words_that_came_before(spark, corpus):
