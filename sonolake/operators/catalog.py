@@ -68,10 +68,13 @@ def with_name(
 def clips_in_projects(
     labeled_clips: DataFrame, chains: DataFrame, sound_labels: DataFrame, annotators: DataFrame
 ) -> DataFrame:
-    """One row per clip with a known label and annotator, and chain of its recording."""
+    """One row per clip with a known label and annotator, and chain of its recording.
+
+    One recording may have any share of the clips.
+    """
     clips = with_name(labeled_clips, sound_labels, "label_id", "label", "inner")
     clips = with_name(clips, annotators, "user_id", "user_name", "inner")
-    return clips.join(chains, "file_name")
+    return look_up(clips, measure(chains), ["file_name"])
 
 
 def dropped_clips(

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from sonolake import plans
 from sonolake.cli import JOBS
-from sonolake.operators import ordered, scale, segments
+from sonolake.operators import catalog, ordered, scale, segments
 from sonolake.plans import training_data
 from sonolake.runtime import shared_folder
 from sonolake.sinks.tables import Table
@@ -47,6 +47,7 @@ def test_empty_tables_give_no_rows(spark, empty_tables, job):
 @pytest.mark.parametrize(
     "job",
     [
+        "clip_manifest",
         "extract_project_clips",
         "evaluate_saved_models",
         "resume_stopped_scoring",
@@ -161,6 +162,19 @@ def test_the_clips_of_one_hot_stretch_spread_over_the_tasks(spark, lake):
     assert per_task.total() == 20_000 and max(per_task.values()) < 5000
 
 
+def test_the_clips_of_one_hot_recording_find_their_project_in_many_tasks(spark):
+    clips = spark.range(20_000).selectExpr(
+        "string(id DIV 20000) AS file_name", "id AS offset_secs", "0L AS label_id", "0L AS user_id"
+    )
+    chains = spark.range(3).selectExpr("string(id) AS file_name", "id AS project_id")
+    named = F.broadcast(spark.range(1).selectExpr("id", "'a name' AS name"))
+    unmerged = {"spark.sql.adaptive.coalescePartitions.enabled": "false"}
+    with configured(spark, NOTHING_IS_SMALL | unmerged):
+        found = catalog.clips_in_projects(clips, chains, named, named)
+        per_task = Counter(rows_of(found.select(F.spark_partition_id())))
+    assert per_task.total() == 20_000 and max(per_task.values()) < 10_000
+
+
 @pytest.fixture(scope="module")
 def intervals() -> pa.Table:
     random = np.random.default_rng(6)
@@ -205,7 +219,9 @@ def test_listings_never_read_content(spark, lake, capsys, job):
     assert not re.search(r"ReadSchema: .*content", plan_of(job(spark, lake), capsys))
 
 
-def test_filters_reach_the_scan(spark, lake, capsys):
+def test_filters_reach_the_scan(spark, lake, capsys, monkeypatch):
+    # Measured rows are kept, which would hide their scan from the plan.
+    monkeypatch.setattr(catalog, "measure", lambda rows: scale.measure(rows)._replace(rows=rows))
     assert "EqualTo(name,Orvane's Deep)" in plan_of(plans.clip_manifest(spark, lake), capsys)
     for job in (plans.parse_error_reports, plans.parse_score_documents, plans.load_saved_models):
         plan = plan_of(job(spark, lake), capsys)
