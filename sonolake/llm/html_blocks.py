@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import re
 from collections import Counter
+from collections.abc import Container
 from enum import Enum
 from html.parser import HTMLParser
 from typing import NamedTuple
@@ -32,6 +33,11 @@ FURNITURE_WORDS = frozenset(
 ARTICLE_NAME = re.compile(r"article|(article|entry|post|story)[-_]?(body|content|text)")
 # A class such as ``has-sidebar`` or ``tag-cookies`` describes an element and is not what it is.
 DESCRIPTIVE_NAME = re.compile(r"(has|with|without|no|is|tag|category)[-_]|.*[-_]with[-_]")
+# Around a title, one such as ``content-sidebar-wrap`` or ``comments-open`` may name just a layout.
+LAYOUT_NAME = re.compile(
+    r"(.*[-_])?(comments|footer|header|menu|nav|navbar|sidebar)[-_]+"
+    r"(closed|content|fixed|layout|left|open|push|right|sticky|wrap|wrapper)"
+)
 HIDING_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
 
 
@@ -53,33 +59,49 @@ class Block(NamedTuple):
     link_density: float
 
 
+class Page(NamedTuple):
+    """The blocks of a page in their order.
+
+    Attributes:
+        containers: The blocks of each element that has several.
+        around_titles: The numbers of the elements that were taken for furniture yet hold a title.
+    """
+
+    blocks: list[Block]
+    containers: list[range]
+    around_titles: set[int]
+
+
 class _Open(NamedTuple):
     tag: str
     block_tag: str
     region: Region
     first_block: int
+    number: int
 
 
-def split_blocks(html: str) -> tuple[list[Block], list[range]]:
-    """The blocks of a page in their order, and the blocks of each element that has several.
+def split_blocks(html: str, frames: Container[int] = ()) -> Page:
+    """Split a page. The elements numbered in ``frames`` are no furniture for naming a layout.
 
     Broken markup is read as far as it can be.
     """
-    splitter = _Splitter()
+    splitter = _Splitter(frames)
     # The parser may reject a marked section, which to browsers is a comment, and a number of
     # thousands of digits, which is no character.
     splitter.feed(re.sub("&#[0-9]{99,}", "&#xFFFD", html.replace("<![", "<!_[")))
     splitter.close()
     splitter.end_block()
-    return splitter.blocks, splitter.containers
+    return Page(splitter.blocks, splitter.containers, splitter.around_titles)
 
 
 class _Splitter(HTMLParser):
-    def __init__(self) -> None:
+    def __init__(self, frames: Container[int]) -> None:
         super().__init__(convert_charrefs=True)
         self.blocks: list[Block] = []
         self.containers: list[range] = []
-        self._stack = [_Open("", "", Region.UNMARKED, 0)]
+        self.around_titles: set[int] = set()
+        self._frames, self._number = frames, 0
+        self._stack = [_Open("", "", Region.UNMARKED, 0, 0)]
         self._n_open: Counter[str] = Counter()
         self._pieces: list[str] = []
         self._around: _Open | None = None
@@ -101,15 +123,21 @@ class _Splitter(HTMLParser):
         if tag not in VOID_TAGS:
             parent = self._stack[-1]
             block_tag = tag if tag in BLOCK_TAGS or tag in UNREAD_TAGS else parent.block_tag
-            region = _region(tag, dict(attrs), parent.region)
-            self._stack.append(_Open(tag, block_tag, region, len(self.blocks)))
+            self._number += 1
+            region = _region(tag, dict(attrs), parent.region, self._number in self._frames)
+            self._stack.append(_Open(tag, block_tag, region, len(self.blocks), self._number))
             self._n_open[tag] += 1
+        if tag == "h1":
+            for element in reversed(self._stack):
+                if element.region is not Region.FURNITURE or element.number in self.around_titles:
+                    break
+                self.around_titles.add(element.number)
 
     def handle_endtag(self, tag: str) -> None:
         if tag in BLOCK_TAGS:
             self.end_block()
         while self._n_open[tag]:
-            closed, _, _, first_block = self._stack.pop()
+            closed, _, _, first_block, _ = self._stack.pop()
             if closed in BLOCK_TAGS and len(self.blocks) > first_block + 1:
                 self.containers.append(range(first_block, len(self.blocks)))
             self._n_open[closed] -= 1
@@ -128,13 +156,13 @@ class _Splitter(HTMLParser):
 
     def end_block(self) -> None:
         if self._around and (words := "".join(self._pieces).split()):
-            text, (_, tag, region, _) = " ".join(words), self._around
+            text, (_, tag, region, *_) = " ".join(words), self._around
             density = self._link_chars / (len(text) - len(words) + 1)
             self.blocks.append(Block(text, tag, region, density))
         self._pieces, self._around, self._link_chars, self._after_break = [], None, 0, False
 
 
-def _region(tag: str, attrs: dict[str, str | None], parent: Region) -> Region:
+def _region(tag: str, attrs: dict[str, str | None], parent: Region, is_frame: bool) -> Region:
     """What an element is part of, going by its own marks and its parent's."""
     if parent is Region.UNREAD or tag in UNREAD_TAGS:
         return Region.UNREAD
@@ -147,6 +175,8 @@ def _region(tag: str, attrs: dict[str, str | None], parent: Region) -> Region:
     marks = " ".join(filter(None, map(attrs.get, ("role", "class", "id", "itemprop"))))
     names = re.sub("(?<=[a-z])(?=[A-Z])", "-", marks).lower().split() if marks else []
     names = [name for name in names if not DESCRIPTIVE_NAME.match(name)]
+    if is_frame:
+        names = [name for name in names if not LAYOUT_NAME.fullmatch(name)]
     furniture = {word for name in names for word in re.split("[-_]+", name)} & FURNITURE_WORDS
     if tag in FURNITURE_TAGS:
         furniture.add(tag)

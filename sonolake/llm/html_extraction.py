@@ -19,7 +19,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 
 from sonolake.llm.batches import with_text_columns
-from sonolake.llm.html_blocks import Block, Region, split_blocks
+from sonolake.llm.html_blocks import Block, Page, Region, split_blocks
 
 # The commonest words of English, German, French and Spanish.
 STOP_WORDS = frozenset(
@@ -81,8 +81,15 @@ def extract_main_text(
 
 
 def main_text(html: str, rules: BlockRules = BlockRules()) -> str:
-    """The main text of one page."""
-    blocks, containers = split_blocks(html)
+    """The main text of one page. If it has none, furniture around a title gets a second look."""
+    page = split_blocks(html)
+    if (text := _good_text(page, rules)) or not page.around_titles:
+        return text
+    return _good_text(split_blocks(html, page.around_titles), rules)
+
+
+def _good_text(page: Page, rules: BlockRules) -> str:
+    blocks, containers, _ = page
     if not (article := _marked_article(blocks)):
         labels = _with_a_good_block(blocks, [_label(block, rules) for block in blocks])
         article = _titled_article(blocks, labels, containers)

@@ -58,6 +58,20 @@ def test_marked_furniture_goes_however_well_it_reads(furniture, wrapper):
     assert main_text(page).split("\n") == ["Title", LONG, LONG, "End."]
 
 
+@pytest.mark.parametrize(
+    "wrapper",
+    [
+        "<div class='content-sidebar-wrap'><article>{}</article>{}</div>",
+        "<div class='page header-fixed'><div id='navPush'><div>{}</div>{}</div></div>",
+        "<article class='post comments-open'>{}{}</article>",
+    ],
+)
+def test_a_frame_that_is_named_for_its_layout_keeps_its_article(wrapper):
+    beside = f"<div class='sidebar-left'><p>{OTHER}</div><div id='comments'><h1>3</h1>{OTHER}</div>"
+    page = LINKS + wrapper.format(f"<h1>Title</h1><p>{LONG}</p>", beside)
+    assert main_text(page).split("\n") == ["Title", LONG]
+
+
 @pytest.mark.parametrize(
     ("page", "text"),
     [
@@ -69,6 +83,8 @@ def test_marked_furniture_goes_however_well_it_reads(furniture, wrapper):
         (f"<div>{LONG}</div><article><a href='/next'>Next story</a></article>", LONG),
         (f"<title>Title</title>{LINKS}<p>{MIDDLE}</p>{LINKS}", MIDDLE),
         (LINKS, ""),
+        (f"<div class='cookie-notice'><h1>Cookies</h1><p>{OTHER}</p></div>", ""),
+        (f"<aside class='sidebar-left'><h1>About</h1><p>{OTHER}</p></aside>", ""),
     ],
 )
 def test_small_pages(page, text):
