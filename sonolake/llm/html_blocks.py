@@ -51,12 +51,16 @@ class Region(Enum):
 
 
 class Block(NamedTuple):
-    """Text with single spaces, the element around it, and the share of it that is links."""
+    """Text with single spaces, the element around it, and the share of it that is links.
+
+    ``articles`` numbers the outermost and the innermost ``article`` element around it; 0 is none.
+    """
 
     text: str
     tag: str
     region: Region
     link_density: float
+    articles: tuple[int, int]
 
 
 class Page(NamedTuple):
@@ -78,6 +82,7 @@ class _Open(NamedTuple):
     region: Region
     first_block: int
     number: int
+    articles: tuple[int, int]
 
 
 def split_blocks(html: str, frames: Container[int] = ()) -> Page:
@@ -101,7 +106,7 @@ class _Splitter(HTMLParser):
         self.containers: list[range] = []
         self.around_titles: set[int] = set()
         self._frames, self._number = frames, 0
-        self._stack = [_Open("", "", Region.UNMARKED, 0, 0)]
+        self._stack = [_Open("", "", Region.UNMARKED, 0, 0, (0, 0))]
         self._n_open: Counter[str] = Counter()
         self._pieces: list[str] = []
         self._around: _Open | None = None
@@ -123,9 +128,12 @@ class _Splitter(HTMLParser):
         if tag not in VOID_TAGS:
             parent = self._stack[-1]
             block_tag = tag if tag in BLOCK_TAGS or tag in UNREAD_TAGS else parent.block_tag
-            self._number += 1
-            region = _region(tag, dict(attrs), parent.region, self._number in self._frames)
-            self._stack.append(_Open(tag, block_tag, region, len(self.blocks), self._number))
+            number = self._number = self._number + 1
+            region = _region(tag, dict(attrs), parent.region, number in self._frames)
+            articles = parent.articles
+            if tag == "article":
+                articles = (articles[0] or number, number)
+            self._stack.append(_Open(tag, block_tag, region, len(self.blocks), number, articles))
             self._n_open[tag] += 1
         if tag == "h1":
             for element in reversed(self._stack):
@@ -137,7 +145,7 @@ class _Splitter(HTMLParser):
         if tag in BLOCK_TAGS:
             self.end_block()
         while self._n_open[tag]:
-            closed, _, _, first_block, _ = self._stack.pop()
+            closed, _, _, first_block, *_ = self._stack.pop()
             if closed in BLOCK_TAGS and len(self.blocks) > first_block + 1:
                 self.containers.append(range(first_block, len(self.blocks)))
             self._n_open[closed] -= 1
@@ -156,9 +164,9 @@ class _Splitter(HTMLParser):
 
     def end_block(self) -> None:
         if self._around and (words := "".join(self._pieces).split()):
-            text, (_, tag, region, *_) = " ".join(words), self._around
+            text, (_, tag, region, *_, articles) = " ".join(words), self._around
             density = self._link_chars / (len(text) - len(words) + 1)
-            self.blocks.append(Block(text, tag, region, density))
+            self.blocks.append(Block(text, tag, region, density, articles))
         self._pieces, self._around, self._link_chars, self._after_break = [], None, 0, False
 
 

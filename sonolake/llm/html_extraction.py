@@ -4,11 +4,12 @@ The first pass looks at each block alone: its link density, length and share of
 good or bad, or leave it open. The second gives each open block the label of its nearest decided
 neighbours. Markup is heeded where a page has it: what is marked as a menu, advert, comment or the
 like is bad however well it reads. If one element plainly holds the article, what lies outside is
-bad too, and its edges count as good neighbours.
+bad too, and its edges count as good neighbours. The text ends where a heading opens the comments.
 """
 
 from __future__ import annotations
 
+import re
 from collections.abc import Iterable
 from dataclasses import dataclass
 from enum import Enum
@@ -32,6 +33,14 @@ STOP_WORDS = frozenset(
 HEADINGS = frozenset(f"h{level}" for level in range(1, 7))
 # An element with less of a page's prose than this is not taken for its article.
 ARTICLE_SHARE = 0.2
+# The headings that open readers' comments, in the same four languages.
+DISCUSSION_HEADING = re.compile(
+    r"(\d+ |one |readers?'? |user )?"
+    r"(comments?|replies|kommentare?|commentaires?|comentarios?)( ?\(\d+\))?:?"
+    r"|(\d+|one) (responses?|thoughts?|comments?|repl(y|ies))( (on|to) [\"“].*)?"
+    r"|leave a (comment|reply)",
+    re.IGNORECASE,
+)
 
 
 @dataclass(frozen=True)
@@ -90,7 +99,7 @@ def main_text(html: str, rules: BlockRules = BlockRules()) -> str:
 
 def _good_text(page: Page, rules: BlockRules) -> str:
     blocks, containers, _ = page
-    if not (article := _marked_article(blocks)):
+    if not (article := _without_side_articles(_marked_article(blocks), rules)):
         labels = _with_a_good_block(blocks, [_label(block, rules) for block in blocks])
         article = _titled_article(blocks, labels, containers)
     if article:
@@ -98,7 +107,8 @@ def _good_text(page: Page, rules: BlockRules) -> str:
         blocks, labels = article, _settle(article, labels, edge=Label.GOOD)
     else:
         labels = _settle(blocks, labels, edge=Label.BAD)
-    return "\n".join(b.text for b, label in zip(blocks, labels, strict=True) if label is Label.GOOD)
+    story = range(_story_end(blocks, labels, rules))
+    return "\n".join(blocks[n].text for n in story if labels[n] is Label.GOOD)
 
 
 def _extract(rules: BlockRules, pages: pa.Array) -> list[pa.Array]:
@@ -122,6 +132,47 @@ def _marked_article(blocks: list[Block]) -> list[Block]:
     return [b for b in before if b.tag == "h1" and b.region is Region.UNMARKED][-1:] + inside
 
 
+def _without_side_articles(blocks: list[Block], rules: BlockRules) -> list[Block]:
+    """Drop the teasers and comments that are ``article`` elements beside or in the titled one.
+
+    Those inside it stay if it has little prose of its own, for then they are its body.
+    """
+    titled = {block.articles for block in blocks if block.tag == "h1" and not block.link_density}
+    if len(titled) != 1:
+        return blocks
+    ((outer, inner),) = titled
+    own = _prose_chars(b for b in blocks if b.articles[1] == inner and b.tag not in HEADINGS)
+    if not inner or not own:
+        return blocks
+    if own < rules.long_chars:
+        return [block for block in blocks if block.articles[0] in (0, outer)]
+    return [block for block in blocks if block.articles[1] in (0, inner)]
+
+
+def _story_end(blocks: list[Block], labels: list[Label], rules: BlockRules) -> int:
+    """The number of the heading that opens the readers' comments, or else of all blocks.
+
+    Such a heading comes after some prose, and no further section of its rank comes after it.
+    """
+    prose = (
+        n
+        for n, block in enumerate(blocks)
+        if labels[n] is Label.GOOD and block.tag not in HEADINGS
+        if len(block.text) >= rules.short_chars
+    )
+    end, later_sections = len(blocks), set()
+    for n in range(end - 1, next(prose, end), -1):
+        text, tag, region, link_density, _ = blocks[n]
+        if tag not in HEADINGS or link_density or region not in (Region.UNMARKED, Region.ARTICLE):
+            continue
+        if DISCUSSION_HEADING.fullmatch(text):
+            if all(tag < later for later in later_sections):
+                end = n
+        elif labels[n] is Label.GOOD:
+            later_sections.add(tag)
+    return end
+
+
 def _titled_article(
     blocks: list[Block], labels: list[Label], containers: list[range]
 ) -> list[Block]:

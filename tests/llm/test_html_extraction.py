@@ -72,6 +72,44 @@ def test_a_frame_that_is_named_for_its_layout_keeps_its_article(wrapper):
     assert main_text(page).split("\n") == ["Title", LONG]
 
 
+@pytest.mark.parametrize(
+    "layout",
+    [
+        "<article>{story}<section><article>{other}</article></section></article>",
+        "<article>{other}</article><article>{story}</article><article>{other}</article>",
+        "<article>{story}" + "<article><h4>Ann</h4>{other}</article>" * 20 + "</article>",
+        "<article>{story}<h2>3 Comments</h2>{other}<h2>Leave a Reply</h2>{other}</article>",
+        "<article>{story}<section><h3>Kommentare (2)</h3>{other}{other}</section></article>",
+        "<div>{story}<div><h2>Reader comments</h2></div><div>{other}{other}</div></div>",
+        "{story}<h3>12 responses to “Title”</h3>{other}",
+    ],
+)
+def test_comments_and_teasers_go_without_a_class_that_names_them(layout):
+    page = LINKS + layout.format(story=f"<h1>Title</h1><p>{LONG}</p>", other=f"<p>{OTHER}</p>")
+    assert main_text(page + LINKS).split("\n") == ["Title", LONG]
+
+
+@pytest.mark.parametrize(
+    ("page", "blocks"),
+    [
+        (f"<article><h1>Title</h1><article><p>{LONG}</p></article></article>", ["Title", LONG]),
+        ("<article><h1>Live</h1>" + f"<article>{LONG}</article>" * 2, ["Live", LONG, LONG]),
+        (
+            f"<article><h1>Title</h1><p>{MIDDLE}</p><article><p>{LONG}<p>{LONG}</article>",
+            ["Title", MIDDLE, LONG, LONG],
+        ),
+        (
+            f"<article><h1>Syntax</h1>{LONG}<h2>Comments</h2>{MIDDLE}<h2>Loops</h2>{LONG}",
+            ["Syntax", LONG, "Comments", MIDDLE, "Loops", LONG],
+        ),
+        (f"<article><h1>Comments</h1><p>{LONG}", ["Comments", LONG]),
+        (f"<article><h1>Title</h1><h4>2 comments</h4><p>{LONG}", ["Title", "2 comments", LONG]),
+    ],
+)
+def test_parts_of_the_story_are_not_taken_for_comments(page, blocks):
+    assert main_text(page).split("\n") == blocks
+
+
 @pytest.mark.parametrize(
     ("page", "text"),
     [
