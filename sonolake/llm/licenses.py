@@ -4,7 +4,8 @@ A multinomial logistic regression on the words and word pairs of licence wording
 paragraph a licence family, ``unknown`` (the wording of a licence, but of no known one) or ``none``.
 It learns from notices put together from ``license_notices``, damaged and set into the corpus's own
 prose, and from that prose alone. Held-out examples calibrate its temperature and the prior of
-``unknown``. A family then stands only if the paragraph also contains one of its templates.
+``unknown``. A family then stands only if the paragraph also contains one of its templates. What
+is left without that family's wording is classified again, since a notice may offer several licences.
 
 Features, scores and comparisons are all SQL expressions, and the regression is fitted by MLlib.
 """
@@ -13,7 +14,7 @@ from __future__ import annotations
 
 import re
 from dataclasses import dataclass
-from functools import cache
+from functools import cache, reduce
 from itertools import chain, pairwise
 
 from pyspark.ml.classification import LogisticRegression
@@ -24,9 +25,9 @@ from pyspark.sql import functions as F
 
 from sonolake.llm import license_notices as notices
 from sonolake.llm.frames import constant_table, fan_out, id_and_text, text_of
-from sonolake.operators.scale import materialize
+from sonolake.operators.scale import materialize, materialize_with_totals
 
-NONE, UNKNOWN = "none", "unknown"
+NONE, UNKNOWN, PROPRIETARY = "none", "unknown", "proprietary"
 CLASSES = (NONE, UNKNOWN, *dict.fromkeys([*notices.NAMES, *notices.CLAUSES]))
 # Each notice is learned as it is and in this many damaged forms, of which the last is held out.
 VARIANTS = 3
@@ -87,7 +88,8 @@ def find_license_notices(
     Paragraphs are lines, counted from 0; one whose likeliest class is ``none`` gives no row.
     ``predicted`` is the likeliest class. It is also the ``family`` if it has ``min_probability``
     and the paragraph holds ``min_template_share`` of the n-grams of one of its templates.
-    Otherwise the family is ``unknown``.
+    Otherwise the family is ``unknown``. A paragraph gives a further row for each other family that
+    stands in the rest of its wording, but for ``proprietary``: a licence reserves rights as well.
 
     A null or empty text has no notices, and one of any length is read whole. A tie goes to the
     earlier of ``CLASSES``. Repeated rows give their notices once, and a null id is passed on. Other
@@ -98,20 +100,28 @@ def find_license_notices(
     paragraphs = fan_out(id_and_text(docs, id_col, text_col)).select("doc_id", lines)
     paragraphs = paragraphs.withColumn("version", F.hash("text"))
     # A paragraph without any n-gram of the vocabulary has no licence wording and drops out here.
-    scored = _classify(_known_grams(paragraphs, place, _gram_table(spark)), model)
+    rest = _known_grams(paragraphs, place, _gram_table(spark)).withColumn("unread", F.col("grams"))
+    rows = ({"gram": _vocabulary()[gram], "weights": row} for gram, row in model.weights.items())
+    weights = constant_table(spark, rows, "gram int, weights array<double>")
     rows = ({"predicted": name, "templates": own} for name, own in _templates().items())
     templates = constant_table(spark, rows, "predicted string, templates array<array<int>>")
-    compared = scored.join(F.broadcast(templates), "predicted", "left").selectExpr(
-        "doc_id",
-        "paragraph",
-        "predicted",
-        "probability",
-        f"zeroifnull({_TEMPLATE_SHARE}) AS template_share",
-    )
     is_sure = F.col("probability") >= min_probability
     is_confirmed = F.col("template_share") >= min_template_share
     family = F.when(is_sure & is_confirmed, F.col("predicted")).otherwise(UNKNOWN)
-    return compared.where(F.col("predicted") != NONE).withColumn("family", family)
+    is_notice, goes_on = F.col("predicted") != NONE, f"family != '{UNKNOWN}' AND template_share > 0"
+    readings = []
+    while True:
+        judged = _compare(_classify(rest, weights, model.intercepts), templates)
+        found, totals = materialize_with_totals(
+            judged.withColumn("family", family).where(is_notice), open=f"count_if({goes_on})"
+        )
+        readings.append(found)
+        if not totals["open"]:
+            return reduce(DataFrame.unionByName, readings).select(
+                "doc_id", "paragraph", "predicted", "probability", "template_share", "family"
+            )
+        rest = found.where(goes_on).select(*rest.columns)
+        is_notice = F.expr(goes_on) & (F.col("family") != PROPRIETARY)
 
 
 def license_report(docs: DataFrame, found: DataFrame, *, id_col: str = "doc_id") -> DataFrame:
@@ -219,13 +229,11 @@ def _known_grams(paragraphs: DataFrame, key: list[str], gram_table: DataFrame) -
     )
 
 
-def _classify(paragraphs: DataFrame, model: LicenseModel) -> DataFrame:
-    """Distinct ``paragraphs`` with the class ``predicted`` from their grams and its probability."""
-    rows = ({"gram": _vocabulary()[gram], "weights": row} for gram, row in model.weights.items())
-    weights = constant_table(paragraphs.sparkSession, rows, "gram int, weights array<double>")
-    logits = ", ".join(f"sum(weights[{k}]) + {b}D" for k, b in enumerate(model.intercepts))
+def _classify(paragraphs: DataFrame, weights: DataFrame, intercepts: list[float]) -> DataFrame:
+    """Distinct ``paragraphs`` with the class ``predicted`` from their ``unread`` grams."""
+    logits = ", ".join(f"sum(weights[{k}]) + {b}D" for k, b in enumerate(intercepts))
     return (
-        paragraphs.withColumn("gram", F.explode("grams"))
+        paragraphs.withColumn("gram", F.explode("unread"))
         .join(F.broadcast(weights), "gram")
         .groupBy(*paragraphs.columns)
         .agg(F.expr(f"array({logits}) AS logits"))
@@ -238,6 +246,20 @@ def _classify(paragraphs: DataFrame, model: LicenseModel) -> DataFrame:
     )
 
 
+def _compare(classified: DataFrame, templates: DataFrame) -> DataFrame:
+    """Add the ``template_share`` of the predicted family, whose grams are then no longer unread.
+
+    A template counts only if some of it was unread, so one name does not confirm two families.
+    """
+    return (
+        classified.join(F.broadcast(templates), "predicted", "left")
+        .withColumn("templates", F.expr("filter(templates, t -> arrays_overlap(t, unread))"))
+        .withColumn("template_share", F.expr(f"zeroifnull({_TEMPLATE_SHARE})"))
+        .withColumn("unread", F.array_except("unread", F.flatten("templates")))
+        .drop("templates")
+    )
+
+
 def _prose(docs: DataFrame, text_col: str, limit: int, gram_table: DataFrame) -> DataFrame:
     """Up to ``limit`` paragraphs as ``text`` that hold no more than half of any template."""
     texts = docs.select(text_of(text_col).alias("text"))
