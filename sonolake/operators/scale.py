@@ -103,8 +103,15 @@ def broadcast_if_small(rows: DataFrame) -> DataFrame:
     return measure(rows).for_join
 
 
-def look_up(rows: DataFrame, table: Measured, on: Sequence[str], how: str = "inner") -> DataFrame:
-    """Join rows at an ``offset_secs``, of which one key may hold any share, to a smaller table.
+def look_up(
+    rows: DataFrame,
+    table: Measured,
+    on: Sequence[str],
+    how: str = "inner",
+    *,
+    offset: str = "offset_secs",
+) -> DataFrame:
+    """Join rows at an ``offset``, of which one key may hold any share, to a smaller table.
 
     A table too large to broadcast is copied a few times, and each offset meets one of the copies.
     That also leaves Spark free to split the hot key further, which it would not do where the next
@@ -112,7 +119,7 @@ def look_up(rows: DataFrame, table: Measured, on: Sequence[str], how: str = "inn
     """
     if table.is_small:
         return rows.join(table.for_join, list(on), how)
-    salted = rows.withColumn("salt", F.expr(f"pmod(hash(offset_secs), {SALTS})"))
+    salted = rows.withColumn("salt", F.pmod(F.hash(offset), F.lit(SALTS)))
     copies = table.rows.withColumn("salt", F.expr(f"explode(sequence(0, {SALTS - 1}))"))
     return salted.join(copies.hint("merge"), [*on, "salt"], how).drop("salt")
 

@@ -89,11 +89,10 @@ def extract_detection_clips(
     runs = inputs.named_iterations(lake, [iteration_id]) if named else inputs.latest_finished(lake)
     runs, key = broadcast_if_small(runs), ["iteration_id", "file_name", "label_id", "start_secs"]
     outputs = lake.read("model_outputs").join(runs, "iteration_id", "left_semi")
-    events = materialize(
-        detections.merge_events(detections.distinct_detections(outputs))
-        .join(inputs.recordings(lake, runs), key[:2], "left")
-        .selectExpr(*key, "end_secs", "full_path AS source_path")
-    )
+    recordings = measure(inputs.recordings(lake, runs).select(*key[:2], "full_path"))
+    events = detections.merge_events(detections.distinct_detections(outputs))
+    events = look_up(events, recordings, key[:2], "left", offset="start_secs")
+    events = materialize(events.selectExpr(*key, "end_secs", "full_path AS source_path"))
     folder = F.expr("concat('iterations/', iteration_id, '/Detections/', label_id)")
     name = paths.full_path(folder, paths.clip_file_name("file_name", "start_secs"))
     files = (
