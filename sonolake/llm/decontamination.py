@@ -12,6 +12,7 @@ is stored at all its shifts, so one window of a literal copy always has distance
 from __future__ import annotations
 
 import math
+from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import partial, reduce
 
@@ -23,7 +24,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from sonolake.llm.batches import portions
-from sonolake.llm.frames import fan_out, id_and_text, without_ids
+from sonolake.llm.frames import fan_out, id_and_text, running_totals, without_ids
 from sonolake.llm.simhash import HammingIndex, WindowHasher, variants_per_fingerprint
 from sonolake.llm.words import Lists, bounds_of, letter_words, ranges, shingles
 from sonolake.operators.scale import materialize, materialize_with_totals
@@ -47,8 +48,8 @@ class Matching:
             weighs ``log(1 + items / items that have it)``, so a common prompt counts for little.
         radius: The most bits in which a candidate's fingerprint differs. One changed word in
             twenty changes about six. A radius of 7 makes the index eight times smaller.
-        max_index_entries: The bound on one index. A larger benchmark is split into parts, and the
-            documents are read once for each.
+        max_index_entries: The bound on one index, which a single item may exceed. A larger
+            benchmark is split into parts, and the documents are read once for each.
     """
 
     shingle_words: int = 5
@@ -77,12 +78,8 @@ def find_leaks(
     items give repeated matches, and a null id is passed on. Other columns are ignored, and if
     either table is empty so is the result.
     """
-    items, n_words = _weighted_items(id_and_text(benchmark, item_id_col, item_text_col), matching)
-    # An item has fewer shifts than words.
-    n_entries = n_words * variants_per_fingerprint(matching.radius)
-    n_parts = max(math.ceil(n_entries / matching.max_index_entries), 1)
+    parts = _benchmark_parts(id_and_text(benchmark, item_id_col, item_text_col), matching)
     texts, context = fan_out(id_and_text(docs, id_col, text_col)), docs.sparkSession.sparkContext
-    parts = (items.where(F.pmod(F.xxhash64("row"), F.lit(n_parts)) == n) for n in range(n_parts))
     scans = (partial(_scan, context.broadcast(_Items(p.toArrow(), matching))) for p in parts)
     return reduce(DataFrame.union, (map_batches(texts, scan, MATCH) for scan in scans))
 
@@ -113,15 +110,24 @@ def drop_contaminated(docs: DataFrame, leaks: DataFrame, *, id_col: str = "doc_i
     return without_ids(docs, leaks.select("doc_id"), id_col)
 
 
+def _benchmark_parts(texts: DataFrame, matching: Matching) -> list[DataFrame]:
+    """The items in parts that each fill an index, by length, so that a part needs few windows."""
+    items, n_shifts = _weighted_items(texts, matching)
+    capacity = max(matching.max_index_entries // variants_per_fingerprint(matching.radius), 1)
+    items = materialize(running_totals(items, [F.size("words"), "row"], stop=F.col("n_shifts")))
+    n_parts = max(math.ceil(n_shifts / capacity), 1)
+    return [items.where(f"(stop - 1) DIV {capacity} = {n}") for n in range(n_parts)]
+
+
 def _weighted_items(texts: DataFrame, matching: Matching) -> tuple[DataFrame, int]:
-    """The items with their ``words`` and sorted ``shingles`` with ``weights``, and their words."""
-    columns = "item_id long, words array<bigint>, shingles array<bigint>"
+    """The items with their ``words`` and sorted ``shingles`` with ``weights``, and their shifts."""
+    columns = "item_id long, words array<bigint>, shingles array<bigint>, n_shifts long"
     hashed = map_batches(texts, partial(_hash_items, matching.shingle_words), columns)
     hashed = hashed.where(F.size("words") >= int(WINDOW_WORDS[0]))
     items, size = materialize_with_totals(
         hashed.withColumn("row", F.monotonically_increasing_id()),
         n="count(*)",
-        words="zeroifnull(sum(size(words)))",
+        shifts="zeroifnull(sum(n_shifts))",
     )
     pieces = items.select("row", F.posexplode("shingles").alias("position", "shingle"))
     weight = F.struct("position", F.log1p(size["n"] / F.col("count")).alias("weight"))
@@ -130,14 +136,25 @@ def _weighted_items(texts: DataFrame, matching: Matching) -> tuple[DataFrame, in
         .groupBy("row")
         .agg(F.sort_array(F.collect_list(weight))["weight"].alias("weights"))
     )
-    return materialize(items.join(weights, "row")), size["words"]
+    return items.join(weights, "row"), size["shifts"]
 
 
 def _hash_items(shingle_words: int, batches: Batches) -> Batches:
     for rows in portions(batches):
         words = letter_words(rows["text"], digits=True).hashes()
-        columns = [words.to_arrow(), shingles(words, shingle_words).as_sets().to_arrow()]
-        yield pa.record_batch([rows["doc_id"], *columns], ["item_id", "words", "shingles"])
+        yield pa.record_batch(
+            {
+                "item_id": rows["doc_id"],
+                "words": words.to_arrow(),
+                "shingles": shingles(words, shingle_words).as_sets().to_arrow(),
+                "n_shifts": words.sizes - WINDOW_WORDS[_length_classes(words)] + 1,
+            }
+        )
+
+
+def _length_classes(items: Lists) -> np.ndarray:
+    """For each item, the longest of the windows of which one always lies within a copy."""
+    return np.searchsorted(WINDOW_WORDS + STRIDES - 1, items.sizes, "right") - 1
 
 
 class _Items:
@@ -150,8 +167,11 @@ class _Items:
             for name in ("words", "shingles", "weights")
         )
         self._lengths, self._all_shingles = words.sizes, pa.array(np.unique(self._shingles.values))
+        # A leak needs this many shingles even if each weighed as much as its item's heaviest.
+        heaviest = np.maximum.reduceat(self._weights.values, self._weights.bounds[:-1])
+        self._needed = np.maximum(matching.threshold * self._weights.sums() // heaviest, 1)
         self._indexes, hasher = [], WindowHasher(words.values)
-        classes = np.searchsorted(WINDOW_WORDS + STRIDES - 1, words.sizes, "right") - 1
+        classes = _length_classes(words)
         for kind in np.unique(classes):
             width, members = WINDOW_WORDS[kind], np.flatnonzero(classes == kind)
             n_shifts = words.sizes[members] - width + 1
@@ -160,32 +180,32 @@ class _Items:
             shifts = starts - words.bounds[owners]
             self._indexes.append((width, STRIDES[kind], index, owners, shifts))
 
-    def candidates(self, words: Lists) -> np.ndarray:
-        """Rows of a text, an item, and the word of the text at which the item may begin."""
-        found = [np.empty((0, 3), np.int64)]
+    def candidates(self, words: Lists) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
+        """Bounded lots of a text, an item, and the word of the text at which the item may begin."""
         for first in range(0, len(words.values), SCAN_WORDS):
             piece = words.values[first : first + SCAN_WORDS + WINDOW_WORDS[-1]]
             hasher = WindowHasher(piece)
             for width, stride, index, items, shifts in self._indexes:
                 texts, offsets = _windows(words, width, stride, first, first + SCAN_WORDS)
                 starts = words.bounds[texts] + offsets - first
-                window, entry = index.near(hasher.fingerprints(starts, width))
-                origins = offsets[window] - shifts[entry]
-                found.append(np.stack((texts[window], items[entry], origins), axis=1))
-        return np.concatenate(found)
+                for window, entry in index.near(hasher.fingerprints(starts, width)):
+                    yield texts[window], items[entry], offsets[window] - shifts[entry]
 
-    def regions(self, texts: Lists, candidates: np.ndarray) -> np.ndarray:
-        """Sorted rows of a text, an item and the range of shingles to verify for a candidate.
+    def regions(self, words: Lists, texts: Lists) -> Iterator[list[int]]:
+        """A text, an item and the range of the text's shingles to verify for each candidate.
 
-        Runs of one stop word resemble many items. They have no shingle of any, and go here at once.
+        Windows rich in stop words resemble many items. They go here at once, for having too few of
+        the benchmark's shingles to reach the threshold.
         """
-        text, item, origin = candidates.T
-        length = self._lengths[item]
-        edges = (origin - length // 4, origin + length + length // 4)
-        start, stop = (np.clip(edge, 0, texts.sizes[text]) for edge in edges)
         known = bounds_of(np.asarray(pc.is_in(texts.values, self._all_shingles)))
-        has_any = known[texts.bounds[text] + stop] > known[texts.bounds[text] + start]
-        return np.unique(np.stack((text, item, start, stop), axis=1)[has_any], axis=0)
+        for text, item, origin in self.candidates(words):
+            length = self._lengths[item]
+            edges = (origin - length // 4, origin + length + length // 4)
+            start, stop = (np.clip(edge, 0, texts.sizes[text]) for edge in edges)
+            n_known = known[texts.bounds[text] + stop] - known[texts.bounds[text] + start]
+            if (has_enough := n_known >= self._needed[item]).any():
+                found = np.stack((text, item, start, stop), axis=1)[has_enough]
+                yield from np.unique(found, axis=0).tolist()
 
     def verify(self, text: np.ndarray, item: int, start: int, stop: int) -> tuple[float, int, int]:
         """The similarity to a range of the shingles of ``text``, and the words that match."""
@@ -214,7 +234,7 @@ def _scan(broadcast: Broadcast, batches: Batches) -> Batches:
         items: _Items = broadcast.value
         words = letter_words(rows["text"], digits=True).hashes()
         texts, best = shingles(words, items.matching.shingle_words), {}
-        for text, item, *region in items.regions(texts, items.candidates(words)).tolist():
+        for text, item, *region in items.regions(words, texts):
             so_far = best.get((text, item), [0])[0]
             if so_far < 1:
                 match = items.verify(texts[text], item, *region)

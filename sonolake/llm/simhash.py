@@ -2,12 +2,17 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
 import numpy as np
 
+from sonolake.llm.batches import cuts
 from sonolake.llm.words import bounds_of, ranges
 
 BLOCKS = 4
 BLOCK_VALUES = 1 << 16
+# About this many pairs of fingerprints are compared at a time, however crowded a block value is.
+COMPARISONS = 1 << 18
 
 
 class WindowHasher:
@@ -45,18 +50,22 @@ class HammingIndex:
             sizes = np.bincount(keys, minlength=BLOCK_VALUES).astype(np.int32)
             self._tables.append((bounds_of(sizes).astype(np.int32), sizes, entries))
 
-    def near(self, fingerprints: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """The numbers of a given and a stored fingerprint for each near pair, perhaps repeated."""
-        pairs = []
-        for block, (starts, sizes, entries) in enumerate(self._tables):
-            keys = _block_of(fingerprints, block).astype(np.intp)
-            counts = sizes[keys]
-            given = np.repeat(np.arange(len(keys)), counts)
-            stored = entries[ranges(starts[keys], counts)]
-            distances = np.bitwise_count(fingerprints[given] ^ self._fingerprints.take(stored))
-            close = np.flatnonzero(distances <= self._radius)
-            pairs.append((given[close], stored[close]))
-        return tuple(map(np.concatenate, zip(*pairs, strict=True)))
+    def near(self, fingerprints: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        """The numbers of a given and a stored fingerprint for each near pair, perhaps repeated.
+
+        The pairs come in lots of bounded size, in the order of the given fingerprints.
+        """
+        keys = [_block_of(fingerprints, block).astype(np.intp) for block in range(BLOCKS)]
+        counts = [sizes[own] for own, (_, sizes, _) in zip(keys, self._tables, strict=True)]
+        for first, stop in cuts(sum(counts), COMPARISONS):
+            lot, pairs = slice(first, stop), []
+            for own, n, (starts, _, entries) in zip(keys, counts, self._tables, strict=True):
+                stored = entries.take(ranges(starts[own[lot]], n[lot]))
+                differences = np.repeat(fingerprints[lot], n[lot]) ^ self._fingerprints.take(stored)
+                close = np.flatnonzero(np.bitwise_count(differences) <= self._radius)
+                given = first + np.cumsum(n[lot]).searchsorted(close, "right")
+                pairs.append((given, stored[close]))
+            yield tuple(map(np.concatenate, zip(*pairs, strict=True)))
 
 
 def variants_per_fingerprint(radius: int) -> int:

@@ -17,7 +17,7 @@ from sonolake.llm.decontamination import (
     drop_contaminated,
     find_leaks,
 )
-from sonolake.llm.simhash import HammingIndex, WindowHasher
+from sonolake.llm.simhash import BLOCKS, COMPARISONS, HammingIndex, WindowHasher
 from tests.llm.support import frame, prose, shingle_set, table_rows, with_clashes, words
 from tests.support import assert_same_rows, rows_of
 
@@ -31,7 +31,17 @@ def test_the_index_returns_exactly_the_fingerprints_within_its_radius(radius):
     flips = [sum(1 << int(bit) for bit in random.permutation(64)[: n % 14]) for n in range(3000)]
     given = random.choice(stored, 3000) ^ np.array(flips, np.uint64)
     expected = np.nonzero(np.bitwise_count(given[:, None] ^ stored) <= radius)
-    assert set(zip(*HammingIndex(stored, radius).near(given))) == set(zip(*expected))
+    lots = HammingIndex(stored, radius).near(given)
+    assert {pair for lot in lots for pair in zip(*lot)} == set(zip(*expected))
+
+
+def test_a_crowd_of_equal_fingerprints_comes_whole_in_bounded_lots():
+    stored, given = np.full(500, 7, np.uint64), np.full(1000, 7, np.uint64)
+    seen = np.zeros((len(given), len(stored)), bool)
+    for lot in HammingIndex(stored, 3).near(given):
+        assert len(lot[0]) <= COMPARISONS + BLOCKS * len(stored)
+        seen[lot] = True
+    assert seen.all()
 
 
 @pytest.mark.parametrize("width", [5, 255])
@@ -52,10 +62,21 @@ def test_a_literal_copy_is_found_at_any_length_and_place_in_a_split_benchmark(sp
             docs.append((len(docs), f"{prose(len(docs), before)} {disguised} {prose(n, n % 3)}"))
             expected.append((len(expected), n, 1.0, before, before + n))
     docs += [(-n, prose(f"clean {n}", 300)) for n in range(1, 50)]
-    matching = Matching(max_index_entries=600_000)
+    matching = Matching(max_index_entries=150_000)
     assert_same_rows(find_leaks(frame(spark, docs), frame(spark, items, ITEMS), matching), expected)
 
 
+@pytest.mark.parametrize(("max_entries", "n_passes"), [(2400, 1), (2399, 2), (800, 3)])
+def test_the_documents_are_read_once_per_full_index(spark, capsys, max_entries, n_passes):
+    # An item of 20 words is stored at 6 shifts, each under 4 values.
+    rows = [(n, prose(f"item {n}", 20)) for n in range(100)]
+    matching = Matching(radius=3, max_index_entries=max_entries)
+    leaks = find_leaks(frame(spark, rows), frame(spark, rows, ITEMS), matching)
+    leaks.explain()
+    assert capsys.readouterr().out.count("MapInArrow") == n_passes
+    assert_same_rows(leaks, [(n, n, 1.0, 0, 20) for n in range(100)])
+
+
 def test_an_item_is_found_where_a_long_text_is_cut_into_pieces(spark):
     items, gap = [(n, prose(f"item {n}", 20)) for n in range(22)], SCAN_WORDS - 1
     text = (" " + "word " * (gap - 20)).join(item for _, item in items)
