@@ -5,7 +5,7 @@ paragraph a licence family, ``unknown`` (the wording of a licence, but of no kno
 It learns from notices put together from ``license_notices``, damaged and set into the corpus's own
 prose, and from that prose alone. Held-out examples calibrate its temperature and the prior of
 ``unknown``. A family then stands only if the paragraph also contains one of its templates. What
-is left without that family's wording is classified again, since a notice may offer several licences.
+is left without that family's wording is classified again, as a notice may offer several licences.
 
 Features, scores and comparisons are all SQL expressions, and the regression is fitted by MLlib.
 """
