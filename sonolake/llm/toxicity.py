@@ -4,6 +4,10 @@ A text's features are its hashed words, word pairs, and pairs that skip one word
 not. The beginnings of words count too, since an insult comes in many inflections. Every feature has
 a learning rate of its own, and the L1 penalty leaves all but a few thousand weights at exactly
 zero, so the model is a small table.
+
+A long text is scored in overlapping windows, so that equally dense insults score alike at any
+length. Its score is the mean over its worst stretch of windows: one window alone would raise false
+alarms in long clean texts, and the mean of all would let clean text hide a toxic chapter.
 """
 
 from __future__ import annotations
@@ -23,7 +27,7 @@ from pyspark.sql import functions as F
 
 from sonolake.llm.batches import portions, with_text_columns
 from sonolake.llm.frames import id_and_text, spare_name
-from sonolake.llm.words import Lists, letter_words, mix
+from sonolake.llm.words import Lists, Words, bounds_of, letter_words, mix, ranges
 from sonolake.operators.scale import materialize_with_totals
 from sonolake.runtime import Batches, map_batches
 
@@ -35,8 +39,12 @@ STEM_BYTES = (4, 5, 6, 7)
 PAIR_VALUE = 0.25
 # A large value lets the bias, rather than common words, learn how rare toxic texts are.
 BIAS_VALUE = 2.0
-# In longer texts values shrink with the root of the length, so that noise does not pile up.
+# The words of a scored window. A longer text is learned from as a whole, since its label is of the
+# whole; there values shrink with the root of the length, so that noise does not pile up.
 FULL_VALUE_WORDS = 200
+WINDOW_STRIDE = FULL_VALUE_WORDS // 2
+# About 1,000 words. A stray word lies in two windows, which is under a quarter of a stretch.
+STRETCH_WINDOWS = 9
 
 
 @dataclass(frozen=True)
@@ -104,9 +112,10 @@ def score_toxicity(
 ) -> DataFrame:
     """``docs`` with the probability that the text is toxic as ``score_col``, in place of any such.
 
-    A text of any length is read whole. One that is null or has no words gets the probability of
-    the bias alone, and under an empty model every score is 0. Rows are scored one by one, so
-    repeated rows come out alike and an empty table stays empty.
+    A text of any length is read whole and is as toxic as its worst stretch of about 1,000 words.
+    One that is null or has no words gets the probability of the bias alone, and under an empty
+    model every score is 0. Rows are scored one by one, so repeated rows come out alike and an empty
+    table stays empty.
     """
     # There are no more rows than features.
     columns = [column.to_numpy() for column in model.select("feature", "weight").toArrow().columns]
@@ -161,7 +170,8 @@ def _fit_shards(training: Training, batches: Batches) -> Batches:
 
 def _examples(batches: Batches) -> Iterator[tuple[int, np.ndarray, np.ndarray, bool]]:
     for rows in portions(batches):
-        features, values = _features(rows["text"])
+        words = letter_words(rows["text"], digits=True)
+        features, values = _features(words, words.bounds[:-1], np.diff(words.bounds))
         shards, labels = rows["shard"].to_pylist(), rows["toxic"].to_pylist()
         yield from ((shards[i], features[i], values[i], labels[i]) for i in range(len(rows)))
 
@@ -172,14 +182,36 @@ def _score(model: Broadcast, texts: pa.Array) -> list[pa.Array]:
         return [pa.repeat(0.0, len(texts))]
     weights = np.zeros(BIAS + 1, np.float32)
     weights[known] = known_weights
-    features, values = _features(texts)
+    words = letter_words(texts, digits=True)
+    starts, sizes = _windows(words)
+    features, values = _features(words, starts.values, sizes)
     terms = np.multiply(weights[features.values], values.values, dtype=np.float64)
-    return [pa.array(_sigmoid(Lists(terms, features.bounds).sums()))]
+    chances = _sigmoid(Lists(terms, features.bounds).sums())
+    return [pa.array(_worst_stretches(Lists(chances, starts.bounds)))]
 
 
-def _features(texts: pa.Array) -> tuple[Lists, Lists]:
-    """The distinct features of each text, the bias among them, and their values."""
-    words = letter_words(texts, digits=True)
+def _windows(words: Words) -> tuple[Lists, np.ndarray]:
+    """Where each text's windows begin, evenly from its first word to its last, and their sizes."""
+    lengths = np.diff(words.bounds)
+    slack = np.maximum(lengths - FULL_VALUE_WORDS, 0)
+    n_steps = -(-slack // WINDOW_STRIDE)
+    steps = Lists(ranges(np.zeros_like(n_steps), n_steps + 1), bounds_of(n_steps + 1))
+    texts = steps.owners
+    starts = words.bounds[texts] + steps.values * slack[texts] // np.maximum(n_steps[texts], 1)
+    return Lists(starts, steps.bounds), (lengths - slack)[texts]
+
+
+def _worst_stretches(chances: Lists) -> np.ndarray:
+    """Per list, the highest mean of ``STRETCH_WINDOWS`` values in a row, or of all if fewer."""
+    widths = np.minimum(chances.sizes, STRETCH_WINDOWS)
+    counts = chances.sizes - widths + 1
+    starts, sizes = ranges(chances.bounds[:-1], counts), np.repeat(widths, counts)
+    means = Lists(chances.values[ranges(starts, sizes)], bounds_of(sizes)).sums() / sizes
+    return np.maximum.reduceat(means, bounds_of(counts)[:-1])
+
+
+def _features(words: Words, starts: np.ndarray, sizes: np.ndarray) -> tuple[Lists, Lists]:
+    """The distinct features of each range of ``words``, the bias among them, and their values."""
     hashes = words.hashes()
     singles = [hashes.values, *(mix(words.stems(n).values + n) for n in STEM_BYTES)]
     columns = [single >> (64 - HASH_BITS) for single in singles]
@@ -189,8 +221,9 @@ def _features(texts: pa.Array) -> tuple[Lists, Lists]:
         pairs = mix(hashes.values * (2 * gap + 1) + partners)
         columns.append(pairs >> (64 - HASH_BITS) | 1 << HASH_BITS)
     stacked = np.stack(columns, axis=1, dtype=np.int32, casting="unsafe")
-    sets = Lists(stacked.ravel(), hashes.bounds * len(columns)).as_sets()
-    scales = np.sqrt(FULL_VALUE_WORDS / np.maximum(hashes.sizes, FULL_VALUE_WORDS))
+    covered = stacked.take(ranges(starts, sizes), axis=0)
+    sets = Lists(covered.ravel(), bounds_of(sizes) * len(columns)).as_sets()
+    scales = np.sqrt(FULL_VALUE_WORDS / np.maximum(sizes, FULL_VALUE_WORDS))
     values = np.repeat(scales.astype(np.float32), sets.sizes)
     values[sets.values >= 1 << HASH_BITS] *= PAIR_VALUE
     ends, bounds = sets.bounds[1:], sets.bounds + np.arange(len(sets) + 1)

@@ -76,6 +76,24 @@ def test_odd_texts_get_a_score_and_a_long_one_is_read_to_its_end(spark, model):
     assert 0 < scores[0] == scores[1] == scores[2] < 1 and scores[3] == scores[4] < scores[5]
 
 
+@pytest.mark.parametrize("n_words", [20_000, 200_000])
+def test_long_texts_are_toxic_by_their_content_and_not_their_length(spark, n_words):
+    vocabulary = prose("vocabulary", 3000).split()
+
+    def text(seed: int, length: int, is_toxic: bool) -> str:
+        tokens = random.Random(seed).choices(vocabulary, k=length)
+        if is_toxic:
+            tokens[::60] = [INSULTS[0]] * len(tokens[::60])
+        return " ".join(tokens)
+
+    examples = frame(spark, [(n, text(n, 150, n % 8 == 0)) for n in range(800)])
+    labels = frame(spark, [(n, int(n % 8 == 0)) for n in range(800)], LABELS)
+    toxic, clean = text(1000, n_words, True), text(1001, n_words, False)
+    docs = frame(spark, enumerate([clean, toxic, f"{clean} {text(1002, 1000, True)}"]))
+    kept = drop_toxic(docs, train_toxicity_model(examples, labels), 0.3)
+    assert_same_rows(kept.select("doc_id"), [(0,)])
+
+
 def test_reruns_on_a_bounded_sample_agree(spark):
     rows = [*map(example, range(400))]
     labels = frame(spark, [(n, n % 2) for n in range(400)], LABELS)
