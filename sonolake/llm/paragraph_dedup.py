@@ -9,11 +9,16 @@ two paragraphs similar. So every run of a long paragraph's length also counts as
 paragraph, with a single band: the least hash among its windows. Neighbouring runs mostly have the
 same band and travel together as a *stretch*. Colliding stretches are verified word for word: as a
 whole where they are equal, and otherwise run by run.
+
+One changed word makes a short paragraph unlike its original. So neighbouring short paragraphs are
+banded and verified together, in *groups* of a long paragraph's length or more. Groups overlap, and
+their components would creep along a text, so only a directly similar group counts as a repeat.
 """
 
 from __future__ import annotations
 
 import math
+from collections.abc import Callable
 from functools import partial
 from typing import NamedTuple
 
@@ -47,6 +52,8 @@ PASSAGE = f"{PLACE}, wording long"
 # The share of a floating paragraph that one of its windows covers. It does not affect the result:
 # shorter windows make fewer stretches, but more of them collide in vain.
 WINDOW_SHARE = 0.5
+# The lengths of groups, in long paragraphs. Longer ones bridge changes that lie close together.
+GROUP_LENGTHS = (1, 1.5, 2)
 
 
 class Banding(NamedTuple):
@@ -84,8 +91,10 @@ def remove_repeated_passages(
     A paragraph is a line. One of ``min_words`` or more goes if it is similar, directly or through
     others, to one in a document of smaller id or earlier in its own. With ``floating``, any run of
     ``min_words`` or more that a document of smaller id has word for word goes too, from its first
-    word to its last, and no shorter one does. ``removed`` lists the ranges of UTF-8 bytes that were
-    cut from ``text``. ``has_repeats`` also marks the document in which the passage stays.
+    word to its last, and no shorter one does. So does a group of shorter paragraphs in a row, of
+    ``min_words`` or more together, that is similar to a group in a document of smaller id.
+    ``removed`` lists the ranges of UTF-8 bytes that were cut from ``text``. ``has_repeats`` also
+    marks the document in which the passage stays.
 
     A null text counts as empty, and a text of any length is read whole. Repeated rows are one
     document and come out alike, and a row without an id is left as it is. Other columns are
@@ -97,6 +106,7 @@ def remove_repeated_passages(
     known = texts.where("doc_id IS NOT NULL")
     repeats = _repeated_paragraphs(known, similarity, min_words, recall)
     if floating:
+        repeats = repeats.unionByName(_repeated_groups(known, similarity, min_words, recall))
         repeats = repeats.unionByName(_repeated_runs(known, min_words))
     edited = texts.join(broadcast_if_small(_merged(repeats)), DOCUMENT, "left").selectExpr(
         "doc_id",
@@ -119,18 +129,10 @@ def _repeated_paragraphs(
     texts: DataFrame, similarity: Similarity, min_words: int, recall: float
 ) -> DataFrame:
     """The places of paragraphs that have a similar one, and which ``is_first`` in its component."""
-    sign = partial(_sign, similarity, Banding.tuned(similarity.threshold, recall), min_words)
-    signed = map_batches(fan_out(texts), sign, f"{PLACE}, {SIGNATURE}")
+    signed = _signed(texts, similarity, recall, partial(_long_lines, min_words))
     signatures = materialize(signed.withColumn("item", F.monotonically_increasing_id()))
     places = signatures.select("item", *DOCUMENT, "start", "stop")
-
-    def add_text(rows: DataFrame) -> DataFrame:
-        wanted = broadcast_if_small(rows.join(places, "item").distinct())
-        sources = texts.selectExpr(*DOCUMENT, "binary(text) AS bytes")
-        paragraph = F.expr("string(substring(bytes, start + 1, stop - start))")
-        return sources.join(wanted, DOCUMENT).withColumn("text", paragraph)
-
-    components = SetJoin(signatures, add_text, similarity).components()
+    components = SetJoin(signatures, partial(_add_text, texts, places), similarity).components()
     labelled = with_component(places, components, "item", "component")
     place = F.struct(*DOCUMENT, "start")
     ends = labelled.groupBy("component").agg(F.min(place).alias("low"), F.max(place).alias("high"))
@@ -139,6 +141,37 @@ def _repeated_paragraphs(
     )
 
 
+def _repeated_groups(
+    texts: DataFrame, similarity: Similarity, min_words: int, recall: float
+) -> DataFrame:
+    """The places of groups that have a similar one in another document, with ``is_first``."""
+    signed = _signed(texts, similarity, recall, partial(_line_groups, min_words))
+    # Most groups collide only with those that overlap them, and are not kept.
+    bands = signed.selectExpr("doc_id", "start", "stop", "explode(keys) AS band")
+    shared = broadcast_if_small(_holders(bands, "band").where("low < high").select("band"))
+    place = ["doc_id", "start", "stop"]
+    colliding = bands.join(shared, "band", "semi").select(place).distinct()
+    candidates = signed.join(broadcast_if_small(colliding), place, "semi")
+    signatures = materialize(candidates.withColumn("item", F.monotonically_increasing_id()))
+    places = signatures.select("item", *DOCUMENT, "start", "stop")
+    join = SetJoin(signatures, partial(_add_text, texts, places), similarity)
+    repeated = join.partner_ranges("doc_id").where("low < high")
+    return repeated.selectExpr(*DOCUMENT, "start", "stop", "doc_id = low AS is_first")
+
+
+def _signed(texts: DataFrame, similarity: Similarity, recall: float, pick: Callable) -> DataFrame:
+    """The place and signature of each range of lines that ``pick`` chooses."""
+    sign = partial(_sign, similarity, Banding.tuned(similarity.threshold, recall), pick)
+    return map_batches(fan_out(texts), sign, f"{PLACE}, {SIGNATURE}")
+
+
+def _add_text(texts: DataFrame, places: DataFrame, rows: DataFrame) -> DataFrame:
+    wanted = broadcast_if_small(rows.join(places, "item").distinct())
+    sources = texts.selectExpr(*DOCUMENT, "binary(text) AS bytes")
+    paragraph = F.expr("string(substring(bytes, start + 1, stop - start))")
+    return sources.join(wanted, DOCUMENT).withColumn("text", paragraph)
+
+
 def _repeated_runs(texts: DataFrame, min_words: int) -> DataFrame:
     """Places that cover just the runs that several documents have, with ``is_first``."""
     # Making all stretches twice costs less than keeping them.
@@ -191,19 +224,44 @@ def _merged(repeats: DataFrame) -> DataFrame:
     )
 
 
-def _sign(similarity: Similarity, banding: Banding, min_words: int, batches: Batches) -> Batches:
+def _sign(similarity: Similarity, banding: Banding, pick: Callable, batches: Batches) -> Batches:
     for rows in portions(batches):
         words = spaced_words(rows["text"])
         edges = np.union1d(words.origins, np.flatnonzero(words.data == ord("\n")) + 1)
         lines = Lists(words.hashes().values, np.searchsorted(words.starts, edges))
-        long = np.flatnonzero(lines.sizes >= min_words)
-        sizes = lines.sizes[long]
-        paragraphs = Lists(lines.values[ranges(lines.bounds[long], sizes)], bounds_of(sizes))
+        firsts, ends = pick(lines, np.searchsorted(edges, words.origins))
+        sizes = lines.bounds[ends] - lines.bounds[firsts]
+        paragraphs = Lists(lines.values[ranges(lines.bounds[firsts], sizes)], bounds_of(sizes))
         sets = shingles(paragraphs, similarity.shingle_words).as_sets()
-        places = _places(rows, words, edges[long], edges[long + 1])
+        places = _places(rows, words, edges[firsts], edges[ends])
         yield pa.record_batch(places | signature_columns(sets, _band_keys(sets, banding)))
 
 
+def _long_lines(min_words: int, lines: Lists, _: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    long = np.flatnonzero(lines.sizes >= min_words)
+    return long, long + 1
+
+
+def _line_groups(min_words: int, lines: Lists, texts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Ranges of short lines with ``min_words`` or more, given the lines at which ``texts`` begin.
+
+    They are each whole series of short lines and, for each of ``GROUP_LENGTHS``, the shortest that
+    begins at each line and the shortest that ends there. None begins or ends with a blank line.
+    """
+    is_long = lines.sizes >= min_words
+    short = np.flatnonzero(~is_long & (lines.sizes > 0))
+    series = np.searchsorted(np.union1d(texts, np.flatnonzero(is_long)), short, "right")
+    since, upto, each = lines.bounds[short], lines.bounds[short + 1], np.arange(len(short))
+    groups = [(np.searchsorted(series, series), np.searchsorted(series, series, "right") - 1)]
+    for n_words in (math.ceil(min_words * length) for length in GROUP_LENGTHS):
+        groups.append((each, np.searchsorted(upto, since + n_words)))
+        groups.append((np.searchsorted(since, upto - n_words, "right") - 1, each))
+    firsts, lasts = np.hstack(groups).clip(0, len(short) - 1)
+    fits = (series[firsts] == series[lasts]) & (upto[lasts] - since[firsts] >= min_words)
+    firsts, lasts = np.divmod(np.unique(firsts[fits] * len(short) + lasts[fits]), len(short))
+    return short[firsts], short[lasts] + 1
+
+
 def _band_keys(sets: Lists, banding: Banding) -> Lists:
     """A key per set and band. The hashes are random already, so an odd factor reorders them."""
     hashes, starts = sets.values.astype(np.uint32), sets.bounds[:-1]

@@ -116,6 +116,26 @@ class SetJoin:
         )
         return self._signatures.join(totals, "fingerprint").select("item", "n_links")
 
+    def partner_ranges(self, column: str) -> DataFrame:
+        """The signatures with the ``low`` and ``high`` end of ``column`` among their similar ones.
+
+        Each is similar to itself, and none is reached through others. As for ``link_counts``, the
+        work on a crowd grows with its square.
+        """
+        ends = self._signatures.groupBy("fingerprint").agg(
+            F.min("item").alias("item"), F.min(column).alias("low"), F.max(column).alias("high")
+        )
+        ends = materialize(ends)
+        own = ends.drop("fingerprint")
+        apart = no_rows(self._sets.sparkSession, "item long, component long")
+        meetings = _between_components(self._members, self._postings, apart, self._needed)
+        near = self._verify(meetings.join(own, "item"), _range_cells, own.schema.toDDL())
+        widest = own.union(near).groupBy("item").agg(
+            F.min("low").alias("low"), F.max("high").alias("high")
+        )
+        totals = ends.select("item", "fingerprint").join(widest, "item").drop("item")
+        return self._signatures.join(materialize(totals), "fingerprint")
+
     def _verify(self, requests: DataFrame, report: Callable, columns: str) -> DataFrame:
         rows = self._add_text(requests).select(*requests.columns, "text")
         return blocking.map_cells(rows, partial(report, self._similarity), columns)
@@ -232,6 +252,18 @@ def _count_cells(similarity: Similarity, batches: Batches) -> Batches:
         yield pa.record_batch({"item": rows["item"], "n_near": n_near})
 
 
+def _range_cells(similarity: Similarity, batches: Batches) -> Batches:
+    """For each item of a cell, the least ``low`` and greatest ``high`` of it and its partners."""
+    for rows, cells in _shingled_cells(similarity, batches):
+        own_low, own_high = rows["low"].to_numpy(), rows["high"].to_numpy()
+        low, high = own_low.copy(), own_high.copy()
+        for cell, a, b in _similar_pairs(similarity, rows, cells):
+            items, partners = cell.start + np.append(a, b), cell.start + np.append(b, a)
+            np.minimum.at(low, items, own_low[partners])
+            np.maximum.at(high, items, own_high[partners])
+        yield pa.record_batch({"item": rows["item"], "low": low, "high": high})
+
+
 def _shingled_cells(
     similarity: Similarity, batches: Batches
 ) -> Iterator[tuple[pa.RecordBatch, list[blocking.Cell]]]:

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import random
 from collections import defaultdict
-from itertools import combinations
+from itertools import combinations, islice
 
 import pytest
 
@@ -105,6 +105,35 @@ def test_just_the_words_of_runs_that_came_before_go(spark, settings):
     assert sorted((r.doc_id, r.has_repeats, r.text.split()) for r in found) == sorted(expected)
 
 
+@pytest.mark.parametrize("settings", [{}, support.NOTHING_IS_SMALL], ids=["small", "large"])
+def test_an_edited_passage_of_short_paragraphs_goes(spark, settings):
+    def lines(seed: object, sizes: list[int], changed: tuple[int, ...] = ()) -> str:
+        original = support.words(seed, sum(sizes))
+        tokens = ("changed" if n in changed else word for n, word in enumerate(original))
+        return "".join(" ".join(islice(tokens, size)) + "\n" for size in sizes)
+
+    uneven, even, verses = [25, 48, 2, 21], [10] * 12, lines("verses", [2] * 100).splitlines(True)
+    before, after = lines("before", [20, 20]), lines("after", [20, 20])
+    rows = {
+        1: lines("whole", uneven),
+        2: lines("whole", uneven, (35, 65)),
+        3: lines(3, [15] * 3) + lines("inner", even) + lines(-3, [15] * 3),
+        4: before + lines("inner", even, (25, 74, 119)) + after,
+        # What follows a repeat stays where it first stands, however much its groups overlap.
+        5: "".join(verses[:30]),
+        6: "".join(verses),
+        7: "".join(verses),
+        8: lines("alone", [2] * 100),
+        9: lines("too short", [7] * 7),
+        10: lines("too short", [7] * 7),
+    }
+    with configured(spark, settings):
+        found = remove_repeated_passages(frame(spark, rows.items())).collect()
+    left = {row.doc_id: row.text for row in found}
+    assert left == rows | {2: "", 4: before + after, 6: "".join(verses[32:]), 7: ""}
+    assert {row.doc_id for row in found if row.has_repeats} == set(range(1, 8))
+
+
 def test_an_empty_table_gives_an_empty_one(spark):
     assert remove_repeated_passages(frame(spark, [])).collect() == []
     with pytest.raises(ValueError, match="a word at least"):
