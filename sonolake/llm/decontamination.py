@@ -6,7 +6,9 @@ every stored fingerprint within a Hamming radius (Norouzi, Punjani and Fleet, CV
 candidate is then verified by the exact, weighted share of the item's shingles that stand there.
 
 A window is somewhat shorter than its items and moves several words at a time. In return each item
-is stored at all its shifts, so one window of a literal copy always has distance zero.
+is stored at all its shifts, so one window of a literal copy always has distance zero. A
+shortened copy may lie between two steps, so further windows stand at the end of each text and
+wherever a run of the benchmark's shingles begins.
 """
 
 from __future__ import annotations
@@ -180,13 +182,15 @@ class _Items:
             shifts = starts - words.bounds[owners]
             self._indexes.append((width, STRIDES[kind], index, owners, shifts))
 
-    def candidates(self, words: Lists) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
+    def candidates(
+        self, words: Lists, onsets: np.ndarray
+    ) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
         """Bounded lots of a text, an item, and the word of the text at which the item may begin."""
         for first in range(0, len(words.values), SCAN_WORDS):
             piece = words.values[first : first + SCAN_WORDS + WINDOW_WORDS[-1]]
             hasher = WindowHasher(piece)
             for width, stride, index, items, shifts in self._indexes:
-                texts, offsets = _windows(words, width, stride, first, first + SCAN_WORDS)
+                texts, offsets = _windows(words, onsets, width, stride, first, first + SCAN_WORDS)
                 starts = words.bounds[texts] + offsets - first
                 for window, entry in index.near(hasher.fingerprints(starts, width)):
                     yield texts[window], items[entry], offsets[window] - shifts[entry]
@@ -197,8 +201,11 @@ class _Items:
         Windows rich in stop words resemble many items. They go here at once, for having too few of
         the benchmark's shingles to reach the threshold.
         """
-        known = bounds_of(np.asarray(pc.is_in(texts.values, self._all_shingles)))
-        for text, item, origin in self.candidates(words):
+        is_known = np.asarray(pc.is_in(texts.values, self._all_shingles))
+        known, runs = bounds_of(is_known), np.flatnonzero(np.diff(is_known, prepend=False))[::2]
+        holders = np.searchsorted(texts.bounds, runs, "right") - 1
+        onsets = runs - texts.bounds[holders] + words.bounds[holders]
+        for text, item, origin in self.candidates(words, onsets):
             length = self._lengths[item]
             edges = (origin - length // 4, origin + length + length // 4)
             start, stop = (np.clip(edge, 0, texts.sizes[text]) for edge in edges)
@@ -221,12 +228,23 @@ class _Items:
 
 
 def _windows(
-    words: Lists, width: int, stride: int, first: int, stop: int
+    words: Lists, onsets: np.ndarray, width: int, stride: int, first: int, stop: int
 ) -> tuple[np.ndarray, np.ndarray]:
-    """The text and offset of each window that begins between two places among all ``words``."""
+    """The text and offset of each window that begins between two places among all ``words``.
+
+    A window begins every ``stride`` words and at each of the ``onsets``, and one ends each text.
+    """
     starts, n_windows = words.bounds[:-1], np.maximum((words.sizes - width) // stride + 1, 0)
     low, high = (np.clip((at - starts - 1) // stride + 1, 0, n_windows) for at in (first, stop))
-    return np.repeat(np.arange(len(words)), high - low), ranges(low, high - low) * stride
+    further = np.union1d(onsets, words.bounds[1:][words.sizes >= width] - width)
+    further = further[slice(*np.searchsorted(further, (first, stop)))]
+    texts = np.searchsorted(words.bounds, further, "right") - 1
+    offsets = further - starts[texts]
+    is_new = (offsets % stride > 0) & (offsets + width <= words.sizes[texts])
+    return (
+        np.append(np.repeat(np.arange(len(words)), high - low), texts[is_new]),
+        np.append(ranges(low, high - low) * stride, offsets[is_new]),
+    )
 
 
 def _scan(broadcast: Broadcast, batches: Batches) -> Batches:

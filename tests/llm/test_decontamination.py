@@ -102,6 +102,20 @@ def test_edited_copies_get_their_exact_weighted_similarity(spark):
     assert len(found) >= 0.98 * len(expected) > 150
 
 
+@pytest.mark.parametrize("n_after", [0, 40], ids=["end", "middle"])
+def test_a_copy_shortened_to_the_threshold_is_found_at_any_place(spark, n_after):
+    items, docs, expected = {n: words(f"item {n}", n) for n in (25, 37, 52, 77, 110)}, [], []
+    for n, item in items.items():
+        length = math.ceil(0.8 * (n - 4)) + 4
+        for before in range(22):
+            for copy in (item[:length], item[-length:]):
+                tokens = [*words(len(docs), before), *copy, *words(-len(docs), n_after)]
+                expected.append((len(docs), n, before, before + length))
+                docs.append((len(docs), " ".join(tokens)))
+    benchmark = frame(spark, [(n, " ".join(item)) for n, item in items.items()], ITEMS)
+    assert_same_rows(find_leaks(frame(spark, docs), benchmark).drop("similarity"), expected)
+
+
 def test_odd_rows_and_ties(spark):
     item = prose("item", 30)
     items = [(2, item), (1, item), (3, None), (4, ""), (5, "too short to tell")]
