@@ -4,8 +4,9 @@ A multinomial logistic regression on the words and word pairs of licence wording
 paragraph a licence family, ``unknown`` (the wording of a licence, but of no known one) or ``none``.
 It learns from notices put together from ``license_notices``, damaged and set into the corpus's own
 prose, and from that prose alone. Held-out examples calibrate its temperature and the prior of
-``unknown``. A family then stands only if the paragraph also contains one of its templates. What
-is left without that family's wording is classified again, as a notice may offer several licences.
+``unknown``. A family then stands only if the paragraph also contains one of its templates, which
+may be wrapped onto the lines around it. What is left without that family's wording is classified
+again, as a notice may offer several licences.
 
 Features, scores and comparisons are all SQL expressions, and the regression is fitted by MLlib.
 """
@@ -25,7 +26,7 @@ from pyspark.sql import functions as F
 
 from sonolake.llm import license_notices as notices
 from sonolake.llm.frames import constant_table, fan_out, id_and_text, text_of
-from sonolake.operators.scale import materialize, materialize_with_totals
+from sonolake.operators.scale import broadcast_if_small, materialize, materialize_with_totals
 
 NONE, UNKNOWN, PROPRIETARY = "none", "unknown", "proprietary"
 CLASSES = (NONE, UNKNOWN, *dict.fromkeys([*notices.NAMES, *notices.CLAUSES]))
@@ -35,6 +36,7 @@ DROPPED_WORDS_PERCENT = 8
 # The words on a line of a wrapped licence text.
 LINE_WORDS = 9
 
+_BETWEEN_WORDS = r"[^a-z0-9\p{L}]+"
 _TEMPLATE_SHARE = "array_max(transform(templates, t -> size(array_intersect(t, grams)) / size(t)))"
 
 
@@ -87,7 +89,8 @@ def find_license_notices(
 
     Paragraphs are lines, counted from 0; one whose likeliest class is ``none`` gives no row.
     ``predicted`` is the likeliest class. It is also the ``family`` if it has ``min_probability``
-    and the paragraph holds ``min_template_share`` of the n-grams of one of its templates.
+    and the paragraph holds ``min_template_share`` of the n-grams of one of its templates. Since
+    notices are often wrapped, the lines around it count too for a clause or a complete name.
     Otherwise the family is ``unknown``. A paragraph gives a further row for each other family that
     stands in the rest of its wording, but for ``proprietary``: a licence reserves rights as well.
 
@@ -97,18 +100,24 @@ def find_license_notices(
     """
     spark, place = docs.sparkSession, ["doc_id", "paragraph", "version"]
     lines = F.posexplode(F.split("text", "\n")).alias("paragraph", "text")
-    paragraphs = fan_out(id_and_text(docs, id_col, text_col)).select("doc_id", lines)
-    paragraphs = paragraphs.withColumn("version", F.hash("text"))
+    texts = fan_out(id_and_text(docs, id_col, text_col)).withColumn("version", F.xxhash64("text"))
+    paragraphs, gram_table = texts.select("doc_id", "version", lines), _gram_table(spark)
     # A paragraph without any n-gram of the vocabulary has no licence wording and drops out here.
-    rest = _known_grams(paragraphs, place, _gram_table(spark)).withColumn("unread", F.col("grams"))
+    rest = _known_grams(paragraphs, place, gram_table).withColumn("unread", F.col("grams"))
     rows = ({"gram": _vocabulary()[gram], "weights": row} for gram, row in model.weights.items())
     weights = constant_table(spark, rows, "gram int, weights array<double>")
-    rows = ({"predicted": name, "templates": own} for name, own in _templates().items())
-    templates = constant_table(spark, rows, "predicted string, templates array<array<int>>")
+    rows = (
+        {"predicted": name, "templates": own, "names": len(notices.NAMES.get(name, ()))}
+        for name, own in _templates().items()
+    )
+    columns = "predicted string, templates array<array<int>>, names int"
+    templates = constant_table(spark, rows, columns)
     is_sure = F.col("probability") >= min_probability
     is_confirmed = F.col("template_share") >= min_template_share
     family = F.when(is_sure & is_confirmed, F.col("predicted")).otherwise(UNKNOWN)
     is_notice, goes_on = F.col("predicted") != NONE, f"family != '{UNKNOWN}' AND template_share > 0"
+    rest = _classify(rest, weights, model.intercepts).where(is_notice).select(*rest.columns)
+    rest = _with_surroundings(materialize(rest), texts, gram_table)
     readings = []
     while True:
         judged = _compare(_classify(rest, weights, model.intercepts), templates)
@@ -217,7 +226,7 @@ def _gram_table(spark: SparkSession) -> DataFrame:
 
 def _known_grams(paragraphs: DataFrame, key: list[str], gram_table: DataFrame) -> DataFrame:
     """The numbers of the vocabulary's n-grams in each paragraph that has any, as ``grams``."""
-    words = F.split(F.lower("text"), r"[^a-z0-9\p{L}]+").alias("words")
+    words = F.split(F.lower("text"), _BETWEEN_WORDS).alias("words")
     pairs = "inline(arrays_zip(words, slice(words, 2, size(words)))) AS (word, next)"
     return (
         paragraphs.select(*key, words)
@@ -229,6 +238,31 @@ def _known_grams(paragraphs: DataFrame, key: list[str], gram_table: DataFrame) -
     )
 
 
+def _with_surroundings(paragraphs: DataFrame, texts: DataFrame, gram_table: DataFrame) -> DataFrame:
+    """Add the n-grams ``around`` each paragraph: its own, and as far as a clause can reach."""
+    reach = max(len(_words_of(text)) for text in chain.from_iterable(notices.CLAUSES.values()))
+
+    def words(first: str, count: str, n_words: int) -> str:
+        joined = f"lower(array_join(slice(lines, {first}, {count}), ' '))"
+        spaced = f"trim(regexp_replace({joined}, r'{_BETWEEN_WORDS}', ' '))"
+        return f"substring_index({spaced}, ' ', {n_words})"
+
+    before = words(f"greatest(n - {reach}, 0) + 1", f"least(n, {reach})", -reach)
+    text = f"concat_ws(' ', {before}, lines[n], {words('n + 2', str(reach), reach)})"
+    # As part of a hash, a null id matches itself.
+    document, key = F.xxhash64("doc_id", "version").alias("document"), ["document", "paragraph"]
+    wanted = paragraphs.groupBy(document).agg(F.collect_set("paragraph").alias("numbers"))
+    passages = (
+        texts.select(document, "text")
+        .join(broadcast_if_small(wanted), "document")
+        .select("document", "numbers", F.split("text", "\n").alias("lines"))
+        .selectExpr("document", f"inline(transform(numbers, n -> struct(n, {text})))")
+        .toDF(*key, "text")
+    )
+    around = _known_grams(passages, key, gram_table).withColumnRenamed("grams", "around")
+    return paragraphs.select("*", document).join(around, key).drop("document")
+
+
 def _classify(paragraphs: DataFrame, weights: DataFrame, intercepts: list[float]) -> DataFrame:
     """Distinct ``paragraphs`` with the class ``predicted`` from their ``unread`` grams."""
     logits = ", ".join(f"sum(weights[{k}]) + {b}D" for k, b in enumerate(intercepts))
@@ -250,13 +284,19 @@ def _compare(classified: DataFrame, templates: DataFrame) -> DataFrame:
     """Add the ``template_share`` of the predicted family, whose grams are then no longer unread.
 
     A template counts only if some of it was unread, so one name does not confirm two families.
+    Names differ by a word or two, so the lines around count for one only if they complete it.
     """
+    share = """array_max(transform(templates, (t, n) -> CASE
+                 WHEN NOT arrays_overlap(t, unread) THEN 0
+                 WHEN n < names AND size(array_except(t, around)) > 0
+                   THEN size(array_intersect(t, grams))
+                 ELSE size(array_intersect(t, around)) END / size(t)))"""
     return (
         classified.join(F.broadcast(templates), "predicted", "left")
+        .withColumn("template_share", F.expr(f"zeroifnull({share})"))
         .withColumn("templates", F.expr("filter(templates, t -> arrays_overlap(t, unread))"))
-        .withColumn("template_share", F.expr(f"zeroifnull({_TEMPLATE_SHARE})"))
         .withColumn("unread", F.array_except("unread", F.flatten("templates")))
-        .drop("templates")
+        .drop("templates", "names")
     )
 
 
