@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from sonolake.llm.batches import portions, with_text_columns
-from sonolake.llm.frames import fan_out, text_of
+from sonolake.llm.frames import fan_out, running_totals, text_of
 from sonolake.llm.words import Lists, bounds_of, code_points, letter_words, mix, ranges, span_hashes
 from sonolake.operators.scale import materialize, measure
 from sonolake.runtime import Batches, map_batches
@@ -41,10 +41,10 @@ def train_language_model(
 ) -> DataFrame:
     """Count the words and n-grams of all rows that have a language: ``(lang, n, key, gain)``.
 
-    ``gain`` is the log frequency less that of something unseen. Each language keeps, of its words
-    and of its n-grams of each length, those that make up a share large enough for the whole model
-    to have ``max_entries`` rows at most. Rows without language or letters teach nothing, repeated
-    rows count repeatedly, and an empty table gives an empty model.
+    ``gain`` is the log frequency less that of something unseen. All is kept if it fits into
+    ``max_entries`` rows. Otherwise just that many stay: those with the greatest share of their
+    language's words, or of its n-grams of their length. Rows without language or letters teach
+    nothing, repeated rows count repeatedly, and an empty table gives an empty model.
     """
     labelled = docs.select(F.col(lang_col).cast("string"), text_of(text_col)).toDF("lang", "text")
     words = map_batches(fan_out(labelled.where("lang IS NOT NULL")), _count_words, _WORD_COUNTS)
@@ -52,9 +52,10 @@ def train_language_model(
     grams = map_batches(words, partial(_count_grams, max_gram), _KEY_COUNTS)
     counts = materialize(grams.groupBy("lang", "n", "key").agg(F.sum("c").alias("c")))
     totals = measure(counts.groupBy("lang", "n").agg(F.sum("c").alias("total")))
-    share, least = F.col("c") / F.col("total"), max(totals.n_rows, 1) / max_entries
-    kept = counts.join(totals.for_join, ["lang", "n"]).where(share >= least)
-    return kept.select("lang", "n", "key", F.log(share * UNSEEN_FACTOR / least).alias("gain"))
+    entries = counts.join(totals.for_join, ["lang", "n"]).withColumn("share", F.expr("c / total"))
+    kept, least = _most_frequent(entries, max_entries)
+    gain = F.log(F.col("share") * UNSEEN_FACTOR / least)
+    return kept.select("lang", "n", "key", gain.alias("gain"))
 
 
 def identify_languages(docs: DataFrame, model: DataFrame, *, text_col: str = "text") -> DataFrame:
@@ -69,6 +70,22 @@ def identify_languages(docs: DataFrame, model: DataFrame, *, text_col: str = "te
     return with_text_columns(docs, text_col, identify, "lang_pred string, score double")
 
 
+def _most_frequent(entries: DataFrame, limit: int) -> tuple[DataFrame, float]:
+    """The ``limit`` entries of greatest ``share``, ties by their key, and the least such share."""
+    share = F.col("share")
+    levels = materialize(entries.groupBy("share").agg(F.count("*").alias("n_tied")))
+    levels = running_totals(levels, [-share], n_entries=F.col("n_tied"))
+    levels = levels.withColumn("room", limit - F.col("n_entries") + F.col("n_tied"))
+    last = levels.where("room > 0").orderBy("share").first()
+    if last is None:
+        return entries.limit(0), 1.0
+    if last.n_tied <= last.room:
+        return entries.where(share >= last.share), last.share
+    tied = running_totals(entries.where(share == last.share), ["key", "lang", "n"], rank=F.lit(1))
+    admitted = tied.where(F.col("rank") <= last.room).drop("rank")
+    return entries.where(share > last.share).unionByName(admitted), last.share
+
+
 class _Tables:
     """The model, arranged for looking up many keys at once."""
 
@@ -85,8 +102,10 @@ class _Tables:
     def mean_gains(self, n: int, features: Lists) -> np.ndarray:
         """Per list and language, the mean gain of the known features; zeros if none is known."""
         keys, bounds, languages, gains = self._by_length[n]
-        found = pc.index_in(features.values.view(np.int64), pa.array(keys))
-        at, owners = found.drop_null().to_numpy(), features.owners[np.asarray(found.is_valid())]
+        wanted, kinds = np.unique(features.values.view(np.int64), return_inverse=True)
+        places = keys.searchsorted(wanted)
+        is_known = (keys.searchsorted(wanted, "right") > places)[kinds]
+        at, owners = places[kinds[is_known]], features.owners[is_known]
         sizes, width = bounds[at + 1] - bounds[at], len(self.languages)
         entries = ranges(bounds[at], sizes)
         cells = np.repeat(owners, sizes) * width + languages[entries]

@@ -49,6 +49,15 @@ def test_the_model_keeps_within_its_bound(spark):
     assert 0 < train_language_model(examples, max_entries=900).count() <= 900
 
 
+def test_only_what_exceeds_the_bound_is_dropped_and_the_rarest_first(spark):
+    examples = frame(spark, [(prose(n, 300), f"lang {n}") for n in range(3)], LABELLED)
+    whole = {row[:3]: row[3] for row in rows_of(train_language_model(examples))}
+    for bound in (len(whole), len(whole) - 7, 900):
+        kept = [row[:3] for row in rows_of(train_language_model(examples, max_entries=bound))]
+        dropped = [whole[entry] for entry in whole.keys() - kept]
+        assert len(kept) == bound and min(map(whole.get, kept)) >= max(dropped, default=0)
+
+
 def test_empty_tables(spark):
     model = train_language_model(frame(spark, [], LABELLED))
     assert_same_rows(identify_languages(frame(spark, [(1, "a")]), model), [(1, "a", "und", 0.0)])
