@@ -3,11 +3,12 @@
 from __future__ import annotations
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
 from sonolake import Lake, Settings, plans
-from sonolake.models import CONVOLUTIONAL, training
+from sonolake.models import CONVOLUTIONAL, descent, training
 from sonolake.operators.segments import split_blocks
 from tests import odd_tables
 from tests.odd_tables import TRAINABLE, stored
@@ -31,6 +32,12 @@ def test_an_example_keeps_the_smaller_of_its_audio_and_its_spectrogram(spark, tm
     np.testing.assert_array_equal(kept, whole)
 
 
+def test_a_task_reads_one_shard_at_a_time():
+    batches = (pa.record_batch({"shard": keys}) for keys in ([0, 0], [0, 3], [3, 4, 5], [5]))
+    shards = descent._shards(batches)
+    assert [shard.field("shard").to_pylist() for shard in shards] == [[0] * 3, [3, 3], [4], [5, 5]]
+
+
 def test_a_network_is_trained_from_files_and_then_scores(spark, made_up, monkeypatch):
     run_legs, seen = training._run_legs, set()
 
