@@ -22,6 +22,7 @@ FEW_BYTES_ARE_SMALL = {
     "job",
     [
         "drain_iteration_queue",
+        "train_iteration",
     ],
 )
 def test_cut_clips_are_written_without_a_shuffle(spark, lake, capsys, monkeypatch, job):
