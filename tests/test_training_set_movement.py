@@ -23,6 +23,7 @@ FEW_BYTES_ARE_SMALL = {
     [
         "drain_iteration_queue",
         "train_iteration",
+        "train_then_score",
     ],
 )
 def test_cut_clips_are_written_without_a_shuffle(spark, lake, capsys, monkeypatch, job):
