@@ -25,6 +25,7 @@ FEW_BYTES_ARE_SMALL = {
         "train_iteration",
         "train_then_score",
         "build_training_set",
+        "train_test_split",
     ],
 )
 def test_cut_clips_are_written_without_a_shuffle(spark, lake, capsys, monkeypatch, job):
