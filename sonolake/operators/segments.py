@@ -11,6 +11,7 @@ from __future__ import annotations
 
 import math
 from collections.abc import Callable, Iterator, Sequence
+from itertools import chain, islice
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -35,6 +36,8 @@ from sonolake.storage import Storage
 
 # The share of a recording in a folder store that one row stands for.
 PART_BYTES = 16 << 20
+# A recording in a table store reaches Python in pieces of this size, one after another.
+PIECE_BYTES = 1 << 20
 # Clips that start within this many clip lengths are cut from one span of audio.
 CLIPS_PER_SPAN = 4
 # A span with more places than this is handed out in several copies, each for a share of them.
@@ -168,7 +171,7 @@ def cut_ranges(ranges: DataFrame, store: Store) -> DataFrame:
     """
 
     def read(row: dict, wav: WavFile | None) -> Iterator[dict]:
-        for span in row["spans"]:
+        for span in sorted(row["spans"], key=lambda span: span["start_secs"]):
             if wav is None:
                 yield {**span, "status": "unreadable"}
                 continue
@@ -248,19 +251,20 @@ def _map_recordings(
     """``path`` and the ``columns`` that ``emit`` yields for each file.
 
     ``emit`` gets the ``passed`` values of the file's row and the opened file, None if that is
-    unreadable. Of a table store, only the ``needed`` part of the content is handed to Python. A
-    failure to fetch a file is not mistaken for bad content: it fails the task, which is retried.
+    unreadable. It has to read in the order of the file: of a table store, the ``needed`` part of
+    the content passes through Python piece by piece. A failure to fetch a file is not mistaken for
+    bad content: it fails the task, which is retried.
     """
     schema = StructType.fromDDL(f"path string, {columns}")
     arrow_schema = to_arrow_schema(schema)
     if _in_folder(files):
-        source = ["location", "binary(NULL) AS content"]
+        source, opened = files.select("path", "location", *passed), _opened_at_locations
     else:
-        source = ["length(content) AS size", f"{needed} AS content"]
+        source, opened = _in_pieces(files, needed, passed), _opened_from_pieces
 
     def open_recordings(batches: Batches) -> Batches:
         results, n_bytes = [], 0
-        for row, file in _opened(batches):
+        for row, file in opened(batches):
             for result in emit(row, open_wav(file, row.get("size"))):
                 results.append({"path": row["path"], **result})
                 n_bytes += 1024 + (len(result["audio"]["pcm"]) if "audio" in result else 0)
@@ -270,14 +274,65 @@ def _map_recordings(
         if results:
             yield pa.RecordBatch.from_pylist(results, arrow_schema)
 
-    return map_batches(files.selectExpr("path", *source, *passed), open_recordings, schema)
+    return map_batches(source, open_recordings, schema)
 
 
-def _opened(batches: Batches) -> Iterator[tuple[dict, pa.NativeFile]]:
-    """Each row with the file that is its ``content`` or, without one, lies at its ``location``."""
+def _opened_at_locations(batches: Batches) -> Iterator[tuple[dict, pa.NativeFile]]:
+    """Each row with the file that lies at its ``location``."""
     storage = Storage()
     for batch in batches:
-        for ix, row in enumerate(batch.drop_columns("content").to_pylist()):
-            held = batch["content"][ix].as_buffer()
-            with storage.open(row["location"]) if held is None else pa.BufferReader(held) as file:
+        for row in batch.to_pylist():
+            with storage.open(row["location"]) as file:
                 yield row, file
+
+
+def _in_pieces(files: DataFrame, needed: str, passed: Sequence[str]) -> DataFrame:
+    """``n_pieces`` consecutive rows per file, of which the first has the ``passed`` values."""
+    n_pieces = f"greatest(int(ceil(length(content) / {PIECE_BYTES})), 1)"
+    return (
+        files.selectExpr("path", "length(content) AS size", f"{needed} AS content", *passed)
+        .selectExpr("*", f"explode(sequence(0, {n_pieces} - 1)) AS piece")
+        .selectExpr(
+            "path",
+            "size",
+            f"{n_pieces} AS n_pieces",
+            f"substr(content, piece * {PIECE_BYTES} + 1, {PIECE_BYTES}) AS content",
+            *(f"IF(piece = 0, {name}, NULL) AS {name}" for name in passed),
+        )
+    )
+
+
+def _opened_from_pieces(batches: Batches) -> Iterator[tuple[dict, _PassingFile]]:
+    """The first row of each file of ``_in_pieces``, with the file that its pieces make."""
+    pieces = (
+        (row, content.as_buffer())
+        for batch in batches
+        for row, content in zip(batch.drop_columns("content").to_pylist(), batch["content"])
+    )
+    for row, first in pieces:
+        rest = (content for _, content in islice(pieces, row["n_pieces"] - 1))
+        yield row, _PassingFile(chain([first], rest), row["size"])
+        for _ in rest:
+            pass
+
+
+class _PassingFile:
+    """A file that arrives in pieces. What lies before the start of a read is given up."""
+
+    def __init__(self, pieces: Iterator[pa.Buffer], size: int) -> None:
+        self._pieces, self._size = pieces, size
+        self._held, self._start = bytearray(), 0
+
+    def size(self) -> int:
+        return self._size
+
+    def read_at(self, n_bytes: int, position: int) -> bytes:
+        if position < self._start:
+            raise ValueError(f"Byte {position} has passed; the file is at byte {self._start}")
+        while True:
+            n_passed = min(position - self._start, len(self._held))
+            del self._held[:n_passed]
+            self._start += n_passed
+            if len(self._held) >= n_bytes:
+                return bytes(memoryview(self._held)[:n_bytes])
+            self._held += next(self._pieces)
