@@ -56,9 +56,7 @@ def jaccard_components(
     empty table gives an empty one.
     """
     texts = id_and_text(docs, id_col, text_col)
-    dealt = fan_out(texts)
-    sign = partial(_sign, similarity, _commonness(dealt.select("text"), similarity.shingle_words))
-    signatures = materialize(map_batches(dealt, sign, f"item long, {SIGNATURE}"))
+    signatures = materialize(prefix_signatures(fan_out(texts), similarity))
 
     def add_text(rows: DataFrame) -> DataFrame:
         return texts.join(broadcast_if_small(rows), F.expr("doc_id = item"))
@@ -96,6 +94,12 @@ def drop_near_duplicates(
     return kept.union(one_row_per(rows, id_col))
 
 
+def prefix_signatures(texts: DataFrame, similarity: Similarity) -> DataFrame:
+    """Each ``doc_id`` as an ``item`` whose keys are the rarest shingles of its ``text``."""
+    sign = partial(_sign, similarity, _commonness(texts.select("text"), similarity.shingle_words))
+    return map_batches(texts, sign, f"item long, {SIGNATURE}")
+
+
 def _commonness(texts: DataFrame, width: int) -> Broadcast:
     """A byte per counter that grows with the number of the corpus's shingles that hash to it.
 

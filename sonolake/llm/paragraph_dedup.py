@@ -19,7 +19,7 @@ from __future__ import annotations
 
 import math
 from collections.abc import Callable
-from functools import partial
+from functools import partial, reduce
 from typing import NamedTuple
 
 import numpy as np
@@ -30,6 +30,7 @@ from pyspark.sql import functions as F
 from sonolake.llm.batches import portions
 from sonolake.llm.components import with_component
 from sonolake.llm.frames import fan_out, id_and_text
+from sonolake.llm.jaccard_join import PREFIX_OVERLAP, prefix_signatures
 from sonolake.llm.set_join import SIGNATURE, SetJoin, Similarity, signature_columns
 from sonolake.llm.words import (
     Lists,
@@ -41,8 +42,8 @@ from sonolake.llm.words import (
     spaced_words,
     span_hashes,
 )
-from sonolake.operators.scale import broadcast_if_small, materialize, stage
-from sonolake.runtime import Batches, map_batches
+from sonolake.operators.scale import broadcast_if_small, materialize, measure, stage
+from sonolake.runtime import Batches, concurrently, map_batches
 
 # A place is a range of UTF-8 bytes. The version tells apart different texts under one id.
 PLACE = "doc_id long, version int, start int, stop int"
@@ -54,6 +55,8 @@ PASSAGE = f"{PLACE}, wording long"
 WINDOW_SHARE = 0.5
 # The lengths of groups, in long paragraphs. Longer ones bridge changes that lie close together.
 GROUP_LENGTHS = (1, 1.5, 2)
+# A band with more different groups than this no longer tells them apart.
+CROWDED_BAND = 256
 
 
 class Banding(NamedTuple):
@@ -154,9 +157,43 @@ def _repeated_groups(
     candidates = signed.join(broadcast_if_small(colliding), place, "semi")
     signatures = materialize(candidates.withColumn("item", F.monotonically_increasing_id()))
     places = signatures.select("item", *DOCUMENT, "start", "stop")
-    join = SetJoin(signatures, partial(_add_text, texts, places), similarity)
-    repeated = join.partner_ranges("doc_id").where("low < high")
-    return repeated.selectExpr(*DOCUMENT, "start", "stop", "doc_id = low AS is_first")
+    repeats = _verified_groups(signatures, partial(_add_text, texts, places), similarity)
+    return repeats.select(*DOCUMENT, "start", "stop", "is_first")
+
+
+def _verified_groups(
+    signatures: DataFrame, add_text: Callable, similarity: Similarity
+) -> DataFrame:
+    """The ``SetJoin.repeats`` of colliding groups. One is first only if all its rows say so.
+
+    Near copies collide in the same bands whether or not they are similar enough. The groups of such
+    crowded bands, and those that collide with them, are paired by their rarest shingles, which
+    loses no similar pair among them. All other pairs still meet in their bands.
+    """
+    sets = signatures.select("fingerprint", "keys").distinct()
+    sizes = sets.selectExpr("explode(keys) AS band").groupBy("band").count()
+    crowded = measure(sizes.where(f"count > {CROWDED_BAND}").select("band"))
+    if not crowded.n_rows:
+        return SetJoin(signatures, add_text, similarity).repeats("doc_id")
+    bands = signatures.selectExpr("item", "explode(keys) AS band")
+    core = measure(bands.join(crowded.for_join, "band", "semi").select("item").distinct())
+    near = measure(bands.join(core.for_join, "item", "semi").select("band").distinct())
+    crowd = measure(bands.join(near.for_join, "band", "semi").select("item").distinct())
+
+    def repeats_by(keys: DataFrame, overlap: int | None = None) -> DataFrame:
+        signed = materialize(signatures.drop("keys").join(keys.select("item", "keys"), "item"))
+        return SetJoin(signed, add_text, similarity, overlap).repeats("doc_id")
+
+    def inside() -> DataFrame:
+        texts = stage(add_text(crowd.rows).selectExpr("item AS doc_id", "text"))
+        return repeats_by(prefix_signatures(texts, similarity), PREFIX_OVERLAP)
+
+    def outside() -> DataFrame:
+        reaching = materialize(bands.join(crowd.for_join, "item", "anti").select("band").distinct())
+        keys = F.sort_array(F.collect_list("band")).alias("keys")
+        return repeats_by(bands.join(reaching, "band", "semi").groupBy("item").agg(keys))
+
+    return reduce(DataFrame.unionByName, concurrently(signatures.sparkSession, inside, outside))
 
 
 def _signed(texts: DataFrame, similarity: Similarity, recall: float, pick: Callable) -> DataFrame:

@@ -116,25 +116,29 @@ class SetJoin:
         )
         return self._signatures.join(totals, "fingerprint").select("item", "n_links")
 
-    def partner_ranges(self, column: str) -> DataFrame:
-        """The signatures with the ``low`` and ``high`` end of ``column`` among their similar ones.
+    def repeats(self, column: str) -> DataFrame:
+        """The signatures that are directly similar to one with another value in ``column``.
 
-        Each is similar to itself, and none is reached through others. As for ``link_counts``, the
-        work on a crowd grows with its square.
+        ``is_first`` tells that no similar one has a smaller value. One partner of a smaller value
+        settles both, and most of a crowd finds it beside its pivot. Only the others search on, so
+        the settled ones are never compared block against block.
         """
-        ends = self._signatures.groupBy("fingerprint").agg(
-            F.min("item").alias("item"), F.min(column).alias("low"), F.max(column).alias("high")
-        )
-        ends = materialize(ends)
-        own = ends.drop("fingerprint")
-        apart = no_rows(self._sets.sparkSession, "item long, component long")
-        meetings = _between_components(self._members, self._postings, apart, self._needed)
-        near = self._verify(meetings.join(own, "item"), _range_cells, own.schema.toDDL())
-        widest = own.union(near).groupBy("item").agg(
-            F.min("low").alias("low"), F.max("high").alias("high")
-        )
-        totals = ends.select("item", "fingerprint").join(widest, "item").drop("item")
-        return self._signatures.join(materialize(totals), "fingerprint")
+        ends = [F.min("low").alias("low"), F.max("high").alias("high")]
+        values = self._signatures.withColumns({"low": F.col(column), "high": F.col(column)})
+        sets = materialize(values.groupBy("fingerprint").agg(F.min("item").alias("item"), *ends))
+        own = sets.drop("fingerprint")
+
+        def widened(known: DataFrame, cells: DataFrame) -> DataFrame:
+            near = self._verify(cells, _range_cells, own.schema.toDDL())
+            return known.union(near).groupBy("item").agg(*ends)
+
+        by_pivot = _beside_pivots(self._members.withColumn("guide", F.col("pivot")))
+        guided = materialize(widened(own, by_pivot.join(own, "item")))
+        members = self._members.join(own, "item")
+        found = widened(guided, _with_unsettled(members, self._postings, guided, self._needed))
+        repeated = sets.select("item", "fingerprint").join(found.where("low < high"), "item")
+        rows = self._signatures.join(materialize(repeated.drop("item", "high")), "fingerprint")
+        return rows.withColumn("is_first", F.col(column) == F.col("low")).drop("low")
 
     def _verify(self, requests: DataFrame, report: Callable, columns: str) -> DataFrame:
         rows = self._add_text(requests).select(*requests.columns, "text")
@@ -207,22 +211,54 @@ def _between_components(
     items = materialize(items.withColumn("is_inside", F.expr("component = home")))
     items = blocking.with_block(items, ["home", "is_inside"], _load())
     # Least and greatest component: both are the same just if there is only one.
-    parts = items.groupBy("group", "block").agg(
-        F.min("component").alias("low"), F.max("component").alias("high")
+    items = items.withColumns({"low": F.col("component"), "high": F.col("component")})
+    are_apart = "least(low, other.low) < greatest(high, other.high)"
+    return _meetings(items, postings, needed, are_apart, low="min", high="max").drop("low", "high")
+
+
+def _with_unsettled(
+    members: DataFrame, postings: DataFrame, found: DataFrame, needed: str
+) -> DataFrame:
+    """Cells in which each item meets all that could tell more than the range ``found`` for it.
+
+    An item without a partner under its own ``low`` seeks one ``below`` that, and one without any
+    other value also ``above`` its ``high``. Those that seek nothing lie in blocks of their own.
+    """
+    items = members.join(found.toDF("item", "lowest", "highest"), "item").selectExpr(
+        "* EXCEPT (lowest, highest)",
+        "lowest < low AS is_settled",
+        "if(lowest < low, NULL, low) AS below",
+        "if(lowest < highest, NULL, high) AS above",
     )
+    items = blocking.with_block(materialize(items), ["pivot", "is_settled"], _load())
+    is_sought = "other.low < below OR other.high > above OR low < other.below OR high > other.above"
+    extremes = {"low": "min", "high": "max", "below": "max", "above": "min"}
+    return _meetings(items, postings, needed, is_sought, **extremes)
+
+
+def _meetings(
+    items: DataFrame, postings: DataFrame, needed: str, matters: str, **extremes: str
+) -> DataFrame:
+    """Cells in which ``items`` meet each ``other`` block that passes the filters and ``matters``.
+
+    That condition is symmetric. It reads the columns named in ``extremes``, each as its min or max
+    over the items of a group, and over those that the other block has in a bucket.
+    """
+    summaries = [f"{extreme}({name}) AS {name}" for name, extreme in extremes.items()]
+    parts = items.groupBy("group", "block").agg(*map(F.expr, summaries))
     placed = materialize(postings.drop("merit").join(materialize(parts), "group"))
-    summary = """struct(block, min(size) AS size, max(reach) AS reach,
-                        min(low) AS low, max(high) AS high)"""
+    summary = f"struct(block, min(size) AS size, max(reach) AS reach, {', '.join(summaries)})"
     blocks = placed.groupBy("bucket", "block").agg(F.expr(summary).alias("other")).drop("block")
     meetings = (
         placed.join(materialize(blocks), "bucket")
-        .where(_sizes_fit() & F.expr("least(low, other.low) < greatest(high, other.high)"))
+        .where(_sizes_fit() & F.expr(matters))
         .groupBy("group", "block", "size", F.col("other.block").alias("other_block"))
         .count()
         .where(f"count >= {needed}")
         .select("group", "block", "other_block")
     )
-    return items.join(meetings, ["group", "block"]).select(*blocking.cell_and_side(), "item")
+    sent = items.join(meetings, ["group", "block"])
+    return sent.select(*blocking.cell_and_side(), "item", *extremes)
 
 
 def _sizes_fit() -> Column:

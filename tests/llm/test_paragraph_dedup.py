@@ -8,7 +8,7 @@ from itertools import combinations, islice
 
 import pytest
 
-from sonolake.llm import queries, set_join
+from sonolake.llm import paragraph_dedup, queries, set_join
 from sonolake.llm.paragraph_dedup import Banding, remove_repeated_passages
 from tests.llm import support
 from tests.llm.support import edited, frame, prose, shingle_set, spaced_words, with_clashes
@@ -134,6 +134,29 @@ def test_an_edited_passage_of_short_paragraphs_goes(spark, settings):
     assert {row.doc_id for row in found if row.has_repeats} == set(range(1, 8))
 
 
+def test_a_crowd_of_short_paragraphs_is_not_compared_block_against_block(spark, monkeypatch):
+    verify, n_sent = set_join.SetJoin._verify, []
+
+    def note_requests(join, requests, *args):
+        n_sent.append(requests.count())
+        return verify(join, requests, *args)
+
+    monkeypatch.setattr(set_join.SetJoin, "_verify", note_requests)
+    monkeypatch.setattr(set_join, "BLOCK_ITEMS", 16)
+    monkeypatch.setattr(paragraph_dedup, "CROWDED_BAND", 16, raising=False)
+    copies = [edited(prose(0, 60), 1 + key % 2, key).split() for key in range(600)]
+    copies += [edited(prose(1 + key // 2, 60), key % 2, key).split() for key in range(10)]
+    rows = [(key, " ".join([*own[:30], "\n", *own[30:]])) for key, own in enumerate(copies)]
+    texts = frame(spark, rows).selectExpr("*", "hash(text) AS version")
+    found = paragraph_dedup._repeated_groups(texts, set_join.Similarity(), 50, 0.99).collect()
+
+    pairs = combinations(enumerate(shingle_set(own, 5) for own in copies), 2)
+    links = [(a, b) for (a, x), (b, y) in pairs if 5 * len(x & y) >= 4 * len(x | y)]
+    assert {row.doc_id for row in found} == {key for link in links for key in link}
+    assert {row.doc_id for row in found if not row.is_first} == {later for _, later in links}
+    assert sum(n_sent) < 15 * len(rows)
+
+
 def test_an_empty_table_gives_an_empty_one(spark):
     assert remove_repeated_passages(frame(spark, [])).collect() == []
     with pytest.raises(ValueError, match="a word at least"):
