@@ -50,18 +50,20 @@ def shared_postings(postings: DataFrame, buckets: DataFrame) -> DataFrame:
     return materialize(postings.join(materialize(shared), "bucket", "semi"))
 
 
-def choose_pivots(postings: DataFrame, fits: Column) -> DataFrame:
+def choose_pivots(postings: DataFrame, fits: Column, worth: Column | int = 1) -> DataFrame:
     """``(group, pivot, n_fitting)``: the group that heads most of the crowd in a group's buckets.
 
     A bucket's head is its posting of the highest ``merit``. ``n_fitting`` counts the buckets under
     the pivot in which ``fits`` holds between a posting's columns and those in the struct ``other``.
+    Each counts as much as the posting is ``worth``.
     """
     head = F.max(F.struct("merit", *postings.drop("bucket", "merit").columns))
     heads = postings.groupBy("bucket").agg(head.alias("other"), F.count("*").alias("crowd"))
+    n_fitting = F.sum(F.when(fits, worth).otherwise(0))
     votes = (
         postings.join(materialize(heads.where("crowd > 1")), "bucket")
         .groupBy("group", F.col("other.group").alias("pivot"))
-        .agg(F.sum("crowd").alias("weight"), F.count_if(fits).alias("n_fitting"))
+        .agg(F.sum("crowd").alias("weight"), n_fitting.alias("n_fitting"))
     )
     best = votes.groupBy("group").agg(F.max(F.struct("weight", "pivot", "n_fitting")).alias("best"))
     return best.select("group", "best.pivot", "best.n_fitting")

@@ -27,7 +27,7 @@ from sonolake.runtime import Batches, map_batches
 # Prefixes are long enough for similar sets to share this many shingles in them, which a common
 # phrase alone does not bring about (Wang, Li and Feng, SIGMOD 2012).
 PREFIX_OVERLAP = 4
-# The counters by which shingles are ordered, and the slices in which they are added up.
+# The most counters by which shingles are ordered, and the slices in which they are added up.
 COUNTERS = 1 << 22
 COUNTER_SLICES = 256
 # Each counting task sends all counters, so there are no more such tasks than this per core.
@@ -94,42 +94,50 @@ def drop_near_duplicates(
     return kept.union(one_row_per(rows, id_col))
 
 
-def prefix_signatures(texts: DataFrame, similarity: Similarity) -> DataFrame:
-    """Each ``doc_id`` as an ``item`` whose keys are the rarest shingles of its ``text``."""
-    sign = partial(_sign, similarity, _commonness(texts.select("text"), similarity.shingle_words))
-    return map_batches(texts, sign, f"item long, {SIGNATURE}")
+def prefix_signatures(
+    texts: DataFrame, similarity: Similarity, n_counters: int = COUNTERS
+) -> DataFrame:
+    """Each ``doc_id`` as an ``item`` whose keys are the rarest shingles of its ``text``.
+
+    Rarity is told by about ``n_counters``, so few texts can do with little memory.
+    """
+    n_counters = min(max(1 << (n_counters - 1).bit_length(), COUNTER_SLICES), COUNTERS)
+    commonness = _commonness(texts.select("text"), similarity.shingle_words, n_counters)
+    return map_batches(texts, partial(_sign, similarity, commonness), f"item long, {SIGNATURE}")
 
 
-def _commonness(texts: DataFrame, width: int) -> Broadcast:
+def _commonness(texts: DataFrame, width: int, n_counters: int) -> Broadcast:
     """A byte per counter that grows with the number of the corpus's shingles that hash to it.
 
     Shingles that share a counter only blur the order, and any order gives the same result.
     """
     context = texts.sparkSession.sparkContext
     few_tasks = texts.coalesce(COUNTING_WAVES * context.defaultParallelism)
-    counted = map_batches(few_tasks, partial(_count, width), "slice int, counts binary")
-    totals = map_batches(counted.repartition("slice"), _add_up, "slice int, counts binary")
-    counts = np.zeros((COUNTER_SLICES, COUNTERS // COUNTER_SLICES), np.float32)
-    for number, total in totals.collect():
-        counts[number] = np.frombuffer(total, np.float32)
-    levels = np.minimum(10 * np.log2(1 + (counts - counts.min())), 255)
-    return context.broadcast(levels.astype(np.uint8).ravel())
-
-
-def _count(width: int, batches: Batches) -> Batches:
-    counts = np.zeros(COUNTERS, np.float32)
+    columns = "slice int, counts binary"
+    counted = map_batches(few_tasks, partial(_count, width, n_counters), columns)
+    totals = map_batches(counted.repartition("slice"), partial(_add_up, n_counters), columns)
+    slices = {number: np.frombuffer(total, np.float32) for number, total in totals.collect()}
+    least = min(map(np.min, slices.values()), default=0)
+    levels = np.zeros((COUNTER_SLICES, n_counters // COUNTER_SLICES), np.uint8)
+    for number, counts in slices.items():
+        levels[number] = np.minimum(10 * np.log2(1 + (counts - least)), 255)
+    return context.broadcast(levels.ravel())
+
+
+def _count(width: int, n_counters: int, batches: Batches) -> Batches:
+    counts = np.zeros(n_counters, np.float32)
     for rows in portions(batches):
         hashes = shingles(spaced_words(rows["text"]).hashes(), width).values
-        np.add.at(counts, _counter_of(hashes), np.float32(1))
+        np.add.at(counts, _counter_of(hashes, n_counters), np.float32(1))
     packed = [pa.compress(part, "zstd", asbytes=True) for part in np.split(counts, COUNTER_SLICES)]
     yield pa.record_batch({"slice": np.arange(COUNTER_SLICES, dtype=np.int32), "counts": packed})
 
 
-def _add_up(batches: Batches) -> Batches:
+def _add_up(n_counters: int, batches: Batches) -> Batches:
     totals: dict[int, np.ndarray] = {}
     for batch in batches:
         for number, packed in zip(*batch.to_pydict().values(), strict=True):
-            counts = pa.decompress(packed, 4 * COUNTERS // COUNTER_SLICES, "zstd")
+            counts = pa.decompress(packed, 4 * n_counters // COUNTER_SLICES, "zstd")
             totals[number] = totals.get(number, np.float64(0)) + np.frombuffer(counts, np.float32)
     sums = pa.array([total.astype(np.float32).tobytes() for total in totals.values()], pa.binary())
     yield pa.record_batch({"slice": pa.array(list(totals), pa.int32()), "counts": sums})
@@ -139,12 +147,13 @@ def _sign(similarity: Similarity, commonness: Broadcast, batches: Batches) -> Ba
     above, below = similarity.ratio
     for rows in portions(batches):
         hashes = shingles(spaced_words(rows["text"]).hashes(), similarity.shingle_words)
-        levels = commonness.value[_counter_of(hashes.values)].astype(np.uint64)
+        counters = _counter_of(hashes.values, len(commonness.value))
+        levels = commonness.value[counters].astype(np.uint64)
         sets = Lists(levels << 56 | hashes.values >> 8, hashes.bounds).as_sets()
         may_differ = sets.sizes * (below - above) // below
         prefixes = sets.heads(np.minimum(may_differ + PREFIX_OVERLAP, sets.sizes))
         yield pa.record_batch({"item": rows["doc_id"], **signature_columns(sets, prefixes)})
 
 
-def _counter_of(hashes: np.ndarray) -> np.ndarray:
-    return hashes.view(np.int64) & (COUNTERS - 1)
+def _counter_of(hashes: np.ndarray, n_counters: int) -> np.ndarray:
+    return hashes.view(np.int64) & (n_counters - 1)

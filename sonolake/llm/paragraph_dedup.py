@@ -19,7 +19,7 @@ from __future__ import annotations
 
 import math
 from collections.abc import Callable
-from functools import partial, reduce
+from functools import partial
 from typing import NamedTuple
 
 import numpy as np
@@ -43,7 +43,7 @@ from sonolake.llm.words import (
     span_hashes,
 )
 from sonolake.operators.scale import broadcast_if_small, materialize, measure, stage
-from sonolake.runtime import Batches, concurrently, map_batches
+from sonolake.runtime import Batches, map_batches
 
 # A place is a range of UTF-8 bytes. The version tells apart different texts under one id.
 PLACE = "doc_id long, version int, start int, stop int"
@@ -57,6 +57,8 @@ WINDOW_SHARE = 0.5
 GROUP_LENGTHS = (1, 1.5, 2)
 # A band with more different groups than this no longer tells them apart.
 CROWDED_BAND = 256
+# The counters that order a crowd's shingles, for each of its groups. Near copies add few shingles.
+COUNTERS_PER_GROUP = 8
 
 
 class Banding(NamedTuple):
@@ -157,43 +159,46 @@ def _repeated_groups(
     candidates = signed.join(broadcast_if_small(colliding), place, "semi")
     signatures = materialize(candidates.withColumn("item", F.monotonically_increasing_id()))
     places = signatures.select("item", *DOCUMENT, "start", "stop")
-    repeats = _verified_groups(signatures, partial(_add_text, texts, places), similarity)
-    return repeats.select(*DOCUMENT, "start", "stop", "is_first")
+    join = _join_of_groups(signatures, partial(_add_text, texts, places), similarity)
+    return join.repeats("doc_id").select(*DOCUMENT, "start", "stop", "is_first")
 
 
-def _verified_groups(
-    signatures: DataFrame, add_text: Callable, similarity: Similarity
-) -> DataFrame:
-    """The ``SetJoin.repeats`` of colliding groups. One is first only if all its rows say so.
+def _join_of_groups(signatures: DataFrame, add_text: Callable, similarity: Similarity) -> SetJoin:
+    """One join of all colliding groups.
 
     Near copies collide in the same bands whether or not they are similar enough. The groups of such
     crowded bands, and those that collide with them, are paired by their rarest shingles, which
-    loses no similar pair among them. All other pairs still meet in their bands.
+    loses no similar pair among them. They keep the bands that lead out of the crowd, so all other
+    pairs still meet. The crowd is traced among the few bands that different sets share.
     """
-    sets = signatures.select("fingerprint", "keys").distinct()
-    sizes = sets.selectExpr("explode(keys) AS band").groupBy("band").count()
-    crowded = measure(sizes.where(f"count > {CROWDED_BAND}").select("band"))
-    if not crowded.n_rows:
-        return SetJoin(signatures, add_text, similarity).repeats("doc_id")
-    bands = signatures.selectExpr("item", "explode(keys) AS band")
-    core = measure(bands.join(crowded.for_join, "band", "semi").select("item").distinct())
-    near = measure(bands.join(core.for_join, "item", "semi").select("band").distinct())
-    crowd = measure(bands.join(near.for_join, "band", "semi").select("item").distinct())
-
-    def repeats_by(keys: DataFrame, overlap: int | None = None) -> DataFrame:
-        signed = materialize(signatures.drop("keys").join(keys.select("item", "keys"), "item"))
-        return SetJoin(signed, add_text, similarity, overlap).repeats("doc_id")
-
-    def inside() -> DataFrame:
-        texts = stage(add_text(crowd.rows).selectExpr("item AS doc_id", "text"))
-        return repeats_by(prefix_signatures(texts, similarity), PREFIX_OVERLAP)
-
-    def outside() -> DataFrame:
-        reaching = materialize(bands.join(crowd.for_join, "item", "anti").select("band").distinct())
-        keys = F.sort_array(F.collect_list("band")).alias("keys")
-        return repeats_by(bands.join(reaching, "band", "semi").groupBy("item").agg(keys))
-
-    return reduce(DataFrame.unionByName, concurrently(signatures.sparkSession, inside, outside))
+    sets = stage(signatures.groupBy("fingerprint", "keys").agg(F.min("item").alias("item")))
+    bands = sets.selectExpr("item", "explode(keys) AS band")
+    shared = stage(bands.join(stage(bands.groupBy("band").count().where("count > 1")), "band"))
+    core = measure(shared.where(f"count > {CROWDED_BAND}").select("item").distinct())
+    if not core.n_rows:
+        return SetJoin(signatures, add_text, similarity)
+    near = stage(shared.join(core.for_join, "item", "semi").select("band").distinct())
+    crowd = measure(shared.join(near, "band", "semi").select("item").distinct())
+    exits = (
+        shared.join(crowd.for_join, "item", "semi")
+        .join(stage(shared.join(crowd.for_join, "item", "anti").select("band")), "band", "semi")
+        .groupBy("item")
+        .agg(F.sort_array(F.collect_list("band")).alias("exits"))
+    )
+    texts = stage(add_text(crowd.rows).selectExpr("item AS doc_id", "text"))
+    new_keys = (
+        prefix_signatures(texts, similarity, COUNTERS_PER_GROUP * crowd.n_rows)
+        .selectExpr("item", "keys AS prefix")
+        .join(sets.drop("keys"), "item")
+        .join(exits, "item", "left")
+        .drop("item")
+    )
+    mixed = signatures.join(stage(new_keys), "fingerprint", "left").selectExpr(
+        "* EXCEPT (keys, prefix, exits)",
+        "coalesce(prefix || coalesce(exits, array()), keys) AS keys",
+        "zeroifnull(array_size(prefix)) AS n_prefix",
+    )
+    return SetJoin(stage(mixed), add_text, similarity, PREFIX_OVERLAP)
 
 
 def _signed(texts: DataFrame, similarity: Similarity, recall: float, pick: Callable) -> DataFrame:

@@ -72,6 +72,8 @@ class SetJoin:
         add_text: Adds the ``text`` to rows that name an ``item``.
         prefix_overlap: Given if the keys are prefixes under one order, in which similar sets share
             that many keys. Then their number and positions are filtered too, not only the sizes.
+            If the signatures have an ``n_prefix``, the keys after that many are bands, of which
+            one in common is enough.
     """
 
     def __init__(
@@ -149,11 +151,13 @@ def _postings(signatures: DataFrame, similarity: Similarity, overlap: int | None
     """A row per group and shared key; ``reach`` is the largest partner that it can stand for.
 
     The keys before the first that two prefixes share are missing from the intersection, so a late
-    key leaves room only for a small partner.
+    key leaves room only for a small partner. A band beside prefixes is ``worth`` their ``overlap``.
     """
     above, below = similarity.ratio
-    missed = f"greatest(position - {overlap - 1}, 0)" if overlap else "0"
-    groups = signatures.groupBy("size", "keys").agg(
+    is_mixed = "n_prefix" in signatures.columns
+    in_prefix = "position < n_prefix" if is_mixed else "true"
+    missed = f"if({in_prefix}, greatest(position - {overlap - 1}, 0), 0)" if overlap else "0"
+    groups = signatures.groupBy("size", "keys", *(["n_prefix"] if is_mixed else [])).agg(
         F.min("item").alias("group"), F.count("*").alias("n_copies")
     )
     postings = groups.select("*", F.posexplode("keys").alias("position", "bucket")).selectExpr(
@@ -162,7 +166,8 @@ def _postings(signatures: DataFrame, similarity: Similarity, overlap: int | None
         "size",
         f"(size - {missed}) * {above + below}L DIV {above} - size AS reach",
         # The most typical text of a crowd has the fewest rare shingles, or else the most copies.
-        "-position AS merit" if overlap else "n_copies AS merit",
+        f"if({in_prefix}, -position, n_copies) AS merit" if overlap else "n_copies AS merit",
+        *([f"if({in_prefix}, 1, {overlap}) AS worth"] if is_mixed else []),
     )
     return blocking.shared_postings(postings, signatures.selectExpr("explode(keys) AS bucket"))
 
@@ -176,7 +181,7 @@ def _members(sets: DataFrame, postings: DataFrame, needed: str) -> DataFrame:
     several = sets.groupBy("size", "all_keys").agg(
         F.min("item").alias("group"), F.count("*").alias("n_items")
     )
-    pivots = blocking.choose_pivots(postings, _sizes_fit())
+    pivots = blocking.choose_pivots(postings, _sizes_fit(), _worth(postings))
     return materialize(
         sets.join(materialize(several.where("n_items > 1")), ["size", "all_keys"], "left")
         .withColumn("group", F.coalesce("group", "item"))
@@ -253,8 +258,8 @@ def _meetings(
         placed.join(materialize(blocks), "bucket")
         .where(_sizes_fit() & F.expr(matters))
         .groupBy("group", "block", "size", F.col("other.block").alias("other_block"))
-        .count()
-        .where(f"count >= {needed}")
+        .agg(F.sum(_worth(postings)).alias("n_shared"))
+        .where(f"n_shared >= {needed}")
         .select("group", "block", "other_block")
     )
     sent = items.join(meetings, ["group", "block"])
@@ -265,6 +270,10 @@ def _sizes_fit() -> Column:
     return F.expr("size <= other.reach AND other.size <= reach")
 
 
+def _worth(postings: DataFrame) -> Column:
+    return F.col("worth") if "worth" in postings.columns else F.lit(1)
+
+
 def _load() -> Column:
     return F.greatest(F.col("size") / BLOCK_SHINGLES, F.lit(1 / BLOCK_ITEMS))
 

@@ -157,6 +157,34 @@ def test_a_crowd_of_short_paragraphs_is_not_compared_block_against_block(spark,
     assert sum(n_sent) < 15 * len(rows)
 
 
+def test_a_crowd_and_what_leads_away_from_it_take_one_join_and_few_counters(spark, monkeypatch):
+    repeats, broadcast, joins, sent = set_join.SetJoin.repeats, spark.sparkContext.broadcast, [], []
+
+    def note_join(join, column):
+        joins.append(join)
+        return repeats(join, column)
+
+    def note_bytes(value):
+        sent.append(value.nbytes)
+        return broadcast(value)
+
+    monkeypatch.setattr(set_join.SetJoin, "repeats", note_join)
+    monkeypatch.setattr(spark.sparkContext, "broadcast", note_bytes)
+    monkeypatch.setattr(paragraph_dedup, "CROWDED_BAND", 8)
+    # Each link of the chain is similar to its neighbours alone, and the first lies in the crowd.
+    chain = [support.words("chain", 400)[start : start + 80] for start in range(0, 300, 5)]
+    copies = [edited(" ".join(chain[0]), 1, key).split() for key in range(100)] + chain
+    rows = [(key, " ".join([*own[:40], "\n", *own[40:]])) for key, own in enumerate(copies)]
+    texts = frame(spark, rows).selectExpr("*", "hash(text) AS version")
+    found = paragraph_dedup._repeated_groups(texts, set_join.Similarity(), 50, 0.99).collect()
+
+    pairs = combinations(enumerate(shingle_set(own, 5) for own in copies), 2)
+    links = [(a, b) for (a, x), (b, y) in pairs if 5 * len(x & y) >= 4 * len(x | y)]
+    assert {row.doc_id for row in found} == {key for link in links for key in link}
+    assert {row.doc_id for row in found if not row.is_first} == {later for _, later in links}
+    assert len(joins) == 1 and 0 < sum(sent) < 100 * len(rows)
+
+
 def test_an_empty_table_gives_an_empty_one(spark):
     assert remove_repeated_passages(frame(spark, [])).collect() == []
     with pytest.raises(ValueError, match="a word at least"):
