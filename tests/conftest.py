@@ -59,3 +59,9 @@ def tables(request) -> Path:
 def lake(spark, made_up, tmp_path) -> Lake:
     """The made-up tables with an empty output folder."""
     return Lake(spark, made_up, tmp_path / "output")
+
+
+@pytest.fixture
+def default_batches(spark) -> None:
+    """The session with Spark's own limit on a batch, whatever earlier jobs have set."""
+    spark.conf.unset("spark.sql.execution.arrow.maxBytesPerBatch")

@@ -8,11 +8,12 @@ import pytest
 from pyspark.sql import functions as F
 
 from sonolake import Lake, Settings, plans
+from sonolake.functions.udfs import stacked_udf
 from sonolake.models import CONVOLUTIONAL, descent, training
 from sonolake.operators.segments import split_blocks
 from tests import odd_tables
 from tests.odd_tables import TRAINABLE, stored
-from tests.support import rows_of, tone, wav, write_tables
+from tests.support import configured, rows_of, tone, wav, write_tables
 
 
 @pytest.mark.parametrize("seconds", [4.0, 2.5])
@@ -53,3 +54,16 @@ def test_a_network_is_trained_from_files_and_then_scores(spark, made_up, monkeyp
     blocks = lake.read("block_scores").where("scored").groupBy("file_name", "offset_secs")
     totals = [total for *_, total in rows_of(blocks.sum("probability"))]
     assert totals and totals == pytest.approx([1] * len(totals), abs=1e-5)
+
+
+def test_clips_are_analysed_in_small_batches_unless_the_session_has_a_limit(spark, default_batches):
+    clip = "struct(1 AS sample_rate, 1 AS channels, 8 AS bits, binary(repeat(id, 40000)) AS pcm)"
+    clips = spark.range(100, 300, numPartitions=1).selectExpr(f"{clip} AS audio")
+
+    def most_bytes_held() -> int:
+        held = stacked_udf(lambda stack: {"n": stack["pcm"].nbytes}, "n long", rows_per_result=200)
+        return max(rows_of(clips.select(held("audio")["n"])))[0]
+
+    assert most_bytes_held() < 5 << 20
+    with configured(spark, {"spark.sql.execution.arrow.maxBytesPerBatch": str(32 << 20)}):
+        assert most_bytes_held() == 200 * 120_000
