@@ -3,13 +3,16 @@
 from __future__ import annotations
 
 import re
+from collections import Counter
 
 import pyarrow.parquet as pq
 import pytest
 
+from sonolake import Lake, Settings
 from sonolake.cli import JOBS
+from sonolake.plans import training_data
 from sonolake.sinks.tables import Table
-from tests.support import configured, output_folder
+from tests.support import configured, output_folder, rows_of
 
 # Less than the examples of the made-up tables take, even without their audio.
 FEW_BYTES_ARE_SMALL = {
@@ -44,3 +47,29 @@ def test_cut_clips_are_written_without_a_shuffle(spark, lake, capsys, monkeypatc
     assert not re.search(r"Exchange\nInput .*audio#", capsys.readouterr().out)
     files = output_folder(lake).glob("tables/training_*/**/class_id=*/*.parquet")
     assert {pq.read_metadata(file).row_group(0).column(0).compression for file in files} == {"ZSTD"}
+
+
+@pytest.mark.parametrize(
+    "job",
+    [
+        "drain_iteration_queue",
+        "train_iteration",
+        "train_then_score",
+        "build_training_set",
+        "train_test_split",
+    ],
+)
+def test_a_task_files_only_so_many_clips(spark, made_up, monkeypatch, job):
+    write, places = Table._write, set()
+
+    def note_places(table, area, rows, *args):
+        if "audio" in rows.columns:
+            held = rows.selectExpr("spark_partition_id()", "source_path", "offset_secs")
+            places.update(rows_of(held))
+        return write(table, area, rows, *args)
+
+    monkeypatch.setattr(Table, "_write", note_places)
+    monkeypatch.setattr(training_data, "PLACES_PER_FILE", 8, raising=False)
+    with configured(spark, {"spark.sql.files.maxPartitionBytes": str(8 << 20)}):
+        JOBS[job](spark, Lake(spark, made_up, settings=Settings(epochs=1)))
+    assert max(Counter(task for task, *_ in places).values()) <= 2 * 8 < len(places)
