@@ -29,7 +29,7 @@ from sonolake.operators.scale import (
     spread,
     tasks_for,
 )
-from sonolake.runtime import Batches, map_batches
+from sonolake.runtime import Batches, map_batches, use_small_batches
 from sonolake.schemas import AUDIO
 from sonolake.sources.store import FolderStore, Store
 from sonolake.storage import Storage
@@ -274,6 +274,7 @@ def _map_recordings(
         if results:
             yield pa.RecordBatch.from_pylist(results, arrow_schema)
 
+    use_small_batches(files.sparkSession)
     return map_batches(source, open_recordings, schema)
 
 

@@ -179,3 +179,18 @@ def _close(a: object, b: object, tolerance: float) -> bool:
     if isinstance(a, float) and isinstance(b, float):
         return math.isclose(a, b, rel_tol=1e-12, abs_tol=tolerance) or (a != a and b != b)
     return a == b
+
+
+def note_batch_bytes(module, monkeypatch) -> list[int]:
+    """A list that gets the size of every batch that ``module`` sends to Python from now on."""
+    map_batches, sizes = module.map_batches, []
+
+    def measure_batches(batches):
+        return (pa.record_batch({"n_bytes": [batch.nbytes]}) for batch in batches)
+
+    def note_sizes(rows, *args):
+        sizes.extend(n for (n,) in rows.mapInArrow(measure_batches, "n_bytes long").collect())
+        return map_batches(rows, *args)
+
+    monkeypatch.setattr(module, "map_batches", note_sizes)
+    return sizes

@@ -11,6 +11,8 @@ from pyspark.sql import functions as F
 from sonolake import Lake, Settings
 from sonolake.cli import JOBS
 from sonolake.operators import segments
+from tests import support
+from tests.odd_tables import stored
 from tests.support import assert_same_rows, configured, rows_of
 
 
@@ -48,3 +50,11 @@ def test_pieces_that_have_passed_are_not_held():
     assert overlapping == (bytes([198, 198, 199, 199]), bytes([198, 199])) and peak < 10**6
     with pytest.raises(ValueError, match="has passed"):
         file.read_at(1, 0)
+
+
+def test_only_a_few_pieces_travel_together(spark, tmp_path, monkeypatch, default_batches):
+    recording = stored("/sea/long.wav", support.wav(support.tone(90, 400, 16_000), 16_000))
+    lake = Lake(spark, support.write_tables(tmp_path, {"stored_files": [recording]}))
+    sizes = support.note_batch_bytes(segments, monkeypatch)
+    assert segments.split_blocks(lake.read("stored_files"), 4.0).count() == 100
+    assert max(sizes) < 6 << 20 < sum(sizes)
