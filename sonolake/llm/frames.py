@@ -28,12 +28,13 @@ def id_and_text(docs: DataFrame, id_col: str, text_col: str) -> DataFrame:
 
 
 def fan_out(rows: DataFrame) -> DataFrame:
-    """Deal a small table out to the cores, since its scan would be a single task."""
+    """Deal a small table out to the cores, unless its files already give its scan enough tasks."""
     cores = rows.sparkSession.sparkContext.defaultParallelism
     size = scan_bytes(rows)
-    if MIN_TASK_BYTES < size < cores * UNSPLIT_BYTES_PER_CORE:
-        return rows.repartition(min(cores, math.ceil(size / MIN_TASK_BYTES)))
-    return rows
+    if not MIN_TASK_BYTES < size < cores * UNSPLIT_BYTES_PER_CORE:
+        return rows
+    n_tasks = min(cores, math.ceil(size / MIN_TASK_BYTES))
+    return rows if len(rows.inputFiles()) >= n_tasks else rows.repartition(n_tasks)
 
 
 def running_totals(rows: DataFrame, order: Sequence[Column | str], **values: Column) -> DataFrame:

@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 from sonolake.llm.batches import portions
 from sonolake.llm.components import with_component
 from sonolake.llm.frames import fan_out, id_and_text, one_row_per, spare_name, without_ids
+from sonolake.llm.partner_search import RANK_BITS
 from sonolake.llm.set_join import SIGNATURE, SetJoin, Similarity, signature_columns
 from sonolake.llm.words import Lists, shingles, spaced_words
 from sonolake.operators.scale import broadcast_if_small, materialize, measure
@@ -149,7 +150,8 @@ def _sign(similarity: Similarity, commonness: Broadcast, batches: Batches) -> Ba
         hashes = shingles(spaced_words(rows["text"]).hashes(), similarity.shingle_words)
         counters = _counter_of(hashes.values, len(commonness.value))
         levels = commonness.value[counters].astype(np.uint64)
-        sets = Lists(levels << 56 | hashes.values >> 8, hashes.bounds).as_sets()
+        ranked = levels << (64 - RANK_BITS) | hashes.values >> RANK_BITS
+        sets = Lists(ranked, hashes.bounds).as_sets()
         may_differ = sets.sizes * (below - above) // below
         prefixes = sets.heads(np.minimum(may_differ + PREFIX_OVERLAP, sets.sizes))
         yield pa.record_batch({"item": rows["doc_id"], **signature_columns(sets, prefixes)})

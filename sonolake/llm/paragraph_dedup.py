@@ -30,7 +30,7 @@ from pyspark.sql import functions as F
 from sonolake.llm.batches import portions
 from sonolake.llm.components import with_component
 from sonolake.llm.frames import fan_out, id_and_text
-from sonolake.llm.jaccard_join import PREFIX_OVERLAP, prefix_signatures
+from sonolake.llm.jaccard_join import prefix_signatures
 from sonolake.llm.set_join import SIGNATURE, SetJoin, Similarity, signature_columns
 from sonolake.llm.words import (
     Lists,
@@ -176,7 +176,7 @@ def _join_of_groups(signatures: DataFrame, add_text: Callable, similarity: Simil
     shared = stage(bands.join(stage(bands.groupBy("band").count().where("count > 1")), "band"))
     core = measure(shared.where(f"count > {CROWDED_BAND}").select("item").distinct())
     if not core.n_rows:
-        return SetJoin(signatures, add_text, similarity)
+        return SetJoin(signatures.withColumn("n_prefix", F.lit(0)), add_text, similarity)
     near = stage(shared.join(core.for_join, "item", "semi").select("band").distinct())
     crowd = measure(shared.join(near, "band", "semi").select("item").distinct())
     exits = (
@@ -198,7 +198,7 @@ def _join_of_groups(signatures: DataFrame, add_text: Callable, similarity: Simil
         "coalesce(prefix || coalesce(exits, array()), keys) AS keys",
         "zeroifnull(array_size(prefix)) AS n_prefix",
     )
-    return SetJoin(stage(mixed), add_text, similarity, PREFIX_OVERLAP)
+    return SetJoin(stage(mixed), add_text, similarity)
 
 
 def _signed(texts: DataFrame, similarity: Similarity, recall: float, pick: Callable) -> DataFrame:
@@ -298,7 +298,8 @@ def _line_groups(min_words: int, lines: Lists, texts: np.ndarray) -> tuple[np.nd
     for n_words in (math.ceil(min_words * length) for length in GROUP_LENGTHS):
         groups.append((each, np.searchsorted(upto, since + n_words)))
         groups.append((np.searchsorted(since, upto - n_words, "right") - 1, each))
-    firsts, lasts = np.hstack(groups).clip(0, len(short) - 1)
+    edges = np.hstack(groups)
+    firsts, lasts = edges[:, (edges[0] >= 0) & (edges[1] < len(short))]
     fits = (series[firsts] == series[lasts]) & (upto[lasts] - since[firsts] >= min_words)
     firsts, lasts = np.divmod(np.unique(firsts[fits] * len(short) + lasts[fits]), len(short))
     return short[firsts], short[lasts] + 1

@@ -7,6 +7,8 @@ is the same for both, and loses no link between sets that share keys:
 2. Each group is paired with one pivot group. If the pair passes the filters, its members are
    verified. That joins most of a crowd of near copies in linear time.
 3. What still shares keys with another component is filtered and verified block against block.
+
+Whether a set has any similar one before or after it takes less work; see ``partner_search``.
 """
 
 from __future__ import annotations
@@ -14,18 +16,18 @@ from __future__ import annotations
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 from fractions import Fraction
-from functools import partial
+from functools import cached_property, partial
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from sonolake.llm import blocking
+from sonolake.llm import blocking, partner_search
 from sonolake.llm.batches import portions
 from sonolake.llm.components import connected_components, local_roots, with_component
 from sonolake.llm.words import Lists, mix, shingle_sets
-from sonolake.operators.scale import materialize
+from sonolake.operators.scale import broadcast_if_small, materialize, stage
 from sonolake.runtime import Batches, no_rows
 
 SIGNATURE = "size int, fingerprint binary, keys array<bigint>"
@@ -72,8 +74,6 @@ class SetJoin:
         add_text: Adds the ``text`` to rows that name an ``item``.
         prefix_overlap: Given if the keys are prefixes under one order, in which similar sets share
             that many keys. Then their number and positions are filtered too, not only the sizes.
-            If the signatures have an ``n_prefix``, the keys after that many are bands, of which
-            one in common is enough.
     """
 
     def __init__(
@@ -84,15 +84,23 @@ class SetJoin:
         prefix_overlap: int | None = None,
     ) -> None:
         self._signatures, self._add_text, self._similarity = signatures, add_text, similarity
-        self._sets = materialize(
-            signatures.groupBy("size", F.xxhash64("keys").alias("all_keys"), "fingerprint").agg(
-                F.min("item").alias("item"), F.count("*").alias("n_copies")
-            )
-        )
+        self._overlap = prefix_overlap
         above, below = similarity.ratio
         self._needed = f"least({prefix_overlap or 1}, (size * {above}L + {below - 1}) DIV {below})"
-        self._postings = _postings(signatures, similarity, prefix_overlap)
-        self._members = _members(self._sets, self._postings, self._needed)
+
+    @cached_property
+    def _sets(self) -> DataFrame:
+        all_keys = F.xxhash64("keys").alias("all_keys")
+        equal = self._signatures.groupBy("size", all_keys, "fingerprint")
+        return materialize(equal.agg(F.min("item").alias("item"), F.count("*").alias("n_copies")))
+
+    @cached_property
+    def _postings(self) -> DataFrame:
+        return _postings(self._signatures, self._similarity, self._overlap)
+
+    @cached_property
+    def _members(self) -> DataFrame:
+        return _members(self._sets, self._postings, self._needed)
 
     def components(self) -> DataFrame:
         """``(item, component)`` for every item that is linked to a smaller one."""
@@ -122,42 +130,61 @@ class SetJoin:
         """The signatures that are directly similar to one with another value in ``column``.
 
         ``is_first`` tells that no similar one has a smaller value. One partner of a smaller value
-        settles both, and most of a crowd finds it beside its pivot. Only the others search on, so
-        the settled ones are never compared block against block.
+        settles both, and most of a crowd finds it among a few heads. Only the others search on.
+        The signatures need an ``n_prefix``: so many of their keys are a prefix, and the rest bands.
         """
+        ratio = self._similarity.ratio
         ends = [F.min("low").alias("low"), F.max("high").alias("high")]
-        values = self._signatures.withColumns({"low": F.col(column), "high": F.col(column)})
-        sets = materialize(values.groupBy("fingerprint").agg(F.min("item").alias("item"), *ends))
-        own = sets.drop("fingerprint")
-
-        def widened(known: DataFrame, cells: DataFrame) -> DataFrame:
-            near = self._verify(cells, _range_cells, own.schema.toDDL())
-            return known.union(near).groupBy("item").agg(*ends)
-
-        by_pivot = _beside_pivots(self._members.withColumn("guide", F.col("pivot")))
-        guided = materialize(widened(own, by_pivot.join(own, "item")))
-        members = self._members.join(own, "item")
-        found = widened(guided, _with_unsettled(members, self._postings, guided, self._needed))
-        repeated = sets.select("item", "fingerprint").join(found.where("low < high"), "item")
-        rows = self._signatures.join(materialize(repeated.drop("item", "high")), "fingerprint")
+        sets = stage(
+            self._signatures.withColumns({"low": F.col(column), "high": F.col(column)})
+            .groupBy("fingerprint", "size", "keys", "n_prefix")
+            .agg(F.min("item").alias("item"), F.count("*").alias("n_copies"), *ends)
+        )
+        own = sets.select("item", "low", "high")
+        texts = stage(partner_search.with_sketch(self._fetch(own), self._similarity.shingle_words))
+
+        def add_kept_text(cells: DataFrame) -> DataFrame:
+            return texts.join(broadcast_if_small(cells), "item")
+
+        def ranges_of(pairs: DataFrame) -> DataFrame:
+            cells = _beside_pivots(stage(pairs))
+            return self._verify(cells, _range_cells, own.schema.toDDL(), add_kept_text)
+
+        sketches = texts.select("item", "sketch")
+        postings = partner_search.shared_postings(sets.drop("fingerprint"), sketches, ratio)
+        heads, guided = partner_search.heads_of(postings), no_rows(own.sparkSession, own.schema)
+        if heads.n_rows:
+            near = ranges_of(partner_search.likely_partners(postings, heads, ratio))
+            guided = broadcast_if_small(near.groupBy("item").agg(*ends))
+        found = guided.union(ranges_of(partner_search.remaining_partners(postings, guided, ratio)))
+        repeated = (
+            found.unionByName(sets.select(*own.columns, "fingerprint"), allowMissingColumns=True)
+            .groupBy("item")
+            .agg(F.max("fingerprint").alias("fingerprint"), *ends)
+            .where("low < high")
+        )
+        rows = self._signatures.join(stage(repeated.select("fingerprint", "low")), "fingerprint")
         return rows.withColumn("is_first", F.col(column) == F.col("low")).drop("low")
 
-    def _verify(self, requests: DataFrame, report: Callable, columns: str) -> DataFrame:
-        rows = self._add_text(requests).select(*requests.columns, "text")
+    def _verify(
+        self, requests: DataFrame, report: Callable, columns: str, fetch: Callable | None = None
+    ) -> DataFrame:
+        rows = (fetch or self._fetch)(requests)
         return blocking.map_cells(rows, partial(report, self._similarity), columns)
 
+    def _fetch(self, requests: DataFrame) -> DataFrame:
+        return self._add_text(requests).select(*requests.columns, "text")
+
 
 def _postings(signatures: DataFrame, similarity: Similarity, overlap: int | None) -> DataFrame:
     """A row per group and shared key; ``reach`` is the largest partner that it can stand for.
 
     The keys before the first that two prefixes share are missing from the intersection, so a late
-    key leaves room only for a small partner. A band beside prefixes is ``worth`` their ``overlap``.
+    key leaves room only for a small partner.
     """
     above, below = similarity.ratio
-    is_mixed = "n_prefix" in signatures.columns
-    in_prefix = "position < n_prefix" if is_mixed else "true"
-    missed = f"if({in_prefix}, greatest(position - {overlap - 1}, 0), 0)" if overlap else "0"
-    groups = signatures.groupBy("size", "keys", *(["n_prefix"] if is_mixed else [])).agg(
+    missed = f"greatest(position - {overlap - 1}, 0)" if overlap else "0"
+    groups = signatures.groupBy("size", "keys").agg(
         F.min("item").alias("group"), F.count("*").alias("n_copies")
     )
     postings = groups.select("*", F.posexplode("keys").alias("position", "bucket")).selectExpr(
@@ -166,8 +193,7 @@ def _postings(signatures: DataFrame, similarity: Similarity, overlap: int | None
         "size",
         f"(size - {missed}) * {above + below}L DIV {above} - size AS reach",
         # The most typical text of a crowd has the fewest rare shingles, or else the most copies.
-        f"if({in_prefix}, -position, n_copies) AS merit" if overlap else "n_copies AS merit",
-        *([f"if({in_prefix}, 1, {overlap}) AS worth"] if is_mixed else []),
+        "-position AS merit" if overlap else "n_copies AS merit",
     )
     return blocking.shared_postings(postings, signatures.selectExpr("explode(keys) AS bucket"))
 
@@ -181,7 +207,7 @@ def _members(sets: DataFrame, postings: DataFrame, needed: str) -> DataFrame:
     several = sets.groupBy("size", "all_keys").agg(
         F.min("item").alias("group"), F.count("*").alias("n_items")
     )
-    pivots = blocking.choose_pivots(postings, _sizes_fit(), _worth(postings))
+    pivots = blocking.choose_pivots(postings, _sizes_fit())
     return materialize(
         sets.join(materialize(several.where("n_items > 1")), ["size", "all_keys"], "left")
         .withColumn("group", F.coalesce("group", "item"))
@@ -221,26 +247,6 @@ def _between_components(
     return _meetings(items, postings, needed, are_apart, low="min", high="max").drop("low", "high")
 
 
-def _with_unsettled(
-    members: DataFrame, postings: DataFrame, found: DataFrame, needed: str
-) -> DataFrame:
-    """Cells in which each item meets all that could tell more than the range ``found`` for it.
-
-    An item without a partner under its own ``low`` seeks one ``below`` that, and one without any
-    other value also ``above`` its ``high``. Those that seek nothing lie in blocks of their own.
-    """
-    items = members.join(found.toDF("item", "lowest", "highest"), "item").selectExpr(
-        "* EXCEPT (lowest, highest)",
-        "lowest < low AS is_settled",
-        "if(lowest < low, NULL, low) AS below",
-        "if(lowest < highest, NULL, high) AS above",
-    )
-    items = blocking.with_block(materialize(items), ["pivot", "is_settled"], _load())
-    is_sought = "other.low < below OR other.high > above OR low < other.below OR high > other.above"
-    extremes = {"low": "min", "high": "max", "below": "max", "above": "min"}
-    return _meetings(items, postings, needed, is_sought, **extremes)
-
-
 def _meetings(
     items: DataFrame, postings: DataFrame, needed: str, matters: str, **extremes: str
 ) -> DataFrame:
@@ -258,7 +264,7 @@ def _meetings(
         placed.join(materialize(blocks), "bucket")
         .where(_sizes_fit() & F.expr(matters))
         .groupBy("group", "block", "size", F.col("other.block").alias("other_block"))
-        .agg(F.sum(_worth(postings)).alias("n_shared"))
+        .agg(F.count("*").alias("n_shared"))
         .where(f"n_shared >= {needed}")
         .select("group", "block", "other_block")
     )
@@ -270,10 +276,6 @@ def _sizes_fit() -> Column:
     return F.expr("size <= other.reach AND other.size <= reach")
 
 
-def _worth(postings: DataFrame) -> Column:
-    return F.col("worth") if "worth" in postings.columns else F.lit(1)
-
-
 def _load() -> Column:
     return F.greatest(F.col("size") / BLOCK_SHINGLES, F.lit(1 / BLOCK_ITEMS))
 

@@ -4,8 +4,10 @@ from __future__ import annotations
 
 import random
 from collections import defaultdict
+from functools import partial
 from itertools import combinations, islice
 
+import pyarrow as pa
 import pytest
 
 from sonolake.llm import paragraph_dedup, queries, set_join
@@ -185,6 +187,39 @@ def test_a_crowd_and_what_leads_away_from_it_take_one_join_and_few_counters(spar
     assert len(joins) == 1 and 0 < sum(sent) < 100 * len(rows)
 
 
+def test_a_larger_crowd_costs_no_more_comparisons_per_document(spark, monkeypatch):
+    verify, n_sent = set_join.SetJoin._verify, []
+
+    def note_requests(join, requests, *args):
+        n_sent[-1] += requests.count()
+        return verify(join, requests, *args)
+
+    monkeypatch.setattr(set_join.SetJoin, "_verify", note_requests)
+    monkeypatch.setattr(set_join, "BLOCK_ITEMS", 16)
+    monkeypatch.setattr(paragraph_dedup, "CROWDED_BAND", 16)
+    copies = [edited(prose(0, 60 + key % 37), key % 4, key).split() for key in range(1200)]
+    rows = [(key, " ".join([*own[:48], "\n", *own[48:]])) for key, own in enumerate(copies)]
+    for some in (rows[:300], rows):
+        n_sent.append(0)
+        texts = frame(spark, some).selectExpr("*", "hash(text) AS version")
+        found = paragraph_dedup._repeated_groups(texts, set_join.Similarity(), 50, 0.99).collect()
+
+    pairs = combinations(enumerate(shingle_set(own, 5) for own in copies), 2)
+    links = [(a, b) for (a, x), (b, y) in pairs if 9 * len(x & y) >= 4 * (len(x) + len(y))]
+    assert {row.doc_id for row in found} == {key for link in links for key in link}
+    assert {row.doc_id for row in found if not row.is_first} == {later for _, later in links}
+    assert 0 < n_sent[1] < 5 * n_sent[0]
+
+
+def test_the_groups_of_a_text_do_not_depend_on_its_place_in_a_batch():
+    texts = ["\n".join(prose((key, line), 10) for line in range(12)) for key in range(3)]
+    rows = pa.record_batch({"doc_id": [0, 1, 2], "version": [0] * 3, "text": texts})
+    pick = partial(paragraph_dedup._line_groups, 50)
+    (signed,) = paragraph_dedup._sign(set_join.Similarity(), Banding(12, 5), pick, [rows])
+    owners = signed["doc_id"].to_pylist()
+    assert owners.count(0) == owners.count(1) == owners.count(2) > 0
+
+
 def test_an_empty_table_gives_an_empty_one(spark):
     assert remove_repeated_passages(frame(spark, [])).collect() == []
     with pytest.raises(ValueError, match="a word at least"):
