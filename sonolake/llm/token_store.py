@@ -158,7 +158,7 @@ def _encode(
     """The contents of one shard after another, in parts of doc ids, sizes and token ids."""
     parts, n_tokens = [], 0
     for rows in portions(batches, min(shard_tokens, 2 << 20)):
-        encoder = encoder_for(tokenizer.value)
+        encoder = encoder_for(tokenizer)
         tokens = encoder.encode(rows["text"])
         kind = "<u2" if max(encoder.max_id, end_id) < 1 << 16 else "<u4"
         ids = np.insert(tokens.values.astype(kind), tokens.bounds[1:], end_id)

@@ -3,11 +3,12 @@
 from __future__ import annotations
 
 import os
-from functools import lru_cache
 from itertools import chain
+from weakref import WeakKeyDictionary
 
 import numpy as np
 import pyarrow as pa
+from pyspark import Broadcast
 from tokenizers import Tokenizer
 
 from sonolake.llm.words import Lists, Words, bounds_of, ranges, spaced_words
@@ -18,6 +19,8 @@ CACHE_IDS = 12
 # A tokenizer that is sensitive to white space or to neighbouring words shows it on this text.
 _PROBE = " It's  New York,\tisn't it?\n\n1 2 34 . , Émile's é\r\n- a_b (c) 'll "
 
+_encoders: WeakKeyDictionary[Broadcast, Encoder] = WeakKeyDictionary()
+
 
 class Encoder:
     """Gives exactly the ids of the tokenizer, without special tokens, padding or truncation.
@@ -78,7 +81,11 @@ class Encoder:
         return Lists(np.fromiter(chain.from_iterable(ids), np.uint32, bounds[-1]), bounds)
 
 
-@lru_cache(maxsize=1)
-def encoder_for(definition: str) -> Encoder:
-    """The encoder for a tokenizer's JSON, which a worker keeps from one task to the next."""
-    return Encoder(definition)
+def encoder_for(definition: Broadcast) -> Encoder:
+    """The encoder for a tokenizer's JSON, which a worker keeps from one task to the next.
+
+    It goes with the broadcast, which Spark takes from a worker that turns to other work.
+    """
+    if definition not in _encoders:
+        _encoders[definition] = Encoder(definition.value)
+    return _encoders[definition]
