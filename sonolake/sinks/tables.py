@@ -35,6 +35,10 @@ BULKY_OPTIONS = {
     "parquet.block.size": str(16 << 20),
 }
 FLOAT_OPTIONS = BULKY_OPTIONS | {"compression": "none"}
+# A task that files bulky rows keeps up to so many files open, each with small buffers.
+OPEN_FILES_KEY = "spark.sql.maxConcurrentOutputFileWriters"
+OPEN_FILES = 128
+OPEN_FILE_OPTIONS = {"parquet.block.size": str(2 << 20), "parquet.page.size": str(256 << 10)}
 
 Transform = Callable[[DataFrame], DataFrame]
 
@@ -293,6 +297,9 @@ class Table:
         name = uuid.uuid4().hex[:16]
         options = WRITE_OPTIONS | (FLOAT_OPTIONS if self._name in FLOAT_TABLES else {})
         options |= BULKY_OPTIONS if self._name in BULKY_TABLES else {}
+        if folders and self._name in BULKY_TABLES:
+            _keep_files_open(self._spark)
+            options |= OPEN_FILE_OPTIONS
         rows.write.options(**options).partitionBy(*folders).parquet(self._path(area, name))
         return name
 
@@ -316,6 +323,16 @@ def of_receipts(rows: DataFrame, receipts: DataFrame) -> DataFrame:
     return rows.join(receipts, ["iteration_id", "file_name"], "left_semi")
 
 
+def _keep_files_open(spark: SparkSession) -> None:
+    """Let tasks write to many folders at once, unless the session has a limit of its own.
+
+    By default a task first sorts its rows by folder, uncompressed, and spills what does not fit.
+    The setting stays, since taking it back could break a write that has been planned with it.
+    """
+    if spark.conf.get(OPEN_FILES_KEY, None) is None:
+        spark.conf.set(OPEN_FILES_KEY, OPEN_FILES)
+
+
 def _with_change(commit: dict, name: str, **more: object) -> dict:
     return {**commit, "changes": [*commit.get("changes", []), {"name": name, **more}]}
 
