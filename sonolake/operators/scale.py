@@ -27,6 +27,8 @@ EVEN_BYTES_PER_CORE = 2 << 30
 # The stored bytes that a task gets when rows are dealt out, up to so many tasks per core.
 BYTES_PER_TASK = 64 << 20
 MAX_WAVES = 64
+# A shuffle into more partitions than this gathers its rows in memory first, and may spill them.
+MAX_DIRECT_PARTITIONS = 200
 # The tasks over which a salted join spreads each key.
 SALTS = 16
 # How long to wait for Spark to report what it has observed.
@@ -170,6 +172,18 @@ def spread(rows: DataFrame, files: DataFrame, *keys: str) -> DataFrame:
     return rows.repartition(tasks_for(rows, scan_bytes(files)), *keys)
 
 
+def in_enough_tasks(rows: DataFrame, tasks: float, *keys: str) -> DataFrame:
+    """Deal out one side of a join by its ``keys``, if it needs more ``tasks`` than a shuffle has.
+
+    Spark merges partitions that turn out small, but does not split them if all are too large.
+    To go beyond ``MAX_DIRECT_PARTITIONS`` is left to the session's own setting.
+    """
+    n_tasks = min(math.ceil(tasks), MAX_DIRECT_PARTITIONS)
+    if n_tasks <= int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")):
+        return rows
+    return rows.repartition(n_tasks, *keys)
+
+
 def tasks_for(rows: DataFrame, stored_bytes: int) -> int:
     """A number of tasks that suits so many bytes and the size of the cluster."""
     return full_waves(rows, min(stored_bytes / BYTES_PER_TASK, MAX_WAVES * _cores(rows)))

@@ -24,6 +24,7 @@ from sonolake.functions.wav import WavFile, open_wav
 from sonolake.operators.scale import (
     Measured,
     by_groups,
+    in_enough_tasks,
     materialize_with_totals,
     measure,
     spread,
@@ -42,6 +43,8 @@ PIECE_BYTES = 1 << 20
 CLIPS_PER_SPAN = 4
 # A span with more places than this is handed out in several copies, each for a share of them.
 PLACES_PER_COPY = 256
+# A task sorts the spans of its places. More places than this ask for more tasks.
+PLACES_PER_TASK = 4096
 # The most spans asked of a recording in one row. A row of a folder store costs one header read,
 # and a row of a table store one copy of the recording.
 SPANS_PER_ROW_IN_FOLDER = 256
@@ -154,11 +157,12 @@ def cut_clips(places: DataFrame, store: Store, clip_secs: float, whole: str = "f
         "true AS is_stored",
         "explode(sequence(0, n_copies - 1)) AS copy",
     )
-    paired = (
-        located.rows.join(spans.for_join.where("n_copies > 1"), ["source_path", "span"], "left")
-        .withColumn("copy", F.pmod(F.xxhash64(*places.columns), F.expr("coalesce(n_copies, 1)")))
-        .join(copies.hint("merge"), ["source_path", "span", "copy"], "left")
-    )
+    crowded = spans.for_join.where("n_copies > 1")
+    copy = F.pmod(F.xxhash64(*places.columns), F.expr("coalesce(n_copies, 1)"))
+    asking = located.rows.join(crowded, ["source_path", "span"], "left").withColumn("copy", copy)
+    key, tasks = ["source_path", "span", "copy"], located.n_rows / PLACES_PER_TASK
+    asking, copies = (in_enough_tasks(side, tasks, *key) for side in (asking, copies))
+    paired = asking.join(copies.hint("merge"), key, "left")
     sliced = _slice_spans(paired, clip_secs, whole)
     return sliced.select(*places.columns, "status", "start_frame", "n_frames", "audio")
 
